@@ -1,0 +1,79 @@
+"""Checking, completing and typing a table's columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from fieldtoll.errors import LayoutError
+from fieldtoll.functions.dates import iso_date
+from fieldtoll.functions.numbers import finite, nearest_integer, to_number
+
+
+def quoted(name: str) -> Column:
+    """The column with exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def names_array(names: Iterable[str]) -> Column:
+    """A literal array of strings, typed even when it is empty."""
+    return F.lit(list(names)).cast("array<string>")
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Stop and name the columns that `rows` lacks."""
+    missing = [name for name in names if name not in rows.columns]
+    if missing:
+        raise LayoutError(f"Missing columns: {', '.join(missing)}.")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and types. Absent ones are null."""
+    present = set(rows.columns)
+
+    def column(field: StructField) -> Column:
+        value = quoted(field.name) if field.name in present else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, schema))
+
+
+def with_absent_as_null(rows: DataFrame, **types: str) -> DataFrame:
+    """Add those of the named columns that `rows` lacks, as nulls of the given types."""
+    absent = {name: kind for name, kind in types.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
+def finite_values(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinities, which neither JSON nor spreadsheets can hold, into nulls."""
+    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    return rows.withColumns({name: finite(quoted(name)) for name in floats})
+
+
+def from_text(text: Column, data_type: str) -> Column:
+    """A machine-written field as a `date`, `double`, `bigint` or `string`; null if it is none."""
+    if data_type == "date":
+        return iso_date(text)
+    if data_type == "double":
+        return to_number(text)
+    if data_type == "bigint":
+        return nearest_integer(to_number(text))
+    return text
+
+
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is written.
+
+    Catalyst pushes an ordinary filter below the projections it depends on by copying their
+    expressions into it. After costly parsing, that repeats the parsing for every mention.
+    """
+    survivor = F.explode(F.when(condition, F.array(F.lit(True)))).alias("survivor")
+    return rows.select("*", survivor).drop("survivor")
+
+
+def where_filled(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with no null in the named columns. Unlike `dropna`, this reaches the scan."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -1,0 +1,35 @@
+"""Keeping work evenly spread: small inputs, lookups and hot join keys."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldtoll.workspace import materialize
+
+# Measured on compressed files, so the table in memory may be ten times as large.
+BROADCAST_LIMIT_BYTES = 16 * 2**20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. Larger scans are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and credits no filter or grouping."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join whose larger side may have hot keys.
+
+    It is broadcast only if it is known to be small, so the larger side is not shuffled at all.
+    If the estimate cannot show that, it is written out and measured. A table that really is large
+    stays a plain scan, which is the shape in which adaptive execution splits the hot partitions of
+    a shuffled join.
+    """
+    if estimated_bytes(table) > BROADCAST_LIMIT_BYTES:
+        table = materialize(table)
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table

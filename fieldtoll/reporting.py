@@ -1,0 +1,21 @@
+"""Log messages about the files, features and requests that a job passed over."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+EXAMPLES_PER_MESSAGE = 50
+
+
+def warn_about(log: logging.Logger, subject: str, findings: DataFrame) -> int:
+    """Log how many `findings` there are, spelling out the first few, and return the number."""
+    examples = findings.orderBy(*findings.columns).take(EXAMPLES_PER_MESSAGE)
+    total = len(examples) if len(examples) < EXAMPLES_PER_MESSAGE else findings.count()
+    if total:
+        lines = [" | ".join(str(value) for value in row if value is not None) for row in examples]
+        if total > len(examples):
+            lines.append(f"and {total - len(examples)} more")
+        log.warning("%s (%d):\n  %s", subject, total, "\n  ".join(lines))
+    return total

@@ -1,0 +1,137 @@
+"""Paths on any file system that Spark can reach, and safe replacement of an output."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from fieldtoll.errors import MissingInputError
+
+
+class StoragePath:
+    """The few metadata operations that the jobs need, through the session's Hadoop client."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> StoragePath:
+        absolute = self._system.makeQualified(self._path)
+        return StoragePath(self._spark, absolute.getParent().toString())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def children(self) -> list[StoragePath]:
+        """The entries of this folder by name; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        paths = sorted(entry.getPath().toString() for entry in entries)
+        return [StoragePath(self._spark, path) for path in paths]
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename to `target`, which must not exist yet."""
+        self._system.mkdirs(target.parent._path)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}.")
+
+    def new_scratch_folder(self) -> StoragePath:
+        """Make a new folder inside this one that lasts until the application ends."""
+        folder = self / f"fieldtoll-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        self._system.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[StoragePath]:
+        """A new hidden path inside this folder. What the block writes there ends with it."""
+        child = self / f"_fieldtoll-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
+    def read_text(self) -> str:
+        """The content of a small metadata file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small metadata file."""
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+def _version(output: StoragePath, stamp: str, state: str) -> StoragePath:
+    return output.parent / f"_{output.name}.{stamp}.{state}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[StoragePath]:
+    """Yield a draft path beside `path`, and put the draft in its place if the block succeeds.
+
+    The old output stays readable while the new one is built, so a job may read what it replaces
+    and a failed job changes nothing. The old output is kept as `_<name>.<time>.old`, from where
+    it can be restored.
+    """
+    output = StoragePath(spark, path)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = _version(output, stamp, "new")
+    yield draft
+    if output.exists():
+        output.move_to(_version(output, stamp, "old"))
+    draft.move_to(output)
+
+
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, after completing a replacement that stopped between its two moves."""
+    output = StoragePath(spark, path)
+    if output.exists():
+        return True
+    prefix = f"_{output.name}."
+    for sibling in reversed(output.parent.children()):
+        stamp, _, state = sibling.name.removeprefix(prefix).partition(".")
+        if state == "new" and _version(output, stamp, "old").exists():
+            sibling.move_to(output)
+            return True
+    return False
+
+
+def require(spark: SparkSession, path: str) -> None:
+    """Stop unless `path` exists."""
+    if not is_present(spark, path):
+        raise MissingInputError(f"Nothing found at {path}.")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under `paths` does. No content is read."""
+    for path in paths:
+        require(spark, path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    combined = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+    return files.agg(F.hex(F.coalesce(combined, F.lit(0)))).first()[0].lower()
