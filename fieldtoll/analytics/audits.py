@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import record_count
+from fieldtoll.functions.measures import labels, named, record_count
 from fieldtoll.functions.numbers import is_positive
-from fieldtoll.functions.text import label, labels
+from fieldtoll.functions.text import label
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.ranking import median_per_key
 from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
@@ -25,7 +26,7 @@ def overlapping_reports(records: DataFrame) -> DataFrame:
     subject = (*PLACE, "commodity")
     periods = (
         where_filled(records, *subject)
-        .where(F.col(START) <= F.col(END))
+        .where(HAS_PERIOD)
         .select("record_id", F.struct(*labels(*subject, "disaster_name")).alias("key"), START, END)
     )
     scopes = {"all": [F.col("key")[name] for name in subject], "same": ["key"]}
@@ -38,7 +39,7 @@ def overlapping_reports(records: DataFrame) -> DataFrame:
     days = materialize(
         periods.selectExpr("key", f"stack(2, {START}, true, {END}, false) AS (day, is_start)")
         .groupBy("key", "day")
-        .agg(F.count_if("is_start").alias("starts"), F.count_if(~F.col("is_start")).alias("ends"))
+        .agg(*named(starts="count_if(is_start)", ends="count_if(NOT is_start)"))
         .withColumns(running)
         .drop("starts", "ends")
     )
@@ -61,7 +62,7 @@ def loss_outliers(records: DataFrame, factor: float = 10.0) -> DataFrame:
     """Records whose loss per unit of area is over `factor` times off their commodity's median."""
     rates = (
         where_filled(records, "commodity")
-        .where(is_positive(GRAND_TOTAL) & is_positive(TOTAL_AREA))
+        .where(is_positive(GRAND_TOTAL, TOTAL_AREA))
         .select(
             "record_id",
             *labels("commodity"),
@@ -88,7 +89,7 @@ def farmers_over_registry(records: DataFrame, registry: DataFrame) -> DataFrame:
     )
     return (
         where_filled(records, *PLACE, START)
-        .where((F.col("farmers_affected") > 0) & (label("commodity") == "RICE"))
+        .where(f"farmers_affected > 0 AND {label('commodity')} = 'RICE'")
         .groupBy(*labels(*PLACE, "disaster_name"), F.year(START).alias("start_year"))
         .agg(record_count(), F.sum("farmers_affected").alias("claimed_farmers"))
         .join(lookup_side(figures), list(PLACE), "left")
@@ -104,7 +105,8 @@ def audit_sample(records: DataFrame, per_province: int = 20, seed: int = 0) -> D
     stored. For samples of up to 1,000, Spark keeps only each task's best draws before shuffling.
     """
     population = records.select("record_id", *labels("province"))
-    lottery = Window.partitionBy("province").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
+    ticket = F.xxhash64(F.lit(seed), "record_id")
+    lottery = Window.partitionBy("province").orderBy(ticket, "record_id")
     drawn = population.withColumn("draw", F.row_number().over(lottery))
     sizes = population.groupBy(F.col("province").alias("counted")).count()
     size = F.col("count")

@@ -7,15 +7,14 @@ meant to be confirmed by a person.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fieldtoll.functions.dates import MONTHS
-from fieldtoll.functions.text import single_spaced
-from fieldtoll.operators.columns import keep_where
+from fieldtoll.functions.dates import MONTHS, day_in_month
+from fieldtoll.functions.text import literal_array, matches, replaced, single_spaced
+from fieldtoll.operators.columns import derive, settle
+from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import with_periods
 from fieldtoll.schemas import END, START
-from fieldtoll.workspace import materialize
 
 # An inverted range is only taken to cross a month or year end if that makes it at most this long.
 MAX_DAYS_ACROSS_MONTH_END = 14
@@ -23,82 +22,69 @@ MAX_DAYS_ACROSS_YEAR_END = 275
 
 _OTHER_DASHES = r"[\p{Pd}\x{2212}~]| (?:until|till|through|thru) "
 _ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
+_DAY_FIRST = r"(?<![0-9a-z])(?<![a-z]{3} )([0-9]{1,2}(?: ?- ?[0-9]{1,2})?) ([a-z]{3,})\b"
+_BROKEN_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ t][0-9:.]+z?\z"
 _YEAR_FIRST = r"\A([0-9]{4})[/.]([0-9]{1,2})[/.]([0-9]{1,2})\z"
 _NUMERIC = r"\A[0-9]{1,2}([/.-])[0-9]{1,2}\1(?:[0-9]{2}){1,2}\z"
-_DAY_FIRST = r"(?<![0-9a-z])(?<![a-z] )([0-9]{1,2}(?: ?- ?[0-9]{1,2})?) ([a-z]{3,})\b"
-_BROKEN_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ t][0-9:.]+z?\z"
 
 
 def recover_dates(rows: DataFrame) -> DataFrame:
-    """One row per date cell that is unparseable or inverted, with a proposal if there is one.
+    """One row per typed date that is unparseable or inverted, with a proposal if there is one.
 
     `repairs` lists what was assumed. `ambiguous` marks a numeric date that would be another valid
     date if read day first. Without a proposal the dates are null and the list is empty.
     """
-    cells = rows.where("date_range_str IS NOT NULL AND native_date IS NULL").select(
-        "row_id", "year_original", "native_date", "date_range_str"
-    )
-    accepted = (F.col(START) <= F.col(END)).eqNullSafe(True)
-    rejected = materialize(keep_where(with_periods(cells), ~accepted).select(*cells.columns))
+    cells = ("row_id", "year_original", "native_date", "date_range_str")
+    typed = rows.where("date_range_str IS NOT NULL AND native_date IS NULL").select(*cells)
+    rejected = with_periods(typed).where(f"({HAS_PERIOD}) IS NOT TRUE").select(*cells)
     reread = _across_calendar_ends(with_periods(_rewritten(rejected)))
-    return reread.select(
+    return settle(reread, START, END, "repairs").selectExpr(
         "row_id",
-        F.col("as_typed").alias("date_range_str"),
-        F.when(accepted, F.col(START)).alias(START),
-        F.when(accepted, F.col(END)).alias(END),
-        F.when(accepted, F.col("repairs")).otherwise(F.array()).alias("repairs"),
-        (accepted & F.col("ambiguous")).alias("ambiguous"),
+        "as_typed AS date_range_str",
+        f"if({HAS_PERIOD}, {START}, NULL) AS {START}",
+        f"if({HAS_PERIOD}, {END}, NULL) AS {END}",
+        f"if({HAS_PERIOD}, repairs, array()) AS repairs",
+        f"coalesce({HAS_PERIOD} AND ambiguous, false) AS ambiguous",
     )
 
 
 def _rewritten(rejected: DataFrame) -> DataFrame:
-    text = F.col("date_range_str")
-    rewrites = {
-        "dash": F.regexp_replace(text, _OTHER_DASHES, "-"),
-        "ordinal": F.regexp_replace(text, _ORDINAL, ""),
-        "short_month": _with_full_month_names(text),
-        "day_first": F.regexp_replace(text, _DAY_FIRST, "$2 $1"),
-        "time_dropped": F.regexp_replace(text, _BROKEN_TIME, "$1"),
-        "numeric": F.coalesce(_numeric_date(text)["spelt"], text),
-    }
-    rows = rejected.withColumns(
+    """Put `date_range_str` through each rewrite in turn, and note in `repairs` which changed it."""
+    year_last = replaced("time_dropped", _YEAR_FIRST, "$2/$3/$1")
+    digits = f"if({matches(year_last, _NUMERIC)}, split({year_last}, '[/.-]'), NULL)"
+    first, second, year = (f"get(digits, {index})" for index in range(3))
+    # The month comes first unless it cannot.
+    spelt = f"""concat(
+        get({literal_array(MONTHS)}, if({first} > 12, {second}, {first}) - 1), ' ',
+        if({first} > 12, {first}, {second}), ' ',
+        if({year} < 100, {year} + 2000, {year}))"""
+    versions = ["tidied", "dash", "ordinal", "short_month", "day_first", "time_dropped", "numeric"]
+    changes = [f"if({new} != {old}, '{new}', NULL)" for old, new in zip(versions, versions[1:])]
+    rewritten = derive(
+        rejected,
+        {"as_typed": "date_range_str", "tidied": f"lower({single_spaced('date_range_str')})"},
+        {"dash": replaced("tidied", _OTHER_DASHES, "-")},
+        {"ordinal": replaced("dash", _ORDINAL)},
+        {"short_month": _with_full_month_names("ordinal")},
+        {"day_first": replaced("short_month", _DAY_FIRST, "$2 $1")},
+        {"time_dropped": replaced("day_first", _BROKEN_TIME, "$1")},
+        {"digits": f"CAST({digits} AS array<int>)"},
+        {"numeric": f"coalesce({spelt}, time_dropped)"},
         {
-            "as_typed": text,
-            "date_range_str": F.lower(single_spaced(text)),
-            "repairs": F.array().cast("array<string>"),
-        }
-    ).withColumn("ambiguous", _numeric_date(text)["ambiguous"].eqNullSafe(True))
-    for name, rewritten in rewrites.items():
-        rows = rows.withColumn("rewritten", rewritten).withColumns(
-            {
-                "repairs": _noting(name, F.col("rewritten") != text),
-                "date_range_str": F.col("rewritten"),
-            }
-        )
-    return rows
-
-
-def _with_full_month_names(text: Column) -> Column:
-    for month in MONTHS:
-        short = "|".join(month[:length] for length in (4, 3) if length < len(month))
-        text = F.regexp_replace(text, rf"\b(?:{short or month})\b\.?", month)
-    return F.regexp_replace(text, "(?<=[a-z]{3})(?=[0-9])", " ")
-
-
-def _numeric_date(text: Column) -> Column:
-    """A date in digits, `spelt` with its month's name. The month comes first unless it cannot."""
-    year_last = F.regexp_replace(text, _YEAR_FIRST, "$2/$3/$1")
-    parts = F.when(year_last.rlike(_NUMERIC), F.split(year_last, "[/.-]")).cast("array<int>")
-    first, second, year = (F.get(parts, index) for index in range(3))
-    month = F.when(first > 12, second).otherwise(first)
-    spelt = F.concat_ws(
-        " ",
-        F.get(F.lit(list(MONTHS)), month - 1),
-        first + second - month,
-        F.when(year < 100, year + 2000).otherwise(year),
+            "date_range_str": "numeric",
+            "repairs": f"array_compact(array({', '.join(changes)}))",
+            "ambiguous": f"""greatest({first}, {second}) <= 12 AND {first} != {second}
+                AND {year_last} = time_dropped""",
+        },
     )
-    ambiguous = (year_last == text) & (F.greatest(first, second) <= 12) & (first != second)
-    return F.when(parts.isNotNull(), F.struct(spelt.alias("spelt"), ambiguous.alias("ambiguous")))
+    return rewritten.drop(*versions, "digits")
+
+
+def _with_full_month_names(text: str) -> str:
+    text = replaced(text, r"(?<=[a-z]{3})\.?(?=[0-9])", " ")
+    for month in MONTHS:
+        text = replaced(text, rf"\b(?:{month[:4]}|{month[:3]})\b\.?", month)
+    return text
 
 
 def _across_calendar_ends(dated: DataFrame) -> DataFrame:
@@ -107,25 +93,22 @@ def _across_calendar_ends(dated: DataFrame) -> DataFrame:
     The Year cell states the year of the start, so across a year end it is the end that moves on,
     unless the Year cell names the year before.
     """
-    start, end = F.col(START), F.col(END)
-    within_month = F.trunc(start, "month") == F.trunc(end, "month")
-    began_earlier = ~within_month & (F.col("stated_year") < F.year(start)).eqNullSafe(True)
-    new_start = F.add_months(start, F.when(began_earlier, -12).otherwise(0))
-    new_end = F.add_months(end, F.when(within_month, 1).when(began_earlier, 0).otherwise(12))
-    to_month_end = F.col("sanitation_remarks").rlike("full month|last day of month")
-    new_end = F.when(to_month_end, F.last_day(new_end)).otherwise(new_end)
-    longest = F.when(within_month, MAX_DAYS_ACROSS_MONTH_END).otherwise(MAX_DAYS_ACROSS_YEAR_END)
-    crosses = (start > end) & F.datediff(new_end, new_start).between(0, longest - 1)
-    return dated.withColumn("crosses", crosses).withColumns(
+    next_month = f"add_months(trunc({END}, 'month'), 1)"
+    later_end = f"""CASE
+        WHEN crossing = 'month_end' THEN {day_in_month(next_month, f"day({END})")}
+        WHEN began_earlier THEN {END}
+        WHEN sanitation_remarks RLIKE 'full month|last day' THEN last_day(add_months({END}, 12))
+        ELSE add_months({END}, 12) END"""
+    longest = f"if(crossing = 'month_end', {MAX_DAYS_ACROSS_MONTH_END}, {MAX_DAYS_ACROSS_YEAR_END})"
+    return derive(
+        dated,
+        {"crossing": f"if(last_day({START}) = last_day({END}), 'month_end', 'year_end')"},
+        {"began_earlier": f"crossing = 'year_end' AND stated_year < year({START})"},
+        {"new_start": f"add_months({START}, if(began_earlier, -12, 0))", "new_end": later_end},
+        {"fits": f"{START} > {END} AND datediff(new_end, new_start) + 1 BETWEEN 1 AND {longest}"},
         {
-            "repairs": _noting(
-                F.when(within_month, "month_end").otherwise("year_end"), F.col("crosses")
-            ),
-            START: F.when(F.col("crosses"), new_start).otherwise(start),
-            END: F.when(F.col("crosses"), new_end).otherwise(end),
-        }
+            START: f"if(fits, new_start, {START})",
+            END: f"if(fits, new_end, {END})",
+            "repairs": "if(fits, array_append(repairs, crossing), repairs)",
+        },
     )
-
-
-def _noting(repair: Column | str, applied: Column) -> Column:
-    return F.concat("repairs", F.when(applied, F.array(F.lit(repair))).otherwise(F.array()))

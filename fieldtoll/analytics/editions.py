@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import sums
-from fieldtoll.functions.numbers import or_zero, share
-from fieldtoll.functions.text import is_filled, label, labels, trimmed
+from fieldtoll.functions.measures import labels, named, sums
+from fieldtoll.functions.numbers import share
+from fieldtoll.functions.text import label, trimmed
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.intervals import join_as_of
 from fieldtoll.operators.ranking import last_per_key, with_predecessor
@@ -15,7 +15,7 @@ from fieldtoll.operators.registry import (
     editions,
     farmer_count,
     is_municipality_row,
-    judge_registry_files,
+    check_registry_files,
     registry_rows,
 )
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS, START
@@ -26,42 +26,36 @@ _FIRST_DATA_ROW = 2
 
 def subtotal_check(sheets: DataFrame) -> DataFrame:
     """Compare each municipality's stated farmers with the sum of the village rows below it."""
-    row, sheet_row = F.col("row"), F.col("index") + _FIRST_DATA_ROW
-    has_content = is_filled(F.concat_ws("", *[row[cell] for cell in REGISTRY_SHEET_HEADERS]))
-    is_grand_total = label(row["place_name"]).eqNullSafe("GRAND TOTAL")
-    is_heading, farmers = F.col("is_heading"), F.col("farmers")
+    has_content = " OR ".join(f"entry.{cell} != ''" for cell in REGISTRY_SHEET_HEADERS)
+    heading = f"""struct(
+        index + {_FIRST_DATA_ROW} AS sheet_row, {trimmed("entry.place_name")} AS municipality)"""
     downwards = Window.partitionBy("file_id").orderBy("index")
     return (
-        sheets.select("file_id", F.posexplode("sheet_rows").alias("index", "row"))
-        .where(has_content & ~is_grand_total)
-        .withColumn("is_heading", is_municipality_row(row))
-        .select(
+        sheets.selectExpr("file_id", "posexplode(sheet_rows) AS (index, entry)")
+        .where(f"({has_content}) AND {label('entry.place_name')} IS DISTINCT FROM 'GRAND TOTAL'")
+        .selectExpr(
             "file_id",
             "index",
-            is_heading,
-            F.when(is_heading, trimmed(row["place_name"])).alias("name"),
-            farmer_count(row).alias("farmers"),
-        )
-        .withColumns(
-            {
-                "sheet_row": F.max(F.when(is_heading, sheet_row)).over(downwards),
-                "municipality": F.last("name", ignorenulls=True).over(downwards),
-            }
+            f"if({is_municipality_row('entry')}, {heading}, NULL) AS heading",
+            f"{farmer_count('entry')} AS farmers",
         )
-        .where(F.isnotnull("sheet_row"))
-        .groupBy("file_id", "sheet_row", "municipality")
+        .withColumn("under", F.last("heading", ignorenulls=True).over(downwards))
+        .where("under IS NOT NULL")
+        .groupBy("file_id", *named(sheet_row="under.sheet_row", municipality="under.municipality"))
         .agg(
-            F.count_if(~is_heading).alias("village_rows"),
-            F.sum(F.when(is_heading, farmers)).alias("stated_farmers"),
-            or_zero(F.sum(F.when(~is_heading, farmers))).alias("village_farmers"),
+            *named(
+                village_rows="count_if(heading IS NULL)",
+                stated_farmers="sum(if(heading IS NULL, 0, farmers))",
+                village_farmers="sum(if(heading IS NULL, farmers, 0))",
+            )
         )
-        .withColumn("agrees", F.col("stated_farmers") == F.col("village_farmers"))
+        .selectExpr("*", "stated_farmers = village_farmers AS agrees")
     )
 
 
 def edition_changes(sheets: DataFrame) -> DataFrame:
-    """The municipalities `added`, `dropped` or `recounted` since the province's previous edition."""
-    files = materialize(editions(judge_registry_files(sheets)))
+    """The municipalities `added`, `dropped` or `recounted` since the previous edition."""
+    files = materialize(editions(check_registry_files(sheets)))
     counts = _farmers_per_municipality(files)
     succession = materialize(
         with_predecessor(
@@ -71,20 +65,23 @@ def edition_changes(sheets: DataFrame) -> DataFrame:
         .drop("arrived_at")
     )
     links = lookup_side(succession)
-    new = counts.toDF("file_id", "municipality", "new_farmers").join(links, "file_id")
-    old = counts.toDF("previous_file_id", "municipality", "old_farmers").join(links, "previous_file_id")
+
+    def edition(file: str, farmers: str) -> DataFrame:
+        return counts.toDF(file, "municipality", farmers).join(links, file)
+
     keys = ["file_id", "municipality", "province", "previous_file_id"]
-    kind = F.when(F.isnull("old_farmers"), "added").when(F.isnull("new_farmers"), "dropped")
+    kind = "if(old_farmers IS NULL, 'added', if(new_farmers IS NULL, 'dropped', 'recounted'))"
     return (
-        new.join(old, keys, "full")
+        edition("file_id", "new_farmers")
+        .join(edition("previous_file_id", "old_farmers"), keys, "full")
         .where("old_farmers IS DISTINCT FROM new_farmers")
-        .select(*keys, kind.otherwise("recounted").alias("change_kind"), "old_farmers", "new_farmers")
+        .selectExpr(*keys, f"{kind} AS change_kind", "old_farmers", "new_farmers")
     )
 
 
 def share_affected_as_of(records: DataFrame, sheets: DataFrame) -> DataFrame:
     """Relate each record to the last edition of its province that arrived by the event's start."""
-    files = materialize(editions(judge_registry_files(sheets)))
+    files = materialize(editions(check_registry_files(sheets)))
     arrivals = files.drop("municipalities").withColumn("valid_from", F.to_date("arrived_at"))
     versions = last_per_key(arrivals, ["province", "valid_from"], ["arrived_at", "file_id"])
     places = records.select("record_id", *labels(*PLACE), START, "farmers_affected")
@@ -95,7 +92,7 @@ def share_affected_as_of(records: DataFrame, sheets: DataFrame) -> DataFrame:
             "record_id",
             "file_id",
             "registered_rice_farmers",
-            share("farmers_affected", "registered_rice_farmers").alias("share_affected"),
+            *named(share_affected=share("farmers_affected", "registered_rice_farmers")),
         )
     )
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import record_count, sums
-from fieldtoll.functions.numbers import finite
-from fieldtoll.functions.text import known_label, label, labels
+from fieldtoll.functions.measures import labels, named, record_count, sums
+from fieldtoll.functions.numbers import is_finite
+from fieldtoll.functions.text import known_label, label
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, PLACE, START
 
@@ -19,11 +19,10 @@ def loss_quantiles(records: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
     Each estimate is a grand total that occurs, and its rank is off by at most 1 / `accuracy`.
     """
-    group = ("disaster_category", "commodity")
     estimates = F.percentile_approx(GRAND_TOTAL, list(QUANTILES.values()), accuracy)
     return (
-        records.where(finite(GRAND_TOTAL).isNotNull())
-        .groupBy(*labels(*group))
+        records.where(is_finite(GRAND_TOTAL))
+        .groupBy(*labels("disaster_category", "commodity"))
         .agg(record_count(), *[estimates[at].alias(name) for at, name in enumerate(QUANTILES)])
     )
 
@@ -34,22 +33,18 @@ def distinct_reach(records: DataFrame, precision_bits: int = 14) -> DataFrame:
     The coarser grains merge the HyperLogLog sketches of the finest. At the default precision the
     standard error is under one per cent.
     """
-    counted = {
+    items = {
         "distinct_disasters": known_label("disaster_name"),
-        "distinct_place_days": F.xxhash64(*map(label, PLACE), START),
+        "distinct_place_days": f"xxhash64({', '.join(map(label, PLACE))}, {START})",
     }
-
-    def estimate(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-
-    sketches = [F.hll_sketch_agg(item, precision_bits).alias(name) for name, item in counted.items()]
-    level = F.grouping_id()
-    grain = F.when(level == 0, "province_year").when(level == 1, "province").otherwise("all")
+    sketches = {name: f"hll_sketch_agg({item}, {precision_bits})" for name, item in items.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in items}
+    grain = "CASE grouping_id() WHEN 0 THEN 'province_year' WHEN 1 THEN 'province' ELSE 'all' END"
     return (
         where_filled(records, *PLACE, START)
         .groupBy(*labels("province"), F.year(START).alias("start_year"))
-        .agg(record_count(), *sketches)
+        .agg(record_count(), *named(**sketches))
         .rollup("province", "start_year")
-        .agg(grain.alias("grain"), *sums("record_count"), *map(estimate, counted))
-        .select("grain", "province", "start_year", "record_count", *counted)
+        .agg(*named(grain=grain, **estimates), *sums("record_count"))
+        .select("grain", "province", "start_year", "record_count", *items)
     )

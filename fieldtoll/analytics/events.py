@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.analytics.totals import DISASTER, disaster_key
-from fieldtoll.functions.measures import record_count, sums
-from fieldtoll.functions.text import labels
+from fieldtoll.functions.measures import DISASTER, disaster_key, labels, record_count
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import with_components
-from fieldtoll.operators.intervals import starts_within, with_episode_start
+from fieldtoll.operators.intervals import HAS_PERIOD, starts_within, with_episode_start
 from fieldtoll.operators.maps import neighbours
 from fieldtoll.schemas import END, START
 from fieldtoll.workspace import materialize
@@ -28,7 +26,7 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
         .agg(record_count(), F.min("record_id").alias("node"))
         .where(F.isnotnull("disaster_name"))
     )
-    next_door = hits.select(*DISASTER, F.col("psgc_code").alias("neighbour"), hits.node.alias("other"))
+    next_door = hits.selectExpr(*DISASTER, "psgc_code AS neighbour", "node AS other")
     edges = (
         hits.join(lookup_side(neighbours(boundaries)), "psgc_code")
         .join(next_door, [*DISASTER, "neighbour"])
@@ -52,7 +50,7 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     records are first merged into one episode, so the graph does not grow with a hot place.
     """
     keys = ["disaster_category", "psgc_code"]
-    usable = where_filled(records, "disaster_category").where(F.col(START) <= F.col(END))
+    usable = where_filled(records, "disaster_category").where(HAS_PERIOD)
     usable = _on_the_map(usable, boundaries).select(
         "record_id", *labels("disaster_category"), "psgc_code", START, END
     )
@@ -61,15 +59,11 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
     in_episode = Window.partitionBy(*keys, "episode_start")
     days = materialize(
-        with_episode_start(days, keys, max_gap_days=0).withColumn(
-            "node", F.min("first_record").over(in_episode)
-        )
-    )
-    episodes = materialize(
-        days.groupBy(*keys, "node").agg(
-            F.min(START).alias(START), F.max(END).alias(END), *sums("record_count")
+        with_episode_start(days, keys, max_gap_days=0).withColumns(
+            {"node": F.min("first_record").over(in_episode), END: F.max(END).over(in_episode)}
         )
     )
+    episodes = days.where(f"{START} = episode_start").select(*keys, "node", START, END)
     both_ways = neighbours(boundaries).selectExpr(
         "stack(2, psgc_code, neighbour, neighbour, psgc_code) AS (psgc_code, neighbour)"
     )

@@ -8,11 +8,12 @@ figures. Each way of agreeing is one equality key, so rows are grouped and never
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.analytics.date_recovery import recover_dates
 from fieldtoll.analytics.spellings import suggest_aliases
+from fieldtoll.functions.text import replaced
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import star_edges, with_components
@@ -34,7 +35,7 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
     the same, and `retyped` for the others.
     """
     reports = where_filled(materialize(_comparable(rows, lookup, aliases)), "province", "commodity")
-    keys = reports.select("row_id", F.explode(F.array(*_match_keys())).alias("key"))
+    keys = reports.selectExpr("row_id", f"explode(array({', '.join(_match_keys())})) AS key")
     edges = star_edges(materialize(where_filled(keys, "key")), "row_id", ["key"])
     members = with_components(reports, "row_id", edges)
     matches = members.groupBy("component").agg(
@@ -87,32 +88,30 @@ def _comparable(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataF
     )
 
 
-def _match_keys() -> list[Column]:
-    """A digest for each way of matching; null where the row has too little to go by."""
-    total, area = F.col(GRAND_TOTAL), F.col(TOTAL_AREA)
+def _match_keys() -> list[str]:
+    """SQL for a digest of each way of matching; null where the row has too little to go by."""
     place, period = [_letters("municipality")], [START, END]
     names = [_letters("disaster_type_raw"), _letters("disaster_name")]
     damage = [TOTAL_AREA, "farmers_affected"]
     figures = [*damage, "volume_loss_mt", GRAND_TOTAL]
-    dated = F.isnotnull(START)
-    specific = dated & (total > 0) & (area > 0)
+    specific = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
     ways = [
-        ((total != 0) | (area > 0), [*place, *period, *names, *figures]),
+        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", [*place, *period, *names, *figures]),
         (specific, [*place, *period, *figures]),
-        (specific & (F.col("volume_loss_mt") > 0), [*period, *names, *figures]),
+        (f"{specific} AND volume_loss_mt > 0", [*period, *names, *figures]),
     ]
     # Two grids, half a cell apart: close values share a cell in at least one of them.
     for offset in (0.0, 0.5):
-        amount = F.floor(F.log(total) / (2 * AMOUNT_TOLERANCE) + offset)
-        time = F.floor(F.unix_date(START) / (2 * DAY_TOLERANCE) + offset)
+        amount = f"floor(ln({GRAND_TOTAL}) / {2 * AMOUNT_TOLERANCE} + {offset})"
+        time = f"floor(unix_date({START}) / {2 * DAY_TOLERANCE} + {offset})"
         ways.append((specific, [*place, *period, *names, *damage, amount]))
         ways.append((specific, [*place, *names, *figures, time]))
-    shared = [_letters("province"), _letters("commodity")]
+    shared = f"{_letters('province')}, {_letters('commodity')}"
     return [
-        F.when(usable, F.unhex(F.md5(F.to_json(F.struct(F.lit(way), *shared, *agreed)))))
+        f"if({usable}, unhex(md5(to_json(struct({way}, {shared}, {', '.join(agreed)})))), NULL)"
         for way, (usable, agreed) in enumerate(ways)
     ]
 
 
-def _letters(name: str) -> Column:
-    return F.regexp_replace(F.translate(name, "Ñ", "N"), r"[^\p{L}\p{N}]+", "")
+def _letters(name: str) -> str:
+    return replaced(f"translate({name}, 'Ñ', 'N')", r"[^\p{L}\p{N}]+")

@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import sums
-from fieldtoll.functions.numbers import or_zero
+from fieldtoll.functions.measures import leading, sums
 from fieldtoll.functions.text import sheet_label
-from fieldtoll.operators.columns import where_filled
+from fieldtoll.operators.columns import derive, settle, where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import with_components
 from fieldtoll.operators.places import known_places, normalize_places
@@ -37,9 +36,8 @@ def suggest_aliases(
         .agg(F.min("candidate").alias("suggested_name"), F.count("*").alias("tied_names"))
     )
     nearest = first_per_key(by_distance, PLACE, ["distance"])
-    return unknown.join(nearest, list(PLACE), "left").select(
-        *PLACE, "row_count", "suggested_name", "distance", or_zero("tied_names").alias("tied_names")
-    )
+    suggestions = unknown.join(nearest, list(PLACE), "left").fillna(0, ["tied_names"])
+    return suggestions.select(*PLACE, "row_count", "suggested_name", "distance", "tied_names")
 
 
 def spelling_families(rows: DataFrame) -> DataFrame:
@@ -47,9 +45,9 @@ def spelling_families(rows: DataFrame) -> DataFrame:
     spellings = materialize(_row_counts(_cleaned(rows)))
     edges = one_edit_edges(spellings, *PLACE, "first_row")
     members = with_components(spellings, "first_row", edges)
-    commonest = F.min(F.struct((-F.col("row_count")).alias("rarity"), "municipality"))
     families = members.groupBy("component").agg(
-        commonest["municipality"].alias("usual_name"), F.count("*").alias("family_size")
+        leading("municipality", by="row_count").alias("usual_name"),
+        F.count("*").alias("family_size"),
     )
     return members.join(lookup_side(families), "component").select(
         *PLACE, "row_count", "usual_name", "family_size"
@@ -66,7 +64,7 @@ def frequent_unknown_places(
     known = lookup_side(known_places(lookup).select(*PLACE))
     unknown = materialize(_row_counts(_cleaned(rows)).join(known, list(PLACE), "left_anti"))
     total = unknown.agg(*sums("row_count")).first()[0] or 0
-    return unknown.where(F.col("row_count") >= min_share * total).select(
+    return unknown.where(F.try_divide("row_count", F.lit(total)) >= min_share).select(
         *PLACE,
         F.col("row_count").alias("estimated_rows"),
         F.lit(total).cast("bigint").alias("unknown_rows"),
@@ -74,9 +72,9 @@ def frequent_unknown_places(
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: sheet_label(name) for name in PLACE})
+    return derive(rows, {name: sheet_label(name) for name in PLACE})
 
 
 def _row_counts(cleaned: DataFrame) -> DataFrame:
-    places = where_filled(cleaned, *PLACE).groupBy(*PLACE)
+    places = where_filled(settle(cleaned, *PLACE), *PLACE).groupBy(*PLACE)
     return places.agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row"))

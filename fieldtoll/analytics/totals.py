@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import record_count, sums, total_farmers, total_loss
+from fieldtoll.functions.measures import (
+    DISASTER,
+    disaster_key,
+    labels,
+    leading,
+    named,
+    record_count,
+    sums,
+    total_farmers,
+    total_loss,
+)
 from fieldtoll.functions.numbers import at_cents, is_positive, share
-from fieldtoll.functions.text import known_label, labels
-from fieldtoll.operators.columns import where_filled
+from fieldtoll.functions.text import upper_cased
+from fieldtoll.operators.columns import derive, where_filled
 from fieldtoll.operators.filters import TEXT_FILTERS
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
 
-DISASTER = ("disaster_name", "start_year")
-
-
-def disaster_key() -> list[Column]:
-    """A named disaster. Names are reused, so the year of the start is part of it."""
-    return [known_label("disaster_name").alias("disaster_name"), F.year(START).alias("start_year")]
+CUBE_DIMENSIONS = {
+    "province": upper_cased("province"),
+    "disaster_category": upper_cased("disaster_category"),
+    "commodity": upper_cased("commodity"),
+    "year": "year",
+    "quarter": f"quarter({START})",
+}
+_TOTALS = ("record_count", "total_loss_php", "farmers_affected")
 
 
 def loss_cube(records: DataFrame) -> DataFrame:
@@ -26,25 +38,22 @@ def loss_cube(records: DataFrame) -> DataFrame:
     `rolled_up` has a bit for each dimension left out, from 16 for province to 1 for quarter. Only
     the finest totals are multiplied out, never the records.
     """
-    texts = ("province", "disaster_category", "commodity")
-    finest = records.groupBy(
-        *[F.upper(name).alias(name) for name in texts], "year", F.quarter(START).alias("quarter")
-    ).agg(record_count(), total_loss(), total_farmers())
-    dimensions, measures = finest.columns[:5], finest.columns[5:]
     return (
-        finest.cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*measures))
-        .select("rolled_up", *finest.columns)
+        records.groupBy(*named(**CUBE_DIMENSIONS))
+        .agg(record_count(), total_loss(), total_farmers())
+        .cube(*CUBE_DIMENSIONS)
+        .agg(*named(rolled_up="int(grouping_id())"), *sums(*_TOTALS))
+        .select("rolled_up", *CUBE_DIMENSIONS, *_TOTALS)
     )
 
 
 def filter_options(records: DataFrame) -> DataFrame:
-    """The values that each text filter can take, with their record counts and first and last start."""
+    """The values that each text filter can take, with their record counts and spans of starts."""
     return (
         records.unpivot(START, list(TEXT_FILTERS), "field", "value")
         .where("value != ''")
-        .groupBy("field", F.upper("value").alias("option_value"))
-        .agg(record_count(), F.min(START).alias("first_start"), F.max(START).alias("last_start"))
+        .groupBy("field", *named(option_value=upper_cased("value")))
+        .agg(record_count(), *named(first_start=f"min({START})", last_start=f"max({START})"))
     )
 
 
@@ -55,66 +64,65 @@ def yearly_place_losses(records: DataFrame) -> DataFrame:
 
 
 def worst_hit_municipalities(records: DataFrame, count: int = 5) -> DataFrame:
-    """The municipalities with the greatest loss in each province and year, and their share of it."""
+    """The municipalities with the greatest loss in each province and year, and their share."""
     in_province = Window.partitionBy("province", "year")
-    costliest_first = in_province.orderBy(at_cents("loss_php").desc(), "municipality")
+    costliest_first = in_province.orderBy(F.expr(at_cents("loss_php")).desc(), "municipality")
     return (
         yearly_place_losses(records)
-        .select(
+        .withColumn("province_loss", F.sum("loss_php").over(in_province))
+        .withColumn("place_rank", F.row_number().over(costliest_first))
+        .where(F.col("place_rank") <= count)
+        .selectExpr(
             "province",
             "year",
-            F.row_number().over(costliest_first).alias("place_rank"),
+            "place_rank",
             "municipality",
             "loss_php",
             "farmers_affected",
-            share("loss_php", F.sum("loss_php").over(in_province)).alias("share_of_province"),
+            f"{share('loss_php', 'province_loss')} AS share_of_province",
         )
-        .where(F.col("place_rank") <= count)
     )
 
 
 def named_disasters(records: DataFrame) -> DataFrame:
     """Each named disaster's period, reach, loss and worst-hit province."""
-    totals = sums("record_count", "total_loss_php", "farmers_affected")
-    period = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-    located = F.isnotnull("province")
-    severity = F.struct((-at_cents("total_loss_php")).alias("lead"), "province")
+    period = named(first_day="min(first_day)", last_day="max(last_day)")
+    days = {"first_day": START, "last_day": f"greatest({START}, {END})"}
     return (
-        where_filled(records, START, "disaster_name")
-        .withColumns({"first_day": F.col(START), "last_day": F.greatest(START, END)})
+        derive(where_filled(records, START, "disaster_name"), days)
         .groupBy(*disaster_key(), *labels(*PLACE))
         .agg(*period, record_count(), total_loss(), total_farmers())
-        .where(F.isnotnull("disaster_name"))
+        .where("disaster_name IS NOT NULL")
         .groupBy(*DISASTER, "province")
-        .agg(*period, *totals, F.count_if(located & F.isnotnull("municipality")).alias("places_hit"))
+        .agg(*period, *sums(*_TOTALS), *named(places_hit="count(province, municipality)"))
         .groupBy(*DISASTER)
         .agg(
             *period,
             *sums("record_count"),
-            F.count("province").alias("provinces_hit"),
+            *named(provinces_hit="count(province)"),
             *sums("places_hit", "total_loss_php", "farmers_affected"),
-            F.min(F.when(located, severity))["province"].alias("worst_province"),
+            leading("province", by=at_cents("total_loss_php")).alias("worst_province"),
         )
     )
 
 
 def commodity_shares(records: DataFrame) -> DataFrame:
     """Each commodity's part of its province's positive losses, and its loss per unit of area."""
-    has_area = is_positive(TOTAL_AREA)
-    per_unit = F.sum(F.when(has_area, F.col(GRAND_TOTAL))) / F.sum(F.when(has_area, F.col(TOTAL_AREA)))
+    with_area = f"FILTER (WHERE {is_positive(TOTAL_AREA)})"
+    per_unit = f"sum({GRAND_TOTAL}) {with_area} / sum({TOTAL_AREA}) {with_area}"
     in_province = Window.partitionBy("province")
-    costliest_first = in_province.orderBy(at_cents("loss_php").desc(), F.asc_nulls_last("commodity"))
+    order = [F.expr(at_cents("loss_php")).desc(), F.asc_nulls_last("commodity")]
     whole = F.sum("loss_php").over(in_province)
     return (
         records.where(is_positive(GRAND_TOTAL))
         .groupBy(*labels("province", "commodity"))
-        .agg(total_loss("loss_php"), per_unit.alias("loss_per_unit"))
+        .agg(total_loss("loss_php"), *named(loss_per_unit=per_unit))
         .select(
             "province",
             "commodity",
             "loss_php",
             (F.col("loss_php") / whole).alias("share"),
-            (F.sum("loss_php").over(costliest_first) / whole).alias("cumulative_share"),
+            (F.sum("loss_php").over(in_province.orderBy(*order)) / whole).alias("cumulative_share"),
             "loss_per_unit",
         )
     )

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.analytics.totals import yearly_place_losses
 from fieldtoll.functions.dates import months_touched
-from fieldtoll.functions.measures import loss, record_count, sums, total_loss
+from fieldtoll.functions.measures import LOSS, labels, named, record_count, sums, total_loss
 from fieldtoll.functions.numbers import at_cents, is_positive, or_zero
-from fieldtoll.functions.text import labels
-from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.intervals import daily_changes, with_episode_start
+from fieldtoll.operators.columns import derive, where_filled
+from fieldtoll.operators.intervals import HAS_PERIOD, daily_changes, with_episode_start
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START
 from fieldtoll.workspace import checkpoint
 
@@ -23,16 +22,16 @@ def monthly_losses(records: DataFrame) -> DataFrame:
 
     A record without an end, or one that ends before it starts, lasts for its first day.
     """
-    start, end, month = F.col(START), F.col(END), F.col("month_start")
-    days_in_month = F.datediff(F.least(end, F.last_day(month)), F.greatest(start, month)) + 1
-    part = F.col("loss_php") * days_in_month / (F.datediff(end, start) + 1)
     group = ("province", "disaster_category")
+    in_month = f"datediff(least({END}, last_day(month_start)), greatest({START}, month_start)) + 1"
+    in_all = f"datediff({END}, {START}) + 1"
     return (
-        where_filled(records, START)
-        .select(*labels(*group), START, F.greatest(start, end).alias(END), loss().alias("loss_php"))
-        .withColumn("month_start", F.explode(months_touched(start, end)))
+        derive(where_filled(records, START), {END: f"greatest({START}, {END})"})
+        .groupBy(*labels(*group), START, END)
+        .agg(record_count(), total_loss("loss_php"))
+        .selectExpr("*", f"explode({months_touched(START, END)}) AS month_start")
         .groupBy(*group, "month_start")
-        .agg(record_count(), F.sum(part).alias("loss_php"))
+        .agg(*sums("record_count"), *named(loss_php=f"sum(loss_php * ({in_month}) / ({in_all}))"))
     )
 
 
@@ -40,33 +39,33 @@ def yearly_change(records: DataFrame) -> DataFrame:
     """Each place's yearly loss, its change from the calendar year before, and its running total."""
     by_year = Window.partitionBy(*PLACE).orderBy("year")
     follows_on = F.lag("year").over(by_year) + 1 == F.col("year")
-    current, previous = F.col("loss_php"), F.col("previous_loss_php")
-    change = F.when(at_cents(previous) > 0, F.try_divide(current - previous, previous) * 100)
+    change = "try_divide(loss_php - previous_loss_php, previous_loss_php) * 100"
+    comparable = f"{at_cents('previous_loss_php')} > 0"
     return (
         yearly_place_losses(records)
         .drop("farmers_affected")
-        .withColumn("previous_loss_php", F.when(follows_on, F.lag(current).over(by_year)))
-        .withColumns({"change_pct": change, "cumulative_loss_php": F.sum(current).over(by_year)})
+        .withColumn("previous_loss_php", F.when(follows_on, F.lag("loss_php").over(by_year)))
+        .withColumn("change_pct", F.expr(f"if({comparable}, {change}, NULL)"))
+        .withColumn("cumulative_loss_php", F.sum("loss_php").over(by_year))
     )
 
 
 def seasonal_profile(records: DataFrame) -> DataFrame:
-    """Loss per calendar quarter for each province and category, and the quarter in which it peaks."""
+    """Loss per calendar quarter for each province and category, and the quarter of its peak."""
     group = ("province", "disaster_category")
-    quarters = {f"q{number}_loss_php": F.quarter(START) == number for number in (1, 2, 3, 4)}
-    compared = F.array(*map(at_cents, quarters))
+    quarters = {
+        f"q{quarter}_loss_php": f"sum(if(quarter({START}) = {quarter}, {LOSS}, 0))"
+        for quarter in (1, 2, 3, 4)
+    }
+    compared = f"array({', '.join(map(at_cents, quarters))})"
+    peak = f"int(array_position({compared}, array_max({compared})))"
     return (
         where_filled(records, START)
         .groupBy(*labels(*group), F.year(START))
-        .agg(*[F.sum(F.when(due, loss()).otherwise(0.0)).alias(n) for n, due in quarters.items()])
+        .agg(*named(**quarters))
         .groupBy(*group)
-        .agg(*sums(*quarters), F.count("*").alias("years_with_records"))
-        .select(
-            *group,
-            *quarters,
-            F.array_position(compared, F.array_max(compared)).cast("int").alias("peak_quarter"),
-            "years_with_records",
-        )
+        .agg(*sums(*quarters), *named(years_with_records="count(*)"))
+        .selectExpr(*group, *quarters, f"{peak} AS peak_quarter", "years_with_records")
     )
 
 
@@ -82,9 +81,9 @@ def return_periods(records: DataFrame) -> DataFrame:
         .groupBy(*labels(*PLACE), F.year(START).alias("start_year"))
         .agg(total_loss("loss_php"))
     )
-    span = yearly.agg(F.max("start_year") - F.min("start_year") + 1).first()[0] or 1
+    span = yearly.selectExpr("max(start_year) - min(start_year) + 1").first()[0] or 1
     in_place = Window.partitionBy(*PLACE)
-    at_or_above = F.count("*").over(in_place.orderBy(at_cents("loss_php").desc()))
+    at_or_above = F.count("*").over(in_place.orderBy(F.expr(at_cents("loss_php")).desc()))
     return yearly.withColumns(
         {
             "years_at_or_above": at_or_above,
@@ -97,32 +96,28 @@ def return_periods(records: DataFrame) -> DataFrame:
 def daily_open_records(records: DataFrame) -> DataFrame:
     """Per province and day, the records, municipalities and farmers under an ongoing event.
 
-    Only the days on which something changes are computed; the days between them are filled in last.
+    Only the days on which something changes are computed; those between them are filled in last.
     """
-    amounts = ["open_records", "farmers_affected"]
-    periods = where_filled(records, "province").where(F.col(START) <= F.col(END))
-    periods = periods.select(
-        *labels(*PLACE),
-        START,
-        END,
-        F.lit(1).alias("open_records"),
-        or_zero("farmers_affected").alias("farmers_affected"),
-    )
+    amounts = {"open_records": "1", "farmers_affected": or_zero("farmers_affected")}
+    usable = where_filled(records, "province").where(HAS_PERIOD)
+    periods = usable.select(*labels(*PLACE), START, END, *named(**amounts))
     open_after = F.sum("open_records").over(Window.partitionBy(*PLACE).orderBy("day"))
     open_before = open_after - F.col("open_records")
     newly_affected = (open_after > 0).cast("int") - (open_before > 0).cast("int")
     counted = ("open_records", "municipalities_affected", "farmers_affected")
     by_day = Window.partitionBy("province").orderBy("day")
     return (
-        daily_changes(periods, PLACE, amounts)
-        .withColumn("municipalities_affected", F.when(F.isnotnull("municipality"), newly_affected))
+        daily_changes(periods, PLACE, list(amounts))
+        .withColumn(
+            "municipalities_affected", F.when(F.isnull("municipality"), 0).otherwise(newly_affected)
+        )
         .groupBy("province", "day")
         .agg(*sums(*counted))
         .select(
             "province",
             "day",
             F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
-            *[or_zero(F.sum(name).over(by_day)).alias(name) for name in counted],
+            *[F.sum(name).over(by_day).alias(name) for name in counted],
         )
         .where("open_records > 0")
         .select("province", F.explode(F.sequence("day", "until")).alias("event_day"), *counted)
@@ -134,53 +129,39 @@ def loss_episodes(records: DataFrame) -> DataFrame:
     keys = (*PLACE, "disaster_category")
     days = (
         where_filled(records, *PLACE)
-        .where(F.col(START) <= F.col(END))
+        .where(HAS_PERIOD)
         .groupBy(*labels(*keys), START)
         .agg(F.max(END).alias(END), record_count(), total_loss())
     )
+    last_day = f"max({END})"
+    extent = named(episode_end=last_day, length_days=f"datediff({last_day}, episode_start) + 1")
     return (
         with_episode_start(days, keys, max_gap_days=1)
         .groupBy(*keys, "episode_start")
-        .agg(
-            F.max(END).alias("episode_end"),
-            (F.datediff(F.max(END), "episode_start") + 1).alias("length_days"),
-            *sums("record_count", "total_loss_php"),
-        )
+        .agg(*extent, *sums("record_count", "total_loss_php"))
     )
 
 
 def reporting_delay(records: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per province and year, exact quantiles of the days from an event's end to its import."""
-    group, delay = ("province", "end_year"), F.col("delay")
+    group = ("province", "end_year")
     in_group = Window.partitionBy(*group)
-
-    def quantile(numerator: int, denominator: int) -> Column:
-        return F.min(F.when(F.col("through") * denominator >= F.col("size") * numerator, delay))
-
-    def late_sum(name: str) -> Column:
-        return or_zero(F.sum(F.when(delay > late_after_days, F.col(name))))
-
+    timing = named(end_year=f"year({END})", delay=f"datediff(date(loaded_at), {END})")
     return (
         where_filled(records, END)
-        .groupBy(
-            *labels("province"),
-            F.year(END).alias("end_year"),
-            F.datediff(F.to_date("loaded_at"), END).alias("delay"),
-        )
+        .groupBy(*labels("province"), *timing)
         .agg(record_count(), total_loss())
-        .withColumns(
-            {
-                "through": F.sum("record_count").over(in_group.orderBy(delay)),
-                "size": F.sum("record_count").over(in_group),
-            }
-        )
+        .withColumn("through", F.sum("record_count").over(in_group.orderBy("delay")))
+        .withColumn("size", F.sum("record_count").over(in_group))
         .groupBy(*group)
         .agg(
             *sums("record_count"),
-            quantile(1, 2).alias("median_delay_days"),
-            quantile(9, 10).alias("p90_delay_days"),
-            F.max(delay).alias("max_delay_days"),
-            late_sum("record_count").alias("late_records"),
-            late_sum("total_loss_php").alias("late_loss_php"),
+            *named(
+                median_delay_days="min(delay) FILTER (WHERE 2 * through >= size)",
+                p90_delay_days="min(delay) FILTER (WHERE 10 * through >= 9 * size)",
+                max_delay_days="max(delay)",
+                late_records=f"sum(if(delay > {late_after_days}, record_count, 0))",
+                late_loss_php=f"sum(if(delay > {late_after_days}, total_loss_php, 0))",
+            ),
         )
     )

@@ -1,9 +1,8 @@
-"""Expressions that build dates from parts and give null, not an error, for impossible ones."""
+"""SQL expressions that build dates from parts and give null, not an error, for impossible ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fieldtoll.functions.text import matches
 
 MONTHS = (
     "january",
@@ -25,24 +24,26 @@ _ISO_DATE = (
 )
 
 
-def month_start(year: Column, month_name: Column) -> Column:
+def month_start(year: str, month_name: str) -> str:
     """The first day of the month with that full English name, in any case."""
-    month = F.find_in_set(F.lower(month_name), F.lit(",".join(MONTHS)))
-    usable_year = F.when(year.between(1, 9999), year).cast("int")
-    return F.make_date(usable_year, F.when(month > 0, month), F.lit(1))
+    month = f"find_in_set(lower({month_name}), '{','.join(MONTHS)}')"
+    return f"make_date({_within(year, 1, 9999)}, {_within(month, 1, 12)}, 1)"
 
 
-def day_in_month(first_day: Column, day: Column) -> Column:
+def day_in_month(first_day: str, day: str) -> str:
     """That day of the month which begins on `first_day`, or null if the month has no such day."""
-    date = F.date_add(first_day, F.when(day.between(1, 31), day - 1))
-    return F.when(date <= F.last_day(first_day), date)
+    return f"date_add({first_day}, {_within(day, 1, f'day(last_day({first_day}))')} - 1)"
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> str:
     """The day of a valid `yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss`, else null."""
-    return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10)).try_cast("date")
+    return f"try_cast(if({matches(text, _ISO_DATE)}, substr({text}, 1, 10), NULL) AS date)"
 
 
-def months_touched(start: Column | str, end: Column | str) -> Column:
+def months_touched(start: str, end: str) -> str:
     """The first days of the calendar months from that of `start` to that of `end`."""
-    return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+    return f"sequence(trunc({start}, 'month'), trunc({end}, 'month'), INTERVAL 1 MONTH)"
+
+
+def _within(number: str, low: int, high: int | str) -> str:
+    return f"int(if({number} >= {low} AND {number} <= {high}, {number}, NULL))"

@@ -1,4 +1,4 @@
-"""The aggregates that most reports share, defined once so that their totals agree."""
+"""The grouping keys and aggregates that most reports share, so that their totals agree."""
 
 from __future__ import annotations
 
@@ -6,34 +6,55 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldtoll.functions.numbers import finite, or_zero
-from fieldtoll.schemas import GRAND_TOTAL
+from fieldtoll.functions.text import known_label, label
+from fieldtoll.schemas import GRAND_TOTAL, START
 
+# A record's loss in pesos: its grand total, or 0 if that is missing or not finite.
+LOSS = or_zero(finite(GRAND_TOTAL))
+DISASTER = ("disaster_name", "start_year")
 
-def loss() -> Column:
-    """A record's loss in pesos: its grand total, or 0 if that is missing or not finite."""
-    return or_zero(finite(GRAND_TOTAL))
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def labels(*names: str) -> list[Column]:
+    """Each named column trimmed and upper-cased, under its own name."""
+    return named(**{name: label(name) for name in names})
+
+
+def disaster_key() -> list[Column]:
+    """A named disaster. Names are reused, so the year of the start is part of it."""
+    return named(disaster_name=known_label("disaster_name"), start_year=f"year({START})")
 
 
 def record_count() -> Column:
     """The number of records, repeats included."""
-    return F.count("*").alias("record_count")
+    return F.expr("count(*) AS record_count")
 
 
 def total_loss(name: str = "total_loss_php") -> Column:
-    """The sum of `loss`."""
-    return F.sum(loss()).alias(name)
+    """The sum of `LOSS`."""
+    return F.expr(f"sum({LOSS}) AS {name}")
 
 
 def total_farmers() -> Column:
     """The sum of the farmers affected, 0 if none is stated."""
-    return or_zero(F.sum("farmers_affected")).alias("farmers_affected")
+    return F.expr("coalesce(sum(farmers_affected), 0) AS farmers_affected")
 
 
 def sums(*names: str) -> list[Column]:
     """The sum of each named column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return named(**{name: f"sum({name})" for name in names})
 
 
 def finite_sums(*names: str) -> list[Column]:
     """Like `sums`, skipping NaN and infinities. A sum is null if no value is left."""
-    return [F.sum(finite(name)).alias(name) for name in names]
+    return named(**{name: f"sum({finite(name)})" for name in names})
+
+
+def leading(value: str, by: str) -> Column:
+    """The non-null `value` of the row with the greatest `by`; ties go to the least value."""
+    entry = f"if({value} IS NULL, NULL, struct(-{by} AS shortfall, {value} AS value))"
+    return F.expr(f"min({entry}).value")

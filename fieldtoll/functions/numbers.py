@@ -1,70 +1,67 @@
-"""Expressions that read, guard, divide and print numbers."""
+"""SQL expressions that read, guard, divide and print numbers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from fieldtoll.functions.text import trimmed
+from fieldtoll.functions.text import matches, replaced, trimmed
 
 # Spark's own cast would also accept `nan`, `inf`, `1d` and hexadecimal.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INFINITY = float("inf")
+_INFINITY = "double('inf')"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def is_finite(value: str) -> str:
+    """Whether `value` is neither infinite nor NaN, which Spark sorts above infinity."""
+    return f"(abs({value}) < {_INFINITY})"
 
 
-def finite(value: Column | str) -> Column:
-    """`value`, with null in place of NaN (which Spark sorts above infinity) and infinities."""
-    return F.when(F.abs(value) < _INFINITY, _column(value))
+def finite(value: str) -> str:
+    """`value`, with null in place of NaN and infinities."""
+    return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def is_positive(value: Column | str) -> Column:
-    """Whether `value` is finite and above zero, in a form that Parquet scans can apply."""
-    value = _column(value)
-    return (value > 0) & (value < _INFINITY)
+def is_positive(*values: str) -> str:
+    """Whether all `values` are finite and above zero, in a form that Parquet scans can apply."""
+    return "(" + " AND ".join(f"{value} > 0 AND {value} < {_INFINITY}" for value in values) + ")"
 
 
-def or_zero(value: Column | str) -> Column:
+def or_zero(value: str) -> str:
     """`value`, with 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return f"coalesce({value}, 0)"
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(text: str) -> str:
     """The finite decimal that `text` spells once trimmed, else null."""
     digits = trimmed(text)
-    return finite(F.when(digits.rlike(_DECIMAL), digits).try_cast("double"))
+    return finite(f"double(if({matches(digits, _DECIMAL)}, {digits}, NULL))")
 
 
-def to_grouped_number(text: Column | str) -> Column:
+def to_grouped_number(text: str) -> str:
     """`to_number` for cells that may group their digits with commas."""
-    return to_number(F.replace(text, F.lit(",")))
+    return to_number(f"replace({text}, ',')")
 
 
-def nearest_integer(value: Column) -> Column:
+def nearest_integer(value: str) -> str:
     """The nearest bigint, halves going to the even one; null if it is out of range."""
-    return F.rint(value).try_cast("bigint")
+    return f"try_cast(rint({value}) AS bigint)"
 
 
-def at_cents(amount: Column | str) -> Column:
+def at_cents(amount: str) -> str:
     """`amount` at two decimals, so that the order of summation cannot decide a comparison."""
-    return F.round(amount, 2)
+    return f"round({amount}, 2)"
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
+def share(part: str, whole: str) -> str:
     """`part / whole`, or null unless `whole` is positive."""
-    return F.when(_column(whole) > 0, F.try_divide(part, whole))
+    return f"if({whole} > 0, try_divide({part}, {whole}), NULL)"
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> str:
     """`share` in per cent at two decimals, halves going away from zero. It may exceed 100."""
-    return F.round(share(part, whole) * 100 * 100) / 100
+    return f"(round({share(part, whole)} * 100 * 100) / 100)"
 
 
-def plain_decimal(value: Column | str) -> Column:
+def plain_decimal(value: str) -> str:
     """A double in its shortest form without an exponent: `5.0`, `1.25`, `10000000.0`."""
     # The formatter pads the shortest digits with zeros, and no double needs more places.
-    padded = F.format_string("%.340f", value)
-    return F.regexp_replace(F.rtrim(padded, F.lit("0")), r"\.\z", ".0")
+    digits = f"trim(TRAILING '0' FROM format_string('%.340f', {value}))"
+    return replaced(digits, r"\.\z", ".0")

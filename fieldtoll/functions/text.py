@@ -1,57 +1,76 @@
-"""Expressions that clean hand-typed text."""
+"""SQL expressions that clean hand-typed text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+# Every character with the Unicode White_Space property. Python adds four control codes to them.
+WHITE_SPACE = "".join(
+    chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
 )
 
 
-def trimmed(text: Column | str) -> Column:
+def literal(value: str) -> str:
+    """`value` as a string literal that Spark neither unescapes nor substitutes variables in."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def literal_array(values: Iterable[str]) -> str:
+    """An array of string literals, typed even when it is empty."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the Java regular expression `pattern` occurs in `text`."""
+    return f"regexp_like({text}, {literal(pattern)})"
+
+
+def replaced(text: str, pattern: str, replacement: str = "") -> str:
+    """`text` with every match of the Java regular expression `pattern` replaced."""
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def trimmed(text: str) -> str:
     """`text` without outer white space, including tabs, line breaks and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def single_spaced(text: Column | str) -> Column:
+def single_spaced(text: str) -> str:
     """`text` trimmed, with each inner run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    spaced = replaced(text, r"(?U)\s+", " ")
+    return f"trim({spaced})"
 
 
-def null_if_in(value: Column, *placeholders: str) -> Column:
-    """Null where the whole of `value` is one of the placeholders."""
-    return F.when(~value.isin(*placeholders), value)
+def null_if_in(text: str, *placeholders: str) -> str:
+    """Null where the whole of `text` is one of the placeholders."""
+    return f"if({text} IN ({', '.join(map(literal, placeholders))}), NULL, {text})"
 
 
-def label(text: Column | str) -> Column:
-    """The form in which names are compared: trimmed and upper-cased."""
-    return F.upper(trimmed(text))
+def upper_cased(text: str) -> str:
+    """The form in which the dashboard compares names: upper-cased, but not trimmed."""
+    return f"upper({text})"
 
 
-def labels(*names: str) -> list[Column]:
-    """`label` of each named column, under its own name."""
-    return [label(name).alias(name) for name in names]
+def label(text: str) -> str:
+    """The form in which names are otherwise compared: trimmed and upper-cased."""
+    return upper_cased(trimmed(text))
 
 
-def sheet_label(cell: Column | str) -> Column:
+def sheet_label(cell: str) -> str:
     """`label` of a sheet cell; null if it is blank or the `nan` that other tools leave behind."""
     return null_if_in(label(cell), "", "NAN")
 
 
-def known_label(text: Column | str) -> Column:
+def known_label(text: str) -> str:
     """`label` of a stored value; null if it is blank or the `Unknown` of a lenient import."""
     return null_if_in(label(text), "", "UNKNOWN")
 
 
-def without_code_prefix(text: Column | str) -> Column:
+def without_code_prefix(text: str) -> str:
     """`text` without one leading catalogue code: `01 - RICE` gives `RICE`."""
-    return F.regexp_replace(text, r"(?U)\A[0-9]++\s*+-\s*+", "")
+    return replaced(text, r"(?U)\A\s*+[0-9]++\s*+-\s*+")
 
 
-def is_filled(cell: Column) -> Column:
+def is_filled(cell: str) -> str:
     """Whether a cell holds anything at all, even white space. Never null."""
-    return F.coalesce(cell != "", F.lit(False))
+    return f"coalesce({cell} != '', false)"

@@ -7,13 +7,15 @@ scores per feature value, so training is one aggregation and scoring is a lookup
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.text import known_label, label
+from fieldtoll.functions.measures import leading, named
+from fieldtoll.functions.text import known_label, label, literal_array
 from fieldtoll.models.holdout import Evaluation, subset
-from fieldtoll.operators.columns import quoted
+from fieldtoll.operators.columns import derive, quoted
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import END, START
 from fieldtoll.sources.tables import read_table, replace_table
@@ -23,10 +25,24 @@ log = logging.getLogger(__name__)
 
 MAX_CATEGORIES = 1000
 _PRIOR = "prior"
-# For each feature: its weight, and how many imaginary records of the overall mix each value gets.
+
+
+class _Feature(NamedTuple):
+    """A SQL value, its weight, and how many imaginary records of the overall mix smooth it."""
+
+    value: str
+    weight: float
+    smoothing: float
+
+
 # The records of one disaster share season, length and region, so these are far weaker evidence
 # than their number of records suggests.
-_EVIDENCE = {"damage_type": (1.0, 0.5), "month": (0.3, 50.0), "length": (0.3, 50.0), "region": (0.3, 50.0)}
+_FEATURES = {
+    "damage_type": _Feature(label("disaster_type_raw"), 1.0, 0.5),
+    "month": _Feature(f"string(month({START}))", 0.3, 50.0),
+    "length": _Feature(f"string(floor(log2(datediff({END}, {START}) + 1)))", 0.3, 50.0),
+    "region": _Feature(label("province"), 0.3, 50.0),
+}
 
 
 def train_category_classifier(records: DataFrame, model_path: str) -> Evaluation:
@@ -36,11 +52,11 @@ def train_category_classifier(records: DataFrame, model_path: str) -> Evaluation
     frequent category in training.
     """
     category = known_label("disaster_category")
-    rows = records.withColumns({"category": category, "subset": subset(category.isNotNull())})
-    features = {_PRIOR: F.lit(""), **_features()}
+    rows = derive(records, {"category": category}, {"subset": subset("category IS NOT NULL")})
+    features = {_PRIOR: "''", **{name: feature.value for name, feature in _FEATURES.items()}}
     counts = checkpoint(
         rows.where("subset = 'train'")
-        .select("category", *[value.alias(name) for name, value in features.items()])
+        .select("category", *named(**features))
         .unpivot("category", list(features), "feature", "value")
         .groupBy("feature", "value", "category")
         .count()
@@ -63,15 +79,6 @@ def predict_categories(records: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*map(quoted, records.columns), "predicted_category", "confidence")
 
 
-def _features() -> dict[str, Column]:
-    return {
-        "damage_type": label("disaster_type_raw"),
-        "month": F.month(START).cast("string"),
-        "length": F.floor(F.log2(F.datediff(END, START) + 1)).cast("string"),
-        "region": label("province"),
-    }
-
-
 def _scores(counts: DataFrame) -> DataFrame:
     """For each feature value, how far it shifts the log odds of each category, and its favourite.
 
@@ -87,18 +94,17 @@ def _scores(counts: DataFrame) -> DataFrame:
     def score(category: Column, prior: Column) -> Column:
         seen = F.coalesce(F.try_element_at("seen", category), F.lit(0))
         result = F.when(F.col("feature") == _PRIOR, F.log(prior))
-        for name, (weight, smoothing) in _EVIDENCE.items():
+        for name, (_, weight, smoothing) in _FEATURES.items():
             posterior = (seen + smoothing * prior) / (F.col("records") + smoothing)
             result = result.when(F.col("feature") == name, weight * F.log(posterior / prior))
         return result
 
-    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "category"))["category"]
     return (
         counts.groupBy("feature", "value")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("seen"),
             F.sum("count").alias("records"),
-            commonest.alias("favourite"),
+            leading("category", by="count").alias("favourite"),
         )
         .select(
             "feature",
@@ -112,19 +118,20 @@ def _scores(counts: DataFrame) -> DataFrame:
 
 def _predicted(rows: DataFrame, model: DataFrame) -> DataFrame:
     prior = model.where(F.col("feature") == _PRIOR).first()
-    for name, value in _features().items():
+    for name, feature in _FEATURES.items():
         entries = model.where(F.col("feature") == name).select("value", "favourite", "scores")
-        entries = entries.toDF(*[f"{name}_{column}" for column in entries.columns])
-        rows = rows.join(lookup_side(entries), value.eqNullSafe(F.col(f"{name}_value")), "left")
-
-    def odds(index: int) -> Column:
-        shifts = " + ".join(f"coalesce({name}_scores[{index}], 0)" for name in _EVIDENCE)
-        return F.exp(F.expr(shifts) + prior["scores"][index])
-
-    indexes = range(len(prior["categories"]))
-    best = F.array_max("odds")
-    winner = F.element_at(F.lit(prior["categories"]), F.array_position("odds", best).cast("int"))
-    all_odds = F.aggregate("odds", F.lit(0.0), lambda total, one: total + one)
-    return rows.withColumn("odds", F.array(*map(odds, indexes))).withColumns(
-        {"predicted_category": winner, "confidence": best / all_odds}
+        entries = lookup_side(entries.toDF(*[f"{name}_{column}" for column in entries.columns]))
+        rows = rows.join(entries, F.expr(f"{feature.value} <=> {name}_value"), "left")
+    odds = []
+    for index, base in enumerate(prior["scores"]):
+        shifts = " + ".join(f"coalesce({name}_scores[{index}], 0)" for name in _FEATURES)
+        odds.append(f"exp({base}D + {shifts})")
+    winner = "int(array_position(odds, array_max(odds)))"
+    return derive(
+        rows,
+        {"odds": f"array({', '.join(odds)})"},
+        {
+            "predicted_category": f"element_at({literal_array(prior['categories'])}, {winner})",
+            "confidence": "array_max(odds) / aggregate(odds, 0D, (total, one) -> total + one)",
+        },
     )

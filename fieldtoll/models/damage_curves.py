@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fieldtoll.functions.measures import record_count
+from fieldtoll.functions.measures import labels, named, record_count
 from fieldtoll.functions.numbers import is_positive
-from fieldtoll.functions.text import labels
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, TOTAL_AREA
 
@@ -19,23 +17,20 @@ def damage_curves(records: DataFrame, min_records: int = 10) -> DataFrame:
     one area are left out, and `r_squared` is null if all losses are equal.
     """
     group = ("commodity", "disaster_category")
-    x, y = F.col("x"), F.col("y")
-
-    def varies(name: str) -> Column:
-        return F.min(name) < F.max(name)
-
     return (
         where_filled(records, *group)
-        .where(is_positive(TOTAL_AREA) & is_positive(GRAND_TOTAL))
-        .withColumns({"x": F.log(TOTAL_AREA), "y": F.log(GRAND_TOTAL)})
-        .groupBy(*labels(*group))
+        .where(is_positive(TOTAL_AREA, GRAND_TOTAL))
+        .select(*labels(*group), *named(x=f"ln({TOTAL_AREA})", y=f"ln({GRAND_TOTAL})"))
+        .groupBy(*group)
         .agg(
             record_count(),
-            F.regr_intercept(y, x).alias("intercept"),
-            F.regr_slope(y, x).alias("slope"),
-            F.when(varies(GRAND_TOTAL), F.regr_r2(y, x)).alias("r_squared"),
-            varies(TOTAL_AREA).alias("areas_differ"),
+            *named(
+                intercept="regr_intercept(y, x)",
+                slope="regr_slope(y, x)",
+                r_squared="if(min(y) < max(y), regr_r2(y, x), NULL)",
+                areas_differ="min(x) < max(x)",
+            ),
         )
-        .where((F.col("record_count") >= min_records) & F.col("areas_differ"))
+        .where(f"record_count >= {min_records} AND areas_differ")
         .drop("areas_differ")
     )

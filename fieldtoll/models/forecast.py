@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import total_loss
+from fieldtoll.functions.measures import labels, named, total_loss
 from fieldtoll.functions.numbers import is_positive
-from fieldtoll.functions.text import labels
 from fieldtoll.models.holdout import Evaluation
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, START
@@ -35,7 +34,7 @@ def forecast_quarters(records: DataFrame, first_year: int, years: int = 2) -> Ev
     quarterly = checkpoint(
         where_filled(records, "province", START)
         .where(is_positive(GRAND_TOTAL))
-        .groupBy(*labels("province"), F.year(START).alias("year"), F.quarter(START).alias("quarter"))
+        .groupBy(*labels("province"), *named(year=f"year({START})", quarter=f"quarter({START})"))
         .agg(total_loss("loss"))
     )
     history = quarterly.where(year < first_year)

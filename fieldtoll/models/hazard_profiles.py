@@ -7,11 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import record_count, sums
-from fieldtoll.functions.numbers import or_zero
-from fieldtoll.functions.text import known_label, labels
+from fieldtoll.functions.measures import labels, named, record_count, sums
+from fieldtoll.functions.text import known_label, literal_array
 from fieldtoll.models.category_classifier import MAX_CATEGORIES
-from fieldtoll.operators.columns import names_array, where_filled
+from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import PLACE
 from fieldtoll.sources.tables import replace_table
@@ -29,35 +28,29 @@ def cluster_hazard_profiles(
     """
     counts = checkpoint(
         where_filled(records, *PLACE)
-        .groupBy(*labels(*PLACE), known_label("disaster_category").alias("category"))
+        .groupBy(*labels(*PLACE), *named(category=known_label("disaster_category")))
         .agg(record_count())
         .where(F.isnotnull("category"))
     )
     names = counts.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
     if not 0 < len(names) <= MAX_CATEGORIES:
         raise ValueError(f"Profiles need between 1 and {MAX_CATEGORIES} categories.")
-    categories = names_array(name for (name,) in names)
+    categories = literal_array(name for (name,) in names)
+    profile = f"transform({categories}, name -> coalesce(seen[name], 0) / record_count)"
     profiles = checkpoint(
         counts.groupBy(*PLACE)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("category", "record_count"))).alias("seen"),
             *sums("record_count"),
         )
-        .select(
-            *PLACE,
-            "record_count",
-            F.transform(
-                categories,
-                lambda name: or_zero(F.try_element_at("seen", name)) / F.col("record_count"),
-            ).alias("profile"),
-        )
+        .select(*PLACE, "record_count", *named(profile=profile))
         .withColumn("features", array_to_vector(F.col("profile")))
     )
     means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3)
     fitted = [means.setSeed(seed).fit(profiles) for seed in range(attempts)]
     assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(profiles)
     shares = assigned.select("*", F.posexplode("profile").alias("index", "share")).withColumn(
-        "disaster_category", F.get(categories, "index")
+        "disaster_category", F.expr(f"{categories}[index]")
     )
     cell = ["cluster_id", "disaster_category"]
     mean_profiles = replace_table(

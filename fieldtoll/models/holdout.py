@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 TEST_EVERY = 5
 
@@ -19,7 +18,6 @@ class Evaluation:
     baseline: float | None
 
 
-def subset(labelled: Column) -> Column:
-    """`missing` for a record without a label, `test` for every fifth number, else `train`."""
-    held_out = F.when(F.col("record_id") % TEST_EVERY == 0, "test").otherwise("train")
-    return F.when(labelled, held_out).otherwise("missing")
+def subset(labelled: str) -> str:
+    """SQL for `missing` if a record has no label, `test` for every fifth number, else `train`."""
+    return f"if({labelled}, if(record_id % {TEST_EVERY} = 0, 'test', 'train'), 'missing')"

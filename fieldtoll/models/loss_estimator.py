@@ -12,22 +12,39 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fieldtoll.functions.numbers import is_positive, or_zero
 from fieldtoll.functions.text import label
 from fieldtoll.models.holdout import Evaluation, subset
-from fieldtoll.operators.columns import quoted
-from fieldtoll.schemas import AREAS, GRAND_TOTAL, START
+from fieldtoll.operators.columns import derive, quoted
+from fieldtoll.schemas import GRAND_TOTAL, START
 from fieldtoll.sources.storage import replacing, require
 
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 1024
 _RIDGE_PENALTY = 1e-3
-# Estimates are kept between a centavo and a quadrillion pesos, whatever the inputs are.
-_ESTIMATE_BOUNDS = (1e-2, 1e15)
+
+_PHYSICAL_INPUTS = {
+    "partial": "area_partially_damaged_ha",
+    "destroyed": "area_totally_damaged_ha",
+    "stated": "area_total_affected_ha",
+    "farmers": "farmers_affected",
+}
+_NUMERIC_FEATURES = {
+    "log_area": "ln(area)",
+    "no_area": "double(area IS NULL)",
+    "destroyed_share": "try_divide(destroyed, parts)",
+    "log_farmers": "ln(farmers)",
+    "no_farmers": "double(farmers IS NULL)",
+    "log_farmers_without_area": "if(area IS NULL, ln(farmers), 0)",
+}
+_LABEL_FEATURES = {
+    "commodity_label": label("commodity"),
+    "category_label": label("disaster_category"),
+    "year_label": f"string(year({START}))",
+}
 
 
 def train_loss_estimator(records: DataFrame, model_path: str) -> Evaluation:
@@ -36,20 +53,18 @@ def train_loss_estimator(records: DataFrame, model_path: str) -> Evaluation:
     The score is the mean absolute error of the logarithm on the test records. The baseline always
     guesses the geometric mean of the training totals.
     """
-    labelled = is_positive(GRAND_TOTAL)
-    rows = _with_features(records).withColumns(
-        {"subset": subset(labelled), "log_loss": F.when(labelled, F.log(GRAND_TOTAL))}
-    )
+    target = {"subset": subset(is_positive(GRAND_TOTAL)), "log_loss": f"ln({GRAND_TOTAL})"}
+    rows = derive(_with_features(records), target)
     training = rows.where("subset = 'train'")
-    typical = training.agg(F.avg("log_loss")).first()[0]
+    typical = training.selectExpr("avg(log_loss)").first()[0]
     if typical is None:
         raise ValueError("No record has a positive grand total to learn from.")
     model = _pipeline().fit(training)
     with replacing(records.sparkSession, model_path) as draft:
         model.save(str(draft))
     scored = _estimated(model, rows)
-    errors = [F.avg(F.abs(guess - F.col("log_loss"))) for guess in (F.log("estimated_loss_php"), typical)]
-    error, baseline = scored.where("subset = 'test'").agg(*errors).first()
+    errors = ["avg(abs(ln(estimated_loss_php) - log_loss))", f"avg(abs({typical}D - log_loss))"]
+    error, baseline = scored.where("subset = 'test'").selectExpr(*errors).first()
     log.info("Mean absolute log error on test records: %s; baseline: %s.", error, baseline)
     return Evaluation(scored.select("record_id", "subset", "estimated_loss_php"), error, baseline)
 
@@ -61,47 +76,32 @@ def estimate_losses(records: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*map(quoted, records.columns), "estimated_loss_php")
 
 
-def _numeric_features() -> dict[str, Column]:
-    partial, totally, total = (F.when(is_positive(name), F.col(name)) for name in AREAS)
-    parts = or_zero(partial) + or_zero(totally)
-    area = F.coalesce(total, F.when(is_positive(parts), parts))
-    farmers = F.when(F.col("farmers_affected") > 0, F.col("farmers_affected"))
-    return {
-        "log_area": F.log(area),
-        "no_area": area.isNull().cast("double"),
-        "destroyed_share": F.try_divide(totally, parts),
-        "log_farmers": F.log(farmers),
-        "no_farmers": farmers.isNull().cast("double"),
-        "log_farmers_without_area": F.when(area.isNull(), F.log(farmers)),
-    }
-
-
-def _label_features() -> dict[str, Column]:
-    return {
-        "commodity_label": label("commodity"),
-        "category_label": label("disaster_category"),
-        "year_label": F.year(START).cast("string"),
-    }
-
-
 def _with_features(records: DataFrame) -> DataFrame:
-    numbers = {name: or_zero(value) for name, value in _numeric_features().items()}
-    return records.withColumns({**numbers, **_label_features()})
+    def usable(value: str) -> str:
+        return f"if({is_positive(value)}, {value}, NULL)"
+
+    return derive(
+        records,
+        {name: usable(column) for name, column in _PHYSICAL_INPUTS.items()},
+        {"parts": f"{or_zero('partial')} + {or_zero('destroyed')}"},
+        {"area": f"coalesce(stated, {usable('parts')})"},
+        {**{name: or_zero(value) for name, value in _NUMERIC_FEATURES.items()}, **_LABEL_FEATURES},
+    )
 
 
 def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             FeatureHasher(
-                inputCols=list(_label_features()), outputCol="hashed", numFeatures=_HASHED_FEATURES
+                inputCols=list(_LABEL_FEATURES), outputCol="hashed", numFeatures=_HASHED_FEATURES
             ),
-            VectorAssembler(inputCols=[*_numeric_features(), "hashed"], outputCol="features"),
+            VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "hashed"], outputCol="features"),
             LinearRegression(labelCol="log_loss", regParam=_RIDGE_PENALTY, solver="normal"),
         ]
     )
 
 
 def _estimated(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    low, high = map(F.lit, _ESTIMATE_BOUNDS)
-    estimate = F.least(F.greatest(F.exp("prediction"), low), high)
-    return model.transform(rows).withColumn("estimated_loss_php", estimate)
+    # Whatever the inputs are, an estimate stays between a centavo and a quadrillion pesos.
+    estimate = "least(greatest(exp(prediction), 1e-2), 1e15)"
+    return derive(model.transform(rows), {"estimated_loss_php": estimate})

@@ -1,26 +1,39 @@
-"""Checking, completing and typing a table's columns."""
+"""Deriving, checking, completing and typing a table's columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from fieldtoll.errors import LayoutError
 from fieldtoll.functions.dates import iso_date
 from fieldtoll.functions.numbers import finite, nearest_integer, to_number
+from fieldtoll.functions.text import literal
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """`name` in a form that means exactly this column, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def names_array(names: Iterable[str]) -> Column:
-    """A literal array of strings, typed even when it is empty."""
-    return F.lit(list(names)).cast("array<string>")
+def derive(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL. Each step sees the columns of the steps before it."""
+    for step in filter(None, steps):
+        rows = rows.withColumns({name: F.expr(expression) for name, expression in step.items()})
+    return rows
+
+
+def settle(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on the named columns from being pushed into their derivation.
+
+    Catalyst moves a filter below a projection by copying the projection's expressions into it.
+    Across several steps of parsing that repeats the work many times over and can exhaust the
+    planner. It does not look through a generator, here one that yields the same single row.
+    """
+    listed = ", ".join(names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -30,48 +43,38 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise LayoutError(f"Missing columns: {', '.join(missing)}.")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and types. Absent ones are null."""
-    present = set(rows.columns)
-
-    def column(field: StructField) -> Column:
-        value = quoted(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(column, schema))
-
-
 def with_absent_as_null(rows: DataFrame, **types: str) -> DataFrame:
     """Add those of the named columns that `rows` lacks, as nulls of the given types."""
-    absent = {name: kind for name, kind in types.items() if name not in rows.columns}
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    absent = [name for name in types if name not in rows.columns]
+    return derive(rows, {name: f"CAST(NULL AS {types[name]})" for name in absent})
 
 
 def finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities, which neither JSON nor spreadsheets can hold, into nulls."""
     floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: finite(quoted(name)) for name in floats})
-
-
-def from_text(text: Column, data_type: str) -> Column:
-    """A machine-written field as a `date`, `double`, `bigint` or `string`; null if it is none."""
-    if data_type == "date":
-        return iso_date(text)
-    if data_type == "double":
-        return to_number(text)
-    if data_type == "bigint":
-        return nearest_integer(to_number(text))
-    return text
-
-
-def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
-    """A filter that stays where it is written.
-
-    Catalyst pushes an ordinary filter below the projections it depends on by copying their
-    expressions into it. After costly parsing, that repeats the parsing for every mention.
-    """
-    survivor = F.explode(F.when(condition, F.array(F.lit(True)))).alias("survivor")
-    return rows.select("*", survivor).drop("survivor")
+    return derive(rows, {name: finite(quoted(name)) for name in floats})
+
+
+def typed_from_text(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read machine-written text columns as the dates and numbers that `types` names, or as null."""
+    readers = {
+        "date": iso_date,
+        "double": to_number,
+        "bigint": lambda text: nearest_integer(to_number(text)),
+    }
+    typed = [name for name in rows.columns if types.get(name) in readers]
+    return derive(rows, {name: readers[types[name]](name) for name in typed})
+
+
+def fill_empty_fields(rows: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:
+    """Put defaults in place of nulls, except in the columns that a row lists as `absent`."""
+    filled = {}
+    for name, default in defaults.items():
+        value = literal(default) if isinstance(default, str) else default
+        if "absent" in rows.columns:
+            value = f"if(array_contains(absent, {literal(name)}), NULL, {value})"
+        filled[name] = f"coalesce({name}, {value})"
+    return derive(rows, filled)
 
 
 def where_filled(rows: DataFrame, *names: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.workspace import materialize
 
 # Measured on compressed files, so the table in memory may be ten times as large.
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -22,6 +24,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring together the rows that a partitioned write puts into one folder.
+
+    Rebalancing gives a small folder one file and spreads a large one over many tasks. It would
+    also hand a small table to a single task, though there the time goes into opening files.
+    """
+    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.hint("rebalance", *columns)
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may have hot keys.
 
@@ -30,6 +43,6 @@ def lookup_side(table: DataFrame) -> DataFrame:
     stays a plain scan, which is the shape in which adaptive execution splits the hot partitions of
     a shuffled join.
     """
-    if estimated_bytes(table) > BROADCAST_LIMIT_BYTES:
+    if estimated_bytes(table) > SMALL_TABLE_BYTES:
         table = materialize(table)
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= SMALL_TABLE_BYTES else table

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.functions.dates import months_touched
-from fieldtoll.functions.measures import sums
+from fieldtoll.functions.measures import named
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import END, START
 from fieldtoll.workspace import materialize
 
+HAS_PERIOD = f"{START} <= {END}"
+
 
 def with_episode_start(days: DataFrame, keys: Sequence[str], max_gap_days: int) -> DataFrame:
     """Add `episode_start`: the first day of the unbroken run of periods that each belongs to.
@@ -36,13 +38,10 @@ def with_episode_start(days: DataFrame, keys: Sequence[str], max_gap_days: int)
 
 def daily_changes(periods: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Per key and `day`, by how much the sums of `amounts` over the open periods change."""
-    ends = F.stack(F.lit(2), START, F.lit(1), F.date_add(END, 1), F.lit(-1)).alias("day", "sign")
-    signed = {name: F.col(name) * F.col("sign") for name in amounts}
     return (
-        periods.select(*keys, *amounts, ends)
-        .withColumns(signed)
+        periods.selectExpr("*", f"stack(2, {START}, 1, date_add({END}, 1), -1) AS (day, sign)")
         .groupBy(*keys, "day")
-        .agg(*sums(*amounts))
+        .agg(*named(**{name: f"sum({name} * sign)" for name in amounts}))
     )
 
 
@@ -52,17 +51,12 @@ def starts_within(points: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     Both have `node`, the result has `point` and `period`. A key's periods must not overlap one
     another, so that a month holds at most 31 of them.
     """
-    starts = points.select(
-        *keys,
-        F.trunc(START, "month").alias("month"),
-        F.col(START).alias("day"),
-        F.col("node").alias("point"),
-    )
-    months = periods.withColumn("month", F.explode(months_touched(START, END)))
+    starts = points.select(*keys, *named(month=f"trunc({START}, 'month')", day=START, point="node"))
+    months = periods.selectExpr("*", f"explode({months_touched(START, END)}) AS month")
     return (
         starts.join(months, [*keys, "month"])
-        .where(F.col("day").between(F.col(START), F.col(END)))
-        .select("point", F.col("node").alias("period"))
+        .where(f"day BETWEEN {START} AND {END}")
+        .selectExpr("point", "node AS period")
     )
 
 
@@ -73,22 +67,19 @@ def join_as_of(rows: DataFrame, day: str, versions: DataFrame, key: str) -> Data
     hold. Rows later than their key's last version look in the month of that version.
     """
     in_order = Window.partitionBy(key).orderBy("valid_from")
-    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+    months = months_touched("valid_from", "coalesce(valid_to, valid_from)")
     calendar = materialize(
-        versions.withColumn("valid_to", F.date_sub(F.lead(valid_from).over(in_order), 1))
-        .withColumn("month", F.explode(months_touched(valid_from, F.coalesce(valid_to, valid_from))))
+        versions.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(in_order), 1))
+        .selectExpr("*", f"explode({months}) AS month")
         .withColumnRenamed(key, "version_key")
     )
-    last_months = calendar.groupBy(F.col("version_key").alias(key)).agg(
-        F.max("month").alias("last_month")
+    last_months = calendar.where("valid_to IS NULL").selectExpr(
+        f"version_key AS {key}", "month AS last_month"
     )
-    holds = [
-        F.col(key) == F.col("version_key"),
-        F.least(F.trunc(day, "month"), "last_month") == F.col("month"),
-        F.col(day).between(valid_from, F.coalesce(valid_to, day)),
-    ]
+    holds = f"""{key} = version_key AND least(trunc({day}, 'month'), last_month) = month
+        AND {day} >= valid_from AND (valid_to IS NULL OR {day} <= valid_to)"""
     return (
         rows.join(lookup_side(last_months), key, "left")
-        .join(lookup_side(calendar), holds, "left")
+        .join(lookup_side(calendar), F.expr(holds), "left")
         .drop("version_key", "valid_from", "valid_to", "month", "last_month")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.functions.measures import named
 from fieldtoll.functions.numbers import at_cents, finite
 from fieldtoll.operators.columns import finite_values
 from fieldtoll.operators.distribution import lookup_side
@@ -49,7 +50,7 @@ def costliest_records(
 def costliest_groups_first() -> list[Column]:
     """The order of the province summary."""
     names = map(F.asc_nulls_last, ("province", "disaster_category"))
-    return [at_cents("total_losses_php").desc_nulls_last(), *names]
+    return [F.expr(at_cents("total_losses_php")).desc_nulls_last(), *names]
 
 
 def province_summary(
@@ -61,13 +62,17 @@ def province_summary(
     100. `row_no` gives the order; missing numbers become 0 only after ranking.
     """
     groups = records.groupBy("province", "disaster_category").agg(
-        F.sum(finite(GRAND_TOTAL)).alias("total_losses_php"),
-        F.sum("farmers_affected").alias("total_farmers_affected"),
-        F.count("*").alias("number_of_events"),
+        *named(
+            total_losses_php=f"sum({finite(GRAND_TOTAL)})",
+            total_farmers_affected="sum(farmers_affected)",
+            number_of_events="count(*)",
+        )
     )
     registered = registry.groupBy("province").agg(
-        F.sum("registered_rice_farmers").alias("total_registered_farmers"),
-        F.sum(finite("total_declared_rice_area_ha")).alias("total_rice_area"),
+        *named(
+            total_registered_farmers="sum(registered_rice_farmers)",
+            total_rice_area=f"sum({finite('total_declared_rice_area_ha')})",
+        )
     )
     affected = F.try_divide("total_farmers_affected", "total_registered_farmers") * 100
     return (

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import label, null_if_in, trimmed
+from fieldtoll.operators.columns import derive
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.schemas import PLACE
 from fieldtoll.workspace import checkpoint
 
-Cleaner = Callable[[str], Column]
+Cleaner = Callable[[str], str]
 
 
 def alias_rules(aliases: DataFrame, clean: Cleaner = label) -> DataFrame:
     """One `canonical` name per cleaned `variant`. Of several entries the last in the list wins."""
     cleaned = aliases.select(
-        "alias_no", clean("variant_name").alias("variant"), clean("canonical_name").alias("canonical")
+        "alias_no", *named(variant=clean("variant_name"), canonical=clean("canonical_name"))
     )
     return last_per_key(cleaned, ["variant"], ["alias_no"]).drop("alias_no")
 
@@ -28,9 +30,11 @@ def known_places(lookup: DataFrame, clean: Cleaner = label) -> DataFrame:
     """One `psgc_code` per cleaned place. The first line wins, even if it has no code."""
     cleaned = lookup.select(
         "line_no",
-        clean("province_name").alias("province"),
-        clean("municipality_name").alias("municipality"),
-        null_if_in(trimmed("psgc_code"), "").alias("psgc_code"),
+        *named(
+            province=clean("province_name"),
+            municipality=clean("municipality_name"),
+            psgc_code=null_if_in(trimmed("psgc_code"), ""),
+        ),
     )
     return first_per_key(cleaned, PLACE, ["line_no"]).drop("line_no")
 
@@ -38,11 +42,10 @@ def known_places(lookup: DataFrame, clean: Cleaner = label) -> DataFrame:
 def normalize_places(rows: DataFrame, aliases: DataFrame, clean: Cleaner = label) -> DataFrame:
     """Clean both place names, then follow the municipality's alias one step, in any province."""
     rules = lookup_side(alias_rules(aliases, clean))
-    renamed = F.when(F.col("variant").isNull(), F.col("municipality")).otherwise(F.col("canonical"))
     return (
-        rows.withColumns({name: clean(name) for name in PLACE})
-        .join(rules, F.col("municipality") == F.col("variant"), "left")
-        .withColumn("municipality", renamed)
+        derive(rows, {name: clean(name) for name in PLACE})
+        .join(rules, F.expr("municipality = variant"), "left")
+        .withColumn("municipality", F.expr("if(variant IS NULL, municipality, canonical)"))
         .drop("variant", "canonical")
     )
 
@@ -51,7 +54,8 @@ def attach_codes(rows: DataFrame, lookup: DataFrame | None, clean: Cleaner = lab
     """Set `psgc_code` from normalized place names; null without a match or without a lookup."""
     if lookup is None:
         return rows.withColumn("psgc_code", F.lit(None).cast("string"))
-    return rows.drop("psgc_code").join(lookup_side(known_places(lookup, clean)), list(PLACE), "left")
+    codes = lookup_side(known_places(lookup, clean))
+    return rows.drop("psgc_code").join(codes, list(PLACE), "left")
 
 
 def follow_alias_chains(aliases: DataFrame) -> DataFrame:
@@ -93,5 +97,5 @@ def follow_alias_chains(aliases: DataFrame) -> DataFrame:
 def current_municipalities(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """The rows whose cleaned municipality has an alias, with the end of its chain."""
     chains = follow_alias_chains(aliases).withColumnRenamed("variant", "municipality")
-    cleaned = rows.withColumn("municipality", label("municipality"))
+    cleaned = derive(rows, {"municipality": label("municipality")})
     return cleaned.join(lookup_side(chains), "municipality")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fieldtoll.functions.text import labels
-from fieldtoll.operators.columns import from_text, keep_where
+from fieldtoll.functions.measures import labels, named
+from fieldtoll.operators.columns import fill_empty_fields, typed_from_text, where_filled
 from fieldtoll.operators.places import attach_codes, normalize_places
 from fieldtoll.operators.ranking import with_frequency_rank
-from fieldtoll.operators.record_files import is_loaded, judge_files
+from fieldtoll.operators.record_files import check_files
 from fieldtoll.operators.validation import failed_only_on_code, failed_rules
 from fieldtoll.schemas import (
     GRAND_TOTAL,
@@ -20,34 +19,35 @@ from fieldtoll.schemas import (
     REJECT_TYPES,
 )
 from fieldtoll.sources.csv_files import csv_records, split_csv
+from fieldtoll.sources.ledger import IS_LOADED
 from fieldtoll.workspace import materialize
 
 UNKNOWN_TEXT = "Unknown"
+_DEFAULTS = {
+    **{name: UNKNOWN_TEXT for name in QUARANTINE_COLUMNS if REJECT_TYPES[name] == "string"},
+    **{name: 0 for name in QUARANTINE_COLUMNS if name in MEASURES},
+}
 
 
-def judge_error_files(files: DataFrame) -> DataFrame:
+def check_error_files(files: DataFrame) -> DataFrame:
     """Split the CSV files of an error inbox and add the verdict on each."""
-    return judge_files(split_csv(files), QUARANTINE_REQUIRED)
+    return check_files(split_csv(files), QUARANTINE_REQUIRED)
 
 
-def quarantine_rows(judged: DataFrame) -> DataFrame:
+def quarantine_rows(checked: DataFrame) -> DataFrame:
     """The typed rows of the accepted error files, each with its `file_id` and `row_no`."""
-    fields = csv_records(judged, is_loaded(), {name: name for name in QUARANTINE_COLUMNS})
-    typed = {name: from_text(F.col(name), REJECT_TYPES[name]) for name in QUARANTINE_COLUMNS}
-    return as_quarantined(fields.withColumns(typed))
+    text = csv_records(checked.where(IS_LOADED), {name: name for name in QUARANTINE_COLUMNS})
+    return as_quarantined(typed_from_text(text, REJECT_TYPES))
 
 
 def as_quarantined(rejects: DataFrame) -> DataFrame:
-    """Typed rejects in the quarantine's columns: missing text is `Unknown`, missing measures 0."""
-    texts = [name for name in QUARANTINE_COLUMNS if REJECT_TYPES[name] == "string"]
-    measures = [name for name in QUARANTINE_COLUMNS if name in MEASURES]
-    stored = rejects.select(*ORIGIN, *QUARANTINE_COLUMNS)
-    return stored.fillna(UNKNOWN_TEXT, texts).fillna(0, measures)
+    """Typed rejects in the quarantine's columns: empty text is `Unknown`, empty measures are 0."""
+    return fill_empty_fields(rejects, _DEFAULTS).select(*ORIGIN, *QUARANTINE_COLUMNS)
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
     """How often each whole rejection message occurs."""
-    return quarantine.groupBy("error_reason").agg(F.count("*").alias("row_count"))
+    return quarantine.groupBy("error_reason").agg(*named(row_count="count(*)"))
 
 
 def ranked_reasons(quarantine: DataFrame) -> DataFrame:
@@ -55,36 +55,36 @@ def ranked_reasons(quarantine: DataFrame) -> DataFrame:
     return with_frequency_rank(materialize(reason_counts(quarantine)), "row_count")
 
 
-def reasons_by_file(judged: DataFrame) -> DataFrame:
+def reasons_by_file(checked: DataFrame) -> DataFrame:
     """One row per accepted error file and message in it, with its count and the file's day."""
-    fields = csv_records(
-        judged, is_loaded(), {"error_reason": "error_reason"}, ["file_id", "arrived_at"]
-    )
+    carried, column = ["file_id", "arrived_at"], {"error_reason": "error_reason"}
+    day = "date(arrived_at)"
     return (
-        fields.fillna(UNKNOWN_TEXT, ["error_reason"])
-        .groupBy("error_reason", "file_id", F.to_date("arrived_at").alias("first_seen"))
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"file_count": F.lit(1), "last_seen": F.col("first_seen")})
+        csv_records(checked.where(IS_LOADED), column, carried)
+        .fillna(UNKNOWN_TEXT)
+        .groupBy("error_reason", *carried)
+        .agg(*named(row_count="count(*)", file_count="1L", first_seen=day, last_seen=day))
     )
 
 
 def rule_counts(quarantine: DataFrame) -> DataFrame:
     """Per province and rule: the rows it holds back, those it alone holds back, and their loss."""
-    rules = failed_rules(F.col("error_reason")).alias("rules")
     return (
-        quarantine.select(*labels("province"), GRAND_TOTAL, rules)
-        .withColumn("rule_name", F.explode_outer("rules"))
+        quarantine.select(*labels("province"), GRAND_TOTAL, "error_reason")
+        .selectExpr("*", f"{failed_rules('error_reason')} AS rules")
+        .selectExpr("*", "explode_outer(rules) AS rule_name")
         .groupBy("province", "rule_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.size("rules") == 1).alias("sole_cause_count"),
-            F.sum(GRAND_TOTAL).alias("loss_php"),
+            *named(
+                row_count="count(*)",
+                sole_cause_count="count_if(size(rules) = 1)",
+                loss_php=f"sum({GRAND_TOTAL})",
+            )
         )
     )
 
 
 def releasable_rows(quarantine: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
     """The rows rejected only for an unknown place that is known now, with its names and code."""
-    candidates = quarantine.where(failed_only_on_code(F.col("error_reason")))
-    coded = attach_codes(normalize_places(candidates, aliases), lookup)
-    return keep_where(coded, F.isnotnull("psgc_code"))
+    candidates = quarantine.where(failed_only_on_code("error_reason"))
+    return where_filled(attach_codes(normalize_places(candidates, aliases), lookup), "psgc_code")

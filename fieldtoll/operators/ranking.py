@@ -132,10 +132,11 @@ def with_predecessor(
     Rows are ordered only within their day. The first of a day takes the last of the day before.
     """
     dated = rows.withColumn("day", F.to_date(time))
-    closing = last_per_key(dated.select(key, "day", time, identifier), [key, "day"], [time, identifier])
+    order = [time, identifier]
+    closing = last_per_key(dated.select(key, "day", *order), [key, "day"], order)
     carried = F.lag(identifier).over(Window.partitionBy(key).orderBy("day"))
     openings = closing.select(key, "day", carried.alias("carried"))
-    in_day = F.lag(identifier).over(Window.partitionBy(key, "day").orderBy(time, identifier))
+    in_day = F.lag(identifier).over(Window.partitionBy(key, "day").orderBy(*order))
     return dated.join(lookup_side(openings), [key, "day"]).select(
         *rows.columns, F.coalesce(in_day, F.col("carried")).alias(name)
     )

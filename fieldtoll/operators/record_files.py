@@ -1,15 +1,15 @@
-"""Judging CSV files of loss records and typing their rows. Inputs come from `split_csv`."""
+"""Checking CSV files of loss records and typing their rows. Inputs come from `split_csv`."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fieldtoll.errors import LayoutError
-from fieldtoll.functions.text import is_filled, label, trimmed
-from fieldtoll.operators.columns import from_text, keep_where, quoted
+from fieldtoll.functions.measures import named
+from fieldtoll.functions.text import is_filled, label, literal, literal_array, trimmed
+from fieldtoll.operators.columns import derive, fill_empty_fields, typed_from_text
 from fieldtoll.schemas import (
     AREAS,
     BOOKKEEPING,
@@ -22,8 +22,8 @@ from fieldtoll.schemas import (
     RECORD_TYPES,
     START,
 )
-from fieldtoll.sources.csv_files import csv_records, header_is, missing_from_header, record_fields
-from fieldtoll.sources.ledger import IGNORED, LOADED
+from fieldtoll.sources.csv_files import csv_records, fields, header_is, missing_from_header
+from fieldtoll.sources.ledger import IGNORED, IS_LOADED, LOADED
 
 STRICT_SUFFIXES = (".csv",)
 LENIENT_SUFFIXES = (".csv", ".CSV")
@@ -31,20 +31,17 @@ STRICT_REQUIRED = ("year", START, *PLACE, GRAND_TOTAL)
 LENIENT_REQUIRED = (START, END)
 MAX_TABLE_COLUMNS = 1000
 
+_RESERVED_NAMES = ("", "absent", "arrived_at", *BOOKKEEPING)
+
 # What a lenient import puts into an empty field. Places get theirs even without the column.
 _PLACE_DEFAULT = "UNKNOWN"
 _FIELD_DEFAULTS = {
     **dict.fromkeys((*LABELS, "sanitation_remarks"), "Unknown"),
-    **dict.fromkeys((*AREAS, *LOSSES), 0.0),
+    **dict.fromkeys((*AREAS, *LOSSES), 0),
 }
 
 
-def is_loaded() -> Column:
-    """Whether a judged file is taken."""
-    return F.col("status") == LOADED
-
-
-def judge_files(
+def check_files(
     files: DataFrame,
     required: Sequence[str],
     exact_columns: Sequence[str] | None = None,
@@ -52,32 +49,34 @@ def judge_files(
 ) -> DataFrame:
     """Add each file's `status`, the `missing_columns` if that is its status, and `rows_loaded`."""
     missing = missing_from_header(required)
-    named_as_csv = F.exists(F.lit(list(suffixes)), F.col("file_name").endswith)
-    status = (
-        F.when(~named_as_csv, IGNORED)
-        .when(F.isnull("header"), "empty")
-        .when(~F.col("well_formed"), "malformed")
-        .when(F.size(missing) > 0, "missing_columns")
-    )
-    if exact_columns is not None:
-        status = status.when(~header_is(exact_columns), "schema_mismatch")
-    lacking = F.when(F.col("status") == "missing_columns", F.array_join(missing, ","))
-    rows_loaded = F.when(is_loaded(), F.size("records")).otherwise(0).cast("bigint")
-    return files.withColumn("status", status.otherwise(LOADED)).withColumns(
-        {"missing_columns": lacking, "rows_loaded": rows_loaded}
+    named_as_csv = " OR ".join(f"endswith(file_name, {literal(suffix)})" for suffix in suffixes)
+    fits = "true" if exact_columns is None else header_is(exact_columns)
+    status = f"""CASE
+        WHEN NOT ({named_as_csv}) THEN '{IGNORED}'
+        WHEN header IS NULL THEN 'empty'
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN size({missing}) > 0 THEN 'missing_columns'
+        WHEN NOT {fits} THEN 'schema_mismatch'
+        ELSE '{LOADED}' END"""
+    return derive(
+        files,
+        {"status": status},
+        {
+            "missing_columns": f"if(status = 'missing_columns', array_join({missing}, ','), NULL)",
+            "rows_loaded": f"if({IS_LOADED}, size(records), 0L)",
+        },
     )
 
 
-def first_header(judged: DataFrame) -> list[str] | None:
+def first_header(checked: DataFrame) -> list[str] | None:
     """The header of the loaded file that arrived first, or None if no file is loaded."""
-    headers = keep_where(judged.select("arrived_at", "file_id", "header", "status"), is_loaded())
-    first = headers.orderBy("arrived_at", "file_id").first()
+    first = checked.where(IS_LOADED).orderBy("arrived_at", "file_id").select("header").first()
     return None if first is None else _within_column_limit(first["header"])
 
 
-def all_headers(judged: DataFrame) -> list[str]:
+def all_headers(checked: DataFrame) -> list[str]:
     """Every header name that occurs in a loaded file."""
-    names = judged.select(F.explode(F.when(is_loaded(), F.col("header")))).distinct()
+    names = checked.where(IS_LOADED).selectExpr("explode(header)").distinct()
     return _within_column_limit(sorted(name for (name,) in names.take(MAX_TABLE_COLUMNS + 1)))
 
 
@@ -88,7 +87,7 @@ def column_names(headers: Iterable[str], existing: Sequence[str] = ()) -> dict[s
     way, or with a bookkeeping column, or that is empty, gets underscores appended.
     """
     taken = {name.lower(): name for name in (*existing, *RECORD_COLUMNS)}
-    taken.update(dict.fromkeys(("", *BOOKKEEPING)))
+    taken.update(dict.fromkeys(_RESERVED_NAMES))
     columns = {}
     for header in dict.fromkeys(headers):
         name = header
@@ -99,21 +98,17 @@ def column_names(headers: Iterable[str], existing: Sequence[str] = ()) -> dict[s
 
 
 def typed_records(
-    judged: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ("file_id",)
+    checked: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """The rows of the loaded files. Places and codes are tidied; unknown columns stay text."""
-    values = {name: from_text(quoted(name), RECORD_TYPES.get(name, "string")) for name in columns}
+    records = typed_from_text(csv_records(checked.where(IS_LOADED), columns, carry), RECORD_TYPES)
     tidied = {**{name: label(name) for name in PLACE}, "psgc_code": trimmed("psgc_code")}
-    values.update({name: value for name, value in tidied.items() if name in columns})
-    return csv_records(judged, is_loaded(), columns, carry).withColumns(values)
+    return derive(records, {name: value for name, value in tidied.items() if name in columns})
 
 
 def with_lenient_defaults(records: DataFrame) -> DataFrame:
     """Fill the empty fields of `typed_records`. Columns that a file lacks stay null."""
-    filled = {name: F.coalesce(name, F.lit(_PLACE_DEFAULT)) for name in PLACE}
-    for name, default in _FIELD_DEFAULTS.items():
-        filled[name] = F.coalesce(name, F.when(~F.array_contains("absent", name), default))
-    return records.withColumns(filled)
+    return fill_empty_fields(records, _FIELD_DEFAULTS).fillna(_PLACE_DEFAULT, list(PLACE))
 
 
 def column_drift(files: DataFrame) -> DataFrame:
@@ -121,32 +116,24 @@ def column_drift(files: DataFrame) -> DataFrame:
 
     Fields are counted inside each file's row, so only one row per file and column is aggregated.
     """
-    judged = judge_files(files, required=(), suffixes=LENIENT_SUFFIXES)
-
-    def usage(name: Column) -> Column:
-        return F.struct(
-            name.alias("column_name"), F.array_position("header", name).cast("int").alias("position")
-        )
-
-    def count_filled(counts: Column, fields: Column) -> Column:
-        return F.zip_with(counts, fields, lambda count, field: count + is_filled(field).cast("int"))
-
-    nothing_filled = F.array_repeat(F.lit(0), F.size("header")).cast("array<int>")
-    per_file = keep_where(judged, is_loaded()).select(
-        "header",
-        F.to_date("arrived_at").alias("day"),
-        F.size("records").alias("rows"),
-        F.aggregate(record_fields("records"), nothing_filled, count_filled).alias("filled"),
-    )
+    filled = f"""aggregate(records, array_repeat(0, size(header)), (counts, record) ->
+        zip_with(counts, {fields("record")}, (count, cell) -> count + int({is_filled("cell")})))"""
+    is_record_column = f"array_contains({literal_array(RECORD_COLUMNS)}, column_name)"
     return (
-        per_file.select("*", F.inline(F.transform(F.array_distinct("header"), usage)))
-        .groupBy("column_name", F.col("column_name").isin(*RECORD_COLUMNS).alias("is_record_column"))
+        check_files(files, required=(), suffixes=LENIENT_SUFFIXES)
+        .where(IS_LOADED)
+        .selectExpr("header", "date(arrived_at) AS day", "rows_loaded", f"{filled} AS filled")
+        .selectExpr("*", "explode(array_distinct(header)) AS column_name")
+        .groupBy("column_name")
         .agg(
-            F.count("*").alias("file_count"),
-            F.min("day").alias("first_seen"),
-            F.max("day").alias("last_seen"),
-            F.sum("rows").alias("row_count"),
-            F.sum(F.element_at("filled", F.col("position"))).alias("filled_count"),
+            *named(
+                is_record_column=is_record_column,
+                file_count="count(*)",
+                first_seen="min(day)",
+                last_seen="max(day)",
+                row_count="sum(rows_loaded)",
+                filled_count="sum(element_at(filled, int(array_position(header, column_name))))",
+            )
         )
     )
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.numbers import finite, nearest_integer, or_zero, percentage, to_number
-from fieldtoll.functions.text import is_filled, label, null_if_in, trimmed
-from fieldtoll.operators.columns import keep_where, with_absent_as_null
+from fieldtoll.functions.measures import finite_sums, named, sums
+from fieldtoll.functions.numbers import nearest_integer, or_zero, percentage, to_number
+from fieldtoll.functions.text import (
+    label,
+    literal,
+    matches,
+    null_if_in,
+    trimmed,
+    upper_cased,
+)
+from fieldtoll.operators.columns import derive, settle, with_absent_as_null
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.places import Cleaner
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS
-from fieldtoll.sources.ledger import LOADED
+from fieldtoll.sources.ledger import IS_LOADED, LOADED
 from fieldtoll.sources.workbooks import scan_workbooks
 
 # A province names itself only in the name of its file.
@@ -20,80 +28,76 @@ PROVINCE_IN_FILE_NAME = "(?is)RSBSA (.*?) Rice Farmers"
 CAPITALIZED_NAME = r"(?U)\A[\s.-]*+\p{Lu}[\p{Lu}\s.-]*+\z"
 
 
-def is_municipality_row(row: Column) -> Column:
-    """Whether a sheet row is a municipality's subtotal: a name in capitals and both figures."""
-    has_figures = is_filled(row["farmer_count"]) & is_filled(row["rice_area"])
-    return F.coalesce(row["place_name"].rlike(CAPITALIZED_NAME) & has_figures, F.lit(False))
+def is_municipality_row(row: str) -> str:
+    """SQL for whether a sheet row is a subtotal: a name in capitals, and both figures."""
+    in_capitals = matches(f"{row}.place_name", CAPITALIZED_NAME)
+    return f"coalesce({in_capitals} AND {row}.farmer_count != '' AND {row}.rice_area != '', false)"
 
 
-def farmer_count(row: Column) -> Column:
-    """The farmers that a sheet row states; 0 if the cell is no plain number."""
-    return or_zero(nearest_integer(to_number(row["farmer_count"])))
+def farmer_count(row: str) -> str:
+    """SQL for the farmers that a sheet row states; 0 if the cell is no plain number."""
+    return or_zero(nearest_integer(to_number(f"{row}.farmer_count")))
 
 
-def judge_registry_files(files: DataFrame) -> DataFrame:
+def check_registry_files(files: DataFrame) -> DataFrame:
     """Each file's `province`, its verdict and its `municipalities` as an array.
 
     `files` holds workbooks in `content`, or sheets that are already decoded in `sheet_rows`.
     """
     if "sheet_rows" in files.columns:
-        empty = F.when(F.size("sheet_rows") == 0, "empty")
-        sheets = with_absent_as_null(files.withColumn("problem", empty), absent="array<string>")
+        decoded = derive(files, {"problem": "if(size(sheet_rows) = 0, 'empty', NULL)"})
+        sheets = with_absent_as_null(decoded, absent="array<string>")
     else:
         sheets = scan_workbooks(files, REGISTRY_SHEET_HEADERS)
-    province = null_if_in(label(F.regexp_extract("file_name", PROVINCE_IN_FILE_NAME, 1)), "")
-    status, count = F.col("status"), F.size("municipalities")
-    verdict = (
-        F.when(F.isnotnull("problem"), F.col("problem"))
-        .when(F.isnull("province"), "no_province")
-        .when(F.size("absent") > 0, "missing_columns")
-        .when(count == 0, "no_municipalities")
-        .otherwise(LOADED)
-    )
-    lacking = [
-        F.when(F.array_contains("absent", name), header)
+    province = label(f"regexp_extract(file_name, {literal(PROVINCE_IN_FILE_NAME)}, 1)")
+    status = f"""CASE
+        WHEN problem IS NOT NULL THEN problem
+        WHEN province IS NULL THEN 'no_province'
+        WHEN size(absent) > 0 THEN 'missing_columns'
+        WHEN size(municipalities) = 0 THEN 'no_municipalities'
+        ELSE '{LOADED}' END"""
+    lacking = ", ".join(
+        f"if(array_contains(absent, '{name}'), {literal(header)}, NULL)"
         for name, header in REGISTRY_SHEET_HEADERS.items()
-    ]
-    return (
-        sheets.withColumns(
-            {"province": province, "municipalities": F.filter("sheet_rows", is_municipality_row)}
-        )
-        .withColumn("status", verdict)
-        .withColumns(
-            {
-                "missing_columns": F.when(status == "missing_columns", F.concat_ws(",", *lacking)),
-                "rows_loaded": F.when(status == LOADED, count).otherwise(0).cast("bigint"),
-            }
-        )
-        .drop("sheet_rows", "problem", "absent")
     )
+    found = {
+        "province": null_if_in(province, ""),
+        "municipalities": f"filter(sheet_rows, entry -> {is_municipality_row('entry')})",
+    }
+    return derive(
+        settle(derive(sheets, found).drop("sheet_rows"), *found),
+        {"status": status},
+        {
+            "missing_columns": f"if(status = 'missing_columns', concat_ws(',', {lacking}), NULL)",
+            "rows_loaded": f"if({IS_LOADED}, size(municipalities), 0L)",
+        },
+    ).drop("problem", "absent")
 
 
-def editions(judged: DataFrame) -> DataFrame:
-    """The judged files that give a province at least one municipality."""
-    loaded = keep_where(judged, F.col("status") == LOADED)
-    return loaded.select("province", "file_id", "arrived_at", "municipalities")
+def editions(checked: DataFrame) -> DataFrame:
+    """The checked files that give a province at least one municipality."""
+    return checked.where(IS_LOADED).select("province", "file_id", "arrived_at", "municipalities")
 
 
 def registry_rows(files: DataFrame) -> DataFrame:
     """The registry rows of `editions`, each with its file and its position among them."""
-    row = F.col("row")
-    return files.select("*", F.posexplode_outer("municipalities").alias("index", "row")).select(
+    return files.selectExpr("*", "posexplode(municipalities) AS (index, entry)").selectExpr(
         "province",
-        trimmed(row["place_name"]).alias("municipality"),
-        farmer_count(row).alias("registered_rice_farmers"),
-        or_zero(to_number(row["rice_area"])).alias("total_declared_rice_area_ha"),
+        f"{trimmed('entry.place_name')} AS municipality",
+        f"{farmer_count('entry')} AS registered_rice_farmers",
+        f"{or_zero(to_number('entry.rice_area'))} AS total_declared_rice_area_ha",
         "file_id",
-        (F.col("index") + 1).cast("bigint").alias("row_no"),
+        "index + 1L AS row_no",
         "arrived_at",
     )
 
 
-def registry_by_place(registry: DataFrame, clean: Cleaner = F.upper) -> DataFrame:
+def registry_by_place(registry: DataFrame, clean: Cleaner = upper_cased) -> DataFrame:
     """The registry's two figures summed per cleaned place, so that a join never multiplies rows."""
-    return registry.groupBy(*[clean(name).alias(name) for name in PLACE]).agg(
-        or_zero(F.sum("registered_rice_farmers")).alias("registered_rice_farmers"),
-        or_zero(F.sum(finite("total_declared_rice_area_ha"))).alias("total_declared_rice_area_ha"),
+    return (
+        registry.groupBy(*named(**{name: clean(name) for name in PLACE}))
+        .agg(*sums("registered_rice_farmers"), *finite_sums("total_declared_rice_area_ha"))
+        .fillna(0)
     )
 
 
@@ -109,7 +113,7 @@ def with_registry_figures(records: DataFrame, registry: DataFrame | None) -> Dat
     else:
         keys = {name: f"registry_{name}" for name in PLACE}
         figures = lookup_side(registry_by_place(registry).withColumnsRenamed(keys))
-        same_place = [F.upper(name) == F.col(key) for name, key in keys.items()]
+        same_place = [F.expr(f"{upper_cased(name)} = {key}") for name, key in keys.items()]
         related = records.join(figures, same_place, "left").drop(*keys.values())
     affected = percentage("farmers_affected", "registered_rice_farmers")
-    return related.withColumn("percentage_farmers_affected", affected)
+    return derive(related, {"percentage_farmers_affected": affected})

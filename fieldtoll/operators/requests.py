@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.text import null_if_in
+from fieldtoll.functions.measures import named
+from fieldtoll.functions.text import null_if_in, upper_cased
+from fieldtoll.operators.columns import derive
 from fieldtoll.operators.distribution import lookup_side
-from fieldtoll.operators.filters import QUARTER_BOUNDS, TEXT_FILTERS, YEAR_BOUNDS, all_of
+from fieldtoll.operators.filters import QUARTER_BOUNDS, TEXT_FILTERS, YEAR_BOUNDS
 from fieldtoll.operators.listings import LATEST_LIMIT, LATEST_LIMIT_BOUNDS, latest_first
 from fieldtoll.operators.maps import place_totals
 from fieldtoll.operators.ranking import top_rows_per_key
@@ -29,16 +31,15 @@ _EQUALITY_FILTERS = (
 )
 
 
-def out_of_bounds(bounds: dict[str, tuple[int, int]]) -> Column:
-    """The names of a request's settings that are out of range; empty for a valid request."""
-    faults = [F.when(~F.col(name).between(*limits), name) for name, limits in bounds.items()]
-    return F.concat_ws(", ", *faults)
+def out_of_bounds(bounds: dict[str, tuple[int, int]]) -> str:
+    """SQL for the names of a request's settings that are out of range; empty if it is valid."""
+    faults = [f"if({n} < {low} OR {n} > {high}, '{n}', NULL)" for n, (low, high) in bounds.items()]
+    return f"concat_ws(', ', {', '.join(faults)})"
 
 
 def map_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
     """For each valid request, `place_totals` of the records that pass its filters."""
-    wanted = _wanted(requests.where(out_of_bounds(MAP_BOUNDS) == ""))
-    return place_totals(_matches(wanted, records), within=["request_id"])
+    return place_totals(_matches(_wanted(requests, MAP_BOUNDS), records), within=["request_id"])
 
 
 def detail_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -47,8 +48,7 @@ def detail_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
     A first pass only counts matches per start date, which gives the earliest date that each
     request can reach. The second pass shuffles just the matches from that date on.
     """
-    valid = requests.where(out_of_bounds(DETAIL_BOUNDS) == "")
-    wanted = _wanted(valid.fillna(LATEST_LIMIT, ["row_limit"]))
+    wanted = _wanted(requests, DETAIL_BOUNDS)
     newest_first = Window.partitionBy("request_id").orderBy(F.desc_nulls_last(START))
     reach = (
         _matches(wanted, records)
@@ -57,7 +57,7 @@ def detail_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("through", F.sum("count").over(newest_first))
         .where("through - count < row_limit")
         .groupBy("request_id")
-        .agg(F.max("through").alias("candidates"), F.max_by(START, "through").alias("earliest"))
+        .agg(*named(candidates="max(through)", earliest=f"max_by({START}, through)"))
     )
     reachable = materialize(wanted.join(reach, "request_id"))
     candidates = _matches(reachable, records).where(f"earliest IS NULL OR {START} >= earliest")
@@ -67,21 +67,21 @@ def detail_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
     return listed.select("request_id", "row_no", "record_id", START, *PLACE)
 
 
-def _wanted(requests: DataFrame) -> DataFrame:
-    """The requests with comparable settings and their `anchor`: the most selective one set."""
-    values = {name: F.upper(null_if_in(F.col(name), "")) for name in TEXT_FILTERS}
-    values.update({name: F.col(name) for name in ("year", "quarter")})
+def _wanted(requests: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataFrame:
+    """The valid requests with comparable settings, of which the most selective is `anchor`."""
+    values = {name: upper_cased(null_if_in(name, "")) for name in TEXT_FILTERS}
+    values.update(year="bigint(year)", quarter="int(quarter)")
     anchors = [
-        F.when(values[name].isNotNull(), _anchor(name, values[name])) for name in _EQUALITY_FILTERS
+        f"if(wanted_{name} IS NULL, NULL, {_anchor(name, 'wanted')})" for name in _EQUALITY_FILTERS
     ]
-    return requests.select(
+    valid = requests.where(f"{out_of_bounds(bounds)} = ''").selectExpr(
         "request_id",
-        "row_limit",
+        f"coalesce(row_limit, {LATEST_LIMIT}) AS row_limit",
         "start_date",
         "end_date",
-        F.coalesce(*anchors, _no_anchor()).alias("anchor"),
-        *[value.alias(f"wanted_{name}") for name, value in values.items()],
+        *[f"{value} AS wanted_{name}" for name, value in values.items()],
     )
+    return derive(valid, {"anchor": f"coalesce({', '.join(anchors)}, 0L)"})
 
 
 def _matches(wanted: DataFrame, records: DataFrame) -> DataFrame:
@@ -90,24 +90,19 @@ def _matches(wanted: DataFrame, records: DataFrame) -> DataFrame:
     A record looks up only the requests anchored on one of its own values, and those that have no
     anchor; all filters are then checked on these.
     """
-    values = {name: F.upper(name) for name in TEXT_FILTERS}
-    values.update(year=F.col("year"), quarter=F.quarter(START))
-    anchors = [_anchor(name, F.col(f"own_{name}")) for name in _EQUALITY_FILTERS]
-    checks = {f"wanted_{name}": f"own_{name} = wanted_{name}" for name in _EQUALITY_FILTERS}
-    checks.update(start_date=f"{END} >= start_date", end_date=f"{START} <= end_date")
+    values = {name: upper_cased(name) for name in TEXT_FILTERS}
+    values.update(year="bigint(year)", quarter=f"quarter({START})")
+    anchors = ", ".join(_anchor(name, "own") for name in _EQUALITY_FILTERS)
+    tests = {f"wanted_{name}": f"own_{name} = wanted_{name}" for name in _EQUALITY_FILTERS}
+    tests.update(start_date=f"{END} >= start_date", end_date=f"{START} <= end_date")
     return (
-        records.withColumns({f"own_{name}": value for name, value in values.items()})
-        .withColumn("anchor", F.explode(F.array(*anchors, _no_anchor())))
+        derive(records, {f"own_{name}": value for name, value in values.items()})
+        .selectExpr("*", f"explode(array({anchors}, 0L)) AS anchor")
         .join(lookup_side(wanted), "anchor")
-        .where(all_of(F.expr(f"{setting} IS NULL OR {test}") for setting, test in checks.items()))
+        .where(" AND ".join(f"({setting} IS NULL OR {test})" for setting, test in tests.items()))
     )
 
 
-def _anchor(name: str, value: Column) -> Column:
-    """A join key for one filter's value: its hash in the low half, the filter in the high half."""
-    comparable = value if name in TEXT_FILTERS else value.cast("bigint")
-    return F.lit((_EQUALITY_FILTERS.index(name) + 1) << 32) + F.hash(comparable)
-
-
-def _no_anchor() -> Column:
-    return F.lit(0).cast("bigint")
+def _anchor(name: str, side: str) -> str:
+    """A join key for one filter's value. Keys of different filters never meet, and none is 0."""
+    return f"({(_EQUALITY_FILTERS.index(name) + 1) << 32}L + hash({side}_{name}))"

@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.text import is_filled, labels, trimmed
-from fieldtoll.operators.columns import quoted
+from fieldtoll.functions.measures import named
+from fieldtoll.functions.text import is_filled, label, trimmed
+from fieldtoll.operators.columns import derive, quoted
 from fieldtoll.operators.distribution import lookup_side
-from fieldtoll.operators.filters import all_of
 from fieldtoll.operators.places import attach_codes, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.schemas import END, ORIGIN, PLACE, RECORD_COLUMNS, START
 
+LACKS_CODE = f"NOT {is_filled(trimmed('psgc_code'))}"
+
 _REPORT_LABELS = (*PLACE, "commodity", "disaster_type_raw", "disaster_name")
 
 
 def without_repeats(records: DataFrame) -> DataFrame:
     """The earliest loaded of each set of records equal in all 19 columns, with its `copies`."""
     order = ["loaded_at", "record_id"]
-    return first_per_key(records, RECORD_COLUMNS, order, F.count("*").alias("copies"))
+    return first_per_key(records, RECORD_COLUMNS, order, *named(copies="count(*)"))
 
 
-def report_key() -> Column:
-    """What a report keeps when it is sent again with other amounts; null if a part is missing."""
-    complete = all_of(map(F.isnotnull, (*_REPORT_LABELS, START, END)))
-    return F.when(complete, F.struct(*labels(*_REPORT_LABELS), START, END))
+def report_key() -> str:
+    """SQL for what a report keeps when it is sent again with other amounts; null if incomplete."""
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (*_REPORT_LABELS, START, END))
+    cleaned = ", ".join(f"{label(name)} AS {name}" for name in _REPORT_LABELS)
+    return f"if({complete}, struct({START}, {END}, {cleaned}), NULL)"
 
 
 def latest_versions(incoming: DataFrame) -> DataFrame:
     """The last incoming row of each report, with its `report_key`. Rows without a key all stay."""
-    keyed = incoming.withColumn("report_key", report_key()).withColumn(
-        "apart", F.when(F.isnull("report_key"), F.struct(*ORIGIN))
+    keyed = derive(
+        incoming,
+        {"report_key": report_key()},
+        {"apart": f"if(report_key IS NULL, struct({', '.join(ORIGIN)}), NULL)"},
     )
     latest = last_per_key(keyed, ["report_key", "apart"], ["arrived_at", *ORIGIN])
     return latest.drop("apart", "arrived_at")
@@ -39,41 +44,36 @@ def latest_versions(incoming: DataFrame) -> DataFrame:
 
 def with_replaced_counts(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to `latest_versions` the number of stored records that each replaces."""
-    keys = lookup_side(versions.select("report_key"))
     counts = (
-        stored.select(report_key().alias("report_key"))
-        .join(keys, "report_key", "left_semi")
+        stored.select(*named(report_key=report_key()))
+        .join(lookup_side(versions.select("report_key")), "report_key", "left_semi")
         .groupBy("report_key")
-        .agg(F.count("*").alias("replaced_records"))
+        .agg(*named(replaced_records="count(*)"))
     )
     return versions.join(counts, "report_key", "left").fillna(0, ["replaced_records"])
 
 
 def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """`latest_versions`, and the stored records of all other reports."""
-    keys = lookup_side(versions.select(F.col("report_key").alias("revised")))
-    kept = stored.join(keys, report_key() == F.col("revised"), "left_anti")
+    """The result of `with_replaced_counts`, and the stored records of all other reports."""
+    revised = versions.where("replaced_records > 0").selectExpr("report_key AS revised")
+    kept = stored.join(lookup_side(revised), F.expr(f"{report_key()} = revised"), "left_anti")
     return kept.unionByName(versions.drop("report_key"), allowMissingColumns=True)
 
 
 def with_backfilled_codes(records: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Look up the codes that are null or blank, and change nothing else.
-
-    `outcome` is `filled`, `no_name` or `not_found`, and null for a record that had a code.
-    """
-    restored = (*PLACE, "psgc_code")
-    remembered = records.withColumns({f"stored_{name}": F.col(name) for name in restored})
-    outcome = (
-        F.when(is_filled(trimmed("stored_psgc_code")), None)
-        .when(F.isnotnull("psgc_code"), "filled")
-        .when(F.isnull("stored_province") | F.isnull("stored_municipality"), "no_name")
-        .otherwise("not_found")
-    )
-    code = F.when(F.col("outcome") == "filled", F.col("psgc_code"))
-    return (
-        attach_codes(normalize_places(remembered, aliases), lookup)
-        .withColumn("outcome", outcome)
-        .withColumns({name: F.col(f"stored_{name}") for name in PLACE})
-        .withColumn("psgc_code", code.otherwise(F.col("stored_psgc_code")))
-        .select(*map(quoted, records.columns), "outcome")
-    )
+    """Look up the codes that are null or blank, and change nothing else."""
+    before = f"struct(province, municipality, psgc_code, {LACKS_CODE} AS lacks_code)"
+    places = normalize_places(derive(records, {"before": before}), aliases)
+    restored = {name: f"before.{name}" for name in PLACE}
+    restored["psgc_code"] = "coalesce(if(before.lacks_code, psgc_code, NULL), before.psgc_code)"
+    return derive(attach_codes(places, lookup), restored).select(*map(quoted, records.columns))
+
+
+def backfill_outcomes(records: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each record that lacks a code, the code found and `filled`, `no_name` or `not_found`."""
+    outcome = """CASE
+        WHEN psgc_code IS NOT NULL THEN 'filled'
+        WHEN province IS NULL OR municipality IS NULL THEN 'no_name'
+        ELSE 'not_found' END"""
+    looked_up = attach_codes(normalize_places(records.where(LACKS_CODE), aliases), lookup)
+    return looked_up.select("record_id", "psgc_code", *named(outcome=outcome))

@@ -2,80 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
 from fieldtoll.functions.numbers import plain_decimal
+from fieldtoll.functions.text import literal
 from fieldtoll.schemas import AREAS, END, GRAND_TOTAL, PLACE, START
 
 SEPARATOR = "; "
 AREA_TOLERANCE = 0.01
 
-# Each rule's message, in reporting order, as the opening by which it is recognized and the rest.
-# The quarantine is grouped and searched by this wording, so it must not drift.
-MESSAGES = {
-    "province": ("Missing essential field (province)", "."),
-    "municipality": ("Missing essential field (municipality)", "."),
-    "year": ("Original Year column is not", " a valid number: '%s'"),
-    "date": ("Unparseable date", ": '%s'%s"),
-    "total": ("Missing or zero Grand Total", " for PHP loss."),
-    "code": ("PSGC code not found", " for province/municipality: '%s' / '%s'."),
-    "order": ("Date range invalid", ": Start date (%s) is after end date (%s)."),
-    "area": ("Area inconsistency", ": Partial(%s) + Totally(%s) != Total(%s)."),
+
+@dataclass(frozen=True)
+class Rule:
+    """A SQL condition under which a row fails, and the message it then gets.
+
+    A stored message is recognized by its `opening`. The `rest` quotes the `values`.
+    """
+
+    fails_if: str
+    opening: str
+    rest: str
+    values: tuple[str, ...] = ()
+
+    @property
+    def message(self) -> str:
+        arguments = ", ".join([literal(self.opening + self.rest), *self.values])
+        return f"if({self.fails_if}, format_string({arguments}), NULL)"
+
+
+_PARTIAL, _TOTALLY, _TOTAL = AREAS
+
+# In reporting order. The quarantine is grouped and searched by this wording, so it must not drift.
+RULES = {
+    "province": Rule("province IS NULL", "Missing essential field (province)", "."),
+    "municipality": Rule("municipality IS NULL", "Missing essential field (municipality)", "."),
+    "year": Rule(
+        "stated_year IS NULL",
+        "Original Year column is not",
+        " a valid number: '%s'",
+        ("coalesce(year_original, 'nan')",),
+    ),
+    "date": Rule(
+        f"{START} IS NULL",
+        "Unparseable date",
+        ": '%s'%s",
+        (
+            "coalesce(concat(native_date, ' 00:00:00'), date_range_str, 'nan')",
+            """if(sanitation_remarks RLIKE 'Invalid|Ambiguous|differs significantly',
+                concat(' (', sanitation_remarks, ')'), '')""",
+        ),
+    ),
+    "total": Rule(f"{GRAND_TOTAL} = 0", "Missing or zero Grand Total", " for PHP loss."),
+    "code": Rule(
+        "psgc_code IS NULL AND province IS NOT NULL AND municipality IS NOT NULL",
+        "PSGC code not found",
+        " for province/municipality: '%s' / '%s'.",
+        PLACE,
+    ),
+    "order": Rule(
+        f"{START} > {END}",
+        "Date range invalid",
+        ": Start date (%s) is after end date (%s).",
+        (f"string({START})", f"string({END})"),
+    ),
+    "area": Rule(
+        f"""greatest({_PARTIAL}, {_TOTALLY}) > 0 AND {_TOTAL} > 0
+            AND abs({_PARTIAL} + {_TOTALLY} - {_TOTAL}) >= {AREA_TOLERANCE}""",
+        "Area inconsistency",
+        ": Partial(%s) + Totally(%s) != Total(%s).",
+        tuple(map(plain_decimal, AREAS)),
+    ),
 }
-OPENINGS = {rule: opening for rule, (opening, _) in MESSAGES.items()}
-_MISSING_CELL = "nan"
-_EXPLANATORY_REMARK = "Invalid|Ambiguous|differs significantly"
-
-
-def error_reason(check_codes: bool = True) -> Column:
-    """Every failure of a cleaned, dated and coded row in one text; empty for a clean row."""
-    failures = _failures()
-    if not check_codes:
-        del failures["code"]
-    messages = [
-        F.when(failed, F.format_string("".join(MESSAGES[rule]), *details))
-        for rule, (failed, *details) in failures.items()
-    ]
-    return F.concat_ws(SEPARATOR, *messages)
-
-
-def failed_rules(reason: Column) -> Column:
-    """The names of the rules that a stored `error_reason` mentions, or just `other`."""
-    mentioned = [F.when(reason.contains(opening), rule) for rule, opening in OPENINGS.items()]
-    names = F.concat_ws(",", *mentioned)
-    return F.split(F.when(names == "", "other").otherwise(names), ",")
-
-
-def failed_only_on_code(reason: Column) -> Column:
-    """Whether an unknown place is the only failure: it comes first, and no later rule follows."""
-    return (
-        reason.startswith(OPENINGS["code"])
-        & ~reason.contains(SEPARATOR + OPENINGS["order"])
-        & ~reason.contains(SEPARATOR + OPENINGS["area"])
-    )
 
 
-def _failures() -> dict[str, tuple]:
-    """For each rule, the condition under which it fails and the values that its message quotes."""
-    start, end, remark = F.col(START), F.col(END), F.col("sanitation_remarks")
-    no_province, no_municipality = map(F.isnull, PLACE)
-    native_date = F.concat(F.col("native_date").cast("string"), F.lit(" 00:00:00"))
-    date_cell = F.coalesce(native_date, "date_range_str", F.lit(_MISSING_CELL))
-    explanation = F.when(remark.rlike(_EXPLANATORY_REMARK), F.format_string(" (%s)", remark))
-    partial, totally, total = map(F.col, AREAS)
-    areas_disagree = (
-        (F.greatest(partial, totally) > 0)
-        & (total > 0)
-        & (F.abs(partial + totally - total) >= AREA_TOLERANCE)
+def error_reason(check_codes: bool = True) -> str:
+    """SQL for every failure of a cleaned, dated and coded row in one text; empty if it has none."""
+    messages = [rule.message for name, rule in RULES.items() if check_codes or name != "code"]
+    return f"concat_ws({literal(SEPARATOR)}, {', '.join(messages)})"
+
+
+def failed_rules(reason: str) -> str:
+    """SQL for the names of the rules that a stored `reason` mentions, or just `other`."""
+    mentioned = ", ".join(
+        f"if(contains({reason}, {literal(rule.opening)}), '{name}', NULL)"
+        for name, rule in RULES.items()
     )
-    return {
-        "province": (no_province,),
-        "municipality": (no_municipality,),
-        "year": (F.isnull("stated_year"), F.coalesce("year_original", F.lit(_MISSING_CELL))),
-        "date": (start.isNull(), date_cell, explanation.otherwise("")),
-        "total": (F.col(GRAND_TOTAL) == 0,),
-        "code": (F.isnull("psgc_code") & ~no_province & ~no_municipality, *PLACE),
-        "order": (start > end, start.cast("string"), end.cast("string")),
-        "area": (areas_disagree, *map(plain_decimal, AREAS)),
-    }
+    return f"split(coalesce(nullif(concat_ws(',', {mentioned}), ''), 'other'), ',')"
+
+
+def failed_only_on_code(reason: str) -> str:
+    """SQL for whether an unknown place is the only failure: it is first, and no other follows."""
+    code, order, area = (RULES[name].opening for name in ("code", "order", "area"))
+    return f"""startswith({reason}, {literal(code)})
+        AND NOT contains({reason}, {literal(SEPARATOR + order)})
+        AND NOT contains({reason}, {literal(SEPARATOR + area)})"""

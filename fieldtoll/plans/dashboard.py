@@ -102,6 +102,6 @@ def _deliver(numbered: DataFrame, output: str) -> DataFrame:
 
 def _read_requests(spark: SparkSession, path: str, bounds: dict[str, tuple[int, int]]) -> DataFrame:
     requests = read_table(spark, path)
-    faults = requests.select("request_id", out_of_bounds(bounds).alias("settings"))
+    faults = requests.selectExpr("request_id", f"{out_of_bounds(bounds)} AS settings")
     warn_about(log, "Requests with settings out of range", faults.where("settings != ''"))
     return requests

@@ -1,6 +1,6 @@
 """Load an inbox of CSV files into the loss table.
 
-Every file is judged before the table is touched, and the table's ledger makes sure that no file
+Every file is checked before the table is touched, and the table's ledger makes sure that no file
 loads twice, even after a run that stopped halfway.
 """
 
@@ -20,7 +20,7 @@ from fieldtoll.operators.record_files import (
     all_headers,
     column_names,
     first_header,
-    judge_files,
+    check_files,
     typed_records,
     with_lenient_defaults,
 )
@@ -70,12 +70,12 @@ def import_files(files: DataFrame, table: str, mode: str = "append") -> LoadRepo
     ledger = Ledger(spark, table)
     split = split_csv(ledger.unconsumed(files))
     if _overwrites(mode):
-        header = first_header(judge_files(split, STRICT_REQUIRED)) or RECORD_COLUMNS
+        header = first_header(check_files(split, STRICT_REQUIRED)) or RECORD_COLUMNS
     else:
         header = _data_columns(read_table_if_present(spark, table))
-    judged, columns = judge_files(split, STRICT_REQUIRED, header), column_names(header)
-    records = typed_records(judged, columns).drop("absent")
-    return _store(ledger, judged, records, table, mode)
+    checked, columns = check_files(split, STRICT_REQUIRED, header), column_names(header)
+    records = typed_records(checked, columns).drop("absent")
+    return _store(ledger, checked, records, table, mode)
 
 
 def import_records_lenient(
@@ -87,11 +87,11 @@ def import_records_lenient(
     """
     ledger = Ledger(spark, table)
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
-    judged = judge_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
+    checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
     stored = None if _overwrites(mode) else read_table_if_present(spark, table)
-    columns = column_names([*RECORD_COLUMNS, *all_headers(judged)], _data_columns(stored))
-    records = with_lenient_defaults(typed_records(judged, columns)).drop("absent")
-    return _store(ledger, judged, records, table, mode)
+    columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], _data_columns(stored))
+    records = with_lenient_defaults(typed_records(checked, columns)).drop("absent")
+    return _store(ledger, checked, records, table, mode)
 
 
 def merge_records(spark: SparkSession, inbox: str, table: str) -> MergeReport:
@@ -103,44 +103,50 @@ def merge_records(spark: SparkSession, inbox: str, table: str) -> MergeReport:
     ledger, stored = Ledger(spark, table), read_table(spark, table)
     header = _data_columns(stored)
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
-    judged = judge_files(split, STRICT_REQUIRED, header)
-    incoming = typed_records(judged, column_names(header), ["file_id", "arrived_at"]).drop("absent")
+    checked = check_files(split, STRICT_REQUIRED, header)
+    carried = ["file_id", "arrived_at"]
+    incoming = typed_records(checked, column_names(header), carried).drop("absent")
     updated = inserted = 0
-    with ledger.run(judged) as report:
+    with ledger.run(checked) as report:
         if report.rows_loaded:
-            versions = ledger.not_yet_stored(latest_versions(incoming), report)
-            updated, inserted = _merge(stored, materialize(stamp_records(versions, stored)), table)
+            versions = materialize(_additions(latest_versions(incoming), stored, ledger, report))
+            updated, inserted = _merge(stored, versions, table)
     kept = read_table(spark, table).count() - updated - inserted
     log.info("%s: %d records kept, %d updated, %d inserted.", table, kept, updated, inserted)
     return MergeReport(report, kept, updated, inserted)
 
 
-def stamp_records(records: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add `loaded_at`, and a `record_id` above all in the `stored` table. Numbers may be skipped."""
-    columns = [] if stored is None else stored.columns
-    highest = stored.agg(F.max("record_id")).first()[0] if "record_id" in columns else None
-    stamped = records.select(
-        (F.monotonically_increasing_id() + (highest or 0) + 1).alias("record_id"),
-        F.localtimestamp().alias("loaded_at"),
+def stamp_records(records: DataFrame, after: int = 0) -> DataFrame:
+    """Add `loaded_at`, and a unique `record_id` greater than `after`. Numbers may be skipped."""
+    return records.selectExpr(
+        f"monotonically_increasing_id() + {after + 1} AS record_id",
+        "localtimestamp() AS loaded_at",
         "*",
     )
-    if MERGE_PARTITION in columns:
-        return stamped.withColumn(MERGE_PARTITION, F.year(START))
-    return stamped
 
 
 def _store(
-    ledger: Ledger, judged: DataFrame, records: DataFrame, table: str, mode: str
+    ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str
 ) -> LoadReport:
     stored = read_table_if_present(records.sparkSession, table)
-    with ledger.run(judged) as report:
+    with ledger.run(checked) as report:
         if stored is None or (_overwrites(mode) and report.loaded):
-            replace_table(stamp_records(records, None), table)
+            replace_table(stamp_records(records), table)
         elif report.loaded:
-            append_table(stamp_records(ledger.not_yet_stored(records, report), stored), table)
+            append_table(_additions(records, stored, ledger, report), table)
     return report
 
 
+def _additions(
+    records: DataFrame, stored: DataFrame, ledger: Ledger, report: LoadReport
+) -> DataFrame:
+    """The records that the stored table does not hold yet, ready to join it."""
+    new = stamp_records(ledger.not_yet_stored(records, report), ledger.highest_record_id(stored))
+    if MERGE_PARTITION in stored.columns:
+        return new.withColumn(MERGE_PARTITION, F.year(START))
+    return new
+
+
 def _merge(stored: DataFrame, versions: DataFrame, table: str) -> tuple[int, int]:
     """Write the merged table; return how many versions updated a report and how many are new."""
     partition_by = partition_columns(stored.sparkSession, table)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtoll.operators.columns import with_absent_as_null
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.quarantine import (
-    judge_error_files,
+    check_error_files,
     quarantine_rows,
     reason_counts,
     releasable_rows,
@@ -48,10 +48,10 @@ def load_quarantine(spark: SparkSession, inbox: str, table: str) -> QuarantineRe
     The count of each rejection message is stored next to it, as `<table>_reasons`.
     """
     ledger = Ledger(spark, table)
-    judged = judge_error_files(ledger.unconsumed(read_inbox(spark, inbox)))
-    with ledger.run(judged) as report:
+    checked = check_error_files(ledger.unconsumed(read_inbox(spark, inbox)))
+    with ledger.run(checked) as report:
         if report.loaded or not is_present(spark, table):
-            replace_table(quarantine_rows(judged), table)
+            replace_table(quarantine_rows(checked), table)
     reasons = f"{table.rstrip('/')}_reasons"
     log.info("The count of each rejection message is in %s.", reasons)
     return QuarantineReport(report, replace_table(reason_counts(read_table(spark, table)), reasons))

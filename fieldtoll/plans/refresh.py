@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtoll.errors import ReconciliationError
 from fieldtoll.operators.distribution import spread
 from fieldtoll.operators.quarantine import as_quarantined
-from fieldtoll.operators.registry import editions, judge_registry_files, registry_rows
-from fieldtoll.operators.sanitizer import is_blank, is_clean, sanitize, with_sheet_origin
+from fieldtoll.operators.registry import editions, check_registry_files, registry_rows
+from fieldtoll.operators.sanitizer import (
+    HAS_CELLS,
+    IS_CLEAN,
+    IS_REJECTED,
+    SANITIZED_COLUMNS,
+    sanitize,
+    with_sheet_origin,
+)
 from fieldtoll.plans.dashboard import export_province_summary
 from fieldtoll.plans.importing import stamp_records
 from fieldtoll.plans.maps import build_code_lookup, export_base_map
 from fieldtoll.plans.registry import PARTITION
-from fieldtoll.plans.sanitizing import SANITIZED_COLUMNS
 from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import warn_about_failures
@@ -114,19 +120,19 @@ def full_refresh(
 
 
 def _store_records(spark: SparkSession, raw_rows: str, aliases: str | None, store: Store) -> None:
-    rows = read_table(spark, raw_rows).where(~is_blank())
+    rows = read_table(spark, raw_rows).where(HAS_CELLS)
     codes, names = read_code_lookup(spark, store.lookup), read_aliases(spark, aliases)
     sanitized = with_sheet_origin(sanitize(spread(rows), codes, names))
     sanitized = materialize(sanitized.select(*ORIGIN, *SANITIZED_COLUMNS))
-    clean = sanitized.where(is_clean()).select(*ORIGIN, *RECORD_COLUMNS)
-    losses = replace_table(stamp_records(clean, None), store.losses)
-    rejects = replace_table(as_quarantined(sanitized.where(~is_clean())), store.quarantine)
+    clean = sanitized.where(IS_CLEAN).select(*ORIGIN, *RECORD_COLUMNS)
+    losses = replace_table(stamp_records(clean), store.losses)
+    rejects = replace_table(as_quarantined(sanitized.where(IS_REJECTED)), store.quarantine)
     read, written = rows.count(), losses.select(*ORIGIN).union(rejects.select(*ORIGIN)).count()
     if read != written:
         raise ReconciliationError(f"Read {read} rows, but stored {written} clean and rejected.")
 
 
 def _store_registry(spark: SparkSession, inbox: str, store: Store) -> None:
-    with cached(judge_registry_files(read_inbox(spark, inbox))) as judged:
-        replace_table(registry_rows(editions(judged)), store.registry, [PARTITION])
-        warn_about_failures(judged)
+    with cached(check_registry_files(read_inbox(spark, inbox))) as checked:
+        replace_table(registry_rows(editions(checked)), store.registry, [PARTITION])
+        warn_about_failures(checked)

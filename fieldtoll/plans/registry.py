@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.ranking import last_per_key
-from fieldtoll.operators.registry import editions, judge_registry_files, registry_rows
+from fieldtoll.operators.registry import editions, check_registry_files, registry_rows
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.storage import is_present
@@ -39,10 +39,10 @@ def load_registry_files(files: DataFrame, table: str, mode: str) -> LoadReport:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}.")
     spark = files.sparkSession
     ledger = Ledger(spark, table)
-    judged = judge_registry_files(ledger.unconsumed(files))
-    with cached(judged), ledger.run(judged) as report:
+    checked = check_registry_files(ledger.unconsumed(files))
+    with cached(checked), ledger.run(checked) as report:
         if report.loaded or not is_present(spark, table):
-            incoming = editions(judged)
+            incoming = editions(checked)
             if mode == "append":
                 rows = ledger.not_yet_stored(registry_rows(incoming), report)
                 append_table(rows, table, [PARTITION])

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldtoll.operators.distribution import spread
 from fieldtoll.operators.sanitizer import (
-    is_blank,
-    is_clean,
+    HAS_CELLS,
+    IS_CLEAN,
+    IS_REJECTED,
+    SANITIZED_COLUMNS,
     outcome_counts,
     sanitize,
     without_absent_measures,
@@ -35,7 +37,6 @@ log = logging.getLogger(__name__)
 
 CLEAN_FOLDER = "clean"
 REJECTS_FOLDER = "rejects"
-SANITIZED_COLUMNS = ("source_row_number", *RECORD_COLUMNS, "error_reason")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def sanitize_table(
     spark: SparkSession, table: str, lookup: str | None, output: str, aliases: str | None = None
 ) -> SanitizeReport:
     """Sanitize a table of raw sheet rows into CSV files in `output/clean` and `output/rejects`."""
-    rows = spread(read_table(spark, table).where(~is_blank()))
+    rows = spread(read_table(spark, table).where(HAS_CELLS))
     codes = read_code_lookup_if_usable(spark, lookup)
     sanitized = sanitize(rows, codes, read_aliases(spark, aliases))
     return _write_split(sanitized.select("row_id", *SANITIZED_COLUMNS), output)
@@ -96,8 +97,8 @@ def sanitize_table(
 
 def _write_split(sanitized: DataFrame, output: str) -> SanitizeReport:
     rows = materialize(sanitized)
-    write_csv(rows.where(is_clean()).select(*RECORD_COLUMNS), f"{output}/{CLEAN_FOLDER}")
-    write_csv(rows.where(~is_clean()).select(*REJECT_COLUMNS), f"{output}/{REJECTS_FOLDER}")
-    counts = rows.agg(*outcome_counts(loaded=F.lit(True))).first().asDict()
+    write_csv(rows.where(IS_CLEAN).select(*RECORD_COLUMNS), f"{output}/{CLEAN_FOLDER}")
+    write_csv(rows.where(IS_REJECTED).select(*REJECT_COLUMNS), f"{output}/{REJECTS_FOLDER}")
+    counts = rows.agg(*outcome_counts()).first().asDict()
     log.info("Sanitized into %s: %s", output, counts)
     return SanitizeReport(rows, **counts)

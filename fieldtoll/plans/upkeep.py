@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.functions.text import label
-from fieldtoll.operators.upkeep import with_backfilled_codes, without_repeats
+from fieldtoll.operators.columns import derive
+from fieldtoll.operators.upkeep import backfill_outcomes, with_backfilled_codes, without_repeats
 from fieldtoll.plans.importing import MERGE_PARTITION
 from fieldtoll.schemas import PLACE, RECORD_COLUMNS, START
 from fieldtoll.sources.exports import write_csv, write_json_lines
@@ -30,7 +31,7 @@ def export_records_json(spark: SparkSession, table: str, output: str) -> None:
 def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the records partitioned by `year`, with normalized places, and check their number."""
     records = read_table(spark, table)
-    normalized = records.withColumns({name: label(name) for name in PLACE})
+    normalized = derive(records, {name: label(name) for name in PLACE})
     return replace_table(normalized, output, ["year"], expected_rows=records.count())
 
 
@@ -53,11 +54,10 @@ def backfill_place_codes(
 ) -> DataFrame:
     """Store the table with missing codes looked up. Returns the outcome for each such record."""
     codes, names = read_code_lookup(spark, lookup), read_aliases(spark, aliases)
-    filled = with_backfilled_codes(read_table(spark, table), codes, names)
-    outcomes = materialize(
-        filled.select("record_id", "psgc_code", "outcome").where(F.isnotnull("outcome"))
-    )
-    replace_table(filled.drop("outcome"), output, partition_columns(spark, table))
+    records = read_table(spark, table)
+    outcomes = materialize(backfill_outcomes(records, codes, names))
+    filled = with_backfilled_codes(records, codes, names)
+    replace_table(filled, output, partition_columns(spark, table))
     return outcomes
 
 

@@ -28,7 +28,9 @@ def detail_records(
     """The latest matching records with their registry figures."""
     data = Dataset(spark, data_dir)
     table, registry = data.path("disasters"), data.path("farmer_registry")
-    return dashboard.export_latest_records(spark, table, registry, data.output("list.json"), filters)
+    return dashboard.export_latest_records(
+        spark, table, registry, data.output("list.json"), filters
+    )
 
 
 def detail_records_no_registry(
@@ -36,9 +38,9 @@ def detail_records_no_registry(
 ) -> DataFrame:
     """The longest allowed detail list, as it looks before any registry has been loaded."""
     data = Dataset(spark, data_dir)
-    table, registry, output = data.path("disasters"), data.output("registry"), data.output("list.json")
+    table, registry = data.path("disasters"), data.output("registry")
     return dashboard.export_latest_records(
-        spark, table, registry, output, filters, limit=max(LATEST_LIMIT_BOUNDS)
+        spark, table, registry, data.output("list.json"), filters, limit=max(LATEST_LIMIT_BOUNDS)
     )
 
 

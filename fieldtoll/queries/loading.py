@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.numbers import or_zero
 from fieldtoll.operators import record_files
 from fieldtoll.operators.columns import with_absent_as_null
 from fieldtoll.operators.quarantine import (
-    judge_error_files,
+    check_error_files,
     quarantine_rows,
     ranked_reasons,
     rule_counts,
 )
-from fieldtoll.operators.registry import judge_registry_files
+from fieldtoll.operators.registry import check_registry_files
 from fieldtoll.plans import importing, quarantine, registry
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.schemas import (
@@ -67,7 +66,7 @@ def merge_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_absent_as_null(_by_origin(spark, table), replaced_records="bigint").select(
         *ORIGIN,
         outcome.alias("outcome"),
-        or_zero(replaced).alias("replaced_records"),
+        F.coalesce(replaced, F.lit(0)).alias("replaced_records"),
         *RECORD_COLUMNS,
     )
 
@@ -75,8 +74,8 @@ def merge_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the strict import would take each file of the record inbox, and why not."""
     files = split_csv(Dataset(spark, data_dir).inbox("record_files"))
-    judged = record_files.judge_files(files, record_files.STRICT_REQUIRED, RECORD_COLUMNS)
-    return judged.select(*VERDICT_COLUMNS)
+    checked = record_files.check_files(files, record_files.STRICT_REQUIRED, RECORD_COLUMNS)
+    return checked.select(*VERDICT_COLUMNS)
 
 
 def inbox_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +128,8 @@ def replace_registry_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry workbook's province, whether it would load, and why not."""
-    judged = judge_registry_files(Dataset(spark, data_dir).inbox("registry_workbooks"))
-    return judged.select("file_id", "file_name", "province", "status", "rows_loaded")
+    checked = check_registry_files(Dataset(spark, data_dir).inbox("registry_workbooks"))
+    return checked.select("file_id", "file_name", "province", "status", "rows_loaded")
 
 
 def _by_origin(spark: SparkSession, table: str) -> DataFrame:
@@ -142,7 +141,7 @@ def _by_origin(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_rows(judge_error_files(Dataset(spark, data_dir).inbox("error_files")))
+    return quarantine_rows(check_error_files(Dataset(spark, data_dir).inbox("error_files")))
 
 
 def _stored_quarantine(spark: SparkSession, data: Dataset) -> str:

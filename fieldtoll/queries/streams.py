@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.operators.columns import with_absent_as_null
+from fieldtoll.operators.sanitizer import SANITIZED_COLUMNS
 from fieldtoll.plans.registry import PARTITION
-from fieldtoll.plans.sanitizing import SANITIZED_COLUMNS
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS, REGISTRY_COLUMNS
 from fieldtoll.sources.tables import read_table
@@ -54,7 +54,8 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry as the provincial workbooks leave it, with the file behind each row."""
     data = Dataset(spark, data_dir)
-    inbox, table = data.path("registry_workbooks"), data.working_copy("farmer_registry", [PARTITION])
+    inbox = data.path("registry_workbooks")
+    table = data.working_copy("farmer_registry", [PARTITION])
     loading.stream_registry_refresh(spark, inbox, table).awaitTermination()
     stored = with_absent_as_null(read_table(spark, table), file_id="bigint")
     return stored.select(*REGISTRY_COLUMNS, "file_id")
@@ -63,7 +64,8 @@ def stream_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_boundary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of the base map."""
     data = Dataset(spark, data_dir)
-    source, boundaries, table = data.path("disasters"), data.path("boundary_files"), data.output("totals")
+    source, boundaries = data.path("disasters"), data.path("boundary_files")
+    table = data.output("totals")
     totals.stream_boundary_totals(spark, source, boundaries, table).awaitTermination()
     return read_table(spark, table).drop("shard")
 

@@ -9,23 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fieldtoll.functions.text import null_if_in
-from fieldtoll.operators.columns import names_array
+from fieldtoll.functions.text import literal, literal_array, matches, null_if_in, replaced
+from fieldtoll.operators.columns import derive, settle
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
 # stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 
+def content_text() -> str:
+    """SQL for an inbox file's `content` as text, without a leading byte order mark."""
+    text = "string(content)"
+    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+
+
 def split_csv(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by `header`, `records` and `well_formed`.
 
@@ -33,87 +39,62 @@ def split_csv(files: DataFrame) -> DataFrame:
     null for an empty file. A file is well formed if it is UTF-8, its quotes close and no record
     has more fields than the header.
     """
-    text, lines = F.col("content").cast("string"), F.col("lines")
-    body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    width = F.size("header")
-
-    def too_wide(record: Column) -> Column:
-        commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-        return (commas >= width) & (F.size(_quoted_fields(record)) > width)
-
     # An open quote swallows the rest of the file, so only the last record can have one.
-    quotes_close = F.try_element_at(lines, F.lit(-1)).rlike(_CLOSED_RECORD)
-    well_formed = F.is_valid_utf8(text) & quotes_close & ~F.exists(lines, too_wide)
-    return (
-        files.withColumn("lines", F.regexp_extract_all(body, F.lit(_RECORD), 0))
-        .withColumn("header", _fields(F.get(lines, 0)))
-        .withColumns({"records": F.slice(lines, 2, F.size(lines)), "well_formed": well_formed})
-        .drop("content", "lines")
+    quotes_close = matches("try_element_at(lines, -1)", _CLOSED_RECORD)
+    too_wide = f"""octet_length(line) - octet_length(replace(line, ',')) >= size(header)
+        AND size({_quoted_fields("line")}) > size(header)"""
+    split = derive(
+        files,
+        {"lines": f"regexp_extract_all({content_text()}, {literal(_RECORD)}, 0)"},
+        {"header": fields("get(lines, 0)")},
+        {
+            "records": "slice(lines, 2, size(lines))",
+            "well_formed": f"""is_valid_utf8(string(content)) AND {quotes_close}
+                AND NOT exists(lines, line -> {too_wide})""",
+        },
     )
+    return settle(split.drop("content", "lines"), "header", "records", "well_formed")
 
 
-def missing_from_header(names: Sequence[str]) -> Column:
-    """Those of `names` that a split file's header lacks, in the order given."""
-    return F.array_except(names_array(names), F.col("header"))
+def fields(record: str) -> str:
+    """SQL for the text of one record as an array of its unquoted fields."""
+    inside = f"""replace(regexp_extract(field, {literal(_QUOTED_PART)}, 1), '""', '"')"""
+    after_quotes = replaced("field", _QUOTED_PART)
+    unquoted = f"""if(startswith(field, '"'), concat({inside}, {after_quotes}), field)"""
+    with_quotes = f"transform({_quoted_fields(record)}, field -> {unquoted})"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
-def header_is(names: Sequence[str]) -> Column:
-    """Whether a split file's header is exactly `names`, in any order."""
-    return F.sort_array("header") == F.sort_array(names_array(names))
+def missing_from_header(names: Sequence[str]) -> str:
+    """SQL for those of `names` that a split file's header lacks, in the order given."""
+    return f"array_except({literal_array(names)}, header)"
+
+
+def header_is(names: Sequence[str]) -> str:
+    """SQL for whether a split file's header is exactly `names`, in any order."""
+    return f"(sort_array(header) = sort_array({literal_array(names)}))"
 
 
 def csv_records(
-    files: DataFrame, taken: Column, columns: Mapping[str, str], carry: Sequence[str] = ("file_id",)
+    files: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ("file_id",)
 ) -> DataFrame:
-    """One row of text per record of the split files for which `taken` holds.
+    """One row of text per record of the split files.
 
     `columns` maps each output column to its header. Empty and absent fields are null; `absent`
     lists the headers that the file lacks, and `row_no` counts its records from 1.
     """
     headers = list(columns.values())
-    positions = F.transform(
-        names_array(headers), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
-    # Choosing inside the generator, not in a filter, keeps Catalyst from splitting a file anew
-    # for every condition that it pushes down.
-    records = files.select(
-        *carry,
-        positions.alias("positions"),
-        missing_from_header(headers).alias("absent"),
-        taken.alias("taken"),
-        "records",
-    ).select(
-        *carry,
-        "positions",
-        "absent",
-        F.posexplode(F.when(F.col("taken"), F.col("records"))).alias("index", "record"),
-    )
-    cells = [
-        null_if_in(F.get("fields", F.get("positions", index)), "").alias(name)
-        for index, name in enumerate(columns)
-    ]
-    row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
-    return records.withColumn("fields", _fields(F.col("record"))).select(
-        *carry, row_no, "absent", *cells
+    position = "int(array_position(header, name)) - 1"
+    positions = f"transform({literal_array(headers)}, name -> {position})"
+    cells = [null_if_in(f"get(fields, positions[{index}])", "") for index in range(len(headers))]
+    return (
+        derive(files, {"positions": positions, "absent": missing_from_header(headers)})
+        .selectExpr(*carry, "positions", "absent", "posexplode(records) AS (index, record)")
+        .selectExpr("*", f"{fields('record')} AS fields")
+        .selectExpr(*carry, "index + 1L", "absent", *cells)
+        .toDF(*carry, "row_no", "absent", *columns)
     )
 
 
-def record_fields(records: Column | str) -> Column:
-    """The records of a split file as arrays of fields, in the order of the file's own header."""
-    return F.transform(records, _fields)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.transform(_quoted_fields(record), _unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _quoted_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+def _quoted_fields(record: str) -> str:
+    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"

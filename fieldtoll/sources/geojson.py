@@ -13,7 +13,7 @@ from fieldtoll.errors import LayoutError
 from fieldtoll.operators.columns import finite_values, require_columns
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.reporting import warn_about
-from fieldtoll.sources.csv_files import BYTE_ORDER_MARK
+from fieldtoll.sources.csv_files import content_text
 from fieldtoll.sources.exports import BYTES_PER_DOCUMENT, json_object, write_document
 from fieldtoll.sources.inbox import is_packed, read_inbox
 from fieldtoll.workspace import materialize
@@ -46,17 +46,18 @@ def explode_features(files: DataFrame) -> DataFrame:
     A file without features keeps one row with a null number; `readable` tells whether it is JSON.
     """
     # The member after the content is only reached if the content is exactly one JSON value.
-    content = F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK))
-    wrapped = F.concat(F.lit('{"document":'), content, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"document":'), F.expr(content_text()), F.lit(',"complete":true}'))
     schema = "document struct<features: array<variant>>, complete boolean"
-    readable = F.col("parsed.complete").isNotNull()
-    features = F.when(readable, F.col("parsed.document.features"))
     return (
         files.withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
-        .select("file_id", "file_name", readable.alias("readable"), features.alias("features"))
-        .select("*", F.posexplode_outer("features").alias("index", "feature"))
-        .withColumn("feature_no", F.col("index") + 1)
-        .drop("features", "index")
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "parsed.complete IS NOT NULL AS readable",
+            "if(parsed.complete, parsed.document.features, NULL) AS features",
+        )
+        .selectExpr("* EXCEPT (features)", "posexplode_outer(features) AS (index, feature)")
+        .selectExpr("* EXCEPT (index)", "index + 1 AS feature_no")
     )
 
 

@@ -17,8 +17,6 @@ from fieldtoll.operators.distribution import spread
 from fieldtoll.sources.storage import require
 from fieldtoll.sources.tables import read_table
 
-FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
-
 
 def is_packed(path: str) -> bool:
     """Whether `path` names a Parquet table rather than loose files."""
@@ -38,13 +36,14 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
 def as_deliveries(scan: DataFrame) -> DataFrame:
     """Inbox rows from a `binaryFile` scan.
 
-    A file is identified by its name, time and size, so a new file under an old name is new.
+    A file is identified by its name, time and size, so a new file under an old name is new. As
+    these come from the listing, a filter on `file_id` skips files without opening them.
     """
-    name = F.substring_index("path", "/", -1)
-    return scan.select(
-        F.xxhash64(name, "modificationTime", "length").alias("file_id"),
-        name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+    identity = "_metadata.file_name, _metadata.file_modification_time, _metadata.file_size"
+    return scan.selectExpr(
+        f"xxhash64({identity}) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
         "content",
     )
 

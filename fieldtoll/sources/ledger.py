@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 LOADED = "loaded"
 IGNORED = "ignored"
 CONSUMED = (LOADED, "empty", "no_municipalities")
+IS_LOADED = f"status = '{LOADED}'"
+MAX_LISTED_FILES = 10_000
 
 _VERDICT_TYPES = {
     "file_id": "bigint",
@@ -76,22 +78,30 @@ class Ledger:
         folder = StoragePath(spark, f"{table.rstrip('/')}_ledger")
         self._started, self._finished = folder / "started", folder / "finished"
         self._stopped_runs = self._started.children()
+        self._number_note = folder / "highest_record_id"
 
     def history(self) -> DataFrame | None:
         """The verdicts of all finished runs, or None before the first."""
         return self._read(self._finished) if self._finished.exists() else None
 
     def unconsumed(self, files: DataFrame) -> DataFrame:
-        """The files that no finished run has consumed."""
+        """The files that no finished run has consumed.
+
+        A few new files in a large inbox are picked by a filter, which lets the scan skip the rest.
+        """
         history = self.history()
         if history is None:
             return files
         consumed = history.where(F.col("status").isin(*CONSUMED)).select("file_id")
-        return files.join(lookup_side(consumed), "file_id", "left_anti")
+        new = files.select("file_id").join(consumed, "file_id", "left_anti")
+        listed = [f"{file_id}L" for (file_id,) in new.take(MAX_LISTED_FILES + 1)]
+        if len(listed) > MAX_LISTED_FILES:
+            return files.join(lookup_side(new), "file_id", "left_semi")
+        return files.where(f"file_id IN ({', '.join(listed)})" if listed else "false")
 
     @contextmanager
     def run(self, verdicts: DataFrame) -> Iterator[LoadReport]:
-        """Judge every file, let the block write the table, and only then consume the files."""
+        """Check every file, let the block write the table, and only then consume the files."""
         entry = self._started / uuid.uuid4().hex
         verdicts.select(*VERDICT_COLUMNS).hint("rebalance").write.parquet(str(entry))
         files = self._read(entry)
@@ -130,6 +140,18 @@ class Ledger:
         written = stored.select(*ORIGIN).join(lookup_side(resumed), "file_id", "left_semi")
         return rows.join(materialize(written), list(ORIGIN), "left_anti")
 
+    def highest_record_id(self, stored: DataFrame) -> int:
+        """A number that no `record_id` in the table exceeds.
+
+        The previous answer is noted, so Parquet statistics skip all rows stored before it.
+        """
+        if "record_id" not in stored.columns:
+            return 0
+        known = int(self._number_note.read_text() or 0) if self._number_note.exists() else 0
+        highest = stored.where(f"record_id > {known}").agg(F.max("record_id")).first()[0] or known
+        self._number_note.write_text(str(highest))
+        return highest
+
     def _read(self, *folders: StoragePath) -> DataFrame:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _VERDICT_TYPES.items())
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)

@@ -65,8 +65,8 @@ def _read_list(spark: SparkSession, path: str, position: str, columns: Sequence[
         require_columns(table, [position, *columns])
         return table
     files = split_csv(read_inbox(spark, path))
-    usable = F.col("well_formed") & (F.size(missing_from_header(columns)) == 0)
-    if not files.agg(F.bool_and(usable.eqNullSafe(True))).first()[0]:
+    usable = f"well_formed AND size({missing_from_header(columns)}) = 0"
+    if not files.selectExpr(f"every(coalesce({usable}, false))").first()[0]:
         raise LayoutError(f"{path} is not well-formed CSV with the columns {', '.join(columns)}.")
-    lines = csv_records(files, F.lit(True), {name: name for name in columns}, ["file_name"])
+    lines = csv_records(files, {name: name for name in columns}, ["file_name"])
     return materialize(lines.select(F.struct("file_name", "row_no").alias(position), *columns))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldtoll.errors import LayoutError, ReconciliationError
-from fieldtoll.operators.columns import conform
+from fieldtoll.operators.distribution import clustered
 from fieldtoll.sources.storage import StoragePath, is_present, replacing, require
 
 _LAYOUT_FILE = "_layout.json"
@@ -104,8 +104,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if not partition_by:
         return rows.write
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return clustered(rows, partition_by).write.partitionBy(*partition_by)
 
 
 def _fit_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
@@ -118,7 +117,7 @@ def _fit_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFr
     schema = StructType([*stored, *added])
     if added:
         _write_layout(table, schema, partition_by)
-    return conform(rows, schema)
+    return rows.to(schema.toNullable())
 
 
 def _is_delta(table: StoragePath) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtoll.operators.distribution import spread
-from fieldtoll.operators.sanitizer import is_blank, is_clean, sanitize, with_sheet_origin
-from fieldtoll.plans.importing import import_files, stamp_records
+from fieldtoll.operators.sanitizer import (
+    HAS_CELLS,
+    IS_CLEAN,
+    IS_REJECTED,
+    SANITIZED_COLUMNS,
+    sanitize,
+    with_sheet_origin,
+)
+from fieldtoll.plans.importing import import_files
 from fieldtoll.plans.registry import load_registry_files
-from fieldtoll.plans.sanitizing import SANITIZED_COLUMNS
 from fieldtoll.schemas import ORIGIN, RECORD_TYPES
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup_if_usable
-from fieldtoll.sources.tables import read_table_if_present
 from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -57,18 +63,23 @@ def stream_sanitize_reports(
     aliases: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Sanitize raw rows as they arrive, into the loss table or the quarantine."""
+    """Sanitize raw rows as they arrive, into the loss table or the quarantine.
+
+    A raw row's `row_id` becomes its `record_id`, so no other job may add records to `table`.
+    """
     codes, names = read_code_lookup_if_usable(spark, lookup), read_aliases(spark, aliases)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         sanitized = with_sheet_origin(sanitize(spread(batch), codes, names))
         with cached(sanitized.select(*ORIGIN, *SANITIZED_COLUMNS)) as rows:
-            stored = read_table_if_present(spark, table)
-            clean = stamp_records(rows.where(is_clean()).drop("error_reason"), stored)
+            clean = rows.where(IS_CLEAN).selectExpr(
+                "row_no AS record_id", "localtimestamp() AS loaded_at", "* EXCEPT (error_reason)"
+            )
             write_batch(clean, batch_id, table)
-            write_batch(rows.where(~is_clean()), batch_id, quarantine)
+            write_batch(rows.where(IS_REJECTED), batch_id, quarantine)
 
-    return for_each_batch(stream_table(spark, raw_rows, pace).where(~is_blank()), route, table, pace)
+    arriving = stream_table(spark, raw_rows, pace).where(HAS_CELLS)
+    return for_each_batch(arriving, route, table, pace)
 
 
 def stream_new_records(
@@ -79,14 +90,11 @@ def stream_new_records(
     The state holds only a SHA-256 digest of each record's 19 columns.
     """
     # Adding zero turns -0.0 into the 0.0 that it equals.
-    compared = [
-        (F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(name)
-        for name, kind in RECORD_TYPES.items()
-    ]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*compared)), 256))
+    compared = [f"{name} + 0" if kind == "double" else name for name, kind in RECORD_TYPES.items()]
+    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(compared)})), 256))")
     records = stream_table(spark, source, pace).withColumn("digest", digest)
     distinct = _thin_out_copies(records).dropDuplicates(["digest"]).drop("digest")
-    return for_each_batch(distinct, lambda rows, number: write_batch(rows, number, table), table, pace)
+    return for_each_batch(distinct, partial(write_batch, table=table), table, pace)
 
 
 def _thin_out_copies(records: DataFrame) -> DataFrame:

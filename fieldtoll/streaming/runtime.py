@@ -72,14 +72,13 @@ def for_each_batch(
 
 def write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
     """Append a batch as the partition `batch_id`, so that a repeated batch replaces itself."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, "batch_id")
+    replace_partitions(rows.withColumn("batch_id", F.expr(f"{batch_id}L")), table, "batch_id")
 
 
 def keep_totals(
     totals: DataFrame, keys: Sequence[str], shard: Column, table: str, pace: Pace
 ) -> StreamingQuery:
     """Keep a streaming aggregate in `table`. Spark emits whole totals, so repeats are harmless."""
-    create_if_absent(totals.withColumn("shard", shard), table, ["shard"])
     return for_each_batch(
         totals, lambda changed, _: upsert(changed, keys, shard, table), table, pace, "update"
     )
@@ -90,7 +89,11 @@ def upsert(changed: DataFrame, keys: Sequence[str], shard: Column, table: str) -
 
     `shard` derives the partition from the keys. It must be non-null and have few values.
     """
-    with cached(changed.withColumn("shard", shard)) as rows:
+    rows = changed.withColumn("shard", shard)
+    if not is_present(changed.sparkSession, table):
+        replace_table(rows.repartition("shard"), table, ["shard"])
+        return
+    with cached(rows):
         touched = [value for (value,) in rows.select("shard").distinct().collect()]
         if not touched:
             return
@@ -105,13 +108,6 @@ def hash_shard(key: str, shards: int) -> Column:
     return F.pmod(F.hash(key), F.lit(shards))
 
 
-def create_if_absent(like: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Give readers an empty table with the columns of `like` until the first batch arrives."""
-    spark = like.sparkSession
-    if not is_present(spark, table):
-        replace_table(spark.createDataFrame([], like.schema).limit(0), table, partition_by)
-
-
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
 

@@ -6,23 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtoll.analytics.totals import DISASTER, disaster_key
 from fieldtoll.analytics.trends import LATE_AFTER_DAYS
-from fieldtoll.functions.measures import record_count, sums, total_farmers, total_loss
-from fieldtoll.functions.text import label, labels
+from fieldtoll.functions.measures import (
+    DISASTER,
+    disaster_key,
+    labels,
+    named,
+    record_count,
+    sums,
+    total_farmers,
+    total_loss,
+)
+from fieldtoll.functions.text import label
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.operators.maps import boundary_totals, drawable_codes
-from fieldtoll.operators.quarantine import judge_error_files, reasons_by_file
+from fieldtoll.operators.quarantine import check_error_files, reasons_by_file
 from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import PLACE, START
 from fieldtoll.sources.geojson import read_boundaries
 from fieldtoll.sources.ledger import Ledger
-from fieldtoll.sources.tables import append_table, read_table
+from fieldtoll.sources.tables import append_table, read_table, read_table_if_present
 from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
-    create_if_absent,
     for_each_batch,
     hash_shard,
     keep_totals,
@@ -52,7 +59,7 @@ def stream_boundary_totals(
 def stream_weekly_losses(
     spark: SparkSession, source: str, table: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each province's totals per week of the event's start. Late reports correct past weeks."""
+    """Keep each province's totals by week of the event's start; late reports correct past weeks."""
     monday = F.trunc(START, "week")
     late = F.datediff(F.to_date("loaded_at"), monday) > LATE_AFTER_DAYS
     totals = (
@@ -89,15 +96,13 @@ def stream_farmer_alerts(
         .agg(*sums("farmers_affected"), F.max(registered).alias("registered_rice_farmers"))
         .where(F.col("farmers_affected") >= registered / one_in)
     )
-    shard, raised_at = F.col("start_year"), F.localtimestamp()
-    create_if_absent(reached.withColumn("shard", shard), table, ["shard"])
-    create_if_absent(reached.withColumn("raised_at", raised_at), alerts)
 
     def record(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            new = changed.join(read_table(changed.sparkSession, alerts), keys, "left_anti")
-            append_table(new.withColumn("raised_at", raised_at), alerts)
-            upsert(changed, keys, shard, table)
+            raised = read_table_if_present(changed.sparkSession, alerts)
+            new = changed if raised is None else changed.join(raised, keys, "left_anti")
+            append_table(new.withColumn("raised_at", F.localtimestamp()), alerts)
+            upsert(changed, keys, F.col("start_year"), table)
 
     return for_each_batch(reached, record, table, pace, "update")
 
@@ -112,22 +117,24 @@ def stream_quarantine_counts(
     files go to the table's ledger. `shards` must stay the same for the life of the table.
     """
     shard = hash_shard("error_reason", shards)
-    combined = [
-        *sums("row_count", "file_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    ]
 
     def add(batch: DataFrame, batch_id: int) -> None:
         ledger = Ledger(batch.sparkSession, table)
-        judged = judge_error_files(ledger.unconsumed(spread(batch)))
-        number = F.lit(batch_id).cast("bigint").alias("batch_id")
-        with ledger.run(judged), cached(reasons_by_file(judged).groupBy("error_reason").agg(*combined, number)) as new:
-            create_if_absent(new.withColumn("shard", shard), table, ["shard"])
-            stored = read_table(batch.sparkSession, table).drop("shard")
-            due = new.join(stored.where(stored.batch_id >= batch_id), "error_reason", "left_anti")
-            both = due.unionByName(stored.join(due, "error_reason", "left_semi"))
-            totals = both.groupBy("error_reason").agg(*combined, number)
-            upsert(totals, ["error_reason"], shard, table)
+        checked = check_error_files(ledger.unconsumed(spread(batch)))
+        with ledger.run(checked), cached(_per_reason(reasons_by_file(checked), batch_id)) as new:
+            stored = read_table_if_present(batch.sparkSession, table)
+            if stored is not None:
+                done = stored.where(stored.batch_id >= batch_id)
+                due = new.join(done, "error_reason", "left_anti")
+                before = stored.drop("shard").join(due, "error_reason", "left_semi")
+                new = _per_reason(due.unionByName(before), batch_id)
+            upsert(new, ["error_reason"], shard, table)
 
     return for_each_batch(stream_inbox(spark, inbox, pace), add, table, pace)
+
+
+def _per_reason(counts: DataFrame, batch_id: int) -> DataFrame:
+    return counts.groupBy("error_reason").agg(
+        *sums("row_count", "file_count"),
+        *named(first_seen="min(first_seen)", last_seen="max(last_seen)", batch_id=f"{batch_id}L"),
+    )
