@@ -23,36 +23,37 @@ def overlapping_reports(records: DataFrame) -> DataFrame:
     No pairs are formed. The periods that meet a record's are those begun by its end less those
     finished before its start, and both numbers are running totals over days.
     """
-    subject = (*PLACE, "commodity")
+    subject = [*PLACE, "commodity"]
+    keys = [*subject, "disaster"]
+    # A label has no outer white space, so a space can stand for a missing name in joins.
+    disaster = f"coalesce({label('disaster_name')}, ' ')"
     periods = (
         where_filled(records, *subject)
         .where(HAS_PERIOD)
-        .select("record_id", F.struct(*labels(*subject, "disaster_name")).alias("key"), START, END)
+        .select("record_id", *labels(*subject), *named(disaster=disaster), START, END)
     )
-    scopes = {"all": [F.col("key")[name] for name in subject], "same": ["key"]}
     running = {}
-    for scope, partition in scopes.items():
-        by_day = Window.partitionBy(*partition).orderBy(F.unix_date("day"))
-        earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
-        running[f"begun_{scope}"] = F.sum("starts").over(by_day)
+    for scope, partition in {"all": subject, "same": keys}.items():
+        so_far = Window.partitionBy(*partition).orderBy("day")
+        running[f"begun_{scope}"] = F.sum("starts").over(so_far)
+        earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
         running[f"finished_{scope}"] = F.coalesce(F.sum("ends").over(earlier), F.lit(0))
     days = materialize(
-        periods.selectExpr("key", f"stack(2, {START}, true, {END}, false) AS (day, is_start)")
-        .groupBy("key", "day")
+        periods.selectExpr(*keys, f"stack(2, {START}, true, {END}, false) AS (day, is_start)")
+        .groupBy(*keys, "day")
         .agg(*named(starts="count_if(is_start)", ends="count_if(NOT is_start)"))
         .withColumns(running)
         .drop("starts", "ends")
     )
-    at_start = days.select("key", F.col("day").alias(START), "finished_all", "finished_same")
-    at_end = days.select("key", F.col("day").alias(END), "begun_all", "begun_same")
+    at_start = days.selectExpr(*keys, f"day AS {START}", "finished_all", "finished_same")
+    at_end = days.selectExpr(*keys, f"day AS {END}", "begun_all", "begun_same")
     return (
-        periods.join(lookup_side(at_start), ["key", START])
-        .join(lookup_side(at_end), ["key", END])
+        periods.join(lookup_side(at_start), [START, *keys])
+        .join(lookup_side(at_end), [END, *keys])
         .selectExpr(
             "record_id",
             "begun_all - finished_all - 1 AS overlap_count",
-            "if(key.disaster_name IS NULL, 0, begun_same - finished_same - 1)"
-            " AS same_disaster_count",
+            "if(disaster = ' ', 0, begun_same - finished_same - 1) AS same_disaster_count",
         )
         .where("overlap_count > 0")
     )

@@ -16,6 +16,10 @@ from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import with_periods
 from fieldtoll.schemas import END, START
 
+DATE_CELLS = ("year_original", "native_date", "date_range_str")
+IS_REJECTED_DATE = f"""date_range_str IS NOT NULL AND native_date IS NULL
+    AND ({HAS_PERIOD}) IS NOT TRUE"""
+
 # An inverted range is only taken to cross a month or year end if that makes it at most this long.
 MAX_DAYS_ACROSS_MONTH_END = 14
 MAX_DAYS_ACROSS_YEAR_END = 275
@@ -34,17 +38,23 @@ def recover_dates(rows: DataFrame) -> DataFrame:
     `repairs` lists what was assumed. `ambiguous` marks a numeric date that would be another valid
     date if read day first. Without a proposal the dates are null and the list is empty.
     """
-    cells = ("row_id", "year_original", "native_date", "date_range_str")
-    typed = rows.where("date_range_str IS NOT NULL AND native_date IS NULL").select(*cells)
-    rejected = with_periods(typed).where(f"({HAS_PERIOD}) IS NOT TRUE").select(*cells)
+    rejected = with_periods(rows.select("row_id", *DATE_CELLS)).where(IS_REJECTED_DATE)
+    shown = ("row_id", "date_range_str", START, END, "repairs", "ambiguous")
+    return with_proposals(rejected).select(*shown)
+
+
+def with_proposals(rejected: DataFrame) -> DataFrame:
+    """Set both event dates to the proposal for the row's cells; add `repairs` and `ambiguous`."""
     reread = _across_calendar_ends(with_periods(_rewritten(rejected)))
-    return settle(reread, START, END, "repairs").selectExpr(
-        "row_id",
-        "as_typed AS date_range_str",
-        f"if({HAS_PERIOD}, {START}, NULL) AS {START}",
-        f"if({HAS_PERIOD}, {END}, NULL) AS {END}",
-        f"if({HAS_PERIOD}, repairs, array()) AS repairs",
-        f"coalesce({HAS_PERIOD} AND ambiguous, false) AS ambiguous",
+    return derive(
+        settle(reread, START, END, "repairs"),
+        {
+            "date_range_str": "as_typed",
+            START: f"if({HAS_PERIOD}, {START}, NULL)",
+            END: f"if({HAS_PERIOD}, {END}, NULL)",
+            "repairs": f"if({HAS_PERIOD}, repairs, array())",
+            "ambiguous": f"coalesce({HAS_PERIOD} AND ambiguous, false)",
+        },
     )
 
 
@@ -77,7 +87,7 @@ def _rewritten(rejected: DataFrame) -> DataFrame:
                 AND {year_last} = time_dropped""",
         },
     )
-    return rewritten.drop(*versions, "digits")
+    return settle(rewritten.drop(*versions, "digits"), "date_range_str", "repairs", "ambiguous")
 
 
 def _with_full_month_names(text: str) -> str:

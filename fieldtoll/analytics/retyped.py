@@ -2,19 +2,20 @@
 
 Rows are first brought into one form: aliases and unambiguous misspellings of places resolved,
 dates read or recovered, labels reduced to their letters, amounts read as numbers. Two rows match
-if they then agree on the province, the commodity and all but one of place, period, labels and
-figures. Each way of agreeing is one equality key, so rows are grouped and never paired.
+if they then agree on the province, the commodity and all but one of municipality, period, disaster
+labels and amount; a differing period or amount must still be close. Each way of agreeing is one
+equality key, so rows are grouped and never paired.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fieldtoll.analytics.date_recovery import recover_dates
+from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with_proposals
 from fieldtoll.analytics.spellings import suggest_aliases
+from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import replaced
-from fieldtoll.operators.columns import where_filled
+from fieldtoll.operators.columns import derive, settle, where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import star_edges, with_components
 from fieldtoll.operators.periods import with_periods
@@ -26,6 +27,14 @@ from fieldtoll.workspace import materialize
 AMOUNT_TOLERANCE = 0.01
 DAY_TOLERANCE = 31
 
+_SHOWN = (*PLACE, "commodity", START, END, GRAND_TOTAL)
+_QUANTITIES = (TOTAL_AREA, "farmers_affected", "volume_loss_mt")
+_WORDINGS = {
+    "subject": ("province", "commodity"),
+    "town": ("municipality",),
+    "disaster": ("disaster_type_raw", "disaster_name"),
+}
+
 
 def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per raw row that matches another, with the values as they were compared.
@@ -34,84 +43,64 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
     their number. `match_kind` is `first` for that row, `copy` for a row whose cells are exactly
     the same, and `retyped` for the others.
     """
-    reports = where_filled(materialize(_comparable(rows, lookup, aliases)), "province", "commodity")
-    keys = reports.selectExpr("row_id", f"explode(array({', '.join(_match_keys())})) AS key")
-    edges = star_edges(materialize(where_filled(keys, "key")), "row_id", ["key"])
-    members = with_components(reports, "row_id", edges)
+    reports = _with_recovered_dates(materialize(_comparable(rows, lookup, aliases)))
+    edges = star_edges(_match_keys(reports), "row_id", ["key", "check"])
+    members = with_components(reports, "row_id", edges, connected_only=True)
     matches = members.groupBy("component").agg(
-        F.min("row_id").alias("match_id"),
-        F.count("*").alias("match_size"),
-        F.min_by("cells", "row_id").alias("first_cells"),
-    )
-    kind = (
-        F.when(F.col("row_id") == F.col("match_id"), "first")
-        .when(F.col("cells") == F.col("first_cells"), "copy")
-        .otherwise("retyped")
+        *named(match_id="min(row_id)", match_size="count(*)", first_cells="min_by(cells, row_id)")
     )
-    return members.join(lookup_side(matches.where("match_size > 1")), "component").select(
-        "row_id",
-        "match_id",
-        "match_size",
-        kind.alias("match_kind"),
-        *PLACE,
-        "commodity",
-        START,
-        END,
-        GRAND_TOTAL,
+    kind = "if(row_id = match_id, 'first', if(cells = first_cells, 'copy', 'retyped'))"
+    return members.join(lookup_side(matches), "component").select(
+        "row_id", "match_id", "match_size", *named(match_kind=kind), *_SHOWN
     )
 
 
 def _comparable(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
     corrections = suggest_aliases(rows, lookup, aliases).where("tied_names = 1")
-    recovered = where_filled(recover_dates(rows), START).select(
-        "row_id", F.struct(START, END).alias("recovered")
+    cells = ", ".join(f"coalesce({name}, '')" for name in SHEET_CELLS)
+    dated = with_periods(derive(rows, {"cells": f"xxhash64(native_date, {cells})"}))
+    cleaned = settle(clean_measures(normalize_text(dated, aliases)), "province", "commodity")
+    corrected = derive(
+        cleaned.join(lookup_side(corrections), list(PLACE), "left"),
+        {"municipality": "coalesce(suggested_name, municipality)"},
+        {
+            wording: f"xxhash64({', '.join(map(_letters, names))})"
+            for wording, names in _WORDINGS.items()
+        },
     )
-    cells = F.xxhash64(F.to_json(F.struct("native_date", *SHEET_CELLS)))
-    cleaned = with_periods(clean_measures(normalize_text(rows.withColumn("cells", cells), aliases)))
-    return (
-        cleaned.join(lookup_side(corrections), list(PLACE), "left")
-        .join(lookup_side(materialize(recovered)), "row_id", "left")
-        .select(
-            "row_id",
-            "cells",
-            "province",
-            F.coalesce("suggested_name", "municipality").alias("municipality"),
-            "commodity",
-            "disaster_type_raw",
-            "disaster_name",
-            *[F.coalesce(f"recovered.{name}", name).alias(name) for name in (START, END)],
-            GRAND_TOTAL,
-            TOTAL_AREA,
-            "farmers_affected",
-            "volume_loss_mt",
-        )
+    return where_filled(corrected, "province", "commodity").select(
+        "row_id", "cells", *DATE_CELLS, *_SHOWN, *_QUANTITIES, *_WORDINGS
     )
 
 
-def _match_keys() -> list[str]:
-    """SQL for a digest of each way of matching; null where the row has too little to go by."""
-    place, period = [_letters("municipality")], [START, END]
-    names = [_letters("disaster_type_raw"), _letters("disaster_name")]
-    damage = [TOTAL_AREA, "farmers_affected"]
-    figures = [*damage, "volume_loss_mt", GRAND_TOTAL]
+def _with_recovered_dates(reports: DataFrame) -> DataFrame:
+    recovered = with_proposals(reports.where(IS_REJECTED_DATE)).select(*reports.columns)
+    return reports.where(f"NOT ({IS_REJECTED_DATE})").unionByName(materialize(recovered))
+
+
+def _match_keys(reports: DataFrame) -> DataFrame:
+    """A 128-bit hash, as `key` and `check`, for each way in which a row has enough to go by."""
+    period, damage = f"{START}, {END}", f"{TOTAL_AREA}, farmers_affected"
+    figures = f"{damage}, volume_loss_mt, {GRAND_TOTAL}"
     specific = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
     ways = [
-        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", [*place, *period, *names, *figures]),
-        (specific, [*place, *period, *figures]),
-        (f"{specific} AND volume_loss_mt > 0", [*period, *names, *figures]),
+        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", f"town, {period}, disaster, {figures}"),
+        (specific, f"town, {period}, {figures}"),
+        (f"{specific} AND volume_loss_mt > 0", f"{period}, disaster, {figures}"),
     ]
     # Two grids, half a cell apart: close values share a cell in at least one of them.
     for offset in (0.0, 0.5):
         amount = f"floor(ln({GRAND_TOTAL}) / {2 * AMOUNT_TOLERANCE} + {offset})"
         time = f"floor(unix_date({START}) / {2 * DAY_TOLERANCE} + {offset})"
-        ways.append((specific, [*place, *period, *names, *damage, amount]))
-        ways.append((specific, [*place, *names, *figures, time]))
-    shared = f"{_letters('province')}, {_letters('commodity')}"
-    return [
-        f"if({usable}, unhex(md5(to_json(struct({way}, {shared}, {', '.join(agreed)})))), NULL)"
-        for way, (usable, agreed) in enumerate(ways)
-    ]
+        ways.append((specific, f"town, {period}, disaster, {damage}, {amount}"))
+        ways.append((specific, f"town, {time}, disaster, {figures}"))
+    keys = ", ".join(
+        f"{usable}, xxhash64({way}, subject, {agreed}), xxhash64(-{way}, subject, {agreed})"
+        for way, (usable, agreed) in enumerate(ways, start=1)
+    )
+    stacked = f"stack({len(ways)}, {keys}) AS (usable, key, `check`)"
+    return reports.selectExpr("row_id", stacked).where("usable").drop("usable")
 
 
 def _letters(name: str) -> str:
-    return replaced(f"translate({name}, 'Ñ', 'N')", r"[^\p{L}\p{N}]+")
+    return replaced(f"translate(coalesce({name}, ''), 'Ñ', 'N')", r"[^\p{L}\p{N}]+")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from fieldtoll.functions.text import matches, replaced, trimmed
+from fieldtoll.functions.text import extracted, replaced
 
 # Spark's own cast would also accept `nan`, `inf`, `1d` and hexadecimal.
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 _INFINITY = "double('inf')"
 
 
@@ -31,8 +31,8 @@ def or_zero(value: str) -> str:
 
 def to_number(text: str) -> str:
     """The finite decimal that `text` spells once trimmed, else null."""
-    digits = trimmed(text)
-    return finite(f"double(if({matches(digits, _DECIMAL)}, {digits}, NULL))")
+    # Modulo infinity, only an overflow becomes NaN. Unlike `finite` this parses the text once.
+    return f"nanvl(double({extracted(text, _DECIMAL)}) % {_INFINITY}, NULL)"
 
 
 def to_grouped_number(text: str) -> str:

@@ -25,6 +25,11 @@ def matches(text: str, pattern: str) -> str:
     return f"regexp_like({text}, {literal(pattern)})"
 
 
+def extracted(text: str, pattern: str) -> str:
+    """What the first group of the Java regular expression `pattern` matches in `text`, or null."""
+    return null_if_in(f"regexp_extract({text}, {literal(pattern)}, 1)", "")
+
+
 def replaced(text: str, pattern: str, replacement: str = "") -> str:
     """`text` with every match of the Java regular expression `pattern` replaced."""
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
@@ -43,7 +48,9 @@ def single_spaced(text: str) -> str:
 
 def null_if_in(text: str, *placeholders: str) -> str:
     """Null where the whole of `text` is one of the placeholders."""
-    return f"if({text} IN ({', '.join(map(literal, placeholders))}), NULL, {text})"
+    for placeholder in placeholders:
+        text = f"nullif({text}, {literal(placeholder)})"
+    return text
 
 
 def upper_cased(text: str) -> str:

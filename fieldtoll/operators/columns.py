@@ -26,14 +26,16 @@ def derive(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
 
 
 def settle(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters on the named columns from being pushed into their derivation.
+    """Close a costly step of parsing, by passing its results through a generator of one row.
 
     Catalyst moves a filter below a projection by copying the projection's expressions into it.
-    Across several steps of parsing that repeats the work many times over and can exhaust the
-    planner. It does not look through a generator, here one that yields the same single row.
+    Across several steps that repeats the work many times over and can exhaust the planner, but it
+    does not look through a generator. The lambda also ends the stage of generated code, which
+    would otherwise outgrow the largest method that the JVM compiles and run at half the speed.
     """
     listed = ", ".join(names)
-    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    same_row = f"filter(array(struct({listed})), _ -> true)"
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline({same_row})")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -63,7 +65,7 @@ def typed_from_text(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         "bigint": lambda text: nearest_integer(to_number(text)),
     }
     typed = [name for name in rows.columns if types.get(name) in readers]
-    return derive(rows, {name: readers[types[name]](name) for name in typed})
+    return settle(derive(rows, {name: readers[types[name]](name) for name in typed}), *typed)
 
 
 def fill_empty_fields(rows: DataFrame, defaults: Mapping[str, str | int]) -> DataFrame:

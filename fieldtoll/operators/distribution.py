@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from fieldtoll.workspace import materialize
 
-# Measured on compressed files, so the table in memory may be ten times as large.
-SMALL_TABLE_BYTES = 16 * 2**20
+# What a broadcast table may take up in memory.
+BROADCAST_BYTES = 48 * 2**20
+# Files this small stay within that even if they unpack to a hundred times their size.
+UNMEASURED_BYTES = BROADCAST_BYTES // 100
+SMALL_WRITE_BYTES = 16 * 2**20
+
+_BYTES_PER_ROW = 48
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are left alone."""
+    """Give every core a share of a scan that would leave half of them idle. Others stay as is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which starts from file sizes and credits no filter or grouping."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rebalancing gives a small folder one file and spreads a large one over many tasks. It would
     also hand a small table to a single task, though there the time goes into opening files.
     """
-    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+    if _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
@@ -38,11 +38,31 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may have hot keys.
 
-    It is broadcast only if it is known to be small, so the larger side is not shuffled at all.
-    If the estimate cannot show that, it is written out and measured. A table that really is large
-    stays a plain scan, which is the shape in which adaptive execution splits the hot partitions of
-    a shuffled join.
+    Unless it comes from tiny files, the table is computed once and measured. If it is small it is
+    broadcast, and the larger side is not shuffled at all. Otherwise it joins as a plain scan in a
+    sort-merge join, the shape in which adaptive execution splits hot partitions.
     """
-    if estimated_bytes(table) > SMALL_TABLE_BYTES:
-        table = materialize(table)
-    return F.broadcast(table) if estimated_bytes(table) <= SMALL_TABLE_BYTES else table
+    if _estimated_bytes(table) <= UNMEASURED_BYTES:
+        return F.broadcast(table)
+    stored = table if _is_plain_scan(table) else materialize(table)
+    fits = _bytes_in_memory(stored) <= BROADCAST_BYTES
+    return F.broadcast(stored) if fits else stored.hint("merge")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from file sizes and credits no filter or grouping."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.children().isEmpty()
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "array", "struct"))]
+    fixed = _BYTES_PER_ROW + 8 * len(rows.columns)
+    sizes = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    return rows.selectExpr(f"sum({' + '.join([f'{fixed}L', *sizes])})").first()[0] or 0

@@ -27,12 +27,17 @@ EDGES_PER_TASK = 1_000_000
 
 
 def with_components(
-    nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    nodes: DataFrame,
+    node: str,
+    edges: DataFrame,
+    edges_per_task: int = EDGES_PER_TASK,
+    connected_only: bool = False,
 ) -> DataFrame:
     """Add `component`: a number shared by exactly the nodes that a chain of edges connects.
 
     `node` names a bigint column, and `edges` has two such columns. The number is that of some
-    member; a node without edges gets its own. Every pass is written to the shared folder.
+    member. A node that is connected to no other gets its own, or with `connected_only` is left
+    out. Every pass is written to the shared folder.
     """
     edges = materialize(edges.toDF("low", "high").where("low != high"))
     contractions = []
@@ -46,6 +51,8 @@ def with_components(
     roots = materialize(edges.coalesce(1).mapInArrow(_finish, "member bigint, leader bigint"))
     for leaders in reversed(contractions):
         roots = materialize(_follow(leaders, "leader", roots))
+    if connected_only:
+        return nodes.join(lookup_side(roots.toDF(node, "component")), node)
     return _follow(nodes.withColumn("component", F.col(node)), "component", roots)
 
 

@@ -20,8 +20,11 @@ _REPORT_LABELS = (*PLACE, "commodity", "disaster_type_raw", "disaster_name")
 
 def without_repeats(records: DataFrame) -> DataFrame:
     """The earliest loaded of each set of records equal in all 19 columns, with its `copies`."""
-    order = ["loaded_at", "record_id"]
-    return first_per_key(records, RECORD_COLUMNS, order, *named(copies="count(*)"))
+    # The hash decides nothing. It only lets the sort tell most records apart at the second key.
+    hashed = records.drop("copies").withColumn("content_hash", F.xxhash64(*RECORD_COLUMNS))
+    keys = list(dict.fromkeys([START, "content_hash", *RECORD_COLUMNS]))
+    kept = first_per_key(hashed, keys, ["loaded_at", "record_id"], *named(copies="count(*)"))
+    return kept.drop("content_hash")
 
 
 def report_key() -> str:

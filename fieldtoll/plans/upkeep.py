@@ -43,10 +43,9 @@ def store_for_merging(spark: SparkSession, table: str, output: str) -> DataFrame
 
 
 def remove_repeated_records(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Store the table without repeated imports. Returns each kept `record_id` and its `copies`."""
-    kept = materialize(without_repeats(read_table(spark, table)))
-    replace_table(kept.drop("copies"), output, partition_columns(spark, table))
-    return kept.select("record_id", "copies")
+    """Store the table without repeated imports. `copies` notes how many each record stands for."""
+    kept = without_repeats(read_table(spark, table))
+    return replace_table(kept, output, partition_columns(spark, table))
 
 
 def backfill_place_codes(

@@ -37,7 +37,8 @@ def store_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that stay when repeats are removed, and how many copies each had."""
     data = Dataset(spark, data_dir)
-    return upkeep.remove_repeated_records(spark, data.path("disasters"), data.output("distinct"))
+    kept = upkeep.remove_repeated_records(spark, data.path("disasters"), data.output("distinct"))
+    return kept.select("record_id", "copies")
 
 
 def backfill_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ BOOKKEEPING = (
     *ORIGIN,
     "source_row_number",
     "replaced_records",
+    "copies",
     "start_year",
     "batch_id",
 )

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldtoll.functions.text import literal, literal_array, matches, null_if_in, replaced
+from fieldtoll.functions.text import literal, literal_array, matches, replaced
 from fieldtoll.operators.columns import derive, settle
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -86,11 +86,13 @@ def csv_records(
     headers = list(columns.values())
     position = "int(array_position(header, name)) - 1"
     positions = f"transform({literal_array(headers)}, name -> {position})"
-    cells = [null_if_in(f"get(fields, positions[{index}])", "") for index in range(len(headers))]
+    bound = "transform(positions, at -> if(get(fields, at) = '', NULL, get(fields, at)))"
+    cells = [f"get(cells, {index})" for index in range(len(headers))]
     return (
         derive(files, {"positions": positions, "absent": missing_from_header(headers)})
         .selectExpr(*carry, "positions", "absent", "posexplode(records) AS (index, record)")
         .selectExpr("*", f"{fields('record')} AS fields")
+        .selectExpr("*", f"{bound} AS cells")
         .selectExpr(*carry, "index + 1L", "absent", *cells)
         .toDF(*carry, "row_no", "absent", *columns)
     )

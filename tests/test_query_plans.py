@@ -73,7 +73,8 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, data_dir,
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         session.conf.set(f"spark.sql.{key}", value)
-    monkeypatch.setattr(distribution, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(distribution, "UNMEASURED_BYTES", 0)
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", 1000)
     records = session.range(30_000, numPartitions=8).selectExpr(
         "'NORTH' AS province",
         "string(if(id % 3 > 0, 0, id)) AS municipality",
@@ -83,4 +84,4 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, data_dir,
     related = with_registry_figures(records, Dataset(session, data_dir).table("farmer_registry"))
     assert len(related.collect()) == 30_000
     text = plan(related)
-    assert "skew=true" in text and "Broadcast" not in text
+    assert "skew=true" in text and "Broadcast" not in text, text
