@@ -34,7 +34,7 @@ def overlapping_reports(records: DataFrame) -> DataFrame:
     )
     running = {}
     for scope, partition in {"all": subject, "same": keys}.items():
-        so_far = Window.partitionBy(*partition).orderBy("day")
+        so_far = Window.partitionBy(*partition).orderBy(F.unix_date("day"))
         running[f"begun_{scope}"] = F.sum("starts").over(so_far)
         earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
         running[f"finished_{scope}"] = F.coalesce(F.sum("ends").over(earlier), F.lit(0))
