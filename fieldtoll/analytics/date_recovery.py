@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fieldtoll.functions.dates import MONTHS, day_in_month
-from fieldtoll.functions.text import literal_array, matches, replaced, single_spaced
+from fieldtoll.functions.text import literal, literal_array, matches, replaced, single_spaced
 from fieldtoll.operators.columns import derive, settle
 from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import with_periods
@@ -26,6 +26,8 @@ MAX_DAYS_ACROSS_YEAR_END = 275
 
 _OTHER_DASHES = r"[\p{Pd}\x{2212}~]| (?:until|till|through|thru) "
 _ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
+_DOT_AFTER_WORD = r"(?<=[a-z]{3})\."
+_WORD_BOUNDARY = r"\b"
 _DAY_FIRST = r"(?<![0-9a-z])(?<![a-z]{3} )([0-9]{1,2}(?: ?- ?[0-9]{1,2})?) ([a-z]{3,})\b"
 _BROKEN_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ t][0-9:.]+z?\z"
 _YEAR_FIRST = r"\A([0-9]{4})[/.]([0-9]{1,2})[/.]([0-9]{1,2})\z"
@@ -91,10 +93,11 @@ def _rewritten(rejected: DataFrame) -> DataFrame:
 
 
 def _with_full_month_names(text: str) -> str:
-    text = replaced(text, r"(?<=[a-z]{3})\.?(?=[0-9])", " ")
-    for month in MONTHS:
-        text = replaced(text, rf"\b(?:{month[:4]}|{month[:3]})\b\.?", month)
-    return text
+    spaced = replaced(text, r"(?<=[a-z]{3})\.?(?=[0-9])", " ")
+    words = f"split({replaced(spaced, _DOT_AFTER_WORD)}, {literal(_WORD_BOUNDARY)})"
+    full_names = {month[:length]: month for month in MONTHS for length in (3, 4)}
+    entries = ", ".join(f"'{short}', '{month}'" for short, month in full_names.items())
+    return f"array_join(transform({words}, word -> coalesce(map({entries})[word], word)), '')"
 
 
 def _across_calendar_ends(dated: DataFrame) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.functions.measures import labels, named, sums
 from fieldtoll.functions.numbers import share
 from fieldtoll.functions.text import label, trimmed
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.operators.columns import derive
+from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.operators.intervals import join_as_of
 from fieldtoll.operators.ranking import last_per_key, with_predecessor
 from fieldtoll.operators.registry import (
+    check_registry_files,
     editions,
     farmer_count,
     is_municipality_row,
-    check_registry_files,
     registry_rows,
 )
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS, START
@@ -25,31 +26,31 @@ _FIRST_DATA_ROW = 2
 
 
 def subtotal_check(sheets: DataFrame) -> DataFrame:
-    """Compare each municipality's stated farmers with the sum of the village rows below it."""
+    """Compare each municipality's stated farmers with the sum of the village rows below it.
+
+    A sheet arrives as one array, so it is cut into sections where it is, without a shuffle.
+    """
     has_content = " OR ".join(f"entry.{cell} != ''" for cell in REGISTRY_SHEET_HEADERS)
-    heading = f"""struct(
-        index + {_FIRST_DATA_ROW} AS sheet_row, {trimmed("entry.place_name")} AS municipality)"""
-    downwards = Window.partitionBy("file_id").orderBy("index")
-    return (
-        sheets.selectExpr("file_id", "posexplode(sheet_rows) AS (index, entry)")
-        .where(f"({has_content}) AND {label('entry.place_name')} IS DISTINCT FROM 'GRAND TOTAL'")
-        .selectExpr(
-            "file_id",
-            "index",
-            f"if({is_municipality_row('entry')}, {heading}, NULL) AS heading",
-            f"{farmer_count('entry')} AS farmers",
-        )
-        .withColumn("under", F.last("heading", ignorenulls=True).over(downwards))
-        .where("under IS NOT NULL")
-        .groupBy("file_id", *named(sheet_row="under.sheet_row", municipality="under.municipality"))
-        .agg(
-            *named(
-                village_rows="count_if(heading IS NULL)",
-                stated_farmers="sum(if(heading IS NULL, 0, farmers))",
-                village_farmers="sum(if(heading IS NULL, farmers, 0))",
-            )
-        )
-        .selectExpr("*", "stated_farmers = village_farmers AS agrees")
+    read = f"""transform(sheet_rows, (entry, index) -> struct(
+        index + {_FIRST_DATA_ROW} AS sheet_row,
+        entry.place_name AS name,
+        {farmer_count("entry")} AS farmers,
+        {is_municipality_row("entry")} AS is_heading,
+        ({has_content}) AND {label("entry.place_name")} IS DISTINCT FROM 'GRAND TOTAL' AS used))"""
+    headings = "array_compact(transform(entries, (entry, at) -> if(entry.is_heading, at, NULL)))"
+    last = "coalesce(get(headings, number + 1), size(entries)) - 1"
+    sections = f"""transform(headings, (first, number) -> struct(
+        entries[first].sheet_row AS sheet_row,
+        {trimmed("entries[first].name")} AS municipality,
+        bigint({last} - first) AS village_rows,
+        entries[first].farmers AS stated_farmers,
+        aggregate(sequence(first, {last}), 0L,
+            (total, at) -> total + if(at = first, 0, entries[at].farmers)) AS village_farmers))"""
+    found = derive(
+        spread(sheets), {"entries": f"filter({read}, entry -> entry.used)"}, {"headings": headings}
+    )
+    return found.selectExpr("file_id", f"inline({sections})").selectExpr(
+        "*", "stated_farmers = village_farmers AS agrees"
     )
 
 

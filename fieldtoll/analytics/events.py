@@ -30,7 +30,7 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     edges = (
         hits.join(lookup_side(neighbours(boundaries)), "psgc_code")
         .join(next_door, [*DISASTER, "neighbour"])
-        .select("node", "other")
+        .select("node", "other", *DISASTER)
     )
     footprint = Window.partitionBy("component")
     return with_components(hits, "node", edges).select(
@@ -70,7 +70,9 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     seen_from_next_door = episodes.join(lookup_side(both_ways), "psgc_code").withColumn(
         "psgc_code", F.col("neighbour")
     )
-    edges = starts_within(seen_from_next_door, episodes, keys)
+    edges = starts_within(seen_from_next_door, episodes, keys).select(
+        "point", "period", "disaster_category", "month"
+    )
     members = with_components(days, "node", edges)
     events = members.groupBy("component").agg(
         F.min("node").alias("event_id"), F.sum("record_count").alias("event_records")

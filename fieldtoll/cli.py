@@ -16,6 +16,7 @@ from fieldtoll.plans import (
     dashboard,
     importing,
     maps,
+    modelling,
     quarantine,
     refresh,
     registry,
@@ -62,6 +63,10 @@ COMMANDS = {
     "store-for-merging": upkeep.store_for_merging,
     "remove-repeats": upkeep.remove_repeated_records,
     "backfill-codes": upkeep.backfill_place_codes,
+    "train-loss-model": modelling.train_loss_model,
+    "estimate-losses": modelling.store_loss_estimates,
+    "train-category-model": modelling.train_category_model,
+    "propose-categories": modelling.store_category_proposals,
     "stream-import": loading.stream_import_records,
     "stream-sanitize": loading.stream_sanitize_reports,
     "stream-registry": loading.stream_registry_refresh,

@@ -1,7 +1,6 @@
 """Expressions made of built-in Spark functions. None raises on bad input.
 
-`text`, `numbers` and `dates` take and return Spark SQL text, for use in `selectExpr`, `where` and
-`expr`. Every operation on a `Column` is a call into the JVM, and a cleaning step over twenty
-columns would need thousands of them; as text it needs one per column. `measures` holds the
-ready-made grouping keys and aggregates.
+Most take and return Spark SQL text, for use in `selectExpr`, `where` and `expr`. Every operation on
+a `Column` is a call into the JVM, and a cleaning step over twenty columns would need thousands of
+them; as text it needs one per column. `measures` holds ready-made grouping keys and aggregates.
 """

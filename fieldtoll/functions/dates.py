@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldtoll.functions.text import matches
+from fieldtoll.functions.text import literal, matches
 
 MONTHS = (
     "january",
@@ -40,6 +40,13 @@ def iso_date(text: str) -> str:
     return f"try_cast(if({matches(text, _ISO_DATE)}, substr({text}, 1, 10), NULL) AS date)"
 
 
+def written_date(text: str, other_format: str | None = None) -> str:
+    """`iso_date`, or else the day that `text` spells in Spark's datetime pattern `other_format`."""
+    if not other_format:
+        return iso_date(text)
+    return f"coalesce({iso_date(text)}, try_to_date({text}, {literal(other_format)}))"
+
+
 def months_touched(start: str, end: str) -> str:
     """The first days of the calendar months from that of `start` to that of `end`."""
     return f"sequence(trunc({start}, 'month'), trunc({end}, 'month'), INTERVAL 1 MONTH)"

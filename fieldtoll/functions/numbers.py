@@ -64,4 +64,5 @@ def plain_decimal(value: str) -> str:
     """A double in its shortest form without an exponent: `5.0`, `1.25`, `10000000.0`."""
     # The formatter pads the shortest digits with zeros, and no double needs more places.
     digits = f"trim(TRAILING '0' FROM format_string('%.340f', {value}))"
-    return replaced(digits, r"\.\z", ".0")
+    spelt_out = replaced(digits, r"\.\z", ".0")
+    return f"if(contains(string({value}), 'E'), {spelt_out}, string({value}))"

@@ -37,7 +37,9 @@ def replaced(text: str, pattern: str, replacement: str = "") -> str:
 
 def trimmed(text: str) -> str:
     """`text` without outer white space, including tabs, line breaks and no-break spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    # Searching all white space is several times slower than seeing that there is none.
+    tidy = f"least({text}, substr({text}, -1)) >= '!' AND length({text}) = octet_length({text})"
+    return f"if({tidy}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def single_spaced(text: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.errors import LayoutError
-from fieldtoll.functions.dates import iso_date
+from fieldtoll.functions.dates import written_date
 from fieldtoll.functions.numbers import finite, nearest_integer, to_number
 from fieldtoll.functions.text import literal
 
@@ -35,7 +35,8 @@ def settle(rows: DataFrame, *names: str) -> DataFrame:
     """
     listed = ", ".join(names)
     same_row = f"filter(array(struct({listed})), _ -> true)"
-    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline({same_row})")
+    settled = rows.selectExpr(f"* EXCEPT ({listed})", f"inline({same_row})")
+    return settled.selectExpr(*map(quoted, rows.columns))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -57,10 +58,12 @@ def finite_values(rows: DataFrame) -> DataFrame:
     return derive(rows, {name: finite(quoted(name)) for name in floats})
 
 
-def typed_from_text(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def typed_from_text(
+    rows: DataFrame, types: Mapping[str, str], date_format: str | None = None
+) -> DataFrame:
     """Read machine-written text columns as the dates and numbers that `types` names, or as null."""
     readers = {
-        "date": iso_date,
+        "date": lambda text: written_date(text, date_format),
         "double": to_number,
         "bigint": lambda text: nearest_integer(to_number(text)),
     }

@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and shape.
 
-The graph is contracted at random, as described by Bögeholz, Brand and Todor in "In-database
-connected component analysis" (ICDE 2020). Each pass is expected to remove a constant share of the
-nodes, so long chains take logarithmically many passes, and no pass adds edges.
+Each task first merges the nodes that its own edges connect, which leaves only the edges between
+tasks. While these are many, they are contracted at random as described by Bögeholz, Brand and Todor
+in "In-database connected component analysis" (ICDE 2020). Each such pass is expected to remove a
+constant share of the nodes, so long chains take logarithmically many passes, and none adds edges.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.operators.distribution import clustered, lookup_side
 from fieldtoll.workspace import materialize
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
@@ -35,20 +36,23 @@ def with_components(
 ) -> DataFrame:
     """Add `component`: a number shared by exactly the nodes that a chain of edges connects.
 
-    `node` names a bigint column, and `edges` has two such columns. The number is that of some
-    member. A node that is connected to no other gets its own, or with `connected_only` is left
-    out. Every pass is written to the shared folder.
+    `node` names a bigint column, and `edges` begins with two such columns. Its further columns, or
+    else the first, decide which edges start out in the same task; they affect only the speed. The
+    number is that of some member. A node that is connected to no other gets its own, or with
+    `connected_only` is left out. Every pass is written to the shared folder.
     """
-    edges = materialize(edges.toDF("low", "high").where("low != high"))
-    contractions = []
-    while edges.count() > edges_per_task:
+    one, other, *area = edges.columns
+    gathered = clustered(edges.where(F.col(one) != F.col(other)), area or [one])
+    local = _merge_within_tasks(gathered.select(one, other), edges_per_task)
+    contractions = [local.groupBy("member").agg(F.min("leader").alias("leader"))]
+    edges = _distinct_edges(star_edges(local, "leader", ["member"]))
+    while (remaining := edges.count()) > edges_per_task:
         leaders = materialize(_random_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        merged = _follow(_follow(edges, "low", leaders), "high", leaders).where("low != high")
-        edges = materialize(
-            merged.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
-        )
-    roots = materialize(edges.coalesce(1).mapInArrow(_finish, "member bigint, leader bigint"))
+        edges = _distinct_edges(_follow(_follow(edges, "low", leaders), "high", leaders))
+    if remaining:
+        contractions.append(_merge_within_tasks(edges.coalesce(1), edges_per_task))
+    roots = contractions.pop()
     for leaders in reversed(contractions):
         roots = materialize(_follow(leaders, "leader", roots))
     if connected_only:
@@ -85,12 +89,34 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph that fits in memory, by hooking roots under smaller ones and shortcutting."""
-    pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    members, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    proper = edges.toDF("one", "other").where("one != other")
+    ordered = proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    return materialize(ordered.distinct())
+
+
+def _merge_within_tasks(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """For each `member`, the least node that a task's edges connect it to, as its `leader`.
+
+    A task takes its edges in portions, so a member gets a row for each portion that it occurs in.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = []
+        for batch in batches:
+            portion.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+            if sum(map(len, portion)) > edges_at_once:
+                yield _leaders(np.concatenate(portion))
+                portion = []
+        if portion:
+            yield _leaders(np.concatenate(portion))
+
+    return materialize(edges.mapInArrow(merge, "member bigint, leader bigint"))
+
+
+def _leaders(pairs: np.ndarray) -> pa.RecordBatch:
+    """Label the components of some edges, by hooking roots under smaller ones and shortcutting."""
+    members, ends = np.unique(pairs.ravel(), return_inverse=True)
     ends, parent = ends.reshape(-1, 2), np.arange(len(members))
     while len(ends):
         np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
@@ -98,4 +124,4 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent = parent[parent]
         ends = parent[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"member": members, "leader": members[parent]})
+    return pa.record_batch({"member": members, "leader": members[parent]})

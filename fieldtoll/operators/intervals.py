@@ -48,15 +48,15 @@ def daily_changes(periods: DataFrame, keys: Sequence[str], amounts: Sequence[str
 def starts_within(points: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each of `points` with the `periods` of the same key during which it starts.
 
-    Both have `node`, the result has `point` and `period`. A key's periods must not overlap one
-    another, so that a month holds at most 31 of them.
+    Both have `node`. The result has these as `point` and `period`, with the keys and the `month`.
+    A key's periods must not overlap one another, so that a month holds at most 31 of them.
     """
     starts = points.select(*keys, *named(month=f"trunc({START}, 'month')", day=START, point="node"))
     months = periods.selectExpr("*", f"explode({months_touched(START, END)}) AS month")
     return (
         starts.join(months, [*keys, "month"])
         .where(f"day BETWEEN {START} AND {END}")
-        .selectExpr("point", "node AS period")
+        .selectExpr("point", "node AS period", *keys, "month")
     )
 
 

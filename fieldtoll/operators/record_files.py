@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fieldtoll.errors import LayoutError
+from fieldtoll.functions.csv_text import fields
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import is_filled, label, literal, literal_array, trimmed
 from fieldtoll.operators.columns import derive, fill_empty_fields, typed_from_text
@@ -22,8 +23,8 @@ from fieldtoll.schemas import (
     RECORD_TYPES,
     START,
 )
-from fieldtoll.sources.csv_files import csv_records, fields, header_is, missing_from_header
-from fieldtoll.sources.ledger import IGNORED, IS_LOADED, LOADED
+from fieldtoll.sources.csv_files import csv_records, header_is, missing_from_header
+from fieldtoll.sources.ledger import IGNORED, IS_LOADED, LOADED, VERDICT_COLUMNS
 
 STRICT_SUFFIXES = (".csv",)
 LENIENT_SUFFIXES = (".csv", ".CSV")
@@ -63,11 +64,16 @@ def check_files(
         {"status": status},
         {
             "missing_columns": f"if(status = 'missing_columns', array_join({missing}, ','), NULL)",
-            "rows_loaded": f"if({IS_LOADED}, size(records), 0L)",
+            "rows_loaded": f"if({IS_LOADED}, record_count, 0L)",
         },
     )
 
 
+def verdicts(checked: DataFrame) -> DataFrame:
+    """One row per checked file, however many pieces it was read in."""
+    return checked.where("piece = 0").select(*VERDICT_COLUMNS)
+
+
 def first_header(checked: DataFrame) -> list[str] | None:
     """The header of the loaded file that arrived first, or None if no file is loaded."""
     first = checked.where(IS_LOADED).orderBy("arrived_at", "file_id").select("header").first()
@@ -98,10 +104,14 @@ def column_names(headers: Iterable[str], existing: Sequence[str] = ()) -> dict[s
 
 
 def typed_records(
-    checked: DataFrame, columns: Mapping[str, str], carry: Sequence[str] = ("file_id",)
+    checked: DataFrame,
+    columns: Mapping[str, str],
+    date_format: str | None = None,
+    carry: Sequence[str] = ("file_id",),
 ) -> DataFrame:
     """The rows of the loaded files. Places and codes are tidied; unknown columns stay text."""
-    records = typed_from_text(csv_records(checked.where(IS_LOADED), columns, carry), RECORD_TYPES)
+    text = csv_records(checked.where(IS_LOADED), columns, carry)
+    records = typed_from_text(text, RECORD_TYPES, date_format)
     tidied = {**{name: label(name) for name in PLACE}, "psgc_code": trimmed("psgc_code")}
     return derive(records, {name: value for name, value in tidied.items() if name in columns})
 
@@ -118,20 +128,21 @@ def column_drift(files: DataFrame) -> DataFrame:
     """
     filled = f"""aggregate(records, array_repeat(0, size(header)), (counts, record) ->
         zip_with(counts, {fields("record")}, (count, cell) -> count + int({is_filled("cell")})))"""
+    counted = named(day="date(arrived_at)", present="size(records)", filled=filled)
     is_record_column = f"array_contains({literal_array(RECORD_COLUMNS)}, column_name)"
     return (
         check_files(files, required=(), suffixes=LENIENT_SUFFIXES)
         .where(IS_LOADED)
-        .selectExpr("header", "date(arrived_at) AS day", "rows_loaded", f"{filled} AS filled")
+        .select("header", "piece", *counted)
         .selectExpr("*", "explode(array_distinct(header)) AS column_name")
         .groupBy("column_name")
         .agg(
             *named(
                 is_record_column=is_record_column,
-                file_count="count(*)",
+                file_count="count_if(piece = 0)",
                 first_seen="min(day)",
                 last_seen="max(day)",
-                row_count="sum(rows_loaded)",
+                row_count="sum(present)",
                 filled_count="sum(element_at(filled, int(array_position(header, column_name))))",
             )
         )

@@ -46,12 +46,16 @@ def latest_versions(incoming: DataFrame) -> DataFrame:
 
 
 def with_replaced_counts(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to `latest_versions` the number of stored records that each replaces."""
+    """Add to `latest_versions` the number of stored records that each replaces.
+
+    Counting comes first, so a much-repeated report is one row in the join. If the versions are few
+    enough to be broadcast, the optimizer swaps the two steps.
+    """
     counts = (
         stored.select(*named(report_key=report_key()))
-        .join(lookup_side(versions.select("report_key")), "report_key", "left_semi")
         .groupBy("report_key")
         .agg(*named(replaced_records="count(*)"))
+        .join(lookup_side(versions.select("report_key")), "report_key", "left_semi")
     )
     return versions.join(counts, "report_key", "left").fillna(0, ["replaced_records"])
 

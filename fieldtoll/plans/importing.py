@@ -1,7 +1,8 @@
 """Load an inbox of CSV files into the loss table.
 
 Every file is checked before the table is touched, and the table's ledger makes sure that no file
-loads twice, even after a run that stopped halfway.
+loads twice, even after a run that stopped halfway. Dates are read as `yyyy-MM-dd`. For files that a
+spreadsheet has saved with other dates, `date_format` adds a Spark pattern such as `M/d/yyyy`.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from fieldtoll.operators.record_files import (
     LENIENT_SUFFIXES,
     STRICT_REQUIRED,
     all_headers,
+    check_files,
     column_names,
     first_header,
-    check_files,
     typed_records,
+    verdicts,
     with_lenient_defaults,
 )
 from fieldtoll.operators.upkeep import latest_versions, merge_versions, with_replaced_counts
@@ -55,16 +57,24 @@ class MergeReport:
     inserted: int
 
 
-def import_records(spark: SparkSession, inbox: str, table: str, mode: str = "append") -> LoadReport:
+def import_records(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    mode: str = "append",
+    date_format: str | None = None,
+) -> LoadReport:
     """Import the new `*.csv` files whose columns are exactly the table's, in any order.
 
     `append` creates an absent table with the 19 record columns. `overwrite` replaces rows and
     schema: the first usable file sets the columns, and without one the table stays as it is.
     """
-    return import_files(read_inbox(spark, inbox), table, mode)
+    return import_files(read_inbox(spark, inbox), table, mode, date_format)
 
 
-def import_files(files: DataFrame, table: str, mode: str = "append") -> LoadReport:
+def import_files(
+    files: DataFrame, table: str, mode: str = "append", date_format: str | None = None
+) -> LoadReport:
     """`import_records` for files that are already a DataFrame, such as a batch of a stream."""
     spark = files.sparkSession
     ledger = Ledger(spark, table)
@@ -74,12 +84,16 @@ def import_files(files: DataFrame, table: str, mode: str = "append") -> LoadRepo
     else:
         header = _data_columns(read_table_if_present(spark, table))
     checked, columns = check_files(split, STRICT_REQUIRED, header), column_names(header)
-    records = typed_records(checked, columns).drop("absent")
+    records = typed_records(checked, columns, date_format).drop("absent")
     return _store(ledger, checked, records, table, mode)
 
 
 def import_records_lenient(
-    spark: SparkSession, inbox: str, table: str, mode: str = "append"
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    mode: str = "append",
+    date_format: str | None = None,
 ) -> LoadReport:
     """Import every new CSV file that has both date columns, whatever else it has or lacks.
 
@@ -90,11 +104,13 @@ def import_records_lenient(
     checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
     stored = None if _overwrites(mode) else read_table_if_present(spark, table)
     columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], _data_columns(stored))
-    records = with_lenient_defaults(typed_records(checked, columns)).drop("absent")
+    records = with_lenient_defaults(typed_records(checked, columns, date_format)).drop("absent")
     return _store(ledger, checked, records, table, mode)
 
 
-def merge_records(spark: SparkSession, inbox: str, table: str) -> MergeReport:
+def merge_records(
+    spark: SparkSession, inbox: str, table: str, date_format: str | None = None
+) -> MergeReport:
     """Import like `import_records`, but let a report that is sent again replace the stored one.
 
     A table partitioned by `start_year` has only the years of the incoming reports rewritten.
@@ -105,9 +121,9 @@ def merge_records(spark: SparkSession, inbox: str, table: str) -> MergeReport:
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
     checked = check_files(split, STRICT_REQUIRED, header)
     carried = ["file_id", "arrived_at"]
-    incoming = typed_records(checked, column_names(header), carried).drop("absent")
+    incoming = typed_records(checked, column_names(header), date_format, carried).drop("absent")
     updated = inserted = 0
-    with ledger.run(checked) as report:
+    with ledger.run(verdicts(checked)) as report:
         if report.rows_loaded:
             versions = materialize(_additions(latest_versions(incoming), stored, ledger, report))
             updated, inserted = _merge(stored, versions, table)
@@ -129,7 +145,7 @@ def _store(
     ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str
 ) -> LoadReport:
     stored = read_table_if_present(records.sparkSession, table)
-    with ledger.run(checked) as report:
+    with ledger.run(verdicts(checked)) as report:
         if stored is None or (_overwrites(mode) and report.loaded):
             replace_table(stamp_records(records), table)
         elif report.loaded:

@@ -15,6 +15,7 @@ from fieldtoll.operators.quarantine import (
     reason_counts,
     releasable_rows,
 )
+from fieldtoll.operators.record_files import verdicts
 from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS, RECORD_TYPES
 from fieldtoll.sources.exports import write_csv
 from fieldtoll.sources.inbox import read_inbox
@@ -49,7 +50,7 @@ def load_quarantine(spark: SparkSession, inbox: str, table: str) -> QuarantineRe
     """
     ledger = Ledger(spark, table)
     checked = check_error_files(ledger.unconsumed(read_inbox(spark, inbox)))
-    with ledger.run(checked) as report:
+    with ledger.run(verdicts(checked)) as report:
         if report.loaded or not is_present(spark, table):
             replace_table(quarantine_rows(checked), table)
     reasons = f"{table.rstrip('/')}_reasons"

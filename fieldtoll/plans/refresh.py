@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtoll.errors import ReconciliationError
 from fieldtoll.operators.distribution import spread
 from fieldtoll.operators.quarantine import as_quarantined
-from fieldtoll.operators.registry import editions, check_registry_files, registry_rows
+from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
 from fieldtoll.operators.sanitizer import (
     HAS_CELLS,
     IS_CLEAN,

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.operators.places import normalize_places
 from fieldtoll.operators.ranking import last_per_key
-from fieldtoll.operators.registry import editions, check_registry_files, registry_rows
+from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
+from fieldtoll.sources.lookups import read_aliases
 from fieldtoll.sources.storage import is_present
 from fieldtoll.sources.tables import (
     append_table,
@@ -24,16 +26,22 @@ PARTITION = "province"
 _ARRIVAL_ORDER = ("arrived_at", "file_id")
 
 
-def load_registry(spark: SparkSession, inbox: str, table: str, mode: str = "append") -> LoadReport:
+def load_registry(
+    spark: SparkSession, inbox: str, table: str, mode: str = "append", aliases: str | None = None
+) -> LoadReport:
     """Store the municipality rows of the new workbooks.
 
     `append` adds them all. `overwrite` makes them the whole table. `dynamic_overwrite` lets each
     province's newest file replace that province alone. A run that finds no rows removes none.
+    Municipalities keep their spelling unless a list of `aliases` is given.
     """
-    return load_registry_files(read_inbox(spark, inbox), table, mode)
+    names = read_aliases(spark, aliases) if aliases else None
+    return load_registry_files(read_inbox(spark, inbox), table, mode, names)
 
 
-def load_registry_files(files: DataFrame, table: str, mode: str) -> LoadReport:
+def load_registry_files(
+    files: DataFrame, table: str, mode: str, aliases: DataFrame | None = None
+) -> LoadReport:
     """`load_registry` for files that are already a DataFrame, such as a batch of a stream."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}.")
@@ -44,16 +52,21 @@ def load_registry_files(files: DataFrame, table: str, mode: str) -> LoadReport:
         if report.loaded or not is_present(spark, table):
             incoming = editions(checked)
             if mode == "append":
-                rows = ledger.not_yet_stored(registry_rows(incoming), report)
+                rows = ledger.not_yet_stored(_rows(incoming, aliases), report)
                 append_table(rows, table, [PARTITION])
             elif mode == "overwrite":
-                replace_table(registry_rows(incoming), table, [PARTITION])
+                replace_table(_rows(incoming, aliases), table, [PARTITION])
             else:
                 newest = _newest(incoming, read_table_if_present(spark, table))
-                replace_partitions(registry_rows(newest), table, PARTITION)
+                replace_partitions(_rows(newest, aliases), table, PARTITION)
     return report
 
 
+def _rows(incoming: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    rows = registry_rows(incoming)
+    return rows if aliases is None else normalize_places(rows, aliases)
+
+
 def _newest(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Each province's last edition, unless the table already holds one that arrived later."""
     newest = last_per_key(incoming, [PARTITION], _ARRIVAL_ORDER)

@@ -81,8 +81,9 @@ def sanitize_workbooks(
     """Sanitize a folder of XLSX workbooks into CSV files in `output/clean` and `output/rejects`."""
     rows = spread(read_loss_workbooks(spark, inbox, sheet_name))
     codes = read_code_lookup_if_usable(spark, lookup)
-    sanitized = without_absent_measures(sanitize(rows, codes, read_aliases(spark, aliases)))
-    return _write_split(sanitized.select("file_id", *SANITIZED_COLUMNS), output)
+    sanitized = sanitize(rows, codes, read_aliases(spark, aliases))
+    stored = materialize(sanitized.select("file_id", "absent", *SANITIZED_COLUMNS))
+    return _write_split(without_absent_measures(stored).drop("absent"), output)
 
 
 def sanitize_table(
@@ -92,11 +93,10 @@ def sanitize_table(
     rows = spread(read_table(spark, table).where(HAS_CELLS))
     codes = read_code_lookup_if_usable(spark, lookup)
     sanitized = sanitize(rows, codes, read_aliases(spark, aliases))
-    return _write_split(sanitized.select("row_id", *SANITIZED_COLUMNS), output)
+    return _write_split(materialize(sanitized.select("row_id", *SANITIZED_COLUMNS)), output)
 
 
-def _write_split(sanitized: DataFrame, output: str) -> SanitizeReport:
-    rows = materialize(sanitized)
+def _write_split(rows: DataFrame, output: str) -> SanitizeReport:
     write_csv(rows.where(IS_CLEAN).select(*RECORD_COLUMNS), f"{output}/{CLEAN_FOLDER}")
     write_csv(rows.where(IS_REJECTED).select(*REJECT_COLUMNS), f"{output}/{REJECTS_FOLDER}")
     counts = rows.agg(*outcome_counts()).first().asDict()

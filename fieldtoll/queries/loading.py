@@ -26,7 +26,6 @@ from fieldtoll.schemas import (
     START,
 )
 from fieldtoll.sources.csv_files import split_csv
-from fieldtoll.sources.ledger import VERDICT_COLUMNS
 from fieldtoll.sources.tables import read_table
 
 
@@ -75,7 +74,7 @@ def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the strict import would take each file of the record inbox, and why not."""
     files = split_csv(Dataset(spark, data_dir).inbox("record_files"))
     checked = record_files.check_files(files, record_files.STRICT_REQUIRED, RECORD_COLUMNS)
-    return checked.select(*VERDICT_COLUMNS)
+    return record_files.verdicts(checked)
 
 
 def inbox_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:

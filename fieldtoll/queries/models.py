@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.models import hazard_profiles
-from fieldtoll.models.category_classifier import train_category_classifier
 from fieldtoll.models.damage_curves import damage_curves
 from fieldtoll.models.forecast import forecast_quarters
-from fieldtoll.models.loss_estimator import train_loss_estimator
-from fieldtoll.operators.distribution import spread
+from fieldtoll.plans.modelling import train_category_model, train_loss_model
 from fieldtoll.queries.dataset import Dataset
 
 
 def estimate_missing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's loss as estimated from its physical damage."""
     data = Dataset(spark, data_dir)
-    return train_loss_estimator(spread(data.records()), data.output("loss_model")).rows
+    return train_loss_model(spark, data.path("disasters"), data.output("loss_model")).rows
 
 
 def fill_disaster_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's most likely disaster category."""
     data = Dataset(spark, data_dir)
-    return train_category_classifier(data.records(), data.output("category_model")).rows
+    return train_category_model(spark, data.path("disasters"), data.output("category_model")).rows
 
 
 def fit_damage_curves(spark: SparkSession, data_dir: str) -> DataFrame:

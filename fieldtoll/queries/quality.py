@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldtoll.analytics import audits, editions, spellings
+from fieldtoll.analytics import audits, consistency, editions, spellings
 from fieldtoll.analytics.date_recovery import recover_dates
 from fieldtoll.analytics.retyped import match_retyped
 from fieldtoll.operators.places import current_municipalities
 from fieldtoll.queries.dataset import Dataset
 
+INBOXES = ("loss_workbooks", "record_files", "error_files", "registry_workbooks")
+
 
 def overlapping_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that may count the same damage twice."""
@@ -32,6 +37,39 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_sample(Dataset(spark, data_dir).records())
 
 
+def revalidate_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records that break the validation rules, which imports do not apply."""
+    return consistency.revalidate(Dataset(spark, data_dir).records())
+
+
+def superseded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records that a later version of the same report should have replaced."""
+    return consistency.superseded_records(Dataset(spark, data_dir).records())
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in each `inbox` that repeat an earlier one, and would double its rows."""
+    data = Dataset(spark, data_dir)
+    found = [
+        consistency.resent_files(data.inbox(name)).select(F.lit(name).alias("inbox"), "*")
+        for name in INBOXES
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def wrong_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records whose code is not that of their place on the map, with the right one."""
+    data = Dataset(spark, data_dir)
+    return consistency.wrong_codes(data.records(), data.boundaries(), data.table("place_aliases"))
+
+
+def code_lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places on which the code lookup and the boundaries disagree, and the raw rows affected."""
+    data = Dataset(spark, data_dir)
+    rows, aliases = data.table("loss_rows"), data.table("place_aliases")
+    return consistency.lookup_drift(data.table("code_lookup"), data.boundaries(), rows, aliases)
+
+
 def match_retyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that describe the same damage as another."""
     data = Dataset(spark, data_dir)

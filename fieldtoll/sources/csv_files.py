@@ -2,67 +2,58 @@
 
 Spark's CSV reader binds all files of a scan to one header by position, and cannot refuse a file
 as a whole. Here each file is split by built-in expressions instead, so that one scan reads any mix
-of layouts without a shuffle and without Python.
+of layouts without a shuffle and without Python. Only a file too large for one task is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from fieldtoll.functions.text import literal, literal_array, matches, replaced
+from fieldtoll.functions.csv_text import field_count, fields, quotes_close, records_in
+from fieldtoll.functions.text import literal_array
 from fieldtoll.operators.columns import derive, settle
+from fieldtoll.operators.distribution import lookup_side, spread
+from fieldtoll.sources.csv_pieces import cut_between_records
+from fieldtoll.sources.inbox import CONTENT_TEXT, FILE_COLUMNS, file_size
+from fieldtoll.workspace import materialize
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# A file is cut if it is more than one core's share of the inbox, within these bounds in bytes.
+WHOLE_FILE_BOUNDS = (8 * 2**20, 128 * 2**20)
 
-# A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
-# stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\r\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-
-
-def content_text() -> str:
-    """SQL for an inbox file's `content` as text, without a leading byte order mark."""
-    text = "string(content)"
-    return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
+_FINDINGS = ("header", "well_formed", "record_count", "records", "first_row")
 
 
 def split_csv(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by `header`, `records` and `well_formed`.
+    """Each inbox file's `header` and the text of its `records`; empty lines are none.
 
-    `records` holds the text of each record below the header; empty lines are none. `header` is
-    null for an empty file. A file is well formed if it is UTF-8, its quotes close and no record
-    has more fields than the header.
+    A large file has several rows, numbered from 0 in `piece`, whose records count on from
+    `first_row`. `header`, `record_count` and `well_formed` are always those of the whole file.
+    `header` is null for an empty file. A file is well formed if it is UTF-8, its quotes close and
+    no record has more fields than the header.
     """
-    # An open quote swallows the rest of the file, so only the last record can have one.
-    quotes_close = matches("try_element_at(lines, -1)", _CLOSED_RECORD)
-    too_wide = f"""octet_length(line) - octet_length(replace(line, ',')) >= size(header)
-        AND size({_quoted_fields("line")}) > size(header)"""
+    size = file_size(files)
+    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+    low, high = WHOLE_FILE_BOUNDS
+    limit = min(max(total // files.sparkSession.sparkContext.defaultParallelism, low), high)
+    if largest <= limit:
+        pieces = _read_whole(files)
+    else:
+        small, large = files.where(size <= limit), files.where(size > limit)
+        pieces = _read_whole(small).unionByName(_read_in_pieces(large))
     split = derive(
-        files,
-        {"lines": f"regexp_extract_all({content_text()}, {literal(_RECORD)}, 0)"},
-        {"header": fields("get(lines, 0)")},
+        pieces,
+        {"header": fields("first_line")},
         {
-            "records": "slice(lines, 2, size(lines))",
-            "well_formed": f"""is_valid_utf8(string(content)) AND {quotes_close}
-                AND NOT exists(lines, line -> {too_wide})""",
+            "well_formed": "intact AND width <= size(header)",
+            "record_count": "greatest(line_count - 1, 0)",
+            "records": "slice(lines, if(lines_before = 0, 2, 1), size(lines))",
+            "first_row": "greatest(lines_before, 1)",
         },
     )
-    return settle(split.drop("content", "lines"), "header", "records", "well_formed")
-
-
-def fields(record: str) -> str:
-    """SQL for the text of one record as an array of its unquoted fields."""
-    inside = f"""replace(regexp_extract(field, {literal(_QUOTED_PART)}, 1), '""', '"')"""
-    after_quotes = replaced("field", _QUOTED_PART)
-    unquoted = f"""if(startswith(field, '"'), concat({inside}, {after_quotes}), field)"""
-    with_quotes = f"transform({_quoted_fields(record)}, field -> {unquoted})"
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+    return settle(split.select(*FILE_COLUMNS, "piece", *_FINDINGS), *_FINDINGS)
 
 
 def missing_from_header(names: Sequence[str]) -> str:
@@ -88,15 +79,56 @@ def csv_records(
     positions = f"transform({literal_array(headers)}, name -> {position})"
     bound = "transform(positions, at -> if(get(fields, at) = '', NULL, get(fields, at)))"
     cells = [f"get(cells, {index})" for index in range(len(headers))]
+    layout = ("positions", "absent", "first_row")
     return (
         derive(files, {"positions": positions, "absent": missing_from_header(headers)})
-        .selectExpr(*carry, "positions", "absent", "posexplode(records) AS (index, record)")
+        .selectExpr(*carry, *layout, "posexplode(records) AS (index, record)")
         .selectExpr("*", f"{fields('record')} AS fields")
         .selectExpr("*", f"{bound} AS cells")
-        .selectExpr(*carry, "index + 1L", "absent", *cells)
+        .selectExpr(*carry, "first_row + index", "absent", *cells)
         .toDF(*carry, "row_no", "absent", *columns)
     )
 
 
-def _quoted_fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
+def _read_whole(files: DataFrame) -> DataFrame:
+    texts = spread(files).selectExpr(
+        *FILE_COLUMNS,
+        "0L AS piece",
+        f"{CONTENT_TEXT} AS text",
+        "is_valid_utf8(string(content)) AS is_utf8",
+    )
+    alone = {"first_line": "get(lines, 0)", "lines_before": "0L", "line_count": "size(lines) + 0L"}
+    return derive(_with_lines(texts), alone)
+
+
+def _read_in_pieces(files: DataFrame) -> DataFrame:
+    """Like `_read_whole`. A large file that is not named as CSV is not read, and seems empty."""
+    named_as_csv = files.where(F.lower("file_name").endswith(".csv"))
+    pieces = materialize(_with_lines(cut_between_records(named_as_csv)))
+    in_order = Window.partitionBy("file_id").orderBy("piece")
+    in_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = pieces.selectExpr("* EXCEPT (lines)", "size(lines) AS own_count", "get(lines, 0) AS top")
+    across = own.select(
+        "file_id",
+        "piece",
+        F.every("intact").over(in_file).alias("intact"),
+        F.max("width").over(in_file).alias("width"),
+        F.first("top", ignorenulls=True).over(in_file).alias("first_line"),
+        (F.sum("own_count").over(in_order) - F.col("own_count")).alias("lines_before"),
+        F.sum("own_count").over(in_file).alias("line_count"),
+    )
+    read = spread(pieces.drop("intact", "width")).join(lookup_side(across), ["file_id", "piece"])
+    listed = materialize(files.select(*FILE_COLUMNS))
+    unread = listed.join(pieces, "file_id", "left_anti").withColumn("piece", F.expr("0L"))
+    return read.join(lookup_side(listed), "file_id").unionByName(unread, allowMissingColumns=True)
+
+
+def _with_lines(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `lines`, their greatest `width` and whether it is `intact`."""
+    # An open quote swallows the rest of the text, so only the last record can have one.
+    closed = quotes_close("coalesce(try_element_at(lines, -1), '')")
+    width = f"array_max(transform(lines, line -> {field_count('line')}))"
+    found = derive(
+        texts, {"lines": records_in("text")}, {"intact": f"is_utf8 AND {closed}", "width": width}
+    )
+    return found.drop("text", "is_utf8")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.operators.columns import finite_values, quoted
-from fieldtoll.sources.csv_files import BYTE_ORDER_MARK
+from fieldtoll.sources.inbox import BYTE_ORDER_MARK
 from fieldtoll.sources.storage import StoragePath, replacing, require
 from fieldtoll.workspace import checkpoint
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from fieldtoll.errors import LayoutError
 from fieldtoll.operators.columns import finite_values, require_columns
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.reporting import warn_about
-from fieldtoll.sources.csv_files import content_text
 from fieldtoll.sources.exports import BYTES_PER_DOCUMENT, json_object, write_document
-from fieldtoll.sources.inbox import is_packed, read_inbox
+from fieldtoll.sources.inbox import CONTENT_TEXT, is_packed, read_inbox
 from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -46,10 +45,11 @@ def explode_features(files: DataFrame) -> DataFrame:
     A file without features keeps one row with a null number; `readable` tells whether it is JSON.
     """
     # The member after the content is only reached if the content is exactly one JSON value.
-    wrapped = F.concat(F.lit('{"document":'), F.expr(content_text()), F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"document":'), F.expr(CONTENT_TEXT), F.lit(',"complete":true}'))
     schema = "document struct<features: array<variant>>, complete boolean"
     return (
-        files.withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+        spread(files)
+        .withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
         .selectExpr(
             "file_id",
             "file_name",

@@ -7,16 +7,27 @@ packs many small files into few large ones. Both give `file_id`, `file_name`, `a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import spread
-from fieldtoll.sources.storage import require
+from fieldtoll.sources.storage import exact_pattern, require
 from fieldtoll.sources.tables import read_table
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
+
+# A file's `content` as text, without a leading byte order mark.
+CONTENT_TEXT = f"""if(startswith(string(content), '{BYTE_ORDER_MARK}'),
+    string(substr(binary(content), {len(BYTE_ORDER_MARK.encode()) + 1})), string(content))"""
+
+# A loose file is identified by its name, time and size, so a new file under an old name is new. As
+# these come from the listing, a filter on `file_id` skips files without opening them.
+_FILE_ID = "xxhash64(_metadata.file_name, _metadata.file_modification_time, _metadata.file_size)"
+
 
 def is_packed(path: str) -> bool:
     """Whether `path` names a Parquet table rather than loose files."""
@@ -24,34 +35,57 @@ def is_packed(path: str) -> bool:
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, a packed table or a single file, spread over the cluster."""
+    """The files of a folder, a packed table or a single file."""
     if is_packed(path):
-        return spread(read_table(spark, path))
+        return read_table(spark, path)
     require(spark, path)
-    scan = spark.read.format("binaryFile").load(path)
-    files = as_deliveries(scan)
-    return files.unionByName(_zero_byte_files(scan, files), allowMissingColumns=True)
+    return read_loose_files(spark, [path])
 
 
-def as_deliveries(scan: DataFrame) -> DataFrame:
-    """Inbox rows from a `binaryFile` scan.
-
-    A file is identified by its name, time and size, so a new file under an old name is new. As
-    these come from the listing, a filter on `file_id` skips files without opening them.
-    """
-    identity = "_metadata.file_name, _metadata.file_modification_time, _metadata.file_size"
-    return scan.selectExpr(
-        f"xxhash64({identity}) AS file_id",
+def read_loose_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Inbox rows for the files at `paths`, with each one's `stored_at` and `stored_bytes`."""
+    scan = spark.read.format("binaryFile").load([exact_pattern(path) for path in paths])
+    files = scan.selectExpr(
+        f"{_FILE_ID} AS file_id",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
+        "path AS stored_at",
+        "length AS stored_bytes",
         "content",
     )
+    return files.unionByName(_zero_byte_files(scan, files), allowMissingColumns=True)
+
+
+def file_size(files: DataFrame) -> Column:
+    """The size of an inbox file in bytes. Loose files are not opened for it."""
+    return F.col("stored_bytes") if "stored_bytes" in files.columns else F.octet_length("content")
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """The `text` between the line feeds of inbox files, in the order of `offset` and `position`.
+
+    Loose files are read in parallel ranges and may have any size. `is_utf8` is false on at least
+    one line of a file that is not validly encoded.
+    """
+    if "stored_at" not in files.columns:
+        flagged = files.selectExpr("*", "is_valid_utf8(string(content)) AS is_utf8")
+        lines = f"posexplode(split({CONTENT_TEXT}, '\\n')) AS (position, text)"
+        return flagged.selectExpr("file_id", "0L AS offset", lines, "is_utf8")
+    # These are some of the paths that the scan has already listed, so they fit in memory.
+    paths = [exact_pattern(path) for (path,) in files.select("stored_at").collect()]
+    return files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+        f"{_FILE_ID} AS file_id",
+        "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+        "is_valid_utf8(value) AS is_utf8",
+    )
 
 
 def _zero_byte_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     """The files that Spark lists but never scans. They have to be reported like any other."""
     names = pa.array([unquote(uri.rsplit("/", 1)[-1]) for uri in scan.inputFiles()], pa.string())
     listed = scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-    return listed.join(files, "file_name", "left_anti").select(
-        F.xxhash64("file_name").alias("file_id"), "file_name", F.lit(b"").alias("content")
+    return listed.join(files, "file_name", "left_anti").selectExpr(
+        "xxhash64(file_name) AS file_id", "file_name", "0L AS stored_bytes", "X'' AS content"
     )

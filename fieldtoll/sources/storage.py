@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -87,6 +88,11 @@ class StoragePath:
             stream.close()
 
 
+def exact_pattern(path: str) -> str:
+    """`path` for a Spark reader, which would take brackets and stars in it for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _version(output: StoragePath, stamp: str, state: str) -> StoragePath:
     return output.parent / f"_{output.name}.{stamp}.{state}"
 

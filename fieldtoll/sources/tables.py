@@ -11,6 +11,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.errors import LayoutError, ReconciliationError
@@ -93,14 +94,32 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     if stored is None:
         replace_table(rows, path, [column])
     elif partition_columns(spark, path) == [column]:
-        writer = _writer(_fit_into(rows, path, [column]), [column])
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        _overwrite_partitions(_writer(_fit_into(rows, path, [column]), [column]), path)
     else:
         incoming = rows.select(rows[column].alias("incoming")).distinct()
         others = stored.join(incoming, stored[column].eqNullSafe(incoming["incoming"]), "left_anti")
         replace_table(others.unionByName(rows, allowMissingColumns=True), path, [column])
 
 
+def put_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
+    """Store `rows` as the partition `column = value`, in place of any that is there already.
+
+    Every task writes its own rows, so nothing is shuffled.
+    """
+    spark = rows.sparkSession
+    numbered = rows.withColumn(column, F.lit(value).cast("bigint"))
+    if not is_present(spark, path):
+        with replacing(spark, path) as draft:
+            _write_layout(draft, numbered.schema, [column])
+    elif partition_columns(spark, path) != [column]:
+        raise LayoutError(f"{path} is not partitioned by {column}.")
+    _overwrite_partitions(_fit_into(numbered, path, [column]).write.partitionBy(column), path)
+
+
+def _overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if not partition_by:
         return rows.write

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldtoll.functions.text import WHITE_SPACE
+from fieldtoll.operators.distribution import spread
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,7 +81,7 @@ def scan_workbooks(
                 found = pa.RecordBatch.from_pylist([sheet], arrow_schema)
                 yield pa.record_batch(file.columns + found.columns, carried + arrow_schema.names)
 
-    return files.mapInArrow(decode, StructType([*files.select(carried).schema, *decoded]))
+    return spread(files).mapInArrow(decode, StructType([*files.select(carried).schema, *decoded]))
 
 
 def _read_sheet(

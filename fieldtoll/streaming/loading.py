@@ -28,7 +28,7 @@ from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
     for_each_batch,
-    stream_inbox,
+    for_each_delivery,
     stream_table,
     write_batch,
 )
@@ -39,8 +39,7 @@ def stream_import_records(
     spark: SparkSession, inbox: str, table: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Run the strict import on each batch of new files. Verdicts go to the table's ledger."""
-    files = stream_inbox(spark, inbox, pace)
-    return for_each_batch(files, lambda batch, _: import_files(spread(batch), table), table, pace)
+    return for_each_delivery(spark, inbox, lambda files, _: import_files(files, table), table, pace)
 
 
 def stream_registry_refresh(
@@ -48,10 +47,10 @@ def stream_registry_refresh(
 ) -> StreamingQuery:
     """Let each arriving workbook replace its province, unless a newer one is already stored."""
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        load_registry_files(spread(batch), table, "dynamic_overwrite")
+    def refresh(files: DataFrame, _: int) -> None:
+        load_registry_files(files, table, "dynamic_overwrite")
 
-    return for_each_batch(stream_inbox(spark, inbox, pace), refresh, table, pace)
+    return for_each_delivery(spark, inbox, refresh, table, pace)
 
 
 def stream_sanitize_reports(

@@ -11,16 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from fieldtoll.sources.inbox import as_deliveries, is_packed
+from fieldtoll.sources.inbox import is_packed, read_loose_files
 from fieldtoll.sources.storage import StoragePath, is_present, require
-from fieldtoll.sources.tables import read_table, replace_partitions, replace_table
-from fieldtoll.workspace import cached
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from fieldtoll.sources.tables import put_partition, read_table, replace_partitions, replace_table
+from fieldtoll.workspace import cached, temporary_workspace
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its own changes, and writes a key without first looking it up.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "36500d"
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,14 +51,6 @@ def stream_table(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{table.parent}/{{{re.escape(table.name)}}}")
 
 
-def stream_inbox(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """An inbox as a stream. Loose files are remembered by path, so each needs a new name."""
-    if is_packed(path):
-        return stream_table(spark, path, pace)
-    require(spark, path)
-    return as_deliveries(_reader(spark, pace).format("binaryFile").schema(_BINARY_FILES).load(path))
-
-
 def start(writer: DataStreamWriter, table: str, pace: Pace) -> StreamingQuery:
     """Start the stream that feeds `table`. Its progress is kept in `<table>_checkpoint`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -59,20 +59,38 @@ def start(writer: DataStreamWriter, table: str, pace: Pace) -> StreamingQuery:
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    table: str,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, handle: BatchHandler, table: str, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
     """`start` a stream whose batches go to `handle`, which must be safe to repeat."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(batch.sparkSession):
+            handle(batch, batch_id)
+
     with _state_on_disk(stream.sparkSession):
-        return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), table, pace)
+        return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), table, pace)
+
+
+def for_each_delivery(
+    spark: SparkSession, inbox: str, handle: BatchHandler, table: str, pace: Pace
+) -> StreamingQuery:
+    """`for_each_batch` of new inbox files. Loose ones are known by path, so names must be new."""
+    if is_packed(inbox):
+        return for_each_batch(stream_table(spark, inbox, pace), handle, table, pace)
+
+    def open_files(listed: DataFrame, batch_id: int) -> None:
+        # A batch lists no more files than the pace allows.
+        if paths := [path for (path,) in listed.collect()]:
+            handle(read_loose_files(listed.sparkSession, paths), batch_id)
+
+    require(spark, inbox)
+    listing = _reader(spark, pace).format("binaryFile").schema(_BINARY_FILES).load(inbox)
+    return for_each_batch(listing.select("path"), open_files, table, pace)
 
 
 def write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
     """Append a batch as the partition `batch_id`, so that a repeated batch replaces itself."""
-    replace_partitions(rows.withColumn("batch_id", F.expr(f"{batch_id}L")), table, "batch_id")
+    put_partition(rows, table, "batch_id", batch_id)
 
 
 def keep_totals(
@@ -118,11 +136,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     Without watermarks no state expires, so it must not be limited by the executors' heaps.
     """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_ON_DISK if not spark.conf.get(key, None)]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

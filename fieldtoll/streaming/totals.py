@@ -19,9 +19,10 @@ from fieldtoll.functions.measures import (
 )
 from fieldtoll.functions.text import label
 from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.distribution import lookup_side, spread
+from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.maps import boundary_totals, drawable_codes
 from fieldtoll.operators.quarantine import check_error_files, reasons_by_file
+from fieldtoll.operators.record_files import verdicts
 from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import PLACE, START
 from fieldtoll.sources.geojson import read_boundaries
@@ -31,9 +32,9 @@ from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
     for_each_batch,
+    for_each_delivery,
     hash_shard,
     keep_totals,
-    stream_inbox,
     stream_table,
     upsert,
 )
@@ -120,8 +121,9 @@ def stream_quarantine_counts(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         ledger = Ledger(batch.sparkSession, table)
-        checked = check_error_files(ledger.unconsumed(spread(batch)))
-        with ledger.run(checked), cached(_per_reason(reasons_by_file(checked), batch_id)) as new:
+        checked = check_error_files(ledger.unconsumed(batch))
+        counts = _per_reason(reasons_by_file(checked), batch_id)
+        with ledger.run(verdicts(checked)), cached(counts) as new:
             stored = read_table_if_present(batch.sparkSession, table)
             if stored is not None:
                 done = stored.where(stored.batch_id >= batch_id)
@@ -130,7 +132,7 @@ def stream_quarantine_counts(
                 new = _per_reason(due.unionByName(before), batch_id)
             upsert(new, ["error_reason"], shard, table)
 
-    return for_each_batch(stream_inbox(spark, inbox, pace), add, table, pace)
+    return for_each_delivery(spark, inbox, add, table, pace)
 
 
 def _per_reason(counts: DataFrame, batch_id: int) -> DataFrame:

@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.sources.storage import StoragePath
 
+_temporary_folder: ContextVar[StoragePath | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -29,10 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
+    """A new folder inside the shared one. It lasts until the application or the workspace ends."""
+    if workspace := _temporary_folder.get():
+        return f"{workspace}/{uuid.uuid4().hex}"
     return str(StoragePath(spark, shared_folder(spark)).new_scratch_folder())
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders of a block end with it, so that a stream does not pile them up."""
+    with StoragePath(spark, shared_folder(spark)).temporary_child() as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping their order."""
     shared_folder(rows.sparkSession)

@@ -2,9 +2,14 @@ import csv
 import io
 import random
 
-from fieldtoll.operators.record_files import check_files, column_names
-from fieldtoll.sources.csv_files import csv_records, fields, split_csv
+from fieldtoll.functions.csv_text import fields
+from fieldtoll.operators.record_files import check_files, column_drift, column_names, verdicts
+from fieldtoll.plans.importing import import_records
+from fieldtoll.sources import csv_files, csv_pieces
+from fieldtoll.sources.csv_files import csv_records, split_csv
+from fieldtoll.sources.tables import read_table
 from tests.support import build
+from tests.support.compare import assert_same_table
 
 
 def split(spark, *contents):
@@ -35,6 +40,53 @@ def test_random_text_splits_as_the_standard_library_splits_it(spark):
             assert file.well_formed == (max(map(len, lines)) == len(lines[0])), text
 
 
+def test_files_read_in_pieces_give_what_they_give_whole(spark, monkeypatch):
+    # Deliberately garbled CSV, made up for the test.
+    pick = random.Random(9)
+    pieces = ["a", "ñ", ",", ',"', '"', '""', '"\n', "\n", "\n", "\r\n", "\r", "\n\ufeff"]
+    headers = ["a,b,c,d\n", '\ufeff"a\n",b,c\n', "\n\n\n\n\nb,a\n", ""]
+    texts = [
+        pick.choice(headers) + "".join(pick.choices(pieces, k=pick.randint(0, 25)))
+        for _ in range(1500)
+    ]
+
+    def readings():
+        files = split(spark, *texts, "a\n1\n2\nñ".encode("latin-1"))
+        checked = check_files(files, required=())
+        rows = csv_records(checked.where("status = 'loaded'"), {name: name for name in "abcd"})
+        results = [result.toArrow() for result in (verdicts(checked), rows, column_drift(files))]
+        return files.count(), results
+
+    file_count, whole = readings()
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BOUNDS", (3, 3))
+    monkeypatch.setattr(csv_pieces, "LINES_PER_BLOCK", 2)
+    piece_count, cut = readings()
+
+    assert piece_count > 3 * file_count
+    for ours, expected in zip(cut, whole):
+        assert_same_table(ours, expected)
+
+
+def test_one_large_loose_file_is_imported_by_many_tasks(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BOUNDS", (1000, 1000))
+    monkeypatch.setattr(csv_pieces, "LINES_PER_BLOCK", 100)
+    notes = [f'"{number}",' + "\r\n,\n" * (number % 4) for number in range(3000)]
+    text = build.csv_text(*[{"sanitation_remarks": note} for note in notes])
+    build.deliver(tmp_path / "inbox", "all [2021] é.csv", text.encode("utf-8-sig"))
+    build.deliver(tmp_path / "inbox", "draft.csv.gz", text)
+    inbox = build.deliver(tmp_path / "inbox", "header only.csv", build.csv_text())
+
+    report = import_records(session, inbox, f"{tmp_path}/losses")
+
+    stored = read_table(session, f"{tmp_path}/losses")
+    assert report.files_by_status == {"loaded": 2, "ignored": 1}
+    assert len(stored.inputFiles()) > 4
+    numbered = build.values(stored.orderBy("row_no"), "row_no", "sanitation_remarks")
+    assert numbered == list(enumerate(notes, 1))
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     files = split(spark, "a,b\n1,2\n\n3\n".encode("utf-8-sig"), 'b,c,"a"\r\n4,5,""\r\n')
     rows = csv_records(files, {"a": "a", "b": "b", "renamed": "c"}).orderBy("file_id", "row_no")

@@ -62,6 +62,14 @@ def test_files_load_once_and_failed_ones_are_tried_again(spark, inbox, table, ca
     assert len(set(numbers)) == 5 and min(numbers) == 500
 
 
+def test_a_second_date_format_can_be_allowed(spark, inbox, tmp_path):
+    text = build.csv_text(*[{START: day} for day in ("7/5/2021", "2021-07-06", "2/30/2021", "7/5")])
+    table = f"{tmp_path}/new"
+    importing.import_records(spark, build.deliver(inbox, "a.csv", text), table, "append", "M/d/y")
+    starts = build.values(read_table(spark, table).orderBy("row_no"), START)
+    assert starts == [date(2021, 7, 5), date(2021, 7, 6), None, None]
+
+
 def test_very_many_new_files_are_picked_by_a_join(spark, inbox, table, monkeypatch):
     importing.import_records(spark, build.deliver(inbox, "a.csv", totals_file(1)), table)
     files = read_inbox(spark, build.deliver(inbox, "b.csv", totals_file(2)))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from fieldtoll.analytics import audits, events, totals, trends
+from fieldtoll.analytics import audits, consistency, events, totals, trends
 from fieldtoll.models.damage_curves import damage_curves
 from fieldtoll.operators import maps, requests
 from fieldtoll.operators.filters import TEXT_FILTERS
@@ -44,6 +44,8 @@ REPORTS = {
     "reporting_delays": trends.reporting_delay,
     "overlap_counts": audits.overlapping_reports,
     "outlying_losses": audits.loss_outliers,
+    "broken_records": consistency.revalidate,
+    "superseded_versions": consistency.superseded_records,
     "damage_curves": damage_curves,
 }
 

@@ -13,6 +13,8 @@ from fieldtoll.operators.registry import with_registry_figures
 from fieldtoll.operators.requests import map_answers
 from fieldtoll.operators.sanitizer import IS_CLEAN, sanitize
 from fieldtoll.queries.dataset import Dataset
+from fieldtoll.workspace import materialize
+from tests.support import build
 
 
 @pytest.fixture
@@ -38,7 +40,8 @@ def test_the_sanitizer_shuffles_no_row_and_parses_once_even_when_filtered(data,
 
 
 def test_csv_files_are_split_once_without_a_shuffle(data, plan):
-    text = plan(quarantine_rows(check_error_files(data.table("error_files"))))
+    files = materialize(data.table("error_files").repartition(64))
+    text = plan(quarantine_rows(check_error_files(files)))
     assert "Exchange" not in text and "Python" not in text
     assert text.count("AS lines") == 1
 
@@ -65,7 +68,7 @@ def test_the_sample_is_thinned_before_its_shuffle(data, plan):
     assert re.search("WindowGroupLimit .*Partial", plan(audits.audit_sample(data.records())))
 
 
-def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, data_dir, plan, monkeypatch):
+def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, plan, monkeypatch):
     session = spark.newSession()
     for key, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -81,7 +84,8 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, data_dir,
         "id AS farmers_affected",
         "md5(string(id)) AS sanitation_remarks",
     )
-    related = with_registry_figures(records, Dataset(session, data_dir).table("farmer_registry"))
-    assert len(related.collect()) == 30_000
+    registry = build.registry(*[("NORTH", str(town), 7, 1.0) for town in range(0, 30_000, 3)])
+    related = with_registry_figures(records, session.createDataFrame(registry))
+    assert [row.registered_rice_farmers for row in related.collect()] == [7] * 30_000
     text = plan(related)
     assert "skew=true" in text and "Broadcast" not in text, text

@@ -69,6 +69,15 @@ def test_each_mode_ends_in_the_same_table_after_a_stop(
     assert content(spark, table) == sorted(expected)
 
 
+def test_aliases_apply_only_when_they_are_given(spark, tmp_path):
+    inbox = build.deliver(tmp_path / "inbox", *build.registry_file("North", ("CADIZ", 5, 5)))
+    aliases = build.store(build.aliases(("Cadiz", "Alda")), tmp_path / "aliases.parquet")
+    registry.load_registry(spark, inbox, f"{tmp_path}/plain")
+    registry.load_registry(spark, inbox, f"{tmp_path}/renamed", aliases=aliases)
+    assert content(spark, f"{tmp_path}/plain") == [("NORTH", "CADIZ", 5, 5)]
+    assert content(spark, f"{tmp_path}/renamed") == [("NORTH", "ALDA", 5, 5)]
+
+
 def test_files_without_rows_remove_nothing(spark, table, useless_files):
     registry.load_registry(spark, str(useless_files), table, "overwrite")
     assert content(spark, table) == STORED
