@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldtoll.functions.measures import LOSS, named
 from fieldtoll.functions.numbers import is_finite
 from fieldtoll.functions.text import label, null_if_in, replaced, sheet_label, trimmed
-from fieldtoll.operators.columns import derive, finite_values, where_filled
+from fieldtoll.operators.columns import derive, finite_values, settle, where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.places import known_places, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
@@ -44,10 +44,10 @@ def revalidate(records: DataFrame) -> DataFrame:
     not_finite = " OR ".join(f"NOT {is_finite(f'double({name})')}" for name in MEASURES)
     values = finite_values(derive(records, {"not_finite": not_finite})).fillna(0, list(MEASURES))
     failures = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in _STORED_RULES.items())
-    failed = derive(values, {"failures": f"concat_ws(',', {failures})"}).where("failures != ''")
-    return failed.select(
-        "record_id", *named(failed_rules="split(failures, ',')", loss_php=GRAND_TOTAL)
+    verdicts = values.select(
+        "record_id", *named(failed_rules=f"array_compact(array({failures}))", loss_php=GRAND_TOTAL)
     )
+    return settle(verdicts, "failed_rules").where("size(failed_rules) > 0")
 
 
 def superseded_records(records: DataFrame) -> DataFrame:

@@ -12,19 +12,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import leading, named
+from fieldtoll.functions.measures import leading, sums
 from fieldtoll.functions.text import known_label, label, literal_array
 from fieldtoll.models.holdout import Evaluation, subset
 from fieldtoll.operators.columns import derive, quoted
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import END, START
 from fieldtoll.sources.tables import read_table, replace_table
-from fieldtoll.workspace import checkpoint
+from fieldtoll.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
 MAX_CATEGORIES = 1000
 _PRIOR = "prior"
+_ADDED = ("predicted_category", "confidence")
 
 
 class _Feature(NamedTuple):
@@ -39,9 +40,9 @@ class _Feature(NamedTuple):
 # than their number of records suggests.
 _FEATURES = {
     "damage_type": _Feature(label("disaster_type_raw"), 1.0, 0.5),
-    "month": _Feature(f"string(month({START}))", 0.3, 50.0),
-    "length": _Feature(f"string(floor(log2(datediff({END}, {START}) + 1)))", 0.3, 50.0),
-    "region": _Feature(label("province"), 0.3, 50.0),
+    "start_month": _Feature(f"string(month({START}))", 0.3, 50.0),
+    "length_class": _Feature(f"string(floor(log2(datediff({END}, {START}) + 1)))", 0.3, 50.0),
+    "province_label": _Feature(label("province"), 0.3, 50.0),
 }
 
 
@@ -51,32 +52,38 @@ def train_category_classifier(records: DataFrame, model_path: str) -> Evaluation
     The score is the accuracy on the test records. The baseline gives each kind of damage its most
     frequent category in training.
     """
-    category = known_label("disaster_category")
-    rows = derive(records, {"category": category}, {"subset": subset("category IS NOT NULL")})
-    features = {_PRIOR: "''", **{name: feature.value for name, feature in _FEATURES.items()}}
+    rows = derive(
+        _with_features(records),
+        {"category": known_label("disaster_category")},
+        {"subset": subset("category IS NOT NULL")},
+    )
+    # Records that are alike in every feature are trained on and tested as one.
+    cases = materialize(rows.groupBy("subset", "category", *_FEATURES).count())
     counts = checkpoint(
-        rows.where("subset = 'train'")
-        .select("category", *named(**features))
-        .unpivot("category", list(features), "feature", "value")
+        cases.where("subset = 'train'")
+        .withColumn(_PRIOR, F.lit(""))
+        .unpivot(["category", "count"], [_PRIOR, *_FEATURES], "feature", "value")
         .groupBy("feature", "value", "category")
-        .count()
+        .agg(*sums("count"))
     )
-    model = replace_table(_scores(counts), model_path)
-    scored = _predicted(rows, model)
+    model = _Model(replace_table(_scores(counts), model_path))
     hits = [
-        F.avg(F.col(guess).eqNullSafe(F.col("category")).cast("int"))
+        f"sum(if({guess} = category, count, 0)) / sum(count)"
         for guess in ("predicted_category", "damage_type_favourite")
     ]
-    accuracy, baseline = scored.where("subset = 'test'").agg(*hits).first()
+    accuracy, baseline = model.apply(cases.where("subset = 'test'")).selectExpr(*hits).first()
     log.info("Accuracy on test records: %s; baseline: %s.", accuracy, baseline)
-    predictions = scored.select("record_id", "subset", "predicted_category", "confidence")
-    return Evaluation(predictions, accuracy, baseline)
+    return Evaluation(model.apply(rows).select("record_id", "subset", *_ADDED), accuracy, baseline)
 
 
 def predict_categories(records: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_category` and its probability as `confidence`, from a saved model."""
-    scored = _predicted(records, read_table(records.sparkSession, model_path))
-    return scored.select(*map(quoted, records.columns), "predicted_category", "confidence")
+    model = _Model(read_table(records.sparkSession, model_path))
+    return model.apply(_with_features(records)).select(*map(quoted, records.columns), *_ADDED)
+
+
+def _with_features(records: DataFrame) -> DataFrame:
+    return derive(records, {name: feature.value for name, feature in _FEATURES.items()})
 
 
 def _scores(counts: DataFrame) -> DataFrame:
@@ -116,22 +123,30 @@ def _scores(counts: DataFrame) -> DataFrame:
     )
 
 
-def _predicted(rows: DataFrame, model: DataFrame) -> DataFrame:
-    prior = model.where(F.col("feature") == _PRIOR).first()
-    for name, feature in _FEATURES.items():
-        entries = model.where(F.col("feature") == name).select("value", "favourite", "scores")
-        entries = lookup_side(entries.toDF(*[f"{name}_{column}" for column in entries.columns]))
-        rows = rows.join(entries, F.expr(f"{feature.value} <=> {name}_value"), "left")
-    odds = []
-    for index, base in enumerate(prior["scores"]):
-        shifts = " + ".join(f"coalesce({name}_scores[{index}], 0)" for name in _FEATURES)
-        odds.append(f"exp({base}D + {shifts})")
-    winner = "int(array_position(odds, array_max(odds)))"
-    return derive(
-        rows,
-        {"odds": f"array({', '.join(odds)})"},
-        {
-            "predicted_category": f"element_at({literal_array(prior['categories'])}, {winner})",
-            "confidence": "array_max(odds) / aggregate(odds, 0D, (total, one) -> total + one)",
-        },
-    )
+class _Model:
+    """A stored table of scores, ready to be looked up."""
+
+    def __init__(self, scores: DataFrame) -> None:
+        self._prior = scores.where(F.col("feature") == _PRIOR).first()
+        self._entries = {}
+        for name in _FEATURES:
+            entries = scores.where(F.col("feature") == name).select("value", "favourite", "scores")
+            renamed = entries.toDF(*[f"{name}_{column}" for column in entries.columns])
+            self._entries[name] = lookup_side(renamed)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the prediction to rows that have the features. An unseen value shifts nothing."""
+        for name, entries in self._entries.items():
+            rows = rows.join(entries, F.expr(f"{name} <=> {name}_value"), "left")
+        priors = ", ".join(f"{score}D" for score in self._prior["scores"])
+        shifts = " + ".join(f"coalesce({name}_scores[index], 0)" for name in _FEATURES)
+        winner = "int(array_position(odds, array_max(odds)))"
+        categories = literal_array(self._prior["categories"])
+        return derive(
+            rows,
+            {"odds": f"transform(array({priors}), (prior, index) -> exp(prior + {shifts}))"},
+            {
+                "predicted_category": f"element_at({categories}, {winner})",
+                "confidence": "array_max(odds) / aggregate(odds, 0D, (total, one) -> total + one)",
+            },
+        )

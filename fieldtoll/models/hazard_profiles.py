@@ -33,8 +33,8 @@ def cluster_hazard_profiles(
         .where(F.isnotnull("category"))
     )
     names = counts.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if not 0 < len(names) <= MAX_CATEGORIES:
-        raise ValueError(f"Profiles need between 1 and {MAX_CATEGORIES} categories.")
+    if len(names) > MAX_CATEGORIES:
+        raise ValueError(f"A profile can have at most {MAX_CATEGORIES} categories.")
     categories = literal_array(name for (name,) in names)
     profile = f"transform({categories}, name -> coalesce(seen[name], 0) / record_count)"
     profiles = checkpoint(
@@ -46,9 +46,12 @@ def cluster_hazard_profiles(
         .select(*PLACE, "record_count", *named(profile=profile))
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3)
-    fitted = [means.setSeed(seed).fit(profiles) for seed in range(attempts)]
-    assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(profiles)
+    if names:
+        means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3)
+        fitted = [means.setSeed(seed).fit(profiles) for seed in range(attempts)]
+        assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(profiles)
+    else:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
     shares = assigned.select("*", F.posexplode("profile").alias("index", "share")).withColumn(
         "disaster_category", F.expr(f"{categories}[index]")
     )
