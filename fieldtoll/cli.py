@@ -12,6 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldtoll.errors import MissingInputError, ReconciliationError
 from fieldtoll.plans import (
     dashboard,
     importing,
@@ -89,7 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fieldtoll").setLevel(logging.INFO)
-    result = _call(COMMANDS[options["command"]], {**options, "spark": get_session()})
+    try:
+        result = _call(COMMANDS[options["command"]], {**options, "spark": get_session()})
+    except (MissingInputError, ReconciliationError, ValueError) as problem:
+        raise SystemExit(f"fieldtoll {options['command']}: {problem}") from problem
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
 

@@ -10,7 +10,7 @@ from fieldtoll.functions.numbers import at_cents, finite
 from fieldtoll.operators.columns import finite_values
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.filters import LossFilter, check_bounds
-from fieldtoll.operators.ranking import top_rows
+from fieldtoll.operators.ranking import contenders, top_rows
 from fieldtoll.operators.registry import with_registry_figures
 from fieldtoll.schemas import GRAND_TOTAL, PLACE, START
 
@@ -29,7 +29,8 @@ def latest_records(
 ) -> DataFrame:
     """The latest records whose period passes the filters, with their registry figures."""
     check_bounds("limit", limit, LATEST_LIMIT_BOUNDS)
-    latest = top_rows(records.where(filters.by_period()), latest_first(), limit)
+    passing = contenders(records.where(filters.by_period()), START, limit)
+    latest = top_rows(passing, latest_first(), limit)
     return with_registry_figures(finite_values(latest), registry)
 
 
@@ -41,7 +42,7 @@ def costliest_records(
 ) -> DataFrame:
     """The costliest records whose start passes the filters. Only a missing volume stays null."""
     check_bounds("limit", limit, COSTLIEST_LIMIT_BOUNDS)
-    passing = finite_values(records.where(filters.by_start()))
+    passing = contenders(finite_values(records.where(filters.by_start())), GRAND_TOTAL, limit)
     costliest = top_rows(passing, [F.desc_nulls_last(GRAND_TOTAL), "record_id"], limit)
     listed = with_registry_figures(costliest, registry)
     return listed.fillna(0, [name for name in listed.columns if name != "volume_loss_mt"])

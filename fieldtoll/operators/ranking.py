@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,6 @@ from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
-_MAX_TOP_TASKS = 2048
 # Buckets per unit of the logarithm in each pass of `median_per_key`. A bucket of the last pass is
 # so narrow that it holds fewer than a million different doubles.
 _MEDIAN_RESOLUTIONS = (2.0**6, 2.0**21, 2.0**36)
@@ -51,12 +51,32 @@ def _pick_per_key(
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows in `order`, numbered from 1 in a leading `row_no`.
 
-    One task merges every other task's own top rows, so the number of those tasks is capped.
+    One task merges every other task's own top rows. Pass a large scan through `contenders` first.
     """
-    top = rows.coalesce(_MAX_TOP_TASKS).orderBy(*order).limit(limit)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_no"), "*"
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(limit).select(row_no.alias("row_no"), "*")
+
+
+def contenders(
+    rows: DataFrame, column: str, limit: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """At least those rows of a scan that are among the `limit` greatest in `column`, or tie.
+
+    If the top rows of all its tasks would be too many to merge, a pass over that column alone
+    finds the least value that matters. The n rows that reach it go to sqrt(n / limit) tasks.
+    """
+    if rows.rdd.getNumPartitions() * limit <= rows_per_task:
+        return rows
+    greatest_first = F.desc_nulls_last(column)
+    counts = rows.groupBy(column).count().orderBy(greatest_first).limit(limit)
+    least, survivors = (
+        counts.withColumn("through", F.sum("count").over(Window.orderBy(greatest_first)))
+        .where(F.col("through") - F.col("count") < limit)
+        .agg(F.max_by(column, "through"), F.coalesce(F.max("through"), F.lit(0)))
+        .first()
     )
+    reaching = rows if least is None else rows.where(F.col(column) >= least)
+    return reaching.repartition(math.isqrt(survivors // limit) + 1)
 
 
 def top_rows_per_key(

@@ -31,6 +31,7 @@ from fieldtoll.schemas import BOOKKEEPING, RECORD_COLUMNS, START
 from fieldtoll.sources.csv_files import split_csv
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
+from fieldtoll.sources.storage import is_present
 from fieldtoll.sources.tables import (
     append_table,
     partition_columns,
@@ -38,6 +39,7 @@ from fieldtoll.sources.tables import (
     read_table_if_present,
     replace_partitions,
     replace_table,
+    table_schema,
 )
 from fieldtoll.workspace import materialize
 
@@ -67,7 +69,8 @@ def import_records(
     """Import the new `*.csv` files whose columns are exactly the table's, in any order.
 
     `append` creates an absent table with the 19 record columns. `overwrite` replaces rows and
-    schema: the first usable file sets the columns, and without one the table stays as it is.
+    schema: the first usable file sets the columns, and without one the table stays as it is. A
+    file that an earlier overwrite passed over never sets them, so repeating a run does no harm.
     """
     return import_files(read_inbox(spark, inbox), table, mode, date_format)
 
@@ -79,10 +82,9 @@ def import_files(
     spark = files.sparkSession
     ledger = Ledger(spark, table)
     split = split_csv(ledger.unconsumed(files))
+    header = _data_columns(spark, table)
     if _overwrites(mode):
-        header = first_header(check_files(split, STRICT_REQUIRED)) or RECORD_COLUMNS
-    else:
-        header = _data_columns(read_table_if_present(spark, table))
+        header = first_header(ledger.new_to(mode, check_files(split, STRICT_REQUIRED))) or header
     checked, columns = check_files(split, STRICT_REQUIRED, header), column_names(header)
     records = typed_records(checked, columns, date_format).drop("absent")
     return _store(ledger, checked, records, table, mode)
@@ -102,8 +104,8 @@ def import_records_lenient(
     ledger = Ledger(spark, table)
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
     checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
-    stored = None if _overwrites(mode) else read_table_if_present(spark, table)
-    columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], _data_columns(stored))
+    existing = () if _overwrites(mode) else _data_columns(spark, table)
+    columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], existing)
     records = with_lenient_defaults(typed_records(checked, columns, date_format)).drop("absent")
     return _store(ledger, checked, records, table, mode)
 
@@ -117,13 +119,13 @@ def merge_records(
     Any other table is rewritten whole.
     """
     ledger, stored = Ledger(spark, table), read_table(spark, table)
-    header = _data_columns(stored)
+    header = _data_columns(spark, table)
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
     checked = check_files(split, STRICT_REQUIRED, header)
     carried = ["file_id", "arrived_at"]
     incoming = typed_records(checked, column_names(header), date_format, carried).drop("absent")
     updated = inserted = 0
-    with ledger.run(verdicts(checked)) as report:
+    with ledger.run(verdicts(checked), "merge") as report:
         if report.rows_loaded:
             versions = materialize(_additions(latest_versions(incoming), stored, ledger, report))
             updated, inserted = _merge(stored, versions, table)
@@ -145,7 +147,7 @@ def _store(
     ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str
 ) -> LoadReport:
     stored = read_table_if_present(records.sparkSession, table)
-    with ledger.run(verdicts(checked)) as report:
+    with ledger.run(verdicts(checked), mode) as report:
         if stored is None or (_overwrites(mode) and report.loaded):
             replace_table(stamp_records(records), table)
         elif report.loaded:
@@ -180,8 +182,8 @@ def _merge(stored: DataFrame, versions: DataFrame, table: str) -> tuple[int, int
     return tuple(versions.agg(F.count_if(replaces), F.count_if(~replaces)).first())
 
 
-def _data_columns(stored: DataFrame | None) -> list[str]:
-    names = RECORD_COLUMNS if stored is None else stored.columns
+def _data_columns(spark: SparkSession, table: str) -> list[str]:
+    names = table_schema(spark, table).names if is_present(spark, table) else RECORD_COLUMNS
     return [name for name in names if name not in BOOKKEEPING]
 
 

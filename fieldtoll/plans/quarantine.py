@@ -50,7 +50,7 @@ def load_quarantine(spark: SparkSession, inbox: str, table: str) -> QuarantineRe
     """
     ledger = Ledger(spark, table)
     checked = check_error_files(ledger.unconsumed(read_inbox(spark, inbox)))
-    with ledger.run(verdicts(checked)) as report:
+    with ledger.run(verdicts(checked), "overwrite") as report:
         if report.loaded or not is_present(spark, table):
             replace_table(quarantine_rows(checked), table)
     reasons = f"{table.rstrip('/')}_reasons"

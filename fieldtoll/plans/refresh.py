@@ -9,28 +9,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.errors import ReconciliationError
-from fieldtoll.operators.distribution import spread
+from fieldtoll.operators.columns import derive
 from fieldtoll.operators.quarantine import as_quarantined
 from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
-from fieldtoll.operators.sanitizer import (
-    HAS_CELLS,
-    IS_CLEAN,
-    IS_REJECTED,
-    SANITIZED_COLUMNS,
-    sanitize,
-    with_sheet_origin,
-)
+from fieldtoll.operators.sanitizer import HAS_CELLS, IS_CLEAN, IS_REJECTED, with_sheet_origin
 from fieldtoll.plans.dashboard import export_province_summary
 from fieldtoll.plans.importing import stamp_records
 from fieldtoll.plans.maps import build_code_lookup, export_base_map
 from fieldtoll.plans.registry import PARTITION
+from fieldtoll.plans.sanitizing import read_loss_workbooks, sanitized_once
 from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import warn_about_failures
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
 from fieldtoll.sources.storage import StoragePath, fingerprint, is_present
 from fieldtoll.sources.tables import read_table, replace_table
-from fieldtoll.workspace import cached, materialize
+from fieldtoll.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +67,11 @@ def full_refresh(
     registry_inbox: str,
     output: str,
     aliases: str | None = None,
+    sheet_name: str | None = None,
 ) -> DataFrame:
     """Rebuild everything in the `Store` at `output` from the raw inputs; return the summary.
 
+    `raw_rows` is a table of sheet rows or, given a `sheet_name`, an inbox of loss workbooks.
     Each stage replaces its outputs whole and then notes which state of its inputs it saw. A later
     run skips the stages whose inputs are unchanged, and so resumes where a stopped run left off.
     """
@@ -83,7 +79,7 @@ def full_refresh(
 
     def stage(name: str, inputs: list[str | None], outputs: list[str], work: Callable) -> None:
         note = StoragePath(spark, output) / "_progress" / name
-        state = fingerprint(spark, *filter(None, inputs))
+        state = f"{fingerprint(spark, *filter(None, inputs))} {sheet_name}"
         complete = note.exists() and all(is_present(spark, path) for path in outputs)
         if complete and note.read_text() == state:
             log.info("Stage %s is up to date.", name)
@@ -102,7 +98,7 @@ def full_refresh(
         "records",
         [raw_rows, store.lookup, aliases],
         [store.losses, store.quarantine],
-        lambda: _store_records(spark, raw_rows, aliases, store),
+        lambda: _store_records(_raw_rows(spark, raw_rows, sheet_name), aliases, store),
     )
     stage(
         "registry",
@@ -119,11 +115,16 @@ def full_refresh(
     return export_province_summary(spark, store.losses, store.registry, store.summary)
 
 
-def _store_records(spark: SparkSession, raw_rows: str, aliases: str | None, store: Store) -> None:
-    rows = read_table(spark, raw_rows).where(HAS_CELLS)
+def _raw_rows(spark: SparkSession, path: str, sheet_name: str | None) -> DataFrame:
+    if sheet_name:
+        return derive(read_loss_workbooks(spark, path, sheet_name), {"row_no": "source_row_number"})
+    return with_sheet_origin(read_table(spark, path).where(HAS_CELLS))
+
+
+def _store_records(rows: DataFrame, aliases: str | None, store: Store) -> None:
+    spark = rows.sparkSession
     codes, names = read_code_lookup(spark, store.lookup), read_aliases(spark, aliases)
-    sanitized = with_sheet_origin(sanitize(spread(rows), codes, names))
-    sanitized = materialize(sanitized.select(*ORIGIN, *SANITIZED_COLUMNS))
+    sanitized = sanitized_once(rows, codes, names, ORIGIN)
     clean = sanitized.where(IS_CLEAN).select(*ORIGIN, *RECORD_COLUMNS)
     losses = replace_table(stamp_records(clean), store.losses)
     rejects = replace_table(as_quarantined(sanitized.where(IS_REJECTED)), store.quarantine)

@@ -48,7 +48,7 @@ def load_registry_files(
     spark = files.sparkSession
     ledger = Ledger(spark, table)
     checked = check_registry_files(ledger.unconsumed(files))
-    with cached(checked), ledger.run(checked) as report:
+    with cached(checked), ledger.run(checked, mode) as report:
         if report.loaded or not is_present(spark, table):
             incoming = editions(checked)
             if mode == "append":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,17 @@ def read_loss_workbooks(
     return sheets.select("file_id", "absent", F.inline("sheet_rows"))
 
 
+def sanitized_once(
+    rows: DataFrame, lookup: DataFrame | None, aliases: DataFrame, identity: Sequence[str]
+) -> DataFrame:
+    """The sanitized `rows` with their `identity` columns, stored for several outputs to read."""
+    sanitized = sanitize(spread(rows), lookup, aliases)
+    if "absent" not in rows.columns:
+        return materialize(sanitized.select(*identity, *SANITIZED_COLUMNS))
+    stored = materialize(sanitized.select(*identity, "absent", *SANITIZED_COLUMNS))
+    return without_absent_measures(stored).drop("absent")
+
+
 def sanitize_workbooks(
     spark: SparkSession,
     inbox: str,
@@ -79,21 +91,18 @@ def sanitize_workbooks(
     aliases: str | None = None,
 ) -> SanitizeReport:
     """Sanitize a folder of XLSX workbooks into CSV files in `output/clean` and `output/rejects`."""
-    rows = spread(read_loss_workbooks(spark, inbox, sheet_name))
-    codes = read_code_lookup_if_usable(spark, lookup)
-    sanitized = sanitize(rows, codes, read_aliases(spark, aliases))
-    stored = materialize(sanitized.select("file_id", "absent", *SANITIZED_COLUMNS))
-    return _write_split(without_absent_measures(stored).drop("absent"), output)
+    rows = read_loss_workbooks(spark, inbox, sheet_name)
+    codes, names = read_code_lookup_if_usable(spark, lookup), read_aliases(spark, aliases)
+    return _write_split(sanitized_once(rows, codes, names, ["file_id"]), output)
 
 
 def sanitize_table(
     spark: SparkSession, table: str, lookup: str | None, output: str, aliases: str | None = None
 ) -> SanitizeReport:
     """Sanitize a table of raw sheet rows into CSV files in `output/clean` and `output/rejects`."""
-    rows = spread(read_table(spark, table).where(HAS_CELLS))
-    codes = read_code_lookup_if_usable(spark, lookup)
-    sanitized = sanitize(rows, codes, read_aliases(spark, aliases))
-    return _write_split(materialize(sanitized.select("row_id", *SANITIZED_COLUMNS)), output)
+    rows = read_table(spark, table).where(HAS_CELLS)
+    codes, names = read_code_lookup_if_usable(spark, lookup), read_aliases(spark, aliases)
+    return _write_split(sanitized_once(rows, codes, names, ["row_id"]), output)
 
 
 def _write_split(rows: DataFrame, output: str) -> SanitizeReport:

@@ -97,7 +97,8 @@ def write_document(
             draft.write_text(f"{opening}{closing}\n")
             return
         count = math.ceil(size / max_bytes)
-        ranges = rows.repartitionByRange(count, *order).withColumn("part", F.spark_partition_id())
+        ranges = rows.repartition(1) if count == 1 else rows.repartitionByRange(count, *order)
+        ranges = ranges.withColumn("part", F.spark_partition_id())
         in_part = Window.partitionBy("part").orderBy(*order)
         position = F.row_number().over(in_part)
         line = F.concat(

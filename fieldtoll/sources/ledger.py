@@ -40,6 +40,7 @@ _VERDICT_TYPES = {
     "rows_loaded": "bigint",
 }
 VERDICT_COLUMNS = tuple(_VERDICT_TYPES)
+_ENTRY_TYPES = {**_VERDICT_TYPES, "mode": "string", "checked_at": "timestamp_ntz"}
 
 
 @dataclass
@@ -99,11 +100,21 @@ class Ledger:
             return files.join(lookup_side(new), "file_id", "left_semi")
         return files.where(f"file_id IN ({', '.join(listed)})" if listed else "false")
 
+    def new_to(self, mode: str, files: DataFrame) -> DataFrame:
+        """The files on which no finished run in that mode has given a verdict."""
+        history = self.history()
+        if history is None:
+            return files
+        judged = history.where(F.col("mode") == mode).select("file_id")
+        return files.join(lookup_side(judged), "file_id", "left_anti")
+
     @contextmanager
-    def run(self, verdicts: DataFrame) -> Iterator[LoadReport]:
+    def run(self, verdicts: DataFrame, mode: str = "append") -> Iterator[LoadReport]:
         """Check every file, let the block write the table, and only then consume the files."""
         entry = self._started / uuid.uuid4().hex
-        verdicts.select(*VERDICT_COLUMNS).hint("rebalance").write.parquet(str(entry))
+        about_run = {"mode": F.lit(mode), "checked_at": F.localtimestamp()}
+        gathered = verdicts.select(*VERDICT_COLUMNS).hint("rebalance")
+        gathered.withColumns(about_run).write.parquet(str(entry))
         files = self._read(entry)
         totals = files.groupBy("status").agg(F.count("*"), F.sum("rows_loaded")).collect()
         report = LoadReport(
@@ -153,6 +164,6 @@ class Ledger:
         return highest
 
     def _read(self, *folders: StoragePath) -> DataFrame:
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in _VERDICT_TYPES.items())
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in _ENTRY_TYPES.items())
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(str, folders))

@@ -87,6 +87,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new small file, which appears whole or not at all."""
+        draft = self.parent / f"_{uuid.uuid4().hex}"
+        draft.write_text(text)
+        if not self._system.rename(draft._path, self._path):
+            raise OSError(f"Could not write {self}.")
+
 
 def exact_pattern(path: str) -> str:
     """`path` for a Spark reader, which would take brackets and stars in it for wildcards."""

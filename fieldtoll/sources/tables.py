@@ -1,6 +1,6 @@
 """Stored tables: folders of Parquet files, optionally partitioned.
 
-A table written here also holds `_layout.json` with its schema and partition columns. That keeps
+A table written here also notes its schema and partition columns under `_layout`. That keeps
 partition values typed, and lets a table gain columns without every reader merging all footers.
 Parquet written by other tools is read and appended to as it is.
 """
@@ -8,6 +8,7 @@ Parquet written by other tools is read and appended to as it is.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +19,8 @@ from fieldtoll.errors import LayoutError, ReconciliationError
 from fieldtoll.operators.distribution import clustered
 from fieldtoll.sources.storage import StoragePath, is_present, replacing, require
 
-_LAYOUT_FILE = "_layout.json"
+_LAYOUT_FOLDER = "_layout"
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -42,6 +44,12 @@ def read_table_if_present(spark: SparkSession, path: str | None) -> DataFrame |
     return read_table(spark, path) if path and is_present(spark, path) else None
 
 
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of the table at `path`, if possible without listing its files."""
+    layout = _read_layout(StoragePath(spark, path))
+    return StructType.fromJson(layout["schema"]) if layout else read_table(spark, path).schema
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns by which the table at `path` is partitioned."""
     layout = _read_layout(StoragePath(spark, path))
@@ -80,7 +88,9 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         replace_table(rows, path, partition_by)
         return
     partition_by = partition_columns(spark, path)
-    _writer(_fit_into(rows, path, partition_by), partition_by).mode("append").parquet(path)
+    writer = _writer(_fit_into(rows, path, partition_by), partition_by).mode("append")
+    # Jobs with the same number share a staging folder, and would commit what a killed one left.
+    writer.option(_JOB_ATTEMPT, secrets.randbits(31)).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -131,7 +141,7 @@ def _fit_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFr
     table = StoragePath(rows.sparkSession, path)
     if not table.is_folder() or _is_delta(table):
         raise LayoutError(f"{path} is not a plain Parquet folder; copy it with replace_table.")
-    stored = read_table(rows.sparkSession, path).schema
+    stored = table_schema(rows.sparkSession, path)
     added = [field for field in rows.schema if field.name not in stored.names]
     schema = StructType([*stored, *added])
     if added:
@@ -144,10 +154,11 @@ def _is_delta(table: StoragePath) -> bool:
 
 
 def _read_layout(table: StoragePath) -> dict | None:
-    file = table / _LAYOUT_FILE
-    return json.loads(file.read_text()) if file.exists() else None
+    versions = [file for file in (table / _LAYOUT_FOLDER).children() if file.name.endswith(".json")]
+    return json.loads(versions[-1].read_text()) if versions else None
 
 
 def _write_layout(table: StoragePath, schema: StructType, partition_by: Sequence[str]) -> None:
+    """A table only ever gains columns, so their number names the version."""
     layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
-    (table / _LAYOUT_FILE).write_text(json.dumps(layout))
+    (table / _LAYOUT_FOLDER / f"{len(schema):05d}.json").publish_text(json.dumps(layout))

@@ -9,7 +9,7 @@ import pytest
 
 from fieldtoll.analytics.spellings import spelling_families, suggest_aliases
 from fieldtoll.operators.graph import with_components
-from fieldtoll.operators.ranking import median_per_key
+from fieldtoll.operators.ranking import contenders, median_per_key, top_rows
 from tests.support import build
 from tests.support.compare import assert_same_table, stated
 
@@ -58,6 +58,17 @@ def test_medians_are_exact_however_the_values_crowd(spark, rows_per_task):
     assert dict(medians.collect()) == {key: median_low(values) for key, values in groups.items()}
 
 
+@pytest.mark.parametrize(("limit", "survivors"), [(1, 1), (2, 101), (150, 150), (160, 171)])
+def test_cutting_a_scan_to_its_contenders_leaves_the_top_rows_as_they_are(spark, limit, survivors):
+    values = [999, *[500] * 100, *range(50, 0, -1), *[None] * 20]
+    table = build.table({"position": "bigint", "value": "bigint"}, enumerate(values, 1))
+    rows = spark.createDataFrame(table).repartition(6)
+    cut = contenders(rows, "value", limit, rows_per_task=1)
+    top = top_rows(cut, [cut.value.desc_nulls_last(), "position"], limit)
+    assert cut.count() == survivors
+    assert build.values(top, "row_no", "position") == [(n, n) for n in range(1, limit + 1)]
+
+
 def test_spelling_searches_find_what_comparing_all_pairs_finds(spark):
     # Deliberately garbled names, made up for the test.
     pick = random.Random(6)

@@ -27,5 +27,5 @@ def test_any_query_can_be_stored_by_name(spark, tmp_path):
     paths = ["--data-dir", str(tmp_path), "--output", f"{tmp_path}/result"]
     main(["query", "--name", "loss_episodes", *paths])
     assert build.values(read_table(spark, f"{tmp_path}/result"), "record_count") == [2]
-    with pytest.raises(ValueError, match="no query"):
+    with pytest.raises(SystemExit, match="no query"):
         main(["query", "--name", "nonsense", *paths])

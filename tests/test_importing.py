@@ -110,6 +110,16 @@ def test_overwrite_needs_a_usable_file_and_takes_its_columns(spark, inbox, table
     assert stored_totals(spark, table) == [1, 3]
     assert read_table(spark, table).columns[-len(layout) :] == layout
 
+    repeated = importing.import_records(spark, str(inbox), table, "overwrite")
+    assert (repeated.failed, stored_totals(spark, table)) == (2, [1, 3])
+
+
+def test_a_file_that_does_not_fit_the_table_can_replace_it(spark, inbox, table):
+    build.deliver(inbox, "a.csv", totals_file(1, columns=REQUIRED))
+    assert importing.import_records(spark, str(inbox), table).failed == 1
+    importing.import_records(spark, str(inbox), table, "overwrite")
+    assert stored_totals(spark, table) == [1]
+
 
 def test_the_lenient_import_fills_defaults_and_widens_the_table(spark, inbox, table):
     text = f"{START},{END},province,commodity,{GRAND_TOTAL},year,Ref. `no`\nsoon,,,,n/a,12.5,7\n"

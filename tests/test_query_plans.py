@@ -11,7 +11,7 @@ from fieldtoll.operators.listings import latest_records
 from fieldtoll.operators.quarantine import check_error_files, quarantine_rows
 from fieldtoll.operators.registry import with_registry_figures
 from fieldtoll.operators.requests import map_answers
-from fieldtoll.operators.sanitizer import IS_CLEAN, sanitize
+from fieldtoll.operators.sanitizer import IS_CLEAN, SANITIZED_COLUMNS, sanitize
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.workspace import materialize
 from tests.support import build
@@ -39,6 +39,14 @@ def test_the_sanitizer_shuffles_no_row_and_parses_once_even_when_filtered(data,
     assert not re.search(r"Exchange\nInput .*row_id", text)
 
 
+def test_the_sanitizer_generates_no_method_too_long_for_the_jvm_to_compile(spark, data_dir, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = map(Dataset(session, data_dir).table, ("loss_rows", "code_lookup", "place_aliases"))
+    text = plan(sanitize(*tables).select("row_id", *SANITIZED_COLUMNS), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < 8000
+
+
 def test_csv_files_are_split_once_without_a_shuffle(data, plan):
     files = materialize(data.table("error_files").repartition(64))
     text = plan(quarantine_rows(check_error_files(files)))

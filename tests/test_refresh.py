@@ -5,7 +5,7 @@ from pathlib import Path
 from fieldtoll.plans import refresh
 from fieldtoll.queries.dashboard import full_refresh
 from fieldtoll.queries.sql import statement
-from fieldtoll.schemas import RECORD_COLUMNS, SHEET_CELLS
+from fieldtoll.schemas import LOSS_SHEET_NAME, RECORD_COLUMNS, SHEET_CELLS
 from fieldtoll.sources.tables import read_table
 from tests.support import build, plain_xlsx
 from tests.support.compare import assert_same_table, connect
@@ -51,3 +51,19 @@ def test_a_stopped_refresh_resumes_and_changed_inputs_are_picked_up(spark, tmp_p
     (group,) = json.loads(Path(store.summary).read_text())
     (feature,) = json.loads(Path(store.base_map).read_text())["features"]
     assert (group["pct_farmers_affected"], feature["properties"]["incident_count"]) == (50, 2)
+
+
+def test_a_refresh_can_start_from_workbooks(spark, tmp_path):
+    shapes = build.feature_collection(("North", "Alda", "001", build.square(0)))
+    boundaries = build.deliver(tmp_path / "boundaries", "map.geojson", shapes)
+    workbook = build.loss_workbook({}, {"municipality": "Nowhere"}, {})
+    sheets = build.deliver(tmp_path / "sheets", "losses.xlsx", workbook)
+    inbox = build.deliver(tmp_path / "inbox", *build.registry_file("North", ("ALDA", 120, 5)))
+    store = refresh.Store(f"{tmp_path}/store")
+
+    summary = refresh.full_refresh(
+        spark, boundaries, sheets, inbox, store.root, sheet_name=LOSS_SHEET_NAME
+    )
+
+    assert build.values(summary, "total_losses_php", "pct_farmers_affected") == [(200, 50)]
+    assert build.values(read_table(spark, store.quarantine), "source_row_number") == [4]
