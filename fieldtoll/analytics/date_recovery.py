@@ -7,10 +7,19 @@ meant to be confirmed by a person.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from fieldtoll.functions.dates import MONTHS, day_in_month
-from fieldtoll.functions.text import literal, literal_array, matches, replaced, single_spaced
+from fieldtoll.functions.text import (
+    extracted,
+    literal,
+    literal_array,
+    matches,
+    replaced,
+    single_spaced,
+)
 from fieldtoll.operators.columns import derive, settle
 from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import with_periods
@@ -24,7 +33,9 @@ IS_REJECTED_DATE = f"""date_range_str IS NOT NULL AND native_date IS NULL
 MAX_DAYS_ACROSS_MONTH_END = 14
 MAX_DAYS_ACROSS_YEAR_END = 275
 
+_REWRITES = ("dash", "week", "ordinal", "short_month", "day_first", "time_dropped", "numeric")
 _OTHER_DASHES = r"[\p{Pd}\x{2212}~]| (?:until|till|through|thru) "
+_WEEK = r"\A[1-4](?:st|nd|rd|th) week of ([a-z]++)\.?"
 _ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
 _DOT_AFTER_WORD = r"(?<=[a-z]{3})\."
 _WORD_BOUNDARY = r"\b"
@@ -32,6 +43,7 @@ _DAY_FIRST = r"(?<![0-9a-z])(?<![a-z]{3} )([0-9]{1,2}(?: ?- ?[0-9]{1,2})?) ([a-z
 _BROKEN_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[ t][0-9:.]+z?\z"
 _YEAR_FIRST = r"\A([0-9]{4})[/.]([0-9]{1,2})[/.]([0-9]{1,2})\z"
 _NUMERIC = r"\A[0-9]{1,2}([/.-])[0-9]{1,2}\1(?:[0-9]{2}){1,2}\z"
+_LONE_YEAR = r"\A[^0-9]*+([0-9]{4})[^0-9]*+\z"
 
 
 def recover_dates(rows: DataFrame) -> DataFrame:
@@ -61,7 +73,10 @@ def with_proposals(rejected: DataFrame) -> DataFrame:
 
 
 def _rewritten(rejected: DataFrame) -> DataFrame:
-    """Put `date_range_str` through each rewrite in turn, and note in `repairs` which changed it."""
+    """Put `date_range_str` through each rewrite in turn, and note in `repairs` which changed it.
+
+    A date without a year may also take it from a Year cell such as `CY 2019`.
+    """
     year_last = replaced("time_dropped", _YEAR_FIRST, "$2/$3/$1")
     digits = f"if({matches(year_last, _NUMERIC)}, split({year_last}, '[/.-]'), NULL)"
     first, second, year = (f"get(digits, {index})" for index in range(3))
@@ -70,26 +85,35 @@ def _rewritten(rejected: DataFrame) -> DataFrame:
         get({literal_array(MONTHS)}, if({first} > 12, {second}, {first}) - 1), ' ',
         if({first} > 12, {first}, {second}), ' ',
         if({year} < 100, {year} + 2000, {year}))"""
-    versions = ["tidied", "dash", "ordinal", "short_month", "day_first", "time_dropped", "numeric"]
-    changes = [f"if({new} != {old}, '{new}', NULL)" for old, new in zip(versions, versions[1:])]
+    week_end = "7 * find_in_set(left(dash, 1), '1,2,3,4')"
+    week_days = f"concat('$1 ', {week_end} - 6, '-', {week_end})"
+    year_in_cell = extracted("replace(year_original, ',')", _LONE_YEAR)
+    lacks_year = f"stated_year IS NULL AND NOT {matches('numeric', '[0-9]{4}')}"
+    versions = ["tidied", *_REWRITES]
+    changes = [f"if({new} != {old}, '{new}', NULL)" for old, new in pairwise(versions)]
+    changes.append("if(year_cell IS NULL, NULL, 'year_cell')")
     rewritten = derive(
         rejected,
         {"as_typed": "date_range_str", "tidied": f"lower({single_spaced('date_range_str')})"},
         {"dash": replaced("tidied", _OTHER_DASHES, "-")},
-        {"ordinal": replaced("dash", _ORDINAL)},
+        {"week": f"regexp_replace(dash, {literal(_WEEK)}, {week_days})"},
+        {"ordinal": replaced("week", _ORDINAL)},
         {"short_month": _with_full_month_names("ordinal")},
         {"day_first": replaced("short_month", _DAY_FIRST, "$2 $1")},
         {"time_dropped": replaced("day_first", _BROKEN_TIME, "$1")},
         {"digits": f"CAST({digits} AS array<int>)"},
         {"numeric": f"coalesce({spelt}, time_dropped)"},
+        {"year_cell": f"if({lacks_year}, {year_in_cell}, NULL)"},
         {
             "date_range_str": "numeric",
+            "year_original": "coalesce(year_cell, year_original)",
             "repairs": f"array_compact(array({', '.join(changes)}))",
             "ambiguous": f"""greatest({first}, {second}) <= 12 AND {first} != {second}
                 AND {year_last} = time_dropped""",
         },
     )
-    return settle(rewritten.drop(*versions, "digits"), "date_range_str", "repairs", "ambiguous")
+    results = rewritten.drop(*versions, "digits", "year_cell")
+    return settle(results, "date_range_str", "year_original", "repairs", "ambiguous")
 
 
 def _with_full_month_names(text: str) -> str:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.errors import LayoutError
@@ -14,7 +14,7 @@ from fieldtoll.operators.columns import finite_values, require_columns
 from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.reporting import warn_about
 from fieldtoll.sources.exports import BYTES_PER_DOCUMENT, json_object, write_document
-from fieldtoll.sources.inbox import CONTENT_TEXT, is_packed, read_inbox
+from fieldtoll.sources.inbox import CONTENT_TEXT, is_packed, listed_names, read_inbox
 from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -84,8 +84,7 @@ def read_boundaries(
     """
     files = read_inbox(spark, path)
     if not is_packed(path):
-        position = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
-        order = files.select("file_name", position.alias("file_id"))
+        order = listed_names(files).withColumnRenamed("position", "file_id")
         files = files.drop("file_id").join(lookup_side(order), "file_name")
     named = [feature_property(source).alias(name) for name, source in asdict(properties).items()]
     scanned = materialize(

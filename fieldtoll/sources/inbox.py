@@ -53,7 +53,15 @@ def read_loose_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "length AS stored_bytes",
         "content",
     )
-    return files.unionByName(_zero_byte_files(scan, files), allowMissingColumns=True)
+    return files.unionByName(_zero_byte_files(files), allowMissingColumns=True)
+
+
+def listed_names(files: DataFrame) -> DataFrame:
+    """Each `file_name` that a scan of loose files lists, numbered from 1 in `position` by name."""
+    names = sorted(unquote(uri.rsplit("/", 1)[-1]) for uri in files.inputFiles())
+    positions = pa.array(range(1, len(names) + 1), pa.int64())
+    listing = pa.table({"file_name": pa.array(names, pa.string()), "position": positions})
+    return files.sparkSession.createDataFrame(listing)
 
 
 def file_size(files: DataFrame) -> Column:
@@ -82,10 +90,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _zero_byte_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+def _zero_byte_files(files: DataFrame) -> DataFrame:
     """The files that Spark lists but never scans. They have to be reported like any other."""
-    names = pa.array([unquote(uri.rsplit("/", 1)[-1]) for uri in scan.inputFiles()], pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-    return listed.join(files, "file_name", "left_anti").selectExpr(
+    unscanned = listed_names(files).join(files, "file_name", "left_anti")
+    return unscanned.selectExpr(
         "xxhash64(file_name) AS file_id", "file_name", "0L AS stored_bytes", "X'' AS content"
     )

@@ -69,6 +69,9 @@ RECOVERIES = [
     ("10 October 2010", "2010", "2010-10-10 2010-10-10", ["day_first"]),
     ("28 May - 3 June 2010", "2010", "2010-05-28 2010-06-03", ["day_first"]),
     ("3rd of May 2010", "2010", "2010-05-03 2010-05-03", ["ordinal", "day_first"]),
+    ("2nd week of Nov.", "2010", "2010-11-08 2010-11-14", ["week", "short_month"]),
+    ("July 2 to 3", "CY 2019", "2019-07-02 2019-07-03", ["year_cell"]),
+    ("July 2 to 4", "2018/2019", None, []),
     ("02/01/2010", "2010", "2010-02-01 2010-02-01", ["numeric"]),
     ("25.12.10", "2010", "2010-12-25 2010-12-25", ["numeric"]),
     ("2010/02/01", "2010", "2010-02-01 2010-02-01", ["numeric"]),
