@@ -1,4 +1,4 @@
-"""Where the stored table, the inboxes, the code lookup and the map contradict one another.
+"""Where the stored tables, the inboxes, the code lookup and the map contradict one another.
 
 Imports take files as they are, so nothing else notices these until a total looks wrong.
 """
@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import LOSS, named
-from fieldtoll.functions.numbers import is_finite
+from fieldtoll.functions.measures import LOSS, labels, named, total_farmers
+from fieldtoll.functions.numbers import is_finite, share
 from fieldtoll.functions.text import label, null_if_in, replaced, sheet_label, trimmed
 from fieldtoll.operators.columns import derive, finite_values, settle, where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.places import known_places, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
+from fieldtoll.operators.registry import GRAND_TOTAL_ROW
 from fieldtoll.operators.upkeep import LACKS_CODE, report_key
 from fieldtoll.operators.validation import RULES
 from fieldtoll.schemas import GRAND_TOTAL, LOSS_PARTS, MEASURES, PLACE, START
@@ -150,5 +151,34 @@ def lookup_drift(
     )
 
 
+def registry_inflation(registry: DataFrame, records: DataFrame) -> DataFrame:
+    """Per registered province, the farmers who are counted more than once, and what that hides.
+
+    A sheet's grand total loads like a municipality, and a sheet that is appended again repeats its
+    rows. Both make the share of farmers affected look smaller than it is.
+    """
+    counts = {
+        "stored_farmers": "sum(farmers * count)",
+        "in_total_rows": "sum(if(is_total, farmers * count, 0))",
+        "in_repeated_rows": "sum(if(is_total, 0, farmers * (count - 1)))",
+        "corrected_farmers": "sum(if(is_total, 0, farmers))",
+    }
+    provinces = (
+        registry.groupBy(*labels(*PLACE), *named(farmers="coalesce(registered_rice_farmers, 0)"))
+        .count()
+        .withColumn("is_total", F.col("municipality") == GRAND_TOTAL_ROW)
+        .groupBy("province")
+        .agg(*named(**counts))
+    )
+    affected = records.groupBy(*labels("province")).agg(total_farmers())
+    return derive(
+        provinces.join(affected, "province", "left").fillna(0, ["farmers_affected"]),
+        {
+            "stored_share": share("farmers_affected", "stored_farmers"),
+            "corrected_share": share("farmers_affected", "corrected_farmers"),
+        },
+    )
+
+
 def _as_number(code: str) -> str:
     return null_if_in(replaced(trimmed(code), r"\A0+|\.0*\z"), "")

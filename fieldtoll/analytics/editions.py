@@ -13,6 +13,7 @@ from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.operators.intervals import join_as_of
 from fieldtoll.operators.ranking import last_per_key, with_predecessor
 from fieldtoll.operators.registry import (
+    GRAND_TOTAL_ROW,
     check_registry_files,
     editions,
     farmer_count,
@@ -31,12 +32,13 @@ def subtotal_check(sheets: DataFrame) -> DataFrame:
     A sheet arrives as one array, so it is cut into sections where it is, without a shuffle.
     """
     has_content = " OR ".join(f"entry.{cell} != ''" for cell in REGISTRY_SHEET_HEADERS)
+    is_total = f"{label('entry.place_name')} <=> '{GRAND_TOTAL_ROW}'"
     read = f"""transform(sheet_rows, (entry, index) -> struct(
         index + {_FIRST_DATA_ROW} AS sheet_row,
         entry.place_name AS name,
         {farmer_count("entry")} AS farmers,
         {is_municipality_row("entry")} AS is_heading,
-        ({has_content}) AND {label("entry.place_name")} IS DISTINCT FROM 'GRAND TOTAL' AS used))"""
+        ({has_content}) AND NOT {is_total} AS used))"""
     headings = "array_compact(transform(entries, (entry, at) -> if(entry.is_heading, at, NULL)))"
     last = "coalesce(get(headings, number + 1), size(entries)) - 1"
     sections = f"""transform(headings, (first, number) -> struct(

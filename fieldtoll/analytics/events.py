@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.functions.measures import DISASTER, disaster_key, labels, record_count
+from fieldtoll.functions.measures import (
+    DISASTER,
+    disaster_key,
+    labels,
+    named,
+    record_count,
+    total_loss,
+)
 from fieldtoll.operators.columns import where_filled
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import with_components
@@ -20,12 +27,7 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     A footprint is named by its least code. It can be no larger than the map.
     """
-    hits = materialize(
-        _on_the_map(where_filled(records, START, "disaster_name"), boundaries)
-        .groupBy(*disaster_key(), "psgc_code")
-        .agg(record_count(), F.min("record_id").alias("node"))
-        .where(F.isnotnull("disaster_name"))
-    )
+    hits = _places_hit(records, boundaries, record_count(), F.min("record_id").alias("node"))
     next_door = hits.selectExpr(*DISASTER, "psgc_code AS neighbour", "node AS other")
     edges = (
         hits.join(lookup_side(neighbours(boundaries)), "psgc_code")
@@ -42,6 +44,23 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def silent_places(records: DataFrame, boundaries: DataFrame, min_neighbours: int = 3) -> DataFrame:
+    """The municipalities without a report on a named disaster that most of their neighbours report.
+
+    At least `min_neighbours` must do so. Their mean loss hints at what may be missing.
+    """
+    hits = _places_hit(records, boundaries, total_loss("loss_php"))
+    around = F.count("*").over(Window.partitionBy("neighbour"))
+    borders = _both_ways(neighbours(boundaries)).withColumn("neighbours", around)
+    return (
+        hits.join(lookup_side(borders), "psgc_code")
+        .groupBy(*DISASTER, *named(psgc_code="neighbour"), "neighbours")
+        .agg(*named(neighbours_hit="count(*)", neighbour_loss_php="avg(loss_php)"))
+        .where(f"neighbours_hit >= {min_neighbours} AND 2 * neighbours_hit > neighbours")
+        .join(hits, [*DISASTER, "psgc_code"], "left_anti")
+    )
+
+
 def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Give each record its event, named by the least `record_id` in it, and the event's size.
 
@@ -64,15 +83,10 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
         )
     )
     episodes = days.where(f"{START} = episode_start").select(*keys, "node", START, END)
-    both_ways = neighbours(boundaries).selectExpr(
-        "stack(2, psgc_code, neighbour, neighbour, psgc_code) AS (psgc_code, neighbour)"
-    )
-    seen_from_next_door = episodes.join(lookup_side(both_ways), "psgc_code").withColumn(
-        "psgc_code", F.col("neighbour")
-    )
-    edges = starts_within(seen_from_next_door, episodes, keys).select(
-        "point", "period", "disaster_category", "month"
-    )
+    borders = lookup_side(_both_ways(neighbours(boundaries)))
+    next_door = episodes.join(borders, "psgc_code").withColumn("psgc_code", F.col("neighbour"))
+    links = starts_within(next_door, episodes, keys)
+    edges = links.select("point", "period", "disaster_category", "month")
     members = with_components(days, "node", edges)
     events = members.groupBy("component").agg(
         F.min("node").alias("event_id"), F.sum("record_count").alias("event_records")
@@ -85,5 +99,20 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
+def _places_hit(records: DataFrame, boundaries: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per named disaster and code on the map."""
+    return materialize(
+        _on_the_map(where_filled(records, START, "disaster_name"), boundaries)
+        .groupBy(*disaster_key(), "psgc_code")
+        .agg(*aggregates)
+        .where(F.isnotnull("disaster_name"))
+    )
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    stacked = "stack(2, psgc_code, neighbour, neighbour, psgc_code) AS (psgc_code, neighbour)"
+    return pairs.selectExpr(stacked)
+
+
 def _on_the_map(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     return records.join(lookup_side(boundaries.select("psgc_code")), "psgc_code", "left_semi")

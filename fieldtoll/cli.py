@@ -60,6 +60,7 @@ COMMANDS = {
     "cube": dashboard.store_loss_cube,
     "export-csv": upkeep.export_records_csv,
     "export-json": upkeep.export_records_json,
+    "adopt": upkeep.adopt_table,
     "store-by-year": upkeep.store_by_year,
     "store-for-merging": upkeep.store_for_merging,
     "remove-repeats": upkeep.remove_repeated_records,

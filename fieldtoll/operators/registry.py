@@ -26,6 +26,8 @@ from fieldtoll.sources.workbooks import scan_workbooks
 PROVINCE_IN_FILE_NAME = "(?is)RSBSA (.*?) Rice Farmers"
 # Municipalities are told from their villages by being written in capitals.
 CAPITALIZED_NAME = r"(?U)\A[\s.-]*+\p{Lu}[\p{Lu}\s.-]*+\z"
+# A sheet's last row. Written like this, it passes for a municipality.
+GRAND_TOTAL_ROW = "GRAND TOTAL"
 
 
 def is_municipality_row(row: str) -> str:

@@ -14,19 +14,19 @@ AREA_TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition under which a row fails, and the message it then gets.
+    """A SQL condition under which a row fails, and the `wording` that then quotes its `values`.
 
-    A stored message is recognized by its `opening`. The `rest` quotes the `values`.
+    A stored message, which a person may have edited, counts as this rule's if it has the `marker`.
     """
 
     fails_if: str
-    opening: str
-    rest: str
+    wording: str
+    marker: str
     values: tuple[str, ...] = ()
 
     @property
     def message(self) -> str:
-        arguments = ", ".join([literal(self.opening + self.rest), *self.values])
+        arguments = ", ".join([literal(self.wording), *self.values])
         return f"if({self.fails_if}, format_string({arguments}), NULL)"
 
 
@@ -34,43 +34,55 @@ _PARTIAL, _TOTALLY, _TOTAL = AREAS
 
 # In reporting order. The quarantine is grouped and searched by this wording, so it must not drift.
 RULES = {
-    "province": Rule("province IS NULL", "Missing essential field (province)", "."),
-    "municipality": Rule("municipality IS NULL", "Missing essential field (municipality)", "."),
+    "province": Rule(
+        fails_if="province IS NULL",
+        wording="Missing essential field (province).",
+        marker="Missing essential field (province)",
+    ),
+    "municipality": Rule(
+        fails_if="municipality IS NULL",
+        wording="Missing essential field (municipality).",
+        marker="Missing essential field (municipality)",
+    ),
     "year": Rule(
-        "stated_year IS NULL",
-        "Original Year column is not",
-        " a valid number: '%s'",
-        ("coalesce(year_original, 'nan')",),
+        fails_if="stated_year IS NULL",
+        wording="Original Year column is not a valid number: '%s'",
+        marker="Original Year column is not",
+        values=("coalesce(year_original, 'nan')",),
     ),
     "date": Rule(
-        f"{START} IS NULL",
-        "Unparseable date",
-        ": '%s'%s",
-        (
+        fails_if=f"{START} IS NULL",
+        wording="Unparseable date: '%s'%s",
+        marker="Unparseable date",
+        values=(
             "coalesce(concat(native_date, ' 00:00:00'), date_range_str, 'nan')",
             """if(sanitation_remarks RLIKE 'Invalid|Ambiguous|differs significantly',
                 concat(' (', sanitation_remarks, ')'), '')""",
         ),
     ),
-    "total": Rule(f"{GRAND_TOTAL} = 0", "Missing or zero Grand Total", " for PHP loss."),
+    "total": Rule(
+        fails_if=f"{GRAND_TOTAL} = 0",
+        wording="Missing or zero Grand Total for PHP loss.",
+        marker="Missing or zero Grand Total",
+    ),
     "code": Rule(
-        "psgc_code IS NULL AND province IS NOT NULL AND municipality IS NOT NULL",
-        "PSGC code not found",
-        " for province/municipality: '%s' / '%s'.",
-        PLACE,
+        fails_if="psgc_code IS NULL AND province IS NOT NULL AND municipality IS NOT NULL",
+        wording="PSGC code not found for province/municipality: '%s' / '%s'.",
+        marker="PSGC code not found",
+        values=PLACE,
     ),
     "order": Rule(
-        f"{START} > {END}",
-        "Date range invalid",
-        ": Start date (%s) is after end date (%s).",
-        (f"string({START})", f"string({END})"),
+        fails_if=f"{START} > {END}",
+        wording="Date range invalid: Start date (%s) is after end date (%s).",
+        marker="Date range invalid",
+        values=(f"string({START})", f"string({END})"),
     ),
     "area": Rule(
-        f"""greatest({_PARTIAL}, {_TOTALLY}) > 0 AND {_TOTAL} > 0
+        fails_if=f"""greatest({_PARTIAL}, {_TOTALLY}) > 0 AND {_TOTAL} > 0
             AND abs({_PARTIAL} + {_TOTALLY} - {_TOTAL}) >= {AREA_TOLERANCE}""",
-        "Area inconsistency",
-        ": Partial(%s) + Totally(%s) != Total(%s).",
-        tuple(map(plain_decimal, AREAS)),
+        wording="Area inconsistency: Partial(%s) + Totally(%s) != Total(%s).",
+        marker="Area inconsistency",
+        values=tuple(map(plain_decimal, AREAS)),
     ),
 }
 
@@ -84,7 +96,7 @@ def error_reason(check_codes: bool = True) -> str:
 def failed_rules(reason: str) -> str:
     """SQL for the names of the rules that a stored `reason` mentions, or just `other`."""
     mentioned = ", ".join(
-        f"if(contains({reason}, {literal(rule.opening)}), '{name}', NULL)"
+        f"if(contains({reason}, {literal(rule.marker)}), '{name}', NULL)"
         for name, rule in RULES.items()
     )
     return f"split(coalesce(nullif(concat_ws(',', {mentioned}), ''), 'other'), ',')"
@@ -92,7 +104,7 @@ def failed_rules(reason: str) -> str:
 
 def failed_only_on_code(reason: str) -> str:
     """SQL for whether an unknown place is the only failure: it is first, and no other follows."""
-    code, order, area = (RULES[name].opening for name in ("code", "order", "area"))
+    code, order, area = (RULES[name].marker for name in ("code", "order", "area"))
     return f"""startswith({reason}, {literal(code)})
         AND NOT contains({reason}, {literal(SEPARATOR + order)})
         AND NOT contains({reason}, {literal(SEPARATOR + area)})"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.functions.numbers import nearest_integer
 from fieldtoll.functions.text import label
-from fieldtoll.operators.columns import derive
+from fieldtoll.operators.columns import derive, require_columns, with_absent_as_null
+from fieldtoll.operators.record_files import STRICT_REQUIRED
 from fieldtoll.operators.upkeep import backfill_outcomes, with_backfilled_codes, without_repeats
-from fieldtoll.plans.importing import MERGE_PARTITION
-from fieldtoll.schemas import PLACE, RECORD_COLUMNS, START
+from fieldtoll.plans.importing import MERGE_PARTITION, stamp_records
+from fieldtoll.schemas import PLACE, RECORD_COLUMNS, RECORD_TYPES, START
 from fieldtoll.sources.exports import write_csv, write_json_lines
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
 from fieldtoll.sources.tables import partition_columns, read_table, replace_table
@@ -28,6 +30,21 @@ def export_records_json(spark: SparkSession, table: str, output: str) -> None:
     write_json_lines(_exported(spark, table), output)
 
 
+def adopt_table(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Store a loss table that other tools wrote with the record types, and number its records."""
+    foreign = read_table(spark, table).drop("record_id", "loaded_at")
+    require_columns(foreign, STRICT_REQUIRED)
+
+    def converted(name: str, kind: str) -> str:
+        if kind == "bigint":
+            return nearest_integer(converted(name, "double"))
+        return f"try_cast({name} AS {kind})"
+
+    casts = {name: converted(name, kind) for name, kind in RECORD_TYPES.items()}
+    records = stamp_records(derive(with_absent_as_null(foreign, **RECORD_TYPES), casts))
+    return replace_table(records, output, expected_rows=foreign.count())
+
+
 def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the records partitioned by `year`, with normalized places, and check their number."""
     records = read_table(spark, table)

@@ -70,6 +70,12 @@ def code_lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.lookup_drift(data.table("code_lookup"), data.boundaries(), rows, aliases)
 
 
+def registry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far total rows and repeats inflate each province's farmers and shrink its share hit."""
+    data = Dataset(spark, data_dir)
+    return consistency.registry_inflation(data.table("farmer_registry"), data.records())
+
+
 def match_retyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that describe the same damage as another."""
     data = Dataset(spark, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from fieldtoll.sources.inbox import is_packed, read_loose_files
 from fieldtoll.sources.storage import StoragePath, is_present, require
 from fieldtoll.sources.tables import put_partition, read_table, replace_partitions, replace_table
-from fieldtoll.workspace import cached, temporary_workspace
+from fieldtoll.workspace import cached, is_local, temporary_workspace
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A cluster may have only a few executors when a stream first starts.
+_MIN_CLUSTER_PARTITIONS = 200
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "36500d"
 
@@ -67,7 +69,7 @@ def for_each_batch(
         with temporary_workspace(batch.sparkSession):
             handle(batch, batch_id)
 
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), table, pace)
 
 
@@ -131,14 +133,18 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep their state in RocksDB, unless a store was chosen.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset about the state of streams started in the block.
 
-    Without watermarks no state expires, so it must not be limited by the executors' heaps.
+    Without watermarks no state expires, so it goes to RocksDB rather than the executors' heaps. It
+    gets a partition per core, a number that stays for the life of the stream's checkpoint.
     """
-    unset = [key for key in _STATE_ON_DISK if not spark.conf.get(key, None)]
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [key for key in settings if not spark.conf.get(key, None)]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -19,12 +19,17 @@ from fieldtoll.sources.storage import StoragePath
 _temporary_folder: ContextVar[StoragePath | None] = ContextVar("temporary_folder", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fieldtoll-")
     if not context.getCheckpointDir():

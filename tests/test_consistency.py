@@ -3,6 +3,7 @@ import math
 import pytest
 
 from fieldtoll.analytics import consistency
+from fieldtoll.analytics.events import silent_places
 from fieldtoll.schemas import GRAND_TOTAL, RECORD_COLUMNS, TOTAL_AREA
 from fieldtoll.sources.geojson import read_boundaries
 from tests.support import build
@@ -72,3 +73,23 @@ def test_lookup_drift_counts_the_rows_that_each_disagreement_touches(spark, boun
         ("COLE", None, "003", "not_in_lookup", 1),
         ("GONE", "5", None, "not_on_map", 0),
     ]
+
+
+def test_total_rows_and_repeats_are_taken_out_of_the_registry(spark):
+    sheet = [("NORTH", "ALDA", 40, 1), ("North", "Bray", 20, 1), ("NORTH", "GRAND TOTAL", 60, 2)]
+    registry = build.registry(*sheet, *sheet, ("SOUTH", "COLE", None, None))
+    frames = map(spark.createDataFrame, (registry, build.records({}, {"province": None})))
+    assert sorted(consistency.registry_inflation(*frames).collect()) == [
+        ("NORTH", 240, 120, 60, 60, 30, 0.125, 0.5),
+        ("SOUTH", 0, 0, 0, 0, 0, None, None),
+    ]
+
+
+def test_a_place_is_missed_only_if_most_of_its_neighbours_report(spark, tmp_path):
+    grid = [("North", "A", f"{x}{y}", build.square(x, y)) for x in range(3) for y in range(3)]
+    folder = build.deliver(tmp_path, "grid.geojson", build.feature_collection(*grid))
+    around_corner = [{"psgc_code": code} for code in ("01", "10", "11", "11", "unmapped", None)]
+    unnamed = [{**change, "disaster_name": "Unknown"} for change in around_corner]
+    records = build.records(*around_corner, *unnamed, {"psgc_code": "00", "disaster_name": "B"})
+    silent = silent_places(spark.createDataFrame(records), read_boundaries(spark, folder))
+    assert silent.collect() == [("STORM A", 2021, "00", 3, 3, 400 / 3)]

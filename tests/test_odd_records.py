@@ -82,6 +82,7 @@ def test_registry_reports_agree_with_sql(spark, odd):
     records, registry = spark.createDataFrame(odd), spark.createDataFrame(figures)
     for name, result in {
         "province_summary": province_summary(records, registry).drop("row_no"),
+        "inflated_provinces": consistency.registry_inflation(registry, records),
         "claims_over_registry": audits.farmers_over_registry(records, registry),
     }.items():
         assert_same_table(result.toArrow(), stated(name, disasters=odd, farmer_registry=figures))
