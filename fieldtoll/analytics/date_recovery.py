@@ -22,7 +22,7 @@ from fieldtoll.functions.text import (
 )
 from fieldtoll.operators.columns import derive, settle
 from fieldtoll.operators.intervals import HAS_PERIOD
-from fieldtoll.operators.periods import with_periods
+from fieldtoll.operators.periods import STATED_YEAR, with_periods
 from fieldtoll.schemas import END, START
 
 DATE_CELLS = ("year_original", "native_date", "date_range_str")
@@ -88,7 +88,7 @@ def _rewritten(rejected: DataFrame) -> DataFrame:
     week_end = "7 * find_in_set(left(dash, 1), '1,2,3,4')"
     week_days = f"concat('$1 ', {week_end} - 6, '-', {week_end})"
     year_in_cell = extracted("replace(year_original, ',')", _LONE_YEAR)
-    lacks_year = f"stated_year IS NULL AND NOT {matches('numeric', '[0-9]{4}')}"
+    lacks_year = f"{STATED_YEAR} IS NULL AND NOT {matches('numeric', '[0-9]{4}')}"
     versions = ["tidied", *_REWRITES]
     changes = [f"if({new} != {old}, '{new}', NULL)" for old, new in pairwise(versions)]
     changes.append("if(year_cell IS NULL, NULL, 'year_cell')")

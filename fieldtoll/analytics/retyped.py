@@ -2,8 +2,9 @@
 
 Rows are first brought into one form: aliases and unambiguous misspellings of places resolved,
 dates read or recovered, labels reduced to their letters, amounts read as numbers. Two rows match
-if they then agree on the province, the commodity and all but one of municipality, period, disaster
-labels and amount; a differing period or amount must still be close. Each way of agreeing is one
+if they then agree on all but one of subject (province and commodity), municipality, period,
+disaster labels and amount. A differing period or amount must still be close, and a differing
+subject must begin or end alike, as it does after a slip of the pen. Each way of agreeing is one
 equality key, so rows are grouped and never paired.
 """
 
@@ -15,7 +16,7 @@ from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with
 from fieldtoll.analytics.spellings import suggest_aliases
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import replaced
-from fieldtoll.operators.columns import derive, settle, where_filled
+from fieldtoll.operators.columns import derive
 from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import star_edges, with_components
 from fieldtoll.operators.periods import with_periods
@@ -41,10 +42,12 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
 
     `match_id` is the least `row_id` of the rows that chains of matches connect, and `match_size`
     their number. `match_kind` is `first` for that row, `copy` for a row whose cells are exactly
-    the same, and `retyped` for the others.
+    the same, and `retyped` for the others. Subtotals, which name neither a municipality nor a
+    commodity, are left out.
     """
-    reports = _with_recovered_dates(materialize(_comparable(rows, lookup, aliases)))
-    edges = star_edges(_match_keys(reports), "row_id", ["key", "check"])
+    comparable = materialize(_comparable(rows, lookup, aliases))
+    reports = _with_recovered_dates(comparable.where("coalesce(municipality, commodity) != ''"))
+    edges = star_edges(_match_keys(reports), "row_id", ["key", "check"]).distinct()
     members = with_components(reports, "row_id", edges, connected_only=True)
     matches = members.groupBy("component").agg(
         *named(match_id="min(row_id)", match_size="count(*)", first_cells="min_by(cells, row_id)")
@@ -58,8 +61,8 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
 def _comparable(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
     corrections = suggest_aliases(rows, lookup, aliases).where("tied_names = 1")
     cells = ", ".join(f"coalesce({name}, '')" for name in SHEET_CELLS)
-    dated = with_periods(derive(rows, {"cells": f"xxhash64(native_date, {cells})"}))
-    cleaned = settle(clean_measures(normalize_text(dated, aliases)), "province", "commodity")
+    hashed = derive(rows, {"cells": f"xxhash64(native_date, {cells})"})
+    cleaned = normalize_text(with_periods(clean_measures(hashed)), aliases)
     corrected = derive(
         cleaned.join(lookup_side(corrections), list(PLACE), "left"),
         {"municipality": "coalesce(suggested_name, municipality)"},
@@ -68,9 +71,7 @@ def _comparable(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataF
             for wording, names in _WORDINGS.items()
         },
     )
-    return where_filled(corrected, "province", "commodity").select(
-        "row_id", "cells", *DATE_CELLS, *_SHOWN, *_QUANTITIES, *_WORDINGS
-    )
+    return corrected.select("row_id", "cells", *DATE_CELLS, *_SHOWN, *_QUANTITIES, *_WORDINGS)
 
 
 def _with_recovered_dates(reports: DataFrame) -> DataFrame:
@@ -83,19 +84,22 @@ def _match_keys(reports: DataFrame) -> DataFrame:
     period, damage = f"{START}, {END}", f"{TOTAL_AREA}, farmers_affected"
     figures = f"{damage}, volume_loss_mt, {GRAND_TOTAL}"
     specific = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
+    all_but_subject = f"town, {period}, disaster, {figures}"
     ways = [
-        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", f"town, {period}, disaster, {figures}"),
-        (specific, f"town, {period}, {figures}"),
-        (f"{specific} AND volume_loss_mt > 0", f"{period}, disaster, {figures}"),
+        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", f"subject, {all_but_subject}"),
+        (specific, f"left(province, 3), left(commodity, 3), {all_but_subject}"),
+        (specific, f"right(province, 3), right(commodity, 3), {all_but_subject}"),
+        (specific, f"subject, town, {period}, {figures}"),
+        (f"{specific} AND volume_loss_mt > 0", f"subject, {period}, disaster, {figures}"),
     ]
     # Two grids, half a cell apart: close values share a cell in at least one of them.
     for offset in (0.0, 0.5):
         amount = f"floor(ln({GRAND_TOTAL}) / {2 * AMOUNT_TOLERANCE} + {offset})"
         time = f"floor(unix_date({START}) / {2 * DAY_TOLERANCE} + {offset})"
-        ways.append((specific, f"town, {period}, disaster, {damage}, {amount}"))
-        ways.append((specific, f"town, {time}, disaster, {figures}"))
+        ways.append((specific, f"subject, town, {period}, disaster, {damage}, {amount}"))
+        ways.append((specific, f"subject, town, {time}, disaster, {figures}"))
     keys = ", ".join(
-        f"{usable}, xxhash64({way}, subject, {agreed}), xxhash64(-{way}, subject, {agreed})"
+        f"{usable}, xxhash64({way}, {agreed}), xxhash64(-{way}, {agreed})"
         for way, (usable, agreed) in enumerate(ways, start=1)
     )
     stacked = f"stack({len(ways)}, {keys}) AS (usable, key, `check`)"
@@ -103,4 +107,4 @@ def _match_keys(reports: DataFrame) -> DataFrame:
 
 
 def _letters(name: str) -> str:
-    return replaced(f"translate(coalesce({name}, ''), 'Ñ', 'N')", r"[^\p{L}\p{N}]+")
+    return replaced(f"replace(coalesce({name}, ''), 'Ñ', 'N')", r"[^\p{L}\p{N}]+")

@@ -26,8 +26,8 @@ _ISO_DATE = (
 
 def month_start(year: str, month_name: str) -> str:
     """The first day of the month with that full English name, in any case."""
-    month = f"find_in_set(lower({month_name}), '{','.join(MONTHS)}')"
-    return f"make_date({_within(year, 1, 9999)}, {_within(month, 1, 12)}, 1)"
+    numbers = ", ".join(f"'{name}', {number}" for number, name in enumerate(MONTHS, start=1))
+    return f"make_date({_within(year, 1, 9999)}, map({numbers})[lower({month_name})], 1)"
 
 
 def day_in_month(first_day: str, day: str) -> str:

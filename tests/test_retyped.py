@@ -15,6 +15,8 @@ SAME_DAMAGE = [
     {"municipality": "Old Alda", "date_range_str": "July 5 to 9"},
     {"municipality": "Alfa", "date_range_str": "Jul. 5\N{EN DASH}9, 2021"},
     {"municipality": "Town Proper"},
+    {"province": "Nrth"},
+    {"commodity": "Rice (palay)"},
     {"disaster_name": "TS A", "disaster_type_raw": None},
     {"date_range_str": "July 2021"},
     {GRAND_TOTAL: "100.9", "volume_loss_mt": "-"},
