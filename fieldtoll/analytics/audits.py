@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import labels, named, record_count
 from fieldtoll.functions.numbers import is_positive
 from fieldtoll.functions.text import label
-from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.ranking import median_per_key
 from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
-from fieldtoll.workspace import materialize
 
 
 def overlapping_reports(records: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, finite_values, settle, where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import LOSS, labels, named, total_farmers
 from fieldtoll.functions.numbers import is_finite, share
 from fieldtoll.functions.text import label, null_if_in, replaced, sheet_label, trimmed
-from fieldtoll.operators.columns import derive, finite_values, settle, where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.places import known_places, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.operators.registry import GRAND_TOTAL_ROW
@@ -20,7 +21,6 @@ from fieldtoll.operators.upkeep import LACKS_CODE, report_key
 from fieldtoll.operators.validation import RULES
 from fieldtoll.schemas import GRAND_TOTAL, LOSS_PARTS, MEASURES, PLACE, START
 from fieldtoll.sources.geojson import FEATURE_KEY
-from fieldtoll.workspace import materialize
 
 # The two parts of a loss may each have been rounded to whole pesos.
 PESO_TOLERANCE = 1.0

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from fieldtoll.core.columns import derive, settle
 from fieldtoll.functions.dates import MONTHS, day_in_month
 from fieldtoll.functions.text import (
     extracted,
@@ -20,7 +21,6 @@ from fieldtoll.functions.text import (
     replaced,
     single_spaced,
 )
-from fieldtoll.operators.columns import derive, settle
 from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import STATED_YEAR, with_periods
 from fieldtoll.schemas import END, START

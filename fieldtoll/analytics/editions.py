@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive
+from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import labels, named, sums
 from fieldtoll.functions.numbers import share
 from fieldtoll.functions.text import label, trimmed
-from fieldtoll.operators.columns import derive
-from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.operators.intervals import join_as_of
 from fieldtoll.operators.ranking import last_per_key, with_predecessor
 from fieldtoll.operators.registry import (
@@ -21,7 +22,6 @@ from fieldtoll.operators.registry import (
     registry_rows,
 )
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS, START
-from fieldtoll.workspace import materialize
 
 _FIRST_DATA_ROW = 2
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import where_filled
 from fieldtoll.functions.measures import labels, named, record_count, sums
 from fieldtoll.functions.numbers import is_finite
 from fieldtoll.functions.text import known_label, label
-from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, PLACE, START
 
 QUANTILES = {"p50_loss_php": 0.5, "p90_loss_php": 0.9, "p99_loss_php": 0.99}

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import (
     DISASTER,
     disaster_key,
@@ -13,13 +16,10 @@ from fieldtoll.functions.measures import (
     record_count,
     total_loss,
 )
-from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import with_components
 from fieldtoll.operators.intervals import HAS_PERIOD, starts_within, with_episode_start
 from fieldtoll.operators.maps import neighbours
 from fieldtoll.schemas import END, START
-from fieldtoll.workspace import materialize
 
 
 def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:

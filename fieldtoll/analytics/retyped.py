@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 
 from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with_proposals
 from fieldtoll.analytics.spellings import suggest_aliases
+from fieldtoll.core.columns import derive
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import replaced
-from fieldtoll.operators.columns import derive
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import star_edges, with_components
 from fieldtoll.operators.periods import with_periods
 from fieldtoll.operators.sanitizer import clean_measures, normalize_text
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, SHEET_CELLS, START, TOTAL_AREA
-from fieldtoll.workspace import materialize
 
 # Values within these tolerances always count as close, and values twice as far apart never do.
 AMOUNT_TOLERANCE = 0.01

@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, settle, where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import leading, sums
 from fieldtoll.functions.text import sheet_label
-from fieldtoll.operators.columns import derive, settle, where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.graph import with_components
 from fieldtoll.operators.places import known_places, normalize_places
 from fieldtoll.operators.ranking import first_per_key
 from fieldtoll.operators.spelling import near_names, one_edit_edges
 from fieldtoll.schemas import PLACE
-from fieldtoll.workspace import materialize
 
 
 def suggest_aliases(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, where_filled
 from fieldtoll.functions.measures import (
     DISASTER,
     disaster_key,
@@ -18,7 +19,6 @@ from fieldtoll.functions.measures import (
 )
 from fieldtoll.functions.numbers import at_cents, is_positive, share
 from fieldtoll.functions.text import upper_cased
-from fieldtoll.operators.columns import derive, where_filled
 from fieldtoll.operators.filters import TEXT_FILTERS
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
 

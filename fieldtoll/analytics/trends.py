@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.analytics.totals import yearly_place_losses
+from fieldtoll.core.columns import derive, where_filled
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.functions.dates import months_touched
 from fieldtoll.functions.measures import LOSS, labels, named, record_count, sums, total_loss
 from fieldtoll.functions.numbers import at_cents, is_positive, or_zero
-from fieldtoll.operators.columns import derive, where_filled
 from fieldtoll.operators.intervals import HAS_PERIOD, daily_changes, with_episode_start
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START
-from fieldtoll.workspace import checkpoint
 
 LATE_AFTER_DAYS = 90
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.workspace import materialize
+from fieldtoll.core.workspace import materialize
 
 # What a broadcast table may take up in memory.
 BROADCAST_BYTES = 48 * 2**20
@@ -24,6 +24,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
 
 
+def evened_out(rows: DataFrame) -> DataFrame:
+    """Deal out evenly the rows of a scan that unpacks files of very different sizes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()))
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring together the rows that a partitioned write puts into one folder.
 

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtoll.sources.storage import StoragePath
+from fieldtoll.core.storage import StoragePath
 
 _temporary_folder: ContextVar[StoragePath | None] = ContextVar("temporary_folder", default=None)
 

@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, quoted
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import checkpoint, materialize
 from fieldtoll.functions.measures import leading, sums
 from fieldtoll.functions.text import known_label, label, literal_array
 from fieldtoll.models.holdout import Evaluation, subset
-from fieldtoll.operators.columns import derive, quoted
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import END, START
 from fieldtoll.sources.tables import read_table, replace_table
-from fieldtoll.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 

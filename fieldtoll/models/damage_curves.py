@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fieldtoll.core.columns import where_filled
 from fieldtoll.functions.measures import labels, named, record_count
 from fieldtoll.functions.numbers import is_positive
-from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, TOTAL_AREA
 
 

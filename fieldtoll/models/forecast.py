@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import where_filled
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.functions.measures import labels, named, total_loss
 from fieldtoll.functions.numbers import is_positive
 from fieldtoll.models.holdout import Evaluation
-from fieldtoll.operators.columns import where_filled
 from fieldtoll.schemas import GRAND_TOTAL, START
-from fieldtoll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

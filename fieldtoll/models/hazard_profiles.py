@@ -7,14 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.functions.measures import labels, named, record_count, sums
 from fieldtoll.functions.text import known_label, literal_array
 from fieldtoll.models.category_classifier import MAX_CATEGORIES
-from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import PLACE
 from fieldtoll.sources.tables import replace_table
-from fieldtoll.workspace import checkpoint
 
 
 def cluster_hazard_profiles(

@@ -14,12 +14,12 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from fieldtoll.core.columns import derive, quoted
+from fieldtoll.core.storage import replacing, require
 from fieldtoll.functions.numbers import is_positive, or_zero
 from fieldtoll.functions.text import label
 from fieldtoll.models.holdout import Evaluation, subset
-from fieldtoll.operators.columns import derive, quoted
 from fieldtoll.schemas import GRAND_TOTAL, START
-from fieldtoll.sources.storage import replacing, require
 
 log = logging.getLogger(__name__)
 

@@ -17,8 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import clustered, lookup_side
-from fieldtoll.workspace import materialize
+from fieldtoll.core.distribution import clustered, lookup_side
+from fieldtoll.core.workspace import materialize
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.dates import months_touched
 from fieldtoll.functions.measures import named
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.schemas import END, START
-from fieldtoll.workspace import materialize
 
 HAS_PERIOD = f"{START} <= {END}"
 

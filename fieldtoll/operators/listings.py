@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import finite_values
+from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.numbers import at_cents, finite
-from fieldtoll.operators.columns import finite_values
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.filters import LossFilter, check_bounds
 from fieldtoll.operators.ranking import contenders, top_rows
 from fieldtoll.operators.registry import with_registry_figures

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import label, null_if_in, trimmed
-from fieldtoll.operators.columns import derive
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.schemas import PLACE
-from fieldtoll.workspace import checkpoint
 
 Cleaner = Callable[[str], str]
 

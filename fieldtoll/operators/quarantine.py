@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fieldtoll.core.columns import fill_empty_fields, typed_from_text, where_filled
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import labels, named
-from fieldtoll.operators.columns import fill_empty_fields, typed_from_text, where_filled
 from fieldtoll.operators.places import attach_codes, normalize_places
 from fieldtoll.operators.ranking import with_frequency_rank
 from fieldtoll.operators.record_files import check_files
@@ -20,7 +21,6 @@ from fieldtoll.schemas import (
 )
 from fieldtoll.sources.csv_files import csv_records, split_csv
 from fieldtoll.sources.ledger import IS_LOADED
-from fieldtoll.workspace import materialize
 
 UNKNOWN_TEXT = "Unknown"
 _DEFAULTS = {

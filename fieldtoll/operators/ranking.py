@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.columns import quoted
-from fieldtoll.operators.distribution import lookup_side
-from fieldtoll.workspace import materialize
+from fieldtoll.core.columns import quoted
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 
 ROWS_PER_TASK = 1_000_000
 # Buckets per unit of the logarithm in each pass of `median_per_key`. A bucket of the last pass is

@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from fieldtoll.core.columns import derive, fill_empty_fields, typed_from_text
 from fieldtoll.errors import LayoutError
 from fieldtoll.functions.csv_text import fields
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import is_filled, label, literal, literal_array, trimmed
-from fieldtoll.operators.columns import derive, fill_empty_fields, typed_from_text
 from fieldtoll.schemas import (
     AREAS,
     BOOKKEEPING,

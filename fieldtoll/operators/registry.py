@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, settle, with_absent_as_null
+from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import finite_sums, named, sums
 from fieldtoll.functions.numbers import nearest_integer, or_zero, percentage, to_number
-from fieldtoll.functions.text import (
-    label,
-    literal,
-    matches,
-    null_if_in,
-    trimmed,
-    upper_cased,
-)
-from fieldtoll.operators.columns import derive, settle, with_absent_as_null
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.functions.text import label, literal, matches, null_if_in, trimmed, upper_cased
 from fieldtoll.operators.places import Cleaner
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS
 from fieldtoll.sources.ledger import IS_LOADED, LOADED

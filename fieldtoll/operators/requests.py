@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import null_if_in, upper_cased
-from fieldtoll.operators.columns import derive
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.filters import QUARTER_BOUNDS, TEXT_FILTERS, YEAR_BOUNDS
 from fieldtoll.operators.listings import LATEST_LIMIT, LATEST_LIMIT_BOUNDS, latest_first
 from fieldtoll.operators.maps import place_totals
 from fieldtoll.operators.ranking import top_rows_per_key
 from fieldtoll.schemas import END, PLACE, START
-from fieldtoll.workspace import materialize
 
 MAP_BOUNDS = {"quarter": QUARTER_BOUNDS, "year": YEAR_BOUNDS}
 DETAIL_BOUNDS = {**MAP_BOUNDS, "row_limit": LATEST_LIMIT_BOUNDS}

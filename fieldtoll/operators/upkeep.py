@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, quoted
+from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import is_filled, label, trimmed
-from fieldtoll.operators.columns import derive, quoted
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.places import attach_codes, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.schemas import END, ORIGIN, PLACE, RECORD_COLUMNS, START

@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.analytics.totals import loss_cube
+from fieldtoll.core.reporting import warn_about
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.operators import listings
 from fieldtoll.operators.filters import LossFilter
 from fieldtoll.operators.registry import with_registry_figures
@@ -17,11 +19,9 @@ from fieldtoll.operators.requests import (
     map_answers,
     out_of_bounds,
 )
-from fieldtoll.reporting import warn_about
 from fieldtoll.schemas import BOOKKEEPING
 from fieldtoll.sources.exports import write_json_array
 from fieldtoll.sources.tables import read_table, read_table_if_present, replace_table
-from fieldtoll.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

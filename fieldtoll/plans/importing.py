@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.storage import is_present
+from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.record_files import (
     LENIENT_REQUIRED,
     LENIENT_SUFFIXES,
@@ -31,7 +33,6 @@ from fieldtoll.schemas import BOOKKEEPING, RECORD_COLUMNS, START
 from fieldtoll.sources.csv_files import split_csv
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
-from fieldtoll.sources.storage import is_present
 from fieldtoll.sources.tables import (
     append_table,
     partition_columns,
@@ -41,7 +42,6 @@ from fieldtoll.sources.tables import (
     replace_table,
     table_schema,
 )
-from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
 

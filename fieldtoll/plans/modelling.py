@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtoll.core.distribution import spread
 from fieldtoll.models.category_classifier import predict_categories, train_category_classifier
 from fieldtoll.models.holdout import Evaluation
 from fieldtoll.models.loss_estimator import estimate_losses, train_loss_estimator
-from fieldtoll.operators.distribution import spread
 from fieldtoll.sources.tables import read_table, replace_table
 
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtoll.operators.columns import with_absent_as_null
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.core.columns import with_absent_as_null
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.storage import fingerprint, is_present
 from fieldtoll.operators.quarantine import (
     check_error_files,
     quarantine_rows,
@@ -21,7 +22,6 @@ from fieldtoll.sources.exports import write_csv
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
-from fieldtoll.sources.storage import fingerprint, is_present
 from fieldtoll.sources.tables import partition_columns, read_table, replace_table
 
 log = logging.getLogger(__name__)

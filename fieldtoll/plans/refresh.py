@@ -8,8 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtoll.core.columns import derive
+from fieldtoll.core.storage import StoragePath, fingerprint, is_present
+from fieldtoll.core.workspace import cached
 from fieldtoll.errors import ReconciliationError
-from fieldtoll.operators.columns import derive
 from fieldtoll.operators.quarantine import as_quarantined
 from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
 from fieldtoll.operators.sanitizer import HAS_CELLS, IS_CLEAN, IS_REJECTED, with_sheet_origin
@@ -22,9 +24,7 @@ from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import warn_about_failures
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
-from fieldtoll.sources.storage import StoragePath, fingerprint, is_present
 from fieldtoll.sources.tables import read_table, replace_table
-from fieldtoll.workspace import cached
 
 log = logging.getLogger(__name__)
 

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import lookup_side
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.storage import is_present
+from fieldtoll.core.workspace import cached
 from fieldtoll.operators.places import normalize_places
 from fieldtoll.operators.ranking import last_per_key
 from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.lookups import read_aliases
-from fieldtoll.sources.storage import is_present
 from fieldtoll.sources.tables import (
     append_table,
     read_table_if_present,
     replace_partitions,
     replace_table,
 )
-from fieldtoll.workspace import cached
 
 MODES = ("append", "overwrite", "dynamic_overwrite")
 PARTITION = "province"

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import spread
+from fieldtoll.core.distribution import evened_out, spread
+from fieldtoll.core.reporting import warn_about
+from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.sanitizer import (
     HAS_CELLS,
     IS_CLEAN,
@@ -19,7 +21,6 @@ from fieldtoll.operators.sanitizer import (
     sanitize,
     without_absent_measures,
 )
-from fieldtoll.reporting import warn_about
 from fieldtoll.schemas import (
     LOSS_SHEET_HEADER_ROW,
     LOSS_SHEET_HEADERS,
@@ -32,7 +33,6 @@ from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup_if_usable
 from fieldtoll.sources.tables import read_table
 from fieldtoll.sources.workbooks import scan_workbooks
-from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +75,9 @@ def sanitized_once(
     rows: DataFrame, lookup: DataFrame | None, aliases: DataFrame, identity: Sequence[str]
 ) -> DataFrame:
     """The sanitized `rows` with their `identity` columns, stored for several outputs to read."""
-    sanitized = sanitize(spread(rows), lookup, aliases)
-    if "absent" not in rows.columns:
+    from_workbooks = "absent" in rows.columns
+    sanitized = sanitize(evened_out(rows) if from_workbooks else spread(rows), lookup, aliases)
+    if not from_workbooks:
         return materialize(sanitized.select(*identity, *SANITIZED_COLUMNS))
     stored = materialize(sanitized.select(*identity, "absent", *SANITIZED_COLUMNS))
     return without_absent_measures(stored).drop("absent")

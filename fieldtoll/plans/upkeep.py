@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, require_columns, with_absent_as_null
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.numbers import nearest_integer
 from fieldtoll.functions.text import label
-from fieldtoll.operators.columns import derive, require_columns, with_absent_as_null
 from fieldtoll.operators.record_files import STRICT_REQUIRED
 from fieldtoll.operators.upkeep import backfill_outcomes, with_backfilled_codes, without_repeats
 from fieldtoll.plans.importing import MERGE_PARTITION, stamp_records
@@ -15,7 +16,6 @@ from fieldtoll.schemas import PLACE, RECORD_COLUMNS, RECORD_TYPES, START
 from fieldtoll.sources.exports import write_csv, write_json_lines
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
 from fieldtoll.sources.tables import partition_columns, read_table, replace_table
-from fieldtoll.workspace import materialize
 
 EXPORTED_COLUMNS = ("record_id", *RECORD_COLUMNS)
 

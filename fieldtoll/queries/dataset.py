@@ -7,11 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtoll.operators.distribution import spread
+from fieldtoll.core.distribution import spread
+from fieldtoll.core.workspace import scratch_folder
 from fieldtoll.sources.geojson import read_boundaries
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.tables import read_table, replace_table
-from fieldtoll.workspace import scratch_folder
 
 
 class Dataset:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import with_absent_as_null
 from fieldtoll.operators import record_files
-from fieldtoll.operators.columns import with_absent_as_null
 from fieldtoll.operators.quarantine import (
     check_error_files,
     quarantine_rows,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.columns import with_absent_as_null
+from fieldtoll.core.columns import with_absent_as_null
 from fieldtoll.operators.sanitizer import SANITIZED_COLUMNS
 from fieldtoll.plans.registry import PARTITION
 from fieldtoll.queries.dataset import Dataset

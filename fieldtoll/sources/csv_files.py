@@ -12,13 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import derive, settle
+from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.csv_text import field_count, fields, quotes_close, records_in
 from fieldtoll.functions.text import literal_array
-from fieldtoll.operators.columns import derive, settle
-from fieldtoll.operators.distribution import lookup_side, spread
 from fieldtoll.sources.csv_pieces import cut_between_records
 from fieldtoll.sources.inbox import CONTENT_TEXT, FILE_COLUMNS, file_size
-from fieldtoll.workspace import materialize
 
 # A file is cut if it is more than one core's share of the inbox, within these bounds in bytes.
 WHOLE_FILE_BOUNDS = (8 * 2**20, 128 * 2**20)

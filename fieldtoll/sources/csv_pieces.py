@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.csv_text import quotes_close
 from fieldtoll.functions.measures import named
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.sources.inbox import file_lines
-from fieldtoll.workspace import materialize
 
 LINES_PER_BLOCK = 4096
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtoll.operators.columns import finite_values, quoted
+from fieldtoll.core.columns import finite_values, quoted
+from fieldtoll.core.storage import StoragePath, replacing, require
+from fieldtoll.core.workspace import checkpoint
 from fieldtoll.sources.inbox import BYTE_ORDER_MARK
-from fieldtoll.sources.storage import StoragePath, replacing, require
-from fieldtoll.workspace import checkpoint
 
 # About 100 MB of loss records, so that an importing task can take a whole file.
 ROWS_PER_CSV_FILE = 500_000

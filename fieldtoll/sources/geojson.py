@@ -9,13 +9,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import finite_values, require_columns
+from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.reporting import warn_about
+from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError
-from fieldtoll.operators.columns import finite_values, require_columns
-from fieldtoll.operators.distribution import lookup_side, spread
-from fieldtoll.reporting import warn_about
 from fieldtoll.sources.exports import BYTES_PER_DOCUMENT, json_object, write_document
 from fieldtoll.sources.inbox import CONTENT_TEXT, is_packed, listed_names, read_inbox
-from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
 

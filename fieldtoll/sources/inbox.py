@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.sources.storage import exact_pattern, require
+from fieldtoll.core.storage import exact_pattern, require
 from fieldtoll.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

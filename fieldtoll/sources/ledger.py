@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.operators.distribution import lookup_side
-from fieldtoll.reporting import warn_about
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.reporting import warn_about
+from fieldtoll.core.storage import StoragePath
+from fieldtoll.core.workspace import materialize
 from fieldtoll.schemas import ORIGIN
-from fieldtoll.sources.storage import StoragePath
 from fieldtoll.sources.tables import read_table_if_present
-from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
 

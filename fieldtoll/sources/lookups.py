@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import require_columns
+from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError, MissingInputError
-from fieldtoll.operators.columns import require_columns
 from fieldtoll.sources.csv_files import csv_records, missing_from_header, split_csv
 from fieldtoll.sources.inbox import is_packed, read_inbox
 from fieldtoll.sources.tables import read_table
-from fieldtoll.workspace import materialize
 
 log = logging.getLogger(__name__)
 

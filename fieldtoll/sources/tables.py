@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtoll.core.distribution import clustered
+from fieldtoll.core.storage import StoragePath, is_present, replacing, require
 from fieldtoll.errors import LayoutError, ReconciliationError
-from fieldtoll.operators.distribution import clustered
-from fieldtoll.sources.storage import StoragePath, is_present, replacing, require
 
 _LAYOUT_FOLDER = "_layout"
 _JOB_ATTEMPT = "mapreduce.job.application.attempt.id"

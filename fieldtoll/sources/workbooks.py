@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtoll.core.distribution import spread
 from fieldtoll.functions.text import WHITE_SPACE
-from fieldtoll.operators.distribution import spread
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

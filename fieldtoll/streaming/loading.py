@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldtoll.operators.distribution import spread
+from fieldtoll.core.distribution import spread
+from fieldtoll.core.workspace import cached
 from fieldtoll.operators.sanitizer import (
     HAS_CELLS,
     IS_CLEAN,
@@ -32,7 +33,6 @@ from fieldtoll.streaming.runtime import (
     stream_table,
     write_batch,
 )
-from fieldtoll.workspace import cached
 
 
 def stream_import_records(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from fieldtoll.core.storage import StoragePath, is_present, require
+from fieldtoll.core.workspace import cached, is_local, temporary_workspace
 from fieldtoll.sources.inbox import is_packed, read_loose_files
-from fieldtoll.sources.storage import StoragePath, is_present, require
 from fieldtoll.sources.tables import put_partition, read_table, replace_partitions, replace_table
-from fieldtoll.workspace import cached, is_local, temporary_workspace
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

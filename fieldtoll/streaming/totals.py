@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtoll.analytics.trends import LATE_AFTER_DAYS
+from fieldtoll.core.columns import where_filled
+from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.workspace import cached
 from fieldtoll.functions.measures import (
     DISASTER,
     disaster_key,
@@ -18,8 +21,6 @@ from fieldtoll.functions.measures import (
     total_loss,
 )
 from fieldtoll.functions.text import label
-from fieldtoll.operators.columns import where_filled
-from fieldtoll.operators.distribution import lookup_side
 from fieldtoll.operators.maps import boundary_totals, drawable_codes
 from fieldtoll.operators.quarantine import check_error_files, reasons_by_file
 from fieldtoll.operators.record_files import verdicts
@@ -38,7 +39,6 @@ from fieldtoll.streaming.runtime import (
     stream_table,
     upsert,
 )
-from fieldtoll.workspace import cached
 
 SHARDS = 8
 

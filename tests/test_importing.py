@@ -3,13 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from fieldtoll.core.storage import fingerprint
 from fieldtoll.errors import MissingInputError
 from fieldtoll.plans import importing
 from fieldtoll.plans.upkeep import store_for_merging
 from fieldtoll.schemas import END, GRAND_TOTAL, RECORD_COLUMNS, START
 from fieldtoll.sources import ledger
 from fieldtoll.sources.inbox import read_inbox
-from fieldtoll.sources.storage import fingerprint
 from fieldtoll.sources.tables import append_table, read_table
 from tests.support import build
 from tests.support.faults import stopping_after

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from fieldtoll.analytics import audits, trends
-from fieldtoll.operators import distribution
+from fieldtoll.core import distribution
+from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.filters import LossFilter
 from fieldtoll.operators.listings import latest_records
 from fieldtoll.operators.quarantine import check_error_files, quarantine_rows
@@ -13,7 +14,6 @@ from fieldtoll.operators.registry import with_registry_figures
 from fieldtoll.operators.requests import map_answers
 from fieldtoll.operators.sanitizer import IS_CLEAN, SANITIZED_COLUMNS, sanitize
 from fieldtoll.queries.dataset import Dataset
-from fieldtoll.workspace import materialize
 from tests.support import build
 
 
