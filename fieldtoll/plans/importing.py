@@ -40,6 +40,7 @@ from fieldtoll.sources.tables import (
     read_table_if_present,
     replace_partitions,
     replace_table,
+    restore_partitions,
     table_schema,
 )
 
@@ -118,6 +119,7 @@ def merge_records(
     A table partitioned by `start_year` has only the years of the incoming reports rewritten.
     Any other table is rewritten whole.
     """
+    restore_partitions(spark, table)
     ledger, stored = Ledger(spark, table), read_table(spark, table)
     header = _data_columns(spark, table)
     split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))

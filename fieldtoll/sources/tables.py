@@ -111,6 +111,20 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
         replace_table(others.unionByName(rows, allowMissingColumns=True), path, [column])
 
 
+def restore_partitions(spark: SparkSession, path: str) -> None:
+    """Put in place the partitions that a killed `replace_partitions` left missing.
+
+    Spark removes an old partition just before it moves in the new one. A job that builds on the
+    stored rows must call this before it reads them.
+    """
+    table = StoragePath(spark, path)
+    for staging in table.children():
+        if staging.name.startswith(".spark-staging-") and (staging / "_SUCCESS").exists():
+            for partition in staging.children():
+                if "=" in partition.name and not (table / partition.name).exists():
+                    partition.move_to(table / partition.name)
+
+
 def put_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
     """Store `rows` as the partition `column = value`, in place of any that is there already.
 

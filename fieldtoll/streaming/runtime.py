@@ -14,7 +14,13 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from fieldtoll.core.storage import StoragePath, is_present, require
 from fieldtoll.core.workspace import cached, is_local, temporary_workspace
 from fieldtoll.sources.inbox import is_packed, read_loose_files
-from fieldtoll.sources.tables import put_partition, read_table, replace_partitions, replace_table
+from fieldtoll.sources.tables import (
+    put_partition,
+    read_table,
+    replace_partitions,
+    replace_table,
+    restore_partitions,
+)
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,6 +75,7 @@ def for_each_batch(
         with temporary_workspace(batch.sparkSession):
             handle(batch, batch_id)
 
+    restore_partitions(stream.sparkSession, table)
     with _state_settings(stream.sparkSession):
         return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), table, pace)
 
