@@ -43,6 +43,9 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def is_empty_folder(self) -> bool:
+        return self.is_folder() and not self._system.listStatusIterator(self._path).hasNext()
+
     def children(self) -> list[StoragePath]:
         """The entries of this folder by name; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -122,10 +125,13 @@ def replacing(spark: SparkSession, path: str) -> Iterator[StoragePath]:
 
 
 def is_present(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, after completing a replacement that stopped between its two moves."""
+    """Whether more than an empty folder is at `path`.
+
+    A replacement that stopped between its two moves is completed first.
+    """
     output = StoragePath(spark, path)
     if output.exists():
-        return True
+        return not output.is_empty_folder()
     prefix = f"_{output.name}."
     for sibling in reversed(output.parent.children()):
         stamp, _, state = sibling.name.removeprefix(prefix).partition(".")
@@ -135,16 +141,16 @@ def is_present(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def require(spark: SparkSession, path: str) -> None:
-    """Stop unless `path` exists."""
-    if not is_present(spark, path):
+def require(spark: SparkSession, path: str, may_be_empty: bool = False) -> None:
+    """Stop unless something is at `path`. With `may_be_empty`, an empty folder will do."""
+    if not (is_present(spark, path) or (may_be_empty and StoragePath(spark, path).exists())):
         raise MissingInputError(f"Nothing found at {path}.")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a file under `paths` does. No content is read."""
     for path in paths:
-        require(spark, path)
+        require(spark, path, may_be_empty=True)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     combined = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
     return files.agg(F.hex(F.coalesce(combined, F.lit(0)))).first()[0].lower()

@@ -23,7 +23,7 @@ from fieldtoll.core.workspace import materialize
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# 16 MB of node numbers. Once no more edges are left, further passes cost more than they save.
+# 16 MB of node numbers. Below this many edges, further passes cost more than they save.
 EDGES_PER_TASK = 1_000_000
 
 

@@ -38,7 +38,7 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder, a packed table or a single file."""
     if is_packed(path):
         return read_table(spark, path)
-    require(spark, path)
+    require(spark, path, may_be_empty=True)
     return read_loose_files(spark, [path])
 
 

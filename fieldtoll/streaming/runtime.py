@@ -88,11 +88,11 @@ def for_each_delivery(
         return for_each_batch(stream_table(spark, inbox, pace), handle, table, pace)
 
     def open_files(listed: DataFrame, batch_id: int) -> None:
-        # A batch lists no more files than the pace allows.
-        if paths := [path for (path,) in listed.collect()]:
+        # The pace bounds a batch. Spark repeats its files for each name that looks like a pattern.
+        if paths := [path for (path,) in listed.distinct().collect()]:
             handle(read_loose_files(listed.sparkSession, paths), batch_id)
 
-    require(spark, inbox)
+    require(spark, inbox, may_be_empty=True)
     listing = _reader(spark, pace).format("binaryFile").schema(_BINARY_FILES).load(inbox)
     return for_each_batch(listing.select("path"), open_files, table, pace)
 

@@ -42,6 +42,19 @@ def test_bad_arguments_stop_the_job(spark, inbox, table):
         importing.import_records(spark, build.deliver(inbox, "a.csv", ""), table, "upsert")
 
 
+def test_folders_that_were_made_in_advance_count_as_empty(spark, inbox, tmp_path):
+    table = tmp_path / "new"
+    table.mkdir()
+    inbox.mkdir()
+    with pytest.raises(MissingInputError):
+        read_table(spark, str(table))
+    assert importing.import_records(spark, str(inbox), str(table)).processed == 0
+
+    build.deliver(inbox / "archive", "old.csv", totals_file(1))
+    importing.import_records(spark, build.deliver(inbox, "a.csv", totals_file(2)), str(table))
+    assert stored_totals(spark, str(table)) == [2]
+
+
 def test_files_load_once_and_failed_ones_are_tried_again(spark, inbox, table, caplog):
     build.deliver(inbox, "good é.csv", totals_file(1, 1), at=datetime(2022, 1, 1))
     build.deliver(inbox, "short.csv", totals_file(2, columns=REQUIRED[1:]))

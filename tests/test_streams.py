@@ -71,6 +71,13 @@ def test_a_folder_of_loose_files_can_be_streamed(spark, tmp_path, table):
     assert importing.import_records(spark, inbox, table).processed == 0
 
 
+def test_brackets_in_a_name_do_not_double_the_other_files(spark, tmp_path, table):
+    for name in ("plain.csv", "50% a+b.csv", "copy [1].csv"):
+        inbox = build.deliver(tmp_path / "inbox", name, build.csv_text({}))
+    loading.stream_import_records(spark, inbox, table).awaitTermination()
+    assert read_table(spark, table).count() == 3
+
+
 def test_a_stop_between_the_two_tables_neither_loses_nor_doubles(spark, tmp_path, source, table):
     lookup, quarantine = build.store(build.lookup(), tmp_path / "codes.parquet"), f"{tmp_path}/q"
     bad, blank = {"province": None}, dict.fromkeys(SHEET_CELLS)
