@@ -36,7 +36,7 @@ def settle(rows: DataFrame, *names: str) -> DataFrame:
     listed = ", ".join(names)
     same_row = f"filter(array(struct({listed})), _ -> true)"
     settled = rows.selectExpr(f"* EXCEPT ({listed})", f"inline({same_row})")
-    return settled.selectExpr(*map(quoted, rows.columns))
+    return settled.select(*map(quoted, rows.columns))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

@@ -124,9 +124,11 @@ def packed_inbox(*files: tuple[str, str | bytes], first_id: int = 1) -> pa.Table
 
 
 def store(rows: pa.Table, folder: Path) -> str:
-    """Add `rows` to the Parquet table in `folder` as one more file."""
+    """Add `rows` to the Parquet table in `folder` as one more file, which appears all at once."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(rows, folder / "_draft")
+    (folder / "_draft").rename(file)
     return str(folder)
 
 

@@ -145,6 +145,14 @@ def test_the_lenient_import_fills_defaults_and_widens_the_table(spark, inbox, ta
     assert new.items() >= {**dict.fromkeys(RECORD_COLUMNS), **expected}.items()
 
 
+def test_any_header_can_become_a_column(spark, inbox, table):
+    extras = {name: name for name in ("${spark.app.name}", "a, 'b'\n", "*", "fields", "piece")}
+    text = build.csv_text(extras, columns=[START, END, *extras])
+    importing.import_records_lenient(spark, build.deliver(inbox, "a.csv", text), table)
+    _, new = read_table(spark, table).orderBy("record_id").toArrow().to_pylist()
+    assert new.items() >= extras.items()
+
+
 @pytest.mark.parametrize("by_year", [False, True])
 def test_a_merge_applies_each_report_once_even_after_a_stop(spark, tmp_path, by_year):
     other_year = {START: date(2015, 1, 1), GRAND_TOTAL: 4}

@@ -5,10 +5,17 @@ import pytest
 
 from fieldtoll.errors import LayoutError, MissingInputError
 from fieldtoll.operators.filters import LossFilter
+from fieldtoll.operators.maps import BASE_MAP_PROPERTIES, map_order
 from fieldtoll.plans import maps
 from fieldtoll.schemas import GRAND_TOTAL
-from fieldtoll.sources.geojson import BoundaryProperties, read_boundaries
+from fieldtoll.sources.geojson import (
+    FEATURE_KEY,
+    BoundaryProperties,
+    read_boundaries,
+    write_feature_collection,
+)
 from tests.support import build
+from tests.support.compare import assert_same_table
 
 WITH_HOLE = build.square(5.12345678901234)["coordinates"] * 2
 ISLANDS = {"type": "MultiPolygon", "coordinates": [WITH_HOLE, build.square(1e-7)["coordinates"]]}
@@ -95,6 +102,15 @@ def test_a_filtered_map_overlays_the_exported_base_map(spark, table, boundaries,
     ]
 
 
+def test_a_base_map_in_several_parts_reads_back_whole(spark, table, boundaries, tmp_path):
+    features = maps.export_base_map(spark, table, boundaries, f"{tmp_path}/whole.geojson")
+    parts, names = tmp_path / "parts", list(BASE_MAP_PROPERTIES)
+    write_feature_collection(features, str(parts), names, map_order(), max_bytes=400)
+    assert len(list(parts.glob("*.json"))) > 1
+    read_back = maps.read_base_map(spark, str(parts))
+    assert_same_table(*(rows.drop(*FEATURE_KEY).toArrow() for rows in (read_back, features)))
+
+
 def test_a_table_without_codes_is_matched_by_name(spark, boundaries, tmp_path, caplog):
     table = build.store(build.records(*RECORDS).drop_columns("psgc_code"), tmp_path / "losses")
     maps.export_base_map(spark, table, boundaries, f"{tmp_path}/base.geojson")

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fieldtoll.plans import importing, registry
+from fieldtoll.plans.quarantine import release_quarantined_rows
 from fieldtoll.schemas import GRAND_TOTAL, RECORD_COLUMNS, REJECT_COLUMNS, SHEET_CELLS, START
 from fieldtoll.sources.ledger import Ledger
 from fieldtoll.sources.tables import read_table
@@ -96,6 +97,34 @@ def test_a_stop_between_the_two_tables_neither_loses_nor_doubles(spark, tmp_path
     assert sorted(build.values(read_table(spark, quarantine), "row_no")) == [11, 20]
 
 
+def test_rows_that_a_stream_rejected_can_be_released(spark, tmp_path, source, table):
+    old_codes = build.store(build.lookup(), tmp_path / "old.parquet")
+    new_codes = build.store(build.lookup(("North", "Bray", "002")), tmp_path / "new.parquet")
+    rows = build.store(build.raw_rows({"municipality": "Bray"}, {"province": None}), source)
+    quarantine = f"{tmp_path}/quarantine"
+    loading.stream_sanitize_reports(spark, rows, old_codes, table, quarantine).awaitTermination()
+
+    release = release_quarantined_rows(spark, quarantine, new_codes, f"{tmp_path}/released")
+
+    assert [row["psgc_code"] for row in build.csv_rows(release.inbox)] == ["002"]
+    assert build.values(read_table(spark, quarantine), "row_no") == [2]
+
+
+def test_a_stream_that_runs_on_picks_up_later_files(spark, source, table):
+    first, *later = RECORD_BATCHES
+    pace = runtime.Pace(every="1 second")
+    query = totals.stream_weekly_losses(spark, build.store(first, source), table, pace)
+    try:
+        for batch in later:
+            query.processAllAvailable()
+            build.store(batch, source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    weeks = read_table(spark, table).drop("shard")
+    assert_same_table(weeks.toArrow(), stated("weekly_losses", disasters=ALL_RECORDS))
+
+
 def test_an_older_workbook_never_displaces_a_newer_one(spark, tmp_path, source):
     stored = build.registry(("NORTH", "OLD", 1, 1.0), ("EAST", "OLD", 1, 1.0))
     table = build.store(stored, tmp_path / "registry")
