@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import quoted
 from fieldtoll.core.workspace import materialize
 
 # What a broadcast table may take up in memory.
 BROADCAST_BYTES = 48 * 2**20
-# Files this small stay within that even if they unpack to a hundred times their size.
-UNMEASURED_BYTES = BROADCAST_BYTES // 100
+# What comes from files this small is cheaper to compute twice than to store.
+RECOMPUTED_BYTES = 2**19
 SMALL_WRITE_BYTES = 16 * 2**20
 
 _BYTES_PER_ROW = 48
@@ -44,15 +45,19 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may have hot keys.
 
-    Unless it comes from tiny files, the table is computed once and measured. If it is small it is
-    broadcast, and the larger side is not shuffled at all. Otherwise it joins as a plain scan in a
-    sort-merge join, the shape in which adaptive execution splits hot partitions.
+    The table is always measured, since files say little about what they unpack to. If it is small
+    it is broadcast, and the larger side is not shuffled at all. Otherwise it joins as a plain scan
+    in a sort-merge join, the shape in which adaptive execution splits hot partitions.
     """
-    if _estimated_bytes(table) <= UNMEASURED_BYTES:
+    if _estimated_bytes(table) > RECOMPUTED_BYTES:
+        table = _as_plain_scan(table)
+    if _bytes_in_memory(table) <= BROADCAST_BYTES:
         return F.broadcast(table)
-    stored = table if _is_plain_scan(table) else materialize(table)
-    fits = _bytes_in_memory(stored) <= BROADCAST_BYTES
-    return F.broadcast(stored) if fits else stored.hint("merge")
+    return _as_plain_scan(table).hint("merge")
+
+
+def _as_plain_scan(rows: DataFrame) -> DataFrame:
+    return rows if _is_plain_scan(rows) else materialize(rows)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -68,7 +73,11 @@ def _is_plain_scan(rows: DataFrame) -> bool:
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:
-    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "array", "struct"))]
-    fixed = _BYTES_PER_ROW + 8 * len(rows.columns)
-    sizes = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
-    return rows.selectExpr(f"sum({' + '.join([f'{fixed}L', *sizes])})").first()[0] or 0
+    sizes = [f"{_BYTES_PER_ROW + 8 * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith(("array", "struct", "map")):
+            # A nested value takes 8 bytes or more, and prints in 3 or more.
+            sizes.append(f"coalesce(3L * octet_length(string({quoted(name)})), 0)")
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0

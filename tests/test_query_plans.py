@@ -84,7 +84,7 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, plan, monk
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         session.conf.set(f"spark.sql.{key}", value)
-    monkeypatch.setattr(distribution, "UNMEASURED_BYTES", 0)
+    monkeypatch.setattr(distribution, "RECOMPUTED_BYTES", 0)
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", 1000)
     records = session.range(30_000, numPartitions=8).selectExpr(
         "'NORTH' AS province",
