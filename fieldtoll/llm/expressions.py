@@ -12,7 +12,7 @@ from fieldtoll.core.columns import quoted
 from fieldtoll.functions.text import literal
 
 
-def let(body: str, **values: str) -> str:
+def let(body: str, /, **values: str) -> str:
     """`body`, with each named value computed once. A value may use those named before it.
 
     A column would not do: Catalyst copies a column's expression into filters and lambdas, where it

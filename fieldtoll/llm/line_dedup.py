@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.workspace import materialize
+from fieldtoll.llm.arrays import changes
 from fieldtoll.llm.expressions import ascii_lower, index_range, let, lines_of, text_or_empty
 from fieldtoll.llm.frames import document_key, with_findings
 
@@ -121,9 +122,9 @@ def _scan_range(
         rows = batch if held is None else pa.concat_batches([held, batch])
         high, low = (rows[name].to_numpy() for name in _HASH)
         first_hash = first_hash or (high[0], low[0])
-        new_line = _changes(high) | _changes(low)
-        new_document = new_line | _changes(rows["document_hash"].to_numpy())
-        new_occurrence = new_document | _changes(rows["position"].to_numpy())
+        new_line = changes(high) | changes(low)
+        new_document = new_line | changes(rows["document_hash"].to_numpy())
+        new_occurrence = new_document | changes(rows["position"].to_numpy())
         starts, line = np.flatnonzero(new_line), np.cumsum(new_line) - 1
         counts = np.cumsum([new_document, new_occurrence], axis=1)
         nth_document, occurrence = counts - counts[:, starts[line]] + 1
@@ -138,10 +139,6 @@ def _scan_range(
         yield _at_edge(held)
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([[True], values[1:] != values[:-1]])
-
-
 def _at_edge(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*rows.columns[:-1], pa.repeat(True, len(rows))], schema=rows.schema)
 

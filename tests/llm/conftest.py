@@ -1,5 +1,7 @@
 import pytest
 
+from fieldtoll.llm.bpe import Vocabulary
+
 
 @pytest.fixture
 def small_tasks(spark):
@@ -15,3 +17,8 @@ def small_tasks(spark):
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def vocabulary():
+    return Vocabulary.load()
