@@ -1,4 +1,4 @@
-"""Steps that several operators share: naming documents, joining results back, prefix sums."""
+"""Steps that several operators share: naming documents, joining results back, scanning."""
 
 from __future__ import annotations
 
@@ -59,3 +59,14 @@ def with_offsets(rows: DataFrame, order: str, size: str) -> DataFrame:
     within = F.sum(size).over(Window.partitionBy("part").orderBy(order)) - F.col(size)
     placed = ranges.join(F.broadcast(bases), "part")
     return placed.withColumn("offset", F.col("base") + within).drop("part", "base")
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows, picked by their hash and so the same in every run.
+
+    Thinning comes first, so that the rows which meet in one task do not grow with the partitions.
+    """
+    digest = F.xxhash64("*")
+    distinct = rows.agg(F.approx_count_distinct(digest)).first()[0]
+    thinned = rows.where(F.pmod(digest, F.lit(max(1, distinct // (2 * size + 50)))) == 0)
+    return thinned.distinct().orderBy(F.xxhash64(*map(quoted, rows.columns))).limit(size)
