@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.core.distribution import spread
 from fieldtoll.functions.text import literal_array
+from fieldtoll.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from fieldtoll.llm.decontamination import find_contamination
+from fieldtoll.llm.jaccard import jaccard_join
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
 from fieldtoll.llm.quality import BASE_RULES, judge_quality
+from fieldtoll.llm.surrogates import replace_personal_data
+from fieldtoll.llm.training_order import ShardLayout, read_training_shards, write_training_shards
 from fieldtoll.queries.dataset import Dataset
 
+ORDER_KEY = "first epoch"
+SURROGATE_KEY_SETTING = "spark.fieldtoll.surrogate.secret"
+
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words and which items it shares with the benchmark."""
@@ -42,6 +49,55 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled training shards, and list each slot as it reads back."""
+    vocabulary, folder = Vocabulary.load(), Dataset(spark, data_dir).output("shards")
+    encoded = encode_texts(_documents(spark, data_dir), vocabulary)
+    write_training_shards(encoded, folder, ORDER_KEY, vocabulary.end_of_document)
+    layout = ShardLayout.read(spark, folder)
+    length, per_shard = layout.sequence_length, layout.sequences_per_shard
+    return read_training_shards(spark, folder).selectExpr(
+        "slot",
+        f"slot DIV {per_shard} AS shard",
+        f"slot % {per_shard} * {layout.stride} AS byte_offset",
+        "sequence_no",
+        f"least({length}, {layout.n_tokens}L - sequence_no * {length}) AS n_tokens",
+        "sha2(data, 256) AS data_sha256",
+    )
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of their ids and of what these decode to."""
+    vocabulary = Vocabulary.load()
+    encoded = encode_texts(_documents(spark, data_dir), vocabulary)
+    return decode_tokens(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles and the least id in its group of near copies."""
+    grouped = jaccard_join(_documents(spark, data_dir)).documents
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and how many of which kinds it got.
+
+    The key is the session's `SURROGATE_KEY_SETTING`. Without one, a key known to all is used.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "not a secret")
+    return replace_personal_data(_documents(spark, data_dir), key).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(entities)) AS n_entities",
+        "array_join(sort_array(array_distinct(entities.kind)), ',') AS kinds",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it loses as shared by ten documents, and a digest of the rest."""
     cleaned = apply_keep_bitmaps(with_keep_bitmaps(_documents(spark, data_dir)))
