@@ -1,7 +1,8 @@
 """Proposing a disaster category from the kind of damage, the season and the province.
 
-The model is naive Bayes, which needs only counts. It is stored as a table with one array of
-scores per feature value, so training is one aggregation and scoring is a lookup per feature.
+The model is naive Bayes, which needs only counts. It is stored as a table with a row for each
+feature value and category that were seen together, so there may be any number of categories.
+Training is one aggregation, and scoring is a join and an arg-max for each distinct case.
 """
 
 from __future__ import annotations
@@ -9,21 +10,20 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.distribution import lookup_side
-from fieldtoll.core.workspace import checkpoint, materialize
-from fieldtoll.functions.measures import leading, sums
-from fieldtoll.functions.text import known_label, label, literal_array
+from fieldtoll.core.workspace import materialize
+from fieldtoll.functions.measures import leading, named, sums
+from fieldtoll.functions.text import known_label, label
 from fieldtoll.models.holdout import Evaluation, subset
 from fieldtoll.schemas import END, START
 from fieldtoll.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
-MAX_CATEGORIES = 1000
 _PRIOR = "prior"
 _ADDED = ("predicted_category", "confidence")
 
@@ -58,95 +58,91 @@ def train_category_classifier(records: DataFrame, model_path: str) -> Evaluation
         {"subset": subset("category IS NOT NULL")},
     )
     # Records that are alike in every feature are trained on and tested as one.
-    cases = materialize(rows.groupBy("subset", "category", *_FEATURES).count())
-    counts = checkpoint(
-        cases.where("subset = 'train'")
-        .withColumn(_PRIOR, F.lit(""))
-        .unpivot(["category", "count"], [_PRIOR, *_FEATURES], "feature", "value")
-        .groupBy("feature", "value", "category")
+    cases = materialize(rows.groupBy("subset", "category", "features").count())
+    counts = materialize(
+        _by_feature(cases.where("subset = 'train'"))
+        .groupBy("evidence", "category")
         .agg(*sums("count"))
     )
-    model = _Model(replace_table(_scores(counts), model_path))
+    predictions = _predictions(cases, replace_table(_scores(counts), model_path))
+    favourites = (
+        counts.where("evidence.feature = 'damage_type'")
+        .groupBy("evidence")
+        .agg(leading("category", by="count").alias("favourite"))
+    )
     hits = [
         f"sum(if({guess} = category, count, 0)) / sum(count)"
-        for guess in ("predicted_category", "damage_type_favourite")
+        for guess in ("predicted_category", "favourite")
     ]
-    accuracy, baseline = model.apply(cases.where("subset = 'test'")).selectExpr(*hits).first()
+    accuracy, baseline = (
+        cases.where("subset = 'test'")
+        .join(predictions, "features")
+        .join(lookup_side(favourites), F.expr("features.damage_type <=> evidence.value"), "left")
+        .selectExpr(*hits)
+        .first()
+    )
     log.info("Accuracy on test records: %s; baseline: %s.", accuracy, baseline)
-    return Evaluation(model.apply(rows).select("record_id", "subset", *_ADDED), accuracy, baseline)
+    predicted = rows.join(predictions, "features").select("record_id", "subset", *_ADDED)
+    return Evaluation(predicted, accuracy, baseline)
 
 
 def predict_categories(records: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_category` and its probability as `confidence`, from a saved model."""
-    model = _Model(read_table(records.sparkSession, model_path))
-    return model.apply(_with_features(records)).select(*map(quoted, records.columns), *_ADDED)
+    rows = _with_features(records)
+    predictions = _predictions(rows, read_table(records.sparkSession, model_path))
+    return rows.join(predictions, "features").select(*map(quoted, records.columns), *_ADDED)
 
 
 def _with_features(records: DataFrame) -> DataFrame:
-    return derive(records, {name: feature.value for name, feature in _FEATURES.items()})
+    values = named(**{name: feature.value for name, feature in _FEATURES.items()})
+    return records.withColumn("features", F.struct(*values))
+
+
+def _by_feature(cases: DataFrame) -> DataFrame:
+    """A row for each piece of `evidence` in a case: its feature values, and the prior."""
+    values = {_PRIOR: "''", **{name: f"features.{name}" for name in _FEATURES}}
+    pieces = [f"struct('{name}' AS feature, {value} AS value)" for name, value in values.items()]
+    return cases.selectExpr("*", f"explode(array({', '.join(pieces)})) AS evidence")
 
 
 def _scores(counts: DataFrame) -> DataFrame:
-    """For each feature value, how far it shifts the log odds of each category, and its favourite.
+    """Each category's `prior`, and by how much each piece of evidence raises its log odds.
 
-    The row of the prior also lists the categories, in the order of the scores.
+    The `boost` is relative to the categories never seen with that value, which so need no row. The
+    most frequent category also gets a row for the prior, which makes it a candidate in every case.
     """
-    overall = counts.where(F.col("feature") == _PRIOR).orderBy("category").take(MAX_CATEGORIES + 1)
-    if not 0 < len(overall) <= MAX_CATEGORIES:
-        raise ValueError(f"Training needs between 1 and {MAX_CATEGORIES} categories.")
-    total = sum(row["count"] for row in overall)
-    categories = F.lit([row["category"] for row in overall])
-    priors = F.lit([row["count"] / total for row in overall])
-
-    def score(category: Column, prior: Column) -> Column:
-        seen = F.coalesce(F.try_element_at("seen", category), F.lit(0))
-        result = F.when(F.col("feature") == _PRIOR, F.log(prior))
-        for name, (_, weight, smoothing) in _FEATURES.items():
-            posterior = (seen + smoothing * prior) / (F.col("records") + smoothing)
-            result = result.when(F.col("feature") == name, weight * F.log(posterior / prior))
-        return result
-
+    overall = counts.where(f"evidence.feature = '{_PRIOR}'")
+    total, commonest = overall.agg(F.sum("count"), leading("category", by="count")).first()
+    if not total:
+        raise ValueError("Training needs records that have a category.")
+    priors = overall.selectExpr("category", f"count / {total} AS prior")
+    boosts = " ".join(
+        f"WHEN '{name}' THEN {weight} * log1p(count / ({smoothing} * prior))"
+        for name, (_, weight, smoothing) in _FEATURES.items()
+    )
     return (
-        counts.groupBy("feature", "value")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("seen"),
-            F.sum("count").alias("records"),
-            leading("category", by="count").alias("favourite"),
-        )
-        .select(
-            "feature",
-            "value",
-            "favourite",
-            F.zip_with(categories, priors, score).alias("scores"),
-            F.when(F.col("feature") == _PRIOR, categories).alias("categories"),
-        )
+        counts.where((F.col("evidence.feature") != _PRIOR) | (F.col("category") == commonest))
+        .join(lookup_side(priors), "category")
+        .withColumn("boost", F.expr(f"CASE evidence.feature {boosts} ELSE 0 END"))
+        .drop("count")
     )
 
 
-class _Model:
-    """A stored table of scores, ready to be looked up."""
-
-    def __init__(self, scores: DataFrame) -> None:
-        self._prior = scores.where(F.col("feature") == _PRIOR).first()
-        self._entries = {}
-        for name in _FEATURES:
-            entries = scores.where(F.col("feature") == name).select("value", "favourite", "scores")
-            renamed = entries.toDF(*[f"{name}_{column}" for column in entries.columns])
-            self._entries[name] = lookup_side(renamed)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction to rows that have the features. An unseen value shifts nothing."""
-        for name, entries in self._entries.items():
-            rows = rows.join(entries, F.expr(f"{name} <=> {name}_value"), "left")
-        priors = ", ".join(f"{score}D" for score in self._prior["scores"])
-        shifts = " + ".join(f"coalesce({name}_scores[index], 0)" for name in _FEATURES)
-        winner = "int(array_position(odds, array_max(odds)))"
-        categories = literal_array(self._prior["categories"])
-        return derive(
-            rows,
-            {"odds": f"transform(array({priors}), (prior, index) -> exp(prior + {shifts}))"},
-            {
-                "predicted_category": f"element_at({categories}, {winner})",
-                "confidence": "array_max(odds) / aggregate(odds, 0D, (total, one) -> total + one)",
-            },
+def _predictions(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The likeliest category for each distinct case of `features`, ready to be joined back.
+
+    A category without any boost keeps its prior, so all odds add up to 1 and what the boosts add.
+    """
+    return lookup_side(
+        materialize(
+            _by_feature(rows.select("features").distinct())
+            .join(lookup_side(scores), "evidence")
+            .groupBy("features", "category", "prior")
+            .agg(*named(odds="prior * exp(sum(boost))"))
+            .groupBy("features")
+            .agg(
+                leading("category", by="odds").alias("predicted_category"),
+                *named(confidence="least(1, max(odds) / (1 + sum(odds - prior)))"),
+            )
         )
+    )

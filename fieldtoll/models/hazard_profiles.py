@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import where_filled
 from fieldtoll.core.distribution import lookup_side
-from fieldtoll.core.workspace import checkpoint
+from fieldtoll.core.workspace import checkpoint, materialize
 from fieldtoll.functions.measures import labels, named, record_count, sums
-from fieldtoll.functions.text import known_label, literal_array
-from fieldtoll.models.category_classifier import MAX_CATEGORIES
+from fieldtoll.functions.text import known_label
 from fieldtoll.schemas import PLACE
 from fieldtoll.sources.tables import replace_table
 
@@ -24,45 +24,77 @@ def cluster_hazard_profiles(
 
     A profile is the share of a place's records in each disaster category. K-means runs from
     several seeds and the tightest result is kept. The table at `profiles_path` gets each cluster's
-    `mean_share` of each category.
+    `mean_share` of each category. Profiles are sparse, so there may be any number of categories.
     """
-    counts = checkpoint(
+    counts = materialize(
         where_filled(records, *PLACE)
         .groupBy(*labels(*PLACE), *named(category=known_label("disaster_category")))
         .agg(record_count())
         .where(F.isnotnull("category"))
     )
-    names = counts.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"A profile can have at most {MAX_CATEGORIES} categories.")
-    categories = literal_array(name for (name,) in names)
-    profile = f"transform({categories}, name -> coalesce(seen[name], 0) / record_count)"
+    index = F.row_number().over(Window.orderBy("category")) - 1
+    categories = materialize(counts.select("category").distinct().withColumn("index", index))
+    size = categories.count()
+    shares = F.expr("transform(seen.record_count, count -> count / record_count)")
     profiles = checkpoint(
-        counts.groupBy(*PLACE)
+        counts.join(lookup_side(categories), "category")
+        .groupBy(*PLACE)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "record_count"))).alias("seen"),
+            *named(seen="sort_array(collect_list(struct(index, record_count)))"),
             *sums("record_count"),
         )
-        .select(*PLACE, "record_count", *named(profile=profile))
-        .withColumn("features", array_to_vector(F.col("profile")))
+        .select(*PLACE, "record_count", F.col("seen.index").alias("index"), shares.alias("share"))
+        .withColumn("features", _sparse_vector(size, "index", "share"))
     )
-    if names:
+    if size:
         means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3)
         fitted = [means.setSeed(seed).fit(profiles) for seed in range(attempts)]
         assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
-    shares = assigned.select("*", F.posexplode("profile").alias("index", "share")).withColumn(
-        "disaster_category", F.expr(f"{categories}[index]")
-    )
-    cell = ["cluster_id", "disaster_category"]
-    mean_profiles = replace_table(
-        shares.groupBy(*cell).agg(F.avg("share").alias("mean_share"), F.count("*").alias("places")),
-        profiles_path,
+    places = materialize(assigned.drop("features"))
+    means = replace_table(_mean_profiles(places, categories, clusters), profiles_path)
+    return _with_distances(places, means)
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Spark has no function that builds one, but reads its stored form from JSON."""
+    vector = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+    text = F.expr(f"to_json(named_struct('vector', {vector}))")
+    return F.from_json(text, StructType().add("vector", VectorUDT())).vector
+
+
+def _by_category(places: DataFrame) -> DataFrame:
+    return places.selectExpr("* EXCEPT (index, share)", "inline(arrays_zip(index, share))")
+
+
+def _mean_profiles(places: DataFrame, categories: DataFrame, clusters: int) -> DataFrame:
+    sizes = places.groupBy("cluster_id").agg(*named(places="count(*)"))
+    totals = _by_category(places).groupBy("cluster_id", "index").agg(*sums("share"))
+    return (
+        categories.selectExpr("*", f"explode(sequence(0, {clusters - 1})) AS cluster_id")
+        .join(lookup_side(sizes), "cluster_id")
+        .join(totals, ["cluster_id", "index"], "left")
+        .selectExpr(
+            "cluster_id",
+            "category AS disaster_category",
+            "coalesce(share, 0) / places AS mean_share",
+            "places",
+            "index",
+        )
     )
-    deviation = F.col("share") - F.col("mean_share")
+
+
+def _with_distances(places: DataFrame, means: DataFrame) -> DataFrame:
+    """The categories that a place lacks add what is left of the mean profile's squared length."""
+    squares = "sum(mean_share * mean_share)"
+    extent = named(whole=squares, used="count_if(mean_share > 0)")
+    lengths = means.groupBy("cluster_id").agg(*extent)
+    lacking = f"if(count(*) = used, 0, greatest(whole - {squares}, 0))"
     return (
-        shares.join(lookup_side(mean_profiles), cell)
-        .groupBy(*PLACE, "record_count", "cluster_id")
-        .agg(F.sqrt(F.sum(deviation * deviation)).alias("distance"))
+        _by_category(places)
+        .join(lookup_side(means.join(lengths, "cluster_id")), ["cluster_id", "index"])
+        .groupBy(*PLACE, "record_count", "cluster_id", "whole", "used")
+        .agg(*named(distance=f"sqrt(sum(pow(share - mean_share, 2)) + {lacking})"))
+        .drop("whole", "used")
     )
