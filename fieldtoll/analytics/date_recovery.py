@@ -11,7 +11,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from fieldtoll.core.columns import derive, settle
+from fieldtoll.core.columns import derive, settle, with_absent_as_null
 from fieldtoll.functions.dates import MONTHS, day_in_month
 from fieldtoll.functions.text import (
     extracted,
@@ -25,7 +25,7 @@ from fieldtoll.operators.intervals import HAS_PERIOD
 from fieldtoll.operators.periods import STATED_YEAR, with_periods
 from fieldtoll.schemas import END, START
 
-DATE_CELLS = ("year_original", "native_date", "date_range_str")
+DATE_CELLS = ("year_original", "native_date", "date_range_str", "arrived_at")
 IS_REJECTED_DATE = f"""date_range_str IS NOT NULL AND native_date IS NULL
     AND ({HAS_PERIOD}) IS NOT TRUE"""
 
@@ -49,19 +49,21 @@ _LONE_YEAR = r"\A[^0-9]*+([0-9]{4})[^0-9]*+\z"
 def recover_dates(rows: DataFrame) -> DataFrame:
     """One row per typed date that is unparseable or inverted, with a proposal if there is one.
 
-    `repairs` lists what was assumed. `ambiguous` marks a numeric date that would be another valid
-    date if read day first. Without a proposal the dates are null and the list is empty.
+    `repairs` lists what was assumed. `ambiguous` marks a cell with a second reading: a numeric date
+    that is also valid day first, a range whose year may be that of either end, or one whose year
+    contradicts the Year cell. Without a proposal the dates are null and the list is empty.
     """
-    rejected = with_periods(rows.select("row_id", *DATE_CELLS)).where(IS_REJECTED_DATE)
+    cells = with_absent_as_null(rows, arrived_at="timestamp_ntz").select("row_id", *DATE_CELLS)
+    rejected = with_periods(cells).where(IS_REJECTED_DATE)
     shown = ("row_id", "date_range_str", START, END, "repairs", "ambiguous")
     return with_proposals(rejected).select(*shown)
 
 
 def with_proposals(rejected: DataFrame) -> DataFrame:
     """Set both event dates to the proposal for the row's cells; add `repairs` and `ambiguous`."""
-    reread = _across_calendar_ends(with_periods(_rewritten(rejected)))
+    reread = _across_calendar_ends(_in_written_year(with_periods(_rewritten(rejected))))
     return derive(
-        settle(reread, START, END, "repairs"),
+        settle(reread, START, END, "repairs", "ambiguous"),
         {
             "date_range_str": "as_typed",
             START: f"if({HAS_PERIOD}, {START}, NULL)",
@@ -124,11 +126,27 @@ def _with_full_month_names(text: str) -> str:
     return f"array_join(transform({words}, word -> coalesce(map({entries})[word], word)), '')"
 
 
+def _in_written_year(dated: DataFrame) -> DataFrame:
+    """Straighten `February to June 2010` where the start has borrowed a later Year cell."""
+    gap = f"(year({START}) - year({END}))"
+    borrowed = f"{gap} > 0 AND NOT contains(date_range_str, string(year({START})))"
+    moved = derive(
+        dated,
+        {
+            START: f"if({borrowed}, add_months({START}, -12 * {gap}), {START})",
+            "repairs": f"if({borrowed}, array_append(repairs, 'written_year'), repairs)",
+            "ambiguous": f"ambiguous OR {borrowed}",
+        },
+    )
+    return settle(moved, START, "repairs", "ambiguous")
+
+
 def _across_calendar_ends(dated: DataFrame) -> DataFrame:
-    """Straighten `September 28-2` and `December 27 - January 3`.
+    """Straighten `September 28-2` and `December 27 - January 3`, whose ends have the same year.
 
-    The Year cell states the year of the start, so across a year end it is the end that moves on,
-    unless the Year cell names the year before.
+    Across a year end, that year may be the start's or the end's. It is the end's if the Year cell
+    names the year before. Otherwise the range is ambiguous, and the year is taken as the start's
+    unless the event would then have begun after its sheet arrived.
     """
     next_month = f"add_months(trunc({END}, 'month'), 1)"
     later_end = f"""CASE
@@ -137,15 +155,20 @@ def _across_calendar_ends(dated: DataFrame) -> DataFrame:
         WHEN sanitation_remarks RLIKE 'full month|last day' THEN last_day(add_months({END}, 12))
         ELSE add_months({END}, 12) END"""
     longest = f"if(crossing = 'month_end', {MAX_DAYS_ACROSS_MONTH_END}, {MAX_DAYS_ACROSS_YEAR_END})"
+    inverted = f"{START} > {END} AND year({START}) = year({END})"
     return derive(
         dated,
-        {"crossing": f"if(last_day({START}) = last_day({END}), 'month_end', 'year_end')"},
-        {"began_earlier": f"crossing = 'year_end' AND stated_year < year({START})"},
+        {
+            "crossing": f"if(last_day({START}) = last_day({END}), 'month_end', 'year_end')",
+            "stated_earlier": f"(stated_year < year({START})) IS TRUE",
+        },
+        {"began_earlier": f"crossing = 'year_end' AND (stated_earlier OR {START} > arrived_at)"},
         {"new_start": f"add_months({START}, if(began_earlier, -12, 0))", "new_end": later_end},
-        {"fits": f"{START} > {END} AND datediff(new_end, new_start) + 1 BETWEEN 1 AND {longest}"},
+        {"fits": f"{inverted} AND datediff(new_end, new_start) + 1 BETWEEN 1 AND {longest}"},
         {
             START: f"if(fits, new_start, {START})",
             END: f"if(fits, new_end, {END})",
             "repairs": "if(fits, array_append(repairs, crossing), repairs)",
+            "ambiguous": "ambiguous OR fits AND crossing = 'year_end' AND NOT stated_earlier",
         },
     )

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -80,6 +80,9 @@ RECOVERIES = [
     ("December 27 - January 3, 2014", "2014", "2014-12-27 2015-01-03", ["year_end"]),
     ("November-February 2019", "2019", "2019-11-01 2020-02-29", ["year_end"]),
     ("November-February 2019", "2018", "2018-11-01 2019-02-28", ["year_end"]),
+    ("February to June 2010", "2011", "2010-02-01 2010-06-30", ["written_year"]),
+    ("December to January 2011", "2012", "2011-12-01 2012-01-31", ["written_year", "year_end"]),
+    ("March 2011 to June 2010", "2010", None, []),
     ("July 20-10, 2021", "2021", None, []),
     ("Feb 30, 2021", "2021", None, []),
     ("13/13/2010", "2010", None, []),
@@ -127,7 +130,23 @@ def test_rejected_cell_gets_a_proposal_only_if_one_is_plausible(proposals, case)
 
 def test_only_rejected_cells_are_listed_and_only_true_doubts_are_flagged(proposals):
     assert len(proposals) == len(RECOVERIES)
-    assert [row.date_range_str for row in proposals if row.ambiguous] == ["02/01/2010"]
+    assert [row.date_range_str for row in proposals if row.ambiguous] == [
+        "02/01/2010",
+        "December 27 - January 3, 2014",
+        "November-February 2019",
+        "February to June 2010",
+        "December to January 2011",
+    ]
+
+
+def test_an_event_is_not_taken_to_begin_after_its_sheet_arrived(spark):
+    cells = {"date_range_str": "December 27 - January 3, 2010", "year_original": "2010"}
+    arrivals = [{**cells, "arrived_at": datetime(year, 2, 1)} for year in (2010, 2011)]
+    rows = recover_dates(spark.createDataFrame(build.raw_rows(*arrivals))).orderBy("row_id")
+    assert [(period_of(row), row.ambiguous) for row in rows.collect()] == [
+        ("2009-12-27 2010-01-03", True),
+        ("2010-12-27 2011-01-03", True),
+    ]
 
 
 def test_jumbled_cells_never_fail_and_agree_with_sql(spark):
