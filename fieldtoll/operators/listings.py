@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from fieldtoll.core.columns import finite_values
+from fieldtoll.core.columns import derive, finite_values, quoted
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import named
-from fieldtoll.functions.numbers import at_cents, finite
+from fieldtoll.functions.numbers import at_cents, finite, or_zero
 from fieldtoll.operators.filters import LossFilter, check_bounds
 from fieldtoll.operators.ranking import contenders, top_rows
 from fieldtoll.operators.registry import with_registry_figures
@@ -45,7 +46,9 @@ def costliest_records(
     passing = contenders(finite_values(records.where(filters.by_start())), GRAND_TOTAL, limit)
     costliest = top_rows(passing, [F.desc_nulls_last(GRAND_TOTAL), "record_id"], limit)
     listed = with_registry_figures(costliest, registry)
-    return listed.fillna(0, [name for name in listed.columns if name != "volume_loss_mt"])
+    numbers = [field.name for field in listed.schema if isinstance(field.dataType, NumericType)]
+    zeroed = {name: or_zero(quoted(name)) for name in numbers if name != "volume_loss_mt"}
+    return derive(listed, zeroed)
 
 
 def costliest_groups_first() -> list[Column]:

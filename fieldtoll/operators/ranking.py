@@ -67,16 +67,26 @@ def contenders(
     """
     if rows.rdd.getNumPartitions() * limit <= rows_per_task:
         return rows
+    least, filled = greatest_values(rows, column, limit).agg(F.min(column), F.count(column)).first()
+    reaching = rows.where(F.col(column) >= least) if filled == limit else rows
+    return reaching.repartition(math.isqrt(reaching.count() // limit) + 1)
+
+
+def greatest_values(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The `limit` greatest values of a scan's column, repeats included and nulls last.
+
+    Each of its p tasks passes on its own greatest, and sqrt(p) tasks do so again before one merges.
+    """
     greatest_first = F.desc_nulls_last(column)
-    counts = rows.groupBy(column).count().orderBy(greatest_first).limit(limit)
-    least, survivors = (
-        counts.withColumn("through", F.sum("count").over(Window.orderBy(greatest_first)))
-        .where(F.col("through") - F.col("count") < limit)
-        .agg(F.max_by(column, "through"), F.coalesce(F.max("through"), F.lit(0)))
-        .first()
-    )
-    reaching = rows if least is None else rows.where(F.col(column) >= least)
-    return reaching.repartition(math.isqrt(survivors // limit) + 1)
+
+    def of_each_task(values: DataFrame) -> DataFrame:
+        position = F.monotonically_increasing_id() % 2**33
+        numbered = values.sortWithinPartitions(greatest_first).select(column, position.alias("nth"))
+        return numbered.where(F.col("nth") < limit).select(column)
+
+    mergers = math.isqrt(rows.rdd.getNumPartitions()) or 1
+    merged = of_each_task(of_each_task(rows.select(column)).repartition(mergers))
+    return merged.orderBy(greatest_first).limit(limit)
 
 
 def top_rows_per_key(
