@@ -8,18 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtoll.core.columns import derive, finite_values, settle, where_filled
+from fieldtoll.core.columns import derive, settle, where_filled
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import LOSS, labels, named, total_farmers
-from fieldtoll.functions.numbers import is_finite, share
-from fieldtoll.functions.text import label, null_if_in, replaced, sheet_label, trimmed
+from fieldtoll.functions.numbers import finite, is_finite, or_zero, share
+from fieldtoll.functions.steps import stepwise
+from fieldtoll.functions.text import code_digits, label, sheet_label
 from fieldtoll.operators.places import known_places, normalize_places
 from fieldtoll.operators.ranking import first_per_key, last_per_key
 from fieldtoll.operators.registry import GRAND_TOTAL_ROW
 from fieldtoll.operators.upkeep import LACKS_CODE, report_key
 from fieldtoll.operators.validation import RULES
-from fieldtoll.schemas import GRAND_TOTAL, LOSS_PARTS, MEASURES, PLACE, START
+from fieldtoll.schemas import END, GRAND_TOTAL, LOSS_PARTS, MEASURES, PLACE, START
 from fieldtoll.sources.geojson import FEATURE_KEY
 
 # The two parts of a loss may each have been rounded to whole pesos.
@@ -33,22 +34,32 @@ _STORED_RULES = {
         AND abs({" + ".join(LOSS_PARTS)} - {GRAND_TOTAL}) > {PESO_TOLERANCE}""",
     "negative": f"least({', '.join(MEASURES)}) < 0",
     "not_finite": "not_finite",
+    "unknown_place": "'UNKNOWN' IN (province, municipality)",
+    "end": f"{START} IS NOT NULL AND {END} IS NULL",
 }
 
 
-def revalidate(records: DataFrame) -> DataFrame:
-    """The stored records that break a rule, with the names of the `failed_rules` and their loss.
+def with_broken_rules(records: DataFrame) -> DataFrame:
+    """Add the names of each record's `broken_rules`, and change nothing else.
 
-    The sanitizer's rules apply, a missing measure counting as 0. So do four more: `year` must be
-    the start's, the `loss_parts` must add up, and no measure may be `negative` or `not_finite`.
+    The sanitizer's rules apply to the values as it would clean them: a blank or `nan` name or code
+    is missing, and a missing measure is 0. Six more rules apply: `year` must be the start's, the
+    `loss_parts` must add up, no measure may be `negative` or `not_finite`, the place may not be the
+    `unknown_place` of a lenient import, and an event that starts must `end`.
     """
-    not_finite = " OR ".join(f"NOT {is_finite(f'double({name})')}" for name in MEASURES)
-    values = finite_values(derive(records, {"not_finite": not_finite})).fillna(0, list(MEASURES))
+    cleaned = {
+        "not_finite": " OR ".join(f"NOT {is_finite(f'double({name})')}" for name in MEASURES),
+        **{name: or_zero(finite(f"double({name})")) for name in MEASURES},
+        **{name: sheet_label(name) for name in (*PLACE, "psgc_code")},
+    }
     failures = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in _STORED_RULES.items())
-    verdicts = values.select(
-        "record_id", *named(failed_rules=f"array_compact(array({failures}))", loss_php=GRAND_TOTAL)
-    )
-    return settle(verdicts, "failed_rules").where("size(failed_rules) > 0")
+    return derive(records, {"broken_rules": stepwise(cleaned, f"array_compact(array({failures}))")})
+
+
+def revalidate(records: DataFrame) -> DataFrame:
+    """The stored records that have `broken_rules`, with their loss."""
+    verdicts = with_broken_rules(records).select("record_id", "broken_rules", *named(loss_php=LOSS))
+    return settle(verdicts, "broken_rules").where("size(broken_rules) > 0")
 
 
 def superseded_records(records: DataFrame) -> DataFrame:
@@ -103,7 +114,7 @@ def wrong_codes(records: DataFrame, boundaries: DataFrame, aliases: DataFrame) -
         *named(codes=in_order)
     )
     on_map = coded.select("psgc_code").distinct().withColumn("on_map", F.lit(True))
-    restored = f"get(filter(codes, code -> {_as_number('code')} = {_as_number('psgc_code')}), 0)"
+    restored = f"get(filter(codes, code -> {code_digits('code')} = {code_digits('psgc_code')}), 0)"
     finding = "if(restored IS NOT NULL, 'mangled', if(on_map, 'other_place', 'unknown_code'))"
     return (
         normalize_places(records.where(f"NOT ({LACKS_CODE})"), aliases)
@@ -178,7 +189,3 @@ def registry_inflation(registry: DataFrame, records: DataFrame) -> DataFrame:
             "corrected_share": share("farmers_affected", "corrected_farmers"),
         },
     )
-
-
-def _as_number(code: str) -> str:
-    return null_if_in(replaced(trimmed(code), r"\A0+|\.0*\z"), "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import where_filled
@@ -12,14 +12,17 @@ from fieldtoll.functions.measures import (
     DISASTER,
     disaster_key,
     labels,
+    leading,
     named,
     record_count,
     total_loss,
 )
+from fieldtoll.functions.text import code_digits, label
 from fieldtoll.operators.graph import with_components
 from fieldtoll.operators.intervals import HAS_PERIOD, starts_within, with_episode_start
 from fieldtoll.operators.maps import neighbours
-from fieldtoll.schemas import END, START
+from fieldtoll.operators.places import normalize_places
+from fieldtoll.schemas import END, PLACE, START
 
 
 def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -27,7 +30,12 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     A footprint is named by its least code. It can be no larger than the map.
     """
-    hits = _places_hit(records, boundaries, record_count(), F.min("record_id").alias("node"))
+    hits = materialize(
+        _on_the_map(where_filled(records, START, "disaster_name"), boundaries)
+        .groupBy(*disaster_key(), "psgc_code")
+        .agg(record_count(), F.min("record_id").alias("node"))
+        .where(F.isnotnull("disaster_name"))
+    )
     next_door = hits.selectExpr(*DISASTER, "psgc_code AS neighbour", "node AS other")
     edges = (
         hits.join(lookup_side(neighbours(boundaries)), "psgc_code")
@@ -44,12 +52,23 @@ def disaster_footprints(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
-def silent_places(records: DataFrame, boundaries: DataFrame, min_neighbours: int = 3) -> DataFrame:
+def silent_places(
+    records: DataFrame, boundaries: DataFrame, aliases: DataFrame, min_neighbours: int = 3
+) -> DataFrame:
     """The municipalities without a report on a named disaster that most of their neighbours report.
 
-    At least `min_neighbours` must do so. Their mean loss hints at what may be missing.
+    At least `min_neighbours` must do so. Their mean loss hints at what may be missing. Since codes
+    are often absent or wrong, a place is silent only if no record points to it by code, name or
+    alias. As a neighbour's report, a record counts once, for the place that it fits best.
     """
-    hits = _places_hit(records, boundaries, total_loss("loss_php"))
+    claims = _claims(records, boundaries, aliases)
+    hits = (
+        claims.groupBy("report")
+        .agg(leading("psgc_code", by="fit").alias("psgc_code"))
+        .groupBy(*named(**{name: f"report.{name}" for name in DISASTER}), "psgc_code")
+        .agg(*named(loss_php="sum(report.loss_php)"))
+    )
+    claimed = claims.select(*[f"report.{name}" for name in DISASTER], "psgc_code")
     around = F.count("*").over(Window.partitionBy("neighbour"))
     borders = _both_ways(neighbours(boundaries)).withColumn("neighbours", around)
     return (
@@ -57,7 +76,7 @@ def silent_places(records: DataFrame, boundaries: DataFrame, min_neighbours: int
         .groupBy(*DISASTER, *named(psgc_code="neighbour"), "neighbours")
         .agg(*named(neighbours_hit="count(*)", neighbour_loss_php="avg(loss_php)"))
         .where(f"neighbours_hit >= {min_neighbours} AND 2 * neighbours_hit > neighbours")
-        .join(hits, [*DISASTER, "psgc_code"], "left_anti")
+        .join(claimed, [*DISASTER, "psgc_code"], "left_anti")
     )
 
 
@@ -99,14 +118,24 @@ def record_events(records: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
-def _places_hit(records: DataFrame, boundaries: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per named disaster and code on the map."""
-    return materialize(
-        _on_the_map(where_filled(records, START, "disaster_name"), boundaries)
-        .groupBy(*disaster_key(), "psgc_code")
-        .agg(*aggregates)
+def _claims(records: DataFrame, boundaries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each `report` of a named disaster and place as stored, with every `psgc_code` it may mean.
+
+    The `fit` is 1 if the code agrees, even mangled, 2 if the names do, and 3 if both do.
+    """
+    digits = named(digits=code_digits("psgc_code"))
+    reports = materialize(
+        where_filled(records, START, "disaster_name")
+        .groupBy(*disaster_key(), *labels(*PLACE), *digits)
+        .agg(total_loss("loss_php"))
         .where(F.isnotnull("disaster_name"))
-    )
+    ).withColumn("report", F.struct("*"))
+    names = named(**{name: label(f"{name}_name") for name in PLACE})
+    places = lookup_side(where_filled(boundaries, "psgc_code").select("psgc_code", *names, *digits))
+    by_code = reports.join(places, "digits").selectExpr("report", "psgc_code", "1 AS fit")
+    by_name = reports.union(normalize_places(reports, aliases)).join(places, list(PLACE))
+    claims = by_code.union(by_name.selectExpr("report", "psgc_code", "2"))
+    return materialize(claims.groupBy("report", "psgc_code").agg(F.bit_or("fit").alias("fit")))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -1,40 +1,52 @@
 """Finding raw rows that report the same damage, though they were typed differently.
 
-Rows are first brought into one form: aliases and unambiguous misspellings of places resolved,
-dates read or recovered, labels reduced to their letters, amounts read as numbers. Two rows match
-if they then agree on all but one of subject (province and commodity), municipality, period,
-disaster labels and amount. A differing period or amount must still be close, and a differing
-subject must begin or end alike, as it does after a slip of the pen. Each way of agreeing is one
-equality key, so rows are grouped and never paired.
+Rows are first brought into one form: aliases and unambiguous misspellings of places and commodities
+resolved, dates read or recovered, labels reduced to their letters, amounts read as numbers. Rows
+that are then equal count as one report. A report whose municipality or commodity is still unknown
+borrows it, if the reports that it otherwise equals agree on one.
+
+Two reports match only if they have the same place, commodity and area. Beyond that, any of their
+disaster labels, period, amount, farmers and volume may have slipped, as long as enough is left to
+go by. Each way of agreeing is one equality key, so reports are grouped and never paired.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with_proposals
-from fieldtoll.analytics.spellings import suggest_aliases
-from fieldtoll.core.columns import derive
+from fieldtoll.core.columns import derive, where_filled, with_absent_as_null
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named
-from fieldtoll.functions.text import replaced
+from fieldtoll.functions.text import null_if_in, replaced, sheet_label
 from fieldtoll.operators.graph import star_edges, with_components
 from fieldtoll.operators.periods import with_periods
+from fieldtoll.operators.places import known_places
 from fieldtoll.operators.sanitizer import clean_measures, normalize_text
-from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, SHEET_CELLS, START, TOTAL_AREA
+from fieldtoll.operators.spelling import near_names
+from fieldtoll.schemas import AREAS, END, GRAND_TOTAL, PLACE, SHEET_CELLS, START, TOTAL_AREA
 
 # Values within these tolerances always count as close, and values twice as far apart never do.
 AMOUNT_TOLERANCE = 0.01
 DAY_TOLERANCE = 31
+FARMER_TOLERANCE = 1
+
+# A misspelling has at most one edit for every so many letters, and a commodity's true spelling is
+# at least so many times as frequent.
+LETTERS_PER_EDIT = 4
+MOST_EDITS = 3
+USUAL_SPELLING_ODDS = 5
 
-_SHOWN = (*PLACE, "commodity", START, END, GRAND_TOTAL)
-_QUANTITIES = (TOTAL_AREA, "farmers_affected", "volume_loss_mt")
-_WORDINGS = {
-    "subject": ("province", "commodity"),
-    "town": ("municipality",),
-    "disaster": ("disaster_type_raw", "disaster_name"),
-}
+_SUBJECT = (*PLACE, "commodity")
+_SHOWN = (*_SUBJECT, START, END, GRAND_TOTAL)
+_FIGURES = (*AREAS, "farmers_affected", "volume_loss_mt", GRAND_TOTAL)
+_COMPARED = (*_SUBJECT, "known_place", "disaster", START, END, *_FIGURES)
+_SPECIFIC = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
+_MONTH = f"trunc({START}, 'month')"
 
 
 def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -43,68 +55,156 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
     `match_id` is the least `row_id` of the rows that chains of matches connect, and `match_size`
     their number. `match_kind` is `first` for that row, `copy` for a row whose cells are exactly
     the same, and `retyped` for the others. Subtotals, which name neither a municipality nor a
-    commodity, are left out.
+    commodity, are left out, as are rows with neither an amount nor an area.
     """
-    comparable = materialize(_comparable(rows, lookup, aliases))
-    reports = _with_recovered_dates(comparable.where("coalesce(municipality, commodity) != ''"))
-    edges = star_edges(_match_keys(reports), "row_id", ["key", "check"]).distinct()
-    members = with_components(reports, "row_id", edges, connected_only=True)
+    cleaned = _with_usual_spellings(_with_recovered_dates(_cleaned(rows, aliases)), lookup)
+    identity = f"unhex(md5(to_json(struct({', '.join(_COMPARED)})))) AS report"
+    typed = materialize(cleaned.selectExpr("row_id", "cells", identity, *_COMPARED))
+    reports = materialize(typed.groupBy("report", *_COMPARED).agg(F.min("row_id").alias("node")))
+    reports = materialize(_with_borrowed_subjects(reports))
+    edges = star_edges(materialize(_match_keys(reports)), "node", ["key", "check"]).distinct()
+    members = materialize(
+        with_components(reports, "node", edges).join(typed.drop(*_COMPARED), "report")
+    )
     matches = members.groupBy("component").agg(
         *named(match_id="min(row_id)", match_size="count(*)", first_cells="min_by(cells, row_id)")
     )
     kind = "if(row_id = match_id, 'first', if(cells = first_cells, 'copy', 'retyped'))"
-    return members.join(lookup_side(matches), "component").select(
+    return members.join(lookup_side(matches.where("match_size > 1")), "component").select(
         "row_id", "match_id", "match_size", *named(match_kind=kind), *_SHOWN
     )
 
 
-def _comparable(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
-    corrections = suggest_aliases(rows, lookup, aliases).where("tied_names = 1")
+def match_second_office(
+    rows: DataFrame, second: DataFrame, lookup: DataFrame, aliases: DataFrame
+) -> DataFrame:
+    """For each row of a `second` office, the first of `rows` on the same damage, if any."""
+    both = derive(rows, {"row_id": "2 * row_id"}).unionByName(
+        derive(second, {"row_id": "2 * row_id + 1"})
+    )
+    matches = match_retyped(both, lookup, aliases).selectExpr(
+        "match_id", "shiftright(row_id, 1) AS row_id", "row_id % 2 != 0 AS is_second"
+    )
+    firsts = matches.where("NOT is_second").groupBy("match_id")
+    originals = lookup_side(firsts.agg(*named(original_row_id="min(row_id)")))
+    found = matches.where("is_second").join(originals, "match_id").drop("match_id", "is_second")
+    return second.select("row_id").join(found, "row_id", "left")
+
+
+def _cleaned(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     cells = ", ".join(f"coalesce({name}, '')" for name in SHEET_CELLS)
-    hashed = derive(rows, {"cells": f"xxhash64(native_date, {cells})"})
-    cleaned = normalize_text(with_periods(clean_measures(hashed)), aliases)
-    corrected = derive(
-        cleaned.join(lookup_side(corrections), list(PLACE), "left"),
-        {"municipality": "coalesce(suggested_name, municipality)"},
+    dated = with_absent_as_null(rows, arrived_at="timestamp_ntz")
+    hashed = derive(dated, {"cells": f"xxhash64(native_date, {cells})"})
+    cleaned = derive(
+        normalize_text(with_periods(clean_measures(hashed)), aliases),
         {
-            wording: f"xxhash64({', '.join(map(_letters, names))})"
-            for wording, names in _WORDINGS.items()
+            "commodity": null_if_in(replaced("commodity", r" *\(.*"), ""),
+            "disaster": replaced("coalesce(disaster_name, '')", r"[^\p{L}\p{N}]+"),
         },
     )
-    return corrected.select("row_id", "cells", *DATE_CELLS, *_SHOWN, *_QUANTITIES, *_WORDINGS)
+    kept = ("row_id", "cells", *DATE_CELLS, *_SUBJECT, "disaster", START, END, *_FIGURES)
+    return materialize(cleaned.select(*kept)).where(
+        f"coalesce(municipality, commodity) != '' AND ({GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0)"
+    )
 
 
-def _with_recovered_dates(reports: DataFrame) -> DataFrame:
-    recovered = with_proposals(reports.where(IS_REJECTED_DATE)).select(*reports.columns)
-    return reports.where(f"NOT ({IS_REJECTED_DATE})").unionByName(materialize(recovered))
+def _with_recovered_dates(rows: DataFrame) -> DataFrame:
+    recovered = with_proposals(rows.where(IS_REJECTED_DATE)).select(*rows.columns)
+    return rows.where(f"NOT ({IS_REJECTED_DATE})").unionByName(materialize(recovered))
+
+
+def _with_usual_spellings(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Correct places by the lookup and commodities by each other, and add `known_place`."""
+    places = materialize(where_filled(known_places(lookup, sheet_label), *PLACE).select(*PLACE))
+    typed = rows.unpivot([], ["province", "commodity"], "scope", "name").groupBy("scope", "name")
+    typed = materialize(typed.count())
+    provinces = places.selectExpr("'province'", "province", "double('inf')").distinct()
+    usual = typed.where(f"scope = 'commodity' AND count >= {USUAL_SPELLING_ODDS}").union(provinces)
+    corrections = _corrections(typed, usual)
+    for name in ("province", "commodity"):
+        rows = _corrected(rows, f"'{name}'", name, corrections)
+
+    towns = materialize(rows.groupBy(*named(scope="province", name="municipality")).count())
+    listed = places.selectExpr(*PLACE, "double('inf')").toDF(*towns.columns)
+    rows = _corrected(rows, "province", "municipality", _corrections(towns, listed))
+    known = lookup_side(places.withColumn("known_place", F.lit(True)))
+    return rows.join(known, list(PLACE), "left").fillna(False, ["known_place"])
+
+
+def _corrections(typed: DataFrame, usual: DataFrame) -> DataFrame:
+    """What each typed `name` is `meant` to be, if one usual name of its `scope` is the nearest."""
+    nearest = F.min(F.struct("distance", "candidate")).candidate
+    last_of_nearest = F.max(F.struct(-F.col("distance"), "candidate")).candidate
+    return lookup_side(
+        materialize(
+            near_names(typed, usual, "scope", "name", MOST_EDITS)
+            .where(f"distance * {LETTERS_PER_EDIT} <= length(candidate) + 2")
+            .join(typed, ["scope", "name"])
+            .join(usual.toDF("scope", "candidate", "usual_count"), ["scope", "candidate"])
+            .where(f"usual_count >= {USUAL_SPELLING_ODDS} * count")
+            .groupBy("scope", "name")
+            .agg(F.when(nearest == last_of_nearest, nearest).alias("meant"))
+        )
+    )
+
+
+def _corrected(rows: DataFrame, scope: str, name: str, corrections: DataFrame) -> DataFrame:
+    joined = rows.join(corrections, F.expr(f"scope = {scope} AND name = {name}"), "left")
+    return joined.withColumn(name, F.coalesce("meant", name)).drop(*corrections.columns)
+
+
+def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
+    """Borrowing comes before matching, so a vague report can never bridge two known subjects."""
+    alike = f"province, disaster, {_MONTH}, {', '.join(AREAS)}"
+    keys = [
+        f"if({known}, xxhash64('{name}', {name}, {alike}, {amount}), NULL)"
+        for name, known in (("municipality", "known_place"), ("commodity", "commodity != ''"))
+        for amount in _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)
+    ]
+    keyed = reports.where(_SPECIFIC).selectExpr(
+        "node",
+        "known_place AND commodity IS NOT NULL AS complete",
+        "struct(municipality, commodity) AS subject",
+        f"explode(array_compact(array({', '.join(keys)}))) AS key",
+    )
+    extremes = named(low="min(subject)", high="max(subject)")
+    offers = keyed.where("complete").groupBy("key").agg(*extremes)
+    borrowed = (
+        keyed.where("NOT complete")
+        .join(offers, "key")
+        .groupBy("node")
+        .agg(*named(borrowed="if(min(low) = max(high), min(low), NULL)"))
+    )
+    filled = {name: f"coalesce(borrowed.{name}, {name})" for name in ("municipality", "commodity")}
+    return derive(reports.join(borrowed, "node", "left"), filled).drop("borrowed")
 
 
 def _match_keys(reports: DataFrame) -> DataFrame:
-    """A 128-bit hash, as `key` and `check`, for each way in which a row has enough to go by."""
-    period, damage = f"{START}, {END}", f"{TOTAL_AREA}, farmers_affected"
-    figures = f"{damage}, volume_loss_mt, {GRAND_TOTAL}"
-    specific = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
-    all_but_subject = f"town, {period}, disaster, {figures}"
+    """A 128-bit hash, as `key` and `check`, for each way in which a report has enough to go by."""
+    period, figures, areas = f"{START}, {END}", ", ".join(_FIGURES), ", ".join(AREAS)
+    amounts = _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)
+    farmers = _grids("farmers_affected", FARMER_TOLERANCE)
+    days = _grids(f"unix_date({START})", DAY_TOLERANCE)
+    # An area that is no whole number rarely repeats by chance, so it makes up for vague labels.
+    telling = f"{_SPECIFIC} AND {TOTAL_AREA} != rint({TOTAL_AREA})"
     ways = [
-        (f"{GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0", f"subject, {all_but_subject}"),
-        (specific, f"left(province, 3), left(commodity, 3), {all_but_subject}"),
-        (specific, f"right(province, 3), right(commodity, 3), {all_but_subject}"),
-        (specific, f"subject, town, {period}, {figures}"),
-        (f"{specific} AND volume_loss_mt > 0", f"subject, {period}, disaster, {figures}"),
+        ("true", period, "disaster", figures),
+        *product([_SPECIFIC], days, ["disaster"], [figures]),
+        *product([_SPECIFIC], [START, f"{_MONTH}, disaster"], [areas], farmers, amounts),
+        *product([telling], [_MONTH], [areas], ["farmers_affected"], amounts),
     ]
-    # Two grids, half a cell apart: close values share a cell in at least one of them.
-    for offset in (0.0, 0.5):
-        amount = f"floor(ln({GRAND_TOTAL}) / {2 * AMOUNT_TOLERANCE} + {offset})"
-        time = f"floor(unix_date({START}) / {2 * DAY_TOLERANCE} + {offset})"
-        ways.append((specific, f"subject, town, {period}, disaster, {damage}, {amount}"))
-        ways.append((specific, f"subject, town, {time}, disaster, {figures}"))
+    subject = f"to_json(array({', '.join(_SUBJECT)})) AS subject"
     keys = ", ".join(
-        f"{usable}, xxhash64({way}, {agreed}), xxhash64(-{way}, {agreed})"
-        for way, (usable, agreed) in enumerate(ways, start=1)
+        "{0}, xxhash64({1}, subject, {2}), xxhash64(-{1}, subject, {2})".format(
+            usable, way, ", ".join(agreed)
+        )
+        for way, (usable, *agreed) in enumerate(ways, start=1)
     )
     stacked = f"stack({len(ways)}, {keys}) AS (usable, key, `check`)"
-    return reports.selectExpr("row_id", stacked).where("usable").drop("usable")
+    keyed = reports.selectExpr("*", subject).selectExpr("node", stacked)
+    return keyed.where("usable").drop("usable")
 
 
-def _letters(name: str) -> str:
-    return replaced(f"replace(coalesce({name}, ''), 'Ñ', 'N')", r"[^\p{L}\p{N}]+")
+def _grids(value: str, tolerance: float) -> list[str]:
+    """The value's cells in two grids, half a cell apart. Close values share at least one."""
+    return [f"floor({value} / {2 * tolerance} + {offset})" for offset in (0.0, 0.5)]

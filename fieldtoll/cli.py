@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from typing import get_args
 
@@ -21,7 +22,9 @@ from fieldtoll.plans import (
     quarantine,
     refresh,
     registry,
+    repair,
     sanitizing,
+    update,
     upkeep,
 )
 from fieldtoll.queries.catalogue import all_queries
@@ -40,6 +43,10 @@ def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> D
 
 COMMANDS = {
     "refresh": refresh.full_refresh,
+    "update": update.update_from_inboxes,
+    "repair": repair.repair_loss_table,
+    "check-workbooks": sanitizing.check_workbook_layouts,
+    "feature-lines": maps.convert_feature_lines,
     "build-lookup": maps.build_code_lookup,
     "sanitize-workbooks": sanitizing.sanitize_workbooks,
     "sanitize-table": sanitizing.sanitize_table,
@@ -112,13 +119,18 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif kind is not SparkSession:
             parser.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=int if int in (kind, *get_args(kind)) else str,
+                type=_reader(kind, *get_args(kind)),
                 required=required,
                 default=None if required else parameter.default,
                 help="required" if required else "default: %(default)s",
             )
 
 
+def _reader(*kinds: type) -> Callable[[str], object]:
+    """How to read an option of one of these types. A mapping is given as a JSON object."""
+    return int if int in kinds else json.loads if Mapping[str, str] in kinds else str
+
+
 def _call(function: Callable, options: dict) -> object:
     def argument(parameter: inspect.Parameter) -> object:
         nested = is_dataclass(parameter.annotation)

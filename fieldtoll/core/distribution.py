@@ -37,7 +37,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rebalancing gives a small folder one file and spreads a large one over many tasks. It would
     also hand a small table to a single task, though there the time goes into opening files.
     """
-    if _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
@@ -49,7 +49,7 @@ def lookup_side(table: DataFrame) -> DataFrame:
     it is broadcast, and the larger side is not shuffled at all. Otherwise it joins as a plain scan
     in a sort-merge join, the shape in which adaptive execution splits hot partitions.
     """
-    if _estimated_bytes(table) > RECOMPUTED_BYTES:
+    if estimated_bytes(table) > RECOMPUTED_BYTES:
         table = _as_plain_scan(table)
     if _bytes_in_memory(table) <= BROADCAST_BYTES:
         return F.broadcast(table)
@@ -60,7 +60,7 @@ def _as_plain_scan(rows: DataFrame) -> DataFrame:
     return rows if _is_plain_scan(rows) else materialize(rows)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes and credits no filter or grouping."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-EXAMPLES_PER_MESSAGE = 50
+LINES_PER_MESSAGE = 50
 
 
-def warn_about(log: logging.Logger, subject: str, findings: DataFrame) -> int:
-    """Log how many `findings` there are, spelling out the first few, and return the number."""
-    examples = findings.orderBy(*findings.columns).take(EXAMPLES_PER_MESSAGE)
-    total = len(examples) if len(examples) < EXAMPLES_PER_MESSAGE else findings.count()
-    if total:
-        lines = [" | ".join(str(value) for value in row if value is not None) for row in examples]
-        if total > len(examples):
-            lines.append(f"and {total - len(examples)} more")
+def warn_about(log: logging.Logger, subject: str, findings: DataFrame) -> None:
+    """Log every one of `findings` in order. Many are fetched a partition at a time."""
+    ordered = findings.orderBy(*findings.columns)
+    rows = ordered.take(LINES_PER_MESSAGE)
+    total = len(rows)
+    if total == LINES_PER_MESSAGE:
+        rows, total = ordered.toLocalIterator(), findings.count()
+    for batch in batched(rows, LINES_PER_MESSAGE):
+        lines = [" | ".join(str(value) for value in row if value is not None) for row in batch]
         log.warning("%s (%d):\n  %s", subject, total, "\n  ".join(lines))
-    return total

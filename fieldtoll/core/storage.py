@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -46,6 +46,11 @@ class StoragePath:
     def is_empty_folder(self) -> bool:
         return self.is_folder() and not self._system.listStatusIterator(self._path).hasNext()
 
+    def has_child(self, pattern: str) -> bool:
+        """Whether the name of something in this folder fits the wildcard `pattern`."""
+        wanted = StoragePath(self._spark, f"{exact_pattern(str(self))}/{pattern}")
+        return bool(self._system.globStatus(wanted._path))
+
     def children(self) -> list[StoragePath]:
         """The entries of this folder by name; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -90,6 +95,16 @@ class StoragePath:
         finally:
             stream.close()
 
+    def write_joined(self, head: str, files: Iterable[StoragePath], skip: int, tail: str) -> None:
+        """Stream `head`, the bytes of `files` but for the first `skip`, and `tail` into a file."""
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(bytearray(head.encode()))
+            for file in files:
+                with closing(self._system.open(file._path)) as source:
+                    skip -= len(source.readNBytes(skip))
+                    source.transferTo(stream)
+            stream.write(bytearray(tail.encode()))
+
     def publish_text(self, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = self.parent / f"_{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ class MissingInputError(FileNotFoundError):
 
 
 class LayoutError(ValueError):
-    """An input lacks columns or properties that the job needs, or has too many."""
+    """An input lacks columns or properties that the job needs."""
 
 
 class ReconciliationError(RuntimeError):

@@ -80,6 +80,11 @@ def without_code_prefix(text: str) -> str:
     return replaced(text, r"(?U)\A\s*+[0-9]++\s*+-\s*+")
 
 
+def code_digits(code: str) -> str:
+    """What is left of a code that has passed through a number: `1510000` of `001510000.0`."""
+    return null_if_in(replaced(trimmed(code), r"\A0+(?=[0-9])|\.0*\z"), "")
+
+
 def is_filled(cell: str) -> str:
     """Whether a cell holds anything at all, even white space. Never null."""
     return f"coalesce({cell} != '', false)"

@@ -9,7 +9,7 @@ from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import labels, named
 from fieldtoll.operators.places import attach_codes, normalize_places
 from fieldtoll.operators.ranking import with_frequency_rank
-from fieldtoll.operators.record_files import check_files
+from fieldtoll.operators.record_files import STRICT_SUFFIXES, check_files
 from fieldtoll.operators.validation import failed_only_on_code, failed_rules
 from fieldtoll.schemas import (
     GRAND_TOTAL,
@@ -31,7 +31,7 @@ _DEFAULTS = {
 
 def check_error_files(files: DataFrame) -> DataFrame:
     """Split the CSV files of an error inbox and add the verdict on each."""
-    return check_files(split_csv(files), QUARANTINE_REQUIRED)
+    return check_files(split_csv(files, STRICT_SUFFIXES), QUARANTINE_REQUIRED)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

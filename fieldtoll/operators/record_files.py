@@ -7,10 +7,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fieldtoll.core.columns import derive, fill_empty_fields, typed_from_text
-from fieldtoll.errors import LayoutError
 from fieldtoll.functions.csv_text import fields
 from fieldtoll.functions.measures import named
-from fieldtoll.functions.text import is_filled, label, literal, literal_array, trimmed
+from fieldtoll.functions.text import is_filled, label, literal_array, trimmed
 from fieldtoll.schemas import (
     AREAS,
     BOOKKEEPING,
@@ -23,14 +22,13 @@ from fieldtoll.schemas import (
     RECORD_TYPES,
     START,
 )
-from fieldtoll.sources.csv_files import csv_records, header_is, missing_from_header
+from fieldtoll.sources.csv_files import csv_records, header_is, missing_from_header, name_ends_in
 from fieldtoll.sources.ledger import IGNORED, IS_LOADED, LOADED, VERDICT_COLUMNS
 
 STRICT_SUFFIXES = (".csv",)
 LENIENT_SUFFIXES = (".csv", ".CSV")
 STRICT_REQUIRED = ("year", START, *PLACE, GRAND_TOTAL)
 LENIENT_REQUIRED = (START, END)
-MAX_TABLE_COLUMNS = 1000
 
 _RESERVED_NAMES = ("", "absent", "arrived_at", *BOOKKEEPING)
 
@@ -45,19 +43,21 @@ _FIELD_DEFAULTS = {
 def check_files(
     files: DataFrame,
     required: Sequence[str],
-    exact_columns: Sequence[str] | None = None,
+    *layouts: Sequence[str],
     suffixes: Sequence[str] = STRICT_SUFFIXES,
 ) -> DataFrame:
-    """Add each file's `status`, the `missing_columns` if that is its status, and `rows_loaded`."""
+    """Add each file's `status`, the `missing_columns` if that is its status, and `rows_loaded`.
+
+    If any `layouts` are given, a file must have exactly the columns of one of them.
+    """
     missing = missing_from_header(required)
-    named_as_csv = " OR ".join(f"endswith(file_name, {literal(suffix)})" for suffix in suffixes)
-    fits = "true" if exact_columns is None else header_is(exact_columns)
+    fits = " OR ".join(map(header_is, layouts)) or "true"
     status = f"""CASE
-        WHEN NOT ({named_as_csv}) THEN '{IGNORED}'
+        WHEN NOT {name_ends_in(suffixes)} THEN '{IGNORED}'
         WHEN header IS NULL THEN 'empty'
         WHEN NOT well_formed THEN 'malformed'
         WHEN size({missing}) > 0 THEN 'missing_columns'
-        WHEN NOT {fits} THEN 'schema_mismatch'
+        WHEN NOT ({fits}) THEN 'schema_mismatch'
         ELSE '{LOADED}' END"""
     return derive(
         files,
@@ -77,13 +77,13 @@ def verdicts(checked: DataFrame) -> DataFrame:
 def first_header(checked: DataFrame) -> list[str] | None:
     """The header of the loaded file that arrived first, or None if no file is loaded."""
     first = checked.where(IS_LOADED).orderBy("arrived_at", "file_id").select("header").first()
-    return None if first is None else _within_column_limit(first["header"])
+    return None if first is None else first["header"]
 
 
 def all_headers(checked: DataFrame) -> list[str]:
-    """Every header name that occurs in a loaded file."""
+    """Every header name that occurs in a loaded file. They become the table's schema."""
     names = checked.where(IS_LOADED).selectExpr("explode(header)").distinct()
-    return _within_column_limit(sorted(name for (name,) in names.take(MAX_TABLE_COLUMNS + 1)))
+    return sorted(name for (name,) in names.collect())
 
 
 def column_names(headers: Iterable[str], existing: Sequence[str] = ()) -> dict[str, str]:
@@ -147,9 +147,3 @@ def column_drift(files: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def _within_column_limit(names: list[str]) -> list[str]:
-    if len(names) > MAX_TABLE_COLUMNS:
-        raise LayoutError(f"The files would give the table over {MAX_TABLE_COLUMNS} columns.")
-    return names

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from fieldtoll.functions.text import label, literal, matches, null_if_in, trimme
 from fieldtoll.operators.places import Cleaner
 from fieldtoll.schemas import PLACE, REGISTRY_SHEET_HEADERS
 from fieldtoll.sources.ledger import IS_LOADED, LOADED
-from fieldtoll.sources.workbooks import scan_workbooks
+from fieldtoll.sources.workbooks import Sheet, scan_workbooks
 
 # A province names itself only in the name of its file.
 PROVINCE_IN_FILE_NAME = "(?is)RSBSA (.*?) Rice Farmers"
@@ -23,9 +26,29 @@ CAPITALIZED_NAME = r"(?U)\A[\s.-]*+\p{Lu}[\p{Lu}\s.-]*+\z"
 GRAND_TOTAL_ROW = "GRAND TOTAL"
 
 
-def is_municipality_row(row: str) -> str:
+@dataclass(frozen=True)
+class RegistryLayout:
+    """How provincial workbooks are named and laid out. Patterns are Java regular expressions.
+
+    `headers` maps each header to `place_name`, `farmer_count` or `rice_area`. The first group of
+    `province_pattern` finds the province in a file's name.
+    """
+
+    headers: Mapping[str, str] | None = None
+    province_pattern: str = PROVINCE_IN_FILE_NAME
+    municipality_pattern: str = CAPITALIZED_NAME
+
+    def sheet(self) -> Sheet:
+        usual = {text: cell for cell, text in REGISTRY_SHEET_HEADERS.items()}
+        return Sheet(tuple(REGISTRY_SHEET_HEADERS), dict(self.headers or usual))
+
+
+USUAL_LAYOUT = RegistryLayout()
+
+
+def is_municipality_row(row: str, pattern: str = CAPITALIZED_NAME) -> str:
     """SQL for whether a sheet row is a subtotal: a name in capitals, and both figures."""
-    in_capitals = matches(f"{row}.place_name", CAPITALIZED_NAME)
+    in_capitals = matches(f"{row}.place_name", pattern)
     return f"coalesce({in_capitals} AND {row}.farmer_count != '' AND {row}.rice_area != '', false)"
 
 
@@ -34,17 +57,18 @@ def farmer_count(row: str) -> str:
     return or_zero(nearest_integer(to_number(f"{row}.farmer_count")))
 
 
-def check_registry_files(files: DataFrame) -> DataFrame:
+def check_registry_files(files: DataFrame, layout: RegistryLayout = USUAL_LAYOUT) -> DataFrame:
     """Each file's `province`, its verdict and its `municipalities` as an array.
 
     `files` holds workbooks in `content`, or sheets that are already decoded in `sheet_rows`.
     """
+    sheet = layout.sheet()
     if "sheet_rows" in files.columns:
         decoded = derive(files, {"problem": "if(size(sheet_rows) = 0, 'empty', NULL)"})
         sheets = with_absent_as_null(decoded, absent="array<string>")
     else:
-        sheets = scan_workbooks(files, REGISTRY_SHEET_HEADERS)
-    province = label(f"regexp_extract(file_name, {literal(PROVINCE_IN_FILE_NAME)}, 1)")
+        sheets = scan_workbooks(files, sheet)
+    province = label(f"regexp_extract(file_name, {literal(layout.province_pattern)}, 1)")
     status = f"""CASE
         WHEN problem IS NOT NULL THEN problem
         WHEN province IS NULL THEN 'no_province'
@@ -53,11 +77,12 @@ def check_registry_files(files: DataFrame) -> DataFrame:
         ELSE '{LOADED}' END"""
     lacking = ", ".join(
         f"if(array_contains(absent, '{name}'), {literal(header)}, NULL)"
-        for name, header in REGISTRY_SHEET_HEADERS.items()
+        for header, name in sheet.headers.items()
     )
+    is_municipality = is_municipality_row("entry", layout.municipality_pattern)
     found = {
         "province": null_if_in(province, ""),
-        "municipalities": f"filter(sheet_rows, entry -> {is_municipality_row('entry')})",
+        "municipalities": f"filter(sheet_rows, entry -> {is_municipality})",
     }
     return derive(
         settle(derive(sheets, found).drop("sheet_rows"), *found),

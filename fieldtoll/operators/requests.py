@@ -1,4 +1,8 @@
-"""Answering a whole table of saved dashboard requests in one pass over the records."""
+"""Answering a whole table of saved dashboard requests at once.
+
+Records that no filter can tell apart are first aggregated into one cell, and equal requests are
+answered once. So the pairs of the two grow with the variety of the records, not their number.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,13 @@ from pyspark.sql import functions as F
 from fieldtoll.core.columns import derive
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
-from fieldtoll.functions.measures import named
+from fieldtoll.functions.measures import named, sums
 from fieldtoll.functions.text import null_if_in, upper_cased
 from fieldtoll.operators.filters import QUARTER_BOUNDS, TEXT_FILTERS, YEAR_BOUNDS
 from fieldtoll.operators.listings import LATEST_LIMIT, LATEST_LIMIT_BOUNDS, latest_first
-from fieldtoll.operators.maps import place_totals
+from fieldtoll.operators.maps import across_commodities, map_sums
 from fieldtoll.operators.ranking import top_rows_per_key
-from fieldtoll.schemas import END, PLACE, START
+from fieldtoll.schemas import END, MAP_MEASURES, PLACE, START
 
 MAP_BOUNDS = {"quarter": QUARTER_BOUNDS, "year": YEAR_BOUNDS}
 DETAIL_BOUNDS = {**MAP_BOUNDS, "row_limit": LATEST_LIMIT_BOUNDS}
@@ -29,6 +33,13 @@ _EQUALITY_FILTERS = (
     "disaster_category",
     "quarter",
 )
+_OWN_VALUES = {
+    **{f"own_{name}": upper_cased(name) for name in TEXT_FILTERS},
+    "own_year": "bigint(year)",
+    "own_quarter": f"quarter({START})",
+}
+# Every row meets the requests that have no such filter. So many keys share that load.
+_OPEN_ANCHORS = 64
 
 
 def out_of_bounds(bounds: dict[str, tuple[int, int]]) -> str:
@@ -37,72 +48,94 @@ def out_of_bounds(bounds: dict[str, tuple[int, int]]) -> str:
     return f"concat_ws(', ', {', '.join(faults)})"
 
 
+def invalid_requests(requests: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataFrame:
+    """The requests that get no answer, each with its `settings` that are out of range."""
+    faults = requests.selectExpr("request_id", f"{out_of_bounds(bounds)} AS settings")
+    return faults.where("settings != ''")
+
+
 def map_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
     """For each valid request, `place_totals` of the records that pass its filters."""
-    return place_totals(_matches(_wanted(requests, MAP_BOUNDS), records), within=["request_id"])
+    askers = _askers(requests.withColumn("row_limit", F.lit(LATEST_LIMIT)), MAP_BOUNDS)
+    cells = records.groupBy(*named(**_OWN_VALUES), START, END, "commodity").agg(*map_sums())
+    place = named(**{name: f"own_{name}" for name in PLACE})
+    matches = _matches(_questions(askers), cells).groupBy("question", *place, "commodity")
+    totals = across_commodities(matches.agg(*sums(*MAP_MEASURES)), ["question"])
+    return _to_each_asker(totals, askers)
 
 
 def detail_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
     """For each valid request, its latest passing records up to its limit, numbered in `row_no`.
 
-    A first pass only counts matches per start date, which gives the earliest date that each
-    request can reach. The second pass shuffles just the matches from that date on.
+    Counting the cells' matches per start date gives the earliest date that each request can reach.
+    Only records from then on are read whole, and only their matches are shuffled.
     """
-    wanted = _wanted(requests, DETAIL_BOUNDS)
-    newest_first = Window.partitionBy("request_id").orderBy(F.desc_nulls_last(START))
+    askers = _askers(requests, DETAIL_BOUNDS)
+    cells = records.groupBy(*named(**_OWN_VALUES), START, END).count()
+    newest_first = Window.partitionBy("question").orderBy(F.desc_nulls_last(START))
     reach = (
-        _matches(wanted, records)
-        .groupBy("request_id", "row_limit", START)
-        .count()
+        _matches(_questions(askers), cells)
+        .groupBy("question", "row_limit", START)
+        .agg(*sums("count"))
         .withColumn("through", F.sum("count").over(newest_first))
         .where("through - count < row_limit")
-        .groupBy("request_id")
+        .groupBy("question")
         .agg(*named(candidates="max(through)", earliest=f"max_by({START}, through)"))
     )
-    reachable = materialize(wanted.join(reach, "request_id"))
-    candidates = _matches(reachable, records).where(f"earliest IS NULL OR {START} >= earliest")
+    reachable = materialize(_questions(askers).join(reach, "question"))
+    since = reachable.selectExpr("if(every(earliest IS NOT NULL), min(earliest), NULL)").first()[0]
+    recent = derive(records.where(F.col(START) >= since) if since else records, _OWN_VALUES)
+    candidates = _matches(reachable, recent).where(f"earliest IS NULL OR {START} >= earliest")
     listed = top_rows_per_key(
-        candidates, "request_id", latest_first(), "row_limit", "candidates", "record_id"
+        candidates, "question", latest_first(), "row_limit", "candidates", "record_id"
     )
-    return listed.select("request_id", "row_no", "record_id", START, *PLACE)
-
-
-def _wanted(requests: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataFrame:
-    """The valid requests with comparable settings, of which the most selective is `anchor`."""
-    values = {name: upper_cased(null_if_in(name, "")) for name in TEXT_FILTERS}
-    values.update(year="bigint(year)", quarter="int(quarter)")
-    anchors = [
-        f"if(wanted_{name} IS NULL, NULL, {_anchor(name, 'wanted')})" for name in _EQUALITY_FILTERS
-    ]
-    valid = requests.where(f"{out_of_bounds(bounds)} = ''").selectExpr(
-        "request_id",
-        f"coalesce(row_limit, {LATEST_LIMIT}) AS row_limit",
-        "start_date",
-        "end_date",
-        *[f"{value} AS wanted_{name}" for name, value in values.items()],
-    )
-    return derive(valid, {"anchor": f"coalesce({', '.join(anchors)}, 0L)"})
+    return _to_each_asker(listed.select("question", "row_no", "record_id", START, *PLACE), askers)
+
+
+def _askers(requests: DataFrame, bounds: dict[str, tuple[int, int]]) -> DataFrame:
+    """The valid requests with comparable `settings`. Equal ones share the number `question`."""
+    values = {f"wanted_{name}": upper_cased(null_if_in(name, "")) for name in TEXT_FILTERS}
+    values.update(wanted_year="bigint(year)", wanted_quarter="int(quarter)")
+    values.update(row_limit=f"coalesce(row_limit, {LATEST_LIMIT})")
+    settings = F.struct("start_date", "end_date", *named(**values)).alias("settings")
+    valid = requests.where(f"{out_of_bounds(bounds)} = ''").select("request_id", settings)
+    numbers = valid.groupBy("settings").agg(F.min("request_id").alias("question"))
+    return materialize(valid.join(numbers, "settings"))
 
 
-def _matches(wanted: DataFrame, records: DataFrame) -> DataFrame:
-    """Each record with every request that it passes.
+def _questions(askers: DataFrame) -> DataFrame:
+    return askers.where("request_id = question").select("question", "settings.*")
 
-    A record looks up only the requests anchored on one of its own values, and those that have no
-    anchor; all filters are then checked on these.
+
+def _to_each_asker(answers: DataFrame, askers: DataFrame) -> DataFrame:
+    delivered = answers.join(lookup_side(askers.drop("settings")), "question")
+    return delivered.select("request_id", *answers.drop("question").columns)
+
+
+def _matches(questions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each record or cell with every question that it passes.
+
+    A question is anchored on its most selective value. A row looks up only the questions anchored
+    on one of its own values, and those that have no anchor; all filters are then checked on these.
     """
-    values = {name: upper_cased(name) for name in TEXT_FILTERS}
-    values.update(year="bigint(year)", quarter=f"quarter({START})")
-    anchors = ", ".join(_anchor(name, "own") for name in _EQUALITY_FILTERS)
+    choices = " ".join(
+        f"WHEN wanted_{name} IS NOT NULL THEN array({_anchor(name, 'wanted')})"
+        for name in _EQUALITY_FILTERS
+    )
+    anchored = questions.selectExpr(
+        "*", f"explode(CASE {choices} ELSE sequence(0L, {_OPEN_ANCHORS - 1}) END) AS anchor"
+    )
+    anchors = [_anchor(name, "own") for name in _EQUALITY_FILTERS]
+    anchors.append(f"pmod(xxhash64({START}, {END}, {', '.join(_OWN_VALUES)}), {_OPEN_ANCHORS})")
     tests = {f"wanted_{name}": f"own_{name} = wanted_{name}" for name in _EQUALITY_FILTERS}
     tests.update(start_date=f"{END} >= start_date", end_date=f"{START} <= end_date")
     return (
-        derive(records, {f"own_{name}": value for name, value in values.items()})
-        .selectExpr("*", f"explode(array({anchors}, 0L)) AS anchor")
-        .join(lookup_side(wanted), "anchor")
+        rows.selectExpr("*", f"explode(array({', '.join(anchors)})) AS anchor")
+        .join(lookup_side(anchored), "anchor")
         .where(" AND ".join(f"({setting} IS NULL OR {test})" for setting, test in tests.items()))
     )
 
 
 def _anchor(name: str, side: str) -> str:
-    """A join key for one filter's value. Keys of different filters never meet, and none is 0."""
+    """A join key for one filter's value. Those of different filters and open ones never meet."""
     return f"({(_EQUALITY_FILTERS.index(name) + 1) << 32}L + hash({side}_{name}))"

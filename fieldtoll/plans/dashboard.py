@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.analytics.totals import loss_cube
 from fieldtoll.core.reporting import warn_about
-from fieldtoll.core.workspace import checkpoint
+from fieldtoll.core.workspace import materialize
 from fieldtoll.operators import listings
 from fieldtoll.operators.filters import LossFilter
 from fieldtoll.operators.registry import with_registry_figures
@@ -16,8 +16,8 @@ from fieldtoll.operators.requests import (
     DETAIL_BOUNDS,
     MAP_BOUNDS,
     detail_answers,
+    invalid_requests,
     map_answers,
-    out_of_bounds,
 )
 from fieldtoll.schemas import BOOKKEEPING
 from fieldtoll.sources.exports import write_json_array
@@ -95,13 +95,12 @@ def _optional_registry(spark: SparkSession, path: str | None) -> DataFrame | Non
 
 
 def _deliver(numbered: DataFrame, output: str) -> DataFrame:
-    rows = checkpoint(numbered)
+    rows = materialize(numbered)
     write_json_array(rows, output, ["row_no"], [name for name in rows.columns if name != "row_no"])
     return rows.orderBy("row_no")
 
 
 def _read_requests(spark: SparkSession, path: str, bounds: dict[str, tuple[int, int]]) -> DataFrame:
     requests = read_table(spark, path)
-    faults = requests.selectExpr("request_id", f"{out_of_bounds(bounds)} AS settings")
-    warn_about(log, "Requests with settings out of range", faults.where("settings != ''"))
+    warn_about(log, "Requests with settings out of range", invalid_requests(requests, bounds))
     return requests

@@ -20,6 +20,7 @@ from fieldtoll.operators.record_files import (
     LENIENT_REQUIRED,
     LENIENT_SUFFIXES,
     STRICT_REQUIRED,
+    STRICT_SUFFIXES,
     all_headers,
     check_files,
     column_names,
@@ -69,7 +70,8 @@ def import_records(
 ) -> LoadReport:
     """Import the new `*.csv` files whose columns are exactly the table's, in any order.
 
-    `append` creates an absent table with the 19 record columns. `overwrite` replaces rows and
+    A table that a lenient import has widened also takes files with just the 19 record columns.
+    `append` creates an absent table with those columns. `overwrite` replaces rows and
     schema: the first usable file sets the columns, and without one the table stays as it is. A
     file that an earlier overwrite passed over never sets them, so repeating a run does no harm.
     """
@@ -82,11 +84,12 @@ def import_files(
     """`import_records` for files that are already a DataFrame, such as a batch of a stream."""
     spark = files.sparkSession
     ledger = Ledger(spark, table)
-    split = split_csv(ledger.unconsumed(files))
-    header = _data_columns(spark, table)
+    split = split_csv(ledger.unconsumed(files), STRICT_SUFFIXES)
+    layouts = _layouts(spark, table)
     if _overwrites(mode):
-        header = first_header(ledger.new_to(mode, check_files(split, STRICT_REQUIRED))) or header
-    checked, columns = check_files(split, STRICT_REQUIRED, header), column_names(header)
+        first = first_header(ledger.new_to(mode, check_files(split, STRICT_REQUIRED)))
+        layouts = [first or layouts[0]]
+    checked, columns = check_files(split, STRICT_REQUIRED, *layouts), column_names(layouts[0])
     records = typed_records(checked, columns, date_format).drop("absent")
     return _store(ledger, checked, records, table, mode)
 
@@ -103,7 +106,7 @@ def import_records_lenient(
     Empty fields get defaults, and unknown columns join the table as text.
     """
     ledger = Ledger(spark, table)
-    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
+    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)), LENIENT_SUFFIXES)
     checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
     existing = () if _overwrites(mode) else _data_columns(spark, table)
     columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], existing)
@@ -116,16 +119,17 @@ def merge_records(
 ) -> MergeReport:
     """Import like `import_records`, but let a report that is sent again replace the stored one.
 
-    A table partitioned by `start_year` has only the years of the incoming reports rewritten.
-    Any other table is rewritten whole.
+    Only the years of the incoming reports are rewritten, as loss tables are partitioned by
+    `start_year`. A table without partitions gets them with its first merge, and one that has been
+    given other partitions is rewritten whole.
     """
     restore_partitions(spark, table)
     ledger, stored = Ledger(spark, table), read_table(spark, table)
-    header = _data_columns(spark, table)
-    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)))
-    checked = check_files(split, STRICT_REQUIRED, header)
+    layouts = _layouts(spark, table)
+    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)), STRICT_SUFFIXES)
+    checked, columns = check_files(split, STRICT_REQUIRED, *layouts), column_names(layouts[0])
     carried = ["file_id", "arrived_at"]
-    incoming = typed_records(checked, column_names(header), date_format, carried).drop("absent")
+    incoming = typed_records(checked, columns, date_format, carried).drop("absent")
     updated = inserted = 0
     with ledger.run(verdicts(checked), "merge") as report:
         if report.rows_loaded:
@@ -145,13 +149,21 @@ def stamp_records(records: DataFrame, after: int = 0) -> DataFrame:
     )
 
 
+def replace_loss_table(
+    records: DataFrame, table: str, expected_rows: int | None = None
+) -> DataFrame:
+    """Store records by the year of their start, so that a merge rewrites only some years."""
+    dated = records.withColumn(MERGE_PARTITION, F.year(START))
+    return replace_table(dated, table, [MERGE_PARTITION], expected_rows)
+
+
 def _store(
     ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str
 ) -> LoadReport:
     stored = read_table_if_present(records.sparkSession, table)
     with ledger.run(verdicts(checked), mode) as report:
         if stored is None or (_overwrites(mode) and report.loaded):
-            replace_table(stamp_records(records), table)
+            replace_loss_table(stamp_records(records), table)
         elif report.loaded:
             append_table(_additions(records, stored, ledger, report), table)
     return report
@@ -178,8 +190,10 @@ def _merge(stored: DataFrame, versions: DataFrame, table: str) -> tuple[int, int
     merged = merge_versions(stored, versions)
     if by_year:
         replace_partitions(merged, table, MERGE_PARTITION)
-    else:
+    elif partition_by:
         replace_table(merged, table, partition_by)
+    else:
+        replace_loss_table(merged, table)
     replaces = F.col("replaced_records") > 0
     return tuple(versions.agg(F.count_if(replaces), F.count_if(~replaces)).first())
 
@@ -189,6 +203,12 @@ def _data_columns(spark: SparkSession, table: str) -> list[str]:
     return [name for name in names if name not in BOOKKEEPING]
 
 
+def _layouts(spark: SparkSession, table: str) -> list[list[str]]:
+    """The headers that fit the table, its own columns first."""
+    own = _data_columns(spark, table)
+    return [own, list(RECORD_COLUMNS)] if set(RECORD_COLUMNS) < set(own) else [own]
+
+
 def _overwrites(mode: str) -> bool:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}.")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,11 @@ from fieldtoll.operators.quarantine import as_quarantined
 from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
 from fieldtoll.operators.sanitizer import HAS_CELLS, IS_CLEAN, IS_REJECTED, with_sheet_origin
 from fieldtoll.plans.dashboard import export_province_summary
-from fieldtoll.plans.importing import stamp_records
+from fieldtoll.plans.importing import replace_loss_table, stamp_records
 from fieldtoll.plans.maps import build_code_lookup, export_base_map
 from fieldtoll.plans.registry import PARTITION
-from fieldtoll.plans.sanitizing import read_loss_workbooks, sanitized_once
-from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS
+from fieldtoll.plans.sanitizing import WorkbookLayout, read_loss_workbooks, sanitized_once
+from fieldtoll.schemas import LOSS_SHEET_HEADER_ROW, ORIGIN, RECORD_COLUMNS
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import warn_about_failures
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
@@ -68,18 +68,22 @@ def full_refresh(
     output: str,
     aliases: str | None = None,
     sheet_name: str | None = None,
+    header_row: int = LOSS_SHEET_HEADER_ROW,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild everything in the `Store` at `output` from the raw inputs; return the summary.
 
-    `raw_rows` is a table of sheet rows or, given a `sheet_name`, an inbox of loss workbooks.
+    `raw_rows` is a table of sheet rows or, given a `sheet_name`, an inbox of loss workbooks with
+    that `WorkbookLayout`.
     Each stage replaces its outputs whole and then notes which state of its inputs it saw. A later
     run skips the stages whose inputs are unchanged, and so resumes where a stopped run left off.
     """
     store = Store(output)
+    layout = WorkbookLayout(sheet_name, header_row, headers) if sheet_name else None
 
     def stage(name: str, inputs: list[str | None], outputs: list[str], work: Callable) -> None:
         note = StoragePath(spark, output) / "_progress" / name
-        state = f"{fingerprint(spark, *filter(None, inputs))} {sheet_name}"
+        state = f"{fingerprint(spark, *filter(None, inputs))} {layout}"
         complete = note.exists() and all(is_present(spark, path) for path in outputs)
         if complete and note.read_text() == state:
             log.info("Stage %s is up to date.", name)
@@ -98,7 +102,7 @@ def full_refresh(
         "records",
         [raw_rows, store.lookup, aliases],
         [store.losses, store.quarantine],
-        lambda: _store_records(_raw_rows(spark, raw_rows, sheet_name), aliases, store),
+        lambda: _store_records(_raw_rows(spark, raw_rows, layout), aliases, store),
     )
     stage(
         "registry",
@@ -115,9 +119,9 @@ def full_refresh(
     return export_province_summary(spark, store.losses, store.registry, store.summary)
 
 
-def _raw_rows(spark: SparkSession, path: str, sheet_name: str | None) -> DataFrame:
-    if sheet_name:
-        return derive(read_loss_workbooks(spark, path, sheet_name), {"row_no": "source_row_number"})
+def _raw_rows(spark: SparkSession, path: str, layout: WorkbookLayout | None) -> DataFrame:
+    if layout:
+        return derive(read_loss_workbooks(spark, path, layout), {"row_no": "source_row_number"})
     return with_sheet_origin(read_table(spark, path).where(HAS_CELLS))
 
 
@@ -126,7 +130,7 @@ def _store_records(rows: DataFrame, aliases: str | None, store: Store) -> None:
     codes, names = read_code_lookup(spark, store.lookup), read_aliases(spark, aliases)
     sanitized = sanitized_once(rows, codes, names, ORIGIN)
     clean = sanitized.where(IS_CLEAN).select(*ORIGIN, *RECORD_COLUMNS)
-    losses = replace_table(stamp_records(clean), store.losses)
+    losses = replace_loss_table(stamp_records(clean), store.losses)
     rejects = replace_table(as_quarantined(sanitized.where(IS_REJECTED)), store.quarantine)
     read, written = rows.count(), losses.select(*ORIGIN).union(rejects.select(*ORIGIN)).count()
     if read != written:

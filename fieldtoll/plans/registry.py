@@ -10,7 +10,13 @@ from fieldtoll.core.storage import is_present
 from fieldtoll.core.workspace import cached
 from fieldtoll.operators.places import normalize_places
 from fieldtoll.operators.ranking import last_per_key
-from fieldtoll.operators.registry import check_registry_files, editions, registry_rows
+from fieldtoll.operators.registry import (
+    USUAL_LAYOUT,
+    RegistryLayout,
+    check_registry_files,
+    editions,
+    registry_rows,
+)
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.lookups import read_aliases
@@ -27,7 +33,12 @@ _ARRIVAL_ORDER = ("arrived_at", "file_id")
 
 
 def load_registry(
-    spark: SparkSession, inbox: str, table: str, mode: str = "append", aliases: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    mode: str = "append",
+    aliases: str | None = None,
+    layout: RegistryLayout = USUAL_LAYOUT,
 ) -> LoadReport:
     """Store the municipality rows of the new workbooks.
 
@@ -36,18 +47,22 @@ def load_registry(
     Municipalities keep their spelling unless a list of `aliases` is given.
     """
     names = read_aliases(spark, aliases) if aliases else None
-    return load_registry_files(read_inbox(spark, inbox), table, mode, names)
+    return load_registry_files(read_inbox(spark, inbox), table, mode, names, layout)
 
 
 def load_registry_files(
-    files: DataFrame, table: str, mode: str, aliases: DataFrame | None = None
+    files: DataFrame,
+    table: str,
+    mode: str,
+    aliases: DataFrame | None = None,
+    layout: RegistryLayout = USUAL_LAYOUT,
 ) -> LoadReport:
     """`load_registry` for files that are already a DataFrame, such as a batch of a stream."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}.")
     spark = files.sparkSession
     ledger = Ledger(spark, table)
-    checked = check_registry_files(ledger.unconsumed(files))
+    checked = check_registry_files(ledger.unconsumed(files), layout)
     with cached(checked), ledger.run(checked, mode) as report:
         if report.loaded or not is_present(spark, table):
             incoming = editions(checked)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldtoll.core.distribution import evened_out, spread
+from fieldtoll.core.distribution import evened_out, lookup_side, spread
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.workspace import materialize
+from fieldtoll.functions.text import literal_array
 from fieldtoll.operators.sanitizer import (
     HAS_CELLS,
     IS_CLEAN,
@@ -27,12 +27,13 @@ from fieldtoll.schemas import (
     LOSS_SHEET_NAME,
     RECORD_COLUMNS,
     REJECT_COLUMNS,
+    SHEET_CELLS,
 )
 from fieldtoll.sources.exports import write_csv
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup_if_usable
-from fieldtoll.sources.tables import read_table
-from fieldtoll.sources.workbooks import scan_workbooks
+from fieldtoll.sources.tables import read_table, replace_table
+from fieldtoll.sources.workbooks import Sheet, stream_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,25 @@ CLEAN_FOLDER = "clean"
 REJECTS_FOLDER = "rejects"
 
 
+@dataclass(frozen=True)
+class WorkbookLayout:
+    """Where loss workbooks keep their reports. The defaults are the field offices' template.
+
+    `headers` maps each header to one of `SHEET_CELLS`, and may give a cell several.
+    """
+
+    sheet_name: str = LOSS_SHEET_NAME
+    header_row: int = LOSS_SHEET_HEADER_ROW
+    headers: Mapping[str, str] | None = None
+
+    def sheet(self) -> Sheet:
+        headers = dict(self.headers or {text: cell for cell, text in LOSS_SHEET_HEADERS.items()})
+        return Sheet(SHEET_CELLS, headers, self.sheet_name, self.header_row, "date_range_str")
+
+
+TEMPLATE = WorkbookLayout()
+
+
 @dataclass(frozen=True)
 class SanitizeReport:
     """Every sanitized row, and how many fared how. Year counts are of the clean rows."""
@@ -52,23 +72,55 @@ class SanitizeReport:
     spanning_rows: int
 
 
+def check_workbook_layouts(
+    spark: SparkSession, inbox: str, output: str, layout: WorkbookLayout = TEMPLATE
+) -> DataFrame:
+    """Store for every workbook whether it fits the layout, so that it can be mended in time.
+
+    `status` is the first that applies of `unreadable`, `no_sheet`, `empty`, `incomplete` and `ok`.
+    A sheet that was found lists its `missing_cells` and `extra_headers`, and counts its rows.
+    """
+    sheet = layout.sheet()
+    mapped = literal_array(sheet.headers.values())
+    status = """CASE
+        WHEN problem IS NOT NULL THEN problem
+        WHEN row_count = 0 THEN 'empty'
+        WHEN size(missing_cells) > 0 THEN 'incomplete'
+        ELSE 'ok' END"""
+    findings = (
+        stream_workbooks(_workbook_files(spark, inbox), sheet)
+        .where("source_row_number IS NULL")
+        .selectExpr("*", f"array_sort(array_intersect(absent, {mapped})) AS missing_cells")
+        .selectExpr(
+            "file_id",
+            "file_name",
+            f"{status} AS status",
+            "missing_cells",
+            "extra_headers",
+            "if(problem IS NULL, row_count, 0) AS row_count",
+        )
+    )
+    return replace_table(findings, output)
+
+
 def read_loss_workbooks(
-    spark: SparkSession,
-    inbox: str,
-    sheet_name: str = LOSS_SHEET_NAME,
-    header_row: int = LOSS_SHEET_HEADER_ROW,
+    spark: SparkSession, inbox: str, layout: WorkbookLayout = TEMPLATE
 ) -> DataFrame:
     """The raw rows of all workbooks, with `file_id`, sheet row and the columns that are `absent`.
 
-    Unreadable workbooks and those without the sheet are reported and give no rows.
+    Each workbook that is unreadable, even in part, or lacks the sheet is named and gives no rows.
     """
-    files = read_inbox(spark, inbox).select("file_id", "file_name", "content")
-    sheets = materialize(
-        scan_workbooks(files, LOSS_SHEET_HEADERS, sheet_name, header_row, "date_range_str")
-    )
-    skipped = sheets.where(F.col("problem").isin("unreadable", "no_sheet"))
+    decoded = materialize(stream_workbooks(_workbook_files(spark, inbox), layout.sheet()))
+    skipped = decoded.where("problem IN ('unreadable', 'no_sheet')")
     warn_about(log, "Skipped workbooks", skipped.select("file_name", "problem"))
-    return sheets.select("file_id", "absent", F.inline("sheet_rows"))
+    rows = decoded.where("source_row_number IS NOT NULL")
+    if not (cut_short := skipped.where("row_count > 0").select("file_id")).isEmpty():
+        rows = rows.join(lookup_side(cut_short), "file_id", "left_anti")
+    return rows.select("file_id", "absent", "source_row_number", "native_date", *SHEET_CELLS)
+
+
+def _workbook_files(spark: SparkSession, inbox: str) -> DataFrame:
+    return read_inbox(spark, inbox).select("file_id", "file_name", "content")
 
 
 def sanitized_once(
@@ -88,11 +140,11 @@ def sanitize_workbooks(
     inbox: str,
     lookup: str | None,
     output: str,
-    sheet_name: str = LOSS_SHEET_NAME,
+    layout: WorkbookLayout = TEMPLATE,
     aliases: str | None = None,
 ) -> SanitizeReport:
     """Sanitize a folder of XLSX workbooks into CSV files in `output/clean` and `output/rejects`."""
-    rows = read_loss_workbooks(spark, inbox, sheet_name)
+    rows = read_loss_workbooks(spark, inbox, layout)
     codes, names = read_code_lookup_if_usable(spark, lookup), read_aliases(spark, aliases)
     return _write_split(sanitized_once(rows, codes, names, ["file_id"]), output)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive, require_columns, with_absent_as_null
 from fieldtoll.core.workspace import materialize
@@ -11,8 +10,8 @@ from fieldtoll.functions.numbers import nearest_integer
 from fieldtoll.functions.text import label
 from fieldtoll.operators.record_files import STRICT_REQUIRED
 from fieldtoll.operators.upkeep import backfill_outcomes, with_backfilled_codes, without_repeats
-from fieldtoll.plans.importing import MERGE_PARTITION, stamp_records
-from fieldtoll.schemas import PLACE, RECORD_COLUMNS, RECORD_TYPES, START
+from fieldtoll.plans.importing import replace_loss_table, stamp_records
+from fieldtoll.schemas import PLACE, RECORD_COLUMNS, RECORD_TYPES
 from fieldtoll.sources.exports import write_csv, write_json_lines
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
 from fieldtoll.sources.tables import partition_columns, read_table, replace_table
@@ -55,8 +54,7 @@ def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
 def store_for_merging(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the records by the year of their start, so that a merge rewrites only some years."""
     records = read_table(spark, table)
-    dated = records.withColumn(MERGE_PARTITION, F.year(START))
-    return replace_table(dated, output, [MERGE_PARTITION], expected_rows=records.count())
+    return replace_loss_table(records, output, expected_rows=records.count())
 
 
 def remove_repeated_records(spark: SparkSession, table: str, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fieldtoll.operators.quarantine import (
     rule_counts,
 )
 from fieldtoll.operators.registry import check_registry_files
-from fieldtoll.plans import importing, quarantine, registry
+from fieldtoll.plans import importing, quarantine, registry, update
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.schemas import (
     GRAND_TOTAL,
@@ -58,7 +58,8 @@ def import_records_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss table after merging in the record inbox, with how each row came about."""
     data = Dataset(spark, data_dir)
-    table = data.working_copy("disasters")
+    table = data.output("disasters")
+    importing.replace_loss_table(data.records(), table)
     importing.merge_records(spark, data.path("record_files"), table)
     replaced = F.col("replaced_records")
     outcome = F.when(replaced > 0, "updated").when(replaced == 0, "inserted").otherwise("kept")
@@ -131,6 +132,23 @@ def registry_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("file_id", "file_name", "province", "status", "rows_loaded")
 
 
+def update_from_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a routine update from all three inboxes changes in each province."""
+    data = Dataset(spark, data_dir)
+    return update.update_from_inboxes(
+        spark,
+        registry_inbox=data.path("registry_workbooks"),
+        error_inbox=data.path("error_files"),
+        record_inbox=data.path("record_files"),
+        registry=data.working_copy("farmer_registry", [registry.PARTITION]),
+        quarantine=data.output("quarantine"),
+        table=data.working_copy("disasters"),
+        boundaries=data.path("boundary_files"),
+        base_map=data.output("base.geojson"),
+        reports=data.output("updates"),
+    ).provinces
+
+
 def _by_origin(spark: SparkSession, table: str) -> DataFrame:
     """The loss table with all record columns. Rows from no file go by their `record_id`."""
     rows = with_absent_as_null(

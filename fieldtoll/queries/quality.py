@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtoll.analytics import audits, consistency, editions, spellings
 from fieldtoll.analytics.date_recovery import recover_dates
-from fieldtoll.analytics.retyped import match_retyped
+from fieldtoll.analytics.retyped import match_retyped, match_second_office
 from fieldtoll.operators.places import current_municipalities
 from fieldtoll.queries.dataset import Dataset
 
@@ -82,6 +82,13 @@ def match_retyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_retyped(data.raw_rows(), data.table("code_lookup"), data.table("place_aliases"))
 
 
+def match_second_office_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw row of the second office, the first office's row on the same damage, if any."""
+    data = Dataset(spark, data_dir)
+    lookup, aliases = data.table("code_lookup"), data.table("place_aliases")
+    return match_second_office(data.raw_rows(), data.table("retyped_rows"), lookup, aliases)
+
+
 def recover_rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed event periods for the date cells that the sanitizer rejects."""
     return recover_dates(Dataset(spark, data_dir).raw_rows())

@@ -48,7 +48,7 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = data.output("reasons")
     totals.stream_quarantine_counts(spark, data.path("error_files"), table).awaitTermination()
-    return read_table(spark, table).drop("shard", "batch_id")
+    return totals.read_reason_counts(spark, table)
 
 
 def stream_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

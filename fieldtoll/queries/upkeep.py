@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import record_count, total_loss
-from fieldtoll.plans import upkeep
+from fieldtoll.plans import repair, upkeep
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.schemas import END, RECORD_TYPES, START
 from fieldtoll.sources.exports import read_csv, read_json_lines
@@ -53,6 +54,32 @@ def backfill_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a repair puts each record, with its code and the reason for leaving it out."""
+    data = Dataset(spark, data_dir)
+    repaired = repair.repair_loss_table(
+        spark,
+        data.path("disasters"),
+        data.path("boundary_files"),
+        data.path("code_lookup"),
+        data.output("repaired"),
+        data.path("place_aliases"),
+    )
+    changed = lookup_side(repaired.code_changes.selectExpr("record_id", "true AS code_changed"))
+    return (
+        repaired.all_records()
+        .join(changed, "record_id", "left")
+        .selectExpr(
+            "record_id",
+            "destination",
+            "psgc_code",
+            "code_changed IS TRUE AS code_changed",
+            "coalesce(broken_rules, array()) AS broken_rules",
+            "current_record_id",
+        )
+    )
+
+
 def _export_schema(**overrides: str) -> StructType:
     types = {"record_id": "bigint", **RECORD_TYPES, **overrides}
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))

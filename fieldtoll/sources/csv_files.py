@@ -9,51 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtoll.core.columns import derive, settle
-from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.columns import derive
+from fieldtoll.core.distribution import estimated_bytes, lookup_side, spread
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.csv_text import field_count, fields, quotes_close, records_in
-from fieldtoll.functions.text import literal_array
+from fieldtoll.functions.text import literal, literal_array
 from fieldtoll.sources.csv_pieces import cut_between_records
 from fieldtoll.sources.inbox import CONTENT_TEXT, FILE_COLUMNS, file_size
 
 # A file is cut if it is more than one core's share of the inbox, within these bounds in bytes.
 WHOLE_FILE_BOUNDS = (8 * 2**20, 128 * 2**20)
 
-_FINDINGS = ("header", "well_formed", "record_count", "records", "first_row")
+# Spark would unpack files with these names if it read them in ranges. Inbox files are taken as is.
+_PACKED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
-def split_csv(files: DataFrame) -> DataFrame:
+def split_csv(files: DataFrame, suffixes: Sequence[str] = ("",)) -> DataFrame:
     """Each inbox file's `header` and the text of its `records`; empty lines are none.
 
+    The files are parsed once, here, and the result is stored for all later steps to read. A file
+    whose name ends in none of `suffixes` is not parsed, and counts as empty.
+
     A large file has several rows, numbered from 0 in `piece`, whose records count on from
     `first_row`. `header`, `record_count` and `well_formed` are always those of the whole file.
     `header` is null for an empty file. A file is well formed if it is UTF-8, its quotes close and
     no record has more fields than the header.
     """
-    size = file_size(files)
-    total, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
     low, high = WHOLE_FILE_BOUNDS
-    limit = min(max(total // files.sparkSession.sparkContext.defaultParallelism, low), high)
-    if largest <= limit:
-        pieces = _read_whole(files)
-    else:
-        small, large = files.where(size <= limit), files.where(size > limit)
-        pieces = _read_whole(small).unionByName(_read_in_pieces(large))
-    split = derive(
-        pieces,
-        {"header": fields("first_line")},
-        {
-            "well_formed": "intact AND width <= size(header)",
-            "record_count": "greatest(line_count - 1, 0)",
-            "records": "slice(lines, if(lines_before = 0, 2, 1), size(lines))",
-            "first_row": "greatest(lines_before, 1)",
-        },
-    )
-    return settle(split.select(*FILE_COLUMNS, "piece", *_FINDINGS), *_FINDINGS)
+    share = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+    small = file_size(files) <= min(max(share, low), high)
+    wanted, packed = F.expr(name_ends_in(suffixes)), F.expr(name_ends_in(_PACKED_SUFFIXES))
+    whole, large = wanted & (small | packed), wanted & ~small & ~packed
+    split = materialize(_split(_read_whole(_opened_if(files.withColumn("large", large), whole))))
+    if split.where("large").isEmpty():
+        return split.drop("large")
+    pieces = materialize(_split(_read_in_pieces(files.where(large))))
+    return split.where("NOT large").drop("large").unionByName(pieces)
+
+
+def name_ends_in(suffixes: Sequence[str]) -> str:
+    """SQL for whether `file_name` has one of `suffixes`."""
+    return "(" + " OR ".join(f"endswith(file_name, {literal(end)})" for end in suffixes) + ")"
 
 
 def missing_from_header(names: Sequence[str]) -> str:
@@ -90,9 +89,32 @@ def csv_records(
     )
 
 
+def _opened_if(files: DataFrame, chosen: Column) -> DataFrame:
+    """All files, with no `content` unless they are `chosen`. Other loose files are not opened."""
+    if "stored_bytes" not in files.columns:
+        content = F.when(chosen, F.col("content").cast("binary")).otherwise(b"")
+        return files.withColumn("content", content)
+    return files.where(chosen).union(files.where(~chosen).withColumn("content", F.lit(b"")))
+
+
+def _split(pieces: DataFrame) -> DataFrame:
+    split = derive(
+        pieces,
+        {"header": fields("first_line")},
+        {
+            "well_formed": "intact AND width <= size(header)",
+            "record_count": "greatest(line_count - 1, 0)",
+            "records": "slice(lines, if(lines_before = 0, 2, 1), size(lines))",
+            "first_row": "greatest(lines_before, 1)",
+        },
+    )
+    return split.drop("lines", "intact", "width", "first_line", "lines_before", "line_count")
+
+
 def _read_whole(files: DataFrame) -> DataFrame:
     texts = spread(files).selectExpr(
         *FILE_COLUMNS,
+        "large",
         "0L AS piece",
         f"{CONTENT_TEXT} AS text",
         "is_valid_utf8(string(content)) AS is_utf8",
@@ -102,9 +124,7 @@ def _read_whole(files: DataFrame) -> DataFrame:
 
 
 def _read_in_pieces(files: DataFrame) -> DataFrame:
-    """Like `_read_whole`. A large file that is not named as CSV is not read, and seems empty."""
-    named_as_csv = files.where(F.lower("file_name").endswith(".csv"))
-    pieces = materialize(_with_lines(cut_between_records(named_as_csv)))
+    pieces = materialize(_with_lines(cut_between_records(files)))
     in_order = Window.partitionBy("file_id").orderBy("piece")
     in_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own = pieces.selectExpr("* EXCEPT (lines)", "size(lines) AS own_count", "get(lines, 0) AS top")
@@ -118,9 +138,7 @@ def _read_in_pieces(files: DataFrame) -> DataFrame:
         F.sum("own_count").over(in_file).alias("line_count"),
     )
     read = spread(pieces.drop("intact", "width")).join(lookup_side(across), ["file_id", "piece"])
-    listed = materialize(files.select(*FILE_COLUMNS))
-    unread = listed.join(pieces, "file_id", "left_anti").withColumn("piece", F.expr("0L"))
-    return read.join(lookup_side(listed), "file_id").unionByName(unread, allowMissingColumns=True)
+    return read.join(lookup_side(materialize(files.select(*FILE_COLUMNS))), "file_id")
 
 
 def _with_lines(texts: DataFrame) -> DataFrame:

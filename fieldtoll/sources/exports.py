@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import finite_values, quoted
 from fieldtoll.core.storage import StoragePath, replacing, require
-from fieldtoll.core.workspace import checkpoint
 from fieldtoll.sources.inbox import BYTE_ORDER_MARK
 
 # About 100 MB of loss records, so that an importing task can take a whole file.
 ROWS_PER_CSV_FILE = 500_000
-BYTES_PER_DOCUMENT = 256 * 2**20
 
 # Naming the line separator also stops the reader from rewriting line breaks inside quotes.
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -83,38 +80,18 @@ def write_document(
     path: str,
     opening: str,
     closing: str,
-    max_bytes: int = BYTES_PER_DOCUMENT,
 ) -> None:
     """Write the JSON `item` of each row, in `order`, as a list between `opening` and `closing`.
 
-    One file needs one writing task, so the size is measured first. Up to `max_bytes`, `path` is a
-    file. Beyond that it is a folder of complete documents that continue one another in the order
-    of their names. `rows` is read more than once and should be cheap to read.
+    The result is one file at any size. Tasks sort and write its fragments, whose bytes are then
+    streamed into it. `rows` is sampled for the sort, and so should be cheap to read.
     """
-    size = rows.agg(F.sum(F.octet_length(item))).first()[0]
-    with replacing(rows.sparkSession, path) as draft:
-        if not size:
-            draft.write_text(f"{opening}{closing}\n")
-            return
-        count = math.ceil(size / max_bytes)
-        ranges = rows.repartition(1) if count == 1 else rows.repartitionByRange(count, *order)
-        ranges = ranges.withColumn("part", F.spark_partition_id())
-        in_part = Window.partitionBy("part").orderBy(*order)
-        position = F.row_number().over(in_part)
-        line = F.concat(
-            F.when(position == 1, f"{opening}\n").otherwise(""),
-            item,
-            F.when(F.lead("part").over(in_part).isNull(), f"\n{closing}").otherwise(","),
-        )
-        lines = (ranges if count == 1 else checkpoint(ranges)).select(
-            "part", position.alias("position"), line.alias("line")
-        )
-        write_text_files(
-            lines.sortWithinPartitions("part", "position").drop("position"),
-            "part",
-            draft.parent,
-            lambda part: draft if count == 1 else draft / f"part-{int(part):05d}.json",
-        )
+    lines = rows.orderBy(*order).select(F.concat(F.lit(","), item))
+    with replacing(rows.sparkSession, path) as draft, draft.parent.temporary_child() as folder:
+        lines.write.options(maxRecordsPerFile=0, compression="none").text(str(folder))
+        fragments = [file for file in folder.children() if file.name.startswith("part-")]
+        fragments.sort(key=lambda file: int(file.name.split("-")[1]))
+        draft.write_joined(f"{opening}\n", fragments, skip=len(","), tail=f"{closing}\n")
 
 
 def write_text_files(

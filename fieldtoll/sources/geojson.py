@@ -1,29 +1,41 @@
-"""GeoJSON in and out. Geometry is carried as JSON text, so any kind of shape survives."""
+"""GeoJSON in and out. Geometry is carried as JSON text, so any kind of shape survives.
+
+Features come in two forms. A FeatureCollection is one value, which one task has to parse. Feature
+lines hold a feature per line, and are read and written by any number of tasks. They are recognized
+by a name ending in `.geojsonl`, `.jsonl` or `.ndjson`, or by the marker in a folder written here.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import finite_values, require_columns
 from fieldtoll.core.distribution import lookup_side, spread
 from fieldtoll.core.reporting import warn_about
+from fieldtoll.core.storage import StoragePath, exact_pattern, replacing, require
 from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError
-from fieldtoll.sources.exports import BYTES_PER_DOCUMENT, json_object, write_document
-from fieldtoll.sources.inbox import CONTENT_TEXT, is_packed, listed_names, read_inbox
+from fieldtoll.session import default_settings
+from fieldtoll.sources.exports import json_object, write_document
+from fieldtoll.sources.inbox import CONTENT_TEXT, decoded_name, is_packed, listed_names, read_inbox
 
 log = logging.getLogger(__name__)
 
 GEOMETRY = "geometry_geojson"
+# JSON members, without their braces, that a written feature has besides its listed properties.
+OTHER_PROPERTIES = "other_properties"
 FEATURE_KEY = ("file_id", "feature_no")
 COLLECTION_OPENING = '{"type":"FeatureCollection","features":['
 COLLECTION_CLOSING = "]}"
+LINE_SUFFIXES = (".geojsonl", ".jsonl", ".ndjson")
 
+_LINES_MARKER = "_features.geojsonl"
+_LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -39,17 +51,40 @@ class BoundaryProperties:
 STANDARD_PROPERTIES = BoundaryProperties()
 
 
-def explode_features(files: DataFrame) -> DataFrame:
-    """One row per feature of each FeatureCollection, as the variant `feature` and its `feature_no`.
+def scan_features(spark: SparkSession, path: str, *columns: Column) -> DataFrame:
+    """Store `columns`, which are computed from the variant `feature`, for each feature at `path`.
 
-    A file without features keeps one row with a null number; `readable` tells whether it is JSON.
+    Rows also have `file_name`, and `file_id` and `feature_no` for the reading order. Loose files
+    are read in order of name. Of a repeated key the last value counts. A file or line that is not
+    JSON gives a row that is not `readable`. It has no number, nor has that of an empty collection.
     """
-    # The member after the content is only reached if the content is exactly one JSON value.
+    require(spark, path, may_be_empty=True)
+    line_files = f"*{{{','.join(LINE_SUFFIXES)}}}"
+    as_lines = path.rstrip("/").endswith(LINE_SUFFIXES) or (
+        not is_packed(path) and StoragePath(spark, path).has_child(line_files)
+    )
+    with default_settings(spark, _LAST_KEY_COUNTS):
+        return (_scan_lines if as_lines else _scan_collections)(spark, path, columns)
+
+
+def _parsed(schema: str) -> Column:
+    """`content` as `document`, and whether it is `complete`: exactly one JSON value."""
     wrapped = F.concat(F.lit('{"document":'), F.expr(CONTENT_TEXT), F.lit(',"complete":true}'))
-    schema = "document struct<features: array<variant>>, complete boolean"
-    return (
+    return F.from_json(wrapped, f"document {schema}, complete boolean", _STRICT_JSON)
+
+
+def _file_numbers(scan: DataFrame) -> DataFrame:
+    number = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
+    return lookup_side(listed_names(scan).withColumn("file_id", number))
+
+
+def _scan_collections(spark: SparkSession, path: str, columns: Sequence[Column]) -> DataFrame:
+    files = read_inbox(spark, path)
+    if not is_packed(path):
+        files = files.drop("file_id").join(_file_numbers(files), "file_name")
+    return materialize(
         spread(files)
-        .withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
+        .withColumn("parsed", _parsed("struct<features: array<variant>>"))
         .selectExpr(
             "file_id",
             "file_name",
@@ -57,10 +92,60 @@ def explode_features(files: DataFrame) -> DataFrame:
             "if(parsed.complete, parsed.document.features, NULL) AS features",
         )
         .selectExpr("* EXCEPT (features)", "posexplode_outer(features) AS (index, feature)")
-        .selectExpr("* EXCEPT (index)", "index + 1 AS feature_no")
+        .select("file_name", "readable", "file_id", F.expr("index + 1 AS feature_no"), *columns)
     )
 
 
+def _scan_lines(spark: SparkSession, path: str, columns: Sequence[Column]) -> DataFrame:
+    """A line that does not state its `file_id` and `feature_no` is numbered by where it stands."""
+    text = spark.read.text(exact_pattern(path))
+    stated = [F.try_variant_get("feature", f"$.{key}", "bigint").alias(key) for key in FEATURE_KEY]
+    lines = materialize(
+        text.where(F.col("value").rlike(r"\S"))
+        .selectExpr(
+            f"{decoded_name('_metadata.file_name')} AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+            "value AS content",
+        )
+        .withColumn("parsed", _parsed("variant"))
+        .selectExpr("*", "parsed.complete IS NOT NULL AS readable", "parsed.document AS feature")
+        .select("file_name", "readable", "block", "line", F.struct(*stated).alias("own"), *columns)
+    )
+    extent = F.count("*").alias("lines"), F.max("line").alias("last")
+    blocks = lines.groupBy("file_name", "block").agg(*extent)
+    through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (through - F.col("last")).alias("shift"))
+    return (
+        lines.join(lookup_side(shifts), ["file_name", "block"])
+        .join(_file_numbers(text), "file_name")
+        .selectExpr(
+            "file_name",
+            "readable",
+            "coalesce(own.file_id, file_id) AS file_id",
+            "try_cast(if(readable, nvl(own.feature_no, line + shift), NULL) AS int) AS feature_no",
+            "* EXCEPT (file_name, readable, block, line, own, shift, file_id)",
+        )
+    )
+
+
+def readable_features(scanned: DataFrame) -> DataFrame:
+    """The features that `scan_features` found, without the rows that only stand for a file."""
+    return scanned.where(F.isnotnull("feature_no")).drop("file_name", "readable")
+
+
+def warn_about_unreadable(scanned: DataFrame) -> None:
+    """Name each file that is not JSON, or has a line that is not."""
+    unreadable = scanned.where("NOT readable").select("file_name", "file_id").distinct()
+    warn_about(log, "Unreadable boundary files", unreadable)
+
+
+def feature_members(path: str) -> Column:
+    """The members of the object at this JSON path of `feature`, by name. Other values have none."""
+    kind = "map<string, variant>"
+    return F.coalesce(F.try_variant_get("feature", path, kind), F.expr(f"CAST(map() AS {kind})"))
+
+
 def feature_property(name: str, data_type: str = "string") -> Column:
     """A property of `feature`. As a string, a JSON number gives its digits."""
     return F.try_variant_get("feature", f'$.properties["{name}"]', data_type)
@@ -76,56 +161,70 @@ def feature_geometry() -> Column:
 
 
 def read_boundaries(
-    spark: SparkSession, path: str, properties: BoundaryProperties = STANDARD_PROPERTIES
+    spark: SparkSession,
+    path: str,
+    properties: BoundaryProperties = STANDARD_PROPERTIES,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per feature of the GeoJSON files at `path`; unreadable files are reported.
+    """One row per feature of the GeoJSON at `path`, in either form; unreadable files are reported.
 
-    `file_id` and `feature_no` give the reading order. Loose files are read in order of name.
+    If no feature has the property behind a `required` column, not even as null, it is probably
+    misspelt, and the job stops.
     """
-    files = read_inbox(spark, path)
-    if not is_packed(path):
-        order = listed_names(files).withColumnRenamed("position", "file_id")
-        files = files.drop("file_id").join(lookup_side(order), "file_name")
-    named = [feature_property(source).alias(name) for name, source in asdict(properties).items()]
-    scanned = materialize(
-        explode_features(files).select(
-            "file_name",
-            "readable",
-            *FEATURE_KEY,
-            *named,
-            F.try_variant_get("feature", "$.geometry.type", "string").alias("geometry_type"),
-            feature_geometry().alias(GEOMETRY),
-        )
+    sources = asdict(properties)
+    stated = [feature_property(sources[name], "variant").isNotNull() for name in required]
+    scanned = scan_features(
+        spark,
+        path,
+        *[feature_property(source).alias(name) for name, source in sources.items()],
+        F.try_variant_get("feature", "$.geometry.type", "string").alias("geometry_type"),
+        feature_geometry().alias(GEOMETRY),
+        F.array(*stated).cast("array<boolean>").alias("stated"),
     )
-    warn_about(log, "Unreadable boundary files", scanned.where("NOT readable").select("file_name"))
-    return scanned.where(F.col("feature_no").isNotNull()).drop("file_name", "readable")
+    warn_about_unreadable(scanned)
+    if required and scanned.where(F.array_min("stated")).isEmpty():
+        found = scanned.agg(*[F.bool_or(F.col("stated")[n]) for n in range(len(required))]).first()
+        if missing := [sources[name] for name, present in zip(required, found) if not present]:
+            raise LayoutError(f"No feature has the properties: {', '.join(missing)}.")
+    return readable_features(scanned).drop("stated")
 
 
-def require_properties(boundaries: DataFrame, properties: Mapping[str, str]) -> None:
-    """Stop and name the properties that no feature has, which is usually a misspelling."""
-    filled = boundaries.agg(*[F.count(name).alias(name) for name in properties]).first()
-    missing = [source for name, source in properties.items() if not filled[name]]
-    if missing:
-        raise LayoutError(f"No feature has the properties: {', '.join(missing)}.")
+def feature_text(
+    properties: Sequence[str], members: Column | None = None, other_properties: Column | None = None
+) -> Column:
+    """A row as a GeoJSON Feature, with its geometry as an object and nulls spelt out.
 
+    `members` and `other_properties` are further JSON members of the feature and its properties.
+    """
 
-def feature_text(properties: Sequence[str], feature_id: Column | None = None) -> Column:
-    """A row as a GeoJSON Feature, with its geometry as an object and nulls spelt out."""
-    identity = F.lit("") if feature_id is None else F.format_string('"id":"%s",', feature_id)
-    template = '{"type":"Feature",%s"geometry":%s,"properties":%s}'
-    return F.format_string(template, identity, GEOMETRY, json_object(properties))
+    def before_comma(text: Column | None) -> Column:
+        return F.lit("") if text is None else F.coalesce(F.concat(text, F.lit(",")), F.lit(""))
 
+    template = '{"type":"Feature",%s"geometry":%s,"properties":{%s%s}'
+    listed = F.substr(json_object(properties), F.lit(2))
+    parts = before_comma(members), GEOMETRY, before_comma(other_properties), listed
+    return F.format_string(template, *parts)
 
-def write_feature_collection(
-    features: DataFrame,
-    path: str,
-    properties: Sequence[str],
-    order: Sequence[Column | str],
-    feature_id: Column | None = None,
-    max_bytes: int = BYTES_PER_DOCUMENT,
+
+def write_features(
+    features: DataFrame, path: str, properties: Sequence[str], order: Sequence[Column | str]
 ) -> None:
-    """Write the rows whose geometry is a JSON object as a FeatureCollection."""
-    require_columns(features, [GEOMETRY, *properties])
+    """Write the rows whose geometry is a JSON object as one FeatureCollection in `order`.
+
+    If `path` has one of the `LINE_SUFFIXES`, it becomes a folder of feature lines instead.
+    """
+    require_columns(features, [*FEATURE_KEY, GEOMETRY, *properties])
     drawable = finite_values(features).where(F.json_object_keys(GEOMETRY).isNotNull())
-    item = feature_text(properties, feature_id)
-    write_document(drawable, item, order, path, COLLECTION_OPENING, COLLECTION_CLOSING, max_bytes)
+    others = F.col(OTHER_PROPERTIES) if OTHER_PROPERTIES in features.columns else None
+    item = feature_text(properties, F.format_string('"id":"%s/%s"', *FEATURE_KEY), others)
+    if path.rstrip("/").endswith(LINE_SUFFIXES):
+        write_feature_lines(drawable.orderBy(*order).select(item), path)
+    else:
+        write_document(drawable, item, order, path, COLLECTION_OPENING, COLLECTION_CLOSING)
+
+
+def write_feature_lines(lines: DataFrame, path: str) -> None:
+    """Write a column of features as JSON text to a folder, in place of what is there."""
+    with replacing(lines.sparkSession, path) as draft:
+        lines.write.text(str(draft))
+        (draft / _LINES_MARKER).write_text("")

@@ -8,9 +8,7 @@ packs many small files into few large ones. Both give `file_id`, `file_name`, `a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +45,26 @@ def read_loose_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     scan = spark.read.format("binaryFile").load([exact_pattern(path) for path in paths])
     files = scan.selectExpr(
         f"{_FILE_ID} AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
+        f"{decoded_name('_metadata.file_name')} AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
         "path AS stored_at",
-        "length AS stored_bytes",
+        "_metadata.file_size AS stored_bytes",
         "content",
     )
     return files.unionByName(_zero_byte_files(files), allowMissingColumns=True)
 
 
 def listed_names(files: DataFrame) -> DataFrame:
-    """Each `file_name` that a scan of loose files lists, numbered from 1 in `position` by name."""
-    names = sorted(unquote(uri.rsplit("/", 1)[-1]) for uri in files.inputFiles())
-    positions = pa.array(range(1, len(names) + 1), pa.int64())
-    listing = pa.table({"file_name": pa.array(names, pa.string()), "position": positions})
-    return files.sparkSession.createDataFrame(listing)
+    """Each `file_name` that a scan of loose files lists. The names stay in Spark's own listing."""
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).selectExpr(f"{decoded_name('value')} AS file_name")
+
+
+def decoded_name(uri: str) -> str:
+    """SQL for the file name at the end of a URI, in which a plus sign is no space."""
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
 
 
 def file_size(files: DataFrame) -> Column:

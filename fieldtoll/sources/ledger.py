@@ -2,8 +2,9 @@
 
 Inbox files are never moved or changed. Each run instead stores its verdict on every new file in
 `<table>_ledger`: under `started/` before it touches the table, and under `finished/` afterwards.
-Files that failed are not consumed, so the next run looks at them again. One job at a time may
-write to a table.
+Files that failed are not consumed, so the next run looks at them again. Now and then the finished
+runs are rolled up into one entry, and their own entries kept under `rolled_up/`, so that a stream
+does not read more folders with every batch. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ IGNORED = "ignored"
 CONSUMED = (LOADED, "empty", "no_municipalities")
 IS_LOADED = f"status = '{LOADED}'"
 MAX_LISTED_FILES = 10_000
+RUNS_PER_ROLL_UP = 30
 
 _VERDICT_TYPES = {
     "file_id": "bigint",
@@ -125,6 +127,7 @@ class Ledger:
         if report.failed:
             warn_about_failures(files)
         yield report
+        self._roll_up()
         finished = self._finished / entry.name
         entry.move_to(finished)
         report.files = self._read(finished)
@@ -163,6 +166,18 @@ class Ledger:
         self._number_note.write_text(str(highest))
         return highest
 
+    def _roll_up(self) -> None:
+        """A stop between the moves leaves some verdicts twice, until the next roll-up."""
+        entries = self._finished.children()
+        if len(entries) < RUNS_PER_ROLL_UP:
+            return
+        name = uuid.uuid4().hex
+        draft = self._finished.parent / f"_{name}"
+        self._read(*entries).distinct().write.parquet(str(draft))
+        draft.move_to(self._finished / name)
+        for entry in entries:
+            entry.move_to(self._finished.parent / "rolled_up" / entry.name)
+
     def _read(self, *folders: StoragePath) -> DataFrame:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _ENTRY_TYPES.items())
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)

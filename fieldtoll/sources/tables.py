@@ -3,6 +3,9 @@
 A table written here also notes its schema and partition columns under `_layout`. That keeps
 partition values typed, and lets a table gain columns without every reader merging all footers.
 Parquet written by other tools is read and appended to as it is.
+
+Spark files an empty partition value as null. To keep the two apart, a table written here names the
+folder of the empty text `~`, and gives one more `~` to any text that has nothing else.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.distribution import clustered
 from fieldtoll.core.storage import StoragePath, is_present, replacing, require
 from fieldtoll.errors import LayoutError, ReconciliationError
@@ -36,7 +40,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     schema = StructType.fromJson(layout["schema"])
     rows = spark.read.schema(schema).parquet(path)
-    return rows.to(schema) if layout["partition_by"] else rows
+    if not layout["partition_by"]:
+        return rows
+    return _respelt(rows.to(schema), layout["partition_by"], "substr({}, 2)")
 
 
 def read_table_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -69,7 +75,7 @@ def replace_table(
     """
     spark = rows.sparkSession
     with replacing(spark, path) as draft:
-        _writer(rows, partition_by).parquet(str(draft))
+        _writer(rows, partition_by, has_layout=True).parquet(str(draft))
         _write_layout(draft, rows.schema, partition_by)
         if expected_rows is not None:
             written = read_table(spark, str(draft)).count()
@@ -88,7 +94,7 @@ def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         replace_table(rows, path, partition_by)
         return
     partition_by = partition_columns(spark, path)
-    writer = _writer(_fit_into(rows, path, partition_by), partition_by).mode("append")
+    writer = _writer_into(rows, path, partition_by).mode("append")
     # Jobs with the same number share a staging folder, and would commit what a killed one left.
     writer.option(_JOB_ATTEMPT, secrets.randbits(31)).parquet(path)
 
@@ -104,7 +110,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     if stored is None:
         replace_table(rows, path, [column])
     elif partition_columns(spark, path) == [column]:
-        _overwrite_partitions(_writer(_fit_into(rows, path, [column]), [column]), path)
+        _overwrite_partitions(_writer_into(rows, path, [column]), path)
     else:
         incoming = rows.select(rows[column].alias("incoming")).distinct()
         others = stored.join(incoming, stored[column].eqNullSafe(incoming["incoming"]), "left_anti")
@@ -144,12 +150,27 @@ def _overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], has_layout: bool) -> DataFrameWriter:
     if not partition_by:
         return rows.write
+    if has_layout:
+        rows = _respelt(rows, partition_by, "concat('~', {})")
     return clustered(rows, partition_by).write.partitionBy(*partition_by)
 
 
+def _writer_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    fitted = _fit_into(rows, path, partition_by)
+    has_layout = (StoragePath(rows.sparkSession, path) / _LAYOUT_FOLDER).exists()
+    return _writer(fitted, partition_by, has_layout)
+
+
+def _respelt(rows: DataFrame, partition_by: Sequence[str], spelling: str) -> DataFrame:
+    """Apply the SQL template `spelling` to the partition values that hold nothing but `~`."""
+    texts = {name: quoted(name) for name in partition_by if (name, "string") in rows.dtypes}
+    choice = f"if(btrim({{0}}, '~') = '', {spelling.format('{0}')}, {{0}})"
+    return derive(rows, {name: choice.format(text) for name, text in texts.items()})
+
+
 def _fit_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Give `rows` the table's columns and types, and the table any columns that are new."""
     table = StoragePath(rows.sparkSession, path)

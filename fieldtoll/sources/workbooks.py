@@ -2,7 +2,7 @@
 
 Spark has no reader for the format, so tasks unzip their share of the files and pick out the wanted
 columns as text. Everything that interprets the cells happens afterwards, in Spark expressions.
-The format itself limits a sheet to about a million rows, which bounds a task's memory.
+A task holds one packed file, its table of distinct texts and a batch of rows at a time.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.distribution import spread
+from fieldtoll.errors import LayoutError
 from fieldtoll.functions.text import WHITE_SPACE
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
@@ -45,71 +48,103 @@ _DAMAGE = (
     ValueError,
 )
 
+ROWS_PER_BATCH = 2000
+
 Cell = tuple[str, date | None]
 
 
-def scan_workbooks(
-    files: DataFrame,
-    headers: Mapping[str, str],
-    sheet_name: str | None = None,
-    header_row: int = 1,
-    date_column: str | None = None,
-) -> DataFrame:
-    """Replace each file's `content` by one of its sheets: the named one, or else the first.
+@dataclass(frozen=True)
+class Sheet:
+    """What to read from each workbook: the tab of this `name`, or else the first.
+
+    `headers` says which of the output columns `cells` each header fills. Headers are compared
+    trimmed, and of several for one cell the leftmost in the sheet counts. A real date under the
+    `date_cell` gives `native_date` instead of text.
+    """
+
+    cells: Sequence[str]
+    headers: Mapping[str, str]
+    name: str | None = None
+    header_row: int = 1
+    date_cell: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.headers.values()) - set(self.cells)):
+            raise LayoutError(f"Headers are mapped to unknown cells: {', '.join(unknown)}.")
 
-    `headers` maps output columns to the sheet's headers, which are compared trimmed. The result
-    has, besides the other columns of `files`:
+    @property
+    def row_schema(self) -> str:
+        cells = ", ".join(f"{name} string" for name in self.cells)
+        return f"source_row_number bigint, native_date date, {cells}"
 
-    - `problem`: `unreadable`, `no_sheet`, `empty` (nothing below the header), or null;
-    - `absent`: the output columns whose header the sheet lacks;
-    - `sheet_rows`: each row with a filled cell under some header, as its `source_row_number`, the
-      output columns as text, and `native_date` if `date_column` holds a real date, not text.
+
+def stream_workbooks(files: DataFrame, sheet: Sheet) -> DataFrame:
+    """Replace each file by the rows of its sheet, and then by one row that sums it up.
+
+    All have the other columns of `files`, and list the cells whose header is `absent`. A sheet row
+    has a filled cell under some header, and gives its `source_row_number`, `native_date` and cells.
+    The summary has none of these, but the sheet's `extra_headers`, its `row_count` and a `problem`:
+    `unreadable`, `no_sheet`, `empty` (nothing below the header) or null.
+
+    Damage may come to light only after some rows. Those of an unreadable file must be discarded.
     """
-    carried = [name for name in files.columns if name != "content"]
-    cells = ", ".join(f"{name}: string" for name in headers)
-    decoded = StructType.fromDDL(
-        "problem string, absent array<string>, "
-        f"sheet_rows array<struct<source_row_number: bigint, native_date: date, {cells}>>"
-    )
-    arrow_schema, headers = to_arrow_schema(decoded), dict(headers)
+    summary = "absent array<string>, problem string, extra_headers array<string>, row_count bigint"
+    schema = f"{sheet.row_schema}, {summary}"
+    return _decoded(files, schema, lambda content: _read_sheet(content, sheet), ROWS_PER_BATCH)
+
+
+def scan_workbooks(files: DataFrame, sheet: Sheet) -> DataFrame:
+    """Like `stream_workbooks` for short sheets: one row per file, with an array of `sheet_rows`."""
+
+    def whole(content: bytes) -> Iterator[dict]:
+        *rows, summary = _read_sheet(content, sheet)
+        yield summary if "absent" not in summary else {**summary, "sheet_rows": rows}
+
+    schema = f"problem string, absent array<string>, sheet_rows array<struct<{sheet.row_schema}>>"
+    return _decoded(files, schema, whole, 8)
+
+
+def _decoded(
+    files: DataFrame, schema: str, read: Callable[[bytes], Iterable[dict]], batch_size: int
+) -> DataFrame:
+    carried = files.drop("content").schema
+    result = StructType([*carried, *StructType.fromDDL(schema)])
+    arrow_schema = to_arrow_schema(result)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, content in enumerate(batch["content"]):
-                sheet = _read_sheet(content.as_py(), headers, sheet_name, header_row, date_column)
-                file = batch.slice(index, 1).select(carried)
-                found = pa.RecordBatch.from_pylist([sheet], arrow_schema)
-                yield pa.record_batch(file.columns + found.columns, carried + arrow_schema.names)
-
-    return spread(files).mapInArrow(decode, StructType([*files.select(carried).schema, *decoded]))
-
-
-def _read_sheet(
-    content: bytes,
-    headers: dict[str, str],
-    sheet_name: str | None,
-    header_row: int,
-    date_column: str | None,
-) -> dict:
-    titles, positions, rows, has_body = {}, {}, [], False
+        each_file = (part[n : n + 1].to_pylist()[0] for part in batches for n in range(len(part)))
+        rows = (row | file for file in each_file for row in read(file.pop("content")))
+        for batch in batched(rows, batch_size):
+            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+
+    return spread(files).mapInArrow(decode, result)
+
+
+def _read_sheet(content: bytes, sheet: Sheet) -> Iterator[dict]:
+    cell_of = {header.strip(WHITE_SPACE): cell for header, cell in sheet.headers.items()}
+    cell_of.pop("", None)
+    titles, positions, absent, count, problem = {}, {}, list(sheet.cells), 0, "empty"
     try:
         workbook = _Workbook(content)
-        part = workbook.sheet_part(sheet_name)
+        part = workbook.sheet_part(sheet.name)
         if part is None:
-            return {"problem": "no_sheet"}
+            yield {"problem": "no_sheet", "row_count": 0}
+            return
         for number, cells in workbook.rows(part):
-            if number == header_row:
+            if number == sheet.header_row:
                 titles = {at: text.strip(WHITE_SPACE) for at, (text, _) in cells.items()}
-                leftmost = {title: at for at, title in reversed(titles.items())}
-                positions = {name: leftmost[h] for name, h in headers.items() if h in leftmost}
-            elif number > header_row and cells:
-                has_body = True
+                positions = {cell_of[h]: at for at, h in reversed(titles.items()) if h in cell_of}
+                absent = [name for name in sheet.cells if name not in positions]
+            elif number > sheet.header_row and cells:
+                problem = None
                 if not titles.keys().isdisjoint(cells):
-                    rows.append(_sheet_row(number, cells, positions, date_column))
+                    count += 1
+                    yield _sheet_row(number, cells, positions, sheet.date_cell) | {"absent": absent}
     except _DAMAGE:
-        return {"problem": "unreadable"}
-    absent = [name for name in headers if name not in positions]
-    return {"problem": None if has_body else "empty", "absent": absent, "sheet_rows": rows}
+        yield {"problem": "unreadable", "row_count": count}
+        return
+    extra = sorted(set(titles.values()) - {"", *cell_of})
+    yield {"problem": problem, "absent": absent, "extra_headers": extra, "row_count": count}
 
 
 def _sheet_row(
@@ -137,7 +172,7 @@ class _Workbook:
             part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
             kind = posixpath.basename(link.attrib["Type"])
             self._parts[link.attrib["Id"]] = self._parts[kind] = part
-        self._strings = [self._text(item) for item in self._find("sharedStrings", "{*}si")]
+        self._strings = list(self._shared_strings())
         self._date_styles = self._find_date_styles()
         settings = self._book.findall("{*}workbookPr")
         self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in settings)
@@ -194,6 +229,13 @@ class _Workbook:
         text = "".join(run.findtext(f"{self._namespace}t", "") for run in runs)
         return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
+    def _shared_strings(self) -> Iterator[str]:
+        if (part := self._parts.get("sharedStrings")) in self._archive.namelist():
+            for _, item in ElementTree.iterparse(self._archive.open(part)):
+                if item.tag.rpartition("}")[2] == "si":
+                    yield self._text(item)
+                    item.clear()
+
     def _find_date_styles(self) -> set[str]:
         formats = set(_DATE_FORMAT_IDS)
         for custom in self._find("styles", "{*}numFmts/{*}numFmt"):

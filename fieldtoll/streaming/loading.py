@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtoll.core.distribution import spread
 from fieldtoll.core.workspace import cached
+from fieldtoll.operators.registry import USUAL_LAYOUT, RegistryLayout
 from fieldtoll.operators.sanitizer import (
     HAS_CELLS,
     IS_CLEAN,
@@ -43,12 +44,16 @@ def stream_import_records(
 
 
 def stream_registry_refresh(
-    spark: SparkSession, inbox: str, table: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    pace: Pace = CATCH_UP,
+    layout: RegistryLayout = USUAL_LAYOUT,
 ) -> StreamingQuery:
     """Let each arriving workbook replace its province, unless a newer one is already stored."""
 
     def refresh(files: DataFrame, _: int) -> None:
-        load_registry_files(files, table, "dynamic_overwrite")
+        load_registry_files(files, table, "dynamic_overwrite", layout=layout)
 
     return for_each_delivery(spark, inbox, refresh, table, pace)
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from fieldtoll.core.storage import StoragePath, is_present, require
 from fieldtoll.core.workspace import cached, is_local, temporary_workspace
+from fieldtoll.session import default_settings
 from fieldtoll.sources.inbox import is_packed, read_loose_files
 from fieldtoll.sources.tables import (
     put_partition,
@@ -76,7 +76,7 @@ def for_each_batch(
             handle(batch, batch_id)
 
     restore_partitions(stream.sparkSession, table)
-    with _state_settings(stream.sparkSession):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), table, pace)
 
 
@@ -139,21 +139,12 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset about the state of streams started in the block.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How streams keep their state unless the session says otherwise.
 
     Without watermarks no state expires, so it goes to RocksDB rather than the executors' heaps. It
     gets a partition per core, a number that stays for the life of the stream's checkpoint.
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
-    unset = [key for key in settings if not spark.conf.get(key, None)]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}

@@ -28,7 +28,7 @@ from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import PLACE, START
 from fieldtoll.sources.geojson import read_boundaries
 from fieldtoll.sources.ledger import Ledger
-from fieldtoll.sources.tables import append_table, read_table, read_table_if_present
+from fieldtoll.sources.tables import append_table, read_table, read_table_if_present, replace_table
 from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -38,6 +38,7 @@ from fieldtoll.streaming.runtime import (
     keep_totals,
     stream_table,
     upsert,
+    write_batch,
 )
 
 SHARDS = 8
@@ -109,34 +110,43 @@ def stream_farmer_alerts(
 
 
 def stream_quarantine_counts(
-    spark: SparkSession, inbox: str, table: str, shards: int = SHARDS, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, table: str, roll_up_every: int = 100, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep how often, in how many files and over which days each rejection message was seen.
 
-    Messages quote cells, so there is no end of them; the table itself is the state. Each row notes
-    the last batch that was added to it, which lets a repeated batch skip that row. Verdicts on the
-    files go to the table's ledger. `shards` must stay the same for the life of the table.
+    Messages quote cells, so there is no end of them. Each batch therefore only adds its own counts
+    to `table`, and `read_reason_counts` sums them. To keep that quick, the sums are stored as
+    `<table>_rolled_up` after every so many batches. Verdicts on the files go to the table's ledger.
     """
-    shard = hash_shard("error_reason", shards)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        ledger = Ledger(batch.sparkSession, table)
+        session = batch.sparkSession
+        ledger = Ledger(session, table)
         checked = check_error_files(ledger.unconsumed(batch))
-        counts = _per_reason(reasons_by_file(checked), batch_id)
-        with ledger.run(verdicts(checked)), cached(counts) as new:
-            stored = read_table_if_present(batch.sparkSession, table)
-            if stored is not None:
-                done = stored.where(stored.batch_id >= batch_id)
-                due = new.join(done, "error_reason", "left_anti")
-                before = stored.drop("shard").join(due, "error_reason", "left_semi")
-                new = _per_reason(due.unionByName(before), batch_id)
-            upsert(new, ["error_reason"], shard, table)
+        with ledger.run(verdicts(checked)):
+            # A repeated batch whose files are consumed has no rows, and so replaces no partition.
+            write_batch(_per_reason(reasons_by_file(checked)), batch_id, table)
+        if (batch_id + 1) % roll_up_every == 0:
+            so_far = read_reason_counts(session, table).selectExpr("*", f"{batch_id}L AS batch_id")
+            replace_table(so_far, _rolled_up(table))
 
     return for_each_delivery(spark, inbox, add, table, pace)
 
 
-def _per_reason(counts: DataFrame, batch_id: int) -> DataFrame:
+def read_reason_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current totals of `stream_quarantine_counts`, one row per message."""
+    batches, rolled_up = read_table(spark, table), read_table_if_present(spark, _rolled_up(table))
+    if rolled_up is not None and (any_row := rolled_up.first()):
+        batches = rolled_up.unionByName(batches.where(F.col("batch_id") > any_row.batch_id))
+    return _per_reason(batches)
+
+
+def _rolled_up(table: str) -> str:
+    return f"{table.rstrip('/')}_rolled_up"
+
+
+def _per_reason(counts: DataFrame) -> DataFrame:
     return counts.groupBy("error_reason").agg(
         *sums("row_count", "file_count"),
-        *named(first_seen="min(first_seen)", last_seen="max(last_seen)", batch_id=f"{batch_id}L"),
+        *named(first_seen="min(first_seen)", last_seen="max(last_seen)"),
     )

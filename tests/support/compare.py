@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from fieldtoll.queries.sql import statement
 
-JSON_COLUMNS = ("geometry_geojson", "collection")
+JSON_COLUMNS = ("geometry_geojson", "collection", "properties_json", "geometry_json")
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

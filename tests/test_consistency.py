@@ -4,7 +4,7 @@ import pytest
 
 from fieldtoll.analytics import consistency
 from fieldtoll.analytics.events import silent_places
-from fieldtoll.schemas import GRAND_TOTAL, RECORD_COLUMNS, TOTAL_AREA
+from fieldtoll.schemas import END, GRAND_TOTAL, RECORD_COLUMNS, TOTAL_AREA
 from fieldtoll.sources.geojson import read_boundaries
 from tests.support import build
 
@@ -28,11 +28,19 @@ def test_every_broken_rule_of_a_stored_record_is_named(spark):
         {"year": 2020, TOTAL_AREA: 4.0, GRAND_TOTAL: 102.0},
         {"farmers_affected": -1, GRAND_TOTAL: math.nan},
         dict.fromkeys(RECORD_COLUMNS),
+        {"province": "", "municipality": "\xa0"},
+        {"province": " nan"},
+        {"psgc_code": ""},
+        {"municipality": "Unknown", END: None},
     )
     assert consistency.revalidate(spark.createDataFrame(records)).collect() == [
         (3, ["area", "year", "loss_parts"], 102),
         (4, ["total", "negative", "not_finite"], 0),
         (5, ["province", "municipality", "date", "total"], 0),
+        (6, ["province", "municipality"], 100),
+        (7, ["province"], 100),
+        (8, ["code"], 100),
+        (9, ["unknown_place", "end"], 100),
     ]
 
 
@@ -85,11 +93,23 @@ def test_total_rows_and_repeats_are_taken_out_of_the_registry(spark):
     ]
 
 
-def test_a_place_is_missed_only_if_most_of_its_neighbours_report(spark, tmp_path):
+def test_a_place_is_missed_only_if_its_neighbours_report_and_it_does_not(spark, aliases, tmp_path):
     grid = [("North", "A", f"{x}{y}", build.square(x, y)) for x in range(3) for y in range(3)]
+    grid[0] = ("North", "Bray", "007", build.square(0, 0))
     folder = build.deliver(tmp_path, "grid.geojson", build.feature_collection(*grid))
-    around_corner = [{"psgc_code": code} for code in ("01", "10", "11", "11", "unmapped", None)]
-    unnamed = [{**change, "disaster_name": "Unknown"} for change in around_corner]
-    records = build.records(*around_corner, *unnamed, {"psgc_code": "00", "disaster_name": "B"})
-    silent = silent_places(spark.createDataFrame(records), read_boundaries(spark, folder))
-    assert silent.collect() == [("STORM A", 2021, "00", 3, 3, 400 / 3)]
+    around_corner = [{"psgc_code": code} for code in ("01", "10.0", "11", "11", "unmapped", None)]
+    own_reports = {
+        "Storm A": {"psgc_code": "007", "disaster_name": "another"},
+        "Unknown": {},
+        "by name": {"municipality": " bray", "psgc_code": None},
+        "by alias": {"municipality": "Old Bray", "psgc_code": "22"},
+        "by mangled code": {"psgc_code": "7.0"},
+    }
+    changes = [
+        {"disaster_name": name, **change}
+        for name, own in own_reports.items()
+        for change in (*around_corner, own)
+    ]
+    records = spark.createDataFrame(build.records(*changes))
+    silent = silent_places(records, read_boundaries(spark, folder), aliases)
+    assert silent.collect() == [("STORM A", 2021, "007", 3, 3, 400 / 3)]

@@ -2,11 +2,15 @@ import csv
 import io
 import random
 
+import pytest
+
 from fieldtoll.functions.csv_text import fields
 from fieldtoll.operators.record_files import check_files, column_drift, column_names, verdicts
 from fieldtoll.plans.importing import import_records
 from fieldtoll.sources import csv_files, csv_pieces
 from fieldtoll.sources.csv_files import csv_records, split_csv
+from fieldtoll.sources.inbox import read_inbox
+from fieldtoll.sources.lookups import read_code_lookup
 from fieldtoll.sources.tables import read_table
 from tests.support import build
 from tests.support.compare import assert_same_table
@@ -82,11 +86,21 @@ def test_one_large_loose_file_is_imported_by_many_tasks(spark, tmp_path, monkeyp
 
     stored = read_table(session, f"{tmp_path}/losses")
     assert report.files_by_status == {"loaded": 2, "ignored": 1}
-    assert len(stored.inputFiles()) > 4
+    pieces = split_csv(read_inbox(session, inbox)).where("piece > 0")
+    assert pieces.selectExpr("spark_partition_id()").distinct().count() > 4
     numbered = build.values(stored.orderBy("row_no"), "row_no", "sanitation_remarks")
     assert numbered == list(enumerate(notes, 1))
 
 
+@pytest.mark.parametrize("whole_bytes", [100, 10**6])
+def test_a_lookup_of_any_name_loads_at_any_size(spark, tmp_path, monkeypatch, whole_bytes):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BOUNDS", (whole_bytes, whole_bytes))
+    lines = "".join(f"North,Town {number},{number:03d}\n" for number in range(50))
+    build.deliver(tmp_path, "codes.txt", f"province_name,municipality_name,psgc_code\n{lines}")
+    lookup = read_code_lookup(spark, f"{tmp_path}/codes.txt").orderBy("line_no")
+    assert build.values(lookup, "psgc_code") == [f"{number:03d}" for number in range(50)]
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     files = split(spark, "a,b\n1,2\n\n3\n".encode("utf-8-sig"), 'b,c,"a"\r\n4,5,""\r\n')
     rows = csv_records(files, {"a": "a", "b": "b", "renamed": "c"}).orderBy("file_id", "row_no")

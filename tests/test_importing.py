@@ -1,11 +1,14 @@
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtoll.core.storage import fingerprint
 from fieldtoll.errors import MissingInputError
-from fieldtoll.plans import importing
+from fieldtoll.operators.filters import LossFilter
+from fieldtoll.plans import dashboard, importing
 from fieldtoll.plans.upkeep import store_for_merging
 from fieldtoll.schemas import END, GRAND_TOTAL, RECORD_COLUMNS, START
 from fieldtoll.sources import ledger
@@ -121,7 +124,7 @@ def test_overwrite_needs_a_usable_file_and_takes_its_columns(spark, inbox, table
 
     assert report.files_by_status == {"loaded": 2, "malformed": 1, "schema_mismatch": 1}
     assert stored_totals(spark, table) == [1, 3]
-    assert read_table(spark, table).columns[-len(layout) :] == layout
+    assert read_table(spark, table).columns[4:] == [*layout, "start_year"]
 
     repeated = importing.import_records(spark, str(inbox), table, "overwrite")
     assert (repeated.failed, stored_totals(spark, table)) == (2, [1, 3])
@@ -176,7 +179,55 @@ def test_a_merge_applies_each_report_once_even_after_a_stop(spark, tmp_path, by_
     if by_year:
         assert fingerprint(spark, f"{table}/start_year=2015") == untouched
 
+    untouched = fingerprint(spark, f"{table}/start_year=2015")
     later = build.csv_text({GRAND_TOTAL: 8}, {"commodity": "CORN"})
     build.store(build.packed_inbox(("later.csv", later), first_id=3), Path(inbox))
     report = importing.merge_records(spark, inbox, table)
     assert (report.kept, report.updated, report.inserted) == (5, 1, 1)
+    assert fingerprint(spark, f"{table}/start_year=2015") == untouched
+
+
+def test_one_table_goes_through_both_imports_a_merge_and_both_lists(spark, tmp_path):
+    table, output = f"{tmp_path}/losses", tmp_path / "list.json"
+    early = {START: date(2015, 1, 1), GRAND_TOTAL: 1, "Ref. no": "7"}
+    wide = build.csv_text(early, columns=[*RECORD_COLUMNS, "Ref. no"])
+    importing.import_records_lenient(spark, build.deliver(tmp_path / "a", "a.csv", wide), table)
+    untouched = fingerprint(spark, f"{table}/start_year=2015")
+    importing.import_records(spark, build.deliver(tmp_path / "b", "b.csv", totals_file(2)), table)
+    revision = build.deliver(tmp_path / "c", "c.csv", totals_file(3))
+    merge = importing.merge_records(spark, revision, table)
+
+    assert (merge.kept, merge.updated, merge.inserted) == (1, 1, 0)
+    assert fingerprint(spark, f"{table}/start_year=2015") == untouched
+    assert not list(tmp_path.glob("_losses.*.old"))
+    for export in (dashboard.export_latest_records, dashboard.export_costliest_records):
+        export(spark, table, None, str(output), LossFilter())
+        listed = [(row[GRAND_TOTAL], row["Ref. no"]) for row in json.loads(output.read_text())]
+        assert listed == [(3, None), (1, "7")]
+
+
+def test_a_file_of_over_a_thousand_columns_loads_beside_the_others(spark, inbox, table):
+    extras = {f"extra {number}": number for number in range(1000)}
+    build.deliver(inbox, "wide.csv", build.csv_text(extras, columns=[START, END, *extras]))
+    build.deliver(inbox, "usual.csv", totals_file(5))
+    assert importing.import_records_lenient(spark, str(inbox), table).loaded == 2
+    stored = build.values(read_table(spark, table), GRAND_TOTAL, "extra 999")
+    assert set(stored) == {(100, None), (5, None), (None, "999")}
+
+
+@pytest.mark.parametrize("mode", importing.MODES)
+def test_a_run_reads_each_file_once(spark, table, mode):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content, "binary").asNondeterministic()
+    files = spark.createDataFrame(build.packed_inbox(("a.csv", totals_file(1)), ("b.csv", '"open')))
+    report = importing.import_files(files.withColumn("content", counted("content")), table, mode)
+    assert (report.loaded, report.failed, reads.value) == (1, 1, 2)
+
+
+def test_a_rolled_up_ledger_still_knows_every_file(spark, inbox, table, monkeypatch):
+    monkeypatch.setattr(ledger, "RUNS_PER_ROLL_UP", 2)
+    for number in range(4):
+        build.deliver(inbox, f"{number}.csv", totals_file(number))
+        assert importing.import_records(spark, str(inbox), table).processed == 1
+    assert len(list(Path(f"{table}_ledger/finished").iterdir())) == 2
+    assert ledger.Ledger(spark, table).history().count() == 4

@@ -5,15 +5,9 @@ import pytest
 
 from fieldtoll.errors import LayoutError, MissingInputError
 from fieldtoll.operators.filters import LossFilter
-from fieldtoll.operators.maps import BASE_MAP_PROPERTIES, map_order
 from fieldtoll.plans import maps
 from fieldtoll.schemas import GRAND_TOTAL
-from fieldtoll.sources.geojson import (
-    FEATURE_KEY,
-    BoundaryProperties,
-    read_boundaries,
-    write_feature_collection,
-)
+from fieldtoll.sources.geojson import BoundaryProperties, read_boundaries
 from tests.support import build
 from tests.support.compare import assert_same_table
 
@@ -102,13 +96,60 @@ def test_a_filtered_map_overlays_the_exported_base_map(spark, table, boundaries,
     ]
 
 
-def test_a_base_map_in_several_parts_reads_back_whole(spark, table, boundaries, tmp_path):
-    features = maps.export_base_map(spark, table, boundaries, f"{tmp_path}/whole.geojson")
-    parts, names = tmp_path / "parts", list(BASE_MAP_PROPERTIES)
-    write_feature_collection(features, str(parts), names, map_order(), max_bytes=400)
-    assert len(list(parts.glob("*.json"))) > 1
-    read_back = maps.read_base_map(spark, str(parts))
-    assert_same_table(*(rows.drop(*FEATURE_KEY).toArrow() for rows in (read_back, features)))
+def test_of_a_repeated_key_the_last_counts_and_nothing_is_lost_in_lines(spark, tmp_path):
+    first = '{"properties": {"é": {"a": [null]}, "adm3_psgc": 1, "adm3_psgc": "007", "Z": " x\\n"},'
+    features = first + '"geometry": "text", "bbox": [0.5]}, null, {"properties": null}'
+    text = f'{{"features": [{features}]}}'
+    source = build.deliver(tmp_path / "in", "a.geojson", text)
+    assert build.values(read_boundaries(spark, source), "psgc_code") == ["007", None, None]
+
+    rows = maps.convert_feature_lines(spark, source, f"{tmp_path}/lines").orderBy("feature_no")
+    properties_json = '{"Z":" x\\n","adm3_psgc":"007","é":{"a":[null]}}'
+    assert rows.collect() == [
+        (1, 1, ["Z", "adm3_psgc", "é"], properties_json, '"text"'),
+        (1, 2, [], None, None),
+        (1, 3, [], None, None),
+    ]
+    lines = "".join(file.read_text() for file in (tmp_path / "lines").glob("part-*")).splitlines()
+    assert [json.loads(line).get("bbox") for line in lines] == [[0.5], None, None]
+
+
+def test_lines_give_the_same_boundaries_as_a_collection(spark, boundaries, tmp_path, caplog):
+    session, expected = spark.newSession(), read_boundaries(spark, boundaries).toArrow()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    maps.convert_feature_lines(spark, boundaries, f"{tmp_path}/converted")
+    features = json.loads(build.feature_collection(*FEATURES))["features"]
+    build.deliver(tmp_path / "foreign", "a broken.ndjson", '{"type": ')
+    build.deliver(tmp_path / "foreign", "b.ndjson", "\r\n\r\n".join(map(json.dumps, features)))
+    for name in ("converted", "foreign"):
+        assert_same_table(read_boundaries(session, f"{tmp_path}/{name}").toArrow(), expected)
+    assert "a broken.ndjson" in caplog.text
+
+
+def test_added_properties_survive_filtering_in_both_forms(spark, table, boundaries, tmp_path):
+    maps.export_base_map(spark, table, boundaries, f"{tmp_path}/base.geojsonl")
+    lines = "".join(file.read_text() for file in tmp_path.glob("base.geojsonl/part-*"))
+    features = list(map(json.loads, lines.splitlines()))
+    for feature in features:
+        feature["properties"].update(office={"phone": None}, farmers_affected="outdated")
+    edited = build.deliver(tmp_path / "edited", "a.geojson", json.dumps({"features": features}))
+    maps.convert_feature_lines(spark, edited, f"{tmp_path}/lines")
+    for base in (edited, f"{tmp_path}/lines"):
+        answer = tmp_path / "answer.geojson"
+        rows = maps.export_filtered_map(spark, table, base, str(answer), LossFilter("south"))
+        assert properties(answer, "office", "farmers_affected") == [({"phone": None}, 30)]
+        assert build.values(rows, "file_id", "feature_no") == [(2, 1)]
+
+
+def test_matching_by_name_needs_no_codes_and_a_null_property_is_not_absent(spark, tmp_path):
+    table = build.store(build.records({}).drop_columns("psgc_code"), tmp_path / "losses")
+    text = build.feature_collection(("North", "Alda", None, build.square(0)))
+    boundaries = build.deliver(tmp_path / "boundaries", "a.geojson", text)
+    no_codes = BoundaryProperties(psgc_code="absent")
+    base = maps.export_base_map(spark, table, boundaries, f"{tmp_path}/base.geojson", no_codes)
+    assert build.values(base, "psgc_code", "incident_count") == [(None, 1)]
+    lookup = maps.build_code_lookup(spark, boundaries, f"{tmp_path}/lookup")
+    assert lookup.rows.collect() == [("NORTH", "ALDA", None)]
 
 
 def test_a_table_without_codes_is_matched_by_name(spark, boundaries, tmp_path, caplog):

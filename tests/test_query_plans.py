@@ -10,10 +10,13 @@ from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.filters import LossFilter
 from fieldtoll.operators.listings import latest_records
 from fieldtoll.operators.quarantine import check_error_files, quarantine_rows
+from fieldtoll.operators.ranking import greatest_values
 from fieldtoll.operators.registry import with_registry_figures
 from fieldtoll.operators.requests import map_answers
 from fieldtoll.operators.sanitizer import IS_CLEAN, SANITIZED_COLUMNS, sanitize
 from fieldtoll.queries.dataset import Dataset
+from fieldtoll.schemas import GRAND_TOTAL
+from fieldtoll.sources import csv_files
 from tests.support import build
 
 
@@ -47,9 +50,15 @@ def test_the_sanitizer_generates_no_method_too_long_for_the_jvm_to_compile(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < 8000
 
 
-def test_csv_files_are_split_once_without_a_shuffle(data, plan):
-    files = materialize(data.table("error_files").repartition(64))
-    text = plan(quarantine_rows(check_error_files(files)))
+def test_csv_files_are_split_once_without_a_shuffle(data, plan, monkeypatch):
+    files, stored = materialize(data.table("error_files").repartition(64)), []
+
+    def noting(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(csv_files, "materialize", noting)
+    text = "".join(map(plan, [quarantine_rows(check_error_files(files)), *stored]))
     assert "Exchange" not in text and "Python" not in text
     assert text.count("AS lines") == 1
 
@@ -64,6 +73,18 @@ def test_the_detail_list_pushes_its_dates_down_and_never_sorts_the_table(data, p
 def test_requests_meet_records_in_an_equi_join(data, plan):
     text = plan(map_answers(data.table("dashboard_requests"), data.records()))
     assert "HashJoin" in text and "NestedLoop" not in text and "Cartesian" not in text
+    assert re.search(r"Generate explode.*own_province.*\n.*HashAggregate.*\n.*Exchange", text), text
+
+
+def test_the_cut_off_of_a_top_list_needs_no_shuffle_by_amount(data, plan):
+    text = plan(greatest_values(data.records(), GRAND_TOTAL, 100))
+    assert "hashpartitioning" not in text and "rangepartitioning" not in text
+
+
+def test_a_tiny_file_that_unpacks_large_is_not_broadcast(spark, plan):
+    tiny = materialize(spark.range(0, 1000, 1, 1).selectExpr("id", "repeat('x', 100000) AS note"))
+    assert distribution.estimated_bytes(tiny) < distribution.RECOMPUTED_BYTES
+    assert "Broadcast" not in plan(spark.range(10**9).join(distribution.lookup_side(tiny), "id"))
 
 
 def test_a_report_reads_only_its_columns(data, plan):

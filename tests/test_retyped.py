@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fieldtoll.analytics.retyped import match_retyped
+from fieldtoll.analytics.retyped import match_retyped, match_second_office
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.queries.sql import statement
 from fieldtoll.schemas import END, GRAND_TOTAL, SHEET_CELLS, START, TOTAL_AREA
@@ -20,10 +20,13 @@ SAME_DAMAGE = [
     {"disaster_name": "TS A", "disaster_type_raw": None},
     {"date_range_str": "July 2021"},
     {GRAND_TOTAL: "100.9", "volume_loss_mt": "-"},
+    {"date_range_str": "July 2021", GRAND_TOTAL: "100.4"},
+    {"commodity": "Rize", "farmers_affected": "31", "disaster_name": None, GRAND_TOTAL: "99.8"},
 ]
 OTHER_DAMAGE = [
     {"commodity": "Corn"},
     {"province": "South"},
+    {"date_range_str": "July 5-9, 2020", "year_original": "2020"},
     {GRAND_TOTAL: "150"},
     {"date_range_str": "January 5-9, 2021"},
     {"municipality": "Faraway", "disaster_name": "Storm B"},
@@ -42,6 +45,16 @@ def test_differently_typed_rows_match_and_different_reports_do_not(spark):
     ]
 
 
+def test_two_known_municipalities_never_merge_even_through_a_vague_row(spark):
+    lookup = build.lookup(("North", "Alda", "001"), ("North", "Alba", "002"))
+    first = build.raw_rows({}, {"municipality": "Alba"})
+    changes = [{"municipality": name} for name in ("Town Proper", "alba", "Alxa")]
+    changes.append({"commodity": "nan", "date_range_str": "July"})
+    second = build.raw_rows(*[{**change, GRAND_TOTAL: "100.2"} for change in changes])
+    frames = map(spark.createDataFrame, (first, second, lookup, build.aliases()))
+    assert sorted(match_second_office(*frames).collect()) == [(1, None), (2, 2), (3, None), (4, 1)]
+
+
 def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
     # The retypings are deliberately corrupted copies, made up for the test.
     rows = pq.read_table(f"{data_dir}/loss_rows.parquet")

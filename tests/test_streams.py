@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -190,18 +191,22 @@ def test_a_group_alerts_once_and_its_total_keeps_growing(spark, tmp_path, source
     assert build.values(read_table(spark, table), *shown) == [("ALDA", 2021, 120)]
 
 
-def test_no_error_file_is_counted_twice(spark, source, table):
+@pytest.mark.parametrize("stop", ["write_batch", "replace_table"])
+def test_no_error_file_is_counted_twice_and_no_batch_rewrites_another(spark, source, table, stop):
     def delivery(number, *reasons):
         text = build.csv_text(*[{"error_reason": r} for r in reasons], columns=REJECT_COLUMNS)
         return build.packed_inbox(("errors.csv", text), ("broken.csv", '"open'), first_id=number)
 
     def start():
-        return totals.stream_quarantine_counts(spark, str(source), table, shards=2)
+        first_batch.extend(map(str, Path(table).glob("batch_id=0/*.parquet")))
+        return totals.stream_quarantine_counts(spark, str(source), table, roll_up_every=2)
 
+    first_batch = []
     batches = [delivery(20, "a", "a", "b", "c"), delivery(10, "a", ""), delivery(30, "a")]
-    feed(source, batches, start, stopping_after(totals, "upsert"))
+    feed(source, batches, start, stopping_after(totals, stop))
 
-    final = read_table(spark, table).orderBy("error_reason")
+    assert first_batch and all(Path(file).exists() for file in first_batch)
+    final = totals.read_reason_counts(spark, table).orderBy("error_reason")
     shown = ["error_reason", "row_count", "file_count", "day(first_seen)", "day(last_seen)"]
     assert final.selectExpr(*shown).collect() == [
         ("Unknown", 1, 1, 11, 11),

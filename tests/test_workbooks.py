@@ -5,18 +5,29 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fieldtoll.errors import LayoutError
+from fieldtoll.operators.registry import RegistryLayout
+from fieldtoll.plans.registry import load_registry
+from fieldtoll.plans.sanitizing import (
+    TEMPLATE,
+    WorkbookLayout,
+    check_workbook_layouts,
+    read_loss_workbooks,
+    sanitize_workbooks,
+)
 from fieldtoll.queries import loading, sanitizing, streams
-from fieldtoll.schemas import MEASURES, REGISTRY_COLUMNS
-from fieldtoll.sources.workbooks import scan_workbooks
+from fieldtoll.schemas import GRAND_TOTAL, MEASURES, REGISTRY_COLUMNS
+from fieldtoll.sources.tables import read_table
+from fieldtoll.sources.workbooks import Sheet, scan_workbooks, stream_workbooks
 from tests.support import build, plain_xlsx
 from tests.support.compare import assert_same_table, stated
 
-HEADERS = {"day": "When", "note": "What"}
+SHEET = Sheet(["day", "note"], {"When": "day", "What": "note"}, "Data", 1, "day")
 
 
 def scan(spark, *contents):
     inbox = build.packed_inbox(*[("made-up.xlsx", content) for content in contents])
-    sheets = scan_workbooks(spark.createDataFrame(inbox), HEADERS, "Data", 1, "day")
+    sheets = scan_workbooks(spark.createDataFrame(inbox), SHEET)
     return sheets.orderBy("file_id").collect()
 
 
@@ -82,6 +93,68 @@ def test_a_bad_workbook_is_a_problem_of_its_own(spark):
     assert [len(sheet.sheet_rows or []) for sheet in sheets] == [0] * 6 + [1]
 
 
+def test_rows_are_streamed_and_those_of_a_file_damaged_halfway_discarded(spark, tmp_path, caplog):
+    # Deliberately corrupted files, made up for the test.
+    halfway = build.loss_workbook(*[{}] * 3000, {"province": "<c><broken>"})
+    files = [("halfway.xlsx", halfway), ("good.xlsx", build.loss_workbook({}))]
+    files += [(f"bad {number}.xlsx", b"no workbook") for number in range(60)]
+    inbox = build.store(build.packed_inbox(*files), tmp_path / "inbox.parquet")
+
+    streamed = stream_workbooks(read_table(spark, inbox).where("file_id = 1"), TEMPLATE.sheet())
+    assert streamed.count() > 2900
+    assert build.values(read_loss_workbooks(spark, inbox), "file_id") == [2]
+    assert [name for name, _ in files if f"{name} | unreadable" not in caplog.text] == ["good.xlsx"]
+
+
+def test_another_layout_is_checked_and_sanitized_through_parameters(spark, tmp_path):
+    cells = ["year_original", "date_range_str", "province", "municipality", GRAND_TOTAL]
+    titles, row = ["Yr", "When", "Prov", "Town", "Loss"], [build.RAW_ROW[name] for name in cells]
+    layout = WorkbookLayout("Data", 1, {**dict(zip(titles, cells)), " City ": "municipality"})
+    sheets = [
+        [titles, row, row],
+        [["Yr", "When", "Prov\xa0", "City", "Loss", "b", "B", "b ", " "], row],
+        [titles[:2], row],
+        [titles[1:], [None] * 5 + ["stray"]],
+    ]
+    books = [*(build.workbook({"Data": rows}) for rows in sheets), build.loss_workbook({}), b""]
+    files = build.packed_inbox(*[("a.xlsx", book) for book in books])
+    inbox = build.store(files, tmp_path / "in.parquet")
+
+    findings = check_workbook_layouts(spark, inbox, f"{tmp_path}/findings", layout)
+    assert [row[2:] for row in findings.orderBy("file_id").collect()] == [
+        ("ok", [], [], 2),
+        ("ok", [], ["B", "b"], 1),
+        ("incomplete", [GRAND_TOTAL, "municipality", "province"], [], 1),
+        ("empty", ["year_original"], [], 0),
+        ("no_sheet", None, None, 0),
+        ("unreadable", None, None, 0),
+    ]
+    report = sanitize_workbooks(spark, inbox, None, f"{tmp_path}/out", layout)
+    assert (report.clean_rows, report.rejected_rows) == (3, 1)
+    with pytest.raises(LayoutError, match="town"):
+        WorkbookLayout(headers={"Town": "town"}).sheet()
+
+
+def test_registry_headers_and_patterns_are_parameters(spark, tmp_path):
+    headers = {"Place": "place_name", "Farmers": "farmer_count", "Area": "rice_area"}
+    sheet = build.workbook({"Any": [list(headers), ["* Alda", 5, 2.5], ["VILLAGE", 1, 1]]})
+    inbox, table = build.deliver(tmp_path / "in", "farmers-north.xlsx", sheet), f"{tmp_path}/table"
+    load_registry(spark, inbox, table, layout=RegistryLayout(headers, r"-(\w+)", r"\A\*"))
+    stored = build.values(read_table(spark, table), *REGISTRY_COLUMNS)
+    assert stored == [("NORTH", "* Alda", 5, 2.5)]
+
+
+def test_layout_findings_agree_with_a_second_reading(spark, many_workbooks):
+    rows, absent = plain_xlsx.loss_rows(many_workbooks)
+    counts = Counter(rows["sheet_id"].to_pylist())
+    for file in sanitizing.check_workbook_layouts(spark, many_workbooks).collect():
+        missing = sorted(absent.pop(file.file_id))
+        assert file.row_count == counts[file.file_id]
+        has_sheet = file.status not in ("unreadable", "no_sheet")
+        assert file.missing_cells == (missing if has_sheet else None)
+    assert not absent
+
+
 def test_the_loss_workbooks_agree_with_a_second_reading(spark, many_workbooks):
     scanned = sanitizing.scan_loss_workbooks(spark, many_workbooks).toArrow()
     rows, _ = plain_xlsx.loss_rows(many_workbooks)
