@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# Tasks work on a batch at a time and need some ten times its size.
-BATCH_BYTES = 8 * 2**20
+# Tasks work on a batch at a time and need some twenty times its size.
+BATCH_BYTES = 4 * 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:

@@ -24,6 +24,8 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that goes with the rank files. No token reaches across two of its matches.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most words are a run of Latin letters, and so one piece without asking the split pattern.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _REMEMBERED_BYTES = 6 * 2**20
 
 
@@ -105,13 +107,22 @@ class Encoder:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """A piece that is itself a token is taken whole, even if no chain of merges leads to it."""
-        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
-        split = pa.array(list(map(self._split, texts)), pa.list_(pa.string()))
-        pieces = split.flatten().cast(pa.binary())
+        pieces, offsets = self._pieces(words)
         merged = cut_lists(*merge_pieces(*flat_bytes(pieces), self._vocabulary.pairs))
         whole = pc.index_in(pieces, self._vocabulary.tokens)
         ids = pc.if_else(whole.is_valid(), cut_lists(whole, np.arange(len(whole) + 1)), merged)
-        return _joined(ids, split.offsets.to_numpy())
+        return _joined(ids, offsets)
+
+    def _pieces(self, words: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The matches of the split pattern in all words, and the offsets between the words."""
+        plain = pc.match_substring_regex(words.view(pa.string()), _ONE_PIECE)
+        others = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
+        texts = (word.decode(errors="replace") for word in words.take(others).to_pylist())
+        split = pa.array(list(map(self._split, texts)), pa.list_(pa.binary()))
+        choice = np.arange(len(words))
+        choice[others] = len(words) + np.arange(len(others))
+        chosen = pa.concat_arrays([cut_lists(words, np.arange(len(words) + 1)), split]).take(choice)
+        return chosen.values, chosen.offsets.to_numpy()
 
 
 def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

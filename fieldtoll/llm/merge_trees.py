@@ -40,6 +40,11 @@ class PairRanks:
     def of_many(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks[self._pairs.get_indexer(left << 31 | right)]
 
+    @cached_property
+    def of_two_bytes(self) -> np.ndarray:
+        """The ranks of all pairs of single bytes, at 256 times the first plus the second."""
+        return self.of_many(np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256))
+
     def of_one(self, left: int, right: int) -> int:
         return self._merges.get(left << 31 | right, NONE)
 
@@ -61,13 +66,13 @@ def merge_pieces(
         for first in range(0, len(alike), at_once):
             chosen = alike[first : first + at_once]
             places = ranges(offsets[chosen], lengths[chosen])
-            tokens[places] = _merge_forest(tokens[places], lengths[chosen], height, pairs)
+            tokens[places] = _merge_forest(data[places], lengths[chosen], height, pairs)
     live = tokens != NONE
     return tokens[live].astype(np.int32), offsets_of(live)[offsets]
 
 
 def _merge_forest(
-    initial: np.ndarray, lengths: np.ndarray, height: int, pairs: PairRanks
+    data: np.ndarray, lengths: np.ndarray, height: int, pairs: PairRanks
 ) -> np.ndarray:
     """Merge pieces shorter than 2 ** height. Each token stays at its first byte; NONE is between.
 
@@ -79,9 +84,11 @@ def _merge_forest(
     position = np.tile(np.arange(2 * width), len(lengths))
     places = ranges(bases + 1, lengths)
     tokens = np.full(len(position), NONE)
-    tokens[places] = initial
+    tokens[places] = pairs.of_byte[data]
     tree = np.full(len(position), NONE << height)
-    tree[places + width] = pairs.of_many(initial, tokens[places + 1]) << height | position[places]
+    ranks = pairs.of_two_bytes[data.astype(int) << 8 | np.roll(data, -1)]
+    tree[places + width] = ranks << height | position[places]
+    tree[bases + width + lengths] = NONE << height
     levels = tree.reshape(-1, 2 * width)
     for level in reversed(range(height)):
         children = levels[:, 2 << level : 4 << level]
@@ -112,9 +119,9 @@ def _merge_least_pair(
         (left, rank_of(merged, tokens[base + after])),
         (right, NONE),
     ):
-        node, least = position + (1 << height), rank << height | position
-        tree[base + node] = least
+        node, least = base + (1 << height) + position, rank << height | position
+        tree[node] = least
         for _ in range(height):
-            least = lesser(least, tree[base + (node ^ 1)])
-            node = node >> 1
-            tree[base + node] = least
+            least = lesser(least, tree[node ^ 1])
+            node = (base + node) >> 1
+            tree[node] = least

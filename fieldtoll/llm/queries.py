@@ -52,8 +52,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled training shards, and list each slot as it reads back."""
     vocabulary, folder = Vocabulary.load(), Dataset(spark, data_dir).output("shards")
-    encoded = encode_texts(_documents(spark, data_dir), vocabulary)
-    write_training_shards(encoded, folder, ORDER_KEY, vocabulary.end_of_document)
+    write_training_shards(
+        _documents(spark, data_dir),
+        folder,
+        ORDER_KEY,
+        vocabulary.end_of_document,
+        content_column="text",
+        vocabulary=vocabulary,
+    )
     layout = ShardLayout.read(spark, folder)
     length, per_shard = layout.sequence_length, layout.sequences_per_shard
     return read_training_shards(spark, folder).selectExpr(
@@ -99,7 +105,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many lines it loses as shared by ten documents, and a digest of the rest."""
+    """Per document, how many of its lines ten documents share, and a digest of the others."""
     cleaned = apply_keep_bitmaps(with_keep_bitmaps(_documents(spark, data_dir)))
     digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)

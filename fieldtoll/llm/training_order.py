@@ -36,6 +36,8 @@ from fieldtoll.llm.arrays import (
     mixed,
     ranges,
 )
+from fieldtoll.llm.bpe import Encoder, Vocabulary
+from fieldtoll.llm.expressions import text_or_empty
 from fieldtoll.llm.frames import document_key, with_offsets
 from fieldtoll.llm.task_files import publish, read_range
 
@@ -105,15 +107,17 @@ def write_training_shards(
     sequences_per_shard: int = 8192,
     token_bytes: int = 2,
     id_column: str = "doc_id",
-    ids_column: str = "token_ids",
+    content_column: str = "token_ids",
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
     """Write the shards in place of `folder`, and return where each document went.
 
+    `content_column` holds token ids or, given a `vocabulary`, texts that are encoded on the way.
     The result has each document's `id`, `n_tokens` and `offset` in the stream before permuting.
     `end_of_document` follows each document, counts as one of its tokens and pads the last sequence.
     The files depend only on the rows and arguments, never on partitioning or retries.
 
-    A null list is an empty document, and a null token reads as `end_of_document`. A long document
+    Null content is an empty document, and a null token reads as `end_of_document`. A long document
     runs on through as many sequences as it needs. A null id comes first, equal ids are ordered by
     the hash of their tokens, and rows repeated in both are written once. An empty table gives no
     shards. Other columns are ignored. A token too large for `token_bytes` stops the job.
@@ -124,9 +128,10 @@ def write_training_shards(
         raise ValueError("Lengths must be positive, and a token has 2 or 4 bytes.")
     spark = documents.sparkSession
     limit_batches(spark)
-    ids = F.coalesce(F.col(quoted(ids_column)), F.array()).alias("ids")
-    keyed = documents.select(document_key(id_column, ids_column), ids)
-    sizes = materialize(keyed.selectExpr("document", "size(ids) + 1L AS n_tokens").distinct())
+    ids = f"coalesce({quoted(content_column)}, array())"
+    content = F.expr(text_or_empty(content_column) if vocabulary else ids).alias("content")
+    keyed = documents.select(document_key(id_column, content_column), content)
+    sizes = materialize(_sizes(keyed, vocabulary).distinct())
     placed = materialize(with_offsets(sizes, "document", "n_tokens"))
     total = placed.agg(F.sum("n_tokens")).first()[0] or 0
     layout = ShardLayout(
@@ -134,8 +139,11 @@ def write_training_shards(
     )
     fragments = (
         keyed.join(lookup_side(placed.select("document", "offset")), "document")
-        .select("offset", "ids")
-        .mapInArrow(partial(_cut_fragments, layout=layout), "shard int, place bigint, data binary")
+        .select("offset", "content")
+        .mapInArrow(
+            partial(_cut_fragments, layout=layout, vocabulary=vocabulary),
+            "shard int, place bigint, data binary",
+        )
         .repartitionById(max(1, layout.n_shards), "shard")
         .sortWithinPartitions("place")
     )
@@ -144,7 +152,7 @@ def write_training_shards(
         write = partial(_write_shards, folder=str(draft), layout=layout)
         written = fragments.mapInArrow(write, "size bigint").agg(F.sum("size")).first()[0] or 0
         if written != layout.n_sequences * layout.stride:
-            raise ReconciliationError(f"{written} bytes do not make {layout.n_sequences} sequences.")
+            raise ReconciliationError(f"{written} bytes are not {layout.n_sequences} sequences.")
     return placed.select("document.id", "n_tokens", "offset")
 
 
@@ -171,14 +179,27 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
     return shards.mapInArrow(read, "slot bigint, sequence_no bigint, data binary")
 
 
+def _sizes(keyed: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
+    """Each document's `n_tokens`, with its end."""
+
+    @F.arrow_udf("int")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (ids.value_lengths() for ids in map(Encoder(vocabulary).encode, batches))
+
+    size = count("content") if vocabulary else F.size("content")
+    return keyed.select("document", (size.cast("bigint") + 1).alias("n_tokens"))
+
+
 def _cut_fragments(
-    batches: Iterator[pa.RecordBatch], layout: ShardLayout
+    batches: Iterator[pa.RecordBatch], layout: ShardLayout, vocabulary: Vocabulary | None
 ) -> Iterator[pa.RecordBatch]:
     """Cut documents at the ends of sequences, and give each fragment its `place` in the output."""
-    length = layout.sequence_length
+    length, encoder = layout.sequence_length, vocabulary and Encoder(vocabulary)
     for batch in batches:
         offsets, distinct = np.unique(batch["offset"].to_numpy(), return_index=True)
-        ids, bounds = flat_lists(batch["ids"].take(distinct), layout.end_of_document)
+        content = batch["content"].take(distinct)
+        lists = encoder.encode(content) if encoder else content
+        ids, bounds = flat_lists(lists, layout.end_of_document)
         stops = offsets + np.diff(bounds) + 1
         stops[stops == layout.n_tokens] = layout.n_sequences * length
         closings = np.repeat(bounds[1:], stops - offsets - np.diff(bounds))
