@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.expressions import text_or_empty
 from fieldtoll.llm.frames import document_key, with_findings
-from fieldtoll.llm.shingles import shared_shingles, survey_sets
-from fieldtoll.llm.tiles import find_links
+from fieldtoll.llm.shingles import map_shared_shingles, survey_sets
+from fieldtoll.llm.tiles import SET_SCHEMA, describe_sets, find_links
 from fieldtoll.operators.graph import with_components
 
 
@@ -62,8 +63,9 @@ def jaccard_join(
         .groupBy("digest", "size")
         .agg(F.min("node").alias("node"), F.min("rank").alias("first"), F.expr("count(*) copies"))
     )
-    shared = shared_shingles(texts, survey, shingle_words).join(sets.select("node", "size"), "node")
-    links = find_links(shared, percent)
+    describe = partial(describe_sets, percent=percent)
+    hopeful = map_shared_shingles(texts, survey, sets, shingle_words, describe, SET_SCHEMA)
+    links = find_links(materialize(hopeful), percent)
 
     findings = (
         ranked.join(lookup_side(_first_of_components(sets, links)), ["digest", "size"], "left")
@@ -111,8 +113,9 @@ def _node_number(documents: DataFrame, id_column: str, text_column: str) -> Colu
 
 
 def _first_of_components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The `digest` and `size` of each set that has copies or links, and its group's `least` rank."""
-    edges = links.select("one", "other")
+    """The `digest` and `size` of each set with copies or links, and its group's `least` rank."""
+    # Edges are dealt out by their first end, which must not be the hub of a crowd.
+    edges = links.select("other", "one")
     connected = materialize(with_components(sets, "node", edges, connected_only=True))
     least = connected.groupBy("component").agg(F.min("first").alias("least"))
     linked = connected.join(lookup_side(least), "component").select("node", "least")

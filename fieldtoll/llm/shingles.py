@@ -6,7 +6,7 @@ shuffle of some nine bytes each, after which only the shared ones are left to wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.arrays import (
@@ -33,6 +34,8 @@ from fieldtoll.llm.arrays import (
 
 # A shared shingle, and how common it is on a scale of eight steps for each doubling.
 SHARED = np.dtype([("shingle", "<i8"), ("level", "u1")])
+# A set's node and size, and its shared entries.
+SharedSet = tuple[int, int, np.ndarray]
 
 SHINGLES_PER_BUCKET = 2**20
 
@@ -41,6 +44,9 @@ SHINGLES_PER_BUCKET = 2**20
 COMMON_IN_BATCH = 8
 MOST_COMMON = 2**19
 
+_BLOB_SCHEMA = "bucket bigint, entries binary, nodes binary"
+_PRIME = 2**31 - 1
+
 
 def survey_sets(texts: DataFrame, words: int) -> DataFrame:
     """For rows of `node`, `id` and `text`: `node`, `id`, and the `size` and `digest` of the set.
@@ -52,8 +58,8 @@ def survey_sets(texts: DataFrame, words: int) -> DataFrame:
         for batch in filter(len, batches):
             shingles, sizes, digests = shingle_sets(batch["text"], words)
             values, counts = np.unique(shingles, return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            common = pa.StructArray.from_arrays([values[often], counts[often]], ["shingle", "count"])
+            counted = pa.record_batch({"shingle": values, "count": counts})
+            common = counted.filter(counts >= COMMON_IN_BATCH).to_struct_array()
             listed = cut_lists(common, np.append(0, np.full(len(batch), len(common))))
             columns = [batch["node"], batch["id"], sizes, digests, listed]
             yield pa.record_batch(columns, ["node", "id", "size", "digest", "common"])
@@ -66,10 +72,19 @@ def survey_sets(texts: DataFrame, words: int) -> DataFrame:
     return materialize(texts.mapInArrow(survey, schema))
 
 
-def shared_shingles(texts: DataFrame, survey: DataFrame, words: int) -> DataFrame:
-    """Each `node` that shares a shingle, with `parts`: blobs of its `SHARED` entries.
+def map_shared_shingles(
+    texts: DataFrame,
+    survey: DataFrame,
+    sets: DataFrame,
+    words: int,
+    describe: Callable[[Iterator[SharedSet]], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """What `describe` makes of those `sets` that share a shingle, given a bounded group at a time.
 
-    Of equal sets, the least node is sure to be there. A shingle has one level in all sets.
+    `sets` has the least `node` and the `size` of each distinct set. A shingle has one level in all
+    sets; a set of repeated rows may list it more than once. Shingles go to their bucket and back to
+    their node's home in blobs, so that Spark handles few rows.
     """
     spark = texts.sparkSession
     buckets = 1 + (survey.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_BUCKET
@@ -80,15 +95,20 @@ def shared_shingles(texts: DataFrame, survey: DataFrame, words: int) -> DataFram
     deal = partial(_deal_shingles, words=words, buckets=buckets, common=common)
 
     def count(bucket: pa.Table) -> pa.Table:
-        return _keep_shared(bucket, common.value)
+        return _keep_shared(bucket, common.value, buckets)
+
+    def gather(parts: pa.Table, residents: pa.Table) -> pa.Table:
+        return describe(_by_node(parts, residents))
 
+    homes = sets.select("node", "size", _home(F.pmod("node", F.lit(_PRIME)), buckets).alias("home"))
     return (
         texts.select("node", "text")
-        .mapInArrow(deal, "bucket bigint, shingles binary, nodes binary")
+        .mapInArrow(deal, _BLOB_SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(count, "node bigint, part binary")
-        .groupBy("node")
-        .agg(F.collect_list("part").alias("parts"))
+        .applyInArrow(count, _BLOB_SCHEMA)
+        .groupBy("bucket")
+        .cogroup(homes.groupBy("home"))
+        .applyInArrow(gather, from_arrow_schema(schema))
     )
 
 
@@ -132,7 +152,7 @@ def _level(counts: np.ndarray) -> np.ndarray:
 def _deal_shingles(
     batches: Iterator[pa.RecordBatch], words: int, buckets: int, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket. Nodes go as steps from one to the next, which pack well."""
+    """Address each shingle to its bucket. Of equal sets in a batch, only the least node's go."""
     for batch in filter(len, batches):
         batch = batch.sort_by("node")
         shingles, sizes, digests = shingle_sets(batch["text"], words)
@@ -143,44 +163,59 @@ def _deal_shingles(
         address = shingles.view(np.uint64).copy()
         salted = common.value.index.get_indexer(shingles) >= 0
         address[salted] ^= mixed(nodes[salted].view(np.uint64))
-        bucket = ((address >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, shingles, nodes = bucket[order], shingles[order], nodes[order]
-        cuts = np.append(np.flatnonzero(changes(bucket)), len(bucket))
-        packed = [_pack(nodes[start:stop]) for start, stop in pairwise(cuts)]
-        yield pa.record_batch(
-            {
-                "bucket": bucket[cuts[:-1]].astype(np.int64),
-                "shingles": cut_bytes(shingles, cuts),
-                "nodes": pa.array(packed, pa.binary()),
-            }
-        )
-
-
-def _pack(nodes: np.ndarray) -> bytes:
-    byte_planes = np.diff(nodes, prepend=0).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(byte_planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    byte_planes = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(8, -1)
-    return np.cumsum(byte_planes.T.copy().view(np.int64))
+        yield _blobs((address >> 32) * buckets >> 32, shingles, nodes)
 
 
-def _keep_shared(bucket: pa.Table, common: pd.Series) -> pa.Table:
-    """Count a bucket's shingles, and hand those found more than once back to their nodes."""
-    data, offsets = flat_bytes(bucket["shingles"].combine_chunks())
-    shingles = data.view(np.int64)
-    nodes = np.concatenate(list(map(_unpack, bucket["nodes"].to_pylist(), np.diff(offsets))))
+def _keep_shared(bucket: pa.Table, common: pd.Series, homes: int) -> pa.Table:
+    """Count a bucket's shingles, and send those found more than once to their nodes' homes."""
+    shingles, nodes = _from_blobs(bucket, np.int64)
     values, counts = np.unique(shingles, return_counts=True)
     counted = pd.Series(_level(counts[counts > 1]), values[counts > 1])
     levels = pd.concat([common, counted[~counted.index.isin(common.index)]])
     found = levels.index.get_indexer(shingles)
     chosen = np.flatnonzero(found >= 0)
-    chosen = chosen[np.argsort(nodes[chosen], kind="stable")]
-
     entries = np.empty(len(chosen), SHARED)
     entries["shingle"], entries["level"] = shingles[chosen], levels.to_numpy()[found[chosen]]
-    firsts = np.flatnonzero(changes(nodes[chosen]))
-    parts = cut_bytes(entries, np.append(firsts, len(chosen)))
-    return pa.table({"node": nodes[chosen[firsts]], "part": parts})
+    return pa.table(_blobs(_home(nodes[chosen] % _PRIME, homes), entries, nodes[chosen]))
+
+
+def _home(residue, homes: int):
+    """A node's home from its remainder by `_PRIME`, in arithmetic that Spark and NumPy share."""
+    return (residue * 1_327_217_885 % _PRIME * residue) % _PRIME % homes
+
+
+def _by_node(parts: pa.Table, residents: pa.Table) -> Iterator[SharedSet]:
+    if not len(parts):
+        return
+    entries, nodes = _from_blobs(parts, SHARED)
+    order, wanted = np.argsort(nodes, kind="stable"), residents["node"].to_numpy()
+    starts, stops = (np.searchsorted(nodes[order], wanted, side) for side in ("left", "right"))
+    for node, size, start, stop in zip(wanted, residents["size"].to_pylist(), starts, stops):
+        if start < stop:
+            yield int(node), size, entries[order[start:stop]]
+
+
+def _blobs(bucket: np.ndarray, entries: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket. Its nodes go as the steps from one to the next, which pack well."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bucket, nodes = bucket[order].astype(np.int64), nodes[order]
+    cuts = np.append(np.flatnonzero(changes(bucket)), len(bucket))
+    packed = pa.array([_pack(nodes[start:stop]) for start, stop in pairwise(cuts)], pa.binary())
+    columns = [bucket[cuts[:-1]], cut_bytes(entries[order], cuts), packed]
+    return pa.record_batch(columns, ["bucket", "entries", "nodes"])
+
+
+def _from_blobs(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(rows["entries"].combine_chunks())
+    counts = np.diff(offsets) // np.dtype(dtype).itemsize
+    return data.view(dtype), np.concatenate(list(map(_unpack, rows["nodes"].to_pylist(), counts)))
+
+
+def _pack(nodes: np.ndarray) -> bytes:
+    byte_planes = np.diff(nodes, prepend=0).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(byte_planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    byte_planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, -1)
+    return np.cumsum(byte_planes.T.copy().view(np.int64))

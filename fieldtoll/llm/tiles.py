@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
-from fieldtoll.llm.arrays import cut_lists, flat_bytes, offsets_of
-from fieldtoll.llm.shingles import SHARED
+from fieldtoll.llm.arrays import flat_bytes
+from fieldtoll.llm.shingles import SharedSet
 
 # These four affect only the cost, never the result.
 TILE_SIDE = 256
@@ -33,47 +32,48 @@ CROWD = 32
 SIGNATURE_BITS = (2**8, 2**14)
 _WORTH_ANOTHER_PASS = 0.1
 
+SET_SCHEMA = pa.schema(
+    {
+        "node": pa.int64(),
+        "size": pa.int64(),
+        "n_shared": pa.int64(),
+        "typicality": pa.float64(),
+        "shared": pa.binary(),
+        "signature": pa.binary(),
+        "prefix": pa.list_(pa.int64()),
+    }
+)
 _LINK_SCHEMA = "one bigint, other bigint, similarity double"
 
 
-def find_links(shared: DataFrame, percent: int) -> DataFrame:
-    """For rows of `node`, `size` and shared `parts`: links `one`, `other` with their `similarity`.
+def find_links(sets: DataFrame, percent: int) -> DataFrame:
+    """For the stored rows of `describe_sets`: links `one`, `other` with their `similarity`.
 
     Every link is exact, and any two sets of at least `percent` similarity are joined by a chain.
     """
-    n_bytes = "aggregate(parts, 0L, (total, part) -> total + length(part))"
-    hopeful = shared.where(f"100 * {n_bytes} >= {percent * SHARED.itemsize} * size")
-    sets = materialize(
-        hopeful.select("node", "size", "parts").mapInArrow(
-            partial(_describe_sets, percent=percent),
-            "node bigint, size bigint, n_shared bigint, typicality double, shared binary,"
-            " signature binary, prefix array<bigint>",
-        )
-    )
     postings = materialize(_postings(sets, percent))
     spokes = _link_crowds(postings, sets, percent)
     pairs = _pairs_from_tiles(_with_groups(postings, spokes), sets, percent)
     return spokes.union(materialize(_verify(pairs, sets, percent)))
 
 
-def _describe_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that no other set has come first in the order, and use up part of the prefix."""
-    for batch in filter(len, batches):
-        data, offsets = flat_bytes(batch["parts"].flatten())
-        blobs = np.split(data, offsets[batch["parts"].offsets.to_numpy()[1:-1]])
-        rows, prefixes = [], []
-        for size, blob in zip(batch["size"].to_pylist(), blobs):
-            shared, first = np.unique(blob.view(SHARED)["shingle"], return_index=True)
-            levels = blob.view(SHARED)["level"][first]
-            spare = len(shared) - math.ceil(percent * size / 100)
-            prefixes.append(shared[np.argsort(levels, kind="stable")[: max(0, spare + 1)]])
-            typicality = int(levels.sum()) / size
-            rows.append((len(shared), typicality, shared.tobytes(), _signature(shared, size)))
-        prefix = cut_lists(np.concatenate(prefixes), offsets_of(list(map(len, prefixes))))
-        yield pa.record_batch(
-            [batch["node"], batch["size"], *map(pa.array, zip(*rows)), prefix],
-            ["node", "size", "n_shared", "typicality", "shared", "signature", "prefix"],
-        )
+def describe_sets(sets: Iterator[SharedSet], percent: int) -> pa.Table:
+    """The sets that share enough shingles to link at all, in `SET_SCHEMA`.
+
+    Shingles that no other set has come first in the order, and use up part of the prefix.
+    """
+    rows = []
+    for node, size, entries in sets:
+        needed = math.ceil(percent * size / 100)
+        if len(entries) < needed:
+            continue
+        shared, first = np.unique(entries["shingle"], return_index=True)
+        levels = entries["level"][first]
+        prefix = shared[np.argsort(levels, kind="stable")[: max(0, len(shared) - needed + 1)]]
+        typicality, signature = int(levels.sum()) / size, _signature(shared, size)
+        values = node, size, len(shared), typicality, shared.tobytes(), signature, prefix
+        rows.append(dict(zip(SET_SCHEMA.names, values)))
+    return pa.Table.from_pylist(rows, SET_SCHEMA)
 
 
 def _signature(shingles: np.ndarray, size: int) -> bytes:
@@ -271,4 +271,5 @@ def _intersect_cell(cell: pa.Table, percent: int) -> pa.Table:
                 ones.append(one)
                 others.append(other)
                 similarities.append(overlap / union)
-    return pa.table({"one": node[ones], "other": node[others], "similarity": np.array(similarities)})
+    columns = [node[ones], node[others], np.array(similarities)]
+    return pa.table(columns, ["one", "other", "similarity"])
