@@ -49,9 +49,9 @@ def lookup_side(table: DataFrame) -> DataFrame:
     it is broadcast, and the larger side is not shuffled at all. Otherwise it joins as a plain scan
     in a sort-merge join, the shape in which adaptive execution splits hot partitions.
     """
-    if estimated_bytes(table) > RECOMPUTED_BYTES:
-        table = _as_plain_scan(table)
-    if _bytes_in_memory(table) <= BROADCAST_BYTES:
+    tiny = estimated_bytes(table) <= RECOMPUTED_BYTES
+    table = table if tiny else _as_plain_scan(table)
+    if _bytes_in_memory(table.coalesce(1) if tiny else table) <= BROADCAST_BYTES:
         return F.broadcast(table)
     return _as_plain_scan(table).hint("merge")
 

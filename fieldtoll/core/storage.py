@@ -87,6 +87,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def write_text(self, text: str) -> None:
         """Write a small metadata file."""
         stream = self._system.create(self._path, True)

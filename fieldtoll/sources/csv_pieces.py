@@ -34,7 +34,7 @@ def cut_between_records(files: DataFrame) -> DataFrame:
 
 
 def _joined(parts: DataFrame, whole: str, order: str) -> DataFrame:
-    text = f"array_join(sort_array(collect_list(struct({order}, text))).text, '\\n')"
+    text = f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
     return parts.groupBy("file_id", whole).agg(*named(text=text, is_utf8="every(is_utf8)"))
 
 

@@ -7,12 +7,15 @@ packs many small files into few large ones. Both give `file_id`, `file_name`, `a
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.core.storage import exact_pattern, require
+from fieldtoll.core.storage import StoragePath, exact_pattern, require
+from fieldtoll.functions.text import literal
 from fieldtoll.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -73,24 +76,32 @@ def file_size(files: DataFrame) -> Column:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """The `text` between the line feeds of inbox files, in the order of `offset` and `position`.
+    """The `text` of inbox files' lines with their ends, in the order of `offset` and `position`.
 
     Loose files are read in parallel ranges and may have any size. `is_utf8` is false on at least
     one line of a file that is not validly encoded.
     """
     if "stored_at" not in files.columns:
         flagged = files.selectExpr("*", "is_valid_utf8(string(content)) AS is_utf8")
-        lines = f"posexplode(split({CONTENT_TEXT}, '\\n')) AS (position, text)"
+        lines = f"posexplode(split({CONTENT_TEXT}, '(?<=\\n|\\r(?!\\n))')) AS (position, text)"
         return flagged.selectExpr("file_id", "0L AS offset", lines, "is_utf8")
-    # These are some of the paths that the scan has already listed, so they fit in memory.
-    paths = [exact_pattern(path) for (path,) in files.select("stored_at").collect()]
-    return files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
-        f"{_FILE_ID} AS file_id",
-        "_metadata.file_block_start AS offset",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        "is_valid_utf8(value) AS is_utf8",
-    )
+    spark, paths_by_line_end = files.sparkSession, defaultdict(list)
+    # Only the large files of one run come here. A reader takes their paths and no DataFrame.
+    for (path,) in files.select("stored_at").collect():
+        start = StoragePath(spark, path).read_start(2**16)
+        line_end = "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+        paths_by_line_end[line_end].append(exact_pattern(path))
+    scans = [
+        spark.read.text(paths, lineSep=line_end).selectExpr(
+            f"{_FILE_ID} AS file_id",
+            "_metadata.file_block_start AS offset",
+            "monotonically_increasing_id() AS position",
+            f"concat(value, {literal(line_end)}) AS text",
+            "is_valid_utf8(value) AS is_utf8",
+        )
+        for line_end, paths in paths_by_line_end.items()
+    ]
+    return reduce(DataFrame.union, scans)
 
 
 def _zero_byte_files(files: DataFrame) -> DataFrame:

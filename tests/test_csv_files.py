@@ -71,13 +71,15 @@ def test_files_read_in_pieces_give_what_they_give_whole(spark, monkeypatch):
         assert_same_table(ours, expected)
 
 
-def test_one_large_loose_file_is_imported_by_many_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("line_end", ["\r\n", "\r"])
+def test_one_large_loose_file_is_imported_by_many_tasks(spark, tmp_path, monkeypatch, line_end):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BOUNDS", (1000, 1000))
     monkeypatch.setattr(csv_pieces, "LINES_PER_BLOCK", 100)
-    notes = [f'"{number}",' + "\r\n,\n" * (number % 4) for number in range(3000)]
+    notes = [f'"{number}",' + f"{line_end},{line_end[-1]}" * (number % 4) for number in range(3000)]
     text = build.csv_text(*[{"sanitation_remarks": note} for note in notes])
+    text = text.replace("\r\n", line_end)
     build.deliver(tmp_path / "inbox", "all [2021] é.csv", text.encode("utf-8-sig"))
     build.deliver(tmp_path / "inbox", "draft.csv.gz", text)
     inbox = build.deliver(tmp_path / "inbox", "header only.csv", build.csv_text())
