@@ -62,6 +62,8 @@ def encode_texts(
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(Encoder(vocabulary).encode, batches)
+        # Workers are reused for other steps, and would each keep the memory of their largest.
+        pa.default_memory_pool().release_unused()
 
     limit_batches(rows.sparkSession)
     return rows.withColumn(output, encode(F.expr(text_or_empty(text_column))))
