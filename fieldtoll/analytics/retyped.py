@@ -2,8 +2,8 @@
 
 Rows are first brought into one form: aliases and unambiguous misspellings of places and commodities
 resolved, dates read or recovered, labels reduced to their letters, amounts read as numbers. Rows
-that are then equal count as one report. A report whose municipality or commodity is still unknown
-borrows it, if the reports that it otherwise equals agree on one.
+that are then equal count as one report. A report that still lacks just one of province,
+municipality, commodity and month borrows it, if the reports that it otherwise equals agree on one.
 
 Two reports match only if they have the same place, commodity and area. Beyond that, any of their
 disaster labels, period, amount, farmers and volume may have slipped, as long as enough is left to
@@ -44,8 +44,9 @@ USUAL_SPELLING_ODDS = 5
 _SUBJECT = (*PLACE, "commodity")
 _SHOWN = (*_SUBJECT, START, END, GRAND_TOTAL)
 _FIGURES = (*AREAS, "farmers_affected", "volume_loss_mt", GRAND_TOTAL)
-_COMPARED = (*_SUBJECT, "known_place", "disaster", START, END, *_FIGURES)
-_SPECIFIC = f"{START} IS NOT NULL AND {GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
+_COMPARED = (*_SUBJECT, "known_place", "disaster", "year", START, END, *_FIGURES)
+_HAS_FIGURES = f"{GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
+_SPECIFIC = f"{START} IS NOT NULL AND {_HAS_FIGURES}"
 _MONTH = f"trunc({START}, 'month')"
 
 
@@ -99,17 +100,19 @@ def _cleaned(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         normalize_text(with_periods(clean_measures(hashed)), aliases),
         {
             "commodity": null_if_in(replaced("commodity", r" *\(.*"), ""),
+            "year": "coalesce(year, stated_year)",
             "disaster": replaced("coalesce(disaster_name, '')", r"[^\p{L}\p{N}]+"),
         },
     )
-    kept = ("row_id", "cells", *DATE_CELLS, *_SUBJECT, "disaster", START, END, *_FIGURES)
+    kept = ("row_id", "cells", *DATE_CELLS, *_SUBJECT, "disaster", "year", START, END, *_FIGURES)
     return materialize(cleaned.select(*kept)).where(
         f"coalesce(municipality, commodity) != '' AND ({GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0)"
     )
 
 
 def _with_recovered_dates(rows: DataFrame) -> DataFrame:
-    recovered = with_proposals(rows.where(IS_REJECTED_DATE)).select(*rows.columns)
+    year = {"year": f"coalesce(year({START}), stated_year)"}
+    recovered = derive(with_proposals(rows.where(IS_REJECTED_DATE)), year).select(*rows.columns)
     return rows.where(f"NOT ({IS_REJECTED_DATE})").unionByName(materialize(recovered))
 
 
@@ -155,16 +158,21 @@ def _corrected(rows: DataFrame, scope: str, name: str, corrections: DataFrame) -
 
 def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
     """Borrowing comes before matching, so a vague report can never bridge two known subjects."""
-    alike = f"province, disaster, {_MONTH}, {', '.join(AREAS)}"
-    keys = [
-        f"if({known}, xxhash64('{name}', {name}, {alike}, {amount}), NULL)"
-        for name, known in (("municipality", "known_place"), ("commodity", "commodity != ''"))
-        for amount in _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)
-    ]
-    keyed = reports.where(_SPECIFIC).selectExpr(
+    known = {
+        "province": "province IS NOT NULL",
+        "municipality": "(known_place OR province IS NULL AND municipality IS NOT NULL)",
+        "commodity": "commodity IS NOT NULL",
+        "month": "month IS NOT NULL",
+    }
+    keys = []
+    for lacking, amount in product(known, _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)):
+        others = [name for name in known if name != lacking]
+        alike = ", ".join([f"'{lacking}'", *others, "year", "disaster", *AREAS, amount])
+        keys.append(f"if({' AND '.join(map(known.get, others))}, xxhash64({alike}), NULL)")
+    keyed = derive(reports.where(_HAS_FIGURES), {"month": _MONTH}).selectExpr(
         "node",
-        "known_place AND commodity IS NOT NULL AS complete",
-        "struct(municipality, commodity) AS subject",
+        f"{' AND '.join(known.values())} AS complete",
+        f"struct({', '.join(known)}) AS subject",
         f"explode(array_compact(array({', '.join(keys)}))) AS key",
     )
     extremes = named(low="min(subject)", high="max(subject)")
@@ -175,7 +183,9 @@ def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(*named(borrowed="if(min(low) = max(high), min(low), NULL)"))
     )
-    filled = {name: f"coalesce(borrowed.{name}, {name})" for name in ("municipality", "commodity")}
+    filled = {name: f"coalesce(borrowed.{name}, {name})" for name in _SUBJECT}
+    filled[START] = f"coalesce({START}, borrowed.month)"
+    filled[END] = f"coalesce({END}, last_day(borrowed.month))"
     return derive(reports.join(borrowed, "node", "left"), filled).drop("borrowed")
 
 

@@ -49,10 +49,12 @@ def test_two_known_municipalities_never_merge_even_through_a_vague_row(spark):
     lookup = build.lookup(("North", "Alda", "001"), ("North", "Alba", "002"))
     first = build.raw_rows({}, {"municipality": "Alba"})
     changes = [{"municipality": name} for name in ("Town Proper", "alba", "Alxa")]
-    changes.append({"commodity": "nan", "date_range_str": "July"})
+    changes += [{"commodity": "nan", "date_range_str": "July"}, {"province": None}]
+    changes += [{"date_range_str": "Summer", "year_original": year} for year in ("2021", "2020")]
     second = build.raw_rows(*[{**change, GRAND_TOTAL: "100.2"} for change in changes])
     frames = map(spark.createDataFrame, (first, second, lookup, build.aliases()))
-    assert sorted(match_second_office(*frames).collect()) == [(1, None), (2, 2), (3, None), (4, 1)]
+    originals = build.values(match_second_office(*frames).orderBy("row_id"), "original_row_id")
+    assert originals == [None, 2, None, 1, 1, 1, None]
 
 
 def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
