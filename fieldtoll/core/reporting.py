@@ -7,7 +7,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-LINES_PER_MESSAGE = 50
+LINES_PER_MESSAGE = 1000
 
 
 def warn_about(log: logging.Logger, subject: str, findings: DataFrame) -> None:

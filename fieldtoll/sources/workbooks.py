@@ -68,10 +68,6 @@ class Sheet:
     header_row: int = 1
     date_cell: str | None = None
 
-    def __post_init__(self) -> None:
-        if unknown := sorted(set(self.headers.values()) - set(self.cells)):
-            raise LayoutError(f"Headers are mapped to unknown cells: {', '.join(unknown)}.")
-
     @property
     def row_schema(self) -> str:
         cells = ", ".join(f"{name} string" for name in self.cells)
@@ -88,6 +84,7 @@ def stream_workbooks(files: DataFrame, sheet: Sheet) -> DataFrame:
 
     Damage may come to light only after some rows. Those of an unreadable file must be discarded.
     """
+    _check_cells(sheet)
     summary = "absent array<string>, problem string, extra_headers array<string>, row_count bigint"
     schema = f"{sheet.row_schema}, {summary}"
     return _decoded(files, schema, lambda content: _read_sheet(content, sheet), ROWS_PER_BATCH)
@@ -100,10 +97,16 @@ def scan_workbooks(files: DataFrame, sheet: Sheet) -> DataFrame:
         *rows, summary = _read_sheet(content, sheet)
         yield summary if "absent" not in summary else {**summary, "sheet_rows": rows}
 
+    _check_cells(sheet)
     schema = f"problem string, absent array<string>, sheet_rows array<struct<{sheet.row_schema}>>"
     return _decoded(files, schema, whole, 8)
 
 
+def _check_cells(sheet: Sheet) -> None:
+    if unknown := sorted(set(sheet.headers.values()) - set(sheet.cells)):
+        raise LayoutError(f"Headers are mapped to unknown cells: {', '.join(unknown)}.")
+
+
 def _decoded(
     files: DataFrame, schema: str, read: Callable[[bytes], Iterable[dict]], batch_size: int
 ) -> DataFrame:

@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # As on a cluster, tasks cannot import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     return get_session("local[*]", settings)
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fieldtoll.core import reporting
 from fieldtoll.errors import LayoutError
 from fieldtoll.operators.registry import RegistryLayout
 from fieldtoll.plans.registry import load_registry
@@ -93,7 +94,8 @@ def test_a_bad_workbook_is_a_problem_of_its_own(spark):
     assert [len(sheet.sheet_rows or []) for sheet in sheets] == [0] * 6 + [1]
 
 
-def test_rows_are_streamed_and_those_of_a_file_damaged_halfway_discarded(spark, tmp_path, caplog):
+def test_every_bad_workbook_is_named_and_gives_no_rows(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(reporting, "LINES_PER_MESSAGE", 50)
     # Deliberately corrupted files, made up for the test.
     halfway = build.loss_workbook(*[{}] * 3000, {"province": "<c><broken>"})
     files = [("halfway.xlsx", halfway), ("good.xlsx", build.loss_workbook({}))]
@@ -132,7 +134,7 @@ def test_another_layout_is_checked_and_sanitized_through_parameters(spark, tmp_p
     report = sanitize_workbooks(spark, inbox, None, f"{tmp_path}/out", layout)
     assert (report.clean_rows, report.rejected_rows) == (3, 1)
     with pytest.raises(LayoutError, match="town"):
-        WorkbookLayout(headers={"Town": "town"}).sheet()
+        read_loss_workbooks(spark, inbox, WorkbookLayout(headers={"Town": "town"}))
 
 
 def test_registry_headers_and_patterns_are_parameters(spark, tmp_path):
