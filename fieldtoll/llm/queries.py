@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.core.distribution import spread
@@ -12,9 +14,15 @@ from fieldtoll.llm.jaccard import jaccard_join
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
 from fieldtoll.llm.quality import BASE_RULES, judge_quality
 from fieldtoll.llm.surrogates import replace_personal_data
-from fieldtoll.llm.training_order import ShardLayout, read_training_shards, write_training_shards
+from fieldtoll.llm.training_order import (
+    read_shard_layout,
+    read_training_shards,
+    write_training_shards,
+)
 from fieldtoll.queries.dataset import Dataset
 
+log = logging.getLogger(__name__)
+
 ORDER_KEY = "first epoch"
 SURROGATE_KEY_SETTING = "spark.fieldtoll.surrogate.secret"
 
@@ -60,7 +68,7 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
         content_column="text",
         vocabulary=vocabulary,
     )
-    layout = ShardLayout.read(spark, folder)
+    layout = read_shard_layout(spark, folder)
     length, per_shard = layout.sequence_length, layout.sequences_per_shard
     return read_training_shards(spark, folder).selectExpr(
         "slot",
@@ -93,9 +101,10 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and how many of which kinds it got.
 
-    The key is the session's `SURROGATE_KEY_SETTING`. Without one, a key known to all is used.
+    The key is the session's `SURROGATE_KEY_SETTING`. Leave that unset only for trials.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "not a secret")
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, "")):
+        log.warning("Without %s, anyone can test guesses at a surrogate.", SURROGATE_KEY_SETTING)
     return replace_personal_data(_documents(spark, data_dir), key).selectExpr(
         "doc_id",
         "text",

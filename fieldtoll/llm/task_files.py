@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 
 
@@ -24,7 +23,7 @@ def read_range(path: str, start: int, size: int) -> bytes:
 
 
 def publish(path: str, parts: Iterable) -> int:
-    """Write a file that appears whole or not at all, so that a task may run twice. Give its size."""
+    """Write a file and give its size. It appears whole or not at all, so a task may run twice."""
     system, location = _locate(path)
     draft = f"{location.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as file:

@@ -93,9 +93,10 @@ class ShardLayout:
         shard, row = divmod(slot, self.sequences_per_shard)
         return f"shard-{shard:08d}.bin", row * self.stride
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> ShardLayout:
-        return cls(**json.loads((StoragePath(spark, folder) / _LAYOUT_FILE).read_text()))
+
+def read_shard_layout(spark: SparkSession, folder: str) -> ShardLayout:
+    """The layout with which the shards in `folder` were written."""
+    return ShardLayout(**json.loads((StoragePath(spark, folder) / _LAYOUT_FILE).read_text()))
 
 
 def write_training_shards(
@@ -159,7 +160,7 @@ def write_training_shards(
 def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """From `first_slot` on, each `slot` with its `sequence_no` before permuting and its `data`."""
     path = StoragePath(spark, folder)
-    layout, location = ShardLayout.read(spark, folder), str(path.parent / path.name)
+    layout, location = read_shard_layout(spark, folder), str(path.parent / path.name)
     per_shard, per_read = layout.sequences_per_shard, max(1, BATCH_BYTES // layout.stride)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

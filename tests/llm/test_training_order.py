@@ -6,8 +6,8 @@ from pyspark.errors import PythonException
 from fieldtoll.llm import queries
 from fieldtoll.llm.bpe import Encoder
 from fieldtoll.llm.training_order import (
-    ShardLayout,
     permute,
+    read_shard_layout,
     read_training_shards,
     write_training_shards,
 )
@@ -52,7 +52,7 @@ def test_files_hold_the_permuted_stream_and_reading_resumes(spark, small_tasks,
 
     assert len(stream) % 4 and stored(folder).tolist() == sequences[order].ravel().tolist()
     assert index.orderBy("id").take(3) == [(0, 1, 0), (1, 2, 1), (2, 3, 3)]
-    name, byte = ShardLayout.read(spark, str(folder)).locate(123)
+    name, byte = read_shard_layout(spark, str(folder)).locate(123)
     assert np.fromfile(folder / name, "<u2", 4, offset=byte).tolist() == list(sequences[order[123]])
     resumed = read_training_shards(spark, str(folder), first_slot=123).collect()
     assert resumed == [
@@ -62,7 +62,8 @@ def test_files_hold_the_permuted_stream_and_reading_resumes(spark, small_tasks,
 
 
 def test_null_empty_repeated_and_tied_rows(spark, tmp_path):
-    rows = [(3, [7, None]), (None, [70_000]), (1, None), (2, []), (3, [7, None]), (4, [1]), (4, [2])]
+    rows = [(3, [7, None]), (None, [70_000]), (1, None), (2, []), (3, [7, None])]
+    rows += [(4, [1]), (4, [2])]
     documents = with_clashing_columns(table(spark, rows, SCHEMA), "ids", "n_tokens")
     write(documents, tmp_path / "out", sequence_length=12, token_bytes=4)
     tokens = stored(tmp_path / "out", "<u4").tolist()
