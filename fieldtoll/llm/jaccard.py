@@ -32,6 +32,7 @@ def jaccard_join(
     percent: int = 75,
     id_column: str = "doc_id",
     text_column: str = "text",
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Link documents that share `percent` or more of their shingles, and follow the links.
 
@@ -42,7 +43,8 @@ def jaccard_join(
     The documents gain `n_shingles`, `component_id` (the least id that links lead to) and `is_first`
     (true for the one document of each group that has that id) in place of any such columns. The
     links are rows of `one_id`, `other_id` and `similarity`. They suffice to connect each group,
-    with the least id standing for all documents of one set.
+    with the least id standing for all documents of one set. `every_link` gives all similar pairs
+    of different sets instead, which a crowd of n near copies has up to n * n / 2 of.
 
     A null text or one without words has no shingles and links with nothing. Texts of any length are
     read whole, and a similarity of exactly `percent` links. Repeated rows get equal results. A row
@@ -65,7 +67,7 @@ def jaccard_join(
     )
     describe = partial(describe_sets, percent=percent)
     hopeful = map_shared_shingles(texts, survey, sets, shingle_words, describe, SET_SCHEMA)
-    links = find_links(materialize(hopeful), percent)
+    links = find_links(materialize(hopeful), percent, every_link)
 
     findings = (
         ranked.join(lookup_side(_first_of_components(sets, links)), ["digest", "size"], "left")

@@ -46,15 +46,16 @@ SET_SCHEMA = pa.schema(
 _LINK_SCHEMA = "one bigint, other bigint, similarity double"
 
 
-def find_links(sets: DataFrame, percent: int) -> DataFrame:
+def find_links(sets: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
     """For the stored rows of `describe_sets`: links `one`, `other` with their `similarity`.
 
     Every link is exact, and any two sets of at least `percent` similarity are joined by a chain.
+    With `every_link` they are linked directly, and no pair is passed over as already connected.
     """
     postings = materialize(_postings(sets, percent))
-    spokes = _link_crowds(postings, sets, percent)
+    spokes = _no_links(sets) if every_link else _link_crowds(postings, sets, percent)
     pairs = _pairs_from_tiles(_with_groups(postings, spokes), sets, percent)
-    return spokes.union(materialize(_verify(pairs, sets, percent)))
+    return spokes.union(materialize(_verify(pairs, sets, percent, every_link)))
 
 
 def describe_sets(sets: Iterator[SharedSet], percent: int) -> pa.Table:
@@ -101,12 +102,16 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     return postings.join(lookup_side(needed), "shingle").drop("position")
 
 
+def _no_links(sets: DataFrame) -> DataFrame:
+    return sets.limit(0).selectExpr("node AS one", "node AS other", "0D AS similarity")
+
+
 def _link_crowds(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links from hubs (`one`) to the sets that have settled with them (`other`), one per set.
 
     In each pass, every unsettled set in a crowd tries the most typical unsettled set that it meets.
     """
-    spokes = postings.limit(0).selectExpr("node AS one", "node AS other", "0D AS similarity")
+    spokes = _no_links(sets)
     while True:
         crowds = postings.groupBy("shingle").agg(
             F.count("*").alias("members"), F.max(F.struct("typicality", "node")).alias("hub")
@@ -239,20 +244,20 @@ def _screen_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"cell": cell, "one": node[ones], "other": node[others]})
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
     """Links that connect the similar ones among `pairs`. A set travels once per cell, not pair."""
     ends = pairs.selectExpr("cell", "stack(2, one, other, other, NULL) AS (node, partner)")
     wanted = ends.groupBy("cell", "node").agg(F.collect_list("partner").alias("partners"))
     cells = sets.drop("prefix", "typicality").join(lookup_side(materialize(wanted)), "node")
 
     def intersect(cell: pa.Table) -> pa.Table:
-        return _intersect_cell(cell, percent)
+        return _intersect_cell(cell, percent, every_link)
 
     return cells.groupBy("cell").applyInArrow(intersect, _LINK_SCHEMA)
 
 
-def _intersect_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Pairs that the cell's earlier links connect already are passed over."""
+def _intersect_cell(cell: pa.Table, percent: int, every_link: bool) -> pa.Table:
+    """Unless `every_link` is wanted, pairs that earlier links connect are passed over."""
     cell = cell.sort_by("node")
     node, size = cell["node"].to_numpy(), cell["size"].to_numpy()
     data, offsets = flat_bytes(cell["shared"].combine_chunks())
@@ -261,7 +266,7 @@ def _intersect_cell(cell: pa.Table, percent: int) -> pa.Table:
     ones, others, similarities = [], [], []
     for one, partners in enumerate(cell["partners"].to_pylist()):
         for other in bitmaps.possible_partners(one, np.searchsorted(node, partners)):
-            if component[one] == component[other]:
+            if component[one] == component[other] and not every_link:
                 continue
             nearest = shared[other].take(np.searchsorted(shared[other], shared[one]), mode="clip")
             overlap = np.count_nonzero(nearest == shared[one])

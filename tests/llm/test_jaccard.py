@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ def edited(text, chance, edits, vocabulary=30):
     words = text.split()
     for _ in range(edits):
         at = chance.randrange(len(words) + 1)
-        words[at : at + chance.randrange(2)] = [f"x{chance.randrange(vocabulary)}"] * chance.randrange(2)
+        inserted = [f"x{chance.randrange(vocabulary)}"] * chance.randrange(2)
+        words[at : at + chance.randrange(2)] = inserted
     return " ".join(words)
 
 
@@ -63,6 +65,19 @@ def test_crowds_chains_and_borderline_pairs_match_brute_force(spark, monkeypatch
         assert similarity == len(ours & theirs) / len(ours | theirs) >= percent / 100
 
 
+def test_every_link_can_be_asked_for(spark):
+    chance = random.Random(3)
+    texts = list(dict.fromkeys(edited(prose(1, 70), chance, n % 4) for n in range(120)))
+    similar = {
+        (one, other)
+        for (one, ours), (other, theirs) in combinations(enumerate(map(shingle_set, texts)), 2)
+        if 4 * len(ours & theirs) >= 3 * len(ours | theirs)
+    }
+    links = jaccard_join(corpus(spark, texts), every_link=True).links.collect()
+    assert len(similar) > 500
+    assert sorted(tuple(sorted(link[:2])) for link in links) == sorted(similar)
+
+
 def test_a_crowd_of_near_copies_costs_one_link_each(spark):
     texts = [f"{prose(1, 60)} ending {n}" for n in range(3000)] + [prose(2, 60)] * 1500
     joined = jaccard_join(corpus(spark, texts))
