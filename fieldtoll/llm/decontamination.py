@@ -42,7 +42,7 @@ class Winnowing:
         return _sliding(_sliding(word_hashes, self.gram, "xxhash64"), self.width, "least")
 
     def fingerprints(self, word_hashes: str) -> str:
-        """`minima`, with null for each that an equal one fewer than `width` words back stands for."""
+        """`minima`, with null for each that an equal one under `width` words back stands for."""
         stood_for = f"low = get(lows, i - 1) AND NOT low <=> get(lows, i - {self.width})"
         kept = f"transform(lows, (low, i) -> if({stood_for}, NULL, low))"
         return let(kept, lows=self.minima(word_hashes))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from fieldtoll.functions.text import literal, matches, replaced
+from fieldtoll.functions.text import matches, replaced
 from fieldtoll.llm.expressions import let
 from fieldtoll.llm.person_names import FAMILY_ENDINGS, LETTERS
 
@@ -112,7 +112,8 @@ def _family_name() -> str:
         f"WHEN {matches('identity', rf'\p{{Is{script}}}')} THEN array('{consonants}', '{vowels}')"
         for script, (consonants, vowels) in LETTERS.items()
     )
-    drawn = f"transform(sequence(0, 4 + attempt DIV 2 * 2), n -> {_pick('letters[int(n % 2)]', 'n')})"
+    letter = _pick("letters[int(n % 2)]", "n")
+    drawn = f"transform(sequence(0, 4 + attempt DIV 2 * 2), n -> {letter})"
     letters = f"CASE {cases} ELSE array{LETTERS['Latin']} END"
     return let(f"initcap(array_join({drawn}, ''))", letters=letters)
 
@@ -124,6 +125,8 @@ def _number(name: str, pattern: str, surrogate: str, lead: str = "") -> EntityKi
 _SECRET_LABEL = (
     r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}[=:] {0,3}"""
 )
+# After a colon, a value without quotes needs a digit. Otherwise it is probably just a word.
+_SECRET_VALUE = r"""(?:["'][^\s"']{6,}+|(?:(?<==)|(?=[^\s"']{0,64}\d))[^\s"',;&]{5,}[\w=!])"""
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
@@ -132,7 +135,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 PATTERN_KINDS = (
     EntityKind(
         "secret",
-        _SECRET_LABEL + r"""(?:["'][^\s"']{6,}+|(?:(?<==)|(?=[^\s"']{0,64}\d))[^\s"',;&]{5,}[\w=!])""",
+        _SECRET_LABEL + _SECRET_VALUE,
         _scrambled("identity"),
         lead=_SECRET_LABEL + """["']?""",
     ),
@@ -170,6 +173,9 @@ PATTERN_KINDS = (
 NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+"
 GIVEN_NAME = EntityKind("given_name", NAME_WORD, surrogate="NULL")
 FAMILY_NAME = EntityKind(
-    "family_name", NAME_WORD, _family_name(), trail=rf"(?<=\p{{L}}{{3}})(?:{'|'.join(FAMILY_ENDINGS)})"
+    "family_name",
+    NAME_WORD,
+    _family_name(),
+    trail=rf"(?<=\p{{L}}{{3}})(?:{'|'.join(FAMILY_ENDINGS)})",
 )
 KINDS = (*PATTERN_KINDS, GIVEN_NAME, FAMILY_NAME)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from fieldtoll.core.columns import quoted
+from fieldtoll.functions.steps import stepwise
 from fieldtoll.functions.text import literal
 
 
@@ -18,9 +19,7 @@ def let(body: str, /, **values: str) -> str:
     A column would not do: Catalyst copies a column's expression into filters and lambdas, where it
     is then computed again for every element.
     """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
+    return stepwise(values, body)
 
 
 def text_or_empty(column: str) -> str:

@@ -39,6 +39,7 @@ SURROUNDING_CUES = frozenset(
 
 _KNOWN_WORDS = BLOCK_TAGS | CONTENT_CUES | SURROUNDING_CUES
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,8 +63,8 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks that hold visible text, in page order, with their white space collapsed."""
     parser = _BlockParser()
-    # The standard parser rejects marked sections that it does not know. Browsers skip them.
-    parser.feed(html.replace("<![", "<! ["))
+    # Unlike a browser, the standard parser fails on unknown marked sections and endless numbers.
+    parser.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
     return parser.blocks

@@ -77,7 +77,7 @@ def with_keep_bitmaps(
 
 
 def apply_keep_bitmaps(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Reduce each text to the lines that its `keep_flips` keep. Null stays null; none left is ''."""
+    """Reduce each text to the lines that its `keep_flips` keep, or to ''. Null stays null."""
     run = index_range("bounds[i]", "bounds[i + 1]")
     kept = let(
         "array_join(transform(numbers, n -> lines[n]), '\\n')",

@@ -1,4 +1,4 @@
-"""What the queries return, stated again in the plainest DuckDB SQL for the tests to compare with."""
+"""What the queries return, stated again in plain DuckDB SQL for the tests to compare with."""
 
 from importlib.resources import files
 

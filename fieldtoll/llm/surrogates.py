@@ -69,7 +69,8 @@ def replace_personal_data(
 
     def columns(findings: str) -> dict[str, str]:
         between = f"split({quoted(text_column)}, {_pattern(f'{findings}.names')}, -1)"
-        pieces = f"zip_with({between}, {findings}.entities.surrogate, (a, b) -> concat_ws('', a, b))"
+        new = f"{findings}.entities.surrogate"
+        pieces = f"zip_with({between}, {new}, (kept, drawn) -> concat_ws('', kept, drawn))"
         listed = "entity -> named_struct('kind', entity.kind, 'surrogate', entity.surrogate)"
         return {
             text_column: f"if({findings} IS NULL, {quoted(text_column)}, array_join({pieces}, ''))",

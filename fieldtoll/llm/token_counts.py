@@ -54,7 +54,8 @@ def count_tokens(
             file, file_tokens, first = (column[0].as_py() for column in block.columns)
             size = min(block_tokens, file_tokens - first)
             data = read_range(file, first * token_bytes, size * token_bytes)
-            ends = first + np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == end_of_document)
+            tokens = np.frombuffer(data, f"<u{token_bytes}")
+            ends = first + np.flatnonzero(tokens == end_of_document)
             if first + size == file_tokens and file_tokens - 1 not in ends[-1:]:
                 ends = np.append(ends, file_tokens)
             yield block.append_column("ends", cut_lists(ends, np.array([0, len(ends)])))

@@ -29,15 +29,15 @@ def judge_urls(
 
     `rules` maps a host and the start of a path, such as `example.com/en/`, to `allow` or `block`.
     The longest that fits gives the verdict; of equally long ones, that with the longer host. Where
-    none fits, a page is blocked if it is `listed`, which names the longest entry that fits. An entry
-    is a host, a folder such as `example.com/ads/`, or one page. Rules and entries also fit all
-    subdomains. Entries even fit a host that is written with a user, a port or a final dot.
+    none fits, a page is blocked if it is `listed`, which names the longest entry that fits. An
+    entry is a host, a folder such as `example.com/ads/`, or one page. Rules and entries also fit
+    all subdomains. Entries even fit a host that is written with a user, a port or a final dot.
 
-    The blocklist is compiled into a Bloom filter cascade that is exact for every key these pages can
-    ask for, so they are judged without a join. A list too large for that is joined instead.
+    The blocklist is compiled into a Bloom filter cascade that is exact for every key these pages
+    can ask for, so they are judged without a join. A list too large for that is joined instead.
 
-    A null or empty URL, or one without `://`, has an empty host and path and is allowed. URLs of any
-    length are judged, and repeated rows alike. Null, blank and repeated entries change nothing.
+    A null or empty URL, or one without `://`, has an empty host and path and is allowed. URLs of
+    any length are judged, and repeated rows alike. Null, blank and repeated entries change nothing.
     """
     rules = rules or {}
     if not set(rules.values()) <= {"allow", "block"}:

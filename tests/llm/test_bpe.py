@@ -19,7 +19,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def other_implementation(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist()) if token}
-    return tiktoken.Encoding("test", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,8 @@ def encoder(vocabulary):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aesT t'.,1٣é語😀\n\t\r\x1c\x85\xa0 ́\0", max_size=30), max_size=30))
 def test_any_text_is_encoded_as_by_another_implementation(encoder, expected_ids, texts):
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
+    encoded = encoder.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == list(map(expected_ids, texts))
 
 
 def test_the_least_rank_merges_first_and_then_the_leftmost():

@@ -45,7 +45,8 @@ def brute_force(text, items):
 def test_every_window_is_found_whatever_the_length_of_its_item(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(1)
-    items = [prose(size, size, 40) for size in range(20)] + ["la " * 14, "x y " * 9, prose(5, 40, 2)]
+    items = [prose(size, size, 40) for size in range(20)]
+    items += ["la " * 14, "x y " * 9, prose(5, 40, 2)]
     texts = ["la " * 60, "x y " * 40 + "x", prose(6, 3000, 2)]
     for n in range(60):
         pieces = [chance.choice(items).split()[chance.randrange(3) :] for _ in range(3)]

@@ -22,7 +22,8 @@ UNSEEN = "<div class=cookieBar><p>{0}</div><section class=story>{main}</section>
 
 def page(seed, template):
     chance = random.Random(seed)
-    texts = [prose(chance.random(), chance.choice([2, 9, 50])) for _ in range(chance.randint(7, 14))]
+    lengths = chance.choices([2, 9, 50], k=chance.randint(7, 14))
+    texts = [prose(chance.random(), length) for length in lengths]
     menu = "".join(f"<li><a href=/>{text}</a>" for text in texts[2:5])
     main = f"<h1>{texts[5]}</h1>" + "".join(f"<p>{text}" for text in texts[6:])
     return template.format(*texts, menu=f"<ul>{menu}</ul>", main=main), "\n".join(texts[5:])
@@ -37,7 +38,9 @@ def model(spark):
 @pytest.mark.parametrize(
     "html, texts",
     [
-        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;f<p>&lt;i&gt; &amp;amp; &#233;", ["a bc d e f", "<i> &amp; é"]),
+        ("<p>a <b>b</b>c<br>d\n\t e&nbsp;f", ["a bc d e f"]),
+        ("<p>a<p>&lt;i&gt; &amp;amp; &#233;", ["a", "<i> &amp; é"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("<title>t</title><script>x = '</p>y'</script><style>p{}</style><!-- c -->z", ["z"]),
         ("<div>a<div>b</div>c</div></div></span>d<hr>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<span style='DISPLAY: none'>c</span><button>d</button>e", ["be"]),
@@ -104,7 +107,7 @@ def test_null_empty_repeated_deep_and_very_long_pages(spark, model):
     ]
     result = extract_main_text(with_clashing_columns(table(spark, cases, LABELLED), "text"), model)
     assert_clashing_columns_survive(result)
-    assert [row[0] for row in result.selectExpr("text = main_text").collect()] == [True] * len(cases)
+    assert result.where("text = main_text").count() == len(cases)
 
 
 def test_empty_tables(spark, model):

@@ -29,7 +29,7 @@ TEXTS = {
     "latin": "Maria Okafor met Dr. John Lindqvist. Ms. Okafor thanked John. Lindqvist left.",
     "elsewhere": "Ask Maria Okafor.",
     "cyrillic": "Иван Петров и Анна Петрова: почта@пример.рф",
-    "clean": "Okafor and Maria. Version 2.0.1 of 2024-01-15, 1.2.3.4.5, a token: something @ 1,250.",
+    "clean": "Okafor and Maria. Version 2.0.1 of 2024-01-15, 1.2.3.4.5, a token: anything @ 1,250.",
 }
 
 
@@ -75,7 +75,8 @@ def test_surrogates_are_valid_values(results):
 
 def test_names_keep_gender_script_and_who_is_who(results):
     she, hers, he, his = drawn(results["latin"])[:4]
-    assert results["latin"].text == f"{she} {hers} met Dr. {he} {his}. Ms. {hers} thanked {he}. {his} left."
+    story = f"{she} {hers} met Dr. {he} {his}. Ms. {hers} thanked {he}. {his} left."
+    assert results["latin"].text == story
     assert results["elsewhere"].text == f"Ask {she} {hers}."
     assert she in GIVEN_NAMES[0].split() and he in GIVEN_NAMES[1].split()
     assert len({she, hers, he, his, "Maria", "Okafor", "John", "Lindqvist"}) == 8
