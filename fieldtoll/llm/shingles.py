@@ -1,6 +1,6 @@
 """Sets of word shingles, and which of a set's shingles any other set has too.
 
-Nearly all shingles of a corpus occur once, and can link nothing. Counting them exactly takes one
+Nearly all shingles of a corpus occur once, and can link nothing. Counting them exactly takes a
 shuffle of some nine bytes each, after which only the shared ones are left to work on.
 """
 
@@ -15,22 +15,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldtoll.core.workspace import materialize
-from fieldtoll.llm.arrays import (
-    changes,
-    cut_bytes,
-    cut_lists,
-    flat_bytes,
-    limit_batches,
-    mixed,
-    offsets_of,
-    ranges,
-)
+from fieldtoll.llm.arrays import changes, cut_lists, limit_batches, mixed, offsets_of, ranges
+from fieldtoll.llm.parcels import PARCEL_SCHEMA, Route, unpack
 
 # A shared shingle, and how common it is on a scale of eight steps for each doubling.
 SHARED = np.dtype([("shingle", "<i8"), ("level", "u1")])
@@ -40,11 +32,11 @@ SharedSet = tuple[int, int, np.ndarray]
 SHINGLES_PER_BUCKET = 2**20
 
 # A shingle found this often in one batch could flood the task that counts it. The most common of
-# these are known to be shared already, so they are dealt out over all buckets instead.
+# these are known to be shared already, so they are dealt out over all buckets instead. Which they
+# are changes only the balance of the work, never the result.
 COMMON_IN_BATCH = 8
 MOST_COMMON = 2**19
 
-_BLOB_SCHEMA = "bucket bigint, entries binary, nodes binary"
 _PRIME = 2**31 - 1
 
 
@@ -83,8 +75,8 @@ def map_shared_shingles(
     """What `describe` makes of those `sets` that share a shingle, given a bounded group at a time.
 
     `sets` has the least `node` and the `size` of each distinct set. A shingle has one level in all
-    sets; a set of repeated rows may list it more than once. Shingles go to their bucket and back to
-    their node's home in blobs, so that Spark handles few rows.
+    sets; a set of repeated rows may list it more than once. Shingles go to their bucket to be
+    counted, and the shared ones on to their node's home.
     """
     spark = texts.sparkSession
     buckets = 1 + (survey.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_BUCKET
@@ -92,24 +84,25 @@ def map_shared_shingles(
     top = counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
     levels = pd.Series(_level(top["n"].to_numpy()), top["shingle"].to_numpy())
     common = spark.sparkContext.broadcast(levels)
-    deal = partial(_deal_shingles, words=words, buckets=buckets, common=common)
+    to_bucket = Route(buckets, np.dtype(np.int64), partial(_bucket, buckets=buckets, common=common))
+    to_home = Route(buckets, SHARED, lambda _, nodes: _home(nodes % _PRIME, buckets))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield to_bucket.send(*_distinct_sets(batch, words), TaskContext.get().partitionId())
 
     def count(bucket: pa.Table) -> pa.Table:
-        return _keep_shared(bucket, common.value, buckets)
+        shared = _keep_shared(*unpack(bucket, to_bucket.dtype), common.value)
+        return pa.table(to_home.send(*shared, bucket["place"][0].as_py()))
 
     def gather(parts: pa.Table, residents: pa.Table) -> pa.Table:
         return describe(_by_node(parts, residents))
 
     homes = sets.select("node", "size", _home(F.pmod("node", F.lit(_PRIME)), buckets).alias("home"))
-    return (
-        texts.select("node", "text")
-        .mapInArrow(deal, _BLOB_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(count, _BLOB_SCHEMA)
-        .groupBy("bucket")
-        .cogroup(homes.groupBy("home"))
-        .applyInArrow(gather, from_arrow_schema(schema))
-    )
+    dealt = texts.select("node", "text").mapInArrow(deal, PARCEL_SCHEMA)
+    counted = to_bucket.deliver(dealt).applyInArrow(count, PARCEL_SCHEMA)
+    at_home = to_home.deliver(counted).cogroup(homes.groupBy("home"))
+    return at_home.applyInArrow(gather, from_arrow_schema(schema))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,26 +142,26 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(8 * np.log2(counts), 255).astype(np.uint8)
 
 
-def _deal_shingles(
-    batches: Iterator[pa.RecordBatch], words: int, buckets: int, common: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Address each shingle to its bucket. Of equal sets in a batch, only the least node's go."""
-    for batch in filter(len, batches):
-        batch = batch.sort_by("node")
-        shingles, sizes, digests = shingle_sets(batch["text"], words)
-        is_first = ~pd.Index(digests).duplicated()
-        shingles = shingles[np.repeat(is_first, sizes)]
-        nodes = np.repeat(batch["node"].to_numpy(), sizes * is_first)
+def _distinct_sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's shingles and their nodes. Of equal sets, only that of the least node is taken."""
+    batch = batch.sort_by("node")
+    shingles, sizes, digests = shingle_sets(batch["text"], words)
+    is_first = ~pd.Index(digests).duplicated()
+    nodes = np.repeat(batch["node"].to_numpy(), sizes * is_first)
+    return shingles[np.repeat(is_first, sizes)], nodes
 
-        address = shingles.view(np.uint64).copy()
-        salted = common.value.index.get_indexer(shingles) >= 0
-        address[salted] ^= mixed(nodes[salted].view(np.uint64))
-        yield _blobs((address >> 32) * buckets >> 32, shingles, nodes)
 
+def _bucket(shingles: np.ndarray, nodes: np.ndarray, buckets: int, common: Broadcast) -> np.ndarray:
+    address = shingles.view(np.uint64).copy()
+    salted = common.value.index.get_indexer(shingles) >= 0
+    address[salted] ^= mixed(nodes[salted].view(np.uint64))
+    return ((address >> 32) * buckets >> 32).astype(np.int64)
 
-def _keep_shared(bucket: pa.Table, common: pd.Series, homes: int) -> pa.Table:
-    """Count a bucket's shingles, and send those found more than once to their nodes' homes."""
-    shingles, nodes = _from_blobs(bucket, np.int64)
+
+def _keep_shared(
+    shingles: np.ndarray, nodes: np.ndarray, common: pd.Series
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `SHARED` entries and nodes of a bucket's shingles that occur more than once."""
     values, counts = np.unique(shingles, return_counts=True)
     counted = pd.Series(_level(counts[counts > 1]), values[counts > 1])
     levels = pd.concat([common, counted[~counted.index.isin(common.index)]])
@@ -176,7 +169,7 @@ def _keep_shared(bucket: pa.Table, common: pd.Series, homes: int) -> pa.Table:
     chosen = np.flatnonzero(found >= 0)
     entries = np.empty(len(chosen), SHARED)
     entries["shingle"], entries["level"] = shingles[chosen], levels.to_numpy()[found[chosen]]
-    return pa.table(_blobs(_home(nodes[chosen] % _PRIME, homes), entries, nodes[chosen]))
+    return entries, nodes[chosen]
 
 
 def _home(residue, homes: int):
@@ -187,35 +180,9 @@ def _home(residue, homes: int):
 def _by_node(parts: pa.Table, residents: pa.Table) -> Iterator[SharedSet]:
     if not len(parts):
         return
-    entries, nodes = _from_blobs(parts, SHARED)
+    entries, nodes = unpack(parts, SHARED)
     order, wanted = np.argsort(nodes, kind="stable"), residents["node"].to_numpy()
     starts, stops = (np.searchsorted(nodes[order], wanted, side) for side in ("left", "right"))
     for node, size, start, stop in zip(wanted, residents["size"].to_pylist(), starts, stops):
         if start < stop:
             yield int(node), size, entries[order[start:stop]]
-
-
-def _blobs(bucket: np.ndarray, entries: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Its nodes go as the steps from one to the next, which pack well."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bucket, nodes = bucket[order].astype(np.int64), nodes[order]
-    cuts = np.append(np.flatnonzero(changes(bucket)), len(bucket))
-    packed = pa.array([_pack(nodes[start:stop]) for start, stop in pairwise(cuts)], pa.binary())
-    columns = [bucket[cuts[:-1]], cut_bytes(entries[order], cuts), packed]
-    return pa.record_batch(columns, ["bucket", "entries", "nodes"])
-
-
-def _from_blobs(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(rows["entries"].combine_chunks())
-    counts = np.diff(offsets) // np.dtype(dtype).itemsize
-    return data.view(dtype), np.concatenate(list(map(_unpack, rows["nodes"].to_pylist(), counts)))
-
-
-def _pack(nodes: np.ndarray) -> bytes:
-    byte_planes = np.diff(nodes, prepend=0).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(byte_planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, count: int) -> np.ndarray:
-    byte_planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, -1)
-    return np.cumsum(byte_planes.T.copy().view(np.int64))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fieldtoll.llm import queries, shingles, tiles
+from fieldtoll.llm import parcels, queries, shingles, tiles
 from fieldtoll.llm.jaccard import jaccard_join
 from tests.llm.support import assert_clashing_columns_survive, corpus, prose, with_clashing_columns
 
@@ -50,6 +50,7 @@ def test_crowds_chains_and_borderline_pairs_match_brute_force(spark, monkeypatch
     monkeypatch.setattr(tiles, "CROWD", 20)
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 3000)
     monkeypatch.setattr(shingles, "MOST_COMMON", 50)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
     chance, texts = random.Random(size), []
     for family, (members, words) in enumerate([(150, 70), (40, 130), *[(4, 64)] * 25]):
         texts += [edited(prose(family, words), chance, n % 5) for n in range(members)]
