@@ -31,6 +31,11 @@ def evened_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(max(cores, rows.rdd.getNumPartitions()))
 
 
+def together_if_small(stored: DataFrame) -> DataFrame:
+    """Read small files in one task, so that sorting or grouping their rows needs no shuffle."""
+    return stored.coalesce(1) if estimated_bytes(stored) <= SMALL_WRITE_BYTES else stored
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring together the rows that a partitioned write puts into one folder.
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.analytics.totals import loss_cube
+from fieldtoll.core.distribution import together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.workspace import materialize
 from fieldtoll.operators import listings
@@ -97,7 +98,7 @@ def _optional_registry(spark: SparkSession, path: str | None) -> DataFrame | Non
 def _deliver(numbered: DataFrame, output: str) -> DataFrame:
     rows = materialize(numbered)
     write_json_array(rows, output, ["row_no"], [name for name in rows.columns if name != "row_no"])
-    return rows.orderBy("row_no")
+    return together_if_small(rows).orderBy("row_no")
 
 
 def _read_requests(spark: SparkSession, path: str, bounds: dict[str, tuple[int, int]]) -> DataFrame:

@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only ever interprets longer methods, which is slower than Spark's fallback.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job of many steps generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These jobs add no JARs, and a class loader per session slows down every such compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans are printed for the listeners after every stage. The short form is much quicker.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

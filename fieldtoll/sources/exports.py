@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import finite_values, quoted
+from fieldtoll.core.distribution import together_if_small
 from fieldtoll.core.storage import StoragePath, replacing, require
 from fieldtoll.sources.inbox import BYTE_ORDER_MARK
 
@@ -86,7 +87,7 @@ def write_document(
     The result is one file at any size. Tasks sort and write its fragments, whose bytes are then
     streamed into it. `rows` is sampled for the sort, and so should be cheap to read.
     """
-    lines = rows.orderBy(*order).select(F.concat(F.lit(","), item))
+    lines = together_if_small(rows).orderBy(*order).select(F.concat(F.lit(","), item))
     with replacing(rows.sparkSession, path) as draft, draft.parent.temporary_child() as folder:
         lines.write.options(maxRecordsPerFile=0, compression="none").text(str(folder))
         fragments = [file for file in folder.children() if file.name.startswith("part-")]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import finite_values, require_columns
-from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.distribution import lookup_side, spread, together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.storage import StoragePath, exact_pattern, replacing, require
 from fieldtoll.core.workspace import materialize
@@ -136,8 +136,8 @@ def readable_features(scanned: DataFrame) -> DataFrame:
 
 def warn_about_unreadable(scanned: DataFrame) -> None:
     """Name each file that is not JSON, or has a line that is not."""
-    unreadable = scanned.where("NOT readable").select("file_name", "file_id").distinct()
-    warn_about(log, "Unreadable boundary files", unreadable)
+    unreadable = together_if_small(scanned).where("NOT readable").select("file_name", "file_id")
+    warn_about(log, "Unreadable boundary files", unreadable.distinct())
 
 
 def feature_members(path: str) -> Column:

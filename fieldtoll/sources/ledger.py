@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.distribution import lookup_side, together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.storage import StoragePath
 from fieldtoll.core.workspace import materialize
@@ -118,7 +118,8 @@ class Ledger:
         gathered = verdicts.select(*VERDICT_COLUMNS).hint("rebalance")
         gathered.withColumns(about_run).write.parquet(str(entry))
         files = self._read(entry)
-        totals = files.groupBy("status").agg(F.count("*"), F.sum("rows_loaded")).collect()
+        by_status = together_if_small(files).groupBy("status")
+        totals = by_status.agg(F.count("*"), F.sum("rows_loaded")).collect()
         report = LoadReport(
             files,
             files_by_status={status: count for status, count, _ in totals},
