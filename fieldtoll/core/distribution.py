@@ -56,13 +56,18 @@ def lookup_side(table: DataFrame) -> DataFrame:
     """
     tiny = estimated_bytes(table) <= RECOMPUTED_BYTES
     table = table if tiny else _as_plain_scan(table)
-    if _bytes_in_memory(table.coalesce(1) if tiny else table) <= BROADCAST_BYTES:
+    if fits_broadcast(table.coalesce(1) if tiny else table):
         return F.broadcast(table)
     return _as_plain_scan(table).hint("merge")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table`, which is read to find out, is small enough for every executor to hold."""
+    return _bytes_in_memory(table) <= BROADCAST_BYTES
+
+
 def _as_plain_scan(rows: DataFrame) -> DataFrame:
-    return rows if _is_plain_scan(rows) else materialize(rows)
+    return rows if is_plain_scan(rows) else materialize(rows)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -70,7 +75,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _is_plain_scan(rows: DataFrame) -> bool:
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only filter and project one source."""
     node = rows._jdf.queryExecution().optimizedPlan()
     while node.nodeName() in ("Project", "Filter"):
         node = node.child()
