@@ -98,6 +98,18 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        ids, words, offsets = self._look_up(texts)
+        return _joined(ids.take(words), offsets)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids `encode` gives for each text, without laying them out."""
+        ids, words, offsets = self._look_up(texts)
+        lengths = ids.value_lengths().to_numpy()[words.to_numpy()]
+        return np.diff(np.append(0, np.cumsum(lengths))[offsets])
+
+    def _look_up(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
+        """The ids of distinct words, which of these each word is, and the offsets between texts."""
         data, text_offsets = flat_bytes(texts)
         cuts = _word_offsets(data, text_offsets)
         coded = pa.concat_arrays([self._words, cut_bytes(data, cuts)]).dictionary_encode()
@@ -105,7 +117,7 @@ class Encoder:
         ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
         if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = coded.dictionary, ids
-        return _joined(ids.take(coded.indices[known:]), np.searchsorted(cuts, text_offsets))
+        return ids, coded.indices[known:], np.searchsorted(cuts, text_offsets)
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """A piece that is itself a token is taken whole, even if no chain of merges leads to it."""

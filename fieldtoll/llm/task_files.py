@@ -1,4 +1,4 @@
-"""Raw files that tasks read and write themselves, since Spark has no format for them.
+"""Files that tasks read and write themselves: raw tokens, and sidecars of findings.
 
 They may lie on any file system that both Spark and PyArrow reach: a shared mount, HDFS, S3 or GCS.
 """
@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -22,6 +24,19 @@ def read_range(path: str, start: int, size: int) -> bytes:
     return data
 
 
+def read_parquet(folder: str, schema: pa.Schema) -> pa.Table:
+    """All rows of a small folder of Parquet files. A missing folder has none, if its parent exists."""
+    system, location = _locate(folder)
+    files = system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    if not files and system.get_file_info(location.rpartition("/")[0]).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"The table that {folder} belongs to is gone.")
+    tables = [schema.empty_table()]
+    for path in (file.path for file in files if file.extension == "parquet"):
+        with system.open_input_file(path) as file:
+            tables.append(pq.ParquetFile(file).read(schema.names, use_threads=False).cast(schema))
+    return pa.concat_tables(tables)
+
+
 def publish(path: str, parts: Iterable) -> int:
     """Write a file and give its size. It appears whole or not at all, so a task may run twice."""
     system, location = _locate(path)

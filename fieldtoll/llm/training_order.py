@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import quoted
-from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.storage import StoragePath, replacing
 from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import ReconciliationError
@@ -39,6 +38,7 @@ from fieldtoll.llm.arrays import (
 from fieldtoll.llm.bpe import Encoder, Vocabulary
 from fieldtoll.llm.expressions import text_or_empty
 from fieldtoll.llm.frames import document_key, with_offsets
+from fieldtoll.llm.sidecars import Sidecars, block_of, has_blocks, write_sidecars
 from fieldtoll.llm.task_files import publish, read_range
 
 _LAYOUT_FILE = "_layout.json"
@@ -123,7 +123,9 @@ def write_training_shards(
     the hash of their tokens, and rows repeated in both are written once. An empty table gives no
     shards. Other columns are ignored. A token too large for `token_bytes` stops the job.
 
-    `documents` is read twice: once for the lengths and once for the tokens.
+    `documents` is read twice, for the lengths and for the tokens, and is stored first unless it
+    comes straight from Parquet. Offsets reach it through sidecars, so that at any size its content
+    is shuffled only once: as tokens, to their shard.
     """
     if min(sequence_length, sequences_per_shard) < 1 or token_bytes not in (2, 4):
         raise ValueError("Lengths must be positive, and a token has 2 or 4 bytes.")
@@ -132,17 +134,22 @@ def write_training_shards(
     ids = f"coalesce({quoted(content_column)}, array())"
     content = F.expr(text_or_empty(content_column) if vocabulary else ids).alias("content")
     keyed = documents.select(document_key(id_column, content_column), content)
-    sizes = materialize(_sizes(keyed, vocabulary).distinct())
-    placed = materialize(with_offsets(sizes, "document", "n_tokens"))
+    stored = keyed if has_blocks(keyed) else materialize(keyed)
+    located = stored.select("*", block_of(stored), F.xxhash64("document").alias("key"))
+    sizes = materialize(_sizes(located, vocabulary).distinct())
+    distinct = sizes.select("document", "n_tokens").distinct()
+    placed = materialize(with_offsets(distinct, "document", "n_tokens"))
+    offsets = write_sidecars(
+        sizes.join(placed, "document").selectExpr("block", "key", "offset AS value")
+    )
     total = placed.agg(F.sum("n_tokens")).first()[0] or 0
     layout = ShardLayout(
         key, total, sequence_length, sequences_per_shard, end_of_document, token_bytes
     )
     fragments = (
-        keyed.join(lookup_side(placed.select("document", "offset")), "document")
-        .select("offset", "content")
+        located.select("block", "key", "content")
         .mapInArrow(
-            partial(_cut_fragments, layout=layout, vocabulary=vocabulary),
+            partial(_cut_fragments, sidecars=offsets, layout=layout, vocabulary=vocabulary),
             "shard int, place bigint, data binary",
         )
         .repartitionById(max(1, layout.n_shards), "shard")
@@ -180,24 +187,30 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
     return shards.mapInArrow(read, "slot bigint, sequence_no bigint, data binary")
 
 
-def _sizes(keyed: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
-    """Each document's `n_tokens`, with its end."""
+def _sizes(located: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
+    """Replace each document's content by its `n_tokens`, with its end."""
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from (ids.value_lengths() for ids in map(Encoder(vocabulary).encode, batches))
+        yield from map(pa.array, map(Encoder(vocabulary).count, batches))
 
     size = count("content") if vocabulary else F.size("content")
-    return keyed.select("document", (size.cast("bigint") + 1).alias("n_tokens"))
+    return located.withColumn("n_tokens", size.cast("bigint") + 1).drop("content")
 
 
 def _cut_fragments(
-    batches: Iterator[pa.RecordBatch], layout: ShardLayout, vocabulary: Vocabulary | None
+    batches: Iterator[pa.RecordBatch],
+    sidecars: Sidecars,
+    layout: ShardLayout,
+    vocabulary: Vocabulary | None,
 ) -> Iterator[pa.RecordBatch]:
     """Cut documents at the ends of sequences, and give each fragment its `place` in the output."""
     length, encoder = layout.sequence_length, vocabulary and Encoder(vocabulary)
     for batch in batches:
-        offsets, distinct = np.unique(batch["offset"].to_numpy(), return_index=True)
+        found = sidecars.look_up(batch["block"], batch["key"])
+        if found.null_count:
+            raise ValueError("The documents have changed since their lengths were taken.")
+        offsets, distinct = np.unique(found.to_numpy(), return_index=True)
         content = batch["content"].take(distinct)
         lists = encoder.encode(content) if encoder else content
         ids, bounds = flat_lists(lists, layout.end_of_document)

@@ -37,6 +37,7 @@ def encoder(vocabulary):
 def test_any_text_is_encoded_as_by_another_implementation(encoder, expected_ids, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == list(map(expected_ids, texts))
+    assert list(encoder.count(pa.array(texts, pa.string()))) == list(map(len, encoded))
 
 
 def test_the_least_rank_merges_first_and_then_the_leftmost():

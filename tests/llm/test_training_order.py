@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from fieldtoll.llm import queries
+from fieldtoll.llm import queries, sidecars
 from fieldtoll.llm.bpe import Encoder
 from fieldtoll.llm.training_order import (
     permute,
@@ -61,6 +61,14 @@ def test_files_hold_the_permuted_stream_and_reading_resumes(spark, small_tasks,
     ]
 
 
+def test_a_row_repeated_across_files_and_blocks_is_written_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sidecars, "ROWS_PER_BLOCK", 2)
+    rows = [(1, [5, 6])] * 9 + [(2, [7]), (3, [8, 9])]
+    table(spark, rows, SCHEMA).repartition(3).write.parquet(str(tmp_path / "in"))
+    write(spark.read.parquet(str(tmp_path / "in")), tmp_path / "out", sequence_length=8)
+    assert stored(tmp_path / "out").tolist() == [5, 6, END, 7, END, 8, 9, END]
+
+
 def test_null_empty_repeated_and_tied_rows(spark, tmp_path):
     rows = [(3, [7, None]), (None, [70_000]), (1, None), (2, []), (3, [7, None])]
     rows += [(4, [1]), (4, [2])]
