@@ -5,9 +5,10 @@ resolved, dates read or recovered, labels reduced to their letters, amounts read
 that are then equal count as one report. A report that still lacks just one of province,
 municipality, commodity and month borrows it, if the reports that it otherwise equals agree on one.
 
-Two reports match only if they have the same place, commodity and area. Beyond that, any of their
-disaster labels, period, amount, farmers and volume may have slipped, as long as enough is left to
-go by. Each way of agreeing is one equality key, so reports are grouped and never paired.
+Two reports match only if they have the same place and commodity, and the same total area to one
+decimal. Beyond that, any of their disaster labels, period, amount, parts of the area, farmers and
+volume may have slipped, as long as enough is left to go by. Each way of agreeing is one equality
+key, so reports are grouped and never paired.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ _COMPARED = (*_SUBJECT, "known_place", "disaster", "year", START, END, *_FIGURES
 _HAS_FIGURES = f"{GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
 _SPECIFIC = f"{START} IS NOT NULL AND {_HAS_FIGURES}"
 _MONTH = f"trunc({START}, 'month')"
+_AREA = f"rint(10 * {TOTAL_AREA})"
+_LOG_AMOUNT = f"ln({GRAND_TOTAL})"
+_TWO_DIGIT_AMOUNT = f"format_string('%.1e', {GRAND_TOTAL})"
 
 
 def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -164,10 +168,12 @@ def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
         "commodity": "commodity IS NOT NULL",
         "month": "month IS NOT NULL",
     }
+    # What is lacking, and what must agree besides the figures for it to be borrowed.
+    loans = [*product(known, ["disaster"]), ("month", "farmers_affected")]
     keys = []
-    for lacking, amount in product(known, _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)):
+    for (lacking, witness), amount in product(loans, _grids(_LOG_AMOUNT, AMOUNT_TOLERANCE)):
         others = [name for name in known if name != lacking]
-        alike = ", ".join([f"'{lacking}'", *others, "year", "disaster", *AREAS, amount])
+        alike = ", ".join([f"'{lacking}'", *others, "year", witness, _AREA, amount])
         keys.append(f"if({' AND '.join(map(known.get, others))}, xxhash64({alike}), NULL)")
     keyed = derive(reports.where(_HAS_FIGURES), {"month": _MONTH}).selectExpr(
         "node",
@@ -192,15 +198,19 @@ def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
 def _match_keys(reports: DataFrame) -> DataFrame:
     """A 128-bit hash, as `key` and `check`, for each way in which a report has enough to go by."""
     period, figures, areas = f"{START}, {END}", ", ".join(_FIGURES), ", ".join(AREAS)
-    amounts = _grids(f"ln({GRAND_TOTAL})", AMOUNT_TOLERANCE)
+    amounts = _grids(_LOG_AMOUNT, AMOUNT_TOLERANCE)
     farmers = _grids("farmers_affected", FARMER_TOLERANCE)
     days = _grids(f"unix_date({START})", DAY_TOLERANCE)
     # An area that is no whole number rarely repeats by chance, so it makes up for vague labels.
     telling = f"{_SPECIFIC} AND {TOTAL_AREA} != rint({TOTAL_AREA})"
+    events = [START, f"{_MONTH}, disaster"]
     ways = [
         ("true", period, "disaster", figures),
         *product([_SPECIFIC], days, ["disaster"], [figures]),
-        *product([_SPECIFIC], [START, f"{_MONTH}, disaster"], [areas], farmers, amounts),
+        *product([_SPECIFIC], events, [areas], farmers, amounts),
+        *product([_SPECIFIC], events, [_AREA], ["farmers_affected"], amounts),
+        *product([_SPECIFIC], events, [areas], ["farmers_affected"], [_TWO_DIGIT_AMOUNT]),
+        (_SPECIFIC, _MONTH, _AREA, "farmers_affected", GRAND_TOTAL),
         *product([telling], [_MONTH], [areas], ["farmers_affected"], amounts),
     ]
     subject = f"to_json(array({', '.join(_SUBJECT)})) AS subject"

@@ -57,6 +57,30 @@ def test_two_known_municipalities_never_merge_even_through_a_vague_row(spark):
     assert originals == [None, 2, None, 1, 1, 1, None]
 
 
+def test_rough_figures_match_as_long_as_the_others_agree(spark):
+    same = [
+        {"area_partially_damaged_ha": "-"},
+        {TOTAL_AREA: "3.01"},
+        {GRAND_TOTAL: "1,300"},
+        {"date_range_str": "July 2021", "disaster_name": "Strom A"},
+        {"date_range_str": "Summer", "disaster_name": None},
+    ]
+    other = [
+        {TOTAL_AREA: "3.2"},
+        {GRAND_TOTAL: "1,400"},
+        {GRAND_TOTAL: "1,300", "farmers_affected": "40"},
+    ]
+    # Each case has a year of its own, so that none can reach its original through another.
+    originals = [
+        {"year_original": str(year), "date_range_str": f"July 5-9, {year}", GRAND_TOTAL: "1256"}
+        for year in (2018, 2019, 2020, 2021, 2022, 2015, 2016, 2017)
+    ]
+    retyped = [row | change for row, change in zip(originals, same + other, strict=True)]
+    tables = build.raw_rows(*originals), build.raw_rows(*retyped), build.lookup(), build.aliases()
+    matches = match_second_office(*map(spark.createDataFrame, tables)).orderBy("row_id")
+    assert build.values(matches, "original_row_id") == [1, 2, 3, 4, 5, None, None, None]
+
+
 def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
     # The retypings are deliberately corrupted copies, made up for the test.
     rows = pq.read_table(f"{data_dir}/loss_rows.parquet")
