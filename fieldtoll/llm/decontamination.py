@@ -17,7 +17,7 @@ from fieldtoll.core.columns import quoted
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.expressions import all_matches, ascii_lower, let, text_or_empty, without_last
-from fieldtoll.llm.frames import document_key, with_findings
+from fieldtoll.llm.frames import document_key, unused_name, with_findings
 
 # After lower-casing, a word is a run of anything but ASCII punctuation, controls and spaces.
 WORD = r"[a-z0-9\P{ASCII}]+"
@@ -82,18 +82,19 @@ def find_contamination(
     candidates = _extend(texts.join(lookup_side(seeds), "document"))
     hits = candidates.join(lookup_side(windows.select("phrase", "item_id")), "phrase")
     item_ids = f"array<{benchmark.schema[item_id_column].dataType.simpleString()}>"
+    n_words = unused_name()
     return with_findings(
-        documents,
+        documents.withColumn(n_words, F.expr(_count_words(text_column))),
         key,
         _summarize(hits),
         lambda found: {
             "hit_spans": f"coalesce({found}.hit_spans, array())",
             "item_ids": f"coalesce({found}.item_ids, CAST(array() AS {item_ids}))",
-            "n_words": f"bigint(coalesce({found}.n_words, {_count_words(text_column)}))",
+            "n_words": f"bigint({n_words})",
             "n_hit": f"coalesce({found}.n_hit, 0)",
             "contaminated": f"(100 * {found}.n_hit >= {hit_percent}L * {found}.n_words) IS TRUE",
         },
-    )
+    ).drop(n_words)
 
 
 def _scheme(length: int, window_words: int) -> Winnowing:

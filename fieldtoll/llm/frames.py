@@ -31,12 +31,12 @@ def with_findings(
 
     `columns` gets the name of a struct of a row's findings, null if it has none, and gives the new
     columns as SQL. Findings are broadcast if they measure small; otherwise `rows` is shuffled once,
-    by its nearly unique key.
+    by its nearly unique key, and with only those columns that are used afterwards.
     """
-    found = unused_name()
+    own, found = unused_name(), unused_name()
     side = lookup_side(findings).select(F.struct("*").alias(found))
-    joined = rows.join(side, key == F.col(f"{found}.document"), "left")
-    return derive(joined, columns(found)).drop(found)
+    joined = rows.withColumn(own, key).join(side, F.col(own) == F.col(f"{found}.document"), "left")
+    return derive(joined, columns(found)).drop(own, found)
 
 
 def with_fields(rows: DataFrame, struct: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_empty_tables_and_clashing_columns(spark):
     assert result.select("n_words", "n_hit", "contaminated").first() == (13, 0, False)
 
 
+def test_counts_alone_are_joined_back_without_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)
+    benchmark = corpus(spark, [ITEM]).toDF("item_id", "text")
+    counts = find_contamination(corpus(spark, [ITEM, "clean"]), benchmark).select("n_words", "n_hit")
+    join = counts._jdf.queryExecution().optimizedPlan().child()
+    assert join.nodeName() == "Join" and "text" not in list(join.left().schema().fieldNames())
+    assert sorted(counts.collect()) == [(1, 0), (13, 13)]
+
+
 def test_about_a_quarter_of_the_hashes_are_kept(spark):
     kept = Winnowing(13).fingerprints("transform(sequence(1, 20000), n -> xxhash64(n))")
     assert 4700 < spark.sql(f"SELECT size(array_compact({kept}))").first()[0] < 5300
