@@ -13,8 +13,9 @@ from fieldtoll.core.columns import quoted
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.expressions import text_or_empty
-from fieldtoll.llm.frames import document_key, with_findings
+from fieldtoll.llm.frames import document_key
 from fieldtoll.llm.shingles import map_shared_shingles, survey_sets
+from fieldtoll.llm.sidecars import with_findings_in_place
 from fieldtoll.llm.tiles import SET_SCHEMA, describe_sets, find_links
 from fieldtoll.operators.graph import with_components
 
@@ -74,7 +75,7 @@ def jaccard_join(
         .selectExpr("node AS document", "size", "coalesce(least, rank) AS first")
         .selectExpr("document", "size", "first.id", "first.node = document AS is_first")
     )
-    grouped = with_findings(
+    grouped = with_findings_in_place(
         documents,
         node,
         findings.distinct(),

@@ -24,7 +24,8 @@ from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.arrays import changes
 from fieldtoll.llm.expressions import ascii_lower, index_range, let, lines_of, text_or_empty
-from fieldtoll.llm.frames import document_key, with_findings
+from fieldtoll.llm.frames import document_key
+from fieldtoll.llm.sidecars import with_findings_in_place
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
@@ -64,7 +65,7 @@ def with_keep_bitmaps(
         )
     )
     bitmaps = _compress(_dropped_lines(occurrences, min_documents, keep_first))
-    return with_findings(
+    return with_findings_in_place(
         documents,
         key,
         bitmaps,
