@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
-The rest of the library does not depend on this package. All its operators share these rules:
+The rest of the library does not depend on this package. Unless an operator says otherwise:
 
-- They return one row per input row, unless they say otherwise. An empty table gives no rows.
+- It returns one row per input row. An empty table gives no rows.
 - A column that an operator adds replaces an input column of that name. Others pass unchanged.
 - A document is its id together with its text. Rows that agree in both are one document, counted
   once and given the same result. Rows that only share an id, or have none, are told apart by text.

@@ -12,7 +12,11 @@ from fieldtoll.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from fieldtoll.llm.decontamination import find_contamination
 from fieldtoll.llm.jaccard import jaccard_join
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
+from fieldtoll.llm.piece_model import PieceModel
 from fieldtoll.llm.quality import BASE_RULES, judge_quality
+from fieldtoll.llm.resampling import draw, fit_importance
+from fieldtoll.llm.search import search
+from fieldtoll.llm.sentence_pieces import decode_pieces, encode_pieces
 from fieldtoll.llm.surrogates import replace_personal_data
 from fieldtoll.llm.training_order import (
     read_shard_layout,
@@ -120,5 +124,28 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    return search(_documents(spark, data_dir), Dataset(spark, data_dir).table("benchmark"))
+
+
+def sentence_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of pieces and digests of their ids and of what these decode to."""
+    model = PieceModel.load()
+    return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much it resembles the benchmark, and its rank if it is among the 5% drawn."""
+    documents = _documents(spark, data_dir)
+    drawn = draw(documents, fit_importance(documents, Dataset(spark, data_dir).table("benchmark")))
+    return drawn.selectExpr("document.id AS doc_id", "n_features", "weight", "score", "rank")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Dataset(spark, data_dir).table("documents"))
