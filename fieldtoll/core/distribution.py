@@ -36,15 +36,16 @@ def together_if_small(stored: DataFrame) -> DataFrame:
     return stored.coalesce(1) if estimated_bytes(stored) <= SMALL_WRITE_BYTES else stored
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, columns: Sequence[str], finer: Sequence[str] = ()) -> DataFrame:
     """Bring together the rows that a partitioned write puts into one folder.
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks. It would
-    also hand a small table to a single task, though there the time goes into opening files.
+    Rebalancing gives a small folder one file and spreads a large one over many tasks, each with few
+    values of the `finer` columns. It would also hand a small table to a single task, though there
+    the time goes into opening files.
     """
     if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
+    return rows.hint("rebalance", *columns, *finer)
 
 
 def lookup_side(table: DataFrame) -> DataFrame:

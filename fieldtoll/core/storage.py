@@ -37,6 +37,15 @@ class StoragePath:
         absolute = self._system.makeQualified(self._path)
         return StoragePath(self._spark, absolute.getParent().toString())
 
+    def absolute(self) -> StoragePath:
+        """This path with its file system named, so that it means the same on every machine."""
+        return StoragePath(self._spark, self._system.makeQualified(self._path).toString())
+
+    def version(self) -> tuple[int, int]:
+        """A file's size in bytes, and when it was last changed in milliseconds."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -46,10 +55,11 @@ class StoragePath:
     def is_empty_folder(self) -> bool:
         return self.is_folder() and not self._system.listStatusIterator(self._path).hasNext()
 
-    def has_child(self, pattern: str) -> bool:
-        """Whether the name of something in this folder fits the wildcard `pattern`."""
+    def first_child(self, pattern: str) -> StoragePath | None:
+        """The first entry of this folder whose name fits the wildcard `pattern`, if any."""
         wanted = StoragePath(self._spark, f"{exact_pattern(str(self))}/{pattern}")
-        return bool(self._system.globStatus(wanted._path))
+        found = self._system.globStatus(wanted._path)
+        return StoragePath(self._spark, found[0].getPath().toString()) if found else None
 
     def children(self) -> list[StoragePath]:
         """The entries of this folder by name; none if it does not exist."""
@@ -127,6 +137,17 @@ def _version(output: StoragePath, stamp: str, state: str) -> StoragePath:
     return output.parent / f"_{output.name}.{stamp}.{state}"
 
 
+def _new_stamp() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Make way for a new output at `path`. Any old one is kept as `_<name>.<time>.old`."""
+    output = StoragePath(spark, path)
+    if output.exists():
+        output.move_to(_version(output, _new_stamp(), "old"))
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[StoragePath]:
     """Yield a draft path beside `path`, and put the draft in its place if the block succeeds.
@@ -135,8 +156,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[StoragePath]:
     and a failed job changes nothing. The old output is kept as `_<name>.<time>.old`, from where
     it can be restored.
     """
-    output = StoragePath(spark, path)
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    output, stamp = StoragePath(spark, path), _new_stamp()
     draft = _version(output, stamp, "new")
     yield draft
     if output.exists():

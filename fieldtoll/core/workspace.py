@@ -41,13 +41,13 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one. It lasts until the application or the workspace ends."""
     if workspace := _temporary_folder.get():
         return f"{workspace}/{uuid.uuid4().hex}"
-    return str(StoragePath(spark, shared_folder(spark)).new_scratch_folder())
+    return str(StoragePath(spark, shared_folder(spark)).absolute().new_scratch_folder())
 
 
 @contextmanager
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     """Let the scratch folders of a block end with it, so that a stream does not pile them up."""
-    with StoragePath(spark, shared_folder(spark)).temporary_child() as folder:
+    with StoragePath(spark, shared_folder(spark)).absolute().temporary_child() as folder:
         token = _temporary_folder.set(folder)
         try:
             yield
