@@ -19,8 +19,7 @@ from fieldtoll.functions.measures import (
 )
 from fieldtoll.functions.numbers import at_cents, is_positive, share
 from fieldtoll.functions.text import upper_cased
-from fieldtoll.operators.filters import TEXT_FILTERS
-from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
+from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TEXT_FILTERS, TOTAL_AREA
 
 CUBE_DIMENSIONS = {
     "province": upper_cased("province"),

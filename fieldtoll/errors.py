@@ -11,3 +11,7 @@ class LayoutError(ValueError):
 
 class ReconciliationError(RuntimeError):
     """The rows that a job wrote do not add up to the rows that it read."""
+
+
+class RewrittenSourceError(RuntimeError):
+    """Rows that a running stream has already counted were rewritten."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldtoll.schemas import END, PLACE, START
+from fieldtoll.schemas import END, PLACE, SEARCH_KEYS, START, START_YEAR, TEXT_FILTERS
 
-TEXT_FILTERS = (*PLACE, "disaster_category", "disaster_name", "commodity")
 QUARTER_BOUNDS = (1, 4)
 YEAR_BOUNDS = (1900, 2100)
 
@@ -35,6 +34,9 @@ class LossFilter:
     """Filter settings. None and `""` mean no filter; a record's null fails any filter that is set.
 
     Text is compared upper-cased but untrimmed. Dates may be given as `yyyy-MM-dd`.
+
+    Given the `columns` of a stored loss table, a condition is put in terms of its partitions and
+    search keys. It keeps the same rows, but the scan skips the files that cannot hold any.
     """
 
     province: str | None = None
@@ -56,38 +58,48 @@ class LossFilter:
         check_bounds("quarter", self.quarter, QUARTER_BOUNDS)
         check_bounds("year", self.year, YEAR_BOUNDS)
 
-    def by_period(self) -> Column:
-        """Records whose event period overlaps the dates and whose `year` column is the year."""
-        conditions = self._text_and_quarter()
+    def by_period(self, columns: Collection[str] = ()) -> Column:
+        """Records whose event period overlaps the dates and whose `year` column is the year.
+
+        Only `end_date` rules out partitions: an event may last any time, and `year` may be any.
+        """
+        conditions = self._text_and_quarter(columns) + _starts(None, self.end_date, columns)
         if self.year:
             conditions.append(F.col("year") == self.year)
         if self.start_date:
             conditions.append(F.col(END) >= self.start_date)
-        if self.end_date:
-            conditions.append(F.col(START) <= self.end_date)
         return all_of(conditions)
 
-    def by_start(self) -> Column:
+    def by_start(self, columns: Collection[str] = ()) -> Column:
         """Records whose event starts between the dates and in the year."""
-        conditions, start = self._text_and_quarter(), F.col(START)
+        conditions = _starts(self.start_date, self.end_date, columns)
         if self.year:
-            conditions.append(start.between(date(self.year, 1, 1), date(self.year, 12, 31)))
-        if self.start_date:
-            conditions.append(start >= self.start_date)
-        if self.end_date:
-            conditions.append(start <= self.end_date)
-        return all_of(conditions)
+            conditions += _starts(date(self.year, 1, 1), date(self.year, 12, 31), columns)
+        return all_of(self._text_and_quarter(columns) + conditions)
 
     def on_features(self) -> Column:
         """Map features in the province and municipality. The other filters hide no feature."""
-        return all_of(self._text_matches({name: f"{name}_name" for name in PLACE}))
+        return all_of(self._text_matches({name: F.upper(f"{name}_name") for name in PLACE}))
 
-    def _text_and_quarter(self) -> list[Column]:
-        conditions = self._text_matches({name: name for name in TEXT_FILTERS})
+    def _text_and_quarter(self, columns: Collection[str]) -> list[Column]:
+        computed = {name: F.upper(name) for name in TEXT_FILTERS}
+        stored = {name: F.col(key) for name, key in SEARCH_KEYS.items() if key in columns}
+        conditions = self._text_matches(computed | stored)
         if self.quarter:
             conditions.append(F.quarter(START) == self.quarter)
         return conditions
 
-    def _text_matches(self, columns: dict[str, str]) -> list[Column]:
-        wanted = {column: getattr(self, name) for name, column in columns.items()}
-        return [F.upper(column) == F.upper(F.lit(text)) for column, text in wanted.items() if text]
+    def _text_matches(self, keys: dict[str, Column]) -> list[Column]:
+        wanted = {name: getattr(self, name) for name in keys}
+        return [keys[name] == F.upper(F.lit(text)) for name, text in wanted.items() if text]
+
+
+def _starts(first: date | None, last: date | None, columns: Collection[str]) -> list[Column]:
+    """The conditions for a start on or between those of these days that are set."""
+    conditions = []
+    for compare, day in ((operator.ge, first), (operator.le, last)):
+        if day:
+            conditions.append(compare(F.col(START), day))
+            if START_YEAR in columns:
+                conditions.append(compare(F.col(START_YEAR), day.year))
+    return conditions

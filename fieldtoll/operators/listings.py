@@ -13,7 +13,7 @@ from fieldtoll.functions.numbers import at_cents, finite, or_zero
 from fieldtoll.operators.filters import LossFilter, check_bounds
 from fieldtoll.operators.ranking import contenders, top_rows
 from fieldtoll.operators.registry import with_registry_figures
-from fieldtoll.schemas import GRAND_TOTAL, PLACE, START
+from fieldtoll.schemas import GRAND_TOTAL, PLACE, SKIPPING_COLUMNS, START
 
 LATEST_LIMIT, LATEST_LIMIT_BOUNDS = 10_000, (1, 50_000)
 COSTLIEST_LIMIT, COSTLIEST_LIMIT_BOUNDS = 100, (1, 5_000)
@@ -30,8 +30,8 @@ def latest_records(
 ) -> DataFrame:
     """The latest records whose period passes the filters, with their registry figures."""
     check_bounds("limit", limit, LATEST_LIMIT_BOUNDS)
-    passing = contenders(records.where(filters.by_period()), START, limit)
-    latest = top_rows(passing, latest_first(), limit)
+    passing = records.where(filters.by_period(records.columns)).drop(*SKIPPING_COLUMNS)
+    latest = top_rows(contenders(passing, START, limit), latest_first(), limit)
     return with_registry_figures(finite_values(latest), registry)
 
 
@@ -43,8 +43,9 @@ def costliest_records(
 ) -> DataFrame:
     """The costliest records whose start passes the filters. Only a missing volume stays null."""
     check_bounds("limit", limit, COSTLIEST_LIMIT_BOUNDS)
-    passing = contenders(finite_values(records.where(filters.by_start())), GRAND_TOTAL, limit)
-    costliest = top_rows(passing, [F.desc_nulls_last(GRAND_TOTAL), "record_id"], limit)
+    passing = records.where(filters.by_start(records.columns)).drop(*SKIPPING_COLUMNS)
+    largest = contenders(finite_values(passing), GRAND_TOTAL, limit)
+    costliest = top_rows(largest, [F.desc_nulls_last(GRAND_TOTAL), "record_id"], limit)
     listed = with_registry_figures(costliest, registry)
     numbers = [field.name for field in listed.schema if isinstance(field.dataType, NumericType)]
     zeroed = {name: or_zero(quoted(name)) for name in numbers if name != "volume_loss_mt"}

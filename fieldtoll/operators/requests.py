@@ -14,11 +14,11 @@ from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named, sums
 from fieldtoll.functions.text import null_if_in, upper_cased
-from fieldtoll.operators.filters import QUARTER_BOUNDS, TEXT_FILTERS, YEAR_BOUNDS
+from fieldtoll.operators.filters import QUARTER_BOUNDS, YEAR_BOUNDS
 from fieldtoll.operators.listings import LATEST_LIMIT, LATEST_LIMIT_BOUNDS, latest_first
 from fieldtoll.operators.maps import across_commodities, map_sums
 from fieldtoll.operators.ranking import top_rows_per_key
-from fieldtoll.schemas import END, MAP_MEASURES, PLACE, START
+from fieldtoll.schemas import END, MAP_MEASURES, PLACE, START, TEXT_FILTERS
 
 MAP_BOUNDS = {"quarter": QUARTER_BOUNDS, "year": YEAR_BOUNDS}
 DETAIL_BOUNDS = {**MAP_BOUNDS, "row_limit": LATEST_LIMIT_BOUNDS}

@@ -20,7 +20,7 @@ from fieldtoll.operators.requests import (
     invalid_requests,
     map_answers,
 )
-from fieldtoll.schemas import BOOKKEEPING
+from fieldtoll.schemas import BOOKKEEPING, SKIPPING_COLUMNS
 from fieldtoll.sources.exports import write_json_array
 from fieldtoll.sources.tables import read_table, read_table_if_present, replace_table
 
@@ -34,9 +34,11 @@ def export_latest_records(
     output: str,
     filters: LossFilter,
     limit: int = listings.LATEST_LIMIT,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Write the latest records whose period passes the filters as a JSON array."""
-    records, figures = _listed_records(spark, table), _optional_registry(spark, registry)
+    records = _listed_records(spark, table, table_format)
+    figures = _optional_registry(spark, registry, table_format)
     return _deliver(listings.latest_records(records, figures, filters, limit), output)
 
 
@@ -47,31 +49,41 @@ def export_costliest_records(
     output: str,
     filters: LossFilter,
     limit: int = listings.COSTLIEST_LIMIT,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Write the costliest records whose start passes the filters as a JSON array."""
-    records, figures = _listed_records(spark, table), _optional_registry(spark, registry)
+    records = _listed_records(spark, table, table_format)
+    figures = _optional_registry(spark, registry, table_format)
     return _deliver(listings.costliest_records(records, figures, filters, limit), output)
 
 
 def export_province_summary(
-    spark: SparkSession, table: str, registry: str, output: str
+    spark: SparkSession, table: str, registry: str, output: str, table_format: str | None = None
 ) -> DataFrame:
     """Write the costliest province and category groups as a JSON array. Both tables must exist."""
-    summary = listings.province_summary(read_table(spark, table), read_table(spark, registry))
-    return _deliver(summary, output).drop("row_no")
+    records, figures = (read_table(spark, path, table_format) for path in (table, registry))
+    return _deliver(listings.province_summary(records, figures), output).drop("row_no")
 
 
 def store_records_with_registry(
-    spark: SparkSession, table: str, registry: str | None, output: str
+    spark: SparkSession,
+    table: str,
+    registry: str | None,
+    output: str,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Store every record with its place's registry figures and the share of farmers affected."""
-    related = with_registry_figures(read_table(spark, table), _optional_registry(spark, registry))
-    return replace_table(related, output)
+    figures = _optional_registry(spark, registry, table_format)
+    related = with_registry_figures(read_table(spark, table, table_format), figures)
+    return replace_table(related, output, table_format=table_format)
 
 
-def store_loss_cube(spark: SparkSession, table: str, output: str) -> DataFrame:
+def store_loss_cube(
+    spark: SparkSession, table: str, output: str, table_format: str | None = None
+) -> DataFrame:
     """Store the totals for every combination of province, category, commodity, year and quarter."""
-    return replace_table(loss_cube(read_table(spark, table)), output)
+    cube = loss_cube(read_table(spark, table, table_format))
+    return replace_table(cube, output, table_format=table_format)
 
 
 def answer_map_requests(spark: SparkSession, requests: str, table: str) -> DataFrame:
@@ -84,12 +96,13 @@ def answer_detail_requests(spark: SparkSession, requests: str, table: str) -> Da
     return detail_answers(_read_requests(spark, requests, DETAIL_BOUNDS), read_table(spark, table))
 
 
-def _listed_records(spark: SparkSession, table: str) -> DataFrame:
-    return read_table(spark, table).drop(*[name for name in BOOKKEEPING if name != "record_id"])
+def _listed_records(spark: SparkSession, table: str, kind: str | None) -> DataFrame:
+    unlisted = [name for name in BOOKKEEPING if name not in ("record_id", *SKIPPING_COLUMNS)]
+    return read_table(spark, table, kind).drop(*unlisted)
 
 
-def _optional_registry(spark: SparkSession, path: str | None) -> DataFrame | None:
-    registry = read_table_if_present(spark, path)
+def _optional_registry(spark: SparkSession, path: str | None, kind: str | None) -> DataFrame | None:
+    registry = read_table_if_present(spark, path, kind)
     if registry is None:
         log.warning("There is no farmer registry at %s; going on without its figures.", path)
     return registry

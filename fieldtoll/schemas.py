@@ -42,6 +42,13 @@ LOSSES = (*LOSS_PARTS, GRAND_TOTAL)
 MEASURES = (*AREAS, "farmers_affected", "volume_loss_mt", *LOSSES)
 MAP_MEASURES = (GRAND_TOTAL, "farmers_affected", *AREAS, *LOSS_PARTS)
 
+# A dashboard compares these columns upper-cased. A loss table stores them so as well, and is
+# partitioned by the year of the start, which lets a filter skip most of it.
+TEXT_FILTERS = (*PLACE, "disaster_category", "disaster_name", "commodity")
+SEARCH_KEYS = {name: f"{name}_upper" for name in TEXT_FILTERS}
+START_YEAR = "start_year"
+SKIPPING_COLUMNS = (START_YEAR, *SEARCH_KEYS.values())
+
 # Every loaded row remembers its file and its position in that file.
 ORIGIN = ("file_id", "row_no")
 # The columns that jobs add to a loss table. They are not part of the layout that files must have.
@@ -52,7 +59,7 @@ BOOKKEEPING = (
     "source_row_number",
     "replaced_records",
     "copies",
-    "start_year",
+    *SKIPPING_COLUMNS,
     "batch_id",
 )
 
@@ -74,6 +81,7 @@ QUARANTINE_COLUMNS = (*QUARANTINE_REQUIRED, "disaster_type_raw", "sanitation_rem
 
 REGISTRY_FIGURES = ("registered_rice_farmers", "total_declared_rice_area_ha")
 REGISTRY_COLUMNS = (*PLACE, *REGISTRY_FIGURES)
+REGISTRY_TYPES = dict(zip(REGISTRY_COLUMNS, ("string", "string", "bigint", "double")))
 
 # The tab and the headers of a loss workbook, spelt as in the field offices' template.
 LOSS_SHEET_NAME = "Consolidated 2010 - Present"

@@ -1,18 +1,26 @@
-"""Stored tables: folders of Parquet files, optionally partitioned.
+"""Stored tables: folders of files in a named format, optionally partitioned.
 
-A table written here also notes its schema and partition columns under `_layout`. That keeps
+A table written here notes its format, schema and partition columns under `_layout`. That keeps
 partition values typed, and lets a table gain columns without every reader merging all footers.
-Parquet written by other tools is read and appended to as it is.
+So `table_format` is needed only to create a table that is not Parquet, or to use one that other
+tools wrote. A format that keeps a log of its own, such as Delta, gets no such note: reads and all
+three ways of writing are passed through to its connector.
 
 Spark files an empty partition value as null. To keep the two apart, a table written here names the
 folder of the empty text `~`, and gives one more `~` to any text that has nothing else.
+
+Those of `SEARCH_KEYS` that a table has are computed anew by every write, so they never go stale.
+Its files are sorted by them and carry their Bloom filters.
 """
 
 from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,100 +29,133 @@ from pyspark.sql.types import StructType
 from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.distribution import clustered
 from fieldtoll.core.storage import StoragePath, is_present, replacing, require
+from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError, ReconciliationError
+from fieldtoll.functions.text import upper_cased
+from fieldtoll.schemas import SEARCH_KEYS
+from fieldtoll.sources.formats import FOLDER_FORMATS, PARQUET, check_format, format_options
 
 _LAYOUT_FOLDER = "_layout"
+_EDITION_NOTE = "_edition"
 _JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table at `path`, which must exist. A Delta table needs its connector to be installed."""
+def read_table(spark: SparkSession, path: str, table_format: str | None = None) -> DataFrame:
+    """The table at `path`, which must exist."""
     require(spark, path)
-    table = StoragePath(spark, path)
-    if not table.is_folder():
-        return spark.read.parquet(path)
-    if _is_delta(table):
-        return spark.read.format("delta").load(path)
-    layout = _read_layout(table)
-    if layout is None:
-        return spark.read.parquet(path)
-    schema = StructType.fromJson(layout["schema"])
-    rows = spark.read.schema(schema).parquet(path)
-    if not layout["partition_by"]:
-        return rows
-    return _respelt(rows.to(schema), layout["partition_by"], "substr({}, 2)")
-
-
-def read_table_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return _Table(spark, path, table_format).read()
+
+
+def read_table_if_present(
+    spark: SparkSession, path: str | None, table_format: str | None = None
+) -> DataFrame | None:
     """The table at `path`, or None if there is none."""
-    return read_table(spark, path) if path and is_present(spark, path) else None
+    return _Table(spark, path, table_format).read() if path and is_present(spark, path) else None
+
 
+def format_of(spark: SparkSession, path: str, table_format: str | None = None) -> str:
+    """The format that the table at `path` has or would get.
 
-def table_schema(spark: SparkSession, path: str) -> StructType:
+    It is an error if `table_format` is not available, or if the table is known to have another.
+    """
+    is_present(spark, path)
+    return _Table(spark, path, table_format).format
+
+
+def table_schema(spark: SparkSession, path: str, table_format: str | None = None) -> StructType:
     """The schema of the table at `path`, if possible without listing its files."""
-    layout = _read_layout(StoragePath(spark, path))
-    return StructType.fromJson(layout["schema"]) if layout else read_table(spark, path).schema
+    return _Table(spark, path, table_format).schema()
 
 
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns by which the table at `path` is partitioned."""
-    layout = _read_layout(StoragePath(spark, path))
-    if layout is not None:
-        return layout["partition_by"]
-    table = read_table(spark, path)
-    inside_files = spark.read.option("recursiveFileLookup", True).parquet(path).columns
-    return [name for name in table.columns if name not in inside_files]
+    return _Table(spark, path).partition_columns()
+
+
+def table_edition(spark: SparkSession, path: str) -> str:
+    """A text that stays while rows are only appended, and changes when any are rewritten."""
+    note = StoragePath(spark, path) / _EDITION_NOTE
+    return note.read_text() if note.parent.is_folder() and note.exists() else ""
+
+
+def with_search_keys(rows: DataFrame) -> DataFrame:
+    """Add the search key of each filtered text column that `rows` have."""
+    present = [name for name in SEARCH_KEYS if name in rows.columns]
+    return derive(rows, {SEARCH_KEYS[name]: upper_cased(name) for name in present})
 
 
 def replace_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), expected_rows: int | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    expected_rows: int | None = None,
+    table_format: str | None = None,
+    verify: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Make `rows` the table's content and schema, and return the stored table.
 
-    With `expected_rows`, the old table stays unless the new one has exactly that many.
+    The old table stays if the new one has other than `expected_rows`, or if `verify` raises an
+    error on it.
     """
-    spark = rows.sparkSession
-    with replacing(spark, path) as draft:
-        _writer(rows, partition_by, has_layout=True).parquet(str(draft))
-        _write_layout(draft, rows.schema, partition_by)
-        if expected_rows is not None:
-            written = read_table(spark, str(draft)).count()
-            if written != expected_rows:
-                raise ReconciliationError(f"Wrote {written} rows for {path}, not {expected_rows}.")
-    return read_table(spark, path)
+
+    def check(new: DataFrame) -> None:
+        if expected_rows is not None and (written := new.count()) != expected_rows:
+            raise ReconciliationError(f"Wrote {written} rows for {path}, not {expected_rows}.")
+        if verify:
+            verify(new)
+
+    spark, checked = rows.sparkSession, expected_rows is not None or verify
+    kind = format_of(spark, path, table_format)
+    if kind in FOLDER_FORMATS:
+        with replacing(spark, path) as draft:
+            _writer(_for_folders(rows, partition_by), kind, partition_by).save(str(draft))
+            _write_layout(draft, kind, rows.schema, partition_by)
+            _note_new_edition(draft)
+            if checked:
+                check(read_table(spark, str(draft)))
+    else:
+        if checked:
+            check(rows := materialize(rows))
+        whole = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
+        _writer(rows, kind, partition_by).options(**whole).save(path, mode="overwrite")
+    return _Table(spark, path, kind).read()
 
 
-def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str | None = None
+) -> None:
     """Add `rows` to the table, which gains any new columns and keeps its own partitioning.
 
     An absent table is created, partitioned by `partition_by`.
     """
     spark = rows.sparkSession
     if not is_present(spark, path):
-        replace_table(rows, path, partition_by)
+        replace_table(rows, path, partition_by, table_format=table_format)
         return
-    partition_by = partition_columns(spark, path)
-    writer = _writer_into(rows, path, partition_by).mode("append")
+    writer = _Table(spark, path, table_format).writer(rows)
     # Jobs with the same number share a staging folder, and would commit what a killed one left.
-    writer.option(_JOB_ATTEMPT, secrets.randbits(31)).parquet(path)
+    writer.option(_JOB_ATTEMPT, secrets.randbits(31)).save(path, mode="append")
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, table_format: str | None = None
+) -> None:
     """Replace the stored rows for each value of `column` that occurs in `rows`; the rest stay.
 
     Only those partitions are written. A table that is laid out otherwise is rewritten once,
     partitioned by `column`.
     """
     spark = rows.sparkSession
-    stored = read_table_if_present(spark, path)
-    if stored is None:
-        replace_table(rows, path, [column])
-    elif partition_columns(spark, path) == [column]:
-        _overwrite_partitions(_writer_into(rows, path, [column]), path)
-    else:
-        incoming = rows.select(rows[column].alias("incoming")).distinct()
+    if is_present(spark, path):
+        table = _Table(spark, path, table_format)
+        if table.partition_columns() == [column]:
+            with table.rewriting():
+                _overwrite_partitions(table.writer(rows), path)
+            return
+        stored, incoming = table.read(), rows.select(rows[column].alias("incoming")).distinct()
         others = stored.join(incoming, stored[column].eqNullSafe(incoming["incoming"]), "left_anti")
-        replace_table(others.unionByName(rows, allowMissingColumns=True), path, [column])
+        rows = others.unionByName(rows, allowMissingColumns=True)
+    replace_table(rows, path, [column], table_format=table_format)
 
 
 def restore_partitions(spark: SparkSession, path: str) -> None:
@@ -140,28 +181,98 @@ def put_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
     numbered = rows.withColumn(column, F.lit(value).cast("bigint"))
     if not is_present(spark, path):
         with replacing(spark, path) as draft:
-            _write_layout(draft, numbered.schema, [column])
-    elif partition_columns(spark, path) != [column]:
+            _write_layout(draft, PARQUET, numbered.schema, [column])
+    table = _Table(spark, path)
+    if table.partition_columns() != [column]:
         raise LayoutError(f"{path} is not partitioned by {column}.")
-    _overwrite_partitions(_fit_into(numbered, path, [column]).write.partitionBy(column), path)
+    writer = table.fitted(numbered).write.format(table.format).partitionBy(column)
+    with table.rewriting() if (table.folder / f"{column}={value}").exists() else nullcontext():
+        _overwrite_partitions(writer.options(**format_options(table.format)), path)
+
+
+class _Table:
+    """What is known about the table at a path without listing its files."""
+
+    def __init__(self, spark: SparkSession, path: str, named: str | None = None) -> None:
+        self._spark, self._path, self.folder = spark, path, StoragePath(spark, path)
+        self._layout = own = None
+        if self.folder.is_folder():
+            if (self.folder / "_delta_log").exists():
+                own = "delta"
+            elif layout := _read_layout(self.folder):
+                self._layout, own = layout, layout.get("format", PARQUET)
+        self.format = (named or own or PARQUET).lower()
+        check_format(spark, self.format)
+        if own and own != self.format:
+            raise LayoutError(f"{path} is stored as {own}, not as {named}. Migrate it first.")
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.format(self.format)
+        if self._layout is None:
+            return reader.load(self._path)
+        schema, partition_by = self.schema(), self.partition_columns()
+        rows = reader.schema(schema).load(self._path)
+        return _respelt(rows.to(schema), partition_by, "substr({}, 2)") if partition_by else rows
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._layout["schema"]) if self._layout else self.read().schema
+
+    def partition_columns(self) -> list[str]:
+        if self._layout:
+            return self._layout["partition_by"]
+        names, folder = [], self.folder
+        while (folder := folder.first_child("[^_.]*=*")) and folder.is_folder():
+            names.append(unquote(folder.name.partition("=")[0]))
+        return names
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that adds `rows` to the table in its own format and partitions."""
+        partition_by, fitted = self.partition_columns(), self.fitted(rows)
+        spelt = _for_folders(fitted, partition_by) if self._layout else fitted
+        return _writer(spelt, self.format, partition_by).option("mergeSchema", True)
+
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """Give `rows` the table's columns and types, and the table any columns that are new.
+
+        It gains no search key that way, since its other rows would lack it.
+        """
+        if not self.folder.is_folder():
+            raise LayoutError(f"{self._path} is a single file; copy it with replace_table.")
+        stored = self.schema()
+        known = {*stored.names, *SEARCH_KEYS.values()}
+        schema = StructType([*stored, *[field for field in rows.schema if field.name not in known]])
+        if len(schema) > len(stored) and self.format in FOLDER_FORMATS:
+            self._layout = _write_layout(self.folder, self.format, schema, self.partition_columns())
+        return rows.to(schema.toNullable())
+
+    @contextmanager
+    def rewriting(self) -> Iterator[None]:
+        """Tell streams that rows are rewritten, also those that start while the block runs."""
+        if self.format in FOLDER_FORMATS:
+            _note_new_edition(self.folder)
+        yield
+        if self.format in FOLDER_FORMATS:
+            _note_new_edition(self.folder)
 
 
 def _overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic").save(path, mode="overwrite")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], has_layout: bool) -> DataFrameWriter:
-    if not partition_by:
-        return rows.write
-    if has_layout:
-        rows = _respelt(rows, partition_by, "concat('~', {})")
-    return clustered(rows, partition_by).write.partitionBy(*partition_by)
+def _writer(rows: DataFrame, kind: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    columns = set(rows.columns)
+    keys = {key: upper_cased(name) for name, key in SEARCH_KEYS.items() if {name, key} <= columns}
+    rows = derive(rows, keys)
+    if partition_by:
+        rows = clustered(rows, partition_by, list(keys)[:1])
+    if keys:
+        rows = rows.sortWithinPartitions(*partition_by, *keys)
+    writer = rows.write.format(kind).options(**format_options(kind, list(keys)))
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def _writer_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    fitted = _fit_into(rows, path, partition_by)
-    has_layout = (StoragePath(rows.sparkSession, path) / _LAYOUT_FOLDER).exists()
-    return _writer(fitted, partition_by, has_layout)
+def _for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return _respelt(rows, partition_by, "concat('~', {})")
 
 
 def _respelt(rows: DataFrame, partition_by: Sequence[str], spelling: str) -> DataFrame:
@@ -171,21 +282,8 @@ def _respelt(rows: DataFrame, partition_by: Sequence[str], spelling: str) -> Dat
     return derive(rows, {name: choice.format(text) for name, text in texts.items()})
 
 
-def _fit_into(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Give `rows` the table's columns and types, and the table any columns that are new."""
-    table = StoragePath(rows.sparkSession, path)
-    if not table.is_folder() or _is_delta(table):
-        raise LayoutError(f"{path} is not a plain Parquet folder; copy it with replace_table.")
-    stored = table_schema(rows.sparkSession, path)
-    added = [field for field in rows.schema if field.name not in stored.names]
-    schema = StructType([*stored, *added])
-    if added:
-        _write_layout(table, schema, partition_by)
-    return rows.to(schema.toNullable())
-
-
-def _is_delta(table: StoragePath) -> bool:
-    return (table / "_delta_log").exists()
+def _note_new_edition(table: StoragePath) -> None:
+    (table / _EDITION_NOTE).write_text(uuid.uuid4().hex)
 
 
 def _read_layout(table: StoragePath) -> dict | None:
@@ -193,7 +291,11 @@ def _read_layout(table: StoragePath) -> dict | None:
     return json.loads(versions[-1].read_text()) if versions else None
 
 
-def _write_layout(table: StoragePath, schema: StructType, partition_by: Sequence[str]) -> None:
+def _write_layout(
+    table: StoragePath, kind: str, schema: StructType, partition_by: Sequence[str]
+) -> dict:
     """A table only ever gains columns, so their number names the version."""
-    layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+    columns = schema.toNullable().jsonValue()
+    layout = {"format": kind, "schema": columns, "partition_by": list(partition_by)}
     (table / _LAYOUT_FOLDER / f"{len(schema):05d}.json").publish_text(json.dumps(layout))
+    return layout

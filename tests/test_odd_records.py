@@ -9,9 +9,8 @@ import pytest
 from fieldtoll.analytics import audits, consistency, events, totals, trends
 from fieldtoll.models.damage_curves import damage_curves
 from fieldtoll.operators import maps, requests
-from fieldtoll.operators.filters import TEXT_FILTERS
 from fieldtoll.operators.listings import province_summary
-from fieldtoll.schemas import END, GRAND_TOTAL, START, TOTAL_AREA
+from fieldtoll.schemas import END, GRAND_TOTAL, START, TEXT_FILTERS, TOTAL_AREA
 from fieldtoll.sources.geojson import read_boundaries
 from tests.support import build
 from tests.support.compare import assert_same_table, stated

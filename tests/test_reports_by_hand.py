@@ -9,8 +9,14 @@ import pytest
 from fieldtoll.analytics import audits, editions, events, totals, trends
 from fieldtoll.models.damage_curves import damage_curves
 from fieldtoll.operators import maps, requests
-from fieldtoll.operators.filters import TEXT_FILTERS
-from fieldtoll.schemas import END, GRAND_TOTAL, REGISTRY_SHEET_HEADERS, START, TOTAL_AREA
+from fieldtoll.schemas import (
+    END,
+    GRAND_TOTAL,
+    REGISTRY_SHEET_HEADERS,
+    START,
+    TEXT_FILTERS,
+    TOTAL_AREA,
+)
 from fieldtoll.sources.geojson import read_boundaries
 from tests.support import build
 
