@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fieldtoll.core.columns import fill_empty_fields, typed_from_text, where_filled
+from fieldtoll.core.columns import derive, fill_empty_fields, typed_from_text, where_filled
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import labels, named
 from fieldtoll.operators.places import attach_codes, normalize_places
@@ -30,8 +30,12 @@ _DEFAULTS = {
 
 
 def check_error_files(files: DataFrame) -> DataFrame:
-    """Split the CSV files of an error inbox and add the verdict on each."""
-    return check_files(split_csv(files, STRICT_SUFFIXES), QUARANTINE_REQUIRED)
+    """Split the CSV files of an error inbox and add the verdict on each.
+
+    The sanitizer writes a header even without rejects, so a file that has none lacks its columns.
+    """
+    headless = {"header": "nvl(header, array())", "well_formed": "header IS NULL OR well_formed"}
+    return check_files(derive(split_csv(files, STRICT_SUFFIXES), headless), QUARANTINE_REQUIRED)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def check_files(
     fits = " OR ".join(map(header_is, layouts)) or "true"
     status = f"""CASE
         WHEN NOT {name_ends_in(suffixes)} THEN '{IGNORED}'
+        WHEN read_error IS NOT NULL THEN 'unreadable'
         WHEN header IS NULL THEN 'empty'
         WHEN NOT well_formed THEN 'malformed'
         WHEN size({missing}) > 0 THEN 'missing_columns'

@@ -3,6 +3,7 @@
 Every file is checked before the table is touched, and the table's ledger makes sure that no file
 loads twice, even after a run that stopped halfway. Dates are read as `yyyy-MM-dd`. For files that a
 spreadsheet has saved with other dates, `date_format` adds a Spark pattern such as `M/d/yyyy`.
+With `processed`, the consumed files are afterwards moved to that folder.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ from fieldtoll.operators.record_files import (
     with_lenient_defaults,
 )
 from fieldtoll.operators.upkeep import latest_versions, merge_versions, with_replaced_counts
-from fieldtoll.schemas import BOOKKEEPING, RECORD_COLUMNS, START
+from fieldtoll.schemas import BOOKKEEPING, RECORD_COLUMNS, START, START_YEAR
+from fieldtoll.sources.archive import draining
 from fieldtoll.sources.csv_files import split_csv
-from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.tables import (
     append_table,
+    format_of,
     partition_columns,
     read_table,
     read_table_if_present,
@@ -43,12 +45,12 @@ from fieldtoll.sources.tables import (
     replace_table,
     restore_partitions,
     table_schema,
+    with_search_keys,
 )
 
 log = logging.getLogger(__name__)
 
 MODES = ("append", "overwrite")
-MERGE_PARTITION = "start_year"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,8 @@ def import_records(
     table: str,
     mode: str = "append",
     date_format: str | None = None,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> LoadReport:
     """Import the new `*.csv` files whose columns are exactly the table's, in any order.
 
@@ -75,23 +79,28 @@ def import_records(
     schema: the first usable file sets the columns, and without one the table stays as it is. A
     file that an earlier overwrite passed over never sets them, so repeating a run does no harm.
     """
-    return import_files(read_inbox(spark, inbox), table, mode, date_format)
+    with draining(spark, inbox, table, processed) as files:
+        return import_files(files, table, mode, date_format, table_format)
 
 
 def import_files(
-    files: DataFrame, table: str, mode: str = "append", date_format: str | None = None
+    files: DataFrame,
+    table: str,
+    mode: str = "append",
+    date_format: str | None = None,
+    table_format: str | None = None,
 ) -> LoadReport:
     """`import_records` for files that are already a DataFrame, such as a batch of a stream."""
     spark = files.sparkSession
-    ledger = Ledger(spark, table)
+    kind = format_of(spark, table, table_format)
+    ledger, layouts = Ledger(spark, table, kind), _layouts(spark, table, kind)
     split = split_csv(ledger.unconsumed(files), STRICT_SUFFIXES)
-    layouts = _layouts(spark, table)
     if _overwrites(mode):
         first = first_header(ledger.new_to(mode, check_files(split, STRICT_REQUIRED)))
         layouts = [first or layouts[0]]
     checked, columns = check_files(split, STRICT_REQUIRED, *layouts), column_names(layouts[0])
     records = typed_records(checked, columns, date_format).drop("absent")
-    return _store(ledger, checked, records, table, mode)
+    return _store(ledger, checked, records, table, mode, kind)
 
 
 def import_records_lenient(
@@ -100,22 +109,31 @@ def import_records_lenient(
     table: str,
     mode: str = "append",
     date_format: str | None = None,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> LoadReport:
     """Import every new CSV file that has both date columns, whatever else it has or lacks.
 
     Empty fields get defaults, and unknown columns join the table as text.
     """
-    ledger = Ledger(spark, table)
-    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)), LENIENT_SUFFIXES)
-    checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
-    existing = () if _overwrites(mode) else _data_columns(spark, table)
-    columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], existing)
-    records = with_lenient_defaults(typed_records(checked, columns, date_format)).drop("absent")
-    return _store(ledger, checked, records, table, mode)
+    kind = format_of(spark, table, table_format)
+    ledger = Ledger(spark, table, kind)
+    with draining(spark, inbox, table, processed) as files:
+        split = split_csv(ledger.unconsumed(files), LENIENT_SUFFIXES)
+        checked = check_files(split, LENIENT_REQUIRED, suffixes=LENIENT_SUFFIXES)
+        existing = () if _overwrites(mode) else _data_columns(spark, table, kind)
+        columns = column_names([*RECORD_COLUMNS, *all_headers(checked)], existing)
+        records = with_lenient_defaults(typed_records(checked, columns, date_format)).drop("absent")
+        return _store(ledger, checked, records, table, mode, kind)
 
 
 def merge_records(
-    spark: SparkSession, inbox: str, table: str, date_format: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    date_format: str | None = None,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> MergeReport:
     """Import like `import_records`, but let a report that is sent again replace the stored one.
 
@@ -123,19 +141,20 @@ def merge_records(
     `start_year`. A table without partitions gets them with its first merge, and one that has been
     given other partitions is rewritten whole.
     """
+    kind = format_of(spark, table, table_format)
     restore_partitions(spark, table)
-    ledger, stored = Ledger(spark, table), read_table(spark, table)
-    layouts = _layouts(spark, table)
-    split = split_csv(ledger.unconsumed(read_inbox(spark, inbox)), STRICT_SUFFIXES)
-    checked, columns = check_files(split, STRICT_REQUIRED, *layouts), column_names(layouts[0])
-    carried = ["file_id", "arrived_at"]
-    incoming = typed_records(checked, columns, date_format, carried).drop("absent")
-    updated = inserted = 0
-    with ledger.run(verdicts(checked), "merge") as report:
-        if report.rows_loaded:
-            versions = materialize(_additions(latest_versions(incoming), stored, ledger, report))
-            updated, inserted = _merge(stored, versions, table)
-    kept = read_table(spark, table).count() - updated - inserted
+    ledger, stored = Ledger(spark, table, kind), read_table(spark, table, kind)
+    layouts, updated, inserted = _layouts(spark, table, kind), 0, 0
+    with draining(spark, inbox, table, processed) as files:
+        split = split_csv(ledger.unconsumed(files), STRICT_SUFFIXES)
+        checked, columns = check_files(split, STRICT_REQUIRED, *layouts), column_names(layouts[0])
+        carried = ["file_id", "arrived_at"]
+        incoming = typed_records(checked, columns, date_format, carried).drop("absent")
+        with ledger.run(verdicts(checked), "merge") as report:
+            if report.rows_loaded:
+                versions = _additions(latest_versions(incoming), stored, ledger, report)
+                updated, inserted = _merge(stored, materialize(versions), table, kind)
+    kept = read_table(spark, table, kind).count() - updated - inserted
     log.info("%s: %d records kept, %d updated, %d inserted.", table, kept, updated, inserted)
     return MergeReport(report, kept, updated, inserted)
 
@@ -150,22 +169,28 @@ def stamp_records(records: DataFrame, after: int = 0) -> DataFrame:
 
 
 def replace_loss_table(
-    records: DataFrame, table: str, expected_rows: int | None = None
+    records: DataFrame,
+    table: str,
+    expected_rows: int | None = None,
+    table_format: str | None = None,
 ) -> DataFrame:
-    """Store records by the year of their start, so that a merge rewrites only some years."""
-    dated = records.withColumn(MERGE_PARTITION, F.year(START))
-    return replace_table(dated, table, [MERGE_PARTITION], expected_rows)
+    """Store records by the year of their start, and with their search keys.
+
+    A merge then rewrites only some years, and a filter reads only some files.
+    """
+    keyed = with_search_keys(records.withColumn(START_YEAR, F.year(START)))
+    return replace_table(keyed, table, [START_YEAR], expected_rows, table_format)
 
 
 def _store(
-    ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str
+    ledger: Ledger, checked: DataFrame, records: DataFrame, table: str, mode: str, kind: str
 ) -> LoadReport:
-    stored = read_table_if_present(records.sparkSession, table)
+    stored = read_table_if_present(records.sparkSession, table, kind)
     with ledger.run(verdicts(checked), mode) as report:
         if stored is None or (_overwrites(mode) and report.loaded):
-            replace_loss_table(stamp_records(records), table)
+            replace_loss_table(stamp_records(records), table, table_format=kind)
         elif report.loaded:
-            append_table(_additions(records, stored, ledger, report), table)
+            append_table(_additions(records, stored, ledger, report), table, table_format=kind)
     return report
 
 
@@ -174,38 +199,36 @@ def _additions(
 ) -> DataFrame:
     """The records that the stored table does not hold yet, ready to join it."""
     new = stamp_records(ledger.not_yet_stored(records, report), ledger.highest_record_id(stored))
-    if MERGE_PARTITION in stored.columns:
-        return new.withColumn(MERGE_PARTITION, F.year(START))
-    return new
+    return new.withColumn(START_YEAR, F.year(START)) if START_YEAR in stored.columns else new
 
 
-def _merge(stored: DataFrame, versions: DataFrame, table: str) -> tuple[int, int]:
+def _merge(stored: DataFrame, versions: DataFrame, table: str, kind: str) -> tuple[int, int]:
     """Write the merged table; return how many versions updated a report and how many are new."""
     partition_by = partition_columns(stored.sparkSession, table)
-    by_year = partition_by == [MERGE_PARTITION]
+    by_year = partition_by == [START_YEAR]
     if by_year:
-        years = lookup_side(versions.select(F.col(MERGE_PARTITION).alias("touched")).distinct())
-        stored = stored.join(years, F.col(MERGE_PARTITION).eqNullSafe(years.touched), "left_semi")
+        years = lookup_side(versions.select(F.col(START_YEAR).alias("touched")).distinct())
+        stored = stored.join(years, F.col(START_YEAR).eqNullSafe(years.touched), "left_semi")
     versions = materialize(with_replaced_counts(versions, stored))
     merged = merge_versions(stored, versions)
     if by_year:
-        replace_partitions(merged, table, MERGE_PARTITION)
+        replace_partitions(merged, table, START_YEAR, kind)
     elif partition_by:
-        replace_table(merged, table, partition_by)
+        replace_table(merged, table, partition_by, table_format=kind)
     else:
-        replace_loss_table(merged, table)
+        replace_loss_table(merged, table, table_format=kind)
     replaces = F.col("replaced_records") > 0
     return tuple(versions.agg(F.count_if(replaces), F.count_if(~replaces)).first())
 
 
-def _data_columns(spark: SparkSession, table: str) -> list[str]:
-    names = table_schema(spark, table).names if is_present(spark, table) else RECORD_COLUMNS
+def _data_columns(spark: SparkSession, table: str, kind: str) -> list[str]:
+    names = table_schema(spark, table, kind).names if is_present(spark, table) else RECORD_COLUMNS
     return [name for name in names if name not in BOOKKEEPING]
 
 
-def _layouts(spark: SparkSession, table: str) -> list[list[str]]:
+def _layouts(spark: SparkSession, table: str, kind: str) -> list[list[str]]:
     """The headers that fit the table, its own columns first."""
-    own = _data_columns(spark, table)
+    own = _data_columns(spark, table, kind)
     return [own, list(RECORD_COLUMNS)] if set(RECORD_COLUMNS) < set(own) else [own]
 
 

@@ -18,11 +18,11 @@ from fieldtoll.operators.quarantine import (
 )
 from fieldtoll.operators.record_files import verdicts
 from fieldtoll.schemas import ORIGIN, RECORD_COLUMNS, RECORD_TYPES
+from fieldtoll.sources.archive import draining
 from fieldtoll.sources.exports import write_csv
-from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
-from fieldtoll.sources.tables import partition_columns, read_table, replace_table
+from fieldtoll.sources.tables import format_of, partition_columns, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -43,19 +43,35 @@ class Release:
     inbox: str | None
 
 
-def load_quarantine(spark: SparkSession, inbox: str, table: str) -> QuarantineReport:
+def load_quarantine(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    processed: str | None = None,
+    table_format: str | None = None,
+) -> QuarantineReport:
     """Replace the quarantine by the rows of all new error files; without any it stays as it is.
 
-    The count of each rejection message is stored next to it, as `<table>_reasons`.
+    The count of each rejection message is stored next to it, as `<table>_reasons`. With
+    `processed`, the accepted files are afterwards moved to that folder.
     """
-    ledger = Ledger(spark, table)
-    checked = check_error_files(ledger.unconsumed(read_inbox(spark, inbox)))
+    with draining(spark, inbox, table, processed) as files:
+        return load_quarantine_files(files, table, table_format)
+
+
+def load_quarantine_files(
+    files: DataFrame, table: str, table_format: str | None = None
+) -> QuarantineReport:
+    """`load_quarantine` for files that are already a DataFrame."""
+    spark = files.sparkSession
+    ledger, kind = Ledger(spark, table), format_of(spark, table, table_format)
+    checked = check_error_files(ledger.unconsumed(files))
     with ledger.run(verdicts(checked), "overwrite") as report:
         if report.loaded or not is_present(spark, table):
-            replace_table(quarantine_rows(checked), table)
-    reasons = f"{table.rstrip('/')}_reasons"
+            replace_table(quarantine_rows(checked), table, table_format=kind)
+    reasons, counts = f"{table.rstrip('/')}_reasons", reason_counts(read_table(spark, table, kind))
     log.info("The count of each rejection message is in %s.", reasons)
-    return QuarantineReport(report, replace_table(reason_counts(read_table(spark, table)), reasons))
+    return QuarantineReport(report, replace_table(counts, reasons, table_format=kind))
 
 
 def release_quarantined_rows(

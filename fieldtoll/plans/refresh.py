@@ -24,7 +24,7 @@ from fieldtoll.schemas import LOSS_SHEET_HEADER_ROW, ORIGIN, RECORD_COLUMNS
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import warn_about_failures
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
-from fieldtoll.sources.tables import read_table, replace_table
+from fieldtoll.sources.tables import format_of, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,7 @@ class Store:
     """Where a refresh puts its tables and exports, all inside the folder `root`."""
 
     root: str
+    table_format: str | None = None
 
     @property
     def lookup(self) -> str:
@@ -70,6 +71,7 @@ def full_refresh(
     sheet_name: str | None = None,
     header_row: int = LOSS_SHEET_HEADER_ROW,
     headers: Mapping[str, str] | None = None,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Rebuild everything in the `Store` at `output` from the raw inputs; return the summary.
 
@@ -78,7 +80,8 @@ def full_refresh(
     Each stage replaces its outputs whole and then notes which state of its inputs it saw. A later
     run skips the stages whose inputs are unchanged, and so resumes where a stopped run left off.
     """
-    store = Store(output)
+    kind = format_of(spark, Store(output).losses, table_format)
+    store = Store(output, kind)
     layout = WorkbookLayout(sheet_name, header_row, headers) if sheet_name else None
 
     def stage(name: str, inputs: list[str | None], outputs: list[str], work: Callable) -> None:
@@ -114,9 +117,9 @@ def full_refresh(
         "base_map",
         [store.losses, boundaries],
         [store.base_map],
-        lambda: export_base_map(spark, store.losses, boundaries, store.base_map),
+        lambda: export_base_map(spark, store.losses, boundaries, store.base_map, table_format=kind),
     )
-    return export_province_summary(spark, store.losses, store.registry, store.summary)
+    return export_province_summary(spark, store.losses, store.registry, store.summary, kind)
 
 
 def _raw_rows(spark: SparkSession, path: str, layout: WorkbookLayout | None) -> DataFrame:
@@ -130,8 +133,9 @@ def _store_records(rows: DataFrame, aliases: str | None, store: Store) -> None:
     codes, names = read_code_lookup(spark, store.lookup), read_aliases(spark, aliases)
     sanitized = sanitized_once(rows, codes, names, ORIGIN)
     clean = sanitized.where(IS_CLEAN).select(*ORIGIN, *RECORD_COLUMNS)
-    losses = replace_loss_table(stamp_records(clean), store.losses)
-    rejects = replace_table(as_quarantined(sanitized.where(IS_REJECTED)), store.quarantine)
+    losses = replace_loss_table(stamp_records(clean), store.losses, table_format=store.table_format)
+    quarantined = as_quarantined(sanitized.where(IS_REJECTED))
+    rejects = replace_table(quarantined, store.quarantine, table_format=store.table_format)
     read, written = rows.count(), losses.select(*ORIGIN).union(rejects.select(*ORIGIN)).count()
     if read != written:
         raise ReconciliationError(f"Read {read} rows, but stored {written} clean and rejected.")
@@ -139,5 +143,6 @@ def _store_records(rows: DataFrame, aliases: str | None, store: Store) -> None:
 
 def _store_registry(spark: SparkSession, inbox: str, store: Store) -> None:
     with cached(check_registry_files(read_inbox(spark, inbox))) as checked:
-        replace_table(registry_rows(editions(checked)), store.registry, [PARTITION])
+        rows = registry_rows(editions(checked))
+        replace_table(rows, store.registry, [PARTITION], table_format=store.table_format)
         warn_about_failures(checked)

@@ -17,11 +17,12 @@ from fieldtoll.operators.registry import (
     editions,
     registry_rows,
 )
-from fieldtoll.sources.inbox import read_inbox
+from fieldtoll.sources.archive import draining
 from fieldtoll.sources.ledger import Ledger, LoadReport
 from fieldtoll.sources.lookups import read_aliases
 from fieldtoll.sources.tables import (
     append_table,
+    format_of,
     read_table_if_present,
     replace_partitions,
     replace_table,
@@ -39,15 +40,19 @@ def load_registry(
     mode: str = "append",
     aliases: str | None = None,
     layout: RegistryLayout = USUAL_LAYOUT,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> LoadReport:
     """Store the municipality rows of the new workbooks.
 
     `append` adds them all. `overwrite` makes them the whole table. `dynamic_overwrite` lets each
     province's newest file replace that province alone. A run that finds no rows removes none.
-    Municipalities keep their spelling unless a list of `aliases` is given.
+    Municipalities keep their spelling unless a list of `aliases` is given. With `processed`, the
+    consumed files are afterwards moved to that folder.
     """
     names = read_aliases(spark, aliases) if aliases else None
-    return load_registry_files(read_inbox(spark, inbox), table, mode, names, layout)
+    with draining(spark, inbox, table, processed) as files:
+        return load_registry_files(files, table, mode, names, layout, table_format)
 
 
 def load_registry_files(
@@ -56,24 +61,26 @@ def load_registry_files(
     mode: str,
     aliases: DataFrame | None = None,
     layout: RegistryLayout = USUAL_LAYOUT,
+    table_format: str | None = None,
 ) -> LoadReport:
     """`load_registry` for files that are already a DataFrame, such as a batch of a stream."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}.")
     spark = files.sparkSession
-    ledger = Ledger(spark, table)
+    kind = format_of(spark, table, table_format)
+    ledger = Ledger(spark, table, kind)
     checked = check_registry_files(ledger.unconsumed(files), layout)
     with cached(checked), ledger.run(checked, mode) as report:
         if report.loaded or not is_present(spark, table):
             incoming = editions(checked)
             if mode == "append":
                 rows = ledger.not_yet_stored(_rows(incoming, aliases), report)
-                append_table(rows, table, [PARTITION])
+                append_table(rows, table, [PARTITION], kind)
             elif mode == "overwrite":
-                replace_table(_rows(incoming, aliases), table, [PARTITION])
+                replace_table(_rows(incoming, aliases), table, [PARTITION], table_format=kind)
             else:
-                newest = _newest(incoming, read_table_if_present(spark, table))
-                replace_partitions(_rows(newest, aliases), table, PARTITION)
+                newest = _newest(incoming, read_table_if_present(spark, table, kind))
+                replace_partitions(_rows(newest, aliases), table, PARTITION, kind)
     return report
 
 

@@ -120,7 +120,7 @@ def read_loss_workbooks(
 
 
 def _workbook_files(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_inbox(spark, inbox).select("file_id", "file_name", "content")
+    return read_inbox(spark, inbox).drop("arrived_at")
 
 
 def sanitized_once(

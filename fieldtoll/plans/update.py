@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,12 @@ from fieldtoll.core.columns import with_absent_as_null
 from fieldtoll.core.storage import StoragePath, is_present, require
 from fieldtoll.functions.measures import LOSS, labels, named
 from fieldtoll.operators.maps import with_is_mapped
-from fieldtoll.operators.ranking import last_per_key
 from fieldtoll.plans.importing import import_records
 from fieldtoll.plans.maps import export_base_map
 from fieldtoll.plans.quarantine import load_quarantine
 from fieldtoll.plans.registry import load_registry
-from fieldtoll.sources.ledger import CONSUMED, IGNORED, LOADED, Ledger
-from fieldtoll.sources.tables import read_table, replace_table
+from fieldtoll.sources.ledger import Ledger
+from fieldtoll.sources.tables import format_of, read_table, replace_table
 
 _FIGURES = (
     "records_before",
@@ -51,6 +50,7 @@ def update_from_inboxes(
     boundaries: str,
     base_map: str,
     reports: str,
+    table_format: str | None = None,
 ) -> UpdateReport:
     """Load the new files into the existing registry and loss table and the quarantine; map anew.
 
@@ -61,26 +61,30 @@ def update_from_inboxes(
     """
     for path in (registry_inbox, error_inbox, record_inbox, boundaries):
         require(spark, path, may_be_empty=True)
-    run = _open_run(spark, reports)
+    tables = {"registry": registry, "errors": quarantine, "records": table}
+    for path in tables.values():
+        format_of(spark, path, table_format)
+    run, stored = _open_run(spark, reports), partial(read_table, spark, table_format=table_format)
     if not is_present(spark, f"{run}/farmers_before"):
-        last_id = Ledger(spark, table).highest_record_id(read_table(spark, table))
+        last_id = Ledger(spark, table).highest_record_id(stored(table))
         (run / "last_record_id").write_text(str(last_id))
-        replace_table(_farmers(spark, registry, "farmers_before"), f"{run}/farmers_before")
+        replace_table(_farmers(stored(registry), "farmers_before"), f"{run}/farmers_before")
 
-    load_registry(spark, registry_inbox, registry, "dynamic_overwrite")
-    load_quarantine(spark, error_inbox, quarantine)
-    import_records(spark, record_inbox, table)
-    features = export_base_map(spark, table, boundaries, base_map)
+    load_registry(spark, registry_inbox, registry, "dynamic_overwrite", table_format=table_format)
+    load_quarantine(spark, error_inbox, quarantine, table_format=table_format)
+    import_records(spark, record_inbox, table, table_format=table_format)
+    features = export_base_map(spark, table, boundaries, base_map, table_format=table_format)
 
-    tables = {"registry": registry, "errors": quarantine, "records": table}
-    verdicts = [_latest_verdicts(spark, inbox, path) for inbox, path in tables.items()]
+    verdicts = [
+        Ledger(spark, path).outcomes().select(F.lit(inbox).alias("inbox"), "*")
+        for inbox, path in tables.items()
+    ]
     files = replace_table(reduce(DataFrame.union, verdicts), f"{run}/files")
-    rejected = read_table(spark, quarantine).groupBy(*labels("province"))
     accounts = _by_province(
-        _losses(read_table(spark, table), features, int((run / "last_record_id").read_text())),
-        rejected.agg(*named(quarantined_rows="count(*)")),
+        _losses(stored(table), features, int((run / "last_record_id").read_text())),
+        stored(quarantine).groupBy(*labels("province")).agg(*named(quarantined_rows="count(*)")),
         read_table(spark, f"{run}/farmers_before"),
-        _farmers(spark, registry, "farmers_after"),
+        _farmers(stored(registry), "farmers_after"),
     )
     return UpdateReport(replace_table(accounts, f"{run}/provinces"), files)
 
@@ -94,9 +98,8 @@ def _open_run(spark: SparkSession, reports: str) -> StoragePath:
     return folder / f"run-{int(runs[-1].name.removeprefix('run-')) + 1 if runs else 1:06d}"
 
 
-def _farmers(spark: SparkSession, registry: str, name: str) -> DataFrame:
-    provinces = read_table(spark, registry).groupBy(*labels("province"))
-    return provinces.agg(F.sum("registered_rice_farmers").alias(name))
+def _farmers(registry: DataFrame, name: str) -> DataFrame:
+    return registry.groupBy(*labels("province")).agg(F.sum("registered_rice_farmers").alias(name))
 
 
 def _losses(records: DataFrame, features: DataFrame, last_old_id: int) -> DataFrame:
@@ -116,17 +119,3 @@ def _by_province(*parts: DataFrame) -> DataFrame:
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     totals = {name: f"coalesce(sum({name}), 0)" for name in _FIGURES}
     return together.groupBy("province").agg(*named(**totals))
-
-
-def _latest_verdicts(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    status = F.col("status")
-    outcome = F.when(status.isin(LOADED, IGNORED), status).when(status.isin(*CONSUMED), "empty")
-    return last_per_key(Ledger(spark, table).history(), ["file_id"], ["checked_at"]).select(
-        F.lit(inbox).alias("inbox"),
-        "file_id",
-        "file_name",
-        outcome.otherwise("failed").alias("outcome"),
-        F.when(status != LOADED, F.concat_ws(": ", status, "missing_columns")).alias("reason"),
-        "rows_loaded",
-        "checked_at",
-    )

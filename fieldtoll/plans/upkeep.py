@@ -29,9 +29,11 @@ def export_records_json(spark: SparkSession, table: str, output: str) -> None:
     write_json_lines(_exported(spark, table), output)
 
 
-def adopt_table(spark: SparkSession, table: str, output: str) -> DataFrame:
+def adopt_table(
+    spark: SparkSession, table: str, output: str, table_format: str | None = None
+) -> DataFrame:
     """Store a loss table that other tools wrote with the record types, and number its records."""
-    foreign = read_table(spark, table).drop("record_id", "loaded_at")
+    foreign = read_table(spark, table, table_format).drop("record_id", "loaded_at")
     require_columns(foreign, STRICT_REQUIRED)
 
     def converted(name: str, kind: str) -> str:
@@ -41,7 +43,7 @@ def adopt_table(spark: SparkSession, table: str, output: str) -> DataFrame:
 
     casts = {name: converted(name, kind) for name, kind in RECORD_TYPES.items()}
     records = stamp_records(derive(with_absent_as_null(foreign, **RECORD_TYPES), casts))
-    return replace_table(records, output, expected_rows=foreign.count())
+    return replace_table(records, output, expected_rows=foreign.count(), table_format=table_format)
 
 
 def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
@@ -51,10 +53,12 @@ def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
     return replace_table(normalized, output, ["year"], expected_rows=records.count())
 
 
-def store_for_merging(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Store the records by the year of their start, so that a merge rewrites only some years."""
-    records = read_table(spark, table)
-    return replace_loss_table(records, output, expected_rows=records.count())
+def store_for_merging(
+    spark: SparkSession, table: str, output: str, table_format: str | None = None
+) -> DataFrame:
+    """Store the records as an import does, so that merges and filters touch only some files."""
+    records = read_table(spark, table, table_format)
+    return replace_loss_table(records, output, records.count(), table_format)
 
 
 def remove_repeated_records(spark: SparkSession, table: str, output: str) -> DataFrame:

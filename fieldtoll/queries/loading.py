@@ -75,7 +75,7 @@ def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the strict import would take each file of the record inbox, and why not."""
     files = split_csv(Dataset(spark, data_dir).inbox("record_files"))
     checked = record_files.check_files(files, record_files.STRICT_REQUIRED, RECORD_COLUMNS)
-    return record_files.verdicts(checked)
+    return record_files.verdicts(checked).drop("read_error")
 
 
 def inbox_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:

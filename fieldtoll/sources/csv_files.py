@@ -9,23 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive
-from fieldtoll.core.distribution import estimated_bytes, lookup_side, spread
+from fieldtoll.core.distribution import lookup_side, spread
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.csv_text import field_count, fields, quotes_close, records_in
 from fieldtoll.functions.text import literal, literal_array
+from fieldtoll.sources.contents import with_content
 from fieldtoll.sources.csv_pieces import cut_between_records
-from fieldtoll.sources.inbox import CONTENT_TEXT, FILE_COLUMNS, file_size
+from fieldtoll.sources.inbox import CONTENT_TEXT, FILE_COLUMNS, file_size, total_size
 
 # A file is cut if it is more than one core's share of the inbox, within these bounds in bytes.
 WHOLE_FILE_BOUNDS = (8 * 2**20, 128 * 2**20)
 
-# Spark would unpack files with these names if it read them in ranges. Inbox files are taken as is.
-_PACKED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-
 
 def split_csv(files: DataFrame, suffixes: Sequence[str] = ("",)) -> DataFrame:
     """Each inbox file's `header` and the text of its `records`; empty lines are none.
@@ -36,14 +34,14 @@ def split_csv(files: DataFrame, suffixes: Sequence[str] = ("",)) -> DataFrame:
     A large file has several rows, numbered from 0 in `piece`, whose records count on from
     `first_row`. `header`, `record_count` and `well_formed` are always those of the whole file.
     `header` is null for an empty file. A file is well formed if it is UTF-8, its quotes close and
-    no record has more fields than the header.
+    no record has more fields than the header. One that cannot be read has a `read_error`.
     """
     low, high = WHOLE_FILE_BOUNDS
-    share = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+    share = total_size(files) // files.sparkSession.sparkContext.defaultParallelism
     small = file_size(files) <= min(max(share, low), high)
-    wanted, packed = F.expr(name_ends_in(suffixes)), F.expr(name_ends_in(_PACKED_SUFFIXES))
-    whole, large = wanted & (small | packed), wanted & ~small & ~packed
-    split = materialize(_split(_read_whole(_opened_if(files.withColumn("large", large), whole))))
+    wanted = F.expr(name_ends_in(suffixes))
+    whole, large = wanted & small, wanted & ~small
+    split = materialize(_split(_read_whole(with_content(files.withColumn("large", large), whole))))
     if split.where("large").isEmpty():
         return split.drop("large")
     pieces = materialize(_split(_read_in_pieces(files.where(large))))
@@ -89,14 +87,6 @@ def csv_records(
     )
 
 
-def _opened_if(files: DataFrame, chosen: Column) -> DataFrame:
-    """All files, with no `content` unless they are `chosen`. Other loose files are not opened."""
-    if "stored_bytes" not in files.columns:
-        content = F.when(chosen, F.col("content").cast("binary")).otherwise(b"")
-        return files.withColumn("content", content)
-    return files.where(chosen).union(files.where(~chosen).withColumn("content", F.lit(b"")))
-
-
 def _split(pieces: DataFrame) -> DataFrame:
     split = derive(
         pieces,
@@ -112,8 +102,9 @@ def _split(pieces: DataFrame) -> DataFrame:
 
 
 def _read_whole(files: DataFrame) -> DataFrame:
-    texts = spread(files).selectExpr(
+    texts = files.selectExpr(
         *FILE_COLUMNS,
+        "read_error",
         "large",
         "0L AS piece",
         f"{CONTENT_TEXT} AS text",
@@ -133,11 +124,13 @@ def _read_in_pieces(files: DataFrame) -> DataFrame:
         "piece",
         F.every("intact").over(in_file).alias("intact"),
         F.max("width").over(in_file).alias("width"),
+        F.max("read_error").over(in_file).alias("read_error"),
         F.first("top", ignorenulls=True).over(in_file).alias("first_line"),
         (F.sum("own_count").over(in_order) - F.col("own_count")).alias("lines_before"),
         F.sum("own_count").over(in_file).alias("line_count"),
     )
-    read = spread(pieces.drop("intact", "width")).join(lookup_side(across), ["file_id", "piece"])
+    lines = spread(pieces.select("file_id", "piece", "lines"))
+    read = lines.join(lookup_side(across), ["file_id", "piece"])
     return read.join(lookup_side(materialize(files.select(*FILE_COLUMNS))), "file_id")
 
 

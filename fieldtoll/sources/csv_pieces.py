@@ -14,7 +14,7 @@ from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.csv_text import quotes_close
 from fieldtoll.functions.measures import named
-from fieldtoll.sources.inbox import file_lines
+from fieldtoll.sources.contents import file_lines
 
 LINES_PER_BLOCK = 4096
 
@@ -35,7 +35,8 @@ def cut_between_records(files: DataFrame) -> DataFrame:
 
 def _joined(parts: DataFrame, whole: str, order: str) -> DataFrame:
     text = f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
-    return parts.groupBy("file_id", whole).agg(*named(text=text, is_utf8="every(is_utf8)"))
+    faults = named(is_utf8="every(is_utf8)", read_error="max(read_error)")
+    return parts.groupBy("file_id", whole).agg(*named(text=text), *faults)
 
 
 def _piece_numbers(blocks: DataFrame) -> DataFrame:

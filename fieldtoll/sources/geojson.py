@@ -1,8 +1,9 @@
 """GeoJSON in and out. Geometry is carried as JSON text, so any kind of shape survives.
 
-Features come in two forms. A FeatureCollection is one value, which one task has to parse. Feature
-lines hold a feature per line, and are read and written by any number of tasks. They are recognized
-by a name ending in `.geojsonl`, `.jsonl` or `.ndjson`, or by the marker in a folder written here.
+Features come in two forms. A FeatureCollection is one value, and a large one has to be cut between
+its features before tasks can share it. Feature lines hold a feature per line, and need no such
+step. They are recognized by a name ending in `.geojsonl`, `.jsonl` or `.ndjson`, or by the marker
+in a folder written here.
 """
 
 from __future__ import annotations
@@ -15,14 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import finite_values, require_columns
-from fieldtoll.core.distribution import lookup_side, spread, together_if_small
+from fieldtoll.core.distribution import lookup_side, together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.storage import StoragePath, exact_pattern, replacing, require
 from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError
 from fieldtoll.session import default_settings
+from fieldtoll.sources.contents import with_content
 from fieldtoll.sources.exports import json_object, write_document
-from fieldtoll.sources.inbox import CONTENT_TEXT, decoded_name, is_packed, listed_names, read_inbox
+from fieldtoll.sources.inbox import (
+    CONTENT_TEXT,
+    decoded_name,
+    file_size,
+    is_packed,
+    read_visible_files,
+)
+from fieldtoll.sources.json_pieces import OWN_FEATURES, cut_between_features
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +42,8 @@ FEATURE_KEY = ("file_id", "feature_no")
 COLLECTION_OPENING = '{"type":"FeatureCollection","features":['
 COLLECTION_CLOSING = "]}"
 LINE_SUFFIXES = (".geojsonl", ".jsonl", ".ndjson")
+# A collection of more bytes than this is parsed in pieces.
+WHOLE_COLLECTION_BYTES = 16 * 2**20
 
 _LINES_MARKER = "_features.geojsonl"
 _LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -61,7 +72,7 @@ def scan_features(spark: SparkSession, path: str, *columns: Column) -> DataFrame
     require(spark, path, may_be_empty=True)
     line_files = f"*{{{','.join(LINE_SUFFIXES)}}}"
     as_lines = path.rstrip("/").endswith(LINE_SUFFIXES) or (
-        not is_packed(path) and StoragePath(spark, path).has_child(line_files)
+        not is_packed(path) and StoragePath(spark, path).first_child(line_files)
     )
     with default_settings(spark, _LAST_KEY_COUNTS):
         return (_scan_lines if as_lines else _scan_collections)(spark, path, columns)
@@ -73,26 +84,61 @@ def _parsed(schema: str) -> Column:
     return F.from_json(wrapped, f"document {schema}, complete boolean", _STRICT_JSON)
 
 
-def _file_numbers(scan: DataFrame) -> DataFrame:
-    number = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
-    return lookup_side(listed_names(scan).withColumn("file_id", number))
+def _numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at `path`. Loose ones get their place in the order of names as `file_id`."""
+    files = read_visible_files(spark, path)
+    if is_packed(path):
+        return files
+    number = F.row_number().over(Window.orderBy("file_name"))
+    return files.withColumn("file_id", number.cast("bigint"))
 
 
 def _scan_collections(spark: SparkSession, path: str, columns: Sequence[Column]) -> DataFrame:
-    files = read_inbox(spark, path)
-    if not is_packed(path):
-        files = files.drop("file_id").join(_file_numbers(files), "file_name")
+    """A large file first counts as unreadable, and loses that row if all its pieces parse."""
+    files = _numbered_files(spark, path)
+    large = file_size(files) > WHOLE_COLLECTION_BYTES
+    whole = with_content(files.withColumn("large", large), ~large)
+    scanned = _features(whole, "features", ["file_name", "large"], columns)
+    if scanned.where("large").isEmpty():
+        return scanned.drop("large")
+    cut = cut_between_features(files.where(large))
+    pieces = _features(cut, OWN_FEATURES, ["piece", "goes_on"], columns).drop("goes_on")
+    names = scanned.where("large").select("file_id", "file_name")
+    shifts = materialize(_features_before(pieces).join(names, "file_id"))
+    in_pieces = pieces.join(lookup_side(shifts), ["file_id", "piece"])
+    numbered = in_pieces.withColumn("feature_no", F.expr("int(feature_no + shift)"))
+    others = scanned.drop("large").join(lookup_side(shifts), "file_id", "left_anti")
+    return others.unionByName(numbered.drop("piece", "shift"))
+
+
+def _features(
+    collections: DataFrame, own: str, carried: Sequence[str], columns: Sequence[Column]
+) -> DataFrame:
+    """Store `columns` for those of each collection's `features` that the SQL `own` picks."""
     return materialize(
-        spread(files)
-        .withColumn("parsed", _parsed("struct<features: array<variant>>"))
+        collections.withColumn("parsed", _parsed("struct<features: array<variant>>"))
         .selectExpr(
             "file_id",
-            "file_name",
+            *carried,
             "parsed.complete IS NOT NULL AS readable",
             "if(parsed.complete, parsed.document.features, NULL) AS features",
         )
-        .selectExpr("* EXCEPT (features)", "posexplode_outer(features) AS (index, feature)")
-        .select("file_name", "readable", "file_id", F.expr("index + 1 AS feature_no"), *columns)
+        .selectExpr("* EXCEPT (features)", f"posexplode_outer({own}) AS (index, feature)")
+        .select(*carried, "readable", "file_id", F.expr("index + 1 AS feature_no"), *columns)
+    )
+
+
+def _features_before(pieces: DataFrame) -> DataFrame:
+    """For each piece of a wholly readable file, the number of features before it as `shift`."""
+    in_file = Window.partitionBy("file_id")
+    sizes = F.count("feature_no").alias("size"), F.every("readable").alias("readable")
+    return (
+        pieces.groupBy("file_id", "piece")
+        .agg(*sizes)
+        .withColumn("shift", F.sum("size").over(in_file.orderBy("piece")) - F.col("size"))
+        .withColumn("readable", F.every("readable").over(in_file))
+        .where("readable")
+        .select("file_id", "piece", "shift")
     )
 
 
@@ -118,7 +164,7 @@ def _scan_lines(spark: SparkSession, path: str, columns: Sequence[Column]) -> Da
     shifts = blocks.select("file_name", "block", (through - F.col("last")).alias("shift"))
     return (
         lines.join(lookup_side(shifts), ["file_name", "block"])
-        .join(_file_numbers(text), "file_name")
+        .join(lookup_side(_numbered_files(spark, path)["file_id", "file_name"]), "file_name")
         .selectExpr(
             "file_name",
             "readable",

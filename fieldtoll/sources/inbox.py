@@ -1,21 +1,20 @@
 """Inboxes: the files waiting for a job, as one row per file.
 
 An inbox is either a folder of loose files or a Parquet table (a path ending in `.parquet`) that
-packs many small files into few large ones. Both give `file_id`, `file_name`, `arrived_at` and
-`content`, so every job takes either.
+packs many small files into few large ones. Both give `file_id`, `file_name` and `arrived_at`, so
+every job takes either. A packed file brings its `content`. A loose one only says where it is
+`stored`, and is not opened until a job has chosen it and asks `sources.contents` for it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.distribution import estimated_bytes
 from fieldtoll.core.storage import StoragePath, exact_pattern, require
-from fieldtoll.functions.text import literal
+from fieldtoll.core.task_files import LISTING, StoredFile, is_reachable, list_folder
+from fieldtoll.core.workspace import materialize
 from fieldtoll.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -25,44 +24,54 @@ FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 CONTENT_TEXT = f"""if(startswith(string(content), '{BYTE_ORDER_MARK}'),
     string(substr(binary(content), {len(BYTE_ORDER_MARK.encode()) + 1})), string(content))"""
 
-# A loose file is identified by its name, time and size, so a new file under an old name is new. As
-# these come from the listing, a filter on `file_id` skips files without opening them.
-_FILE_ID = "xxhash64(_metadata.file_name, _metadata.file_modification_time, _metadata.file_size)"
-
 
 def is_packed(path: str) -> bool:
     """Whether `path` names a Parquet table rather than loose files."""
     return path.rstrip("/").endswith(".parquet")
 
 
+def is_listing(files: DataFrame) -> bool:
+    """Whether these inbox files have yet to be opened."""
+    return "stored" in files.columns
+
+
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, a packed table or a single file."""
+    """The files of a folder, a packed table or a single file.
+
+    A task lists a folder once into a table, so all steps of a run see the same files and no list
+    of them is held outside Spark. Subfolders are left out. On a file system that tasks cannot
+    reach by themselves, Spark's reader takes over, with its rules for names.
+    """
     if is_packed(path):
         return read_table(spark, path)
     require(spark, path, may_be_empty=True)
-    return read_loose_files(spark, [path])
-
-
-def read_loose_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Inbox rows for the files at `paths`, with each one's `stored_at` and `stored_bytes`."""
-    scan = spark.read.format("binaryFile").load([exact_pattern(path) for path in paths])
-    files = scan.selectExpr(
-        f"{_FILE_ID} AS file_id",
-        f"{decoded_name('_metadata.file_name')} AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-        "path AS stored_at",
-        "_metadata.file_size AS stored_bytes",
-        "content",
+    place, once = StoragePath(spark, path).absolute(), spark.range(1, numPartitions=1)
+    location = str(place)
+    if not is_reachable(location):
+        return _scanned_by_spark(spark, location)
+    if place.is_folder():
+        return materialize(identified(once.mapInArrow(lambda _: list_folder(location), LISTING)))
+    stored = _stored(F.lit(location), *[F.lit(number).cast("bigint") for number in place.version()])
+    return identified(once.select(F.lit(place.name).alias("file_name"), stored))
+
+
+def read_visible_files(spark: SparkSession, path: str) -> DataFrame:
+    """`read_inbox` without the names that begin with `_` or `.`, such as replaced outputs."""
+    files = read_inbox(spark, path)
+    if is_listing(files) and StoragePath(spark, path).is_folder():
+        return files.where("left(file_name, 1) NOT IN ('_', '.')")
+    return files
+
+
+def identified(listing: DataFrame) -> DataFrame:
+    """Inbox rows for listed files. Name, time and size identify one, so names may be reused."""
+    modified = "timestamp_millis(stored.modified_ms)"
+    return listing.selectExpr(
+        f"xxhash64(file_name, {modified}, stored.size) AS file_id",
+        "file_name",
+        f"CAST({modified} AS timestamp_ntz) AS arrived_at",
+        "* EXCEPT (file_name)",
     )
-    return files.unionByName(_zero_byte_files(files), allowMissingColumns=True)
-
-
-def listed_names(files: DataFrame) -> DataFrame:
-    """Each `file_name` that a scan of loose files lists. The names stay in Spark's own listing."""
-    spark, java = files.sparkSession, files.sparkSession._jvm
-    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).selectExpr(f"{decoded_name('value')} AS file_name")
 
 
 def decoded_name(uri: str) -> str:
@@ -72,41 +81,23 @@ def decoded_name(uri: str) -> str:
 
 def file_size(files: DataFrame) -> Column:
     """The size of an inbox file in bytes. Loose files are not opened for it."""
-    return F.col("stored_bytes") if "stored_bytes" in files.columns else F.octet_length("content")
+    return F.col("stored.size") if is_listing(files) else F.octet_length("content")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The `text` of inbox files' lines with their ends, in the order of `offset` and `position`.
+def total_size(files: DataFrame) -> int:
+    """Roughly the bytes of all these inbox files."""
+    if is_listing(files):
+        return files.coalesce(1).agg(F.sum("stored.size")).first()[0] or 0
+    return estimated_bytes(files)
 
-    Loose files are read in parallel ranges and may have any size. `is_utf8` is false on at least
-    one line of a file that is not validly encoded.
-    """
-    if "stored_at" not in files.columns:
-        flagged = files.selectExpr("*", "is_valid_utf8(string(content)) AS is_utf8")
-        lines = f"posexplode(split({CONTENT_TEXT}, '(?<=\\n|\\r(?!\\n))')) AS (position, text)"
-        return flagged.selectExpr("file_id", "0L AS offset", lines, "is_utf8")
-    spark, paths_by_line_end = files.sparkSession, defaultdict(list)
-    # Only the large files of one run come here. A reader takes their paths and no DataFrame.
-    for (path,) in files.select("stored_at").collect():
-        start = StoragePath(spark, path).read_start(2**16)
-        line_end = "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
-        paths_by_line_end[line_end].append(exact_pattern(path))
-    scans = [
-        spark.read.text(paths, lineSep=line_end).selectExpr(
-            f"{_FILE_ID} AS file_id",
-            "_metadata.file_block_start AS offset",
-            "monotonically_increasing_id() AS position",
-            f"concat(value, {literal(line_end)}) AS text",
-            "is_valid_utf8(value) AS is_utf8",
-        )
-        for line_end, paths in paths_by_line_end.items()
-    ]
-    return reduce(DataFrame.union, scans)
-
-
-def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """The files that Spark lists but never scans. They have to be reported like any other."""
-    unscanned = listed_names(files).join(files, "file_name", "left_anti")
-    return unscanned.selectExpr(
-        "xxhash64(file_name) AS file_id", "file_name", "0L AS stored_bytes", "X'' AS content"
-    )
+
+def _stored(*fields: Column) -> Column:
+    named = [field.alias(name) for field, name in zip(fields, StoredFile._fields, strict=True)]
+    return F.struct(*named).alias("stored")
+
+
+def _scanned_by_spark(spark: SparkSession, path: str) -> DataFrame:
+    scan = spark.read.format("binaryFile").load(exact_pattern(path))
+    name = F.expr(decoded_name("_metadata.file_name")).alias("file_name")
+    stored = _stored(scan["path"], scan["length"], F.unix_millis("modificationTime"))
+    return identified(scan.select(name, stored, "content")).drop("stored")

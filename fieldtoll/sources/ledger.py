@@ -1,7 +1,7 @@
 """The record of which inbox files a table has consumed.
 
-Inbox files are never moved or changed. Each run instead stores its verdict on every new file in
-`<table>_ledger`: under `started/` before it touches the table, and under `finished/` afterwards.
+Each run stores its verdict on every new file in `<table>_ledger`: under `started/` before it
+touches the table, and under `finished/` afterwards. So a file loads once, wherever it lies later.
 Files that failed are not consumed, so the next run looks at them again. Now and then the finished
 runs are rolled up into one entry, and their own entries kept under `rolled_up/`, so that a stream
 does not read more folders with every batch. One job at a time may write to a table.
@@ -10,6 +10,7 @@ does not read more folders with every batch. One job at a time may write to a ta
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtoll.core.columns import with_absent_as_null
 from fieldtoll.core.distribution import lookup_side, together_if_small
 from fieldtoll.core.reporting import warn_about
-from fieldtoll.core.storage import StoragePath
+from fieldtoll.core.storage import StoragePath, replacing
 from fieldtoll.core.workspace import materialize
 from fieldtoll.schemas import ORIGIN
 from fieldtoll.sources.tables import read_table_if_present
@@ -40,9 +42,11 @@ _VERDICT_TYPES = {
     "status": "string",
     "missing_columns": "string",
     "rows_loaded": "bigint",
+    "read_error": "string",
 }
 VERDICT_COLUMNS = tuple(_VERDICT_TYPES)
 _ENTRY_TYPES = {**_VERDICT_TYPES, "mode": "string", "checked_at": "timestamp_ntz"}
+_DETAILS = ("missing_columns", "read_error")
 
 
 @dataclass
@@ -70,14 +74,14 @@ class LoadReport:
 def warn_about_failures(verdicts: DataFrame) -> None:
     """Log the files that failed, and why."""
     failed = verdicts.where(~F.col("status").isin(*CONSUMED, IGNORED))
-    warn_about(log, "Failed files", failed.select("file_name", "status", "missing_columns"))
+    warn_about(log, "Failed files", _completed(failed).select("file_name", "status", *_DETAILS))
 
 
 class Ledger:
     """The ledger of the table at `table`."""
 
-    def __init__(self, spark: SparkSession, table: str) -> None:
-        self._spark, self._table = spark, table
+    def __init__(self, spark: SparkSession, table: str, table_format: str | None = None) -> None:
+        self._spark, self._table, self._table_format = spark, table, table_format
         folder = StoragePath(spark, f"{table.rstrip('/')}_ledger")
         self._started, self._finished = folder / "started", folder / "finished"
         self._stopped_runs = self._started.children()
@@ -87,6 +91,50 @@ class Ledger:
         """The verdicts of all finished runs, or None before the first."""
         return self._read(self._finished) if self._finished.exists() else None
 
+    def next_run(self) -> int:
+        """The number of the coming run, from 0. A run that is stopped does not use up its own."""
+        numbers = [re.match("[0-9]+(?=-)", entry.name) for entry in self._finished.children()]
+        return max((int(number[0]) + 1 for number in numbers if number), default=0)
+
+    def consumed(self, files: DataFrame) -> DataFrame:
+        """The files that a finished run has consumed."""
+        history = self.history()
+        if history is None:
+            return files.limit(0)
+        return files.join(history.where(F.col("status").isin(*CONSUMED)), "file_id", "left_semi")
+
+    def outcomes(self, files: DataFrame | None = None) -> DataFrame:
+        """The latest verdict on these files, or on all, after at least one run.
+
+        `outcome` is `loaded`, `empty`, `ignored` or `failed`. All but the first have a `reason`.
+        """
+        history = self.history()
+        if files is not None:
+            history = history.join(files.select("file_id"), "file_id", "left_semi")
+        entry = F.struct("checked_at", "file_name", "status", "rows_loaded", *_DETAILS)
+        latest = history.groupBy("file_id").agg(F.max(entry).alias("entry"))
+        status = F.col("status")
+        outcome = F.when(status.isin(LOADED, IGNORED), status).when(status.isin(*CONSUMED), "empty")
+        return latest.select("file_id", "entry.*").select(
+            "file_id",
+            "file_name",
+            outcome.otherwise("failed").alias("outcome"),
+            F.when(status != LOADED, F.concat_ws(": ", status, *_DETAILS)).alias("reason"),
+            "rows_loaded",
+            "checked_at",
+        )
+
+    def take_over(self, other: Ledger) -> None:
+        """Start from the verdicts of a table whose rows this one has just been given."""
+        with replacing(self._spark, str(self._finished.parent)) as draft:
+            (draft / self._number_note.name).write_text("")
+            if (history := other.history()) is not None:
+                entry = _entry_name(max(other.next_run() - 1, 0))
+                history.write.parquet(f"{draft}/{self._finished.name}/{entry}")
+            if other._stopped_runs:
+                stopped = other._read(*other._stopped_runs)
+                stopped.write.parquet(f"{draft}/{self._started.name}/{_entry_name(0)}")
+
     def unconsumed(self, files: DataFrame) -> DataFrame:
         """The files that no finished run has consumed.
 
@@ -113,9 +161,9 @@ class Ledger:
     @contextmanager
     def run(self, verdicts: DataFrame, mode: str = "append") -> Iterator[LoadReport]:
         """Check every file, let the block write the table, and only then consume the files."""
-        entry = self._started / uuid.uuid4().hex
+        entry = self._started / _entry_name(self.next_run())
         about_run = {"mode": F.lit(mode), "checked_at": F.localtimestamp()}
-        gathered = verdicts.select(*VERDICT_COLUMNS).hint("rebalance")
+        gathered = _completed(verdicts).select(*VERDICT_COLUMNS).hint("rebalance")
         gathered.withColumns(about_run).write.parquet(str(entry))
         files = self._read(entry)
         by_status = together_if_small(files).groupBy("status")
@@ -149,7 +197,7 @@ class Ledger:
             return rows
         begun = self._read(*self._stopped_runs).where(F.col("status") == LOADED)
         resumed = report.files.select("file_id").join(begun, "file_id", "left_semi")
-        stored = read_table_if_present(self._spark, self._table)
+        stored = read_table_if_present(self._spark, self._table, self._table_format)
         if stored is None or not set(ORIGIN) <= set(stored.columns) or resumed.isEmpty():
             return rows
         written = stored.select(*ORIGIN).join(lookup_side(resumed), "file_id", "left_semi")
@@ -172,7 +220,7 @@ class Ledger:
         entries = self._finished.children()
         if len(entries) < RUNS_PER_ROLL_UP:
             return
-        name = uuid.uuid4().hex
+        name = _entry_name(max(self.next_run() - 1, 0))
         draft = self._finished.parent / f"_{name}"
         self._read(*entries).distinct().write.parquet(str(draft))
         draft.move_to(self._finished / name)
@@ -183,3 +231,12 @@ class Ledger:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _ENTRY_TYPES.items())
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(str, folders))
+
+
+def _entry_name(run: int) -> str:
+    return f"{run:09d}-{uuid.uuid4().hex}"
+
+
+def _completed(verdicts: DataFrame) -> DataFrame:
+    """Sheets that come already decoded have no `read_error`."""
+    return with_absent_as_null(verdicts, read_error="string")

@@ -13,7 +13,7 @@ from fieldtoll.core.columns import require_columns
 from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError, MissingInputError
 from fieldtoll.sources.csv_files import csv_records, missing_from_header, split_csv
-from fieldtoll.sources.inbox import is_packed, read_inbox
+from fieldtoll.sources.inbox import is_packed, read_visible_files
 from fieldtoll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def _read_list(spark: SparkSession, path: str, position: str, columns: Sequence[
         table = read_table(spark, path)
         require_columns(table, [position, *columns])
         return table
-    files = split_csv(read_inbox(spark, path))
+    files = split_csv(read_visible_files(spark, path))
     usable = f"well_formed AND size({missing_from_header(columns)}) = 0"
     if not files.selectExpr(f"every(coalesce({usable}, false))").first()[0]:
         raise LayoutError(f"{path} is not well-formed CSV with the columns {', '.join(columns)}.")

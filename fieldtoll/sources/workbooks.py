@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldtoll.core.distribution import spread
 from fieldtoll.errors import LayoutError
 from fieldtoll.functions.text import WHITE_SPACE
+from fieldtoll.sources.contents import with_content
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,7 +110,8 @@ def _check_cells(sheet: Sheet) -> None:
 def _decoded(
     files: DataFrame, schema: str, read: Callable[[bytes], Iterable[dict]], batch_size: int
 ) -> DataFrame:
-    carried = files.drop("content").schema
+    opened = with_content(files)
+    carried = opened.drop("content").schema
     result = StructType([*carried, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
@@ -120,7 +121,7 @@ def _decoded(
         for batch in batched(rows, batch_size):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
-    return spread(files).mapInArrow(decode, result)
+    return opened.mapInArrow(decode, result)
 
 
 def _read_sheet(content: bytes, sheet: Sheet) -> Iterator[dict]:

@@ -26,6 +26,7 @@ from fieldtoll.plans.importing import import_files
 from fieldtoll.plans.registry import load_registry_files
 from fieldtoll.schemas import ORIGIN, RECORD_TYPES
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup_if_usable
+from fieldtoll.sources.tables import format_of
 from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
@@ -37,10 +38,16 @@ from fieldtoll.streaming.runtime import (
 
 
 def stream_import_records(
-    spark: SparkSession, inbox: str, table: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    pace: Pace = CATCH_UP,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> StreamingQuery:
     """Run the strict import on each batch of new files. Verdicts go to the table's ledger."""
-    return for_each_delivery(spark, inbox, lambda files, _: import_files(files, table), table, pace)
+    load = partial(import_files, table=table, table_format=format_of(spark, table, table_format))
+    return for_each_delivery(spark, inbox, load, table, pace, processed)
 
 
 def stream_registry_refresh(
@@ -49,13 +56,16 @@ def stream_registry_refresh(
     table: str,
     pace: Pace = CATCH_UP,
     layout: RegistryLayout = USUAL_LAYOUT,
+    processed: str | None = None,
+    table_format: str | None = None,
 ) -> StreamingQuery:
     """Let each arriving workbook replace its province, unless a newer one is already stored."""
+    kind = format_of(spark, table, table_format)
 
-    def refresh(files: DataFrame, _: int) -> None:
-        load_registry_files(files, table, "dynamic_overwrite", layout=layout)
+    def refresh(files: DataFrame) -> None:
+        load_registry_files(files, table, "dynamic_overwrite", layout=layout, table_format=kind)
 
-    return for_each_delivery(spark, inbox, refresh, table, pace)
+    return for_each_delivery(spark, inbox, refresh, table, pace, processed)
 
 
 def stream_sanitize_reports(

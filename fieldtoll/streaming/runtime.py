@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from fieldtoll.core.storage import StoragePath, is_present, require
-from fieldtoll.core.workspace import cached, is_local, temporary_workspace
+from fieldtoll.core.storage import StoragePath, is_present, retire
+from fieldtoll.core.workspace import cached, is_local, materialize, temporary_workspace
+from fieldtoll.errors import RewrittenSourceError
 from fieldtoll.session import default_settings
-from fieldtoll.sources.inbox import is_packed, read_loose_files
+from fieldtoll.sources.archive import archive_consumed, check_archive
+from fieldtoll.sources.formats import FOLDER_FORMATS
+from fieldtoll.sources.inbox import is_packed
 from fieldtoll.sources.tables import (
+    format_of,
     put_partition,
     read_table,
     replace_partitions,
     replace_table,
     restore_partitions,
+    table_edition,
 )
+from fieldtoll.streaming.folder_source import stream_folder
+
+log = logging.getLogger(__name__)
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +42,6 @@ _STATE_ON_DISK = {
 }
 # A cluster may have only a few executors when a stream first starts.
 _MIN_CLUSTER_PARTITIONS = 200
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "36500d"
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -51,19 +60,20 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """A table that is only ever appended to, as a stream."""
-    reader = _reader(spark, pace).schema(read_table(spark, path).schema)
-    table = StoragePath(spark, path)
+    table, kind = StoragePath(spark, path), format_of(spark, path)
+    reader = _reader(spark, pace).format(kind)
+    if kind in FOLDER_FORMATS:
+        reader = reader.schema(read_table(spark, path).schema)
     if table.is_folder():
-        return reader.parquet(path)
+        return reader.load(path)
     # A file source refuses a single file, but takes a pattern that matches only that file.
-    return reader.parquet(f"{table.parent}/{{{re.escape(table.name)}}}")
+    return reader.load(f"{table.parent}/{{{re.escape(table.name)}}}")
 
 
 def start(writer: DataStreamWriter, table: str, pace: Pace) -> StreamingQuery:
     """Start the stream that feeds `table`. Its progress is kept in `<table>_checkpoint`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    progress = f"{table.rstrip('/')}_checkpoint"
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    return writer.option("checkpointLocation", _progress(table)).trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -81,20 +91,61 @@ def for_each_batch(
 
 
 def for_each_delivery(
-    spark: SparkSession, inbox: str, handle: BatchHandler, table: str, pace: Pace
+    spark: SparkSession,
+    inbox: str,
+    load: Callable[[DataFrame], object],
+    table: str,
+    pace: Pace,
+    processed: str | None = None,
 ) -> StreamingQuery:
-    """`for_each_batch` of new inbox files. Loose ones are known by path, so names must be new."""
+    """`start` a stream of new inbox files. `load` must enter them in the ledger of `table`.
+
+    Loose files come in the order of their arrival, and a new one may have an old name. One that
+    has failed comes again once it changes. With `processed`, the consumed ones are moved there.
+    """
+    check_archive(spark, inbox, processed)
     if is_packed(inbox):
-        return for_each_batch(stream_table(spark, inbox, pace), handle, table, pace)
+        packed = stream_table(spark, inbox, pace)
+        return for_each_batch(packed, lambda new, _: load(new), table, pace)
+
+    def load_in_portions(new: DataFrame, _: int) -> None:
+        place = F.row_number().over(Window.orderBy("arrived_at", "file_id"))
+        queue = materialize(new.withColumn("place", place))
+        for first in range(1, queue.count() + 1, pace.files_per_batch):
+            is_due = F.col("place").between(first, first + pace.files_per_batch - 1)
+            files = queue.where(is_due).drop("place")
+            with temporary_workspace(new.sparkSession):
+                load(files)
+                if processed:
+                    archive_consumed(files, table, processed)
+
+    return for_each_batch(stream_folder(spark, inbox), load_in_portions, table, pace)
+
 
-    def open_files(listed: DataFrame, batch_id: int) -> None:
-        # The pace bounds a batch. Spark repeats its files for each name that looks like a pattern.
-        if paths := [path for (path,) in listed.distinct().collect()]:
-            handle(read_loose_files(listed.sparkSession, paths), batch_id)
+def for_each_change(
+    totals: DataFrame, source: str, store: Callable[[DataFrame], object], table: str, pace: Pace
+) -> StreamingQuery:
+    """`start` an aggregate over the table `source`, whose changed rows go to `store`.
+
+    A file stream would take rewritten rows for new ones and count them twice. So the stream stops
+    with an error once a merge or any other job has rewritten its source. When it is started again,
+    it sets its table and its progress aside and counts from the beginning.
+    """
+    spark = totals.sparkSession
+    edition, note = table_edition(spark, source), StoragePath(spark, _progress(table)) / "edition"
+    if note.exists() and note.read_text() != edition:
+        log.warning("%s has been rewritten, so %s is built anew.", source, table)
+        retire(spark, table)
+        retire(spark, _progress(table))
+    if not note.exists():
+        note.publish_text(edition)
 
-    require(spark, inbox, may_be_empty=True)
-    listing = _reader(spark, pace).format("binaryFile").schema(_BINARY_FILES).load(inbox)
-    return for_each_batch(listing.select("path"), open_files, table, pace)
+    def store_unless_rewritten(changed: DataFrame, _: int) -> None:
+        if table_edition(changed.sparkSession, source) != edition:
+            raise RewrittenSourceError(f"{source} has been rewritten; restart to rebuild {table}.")
+        store(changed)
+
+    return for_each_batch(totals, store_unless_rewritten, table, pace, "update")
 
 
 def write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
@@ -103,12 +154,11 @@ def write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
 
 
 def keep_totals(
-    totals: DataFrame, keys: Sequence[str], shard: Column, table: str, pace: Pace
+    totals: DataFrame, source: str, keys: Sequence[str], shard: Column, table: str, pace: Pace
 ) -> StreamingQuery:
     """Keep a streaming aggregate in `table`. Spark emits whole totals, so repeats are harmless."""
-    return for_each_batch(
-        totals, lambda changed, _: upsert(changed, keys, shard, table), table, pace, "update"
-    )
+    store = partial(upsert, keys=keys, shard=shard, table=table)
+    return for_each_change(totals, source, store, table, pace)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], shard: Column, table: str) -> None:
@@ -135,6 +185,10 @@ def hash_shard(key: str, shards: int) -> Column:
     return F.pmod(F.hash(key), F.lit(shards))
 
 
+def _progress(table: str) -> str:
+    return f"{table.rstrip('/')}_checkpoint"
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE)
 

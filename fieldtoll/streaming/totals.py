@@ -32,7 +32,7 @@ from fieldtoll.sources.tables import append_table, read_table, read_table_if_pre
 from fieldtoll.streaming.runtime import (
     CATCH_UP,
     Pace,
-    for_each_batch,
+    for_each_change,
     for_each_delivery,
     hash_shard,
     keep_totals,
@@ -55,7 +55,7 @@ def stream_boundary_totals(
         .groupBy("psgc_code")
         .agg(*boundary_totals())
     )
-    return keep_totals(totals, ["psgc_code"], hash_shard("psgc_code", SHARDS), table, pace)
+    return keep_totals(totals, source, ["psgc_code"], hash_shard("psgc_code", SHARDS), table, pace)
 
 
 def stream_weekly_losses(
@@ -69,7 +69,8 @@ def stream_weekly_losses(
         .groupBy(*labels("province"), monday.alias("week_start"))
         .agg(record_count(), total_loss(), total_farmers(), F.count_if(late).alias("late_records"))
     )
-    return keep_totals(totals, ["province", "week_start"], F.year("week_start"), table, pace)
+    keys = ["province", "week_start"]
+    return keep_totals(totals, source, keys, F.year("week_start"), table, pace)
 
 
 def stream_farmer_alerts(
@@ -99,18 +100,23 @@ def stream_farmer_alerts(
         .where(F.col("farmers_affected") >= registered / one_in)
     )
 
-    def record(changed: DataFrame, _: int) -> None:
+    def record(changed: DataFrame) -> None:
         with cached(changed):
             raised = read_table_if_present(changed.sparkSession, alerts)
             new = changed if raised is None else changed.join(raised, keys, "left_anti")
             append_table(new.withColumn("raised_at", F.localtimestamp()), alerts)
             upsert(changed, keys, F.col("start_year"), table)
 
-    return for_each_batch(reached, record, table, pace, "update")
+    return for_each_change(reached, source, record, table, pace)
 
 
 def stream_quarantine_counts(
-    spark: SparkSession, inbox: str, table: str, roll_up_every: int = 100, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    roll_up_every: int = 100,
+    pace: Pace = CATCH_UP,
+    processed: str | None = None,
 ) -> StreamingQuery:
     """Keep how often, in how many files and over which days each rejection message was seen.
 
@@ -119,18 +125,18 @@ def stream_quarantine_counts(
     `<table>_rolled_up` after every so many batches. Verdicts on the files go to the table's ledger.
     """
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame) -> None:
         session = batch.sparkSession
         ledger = Ledger(session, table)
-        checked = check_error_files(ledger.unconsumed(batch))
+        checked, batch_id = check_error_files(ledger.unconsumed(batch)), ledger.next_run()
         with ledger.run(verdicts(checked)):
-            # A repeated batch whose files are consumed has no rows, and so replaces no partition.
+            # A batch that was stopped has consumed nothing, and the next takes over its partition.
             write_batch(_per_reason(reasons_by_file(checked)), batch_id, table)
         if (batch_id + 1) % roll_up_every == 0:
             so_far = read_reason_counts(session, table).selectExpr("*", f"{batch_id}L AS batch_id")
             replace_table(so_far, _rolled_up(table))
 
-    return for_each_delivery(spark, inbox, add, table, pace)
+    return for_each_delivery(spark, inbox, add, table, pace, processed)
 
 
 def read_reason_counts(spark: SparkSession, table: str) -> DataFrame:

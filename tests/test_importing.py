@@ -94,8 +94,8 @@ def test_very_many_new_files_are_picked_by_a_join(spark, inbox, table, monkeypat
 
 
 def test_a_run_that_stopped_halfway_through_its_rows_is_completed(spark, inbox, table, monkeypatch):
-    def append_some(rows, path):
-        append_table(rows.where("row_no = 2"), path)
+    def append_some(rows, path, **options):
+        append_table(rows.where("row_no = 2"), path, **options)
 
     build.deliver(inbox, "a.csv", totals_file(1, 2, 3))
     with monkeypatch.context() as patch:
@@ -124,7 +124,8 @@ def test_overwrite_needs_a_usable_file_and_takes_its_columns(spark, inbox, table
 
     assert report.files_by_status == {"loaded": 2, "malformed": 1, "schema_mismatch": 1}
     assert stored_totals(spark, table) == [1, 3]
-    assert read_table(spark, table).columns[4:] == [*layout, "start_year"]
+    added = ["start_year", "province_upper", "municipality_upper"]
+    assert read_table(spark, table).columns[4:] == [*layout, *added]
 
     repeated = importing.import_records(spark, str(inbox), table, "overwrite")
     assert (repeated.failed, stored_totals(spark, table)) == (2, [1, 3])

@@ -163,6 +163,30 @@ def test_late_records_correct_their_weeks(spark, source, table):
     assert_same_table(weeks.toArrow(), stated("weekly_losses", disasters=ALL_RECORDS))
 
 
+def test_totals_stop_after_a_merge_and_are_rebuilt_by_a_restart(spark, tmp_path, table):
+    def inbox(number, *changes):
+        files = build.packed_inbox(("a.csv", build.csv_text(*changes)), first_id=number)
+        return build.store(files, tmp_path / "inbox.parquet")
+
+    def weekly_totals():
+        return build.values(read_table(spark, table), "record_count", "total_loss_php")
+
+    losses = f"{tmp_path}/losses"
+    importing.import_records(spark, inbox(1, {GRAND_TOTAL: 5}, {"commodity": "CORN"}), losses)
+    running = totals.stream_weekly_losses(spark, losses, table, runtime.Pace(every="1 second"))
+    try:
+        running.processAllAvailable()
+        importing.merge_records(spark, inbox(2, {GRAND_TOTAL: 6}), losses)
+        with pytest.raises(Exception, match="has been rewritten"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+    assert weekly_totals() == [(2, 105)]
+
+    totals.stream_weekly_losses(spark, losses, table).awaitTermination()
+    assert weekly_totals() == [(2, 106)]
+
+
 def test_a_code_with_two_shapes_counts_each_record_once(spark, tmp_path, source, table):
     shapes = [("001", build.square(0)), ("001", build.square(1)), ("002", build.square(2))]
     text = build.feature_collection(*[("N", "A", *shape) for shape in [*shapes, ("003", None)]])
