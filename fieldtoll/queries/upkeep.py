@@ -1,16 +1,27 @@
-"""Exports and rewrites of the whole loss table."""
+"""Exports, rewrites and moves of whole tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.functions.measures import record_count, total_loss
-from fieldtoll.plans import repair, upkeep
+from fieldtoll.plans import importing, migration, quarantine, registry, repair, upkeep
 from fieldtoll.queries.dataset import Dataset
-from fieldtoll.schemas import END, RECORD_TYPES, START
+from fieldtoll.schemas import (
+    END,
+    QUARANTINE_COLUMNS,
+    RECORD_TYPES,
+    REGISTRY_TYPES,
+    REJECT_TYPES,
+    START,
+)
 from fieldtoll.sources.exports import read_csv, read_json_lines
+from fieldtoll.sources.tables import read_table
 
 
 def export_records_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +91,34 @@ def repair_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def migrate_table_format(
+    spark: SparkSession, data_dir: str, table_format: str = "orc"
+) -> DataFrame:
+    """Every column's counts after the tables have moved to ORC and all three inboxes are loaded."""
+    data = Dataset(spark, data_dir)
+    columns = {
+        "losses": RECORD_TYPES,
+        "registry": REGISTRY_TYPES,
+        "quarantine": {name: REJECT_TYPES[name] for name in QUARANTINE_COLUMNS},
+    }
+    losses, farmers, rejects = map(data.output, columns)
+    sources = data.working_copy("disasters"), data.working_copy("farmer_registry")
+    migration.migrate_tables(spark, *sources, losses, farmers, table_format, "parquet")
+
+    target = {"table_format": table_format}
+    importing.import_records(spark, data.path("record_files"), losses, **target)
+    sheets = data.path("registry_sheets")
+    registry.load_registry(spark, sheets, farmers, "dynamic_overwrite", **target)
+    quarantine.load_quarantine(spark, data.path("error_files"), rejects, **target)
+
+    def counted(name: str) -> DataFrame:
+        stored = read_table(spark, data.output(name), table_format)
+        counts = migration.column_counts(stored, columns[name])
+        return counts.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, map(counted, columns))
+
+
 def _export_schema(**overrides: str) -> StructType:
     types = {"record_id": "bigint", **RECORD_TYPES, **overrides}
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
