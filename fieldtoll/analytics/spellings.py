@@ -23,13 +23,18 @@ from fieldtoll.schemas import PLACE
 def suggest_aliases(
     rows: DataFrame, lookup: DataFrame, aliases: DataFrame, max_distance: int = 2
 ) -> DataFrame:
-    """For each place that is unknown after aliases, the nearest municipality of its province.
+    """`nearest_known_names` for the places of raw rows after aliases, with their `row_count`."""
+    counts = _row_counts(normalize_places(rows, aliases, sheet_label)).select(*PLACE, "row_count")
+    return nearest_known_names(counts, lookup, max_distance)
+
+
+def nearest_known_names(places: DataFrame, lookup: DataFrame, max_distance: int) -> DataFrame:
+    """For each of some distinct places that is unknown, the nearest municipality of its province.
 
     `tied_names` counts the known names at that distance; the first of them is suggested.
     """
     known = where_filled(known_places(lookup, sheet_label), *PLACE).select(*PLACE)
-    counts = _row_counts(normalize_places(rows, aliases, sheet_label))
-    unknown = materialize(counts.join(lookup_side(known), list(PLACE), "left_anti"))
+    unknown = materialize(places.join(lookup_side(known), list(PLACE), "left_anti"))
     by_distance = (
         near_names(unknown, known, *PLACE, max_distance)
         .groupBy(*PLACE, "distance")
@@ -37,7 +42,7 @@ def suggest_aliases(
     )
     nearest = first_per_key(by_distance, PLACE, ["distance"])
     suggestions = unknown.join(nearest, list(PLACE), "left").fillna(0, ["tied_names"])
-    return suggestions.select(*PLACE, "row_count", "suggested_name", "distance", "tied_names")
+    return suggestions.select(*places.columns, "suggested_name", "distance", "tied_names")
 
 
 def spelling_families(rows: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldtoll.errors import MissingInputError, ReconciliationError
 from fieldtoll.plans import (
     dashboard,
+    draining,
     importing,
     maps,
+    migration,
     modelling,
     quarantine,
     refresh,
     registry,
     repair,
+    rescue,
     sanitizing,
     update,
     upkeep,
@@ -44,6 +47,10 @@ def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> D
 COMMANDS = {
     "refresh": refresh.full_refresh,
     "update": update.update_from_inboxes,
+    "drain": draining.drain_inboxes,
+    "migrate": migration.migrate_tables,
+    "migrate-table": migration.migrate_table,
+    "rescue": rescue.rescue_rejected_rows,
     "repair": repair.repair_loss_table,
     "check-workbooks": sanitizing.check_workbook_layouts,
     "feature-lines": maps.convert_feature_lines,
