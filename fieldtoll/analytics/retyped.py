@@ -8,7 +8,8 @@ municipality, commodity and month borrows it, if the reports that it otherwise e
 Two reports match only if they have the same place and commodity, and the same total area to one
 decimal. Beyond that, any of their disaster labels, period, amount, parts of the area, farmers and
 volume may have slipped, as long as enough is left to go by. Each way of agreeing is one equality
-key, so reports are grouped and never paired.
+key, so reports are grouped and never paired. Several slips at once fit no such key. For these, each
+report is also scored against its few nearest by amount with the same subject, area and month.
 """
 
 from __future__ import annotations
@@ -19,22 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with_proposals
+from fieldtoll.analytics.report_groups import FARMER_TOLERANCE, NEIGHBOURS, agreeing_measures
 from fieldtoll.core.columns import derive, where_filled, with_absent_as_null
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import null_if_in, replaced, sheet_label
 from fieldtoll.operators.graph import star_edges, with_components
+from fieldtoll.operators.neighbours import neighbour_pairs
 from fieldtoll.operators.periods import with_periods
 from fieldtoll.operators.places import known_places
 from fieldtoll.operators.sanitizer import clean_measures, normalize_text
 from fieldtoll.operators.spelling import near_names
-from fieldtoll.schemas import AREAS, END, GRAND_TOTAL, PLACE, SHEET_CELLS, START, TOTAL_AREA
+from fieldtoll.schemas import (
+    AREAS,
+    END,
+    GRAND_TOTAL,
+    MEASURES,
+    PLACE,
+    SHEET_CELLS,
+    START,
+    TOTAL_AREA,
+)
 
 # Values within these tolerances always count as close, and values twice as far apart never do.
 AMOUNT_TOLERANCE = 0.01
 DAY_TOLERANCE = 31
-FARMER_TOLERANCE = 1
+# A pair that is scored needs so many of the measures, the start and the disaster to agree.
+LEAST_SCORE = 6
 
 # A misspelling has at most one edit for every so many letters, and a commodity's true spelling is
 # at least so many times as frequent.
@@ -45,7 +58,7 @@ USUAL_SPELLING_ODDS = 5
 _SUBJECT = (*PLACE, "commodity")
 _SHOWN = (*_SUBJECT, START, END, GRAND_TOTAL)
 _FIGURES = (*AREAS, "farmers_affected", "volume_loss_mt", GRAND_TOTAL)
-_COMPARED = (*_SUBJECT, "known_place", "disaster", "year", START, END, *_FIGURES)
+_COMPARED = (*_SUBJECT, "known_place", "disaster", "year", START, END, *MEASURES)
 _HAS_FIGURES = f"{GRAND_TOTAL} > 0 AND {TOTAL_AREA} > 0"
 _SPECIFIC = f"{START} IS NOT NULL AND {_HAS_FIGURES}"
 _MONTH = f"trunc({START}, 'month')"
@@ -67,7 +80,8 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
     typed = materialize(cleaned.selectExpr("row_id", "cells", identity, *_COMPARED))
     reports = materialize(typed.groupBy("report", *_COMPARED).agg(F.min("row_id").alias("node")))
     reports = materialize(_with_borrowed_subjects(reports))
-    edges = star_edges(materialize(_match_keys(reports)), "node", ["key", "check"]).distinct()
+    keyed = star_edges(materialize(_match_keys(reports)), "node", ["key", "check"])
+    edges = keyed.union(_scored_edges(reports)).distinct()
     members = materialize(
         with_components(reports, "node", edges).join(typed.drop(*_COMPARED), "report")
     )
@@ -108,7 +122,7 @@ def _cleaned(rows: DataFrame, aliases: DataFrame) -> DataFrame:
             "disaster": replaced("coalesce(disaster_name, '')", r"[^\p{L}\p{N}]+"),
         },
     )
-    kept = ("row_id", "cells", *DATE_CELLS, *_SUBJECT, "disaster", "year", START, END, *_FIGURES)
+    kept = ("row_id", "cells", *DATE_CELLS, *_SUBJECT, "disaster", "year", START, END, *MEASURES)
     return materialize(cleaned.select(*kept)).where(
         f"coalesce(municipality, commodity) != '' AND ({GRAND_TOTAL} != 0 OR {TOTAL_AREA} > 0)"
     )
@@ -225,6 +239,14 @@ def _match_keys(reports: DataFrame) -> DataFrame:
     return keyed.where("usable").drop("usable")
 
 
+def _scored_edges(reports: DataFrame) -> DataFrame:
+    block = (*_SUBJECT, _MONTH, f"nullif({_AREA}, 0)")
+    pairs = neighbour_pairs(reports, [block], [GRAND_TOTAL, "node"], NEIGHBOURS)
+    event = f"int(this.{START} = that.{START}) + int(this.disaster = that.disaster)"
+    close = pairs.where(f"{agreeing_measures()} + {event} >= {LEAST_SCORE}")
+    return close.select("this.node", "that.node")
+
+
 def _grids(value: str, tolerance: float) -> list[str]:
     """The value's cells in two grids, half a cell apart. Close values share at least one."""
     return [f"floor({value} / {2 * tolerance} + {offset})" for offset in (0.0, 0.5)]

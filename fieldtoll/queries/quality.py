@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtoll.analytics import audits, consistency, editions, spellings
 from fieldtoll.analytics.date_recovery import recover_dates
+from fieldtoll.analytics.report_groups import group_reports
 from fieldtoll.analytics.retyped import match_retyped, match_second_office
 from fieldtoll.operators.places import current_municipalities
 from fieldtoll.queries.dataset import Dataset
@@ -77,7 +78,14 @@ def registry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_retyped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that describe the same damage as another."""
+    """For every raw row of both offices, the first row that describes the same damage."""
+    data = Dataset(spark, data_dir)
+    sources = {name: data.table(name) for name in ("loss_rows", "retyped_rows")}
+    return group_reports(sources, data.table("code_lookup"), data.table("place_aliases"))
+
+
+def repeated_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first office's raw rows that were pasted or typed twice, with the values compared."""
     data = Dataset(spark, data_dir)
     return match_retyped(data.raw_rows(), data.table("code_lookup"), data.table("place_aliases"))
 

@@ -64,6 +64,8 @@ def test_rough_figures_match_as_long_as_the_others_agree(spark):
         {GRAND_TOTAL: "1,300"},
         {"date_range_str": "July 2021", "disaster_name": "Strom A"},
         {"date_range_str": "Summer", "disaster_name": None},
+        {GRAND_TOTAL: "1,300", "farmers_affected": "31", "volume_loss_mt": None},
+        {GRAND_TOTAL: "inf"},
     ]
     other = [
         {TOTAL_AREA: "3.2"},
@@ -73,12 +75,12 @@ def test_rough_figures_match_as_long_as_the_others_agree(spark):
     # Each case has a year of its own, so that none can reach its original through another.
     originals = [
         {"year_original": str(year), "date_range_str": f"July 5-9, {year}", GRAND_TOTAL: "1256"}
-        for year in (2018, 2019, 2020, 2021, 2022, 2015, 2016, 2017)
+        for year in (2018, 2019, 2020, 2021, 2022, 2023, 2024, 2015, 2016, 2017)
     ]
     retyped = [row | change for row, change in zip(originals, same + other, strict=True)]
     tables = build.raw_rows(*originals), build.raw_rows(*retyped), build.lookup(), build.aliases()
     matches = match_second_office(*map(spark.createDataFrame, tables)).orderBy("row_id")
-    assert build.values(matches, "original_row_id") == [1, 2, 3, 4, 5, None, None, None]
+    assert build.values(matches, "original_row_id") == [1, 2, 3, 4, 5, 6, 7, None, None, None]
 
 
 def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
@@ -94,6 +96,11 @@ def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
             [
                 {GRAND_TOTAL: f"{float(f'{clean[GRAND_TOTAL]:.3g}'):,.0f}"},
                 {"disaster_name": "see attached"},
+                {
+                    GRAND_TOTAL: f"{clean[GRAND_TOTAL]:.1e}",
+                    "farmers_affected": str(clean["farmers_affected"] + 1),
+                    "volume_loss_mt": None,
+                },
                 {"date_range_str": f"{start:%B %Y}"},
             ]
         )
