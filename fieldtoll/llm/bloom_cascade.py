@@ -8,51 +8,51 @@ For r listed keys in a universe of u, all filters take O(r log(u / r)) bits.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.core.workspace import materialize
+from fieldtoll.llm.bloom import BloomFilter, best_size
 
-# The filters travel inside the query plan. This much holds some five million listed keys.
-CASCADE_BYTES = 16 * 2**20
+# Every running task holds the filters. This much has room for about a hundred million listed keys.
+CASCADE_BYTES = 256 * 2**20
 
 _LEAST_HASHES = 7
-_BYTES_PER_BITMAP = 4096
 
 
 @dataclass(frozen=True)
 class BloomCascade:
-    """The filters in order, each as its number of hashes and its bits."""
+    """The filters in order."""
 
-    levels: tuple[tuple[int, bytes], ...]
+    levels: tuple[BloomFilter, ...]
 
     def contains(self, key: Column) -> Column:
-        """Whether `key` is listed. This is exact for listed keys and those of the universe."""
+        """Whether `key` is listed; exact on the list and the universe. Use it inside `probing`."""
         listed = F.lit(len(self.levels) % 2 == 1)
         for depth, level in reversed(list(enumerate(self.levels))):
-            listed = F.when(_passes(key, depth, *level), listed).otherwise(depth % 2 == 1)
+            listed = F.when(level.passes(key), listed).otherwise(depth % 2 == 1)
         return listed
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade | None:
-    """The cascade for two tables of one column `key`, or None if it would exceed `CASCADE_BYTES`.
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = CASCADE_BYTES
+) -> BloomCascade:
+    """The cascade for two tables of one column `key`. It is an error if it exceeds `max_bytes`.
 
     Keys may repeat. The universe is scanned twice, and only its keys that pass the first filter are
     ever shuffled.
     """
     encoded, opposed = materialize(listed.distinct()), universe
     odds = universe.agg(F.approx_count_distinct("key")).first()[0]
-    levels, room = [], CASCADE_BYTES
+    levels, room = [], max_bytes
     while count := encoded.count():
         hashes = max(_LEAST_HASHES, (odds // count).bit_length())
-        size = max(8, math.ceil(count * hashes / math.log(2) / 8))
-        if (room := room - size) < 0:
-            return None
-        level = hashes, _set_bits(encoded, len(levels), hashes, size)
-        mistaken = opposed.where(_passes(F.col("key"), len(levels), *level))
+        if (room := room - best_size(count, hashes)) < 0:
+            raise ValueError(f"The cascade needs more than the {max_bytes} bytes that it may have.")
+        level = BloomFilter.of(encoded, best_size(count, hashes), hashes, seed=len(levels))
+        mistaken, _ = level.split(opposed, F.col("key"))
         if not levels:
             mistaken = _without(mistaken, encoded)
         levels.append(level)
@@ -63,36 +63,3 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade | None
 def _without(keys: DataFrame, others: DataFrame) -> DataFrame:
     marked = keys.selectExpr("key", "true AS own").union(others.selectExpr("key", "false"))
     return marked.groupBy("key").agg(F.bool_and("own").alias("own")).where("own").select("key")
-
-
-def _place(key: Column, depth: int, number: Column, size: int) -> tuple[Column, Column]:
-    """The byte, and the bit within it, that a key's hash of this number selects."""
-    seeded = F.lit(depth), number, key
-    return F.pmod(F.xxhash64(*seeded), F.lit(size)), F.pmod(F.hash(*seeded), F.lit(8))
-
-
-def _numbers(hashes: int) -> Column:
-    return F.sequence(F.lit(1), F.lit(hashes))
-
-
-def _passes(key: Column, depth: int, hashes: int, bits: bytes) -> Column:
-    def is_set(number: Column) -> Column:
-        byte, bit = _place(key, depth, number, len(bits))
-        value = F.conv(F.hex(F.substring(F.lit(bits), byte.cast("int") + 1, 1)), 16, 10)
-        return F.getbit(value.cast("int"), bit) == 1
-
-    return F.forall(_numbers(hashes), is_set)
-
-
-def _set_bits(keys: DataFrame, depth: int, hashes: int, size: int) -> bytes:
-    """Tasks set the bits, and only the finished bitmaps are collected."""
-    byte, bit = _place(F.col("key"), depth, F.col("number"), size)
-    bitmaps = (
-        keys.select("key", F.explode(_numbers(hashes)).alias("number"))
-        .groupBy((byte - byte % _BYTES_PER_BITMAP).alias("start"))
-        .agg(F.bitmap_construct_agg(byte % _BYTES_PER_BITMAP * 8 + bit))
-    )
-    bits = bytearray(size + _BYTES_PER_BITMAP)
-    for start, bitmap in bitmaps.collect():
-        bits[start : start + _BYTES_PER_BITMAP] = bitmap
-    return bytes(bits[:size])

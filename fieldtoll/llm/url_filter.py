@@ -11,7 +11,8 @@ from fieldtoll.core.columns import derive
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.text import literal, literal_array, replaced
-from fieldtoll.llm.bloom_cascade import build_cascade
+from fieldtoll.llm.bloom import probing
+from fieldtoll.llm.bloom_cascade import CASCADE_BYTES, build_cascade
 from fieldtoll.llm.expressions import ascii_lower, index_range, let, text_or_empty
 from fieldtoll.llm.frames import with_findings
 
@@ -24,6 +25,7 @@ def judge_urls(
     rules: Mapping[str, str] | None = None,
     url_column: str = "url",
     entry_column: str = "entry",
+    cascade_bytes: int | None = CASCADE_BYTES,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `listed` and `verdict`, in place of any columns of these names.
 
@@ -34,7 +36,8 @@ def judge_urls(
     all subdomains. Entries even fit a host that is written with a user, a port or a final dot.
 
     The blocklist is compiled into a Bloom filter cascade that is exact for every key these pages
-    can ask for, so they are judged without a join. A list too large for that is joined instead.
+    can ask for, so they are judged without a join. Every task holds it, so the job stops if it
+    would exceed `cascade_bytes`. With None for that, the blocklist is joined instead.
 
     A null or empty URL, or one without `://`, has an empty host and path and is allowed. URLs of
     any length are judged, and repeated rows alike. Null, blank and repeated entries change nothing.
@@ -49,7 +52,7 @@ def judge_urls(
     blocking = literal_array(rule for rule, verdict in rules.items() if verdict == "block")
     blocked = f"if(rule IS NULL, listed IS NOT NULL, array_contains({blocking}, rule))"
     return derive(
-        _with_listed(pages, F.expr(url), _keys(host, path, entries), entries),
+        _with_listed(pages, F.expr(url), _keys(host, path, entries), entries, cascade_bytes),
         {"host": host, "path": path},
         {"rule": _fitting_rule(rules)},
         {"verdict": f"if({blocked}, 'block', 'allow')"},
@@ -85,14 +88,18 @@ def _keys(host: str, path: str, entries: DataFrame) -> Column:
     )
 
 
-def _with_listed(pages: DataFrame, url: Column, keys: Column, entries: DataFrame) -> DataFrame:
+def _with_listed(
+    pages: DataFrame, url: Column, keys: Column, entries: DataFrame, cascade_bytes: int | None
+) -> DataFrame:
     def ranked(key: Column) -> Column:
         return F.struct(F.length(key), key.alias("key"))
 
     asked = pages.select(url.alias("document"), F.explode(keys).alias("key"))
-    if cascade := build_cascade(entries, asked.select("key")):
+    if cascade_bytes is not None:
+        cascade = build_cascade(entries, asked.select("key"), cascade_bytes)
         found = F.filter(keys, lambda key: cascade.contains(key))
-        return pages.withColumn("listed", F.array_max(F.transform(found, ranked)).key)
+        with probing(pages.sparkSession):
+            return pages.withColumn("listed", F.array_max(F.transform(found, ranked)).key)
     hits = asked.join(lookup_side(entries), "key", "left_semi")
     longest = hits.groupBy("document").agg(F.max(ranked(F.col("key"))).key.alias("key"))
     return with_findings(pages, url, longest, lambda found: {"listed": f"{found}.key"})

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtoll.llm import bloom_cascade
-from fieldtoll.llm.bloom_cascade import build_cascade
+from fieldtoll.llm.bloom import probing
+from fieldtoll.llm.bloom_cascade import CASCADE_BYTES, build_cascade
 from fieldtoll.llm.url_filter import judge_urls
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -45,21 +46,31 @@ def test_the_cascade_is_exact_on_its_universe_and_small(spark):
     listed = spark.range(0, 260_000, 13).selectExpr("string(id) AS key")
     cascade = build_cascade(listed, universe)
     wrong = cascade.contains(F.col("key")) != F.expr("int(key) % 13 = 0")
-    assert universe.union(listed).where(wrong).count() == 0
-    assert len(cascade.levels) >= 3 and sum(len(bits) for _, bits in cascade.levels) < 2 * 20_000
+    with probing(spark):
+        assert universe.union(listed).where(wrong).count() == 0
+    assert len(cascade.levels) >= 3 and sum(level.size for level in cascade.levels) < 2 * 20_000
 
 
-@pytest.mark.parametrize("fits", [True, False])
-def test_urls_worked_out_by_hand_with_a_cascade_and_beyond_its_size(spark, monkeypatch, fits):
-    if not fits:
-        monkeypatch.setattr(bloom_cascade, "CASCADE_BYTES", 0)
+@pytest.mark.parametrize("room", [CASCADE_BYTES, None])
+def test_urls_worked_out_by_hand_with_a_cascade_and_with_a_join(spark, room):
     pages = with_clashing_columns(column(spark, "url", [case[0] for case in CASES]), "host", "rule")
-    judged = judge_urls(pages, column(spark, "entry", ENTRIES), RULES)
+    judged = judge_urls(pages, column(spark, "entry", ENTRIES), RULES, cascade_bytes=room)
     rows = judged.orderBy("n").select("url", "host", "path", "rule", "listed", "verdict").collect()
     assert list(map(tuple, rows)) == CASES
     assert_clashing_columns_survive(judged)
     assert_no_python(judged)
-    assert ("Join" not in plan_of(judged)) == fits
+    assert ("Join" not in plan_of(judged)) == bool(room)
+
+
+def test_a_cascade_of_many_megabytes_needs_no_join_and_stays_out_of_the_plan(spark, monkeypatch):
+    monkeypatch.setattr(bloom_cascade, "best_size", lambda keys, hashes: 20 * 2**20)
+    pages = spark.range(100_000).selectExpr("id", "concat('http://site', id, '.test/a') AS url")
+    blocklist = spark.range(0, 100_000, 7).selectExpr("concat('site', id, '.test') AS entry")
+    judged = judge_urls(pages, blocklist)
+    assert judged.where("(verdict = 'block') != (id % 7 = 0)").count() == 0
+    assert "Join" not in plan_of(judged) and len(plan_of(judged)) < 100_000
+    with pytest.raises(ValueError, match="bytes"):
+        judge_urls(pages, blocklist, cascade_bytes=2**20)
 
 
 def test_empty_tables_and_faulty_rules(spark):
