@@ -17,7 +17,7 @@ from fieldtoll.core.columns import quoted
 from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.expressions import all_matches, ascii_lower, let, text_or_empty, without_last
-from fieldtoll.llm.frames import document_key, unused_name, with_findings
+from fieldtoll.llm.frames import document_key, having_findings, unused_name, with_findings
 
 # After lower-casing, a word is a run of anything but ASCII punctuation, controls and spaces.
 WORD = r"[a-z0-9\P{ASCII}]+"
@@ -79,7 +79,7 @@ def find_contamination(
     lengths = [row.length for row in windows.select("length").distinct().collect()]
     schemes = {length: _scheme(length, window_words) for length in lengths or [window_words]}
     seeds = _seeds(texts, _window_fingerprints(windows, schemes), set(schemes.values()))
-    candidates = _extend(texts.join(lookup_side(seeds), "document"))
+    candidates = _extend(having_findings(texts, seeds))
     hits = candidates.join(lookup_side(windows.select("phrase", "item_id")), "phrase")
     item_ids = f"array<{benchmark.schema[item_id_column].dataType.simpleString()}>"
     n_words = unused_name()

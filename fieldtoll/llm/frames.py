@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive, quoted
-from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.distribution import fits_broadcast, is_plain_scan
 from fieldtoll.core.workspace import materialize
+from fieldtoll.llm.bloom import BloomFilter, best_size
+
+# Every running task holds a sieve. One that has more keys than room only lets more rows through.
+SIEVE_BYTES = 128 * 2**20
+
+_SIEVE_HASHES = 7
 
 
 def unused_name() -> str:
@@ -24,21 +30,48 @@ def document_key(id_column: str, content_column: str) -> Column:
     return F.struct(F.col(quoted(id_column)).alias("id"), digest).alias("document")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` in a form that is cheap to read again."""
+    return rows if is_plain_scan(rows) else materialize(rows)
+
+
 def with_findings(
     rows: DataFrame, key: Column, findings: DataFrame, columns: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
     """Add columns to `rows` from `findings`, which holds at most one row per `document`.
 
     `columns` gets the name of a struct of a row's findings, null if it has none, and gives the new
-    columns as SQL. Findings are broadcast if they measure small; otherwise `rows` is shuffled once,
-    by its nearly unique key, and with only those columns that are used afterwards.
+    columns as SQL. Findings are broadcast if they measure small. Otherwise `rows` are read twice:
+    those that may have findings are shuffled by their nearly unique key, and the others stay put.
     """
-    own, found = unused_name(), unused_name()
-    side = lookup_side(findings).select(F.struct("*").alias(found))
-    joined = rows.withColumn(own, key).join(side, F.col(own) == F.col(f"{found}.document"), "left")
+    own, found, findings = unused_name(), unused_name(), stored(findings)
+    keyed, side = rows.withColumn(own, key), findings.select(F.struct("*").alias(found))
+    same_document = F.col(own) == F.col(f"{found}.document")
+    if fits_broadcast(findings):
+        joined = keyed.join(F.broadcast(side), same_document, "left")
+    else:
+        suspects, others = _sieve(findings).split(keyed, F.col(own))
+        joined = suspects.join(side.hint("merge"), same_document, "left")
+        joined = joined.unionByName(others, allowMissingColumns=True)
     return derive(joined, columns(found)).drop(own, found)
 
 
+def having_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """The inner join of both by `document`. Hardly any row without findings is shuffled for it."""
+    findings = stored(findings)
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "document")
+    suspects, _ = _sieve(findings).split(rows, F.col("document"))
+    return suspects.join(findings.hint("merge"), "document")
+
+
+def _sieve(findings: DataFrame) -> BloomFilter:
+    count = findings.count()
+    hashes = max(1, min(_SIEVE_HASHES, SIEVE_BYTES // best_size(count, 1)))
+    size = min(best_size(count, hashes), SIEVE_BYTES)
+    return BloomFilter.of(findings.select("document"), size, hashes)
+
+
 def with_fields(rows: DataFrame, struct: str) -> DataFrame:
     """Add the fields of the SQL expression `struct` as columns, computing it once per row."""
     name = unused_name()
