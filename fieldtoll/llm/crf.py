@@ -9,13 +9,11 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import repeat
+from itertools import groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
 
-# Training cuts chains to this length, so that all of them advance together in few steps.
-_PIECE = 48
 _NO_EDGE = 2
 
 
@@ -62,18 +60,22 @@ def fit_crf(chains: Sequence[LabelledChain], steps: int = 120, penalty: float =
     names = sorted({name for chain in chains for item in chain.features for name in item})
     if not names:
         raise ValueError("There is nothing labelled to learn from.")
-    slots, features, kinds, labels = _lay_out(chains, {name: n for n, name in enumerate(names)})
-    observed = np.zeros((*kinds.shape, 2, 2))
-    observed[*np.indices(kinds.shape), np.roll(labels, 1, axis=1), labels] = 1
+    batches = _batches(chains)
+    slots, features, kinds, labels = _lay_out(batches, {name: n for n, name in enumerate(names)})
+    shapes = [(len(batch), len(batch[-1].labels), 2, 2) for batch in batches]
+    ends = np.cumsum([count * width for count, width, *_ in shapes])
+    observed = np.zeros((len(kinds), 2, 2))
+    observed[np.arange(len(kinds)), np.roll(labels, 1), labels] = 1
 
     parameters = np.zeros(len(names) + 8)
     weights, transitions = parameters[:-8], parameters[-8:].reshape(2, 2, 2)
     momentum = scale = 0.0
     for step in range(1, steps + 1):
         scores = np.concatenate([transitions, np.zeros((1, 2, 2))])[kinds]
-        scores[..., 1] += np.bincount(slots, weights[features], kinds.size).reshape(-1, _PIECE, 1)
-        surplus = observed - _edge_marginals(scores)
-        for_features = np.bincount(features, surplus[..., 1].sum(2).ravel()[slots], len(names))
+        scores[..., 1] += np.bincount(slots, weights[features], len(kinds))[:, None]
+        marginals = map(_edge_marginals, map(np.reshape, np.split(scores, ends), shapes))
+        surplus = observed - np.concatenate([batch.reshape(-1, 2, 2) for batch in marginals])
+        for_features = np.bincount(features, surplus[..., 1].sum(1)[slots], len(names))
         for_transitions = [surplus[kinds == kind].sum(0) for kind in (0, 1)]
         gradient = np.append(for_features, for_transitions) - penalty * parameters
         momentum = 0.8 * momentum + 0.2 * gradient
@@ -82,21 +84,28 @@ def fit_crf(chains: Sequence[LabelledChain], steps: int = 120, penalty: float =
     return ChainCrf(dict(zip(names, weights.tolist())), transitions.tolist())
 
 
-def _lay_out(chains: Sequence[LabelledChain], numbers: dict[str, int]) -> tuple[np.ndarray, ...]:
-    """The slot and number of every feature of an item, and the slots' kinds and labels by piece.
+def _batches(chains: Sequence[LabelledChain]) -> list[list[LabelledChain]]:
+    """Whole chains that can advance together, the longest last and under twice the shortest."""
+    by_length = sorted((chain for chain in chains if chain.labels), key=lambda one: len(one.labels))
+    alike = groupby(by_length, lambda one: len(one.labels).bit_length())
+    return [list(batch) for _, batch in alike]
 
-    Slots that fill up a piece have no features and no edge, and so add nothing to any gradient.
+
+def _lay_out(batches: list[list[LabelledChain]], numbers: dict[str, int]) -> tuple[np.ndarray, ...]:
+    """The slot and number of every feature of an item, and each slot's kind of edge and label.
+
+    Slots that fill a chain up to its batch's longest have no features and no edge, and so add
+    nothing to any gradient.
     """
     occurrences, kinds, labels = [], [], []
-    for chain in chains:
-        for slot, item in enumerate(chain.features, len(labels)):
-            occurrences += [(slot, numbers[name]) for name in item]
-        filling = -len(chain.labels) % _PIECE
-        kinds += [*chain.edge_kinds, *[_NO_EDGE] * filling]
-        labels += [*chain.labels, *[False] * filling]
-    kinds, labels = (np.array(values, int).reshape(-1, _PIECE) for values in (kinds, labels))
-    kinds[:, 0] = _NO_EDGE
-    return *np.array(occurrences).T, kinds, labels
+    for batch in batches:
+        for chain in batch:
+            for slot, item in enumerate(chain.features, len(labels)):
+                occurrences += [(slot, numbers[name]) for name in item]
+            filling = len(batch[-1].labels) - len(chain.labels)
+            kinds += [_NO_EDGE, *chain.edge_kinds[1:], *[_NO_EDGE] * filling]
+            labels += [*chain.labels, *[False] * filling]
+    return *np.array(occurrences).T, np.array(kinds), np.array(labels, int)
 
 
 def _edge_marginals(scores: np.ndarray) -> np.ndarray:

@@ -1,9 +1,10 @@
-"""A page as its leaf blocks, the runs of text between block-level tags, and their features."""
+"""A page as its leaf blocks, the runs of text between block-level tags, with their ancestors."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -30,28 +31,36 @@ IMPLIED_ENDS = {
 # Tags and words of class names that sites use for their content, and for what surrounds it. They
 # are only features, pooled so that a name missing from the labelled pages still counts.
 CONTENT_CUES = frozenset("article content entry main post story".split())
-SURROUNDING_CUES = frozenset(
-    """ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer form header
-    login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+ADVERT_CUES = frozenset(
+    """ad ads adsbygoogle advert advertisement anzeige promo publicidad sponsor sponsored
+    werbung""".split()
+)
+SURROUNDING_CUES = ADVERT_CUES.union(
+    """alert aside banner breadcrumb breadcrumbs comentarios comment commentaires comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form
+    header kommentare login masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies reply share sidebar social subscribe widget""".split()
 )
 
 _KNOWN_WORDS = BLOCK_TAGS | CONTENT_CUES | SURROUNDING_CUES
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The rest of a class name like `has-sidebar` says what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|no|with|without|category|tag|topic)(?![a-z])\S*")
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Context(NamedTuple):
-    """What the block-level ancestors of some text say about it."""
+@dataclass(eq=False)
+class Context:
+    """A block-level element, or an inline one that names itself as surroundings."""
 
     tag: str = "body"
+    # Elements are numbered in the order of their start tags.
     number: int = 0
-    parent_number: int = 0
+    parent: Context | None = field(default=None, repr=False)
+    # Its tag and the words of its own names, and these together with its ancestors' known ones.
+    words: frozenset[str] = frozenset()
     names: frozenset[str] = frozenset()
-    # The last two kinds of cue on the way in: "c" for content and "s" for surroundings.
-    cues: str = ""
 
 
 class Block(NamedTuple):
@@ -61,7 +70,10 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks that hold visible text, in page order, with their white space collapsed."""
+    """The blocks that hold visible text, in page order, with their white space collapsed.
+
+    An advert in the middle of a block becomes a block of its own, after the text around it.
+    """
     parser = _BlockParser()
     # Unlike a browser, the standard parser fails on unknown marked sections and endless numbers.
     parser.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
@@ -70,33 +82,11 @@ def leaf_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def block_features(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
-    """Each block's features, and whether it has the same parent as the block before it."""
-    marks_content = any(block.context.cues.endswith("c") for block in blocks)
-    features, siblings, parent = [], [], None
-    for position, (text, link_share, context) in enumerate(blocks):
-        cues = context.cues or ("outside" if marks_content else "unmarked")
-        features.append(
-            [
-                *sorted(context.names),
-                f"cues={cues}",
-                f"tag={context.tag}",
-                f"tag={context.tag} cues={cues}",
-                f"length={min(len(text).bit_length(), 10)} cues={cues}",
-                f"links={round(3 * link_share)}",
-                f"sentence={text[-1] in '.!?。'}",
-                f"copyright={'©' in text}",
-                f"fifth={5 * position // len(blocks)}",
-            ]
-        )
-        siblings.append(int(context.parent_number == parent))
-        parent = context.parent_number
-    return features, siblings
-
-
 class _Element(NamedTuple):
     tag: str
     context: Context
+    # The context of the nearest block-level element.
+    frame: Context
     hidden: bool
     in_link: bool
 
@@ -106,26 +96,31 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
+        root = Context()
         self.blocks: list[Block] = []
-        self._path = [_Element("", Context(), False, False)]
+        self._path = [_Element("", root, root, False, False)]
         self._open = Counter()
-        self._pieces: list[str] = []
-        self._linked = self._elements = 0
+        self._pieces: list[tuple[str, _Element]] = []
+        self._elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and not (self._path[-1].hidden and self._open_unseen()):
             self.handle_endtag("p")
-            while self._path[-1].context.tag in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(self._path[-1].context.tag)
+            while self._path[-1].frame.tag in IMPLIED_ENDS.get(tag, ()):
+                self.handle_endtag(self._path[-1].frame.tag)
         if tag in VOID_TAGS:
             return self.handle_data(" " if tag == "br" else "")
         values = {name: value or "" for name, value in attrs}
-        _, context, hidden, in_link = self._path[-1]
-        if tag in BLOCK_TAGS and tag not in ("html", "body"):
-            context = self._enter(context, tag, values)
+        _, context, frame, hidden, in_link = self._path[-1]
+        words = _words(tag, values)
+        if tag in BLOCK_TAGS:
+            if tag not in ("html", "body"):
+                context = frame = self._enter(context, tag, words)
+        elif words & SURROUNDING_CUES and not (self._open["pre"] or self._open["code"]):
+            context = self._enter(context, tag, words)
         hidden = hidden or tag in UNSEEN_TAGS or "hidden" in values
         hidden = hidden or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
-        self._path.append(_Element(tag, context, hidden, in_link or "href" in values))
+        self._path.append(_Element(tag, context, frame, hidden, in_link or "href" in values))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,25 +136,36 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._path[-1].hidden:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._path[-1].in_link else 0
+            self._pieces.append((data, self._path[-1]))
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                share = min(1, self._linked / len(text))
-                self.blocks.append(Block(text, share, self._path[-1].context))
-            self._pieces, self._linked = [], 0
+            running, adverts = [], []
+            for data, element in self._pieces:
+                is_inline = element.context is not element.frame
+                is_advert = is_inline and element.context.words & ADVERT_CUES
+                (adverts if is_advert else running).append((data, element))
+            self._add_block(running)
+            self._add_block(adverts)
+            self._pieces = []
+
+    def _add_block(self, pieces: list[tuple[str, _Element]]) -> None:
+        if text := " ".join("".join(data for data, _ in pieces).split()):
+            linked = sum(len(data.strip()) for data, element in pieces if element.in_link)
+            contexts = {element.context for data, element in pieces if data.strip()}
+            context = contexts.pop() if len(contexts) == 1 else pieces[0][1].frame
+            self.blocks.append(Block(text, min(1, linked / len(text)), context))
 
     def _open_unseen(self) -> bool:
         return any(self._open[tag] for tag in UNSEEN_TAGS)
 
-    def _enter(self, outer: Context, tag: str, values: dict[str, str]) -> Context:
-        label = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(label))}
-        cue = "s" if words & SURROUNDING_CUES else "c" if words & CONTENT_CUES else ""
-        cues = outer.cues if outer.cues.endswith(cue) else outer.cues[-1:] + cue
-        # Only known words are handed down, which keeps a deep page's feature sets small.
-        inherited = outer.names & _KNOWN_WORDS
+    def _enter(self, outer: Context, tag: str, words: frozenset[str]) -> Context:
         self._elements += 1
-        return Context(tag, self._elements, outer.number, inherited | words, cues)
+        # Only known words are handed down, which keeps a deep page's feature sets small.
+        return Context(tag, self._elements, outer, words, outer.names & _KNOWN_WORDS | words)
+
+
+def _words(tag: str, values: dict[str, str]) -> frozenset[str]:
+    label = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    words = _NAME_WORD.findall(_MODIFIER.sub("", label))
+    return frozenset([*tag.split("-"), *map(str.lower, words)])

@@ -12,7 +12,8 @@ from fieldtoll.llm.arrays import limit_batches
 from fieldtoll.llm.crf import ChainCrf, LabelledChain, fit_crf
 from fieldtoll.llm.expressions import text_or_empty
 from fieldtoll.llm.frames import bounded_sample
-from fieldtoll.llm.html_blocks import block_features, leaf_blocks
+from fieldtoll.llm.html_blocks import leaf_blocks
+from fieldtoll.llm.html_features import block_features
 
 
 def train_extractor(

@@ -45,6 +45,8 @@ def model(spark):
         ("<div>a<div>b</div>c</div></div></span>d<hr>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<span style='DISPLAY: none'>c</span><button>d</button>e", ["be"]),
         ("<noscript><p>a</noscript>b<![weird]>c<![if x]>d", ["bcd"]),
+        ("<p>a <span class=ad>buy</span> b <a class=related href=/>c</a>", ["a b c", "buy"]),
+        ("<pre>a <span class=ad>b</span></pre>", ["a b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>1 < 2", ["a", "b", "c", "1 < 2"]),
     ],
 )
@@ -88,6 +90,32 @@ def test_an_item_without_evidence_takes_the_label_of_its_siblings():
     assert model.decode([["unknown"]], [0]) == [False]
 
 
+def test_training_sees_every_edge_of_a_long_chain():
+    kinds = [int(place == 96) for place in range(200)]
+    chains = [
+        LabelledChain(
+            [[str(first)]] * 96 + [["vague"]] * 104, kinds, [first] * 96 + [not first] * 104
+        )
+        for first in (False, True)
+    ]
+    (stay_false, turn_true), (turn_false, stay_true) = fit_crf(chains * 5).transitions[1]
+    assert min(turn_true, turn_false) > max(stay_false, stay_true) + 1
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div class='wrap has-sidebar'><article>{main}</article><aside>{0}</aside></div>",
+        "<nav>{menu}</nav><article class='post comments-open category-social'>{main}</article>",
+        "<form><nav>{menu}</nav><div id=content>{main}</div><footer>{0}</footer></form>",
+        "<main class='content sidebar-right'>{main}<ins class=ad>{0}</ins></main>",
+    ],
+)
+def test_a_misleading_name_around_the_article_does_not_lose_it(spark, model, template):
+    pages = table(spark, [page(2000 + n, template) for n in range(20)], LABELLED)
+    assert extract_main_text(pages, model).where("text = main_text").count() >= 19
+
+
 def test_held_out_pages_and_a_held_out_layout(spark, model):
     pages = [page(1000 + n, (*SEEN, UNSEEN)[n % 4]) for n in range(200)]
     extracted = extract_main_text(table(spark, pages, LABELLED), model)
