@@ -12,15 +12,20 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 from fieldtoll.functions.text import matches, replaced
 from fieldtoll.llm.expressions import let
-from fieldtoll.llm.person_names import FAMILY_ENDINGS, LETTERS
+from fieldtoll.llm.person_names import FAMILY_ENDINGS, GIVEN_ENDINGS, LETTERS
+
+# A letter or digit of a script that puts spaces between its words, and so shows where they end.
+WORD_CHARACTER = r"[\p{L}\p{N}&&[^\u0E00-\u0EFF\u2E80-\uD7FF]]"
+WORD_START, WORD_END = f"(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
 
 
 @dataclass(frozen=True)
 class EntityKind:
     """`pattern`, `lead` and `trail` are Java regular expressions without capturing groups.
 
-    The rest is SQL: `identity` in terms of `core`, `surrogate` in terms of `identity`, `attempt`
-    and a secret `seed`, and `written` in terms of `core` and `surrogate`.
+    The rest is SQL: `identity` in terms of `core`, `surrogate` in terms of `identity` and a secret
+    `seed`, and `written` in terms of `core` and `surrogate`. Once an entity's format has no free
+    value left, its `width` grows from 0, and `surrogate` draws from a wider format that is valid.
     """
 
     name: str
@@ -59,6 +64,10 @@ def _scrambled(text: str) -> str:
     return let(scrambled, hexadecimal=matches(text, r"\A[0-9a-f]{8,}+\z"))
 
 
+def _padded(text: str, filler: str) -> str:
+    return f"concat({text}, repeat('{filler}', width))"
+
+
 def _compact(text: str) -> str:
     return replaced(text, "[^0-9A-Z]")
 
@@ -100,22 +109,33 @@ def _bank_account() -> str:
 def _ip_address() -> str:
     """Each number keeps its count of digits, unless such addresses prove scarce."""
     octet = (
-        f"CASE WHEN attempt > 3 THEN {_draw('256', 'i')} WHEN length(n) = 1 THEN {_draw('10', 'i')}"
+        f"CASE WHEN width > 0 THEN {_draw('256', 'i')} WHEN length(n) = 1 THEN {_draw('10', 'i')}"
         f" WHEN length(n) = 2 THEN 10 + {_draw('90', 'i')} ELSE 100 + {_draw('156', 'i')} END"
     )
     return f"array_join(transform(split(identity, '[.]'), (n, i) -> string({octet})), '.')"
 
 
-def _family_name() -> str:
-    """A stem of alternating consonants and vowels in the name's script, longer on a retry."""
+def _by_script(choices: dict[str, tuple[str, str]]) -> str:
+    """The pair for the script of the identity, as an array."""
     cases = " ".join(
-        f"WHEN {matches('identity', rf'\p{{Is{script}}}')} THEN array('{consonants}', '{vowels}')"
-        for script, (consonants, vowels) in LETTERS.items()
+        f"WHEN {matches('identity', rf'\p{{Is{script}}}')} THEN array{pair}"
+        for script, pair in choices.items()
     )
+    return f"(CASE {cases} ELSE array{choices['Latin']} END)"
+
+
+def _name(name: str, ending: str = "''", trail: str = "") -> EntityKind:
+    """A word of a name. Its surrogate alternates consonants and vowels of its script."""
     letter = _pick("letters[int(n % 2)]", "n")
-    drawn = f"transform(sequence(0, 4 + attempt DIV 2 * 2), n -> {letter})"
-    letters = f"CASE {cases} ELSE array{LETTERS['Latin']} END"
-    return let(f"initcap(array_join({drawn}, ''))", letters=letters)
+    drawn = f"array_join(transform(sequence(0, 4 + 2 * width), n -> {letter}), '')"
+    return EntityKind(
+        name,
+        NAME_WORD,
+        f"concat({let(drawn, letters=_by_script(LETTERS))}, {ending})",
+        trail=trail,
+        identity="lower(core)",
+        written="if(core = upper(core), upper(surrogate), initcap(surrogate))",
+    )
 
 
 def _number(name: str, pattern: str, surrogate: str, lead: str = "") -> EntityKind:
@@ -129,6 +149,10 @@ _SECRET_LABEL = (
 _SECRET_VALUE = r"""(?:["'][^\s"']{6,}+|(?:(?<==)|(?=[^\s"']{0,64}\d))[^\s"',;&]{5,}[\w=!])"""
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+# Groups of digits may also be years, so they need a card network's first digits or this label.
+_CARD_LABEL = r"(?i:card(?: number| no\.?)?:? {1,3})"
+_CARD_GROUPS = r"(?:[ -]?\d{4}){3}"
 
 # Where several patterns fit at one place, the first decides. Check digits are not demanded, since a
 # mistyped number still gives away the real one.
@@ -136,46 +160,63 @@ PATTERN_KINDS = (
     EntityKind(
         "secret",
         _SECRET_LABEL + _SECRET_VALUE,
-        _scrambled("identity"),
+        _scrambled(_padded("identity", "a")),
         lead=_SECRET_LABEL + """["']?""",
     ),
     EntityKind(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]{{0,63}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        rf"[\p{{L}}&&{WORD_CHARACTER}]{{2,24}}",
         let(
-            f"concat({_scrambled('left(identity, length(identity) - length(top))')}, top)",
+            f"concat({_scrambled('left(address, length(address) - length(top))')}, top)",
+            address="concat(repeat('a', width), identity)",
             top="substring_index(identity, '.', -1)",
         ),
         identity="lower(core)",
         written=_IN_CASE_OF_CORE,
     ),
     EntityKind(
-        "access_key", rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", _scrambled("identity"), lead=_KEY_PREFIX
+        "access_key",
+        rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+",
+        _scrambled(_padded("identity", "A")),
+        lead=_KEY_PREFIX,
     ),
     _number(
         "bank_account",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
         _bank_account(),
     ),
-    _number("card", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", _card_number()),
+    _number(
+        "card",
+        rf"{_CARD_LABEL}\d{{4}}{_CARD_GROUPS}|(?:[3-6]\d|2[2-7])\d\d{_CARD_GROUPS}|\d{{16}}"
+        r"|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+        _card_number(),
+        lead=_CARD_LABEL,
+    ),
     _number("social_security", r"\d{3}-\d\d-\d{4}", _scrambled("identity")),
     EntityKind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address()),
+    EntityKind(
+        "ipv6_address",
+        r"(?=\p{XDigit}{4}:)(?=[a-fA-F:]{0,38}\d)\p{XDigit}{4}"
+        rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,6}}:(?:{_HEXTET}{{1,6}}|:))",
+        _map_characters("identity", f"if(c = ':', c, {_pick(repr(digits + 'abcdef'), 'i')})"),
+        lead=".",
+        identity="lower(core)",
+        written="if(core = lower(core), surrogate, upper(surrogate))",
+    ),
     _number(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-]|(?<!\d )[2-9]\d\d (?=[2-9]))\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
-        f"concat(2 + {_draw('8', '-1')}, {_scrambled('substr(identity, 2)')})",
+        f"concat(2 + {_draw('8', '-1')}, {_scrambled(_padded('substr(identity, 2)', '0'))})",
         lead=r"\+\d{1,3}(?!\d)|\+[17]|\+\d\d",
     ),
 )
 
-# These two are single words, and count only in a document that gives them as part of a name.
-NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}+"
-GIVEN_NAME = EntityKind("given_name", NAME_WORD, surrogate="NULL")
-FAMILY_NAME = EntityKind(
-    "family_name",
-    NAME_WORD,
-    _family_name(),
-    trail=rf"(?<=\p{{L}}{{3}})(?:{'|'.join(FAMILY_ENDINGS)})",
-)
-KINDS = (*PATTERN_KINDS, GIVEN_NAME, FAMILY_NAME)
+# These are single words, and count only in a document that gives them as part of a name.
+NAME_WORD = r"(?:Mc|Mac|O')?\p{Lu}(?:\p{Ll}{1,30}+|\p{Lu}{1,30}+)"
+GIVEN_NAME = _name("given_name")
+FEMALE_NAME = _name("female_name", f"{_by_script(GIVEN_ENDINGS)}[0]")
+MALE_NAME = _name("male_name", f"{_by_script(GIVEN_ENDINGS)}[1]")
+FAMILY_NAME = _name("family_name", trail=rf"(?<=\p{{L}}{{3}})(?iu:{'|'.join(FAMILY_ENDINGS)})")
+KINDS = (*PATTERN_KINDS, GIVEN_NAME, FEMALE_NAME, MALE_NAME, FAMILY_NAME)

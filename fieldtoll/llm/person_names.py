@@ -7,20 +7,38 @@ from collections.abc import Iterable
 
 # Common given names. Each entry holds those of one script and gender.
 GIVEN_NAMES = (
-    """Alice Amanda Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma
-    Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria María Marie Mary
-    Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""",
-    """Ahmed Andreas Andrew Antonio Carlos Charles Christopher Daniel David François George Hans
-    Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Nicolas Paul
-    Pedro Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang""",
+    """Alice Amanda Amy Ana Angela Anna Anne Ashley Barbara Betty Camille Carmen Catherine Charlotte
+    Christine Claire Claudia Deborah Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane
+    Jennifer Jessica Julia Karen Kimberly Laura Linda Lisa Lucía Margaret Maria María Marie Mary
+    Melissa Michelle Monika Nancy Nathalie Nicole Olivia Patricia Priya Rachel Rebecca Sabine Sandra
+    Sarah Sharon Sofia Sophie Stephanie Susan Ursula""",
+    """Adam Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles
+    Christopher Daniel David Donald Edward Eric Fernando François George Hans Henry Jacob Jacques
+    James Jason Javier Jeffrey John Jonathan Jorge José Joseph Joshua Juan Jürgen Kenneth Kevin
+    Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas Patrick Paul Pedro Peter Pierre Rahul
+    Richard Robert Ronald Ryan Samuel Stefan Stephen Steven Thomas Timothy William Wolfgang""",
     "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
     "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 )
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Sra Srta",
+    "male": "Mr Herr Sr",
+    "unknown": "Dr Prof Mx",
+}
+
+# Words that stand between the parts of a name, and are kept.
+PARTICLES = "al bin da das de del della den der di dos du el ibn la las le los ter van von".split()
+
+# Words that headlines capitalize, and that are no part of a name.
+FUNCTION_WORDS = "And Are As At But By For From Has In Is It Of On Or That The To Was With".split()
+
+# Names that also open questions and wishes, and the words that show when they do.
+VERB_NAMES = "Can Do Grant Hope Mark May Will".split()
+VERB_OBJECTS = "I he it my she that the there they this we you your".split()
 
 # Endings of family names that show gender or origin, and are kept.
 FAMILY_ENDINGS = "son sen ez ski ska ova ов ова ев ева ин ина ский ская ίδης ίδου ος ου".split()
@@ -32,6 +50,9 @@ LETTERS = {
     "Latin": ("bdfghklmnprstvz", "aeiou"),
 }
 
+# How a made-up given name of a woman and of a man ends, by Unicode script.
+GIVEN_ENDINGS = {"Cyrillic": ("а", "ий"), "Greek": ("α", "ος"), "Latin": ("a", "o")}
+
 
 def given_name_swaps(key: str, groups: Iterable[str]) -> dict[str, str]:
     """For each name the next in a keyed circle of its group: never itself, and no two the same.

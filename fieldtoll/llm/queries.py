@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,10 +106,11 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, and how many of which kinds it got.
 
-    The key is the session's `SURROGATE_KEY_SETTING`. Leave that unset only for trials.
+    The key is the session's `SURROGATE_KEY_SETTING`. Without it, each run draws one of its own.
     """
     if not (key := spark.conf.get(SURROGATE_KEY_SETTING, "")):
-        log.warning("Without %s, anyone can test guesses at a surrogate.", SURROGATE_KEY_SETTING)
+        log.warning("Without %s, no other run gives these surrogates.", SURROGATE_KEY_SETTING)
+        key = secrets.token_hex()
     return replace_personal_data(_documents(spark, data_dir), key).selectExpr(
         "doc_id",
         "text",
@@ -141,7 +143,7 @@ def sentence_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much it resembles the benchmark, and its rank if it is among the 5% drawn."""
+    """Per document, how much it resembles the benchmark, and its rank among the 5% drawn."""
     documents = _documents(spark, data_dir)
     drawn = draw(documents, fit_importance(documents, Dataset(spark, data_dir).table("benchmark")))
     return drawn.selectExpr("document.id AS doc_id", "n_features", "weight", "score", "rank")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,21 +14,23 @@ from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.text import literal, literal_array, matches
 from fieldtoll.llm.entities import (
-    FAMILY_NAME,
     GIVEN_NAME,
     KINDS,
-    NAME_WORD,
     PATTERN_KINDS,
+    WORD_END,
+    WORD_START,
     EntityKind,
 )
 from fieldtoll.llm.expressions import all_matches, let, text_or_empty
 from fieldtoll.llm.frames import document_key, with_findings
-from fieldtoll.llm.person_names import GIVEN_NAMES, TITLES, given_name_swaps
+from fieldtoll.llm.name_search import LONE_WORD, RUN, name_words
+from fieldtoll.llm.person_names import GIVEN_NAMES, given_name_swaps
 
-# A format that is still crowded after so many draws gains a digit with each further one.
-DRAWS_IN_FORMAT = 8
+# A format counts as exhausted for an entity once so many draws in one pass find no free value.
+MOST_DRAWS = 256
 
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_MOST_WIDENINGS = 16
+_PATTERNS = "|".join(kind.pattern for kind in PATTERN_KINDS)
 
 
 def replace_personal_data(
@@ -37,118 +39,156 @@ def replace_personal_data(
     given_names: Iterable[str] = GIVEN_NAMES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    more_names: DataFrame | None = None,
 ) -> DataFrame:
     """Put surrogates into the texts, and list the `kind` and `surrogate` of each in `entities`.
 
     Found are e-mail and IP addresses, phone, card, bank and social security numbers, secrets, and
-    names that begin with a title or one of `given_names`. A document that gives a name also loses
-    its parts wherever they stand alone. Surrogates keep format, check digits, script and gender.
+    names that begin with a title, one of `given_names` or one of the table `more_names` (`name`,
+    `gender`). A document that gives a name also loses its parts wherever they stand alone.
+    Surrogates keep format, check digits, script and gender, which a title may show.
 
     Throughout the table, one entity gets one surrogate however it is written, and two entities
-    never the same. Given names swap places; no other surrogate equals a real entity of the table.
-    Of entities that draw the same surrogate, the least keeps it and the others draw again. Anyone
-    who has `key`, or a query plan of this job, can test guesses, so keep both secret.
-
-    Texts of any length are searched whole. A null or empty text, like any without findings, stays
-    as it is, and repeated rows get equal results. `entities` replaces any column of that name.
+    never the same. `given_names` swap places; no other surrogate equals a real entity of the table.
+    An entity whose draw is taken draws again. Only if its format is exhausted does it get a longer
+    surrogate, which is still valid. Anyone who has `key`, or a query plan of this job, can test
+    guesses, so keep both secret.
+
+    Texts of any length are searched whole, in time linear in their mentions. A null or empty text,
+    like any without findings, stays as it is, and repeated rows get equal results. `entities`
+    replaces any column of that name.
     """
-    swaps = given_name_swaps(key, given_names)
+    swaps = {old.lower(): new.lower() for old, new in given_name_swaps(key, given_names).items()}
     document = document_key(id_column, text_column)
     texts = documents.select(document, F.expr(text_or_empty(text_column)).alias("text"))
-    found = materialize(_search(texts, swaps))
-    mentions = materialize(_identify(found, swaps))
+    mentions = materialize(_mentions(materialize(_search(texts)), swaps, more_names))
+    present = {name for (name,) in mentions.select("kind").distinct().collect()}
+    kinds = [kind for kind in KINDS if kind.name in present or kind is GIVEN_NAME]
+    mentions = materialize(_identify(mentions, kinds))
     entities = materialize(mentions.select("kind", "identity").distinct())
-    written = _by_kind(lambda kind: f"concat(lead, {kind.written}, trail)")
+    written = _by_kind(kinds, lambda kind: f"concat(lead, {kind.written}, trail)")
     replacements = (
-        mentions.join(lookup_side(_surrogates(entities, key, swaps)), ["kind", "identity"])
-        .selectExpr("document", f"struct(position, kind, {written} AS surrogate) AS entity")
-        .groupBy("document")
+        mentions.join(lookup_side(_surrogates(entities, kinds, key, swaps)), ["kind", "identity"])
+        .selectExpr("document", "has_runs", f"struct(position, kind, {written} surrogate) entity")
+        .groupBy("document", "has_runs")
         .agg(F.sort_array(F.collect_list("entity")).alias("entities"))
-        .join(found.select("document", "names"), "document")
     )
 
     def columns(findings: str) -> dict[str, str]:
-        between = f"split({quoted(text_column)}, {_pattern(f'{findings}.names')}, -1)"
-        new = f"{findings}.entities.surrogate"
-        pieces = f"zip_with({between}, {new}, (kept, drawn) -> concat_ws('', kept, drawn))"
+        text, found = quoted(text_column), f"{findings}.entities"
+        between = _with_pattern(f"{findings}.has_runs", f"split({text}, {{}}, -1)")
+        old = _with_pattern(f"{findings}.has_runs", f"regexp_extract_all({text}, {{}}, 0)")
+        skipped = f"array_repeat(NULL, one.position - nvl(get({found}, i - 1).position, -1) - 1)"
+        new = f"flatten(transform({found}, (one, i) -> concat({skipped}, array(one.surrogate))))"
+        shown = f"zip_with({new}, {old}, (drawn, mention) -> coalesce(drawn, mention))"
+        pieces = f"zip_with({between}, {shown}, (kept, mention) -> concat_ws('', kept, mention))"
         listed = "entity -> named_struct('kind', entity.kind, 'surrogate', entity.surrogate)"
         return {
-            text_column: f"if({findings} IS NULL, {quoted(text_column)}, array_join({pieces}, ''))",
-            "entities": f"coalesce(transform({findings}.entities, {listed}), array())",
+            text_column: f"if({findings} IS NULL, {text}, array_join({pieces}, ''))",
+            "entities": f"coalesce(transform({found}, {listed}), array())",
         }
 
     return with_findings(documents, document, replacements, columns)
 
 
-def _pattern(names: str) -> str:
-    """The regular expression for all mentions in a document that gives these name words."""
-    fixed = f"{_WORD_START}(?:{'|'.join(kind.pattern for kind in PATTERN_KINDS)}"
-    return f"concat(concat_ws('|', {literal(fixed)}, {names}), {literal(')' + _WORD_END)})"
-
+def _with_pattern(has_runs: str, call: str) -> str:
+    """The SQL `call` with the pattern of a text's candidates in place of its last `{}`.
 
-def _search(texts: DataFrame, given_names: Iterable[str]) -> DataFrame:
-    """The documents that have mentions, each once, with their `names` and `mentions` in order."""
-    titles = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-    given = rf"(?:(?:{'|'.join(given_names) or '(?!)'}) ){{1,3}}"
-    full_name = (
-        rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}){_WORD_START}(?:{titles}(?:{given})?|{given})"
-        rf"(?:\p{{Lu}}\. )?{NAME_WORD}(?:-{NAME_WORD})?{_WORD_END}"
+    Capitalized words are candidates only in a text that has a run of them, and so may give a name.
+    """
+    before, _, after = call.rpartition("{}")
+    with_words, without = (
+        before + literal(f"{WORD_START}(?:{choices}){WORD_END}") + after
+        for choices in (f"{_PATTERNS}|{LONE_WORD}", _PATTERNS)
     )
-    words = all_matches(f"array_join({all_matches('text', full_name)}, ' ')", NAME_WORD)
+    return f"if({has_runs}, {with_words}, {without})"
+
+
+def _search(texts: DataFrame) -> DataFrame:
+    """The documents that have `candidates`, each once, with these in order and its `runs`."""
     search = let(
-        "if(size(mentions) > 0, array(named_struct('names', names, 'mentions', mentions)), NULL)",
-        names=f"array_except({words}, {literal_array(TITLES)})",
-        mentions=f"regexp_extract_all(text, {_pattern('names')}, 0)",
+        "if(size(found) > 0, array(named_struct('runs', runs, 'candidates', found)), NULL)",
+        runs=f"array_distinct({all_matches('text', RUN)})",
+        found=_with_pattern("size(runs) > 0", "regexp_extract_all(text, {}, 0)"),
     )
     return texts.selectExpr("document", f"inline({search})").distinct()
 
 
-def _identify(found: DataFrame, given_names: Iterable[str]) -> DataFrame:
-    """One row per mention, with its `kind`, `lead`, `core`, `trail` and `identity`."""
-    kinds = " ".join(
+def _mentions(found: DataFrame, common: Iterable[str], more_names: DataFrame | None) -> DataFrame:
+    """Each candidate that is personal data, with its `position` among all and its `kind`."""
+    cases = " ".join(
         f"WHEN {matches('mention', rf'\A(?:{kind.pattern})\z')} THEN '{kind.name}'"
         for kind in PATTERN_KINDS
     )
-    kinds += f" WHEN array_contains({literal_array(given_names)}, mention) THEN '{GIVEN_NAME.name}'"
-    parts = _by_kind(lambda kind: literal(rf"(?s)\A({kind.lead}|)(.+?)({kind.trail}|)\z"))
+    candidates = found.selectExpr(
+        "document", "size(runs) > 0 AS has_runs", "posexplode(candidates) AS (position, mention)"
+    )
+    is_word = F.col("mention").rlike(rf"\A{LONE_WORD}\z")
+    mentions = derive(candidates.where(~is_word), {"kind": f"CASE {cases} END"})
+    runs = found.selectExpr("document", "explode(runs) AS run")
+    if runs.isEmpty():
+        return mentions
+    names = lookup_side(name_words(runs, common, more_names))
+    words = candidates.where(is_word).withColumn("word", F.lower("mention"))
+    return mentions.unionByName(words.join(names, ["document", "word"]).drop("word"))
+
+
+def _identify(mentions: DataFrame, kinds: Sequence[EntityKind]) -> DataFrame:
+    """Replace each mention by its `lead`, `core`, `trail` and `identity`."""
+    parts = _by_kind(kinds, lambda kind: literal(rf"(?s)\A({kind.lead}|)(.+?)({kind.trail}|)\z"))
     return derive(
-        found.selectExpr("document", "posexplode(mentions) AS (position, mention)"),
-        {"kind": f"CASE {kinds} ELSE '{FAMILY_NAME.name}' END"},
+        mentions,
         {
             name: f"regexp_extract(mention, {parts}, {group})"
             for group, name in enumerate(("lead", "core", "trail"), 1)
         },
-        {"identity": _by_kind(lambda kind: kind.identity)},
+        {"identity": _by_kind(kinds, lambda kind: kind.identity)},
     ).drop("mention")
 
 
-def _surrogates(entities: DataFrame, key: str, swaps: Mapping[str, str]) -> DataFrame:
-    """Each entity's `surrogate`. Every pass draws anew for those whose last draw was taken."""
+def _surrogates(
+    entities: DataFrame, kinds: Sequence[EntityKind], key: str, swaps: Mapping[str, str]
+) -> DataFrame:
+    """Each entity's `surrogate`. Every pass gives those that are left more draws than the last."""
     swap = f"map_from_arrays({literal_array(swaps)}, {literal_array(swaps.values())})[identity]"
     is_given = F.col("kind") == GIVEN_NAME.name
     settled = entities.where(is_given).selectExpr("kind", f"{swap} AS surrogate", "identity")
-    pending, secret = entities.where(~is_given), hashlib.sha256(key.encode()).hexdigest()
+    pending = entities.where(~is_given).selectExpr("*", "1 AS draws", "0 AS width")
+    secret, entity = hashlib.sha256(key.encode()).hexdigest(), ["kind", "identity"]
     for attempt in count():
-        if pending.isEmpty():
+        widest = pending.agg(F.max("width")).first()[0]
+        if widest is None:
             return settled
-        extra = f"left(translate(seed, 'abcdef', ''), {max(0, attempt + 1 - DRAWS_IN_FORMAT)})"
+        if widest > _MOST_WIDENINGS:
+            raise ValueError("A format of fixed length has fewer free values than entities.")
         draws = derive(
-            pending,
-            {"attempt": str(attempt)},
-            {"seed": f"sha2(concat_ws(' ', '{secret}', attempt, kind, identity), 384)"},
-        ).selectExpr(
-            "kind",
-            f"concat({_by_kind(lambda kind: kind.surrogate)}, {extra}) AS surrogate",
-            "identity",
+            pending.selectExpr("*", "explode(sequence(1, draws)) AS draw"),
+            {"seed": f"sha2(concat_ws(' ', '{secret} {attempt}', draw, kind, identity), 384)"},
+            {"surrogate": _by_kind(kinds, lambda kind: kind.surrogate), "lot": "xxhash64(seed)"},
+        )
+        taken = entities.union(settled.select("kind", "surrogate")).toDF("kind", "surrogate")
+        outcomes = materialize(_claim(draws.select(*entity, "surrogate", "lot"), taken))
+        settled = settled.unionByName(outcomes.where("surrogate IS NOT NULL"))
+        left = pending.join(outcomes.withColumn("saw_free", F.lit(True)), entity, "left")
+        pending = materialize(
+            left.where("surrogate IS NULL").selectExpr(
+                *entity,
+                f"least(16 * draws, {MOST_DRAWS}) AS draws",
+                f"width + int(saw_free IS NULL AND draws = {MOST_DRAWS}) AS width",
+            )
         )
-        taken = entities.union(settled.select("kind", "surrogate")).selectExpr("*", "NULL")
-        claims = draws.union(taken).groupBy("kind", "surrogate")
-        winner = F.expr("if(count(*) = count(identity), min(identity), NULL)").alias("identity")
-        won = materialize(claims.agg(winner).where("identity IS NOT NULL"))
-        settled = settled.union(won)
-        pending = materialize(pending.join(won, ["kind", "identity"], "left_anti"))
 
 
-def _by_kind(expression: Callable[[EntityKind], str]) -> str:
-    cases = " ".join(f"WHEN '{kind.name}' THEN {expression(kind)}" for kind in KINDS)
+def _claim(draws: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each entity that drew a free value, with a `surrogate` if its lot was the least for any."""
+    value = ["kind", "surrogate"]
+    free = materialize(draws.join(taken, value, "left_anti"))
+    winners = free.groupBy(value).agg(F.min(F.struct("lot", "identity")).identity.alias("winner"))
+    won = F.when(F.col("identity") == F.col("winner"), F.struct("lot", "surrogate"))
+    claims = free.join(winners, value).groupBy("kind", "identity")
+    return claims.agg(F.min(won).surrogate.alias("surrogate"))
+
+
+def _by_kind(kinds: Sequence[EntityKind], expression: Callable[[EntityKind], str]) -> str:
+    cases = " ".join(f"WHEN '{kind.name}' THEN {expression(kind)}" for kind in kinds)
     return f"CASE kind {cases} END"

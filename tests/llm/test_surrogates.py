@@ -1,12 +1,14 @@
 """Every name, address, number and credential in this file is made up for the test."""
 
 import ipaddress
+import random
 import re
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
 
-from fieldtoll.llm import queries, surrogates
+from fieldtoll.llm import queries
 from fieldtoll.llm.person_names import GIVEN_NAMES, given_name_swaps
 from fieldtoll.llm.surrogates import replace_personal_data
 from tests.llm.support import (
@@ -14,6 +16,7 @@ from tests.llm.support import (
     assert_no_python,
     corpus,
     prose,
+    table,
     with_clashing_columns,
 )
 
@@ -29,8 +32,21 @@ TEXTS = {
     "latin": "Maria Okafor met Dr. John Lindqvist. Ms. Okafor thanked John. Lindqvist left.",
     "elsewhere": "Ask Maria Okafor.",
     "cyrillic": "Иван Петров и Анна Петрова: почта@пример.рф",
-    "clean": "Okafor and Maria. Version 2.0.1 of 2024-01-15, 1.2.3.4.5, a token: anything @ 1,250.",
+    "clean": "Okafor and Maria. Version 2.0.1 of 2024-01-15, 1.2.3.4.5, a token: anything @ 1,250."
+    " Years 2019 2020 2021 2022 in New York, x[1::2], face::bead.",
+    "titled": "Mrs. Ingeborg Wilson and Mr. Tadeusz Brown",
 }
+# Texts, and what must be left of them around the surrogates.
+REMAINS = {
+    "Maria Garcia Lopez and Dr. Juan de la Cruz": "_ _ _ and Dr. _ de la _",
+    "Kevin Brown met Maria van der Berg-Smit.": "_ _ met _ van der _-_.",
+    "JOHN SMITH WENT HOME. Smith stayed.": "_ _ WENT HOME. _ stayed.",
+    "John Will left. Will you come? Ask Will.": "_ _ left. Will you come? Ask _.",
+    "Why Nancy J. O'Neil And The Others Left": "Why _ J. _ And The Others Left",
+    "Call 415 555 0199 or 电话415-555-0188请": "Call _ or 电话_请",
+    "From 2001:db8::8a2e:370:7334, card: 1234 5678 9012 3456": "From _, _",
+}
+TEXTS |= {text: text for text in REMAINS}
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +102,30 @@ def test_names_keep_gender_script_and_who_is_who(results):
     assert not re.search("[A-Za-z]|почта", results["cyrillic"].text)
 
 
+@pytest.mark.parametrize("text", REMAINS)
+def test_whole_entities_go_and_nothing_else(results, text):
+    left = results[text].text
+    for surrogate in drawn(results[text]):
+        left = left.replace(surrogate, "_", 1)
+    assert left == REMAINS[text] and results[text].text != text
+
+
+def test_a_title_gives_its_gender_to_a_name_outside_the_list(results):
+    assert re.fullmatch(r"Mrs\. [A-Z]\w+a \w+son and Mr\. [A-Z]\w+o \w+", results["titled"].text)
+    assert not re.search("Ingeborg|Wilson|Tadeusz|Brown", results["titled"].text)
+
+
+def test_thousands_of_planted_names_in_one_text_are_all_replaced(spark):
+    pick = random.Random(2)
+    words = ["".join(pick.choices(ascii_lowercase, k=9)).title() for _ in range(32_000)]
+    names = list(zip(words[::2], words[1::2]))
+    known = table(spark, [(given, "f") for given, _ in names[::2]], "name string, gender string")
+    text = ", ".join("Dr. " * (n % 2) + " ".join(name) for n, name in enumerate(names))
+    (row,) = replace_personal_data(corpus(spark, [text]), "key", more_names=known).collect()
+    replaced = re.findall(r"\w{3,}", row.text)
+    assert len(set(replaced)) == len(words) and not set(replaced) & set(words)
+
+
 def test_clean_text_stays(results):
     assert (results["clean"].text, results["clean"].entities) == (TEXTS["clean"], [])
 
@@ -96,13 +136,16 @@ def test_given_names_swap_by_the_key():
     assert swaps != given_name_swaps("other", GIVEN_NAMES)
 
 
-def test_a_crowded_format_still_gives_distinct_surrogates_that_are_not_real(spark, monkeypatch):
-    monkeypatch.setattr(surrogates, "DRAWS_IN_FORMAT", 2)
+def test_a_crowded_format_still_gives_distinct_surrogates_that_are_not_real(spark):
+    short = [f"{user}@{site}" for user in ascii_lowercase for site in ascii_lowercase]
     addresses = [".".join(f"{n:04d}") for n in range(0, 10_000, 5)]
+    addresses += [f"{one}.co" for one in short[:300]] + [f"{one}.io" for one in short[:500]]
     rows = replace_personal_data(corpus(spark, addresses * 2), "key").orderBy("doc_id").collect()
     texts = [row.text for row in rows]
-    assert texts[:2000] == texts[2000:]
-    assert len(set(texts)) == 2000 and not set(texts) & set(addresses)
+    assert texts[:2800] == texts[2800:]
+    assert len(set(texts)) == 2800 and not set(texts) & set(addresses)
+    assert list(map(shape, texts[:2300])) == list(map(shape, addresses[:2300]))
+    assert all(re.fullmatch(r"[a-z]{1,2}@[a-z]\.io", text) for text in texts[2300:2800])
 
 
 def test_null_empty_repeated_and_very_long_rows_under_another_key(spark, results):
