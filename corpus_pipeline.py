@@ -1,51 +1,76 @@
 """From raw documents to token ids: filter, strip shared lines, deduplicate, decontaminate, encode.
 
-Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
-last return the columns of `docs`, extra ones included. An empty table passes through every stage.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept, reading
+texts of any length whole. It needs only `doc_id` and `text`. All but the last return the columns of
+`docs`, extra ones included, whatever their names. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtoll.core.distribution import spread
-from fieldtoll.core.workspace import materialize
+from fieldtoll.core.storage import StoragePath
+from fieldtoll.core.workspace import materialize, scratch_folder, temporary_workspace
 from fieldtoll.llm.bpe import Vocabulary, encode_texts
 from fieldtoll.llm.decontamination import find_contamination
 from fieldtoll.llm.jaccard import drop_near_copies
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
-from fieldtoll.llm.quality import judge_quality
+from fieldtoll.llm.quality import MIN_WORDS, judge_quality
 from fieldtoll.queries.dataset import Dataset
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
-    return judge_quality(_wrapped(docs)).where("kept").select("row.*")
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Repeated rows are judged alike. Without a `lang`, the rules for certain languages do not apply.
+    """
+    language = F.col("row.lang") if "lang" in docs.columns else F.lit(None)
+    return judge_quality(_wrapped(docs).withColumn("lang", language)).where("kept").select("row.*")
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines found in ten or more documents. A document stays even if it loses all."""
-    stripped = apply_keep_bitmaps(with_keep_bitmaps(_wrapped(docs)))
-    rows = stripped.select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return rows.select("row.*").withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove the lines found in ten or more documents from all but the one of least id.
+
+    So one copy of a much-copied text stays whole. A document goes if losing lines leaves it shorter
+    than the quality rules allow, and any `n_chars` is counted anew. Null and empty texts have no
+    lines to lose and stay. Rows repeated in id and text count as one document, and fare alike.
+    """
+    stripped = apply_keep_bitmaps(with_keep_bitmaps(_wrapped(docs), keep_first=True))
+    is_long = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast("bigint"))
+    kept = stripped.where((F.col("n_dropped") == 0) | is_long)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, that of least id. Texts without words form no group."""
+    """Keep one row of each group of copies or repeats, that of least id.
+
+    Null and empty texts, like all without words, form no group and stay.
+    """
     return drop_near_copies(_wrapped(docs)).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    Null and empty texts have none and stay. Repeated rows are judged alike.
+    """
     judged = find_contamination(_wrapped(docs), Dataset(spark, sf_dir).table("benchmark"))
     return judged.where("NOT contaminated").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number. A null text has none."""
+    """Replace each text by its `token_ids` and `n_tokens`, also in place of columns so named.
+
+    Null and empty texts have no tokens. Repeated rows are encoded alike.
+    """
     encoded = encode_texts(spread(docs), Vocabulary.load())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
@@ -60,13 +85,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is stored in the shared folder until the next one is, and the last one stays there.
+    """
     docs = Dataset(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    folder = StoragePath(spark, scratch_folder(spark))
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as results:
+        for stage in filters:
+            with results.pop_all(), temporary_workspace(spark):
+                path = str(results.enter_context(folder.temporary_child()) / "rows")
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole `row`, where no column they add can replace one."""
-    return spread(docs).select("doc_id", "text", "lang", F.struct("*").alias("row"))
+    return spread(docs).select("doc_id", "text", F.struct("*").alias("row"))

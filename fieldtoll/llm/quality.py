@@ -69,7 +69,8 @@ class Rule:
 
 
 # What no usable text breaks: it is long enough to judge, and not mostly a repetition of itself.
-BASE_RULES = (Rule("n_words", low=50), Rule("repeat_word_ratio", high=0.5))
+MIN_WORDS = 50
+BASE_RULES = (Rule("n_words", low=MIN_WORDS), Rule("repeat_word_ratio", high=0.5))
 
 PROSE_RULES = (
     *BASE_RULES,

@@ -1,10 +1,17 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from fieldtoll.core.workspace import materialize
 from fieldtoll.llm.bpe import decode_tokens
-from tests.llm.support import assert_clashing_columns_survive, prose, table, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_survive,
+    corpus,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(0, 20)
@@ -31,10 +38,45 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, voca
     assert counts == [15, 15, 13, 12, 12]
     assert_clashing_columns_survive(docs)
     rows = decode_tokens(docs, vocabulary).collect()
+    own[None] = f"Accept our cookies\n{own[None]}"
     assert {row.doc_id: row.decoded.decode() for row in rows} == own
     assert all(row.n_chars == len(own[row.doc_id]) and row.kept == "kept" for row in rows)
 
 
+def test_many_exact_or_near_copies_leave_one_whole_text(spark, tmp_path, vocabulary):
+    exact, near = ("\n".join(prose(seed + line, 30) for line in range(9)) for seed in (100, 200))
+    texts = [exact] * 20 + [f"{near}\ncopy {number}" for number in range(20)]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    write_benchmark(tmp_path)
+    rows = decode_tokens(corpus_pipeline.run(spark, str(tmp_path)), vocabulary).collect()
+    left = sorted((row.doc_id, row.decoded.decode()) for row in rows)
+    assert left == [(0, exact), (20, texts[20])]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [3, 3, 4]),
+        ("line_dedup", [1, 2, 3, 3, 4]),
+        ("ngram_jaccard_join", [1, 2, 3, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4]),
+        ("byte_pair_encoding", [1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows_with_only_ids_and_texts(spark, tmp_path, name, kept):
+    texts = [(1, None), (2, ""), (3, prose(3, 60)), (3, prose(3, 60)), (4, prose(4, 30_000))]
+    docs = with_clashing_columns(corpus(spark, texts), "token_ids", "n_tokens", "n_dropped", "row")
+    write_benchmark(tmp_path)
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    rows = result.orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == kept
+    assert_clashing_columns_survive(result)
+    if name == "byte_pair_encoding":
+        assert [row.n_tokens for row in rows] == [0, 0, *[len(row.token_ids) for row in rows[2:]]]
+    else:
+        assert result.columns == docs.columns and set(rows) <= set(docs.collect())
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     write_benchmark(tmp_path)
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
