@@ -1,22 +1,24 @@
 """Files that tasks read and write themselves: raw tokens, and sidecars of findings.
 
 They may lie on any file system that both Spark and PyArrow reach: a shared mount, HDFS, S3 or GCS.
+Paths must name their file system, since a task cannot know which one the cluster would assume.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+from fieldtoll.core.task_files import locate
+
 
 def read_range(path: str, start: int, size: int) -> bytes:
     """Exactly `size` bytes of a file, from the byte `start`."""
-    system, location = _locate(path)
+    system, location = locate(path)
     with system.open_input_file(location) as file:
         data = file.read_at(size, start)
     if len(data) != size:
@@ -25,8 +27,8 @@ def read_range(path: str, start: int, size: int) -> bytes:
 
 
 def read_parquet(folder: str, schema: pa.Schema) -> pa.Table:
-    """All rows of a small folder of Parquet files. A missing folder has none, if its parent exists."""
-    system, location = _locate(folder)
+    """All rows of a small folder of Parquet files. A missing one has none, if its parent exists."""
+    system, location = locate(folder)
     files = system.get_file_info(fs.FileSelector(location, allow_not_found=True))
     if not files and system.get_file_info(location.rpartition("/")[0]).type == fs.FileType.NotFound:
         raise FileNotFoundError(f"The table that {folder} belongs to is gone.")
@@ -39,17 +41,9 @@ def read_parquet(folder: str, schema: pa.Schema) -> pa.Table:
 
 def publish(path: str, parts: Iterable) -> int:
     """Write a file and give its size. It appears whole or not at all, so a task may run twice."""
-    system, location = _locate(path)
+    system, location = locate(path)
     draft = f"{location.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as file:
         size = sum(map(file.write, parts))
     system.move(draft, location)
     return size
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's view of a full path as Hadoop prints it."""
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

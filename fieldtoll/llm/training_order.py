@@ -41,6 +41,9 @@ from fieldtoll.llm.frames import document_key, with_offsets
 from fieldtoll.llm.sidecars import Sidecars, block_of, has_blocks, write_sidecars
 from fieldtoll.llm.task_files import publish, read_range
 
+# A task writes a range of shards of up to so many bytes, once there are several for every core.
+BYTES_PER_WRITER = 2**30
+
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -146,13 +149,16 @@ def write_training_shards(
     layout = ShardLayout(
         key, total, sequence_length, sequences_per_shard, end_of_document, token_bytes
     )
+    per_core = layout.n_shards // (4 * spark.sparkContext.defaultParallelism)
+    per_task = max(1, min(per_core, BYTES_PER_WRITER // (sequences_per_shard * layout.stride)))
+    tasks = max(1, -(-layout.n_shards // per_task))
     fragments = (
         located.select("block", "key", "content")
         .mapInArrow(
             partial(_cut_fragments, sidecars=offsets, layout=layout, vocabulary=vocabulary),
             "shard int, place bigint, data binary",
         )
-        .repartitionById(max(1, layout.n_shards), "shard")
+        .repartitionById(tasks, F.expr(f"int(shard DIV {per_task})"))
         .sortWithinPartitions("place")
     )
     with replacing(spark, folder) as draft:
