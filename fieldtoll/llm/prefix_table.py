@@ -67,7 +67,7 @@ class PrefixTable:
         return last[:-1]
 
     def compatible(self, left: str, right: str) -> bool:
-        """Whether `right` forms after the piece `left`, which may be empty, and stays apart from it.
+        """Whether `right` forms after the piece `left`, which may be empty, and stays apart.
 
         The merges of both are replayed in the order of their scores, the leftmost first among equal
         ones. At no moment may the two parts that touch be the next to merge.

@@ -36,7 +36,7 @@ class Features:
 
     def __post_init__(self) -> None:
         if self.longest < 1 or not 1 <= self.buckets <= MOST_BUCKETS:
-            raise ValueError(f"Features need a length of 1 or more, and 1 to {MOST_BUCKETS} buckets.")
+            raise ValueError(f"Features need a positive length and 1 to {MOST_BUCKETS} buckets.")
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,8 @@ def fit_importance(
 
     Repeated rows count each time. Null and empty texts add nothing, and either table may be empty.
     """
-    wanted, present = (bucket_counts(rows, features, text_column) + 1 for rows in (target, documents))
+    wanted = bucket_counts(target, features, text_column) + 1
+    present = bucket_counts(documents, features, text_column) + 1
     ratios = wanted * float(present.sum()) / (present * float(wanted.sum()))
     return ImportanceModel(features, np.floor(1000 * np.log(ratios)).astype(np.int64))
 
@@ -80,7 +81,9 @@ def bucket_counts(rows: DataFrame, features: Features, text_column: str = "text"
     return totals
 
 
-def with_importance(rows: DataFrame, model: ImportanceModel, text_column: str = "text") -> DataFrame:
+def with_importance(
+    rows: DataFrame, model: ImportanceModel, text_column: str = "text"
+) -> DataFrame:
     """Add each whole text's `n_words`, `n_features` and `weight`; all 0 if it is null or empty."""
     names, features = ("n_words", "n_features", "weight"), model.features
 
@@ -113,7 +116,7 @@ def draw(
     `rank`, which counts from 1 and is null unless it is drawn. The noise in the score depends only
     on the seed and the id, a null id being read as empty text. Ties go to the smaller id, with
     nulls last. Repeated rows are drawn one by one, and take consecutive ranks. Other columns are
-    ignored, and an empty table gives no rows. No text is shuffled, and many tasks share the ranking.
+    ignored, and an empty table gives no rows. No text is shuffled, and many tasks share the sort.
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"percent must be between 0 and 100, not {percent}.")

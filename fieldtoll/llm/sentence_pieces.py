@@ -26,10 +26,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the token ids of each whole text as the column `output`, replacing any of that name.
 
-    There are no begin or end ids, and no sampling. A null or empty text gives no ids, and bytes that
-    are not UTF-8 are read as U+FFFD. Among merges of equal score the leftmost comes first. The time
-    is linear in a text's length, even if it is one word. Each row is encoded alone, so repeated rows
-    get equal ids and nothing is shuffled.
+    There are no begin or end ids, and no sampling. A null or empty text gives no ids, and bytes
+    that are not UTF-8 are read as U+FFFD. Among merges of equal score the leftmost comes first. The
+    time is linear in a text's length, even if it is one word. Each row is encoded alone, so
+    repeated rows get equal ids and nothing is shuffled.
     """
 
     @F.arrow_udf("array<int>")

@@ -107,7 +107,8 @@ def test_empty_tables(spark, documents, items):
 
 
 def test_other_names_and_types_and_clashing_columns(spark):
-    documents = table(spark, [("b", "red fox"), ("a", "red fox"), ("c", "dog")], "id string, t string")
+    rows = [("b", "red fox"), ("a", "red fox"), ("c", "dog")]
+    documents = table(spark, rows, "id string, text string")
     documents = with_clashing_columns(documents.toDF("my.id", "my.text"), "doc_id", "text", "score")
     items = table(spark, [("q", "fox")], "item_id string, text string")
     items = with_clashing_columns(items, "item", "terms", "block")

@@ -142,6 +142,6 @@ def test_the_query_matches_the_library(spark, data_dir, library):
     expected = []
     for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
         ids = library.encode(row["text"] or "")
-        listed = ",".join(map(str, ids))
-        expected.append((row["doc_id"], len(ids), digest(listed), digest(library.decode(ids) or "")))
+        listed, decoded = ",".join(map(str, ids)), library.decode(ids) or ""
+        expected.append((row["doc_id"], len(ids), digest(listed), digest(decoded)))
     assert sorted(queries.sentence_piece_encoding(spark, data_dir).collect()) == sorted(expected)
