@@ -77,6 +77,7 @@ COMMANDS = {
     "adopt": upkeep.adopt_table,
     "store-by-year": upkeep.store_by_year,
     "store-for-merging": upkeep.store_for_merging,
+    "compact": upkeep.compact_table,
     "remove-repeats": upkeep.remove_repeated_records,
     "backfill-codes": upkeep.backfill_place_codes,
     "train-loss-model": modelling.train_loss_model,

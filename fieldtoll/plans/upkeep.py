@@ -1,11 +1,18 @@
-"""Jobs that export or rewrite the whole loss table. A rewrite may name the table as its output."""
+"""Jobs that export or rewrite the loss table.
+
+A rewrite keeps the table's format, and may name the table itself as its output.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import derive, require_columns, with_absent_as_null
 from fieldtoll.core.workspace import materialize
+from fieldtoll.errors import LayoutError
 from fieldtoll.functions.numbers import nearest_integer
 from fieldtoll.functions.text import label
 from fieldtoll.operators.record_files import STRICT_REQUIRED
@@ -14,7 +21,16 @@ from fieldtoll.plans.importing import replace_loss_table, stamp_records
 from fieldtoll.schemas import PLACE, RECORD_COLUMNS, RECORD_TYPES
 from fieldtoll.sources.exports import write_csv, write_json_lines
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
-from fieldtoll.sources.tables import partition_columns, read_table, replace_table
+from fieldtoll.sources.tables import (
+    format_of,
+    partition_columns,
+    read_table,
+    replace_partitions,
+    replace_table,
+    restore_partitions,
+)
+
+log = logging.getLogger(__name__)
 
 EXPORTED_COLUMNS = ("record_id", *RECORD_COLUMNS)
 
@@ -50,21 +66,55 @@ def store_by_year(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the records partitioned by `year`, with normalized places, and check their number."""
     records = read_table(spark, table)
     normalized = derive(records, {name: label(name) for name in PLACE})
-    return replace_table(normalized, output, ["year"], expected_rows=records.count())
+    return replace_table(normalized, output, ["year"], records.count(), format_of(spark, table))
 
 
 def store_for_merging(
     spark: SparkSession, table: str, output: str, table_format: str | None = None
 ) -> DataFrame:
     """Store the records as an import does, so that merges and filters touch only some files."""
-    records = read_table(spark, table, table_format)
-    return replace_loss_table(records, output, records.count(), table_format)
+    records, kind = read_table(spark, table, table_format), format_of(spark, table, table_format)
+    return replace_loss_table(records, output, records.count(), kind)
+
+
+def compact_table(
+    spark: SparkSession,
+    table: str,
+    rows_per_file: int = 250_000,
+    spare_files: int = 8,
+    table_format: str | None = None,
+) -> DataFrame:
+    """Rewrite the partitions that imports have left in many small files, and no others.
+
+    Every import adds files that each hold all provinces, and a filter has to open them all. A
+    partition is rewritten, sorted as a whole, once it has more than `spare_files` besides one for
+    every `rows_per_file`. No row changes. Returns each partition's `row_count` and `file_count`
+    before, and whether it was `compacted`.
+    """
+    restore_partitions(spark, table)
+    stored, partition_by = read_table(spark, table, table_format), partition_columns(spark, table)
+    if len(partition_by) != 1:
+        raise LayoutError(f"{table} is not partitioned by one column.")
+    (column,) = partition_by
+    is_crowded = f"file_count > row_count DIV {rows_per_file:d} + {spare_files:d}"
+    partitions = materialize(
+        stored.select(column, F.input_file_name().alias("file"))
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"))
+        .withColumn("compacted", F.expr(is_crowded))
+    )
+    # Only literal values keep the scan away from the other partitions.
+    if crowded := [value for (value,) in partitions.where("compacted").select(column).collect()]:
+        chosen = F.coalesce(stored[column].isin(crowded), F.isnull(column) & F.lit(None in crowded))
+        replace_partitions(stored.where(chosen), table, column, table_format)
+    log.info("%s: %d partitions compacted.", table, len(crowded))
+    return partitions
 
 
 def remove_repeated_records(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the table without repeated imports. `copies` notes how many each record stands for."""
     kept = without_repeats(read_table(spark, table))
-    return replace_table(kept, output, partition_columns(spark, table))
+    return _store_like(kept, output, table)
 
 
 def backfill_place_codes(
@@ -75,10 +125,16 @@ def backfill_place_codes(
     records = read_table(spark, table)
     outcomes = materialize(backfill_outcomes(records, codes, names))
     filled = with_backfilled_codes(records, codes, names)
-    replace_table(filled, output, partition_columns(spark, table))
+    _store_like(filled, output, table)
     return outcomes
 
 
+def _store_like(rows: DataFrame, output: str, model: str) -> DataFrame:
+    spark = rows.sparkSession
+    partition_by, kind = partition_columns(spark, model), format_of(spark, model)
+    return replace_table(rows, output, partition_by, table_format=kind)
+
+
 def _exported(spark: SparkSession, table: str) -> DataFrame:
     records = read_table(spark, table)
     return records.select(*[name for name in EXPORTED_COLUMNS if name in records.columns])

@@ -18,7 +18,9 @@ from fieldtoll.schemas import (
     RECORD_TYPES,
     REGISTRY_TYPES,
     REJECT_TYPES,
+    SEARCH_KEYS,
     START,
+    START_YEAR,
 )
 from fieldtoll.sources.exports import read_csv, read_json_lines
 from fieldtoll.sources.tables import read_table
@@ -46,6 +48,17 @@ def store_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("year", "province").agg(record_count(), total_loss())
 
 
+def compact_loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by the keys that filters skip by, after an import into the table and a compaction."""
+    data = Dataset(spark, data_dir)
+    table = data.output("losses")
+    upkeep.store_for_merging(spark, data.path("disasters"), table)
+    importing.import_records(spark, data.path("record_files"), table)
+    upkeep.compact_table(spark, table, spare_files=1)
+    by_keys = read_table(spark, table).groupBy(START_YEAR, SEARCH_KEYS["province"])
+    return by_keys.agg(record_count(), total_loss())
+
+
 def remove_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that stay when repeats are removed, and how many copies each had."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,8 @@ every job takes either. A packed file brings its `content`. A loose one only say
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 CONTENT_TEXT = f"""if(startswith(string(content), '{BYTE_ORDER_MARK}'),
     string(substr(binary(content), {len(BYTE_ORDER_MARK.encode()) + 1})), string(content))"""
 
+# A single file with such a name and up to this size is read quickest by Spark's own reader.
+_PLAIN_NAME, _SMALL_FILE_BYTES = re.compile(r"[A-Za-z0-9][\w.-]*"), 8 * 2**20
+
 
 def is_packed(path: str) -> bool:
     """Whether `path` names a Parquet table rather than loose files."""
@@ -57,10 +62,14 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
 
 def read_visible_files(spark: SparkSession, path: str) -> DataFrame:
     """`read_inbox` without the names that begin with `_` or `.`, such as replaced outputs."""
-    files = read_inbox(spark, path)
-    if is_listing(files) and StoragePath(spark, path).is_folder():
+    files, place = read_inbox(spark, path), StoragePath(spark, path)
+    if not is_listing(files):
+        return files
+    if place.is_folder():
         return files.where("left(file_name, 1) NOT IN ('_', '.')")
-    return files
+    size, _ = place.version()
+    is_simple = _PLAIN_NAME.fullmatch(place.name) and 0 < size <= _SMALL_FILE_BYTES
+    return _scanned_by_spark(spark, path) if is_simple else files
 
 
 def identified(listing: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldtoll.core import distribution
+from fieldtoll.core.storage import fingerprint
 from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.filters import LossFilter
 from fieldtoll.plans import dashboard, importing, maps, upkeep
@@ -124,6 +125,23 @@ def test_keys_follow_their_columns_and_never_cover_only_some_rows(spark, table,
     assert "province_upper" not in read_table(spark, without_keys).columns
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_changes_no_row(spark, tmp_path):
+    table, crowded = f"{tmp_path}/losses", [{"province": "b"}, {START: None}]
+    first = spark.createDataFrame(build.records(*crowded, {START: date(2015, 1, 1)}))
+    stored = importing.replace_loss_table(first, table)
+    append_table(stored.where("start_year IS DISTINCT FROM 2015").replace("b", "a"), table)
+    before = set(read_table(spark, table).collect())
+    untouched = fingerprint(spark, f"{table}/start_year=2015")
+
+    report = upkeep.compact_table(spark, table, spare_files=1)
+
+    assert set(report.collect()) == {(None, 2, 2, True), (2015, 1, 1, False), (2021, 2, 2, True)}
+    after = read_table(spark, table)
+    assert (after.count(), set(after.collect()), len(after.inputFiles())) == (5, before, 3)
+    assert build.values(after.where("start_year = 2021"), "province_upper") == ["A", "B"]
+    assert fingerprint(spark, f"{table}/start_year=2015") == untouched
+
+
 def test_a_large_table_has_sorted_files_of_few_provinces_with_bloom_filters(
     spark, tmp_path, monkeypatch
 ):
