@@ -62,7 +62,8 @@ def file_blocks(files: DataFrame, boundary: str) -> DataFrame:
     A block ends with its file or just after a byte that matches the pattern `boundary`. Each block
     of a loose file is fetched by the task that works on it, so the file may have any size.
     """
-    size, pattern = BLOCK_BYTES, re.compile(boundary.encode())
+    per_task = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size, pattern = min(BLOCK_BYTES, per_task), re.compile(boundary.encode())
     schema = StructType.fromDDL(f"file_id bigint, offset bigint, {_READ}")
 
     def fetch(block: dict) -> Iterator[dict]:
