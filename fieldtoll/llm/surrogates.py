@@ -123,13 +123,14 @@ def _mentions(found: DataFrame, common: Iterable[str], more_names: DataFrame | N
     candidates = found.selectExpr(
         "document", "size(runs) > 0 AS has_runs", "posexplode(candidates) AS (position, mention)"
     )
-    is_word = F.col("mention").rlike(rf"\A{LONE_WORD}\z")
-    mentions = derive(candidates.where(~is_word), {"kind": f"CASE {cases} END"})
+    is_plain_word = matches("mention", r"\A\p{Lu}\p{Ll}++\z")
+    typed = derive(candidates, {"kind": f"CASE WHEN {is_plain_word} THEN NULL {cases} END"})
+    mentions = typed.where("kind IS NOT NULL")
     runs = found.selectExpr("document", "explode(runs) AS run")
     if runs.isEmpty():
         return mentions
     names = lookup_side(name_words(runs, common, more_names))
-    words = candidates.where(is_word).withColumn("word", F.lower("mention"))
+    words = typed.where("kind IS NULL").drop("kind").withColumn("word", F.lower("mention"))
     return mentions.unionByName(words.join(names, ["document", "word"]).drop("word"))
 
 

@@ -28,7 +28,7 @@ TEXTS = {
     "social_security": "SSN 000-12-3456",
     "ip_address": "From 192.0.2.44 and 198.51.100.7.",
     "secret": 'db_password=hunter2hunter2, token = "0123456789abcdef0123"',
-    "access_key": "AKIA" + "MADEUP0123456789",
+    "access_key": "AKIA" + "MADEUP0123456789 and " + "AKIA" + "MADEUPOFLETTERSX",
     "latin": "Maria Okafor met Dr. John Lindqvist. Ms. Okafor thanked John. Lindqvist left.",
     "elsewhere": "Ask Maria Okafor.",
     "cyrillic": "Иван Петров и Анна Петрова: почта@пример.рф",
