@@ -22,6 +22,7 @@ from fieldtoll.operators.upkeep import LACKS_CODE, report_key
 from fieldtoll.operators.validation import RULES
 from fieldtoll.schemas import END, GRAND_TOTAL, LOSS_PARTS, MEASURES, PLACE, START
 from fieldtoll.sources.geojson import FEATURE_KEY
+from fieldtoll.sources.contents import with_content
 
 # The two parts of a loss may each have been rounded to whole pesos.
 PESO_TOLERANCE = 1.0
@@ -84,10 +85,9 @@ def resent_files(files: DataFrame) -> DataFrame:
 
     Only digests are shuffled. Files of zero bytes repeat nothing.
     """
+    filled = with_content(files).where("octet_length(content) > 0")
     digests = materialize(
-        files.where("octet_length(content) > 0").select(
-            "file_id", "file_name", "arrived_at", *named(digest="sha2(content, 256)")
-        )
+        filled.select("file_id", "file_name", "arrived_at", *named(digest="sha2(content, 256)"))
     )
     firsts = first_per_key(digests, ["digest"], ["arrived_at", "file_id"], *named(sent="count(*)"))
     repeated = firsts.where("sent > 1").selectExpr(

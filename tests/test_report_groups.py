@@ -10,6 +10,8 @@ from tests.support import build
 from tests.support.compare import stated
 
 OFFICES = ("loss_rows", "retyped_rows")
+NO_CONFLICT = """
+    (a.psgc_code != b.psgc_code OR a.commodity != b.commodity OR a.month != b.month) IS NOT TRUE"""
 
 
 def recall_and_precision(data_dir, groups):
@@ -39,17 +41,16 @@ def recall_and_precision(data_dir, groups):
             SELECT *, source || row_id AS id, group_source || group_row_id AS leader,
                 date_trunc('month', {START}) AS month
             FROM sanitized JOIN grouped USING (source, row_id)),
-        exact AS (SELECT id, unnest([{", ".join(AREAS)}, volume_loss_mt]) AS value FROM reports),
+        exact AS (SELECT *, unnest([{", ".join(AREAS)}, volume_loss_mt]) AS value FROM reports),
         candidates AS (
             SELECT a.id AS one, b.id AS other FROM exact a JOIN exact b USING (value)
-            WHERE value > 0 AND one < other
+            WHERE value > 0 AND one < other AND {NO_CONFLICT}
             UNION SELECT a.id, b.id FROM reports a JOIN reports b USING (leader) WHERE a.id < b.id),
         pairs AS (
             SELECT a.leader = b.leader AS together, [{votes}] AS votes,
                 len([vote FOR vote IN votes IF vote]) AS agreeing,
                 len([vote FOR vote IN votes IF NOT vote]) AS disagreeing,
-                (a.psgc_code != b.psgc_code OR a.commodity != b.commodity OR a.month != b.month)
-                    IS NOT TRUE AND agreeing >= 3 AND disagreeing <= 1 AS plausible,
+                {NO_CONFLICT} AND agreeing >= 3 AND disagreeing <= 1 AS plausible,
                 CASE WHEN plausible AND agreeing >= 5 AND disagreeing = 0
                     AND (a.commodity = b.commodity OR a.month = b.month)
                     THEN a.psgc_code = b.psgc_code OR ({edits}) <= 2 END AS sure
