@@ -13,6 +13,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is no running text.
 UNSEEN_TAGS = frozenset(
@@ -166,6 +167,8 @@ class _BlockParser(HTMLParser):
 
 
 def _words(tag: str, values: dict[str, str]) -> frozenset[str]:
-    label = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+    # A heading's id only repeats its text.
+    attributes = ("class", "role", "itemprop", *["id"] * (tag not in HEADINGS))
+    label = " ".join(values[name] for name in attributes if name in values)
     words = _NAME_WORD.findall(_MODIFIER.sub("", label))
     return frozenset([*tag.split("-"), *map(str.lower, words)])

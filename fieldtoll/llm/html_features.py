@@ -11,11 +11,17 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 
-from fieldtoll.llm.html_blocks import BLOCK_TAGS, CONTENT_CUES, SURROUNDING_CUES, Block, Context
+from fieldtoll.llm.html_blocks import (
+    BLOCK_TAGS,
+    CONTENT_CUES,
+    HEADINGS,
+    SURROUNDING_CUES,
+    Block,
+    Context,
+)
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that belong to the running text of their parent, rather than start a part of their own.
-_FLOW = _HEADINGS.union("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_FLOW = HEADINGS.union("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _TABLE = frozenset("table tbody td tfoot th thead tr".split())
 
 
@@ -30,7 +36,10 @@ class _Part:
     last: int = -1
     size: int = 0
     prose: float = 0
-    # The prose that lies in no smaller part, and that of the plain boxes just inside it.
+    # The blocks, characters and prose that lie in no smaller part, and the prose of the plain
+    # boxes just inside it.
+    own_blocks: int = 0
+    own_size: int = 0
     own_prose: float = 0
     boxed_prose: float = 0
     # Whether it has an `h1` of its own, and whether it holds one, or marked content, anywhere.
@@ -56,6 +65,12 @@ def block_features(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
     headline = _headline(blocks, body)
     _place_parts(list(parts.values()), body, headline)
     marks_content = any(part.cues.endswith("c") for part in parts.values())
+    candidate_text = sum(
+        len(text) * (1 - link_share)
+        for text, link_share, context in blocks
+        if not parts[context].cues.endswith("s")
+    )
+    share = int(4 * min(1, 1.05 * body.prose / max(candidate_text, 1)))
     features, siblings, parent = [], [], None
     for position, (text, link_share, context) in enumerate(blocks):
         part = parts[context]
@@ -78,9 +93,10 @@ def block_features(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
                 f"zone={zone} branch={kind} surroundings={is_apart}",
                 f"above headline={headline is not None and position < headline}",
                 f"zone={part.zone} branch={shape}",
-                f"branch links={round(3 * (1 - branch.prose / branch.size))}",
-                f"length={min(len(text).bit_length(), 10)}",
-                f"links={round(3 * link_share)}",
+                f"branch={kind} links={round(3 * (1 - branch.prose / branch.size))}",
+                f"zone={part.zone} length={min(len(text).bit_length() // 2, 4)}",
+                f"zone={part.zone} share={share} surroundings={is_apart}",
+                f"zone={part.zone} links={round(3 * link_share)}",
                 f"sentence={text[-1] in '.!?。'}",
                 f"copyright={'©' in text}",
             ]
@@ -91,12 +107,16 @@ def block_features(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
 
 
 def _kind(part: _Part) -> str:
-    """What the branch is that leads to a part: running text, a box, or a box of records."""
-    if part.branch is None or part.branch.context.tag in _TABLE:
+    """The branch that leads to a part: text, a box, one of like boxes, or a box of these."""
+    if part.branch is None:
+        return f"whole {part.zone}"
+    if part.branch.context.tag in _TABLE:
         return "flow"
     if part.in_record and not part.branch.in_record:
         return "list" if _runs_on(part.branch) else "records"
-    return "flow" if _runs_on(part.branch) else "box"
+    if _runs_on(part.branch):
+        return "flow"
+    return "section" if part.branch.in_record else "box"
 
 
 def _measured_parts(blocks: list[Block]) -> dict[Context, _Part]:
@@ -108,7 +128,8 @@ def _measured_parts(blocks: list[Block]) -> dict[Context, _Part]:
             found[context], context = _Part(context), context.parent
         part = found[own]
         part.first, part.last = min(part.first, position), position
-        part.size += len(text)
+        part.own_blocks += 1
+        part.size = part.own_size = part.size + len(text)
         part.prose = part.own_prose = part.prose + len(text) * (1 - link_share)
     parts = dict(sorted(found.items(), key=lambda entry: entry[0].number))
     for context, part in reversed(parts.items()):
@@ -124,6 +145,8 @@ def _measured_parts(blocks: list[Block]) -> dict[Context, _Part]:
             parent.is_titled |= part.is_titled
             parent.has_content |= part.has_content
             if _runs_on(part) or _is_title(part):
+                parent.own_blocks += part.own_blocks
+                parent.own_size += part.own_size
                 parent.own_prose += part.own_prose
                 parent.has_headline |= part.has_headline
             elif not part.cue:
@@ -144,16 +167,17 @@ def _runs_on(part: _Part) -> bool:
     return part.cue != "s" and (part.context.tag in _FLOW or is_bare)
 
 
-def _mark_records(parts: list[_Part]) -> None:
-    def likeness(part: _Part) -> tuple:
-        return part.parent, part.context.words
+def _likeness(part: _Part) -> tuple:
+    return part.parent, part.context.words
 
+
+def _mark_records(parts: list[_Part]) -> None:
     plain = _TABLE | _FLOW - {"li"} | {"section"}
     composite = {part for part in parts if part.last > part.first and part.context.tag not in plain}
     composite |= {part for part in parts if part.context.tag == "article" and not part.is_titled}
-    alike = Counter(map(likeness, composite))
+    alike = Counter(map(_likeness, composite))
     for part in parts[1:]:
-        part.in_record = part.parent.in_record or (part in composite and alike[likeness(part)] > 1)
+        part.in_record = part.parent.in_record or (part in composite and alike[_likeness(part)] > 1)
 
 
 def _likeliest_body(parts: list[_Part]) -> _Part:
@@ -166,11 +190,12 @@ def _likeliest_body(parts: list[_Part]) -> _Part:
 
     def score(part: _Part) -> float:
         is_article = part.context.tag == "article" and not part.in_record
-        is_headed = part.has_headline and part.prose > 0.9 * part.size
+        unlinked = (part.own_prose + 1) / (part.own_size + 1)
+        is_headed = part.has_headline and unlinked > 0.75
         prose = part.own_prose + part.boxed_prose * (is_article or is_headed or part.cue == "c")
         named = 0 if part.in_record else in_content[part] + (part.cue == "c")
         marks = 1 + 2 * named + 3 * is_article + 3 * is_headed
-        return prose ** (1 / 3) * odds[part] * marks * part.prose / part.size
+        return (prose * max(part.own_blocks, 1)) ** (1 / 3) * odds[part] * marks * unlinked**3
 
     return max((part for part in parts if not _runs_on(part) and not _is_title(part)), key=score)
 
@@ -206,14 +231,15 @@ def _place_parts(parts: list[_Part], body: _Part, headline: int | None) -> None:
         frames.append(frames[-1].parent)
     titled = next(part for part in frames if headline is None or part.first <= headline)
     story = next((part for part in frames if part.context.tag == "article"), titled)
-    wraps = {part for part in frames if _may_wrap(part) or 2 * part.prose > frames[-1].prose > 200}
+    wraps = {part for part in frames[1:] if 2 * part.prose > frames[-1].prose}
+    wraps.update(filter(_may_wrap, frames))
     for part in parts:
         outer = part.parent or part
         cue = "" if part.cue == "s" and part in wraps else part.cue
         part.cues = outer.cues if outer.cues.endswith(cue) else outer.cues[-1:] + cue
         if part is body:
             part.zone = "body"
-        elif part.parent is body.parent and part.context.words == body.context.words:
+        elif _likeness(part) == _likeness(body) and not body.has_headline:
             part.zone = "twin"
         elif part is story and part.parent:
             part.zone = "article" if part.context.tag == "article" else "story"

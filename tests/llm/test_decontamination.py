@@ -94,7 +94,7 @@ def test_counts_alone_are_joined_back_without_their_texts(spark, monkeypatch):
     monkeypatch.setattr(distribution, "BROADCAST_BYTES", 0)
     benchmark = corpus(spark, [ITEM]).toDF("item_id", "text")
     counts = find_contamination(corpus(spark, [ITEM, "clean"]), benchmark)["n_words", "n_hit"]
-    join = counts._jdf.queryExecution().optimizedPlan().child()
+    join = counts._jdf.queryExecution().optimizedPlan().children().head().child()
     assert join.nodeName() == "Join" and "text" not in list(join.left().schema().fieldNames())
     assert sorted(counts.collect()) == [(1, 0), (13, 13)]
 
