@@ -29,7 +29,7 @@ def random_collection(pick):
     members = pick.sample([*others, ("features", features())], 2) + [("features", features())]
     style = {"indent": pick.choice([None, 1]), "ensure_ascii": pick.random() < 0.5}
     written = [json.dumps({key: value}, **style)[1:-1] for key, value in pick.sample(members, 3)]
-    return pick.choice(["", "﻿"]) + "{" + ",".join(written) + "}"
+    return pick.choice(["", "\ufeff"]) + "{" + ",".join(written) + "}"
 
 
 def damaged(pick, text):
