@@ -92,3 +92,18 @@ def test_the_query_stores_every_token_once(spark, data_dir, vocabulary):
     slots = queries.training_order(spark, data_dir).toPandas()
     assert slots.n_tokens.sum() == len(Encoder(vocabulary).encode(texts).flatten()) + len(texts)
     assert sorted(slots.slot) == sorted(slots.sequence_no) == list(range(len(slots)))
+
+
+def test_a_task_writes_a_range_of_shards(spark, tmp_path, monkeypatch):
+    tasks, deal_out = [], type(spark.range(1)).repartitionById
+
+    def noting_tasks(rows, count, column):
+        tasks.append(count)
+        return deal_out(rows, count, column)
+
+    monkeypatch.setattr(type(spark.range(1)), "repartitionById", noting_tasks)
+    shards = 12 * spark.sparkContext.defaultParallelism
+    documents = table(spark, [(1, list(range(shards - 1)))], SCHEMA)
+    write_training_shards(documents, str(tmp_path / "out"), "k", END, 1, sequences_per_shard=1)
+    assert tasks == [shards // 3]
+    assert sorted(stored(tmp_path / "out")) == sorted([*range(shards - 1), END])
