@@ -86,14 +86,20 @@ def store_loss_cube(
     return replace_table(cube, output, table_format=table_format)
 
 
-def answer_map_requests(spark: SparkSession, requests: str, table: str) -> DataFrame:
+def answer_map_requests(
+    spark: SparkSession, requests: str, table: str, table_format: str | None = None
+) -> DataFrame:
     """The per-place map totals for every saved request. Invalid requests are reported."""
-    return map_answers(_read_requests(spark, requests, MAP_BOUNDS), read_table(spark, table))
+    records = read_table(spark, table, table_format)
+    return map_answers(_read_requests(spark, requests, MAP_BOUNDS), records)
 
 
-def answer_detail_requests(spark: SparkSession, requests: str, table: str) -> DataFrame:
+def answer_detail_requests(
+    spark: SparkSession, requests: str, table: str, table_format: str | None = None
+) -> DataFrame:
     """The latest matching records for every saved request. Invalid requests are reported."""
-    return detail_answers(_read_requests(spark, requests, DETAIL_BOUNDS), read_table(spark, table))
+    records = read_table(spark, table, table_format)
+    return detail_answers(_read_requests(spark, requests, DETAIL_BOUNDS), records)
 
 
 def _listed_records(spark: SparkSession, table: str, kind: str | None) -> DataFrame:

@@ -172,7 +172,9 @@ def restore_partitions(spark: SparkSession, path: str) -> None:
                     partition.move_to(table / partition.name)
 
 
-def put_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
+def put_partition(
+    rows: DataFrame, path: str, column: str, value: int, table_format: str | None = None
+) -> None:
     """Store `rows` as the partition `column = value`, in place of any that is there already.
 
     Every task writes its own rows, so nothing is shuffled.
@@ -180,9 +182,13 @@ def put_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
     spark = rows.sparkSession
     numbered = rows.withColumn(column, F.lit(value).cast("bigint"))
     if not is_present(spark, path):
+        kind = format_of(spark, path, table_format)
+        if kind not in FOLDER_FORMATS:
+            _overwrite_partitions(numbered.write.format(kind).partitionBy(column), path)
+            return
         with replacing(spark, path) as draft:
-            _write_layout(draft, PARQUET, numbered.schema, [column])
-    table = _Table(spark, path)
+            _write_layout(draft, kind, numbered.schema, [column])
+    table = _Table(spark, path, table_format)
     if table.partition_columns() != [column]:
         raise LayoutError(f"{path} is not partitioned by {column}.")
     writer = table.fitted(numbered).write.format(table.format).partitionBy(column)

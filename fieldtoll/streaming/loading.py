@@ -76,11 +76,13 @@ def stream_sanitize_reports(
     quarantine: str,
     aliases: str | None = None,
     pace: Pace = CATCH_UP,
+    table_format: str | None = None,
 ) -> StreamingQuery:
     """Sanitize raw rows as they arrive, into the loss table or the quarantine.
 
     A raw row's `row_id` becomes its `record_id`, so no other job may add records to `table`.
     """
+    clean_format, reject_format = (format_of(spark, to, table_format) for to in (table, quarantine))
     codes, names = read_code_lookup_if_usable(spark, lookup), read_aliases(spark, aliases)
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -89,8 +91,8 @@ def stream_sanitize_reports(
             clean = rows.where(IS_CLEAN).selectExpr(
                 "row_no AS record_id", "localtimestamp() AS loaded_at", "* EXCEPT (error_reason)"
             )
-            write_batch(clean, batch_id, table)
-            write_batch(rows.where(IS_REJECTED), batch_id, quarantine)
+            write_batch(clean, batch_id, table, clean_format)
+            write_batch(rows.where(IS_REJECTED), batch_id, quarantine, reject_format)
 
     arriving = stream_table(spark, raw_rows, pace).where(HAS_CELLS)
     return for_each_batch(arriving, route, table, pace)

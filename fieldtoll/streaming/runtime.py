@@ -148,9 +148,11 @@ def for_each_change(
     return for_each_batch(totals, store_unless_rewritten, table, pace, "update")
 
 
-def write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
+def write_batch(
+    rows: DataFrame, batch_id: int, table: str, table_format: str | None = None
+) -> None:
     """Append a batch as the partition `batch_id`, so that a repeated batch replaces itself."""
-    put_partition(rows, table, "batch_id", batch_id)
+    put_partition(rows, table, "batch_id", batch_id, table_format)
 
 
 def keep_totals(

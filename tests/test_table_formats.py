@@ -8,10 +8,11 @@ import pytest
 from fieldtoll.core.storage import fingerprint
 from fieldtoll.errors import LayoutError, ReconciliationError
 from fieldtoll.operators.filters import LossFilter
-from fieldtoll.plans import dashboard, importing, migration
+from fieldtoll.plans import dashboard, importing, maps, migration
 from fieldtoll.plans.registry import load_registry
 from fieldtoll.schemas import GRAND_TOTAL, START
 from fieldtoll.sources import tables
+from fieldtoll.streaming.loading import stream_sanitize_reports
 from fieldtoll.streaming.totals import stream_weekly_losses
 from tests.support import build
 from tests.support.faults import stopping_after
@@ -88,6 +89,22 @@ def test_jobs_work_on_tables_that_other_tools_wrote_in_another_format(spark, tmp
     assert suffixes(table) == suffixes(registry) == {".orc"}
 
 
+def test_a_stream_fills_tables_of_another_format_that_the_maps_then_read(spark, tmp_path):
+    rows = build.store(build.raw_rows({}, {"province": None}), tmp_path / "raw")
+    lookup = build.store(build.lookup(), tmp_path / "codes.parquet")
+    table, quarantine, base = (f"{tmp_path}/{name}" for name in ("losses", "rejects", "base.json"))
+    shapes = build.feature_collection(("North", "Alda", "001", build.square(0)))
+    boundaries = build.store(build.packed_inbox(("b.geojson", shapes)), tmp_path / "b.parquet")
+
+    stream = stream_sanitize_reports(spark, rows, lookup, table, quarantine, table_format="orc")
+    stream.awaitTermination()
+    maps.export_base_map(spark, table, boundaries, base, table_format="orc")
+    shown = maps.export_filtered_map(spark, table, base, f"{base}.rice", LossFilter("north"), "orc")
+
+    assert build.values(shown, "total_loss_php", GRAND_TOTAL) == [(100, 100)]
+    assert suffixes(table) == suffixes(quarantine) == {".orc"}
+
+
 def test_a_table_moves_from_format_to_format_without_a_change(spark, tmp_path):
     source = build.store(ODD_RECORDS, tmp_path / "source")
     original = tables.read_table(spark, source)
