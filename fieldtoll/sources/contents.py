@@ -1,4 +1,4 @@
-"""The bytes of inbox files: whole, in blocks or in lines.
+"""The bytes of inbox files: whole, in blocks, in given slices or in lines.
 
 A file that cannot be read never stops a job. It comes back empty, with the cause in `read_error`.
 """
@@ -17,14 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import with_absent_as_null
-from fieldtoll.core.distribution import evened_out, spread
+from fieldtoll.core.distribution import evened_out, lookup_side, spread
 from fieldtoll.core.task_files import StoredFile
 from fieldtoll.sources.inbox import CONTENT_TEXT, is_listing
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 _BYTES_PER_TASK = 128 * 2**20
 # Opening a file takes about as long as reading this many bytes.
@@ -33,6 +33,7 @@ _BATCH_BYTES = 8 * 2**20
 _SEARCHED_BYTES = 2**16
 _LINE_END = r"\n|\r(?!\n)"
 _READ = "content binary, read_error string"
+_NOTHING = {"content": b""}
 
 
 def with_content(files: DataFrame, chosen: Column | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def with_content(files: DataFrame, chosen: Column | None = None) -> DataFrame:
 
     def read(file: dict) -> Iterator[dict]:
         stored = file.pop("stored")
-        yield file | (_read(stored, pa.NativeFile.read) if stored else {"content": b""})
+        yield file | (_read(stored, lambda opened: _slice(opened, 0)) if stored else _NOTHING)
 
     if chosen is not None:
         files = files.withColumn("stored", F.when(chosen, F.col("stored")))
@@ -57,7 +58,7 @@ def with_content(files: DataFrame, chosen: Column | None = None) -> DataFrame:
 
 
 def file_blocks(files: DataFrame, boundary: str) -> DataFrame:
-    """The files' `content` in blocks of about `BLOCK_BYTES`, in the order of `offset`.
+    """The files' `content` in blocks of about `BLOCK_BYTES`, each from the byte `offset`.
 
     A block ends with its file or just after a byte that matches the pattern `boundary`. Each block
     of a loose file is fetched by the task that works on it, so the file may have any size.
@@ -67,13 +68,15 @@ def file_blocks(files: DataFrame, boundary: str) -> DataFrame:
     schema = StructType.fromDDL(f"file_id bigint, offset bigint, {_READ}")
 
     def fetch(block: dict) -> Iterator[dict]:
-        stored = block.pop("stored")
-        yield block | _read(stored, lambda file: _block(file, block["offset"], size, pattern))
+        found = _read(block["stored"], lambda file: _block(file, block["offset"], size, pattern))
+        if found:
+            yield block | found
 
     def cut(file: dict) -> Iterator[dict]:
         whole = pa.BufferReader(file["content"])
         for offset in range(0, whole.size(), size):
-            yield file | {"offset": offset, "content": _block(whole, offset, size, pattern)}
+            if found := _block(whole, offset, size, pattern):
+                yield file | found
 
     if not is_listing(files):
         packed = files.selectExpr("file_id", "binary(content) AS content")
@@ -83,6 +86,26 @@ def file_blocks(files: DataFrame, boundary: str) -> DataFrame:
     return _row_by_row(_dealt_out(blocks, F.lit(size)), fetch, schema)
 
 
+def file_slices(files: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add to each range (`file_id`, `start`, `stop`) its `content`. A null `stop` is the end."""
+    schema = StructType([*ranges.schema.toNullable(), *StructType.fromDDL(_READ)])
+
+    def fetch(one: dict) -> Iterator[dict]:
+        yield one | _read(one["stored"], lambda file: _slice(file, one["start"], one["stop"]))
+
+    def cut(file: dict) -> Iterator[dict]:
+        whole = pa.BufferReader(file["content"])
+        return (one | _slice(whole, one["start"], one["stop"]) for one in file["ranges"])
+
+    if is_listing(files):
+        located = ranges.join(lookup_side(files.select("file_id", "stored")), "file_id")
+        size = F.coalesce("stop", "stored.size") - F.col("start")
+        return _row_by_row(_dealt_out(located, size), fetch, schema)
+    per_file = ranges.groupBy("file_id").agg(F.collect_list(F.struct("*")).alias("ranges"))
+    packed = files.selectExpr("file_id", "binary(content) AS content")
+    return evened_out(_row_by_row(packed.join(lookup_side(per_file), "file_id"), cut, schema))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """The `text` of the files' lines with their ends, in the order of `offset` and `position`.
 
@@ -126,21 +149,25 @@ def _row_by_row(
     return rows.mapInArrow(apply, schema)
 
 
-def _read(stored: dict, read: Callable[[pa.NativeFile], bytes]) -> dict:
+def _read(stored: dict, read: Callable[[pa.NativeFile], dict]) -> dict:
     try:
         with StoredFile(**stored).opened() as file:
-            return {"content": read(file)}
+            return read(file)
     except OSError as problem:
-        return {"content": b"", "read_error": str(problem)}
+        return _NOTHING | {"read_error": str(problem)}
+
+
+def _slice(file: pa.NativeFile, start: int, stop: int | None = None) -> dict:
+    return {"content": file.read_at((file.size() if stop is None else stop) - start, start)}
 
 
-def _block(file: pa.NativeFile, offset: int, size: int, boundary: re.Pattern) -> bytes:
-    """From the first cut in the `size` bytes at `offset` to the first cut after them."""
+def _block(file: pa.NativeFile, offset: int, size: int, boundary: re.Pattern) -> dict:
+    """From the first cut in the `size` bytes at `offset`, if any, to the first cut after them."""
     stop = min(offset + size, file.size())
     start = _first_cut(file, offset, stop, boundary) if offset else 0
     if start == stop:
-        return b""
-    return file.read_at(_first_cut(file, stop, file.size(), boundary) - start, start)
+        return {}
+    return {"offset": start} | _slice(file, start, _first_cut(file, stop, file.size(), boundary))
 
 
 def _first_cut(file: pa.NativeFile, start: int, stop: int, boundary: re.Pattern) -> int:

@@ -3,7 +3,8 @@
 A comma separates features only outside strings and at the depth of the `features` array, and both
 depend on all the text before it. Each block of bytes is therefore summed up for either case: that
 it begins outside a string, or inside one. A prefix scan over these few numbers gives each block its
-true state, from which it finds its first such comma.
+true state, from which it finds its first such comma. Tasks then fetch the bytes between these, so
+the text of a loose file is read three times, but never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from fieldtoll.core.distribution import lookup_side, spread
+from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
-from fieldtoll.sources.contents import file_blocks
+from fieldtoll.sources.contents import file_blocks, file_slices
 
 # Tasks receive this module's code with their closure, so executors need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,26 +47,18 @@ def cut_between_features(files: DataFrame) -> DataFrame:
     string or a bracket open, gives no pieces.
     """
     summary = _per_block(_summary, "quotes bigint, rise_outside bigint, rise_inside bigint")
-    blocks = materialize(file_blocks(files, ",").withColumn("summary", summary("content")))
-    landmarks = _per_block(_landmarks, "cut int, enters boolean, leaves boolean")
-    found = blocks.join(lookup_side(_states(blocks)), _BLOCK).select(
+    landmarks = _per_block(_landmarks, "cut bigint, enters boolean, leaves boolean")
+    blocks = file_blocks(files, ",")
+    summed = materialize(blocks.withColumn("summary", summary("content")).drop("content"))
+    found = blocks.join(lookup_side(_states(summed)), _BLOCK).select(
         *_BLOCK, landmarks("content", "in_string", "depth").alias("found")
     )
-    halves = """stack(2, piece, if(cut IS NULL, content, substr(content, 1, cut)),
-        piece + 1, substr(content, cut + 1)) AS (piece, content)"""
-    parts = (
-        blocks.join(lookup_side(_cuts(materialize(found))), _BLOCK)
-        .selectExpr(*_BLOCK, "last_piece", halves)
-        .where("content IS NOT NULL")
-    )
-    text = "array_join(sort_array(collect_list(struct(offset, string(content) AS text))).text, '')"
-    by_piece = parts.groupBy("file_id", "piece", "last_piece")
-    joined = materialize(by_piece.agg(F.expr(text).alias("text")))
-    return spread(joined).selectExpr(
+    opening, closing = """if(piece > 0, '{"features":[0,', '')""", "if(goes_on, '0]}', '')"
+    return file_slices(files, materialize(_pieces(materialize(found)))).selectExpr(
         "file_id",
         "piece",
-        "piece < last_piece AS goes_on",
-        """concat(if(piece > 0, '{"features":[0,', ''), text, if(goes_on, '0]}', '')) AS content""",
+        "stop IS NOT NULL AS goes_on",
+        f"if(read_error IS NULL, concat({opening}, string(content), {closing}), '') AS content",
     )
 
 
@@ -76,8 +69,7 @@ def _states(blocks: DataFrame) -> DataFrame:
     quotes, rise = F.col("summary.quotes"), F.col("rise")
     closes = (F.sum(quotes).over(in_file) % 2 == 0) & (F.sum(rise).over(in_file) == 0)
     return (
-        blocks.drop("content")
-        .withColumn("in_string", (F.sum(quotes).over(so_far) - quotes) % 2 == 1)
+        blocks.withColumn("in_string", (F.sum(quotes).over(so_far) - quotes) % 2 == 1)
         .withColumn("rise", F.expr("if(in_string, summary.rise_inside, summary.rise_outside)"))
         .withColumn("depth", F.sum(rise).over(so_far) - rise)
         .withColumn("sound", closes & (F.count("read_error").over(in_file) == 0))
@@ -86,20 +78,23 @@ def _states(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(landmarks: DataFrame) -> DataFrame:
-    """The `piece` in which each block begins, and its `cut` if that lies among the features.
+def _pieces(landmarks: DataFrame) -> DataFrame:
+    """The `start` and `stop` of each `piece`: the ends of its file, or cuts among the features.
 
     Of several members named `features` the last counts, so only that one is cut.
     """
     in_file = Window.partitionBy("file_id")
-    earlier = in_file.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = in_file.orderBy("offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offset, entered = F.col("offset"), F.col("entered")
     has_left = F.count_if(F.col("found.leaves") & (offset >= entered)).over(earlier) > 0
+    start = F.when(offset == 0, 0).when((offset > entered) & ~has_left, offset + F.col("found.cut"))
     return (
         landmarks.withColumn("entered", F.max(F.when(F.col("found.enters"), offset)).over(in_file))
-        .withColumn("cut", F.when((offset > entered) & ~has_left, F.col("found.cut")))
-        .withColumn("piece", F.count("cut").over(earlier))
-        .select(*_BLOCK, "cut", "piece", F.count("cut").over(in_file).alias("last_piece"))
+        .withColumn("start", start)
+        .where("start IS NOT NULL")
+        .withColumn("piece", F.row_number().over(in_order) - 1)
+        .select("file_id", "piece", "start", F.lead("start").over(in_order).alias("stop"))
     )
 
 
