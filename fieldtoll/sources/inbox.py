@@ -17,6 +17,7 @@ from fieldtoll.core.distribution import estimated_bytes
 from fieldtoll.core.storage import StoragePath, exact_pattern, require
 from fieldtoll.core.task_files import LISTING, StoredFile, is_reachable, list_folder
 from fieldtoll.core.workspace import materialize
+from fieldtoll.functions.text import literal
 from fieldtoll.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -26,6 +27,8 @@ FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 CONTENT_TEXT = f"""if(startswith(string(content), '{BYTE_ORDER_MARK}'),
     string(substr(binary(content), {len(BYTE_ORDER_MARK.encode()) + 1})), string(content))"""
 
+# Ledgers know a file by its name as a URI spells it.
+_ESCAPED_IN_URI = '% "#<>?[\\]^`{|}'
 # A single file with such a name and up to this size is read quickest by Spark's own reader.
 _PLAIN_NAME, _SMALL_FILE_BYTES = re.compile(r"[A-Za-z0-9][\w.-]*"), 8 * 2**20
 
@@ -74,9 +77,11 @@ def read_visible_files(spark: SparkSession, path: str) -> DataFrame:
 
 def identified(listing: DataFrame) -> DataFrame:
     """Inbox rows for listed files. Name, time and size identify one, so names may be reused."""
-    modified = "timestamp_millis(stored.modified_ms)"
+    name, modified = "file_name", "timestamp_millis(stored.modified_ms)"
+    for sign in _ESCAPED_IN_URI:
+        name = f"replace({name}, {literal(sign)}, '%{ord(sign):02X}')"
     return listing.selectExpr(
-        f"xxhash64(file_name, {modified}, stored.size) AS file_id",
+        f"xxhash64({name}, {modified}, stored.size) AS file_id",
         "file_name",
         f"CAST({modified} AS timestamp_ntz) AS arrived_at",
         "* EXCEPT (file_name)",

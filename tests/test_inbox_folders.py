@@ -106,6 +106,14 @@ def test_a_folder_that_only_spark_can_reach_is_still_read(spark, tmp_path, table
     assert import_records(spark, f"{tmp_path}/inbox", table).processed == 0
 
 
+def test_a_file_has_the_id_under_which_stored_ledgers_know_it(spark, inbox):
+    for name in ("a.csv", 'b é+%20"#<>^`|&=;,$@~!().csv', "c [1]{2}?.csv"):
+        build.deliver(inbox, name, "x")
+    stored = "xxhash64(_metadata.file_name, _metadata.file_modification_time, _metadata.file_size)"
+    expected = spark.read.format("binaryFile").load(str(inbox)).selectExpr(stored).collect()
+    assert sorted(read_inbox(spark, str(inbox)).select("file_id").collect()) == sorted(expected)
+
+
 def test_archiving_loses_no_file(spark, tmp_path, inbox, table, caplog):
     done = tmp_path / "done"
     for amount, name in enumerate(["usual.csv", "blocked.csv", "renewed.csv"]):
