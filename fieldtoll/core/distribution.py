@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import quoted
@@ -48,6 +48,24 @@ def clustered(rows: DataFrame, columns: Sequence[str], finer: Sequence[str] = ()
     return rows.hint("rebalance", *columns, *finer)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Set the column `name` to each row's place in `order`, counted from 1.
+
+    Unless the rows are few, each task sorts one range of them, and only the ranges' sizes meet.
+    """
+    rows = _as_plain_scan(rows)
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    # Such an id is the number of the task, followed by 33 bits that count its rows.
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task, within = F.shiftright(name, 33), F.col(name) % 2**33
+    before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    sizes = placed.groupBy(task.alias("task")).count()
+    starts = materialize(sizes.select("task", before.alias("before")))
+    joined = placed.join(lookup_side(starts), task == starts.task)
+    return joined.withColumn(name, starts.before + within + 1).drop(starts.task, starts.before)
+
+
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may have hot keys.
 

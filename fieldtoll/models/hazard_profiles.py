@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import where_filled
-from fieldtoll.core.distribution import lookup_side
+from fieldtoll.core.distribution import lookup_side, numbered
 from fieldtoll.core.workspace import checkpoint, materialize
 from fieldtoll.functions.measures import labels, named, record_count, sums
 from fieldtoll.functions.text import known_label
@@ -32,8 +32,8 @@ def cluster_hazard_profiles(
         .agg(record_count())
         .where(F.isnotnull("category"))
     )
-    index = F.row_number().over(Window.orderBy("category")) - 1
-    categories = materialize(counts.select("category").distinct().withColumn("index", index))
+    in_order = numbered(counts.select("category").distinct(), ["category"], "place")
+    categories = materialize(in_order.selectExpr("category", "int(place - 1) AS index"))
     size = categories.count()
     shares = F.expr("transform(seen.record_count, count -> count / record_count)")
     profiles = checkpoint(

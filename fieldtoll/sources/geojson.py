@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import finite_values, require_columns
-from fieldtoll.core.distribution import lookup_side, together_if_small
+from fieldtoll.core.distribution import lookup_side, numbered, together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.storage import StoragePath, exact_pattern, replacing, require
 from fieldtoll.core.workspace import materialize
@@ -87,10 +87,7 @@ def _parsed(schema: str) -> Column:
 def _numbered_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at `path`. Loose ones get their place in the order of names as `file_id`."""
     files = read_visible_files(spark, path)
-    if is_packed(path):
-        return files
-    number = F.row_number().over(Window.orderBy("file_name"))
-    return files.withColumn("file_id", number.cast("bigint"))
+    return files if is_packed(path) else numbered(files, ["file_name"], "file_id")
 
 
 def _scan_collections(spark: SparkSession, path: str, columns: Sequence[Column]) -> DataFrame:
@@ -106,9 +103,9 @@ def _scan_collections(spark: SparkSession, path: str, columns: Sequence[Column])
     names = scanned.where("large").select("file_id", "file_name")
     shifts = materialize(_features_before(pieces).join(names, "file_id"))
     in_pieces = pieces.join(lookup_side(shifts), ["file_id", "piece"])
-    numbered = in_pieces.withColumn("feature_no", F.expr("int(feature_no + shift)"))
+    shifted = in_pieces.withColumn("feature_no", F.expr("int(feature_no + shift)"))
     others = scanned.drop("large").join(lookup_side(shifts), "file_id", "left_anti")
-    return others.unionByName(numbered.drop("piece", "shift"))
+    return others.unionByName(shifted.drop("piece", "shift"))
 
 
 def _features(
