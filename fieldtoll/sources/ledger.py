@@ -150,6 +150,13 @@ class Ledger:
             return files.join(lookup_side(new), "file_id", "left_semi")
         return files.where(f"file_id IN ({', '.join(listed)})" if listed else "false")
 
+    def unjudged(self, files: DataFrame) -> DataFrame:
+        """The files that are new, or that no finished run has been able to open."""
+        history = self.history()
+        if history is None:
+            return files
+        return files.join(history.where("read_error IS NULL"), "file_id", "left_anti")
+
     def new_to(self, mode: str, files: DataFrame) -> DataFrame:
         """The files on which no finished run in that mode has given a verdict."""
         history = self.history()

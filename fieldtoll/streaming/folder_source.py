@@ -1,14 +1,16 @@
 """A stream of the files that arrive in a folder, each known by its name, time and size.
 
 Spark's file source knows a file by its path, and so never sees a new one under an old name. The
-offset of this source is a digest of the folder's listing. Whenever that changes, a task lists the
-folder, and the stream's state drops the versions that have been seen before.
+offset of this source is a digest of the folder's listing. Whenever that changes, and once at every
+start, a batch brings all that the folder holds. A table's ledger tells which of these files are
+due, so the stream needs no state of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,14 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stream_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Each version of each file in a folder once, as the rows that `read_inbox` gives."""
+    """A folder's listings, one per batch, as the rows that `read_inbox` gives."""
     require(spark, path, may_be_empty=True)
     folder = str(StoragePath(spark, path).absolute())
     if not is_reachable(folder):
         raise ValueError(f"Tasks cannot list {folder}; stream a packed inbox instead.")
     spark.dataSource.register(_FolderListings)
-    listings = spark.readStream.format(_FolderListings.name()).option("folder", folder).load()
-    return identified(listings).dropDuplicates(["file_id"])
+    reader = spark.readStream.format(_FolderListings.name())
+    return identified(reader.options(folder=folder, start=uuid.uuid4().hex).load())
 
 
 class _FolderListings(DataSource):
@@ -45,14 +47,14 @@ class _FolderListings(DataSource):
         return LISTING
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"])
+        return _ListingReader(self.options["folder"], self.options["start"])
 
 
 class _ListingReader(DataSourceStreamReader):
     """A batch that is repeated lists the folder as it is by then, and so may bring more files."""
 
-    def __init__(self, folder: str) -> None:
-        self._folder = folder
+    def __init__(self, folder: str, start: str) -> None:
+        self._folder, self._start = folder, start
 
     def initialOffset(self) -> dict:
         return {"listing": "0"}
@@ -62,7 +64,7 @@ class _ListingReader(DataSourceStreamReader):
         for batch in list_folder(self._folder):
             for stored in batch["stored"].to_pylist():
                 digest ^= int.from_bytes(hashlib.sha256(repr(stored).encode()).digest())
-        return {"listing": f"{digest:x}"}
+        return {"listing": f"{digest:x}", "start": self._start}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(self._folder)]

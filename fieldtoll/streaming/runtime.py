@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from fieldtoll.core.distribution import numbered
 from fieldtoll.core.storage import StoragePath, is_present, retire
 from fieldtoll.core.workspace import cached, is_local, materialize, temporary_workspace
 from fieldtoll.errors import RewrittenSourceError
@@ -19,6 +20,7 @@ from fieldtoll.session import default_settings
 from fieldtoll.sources.archive import archive_consumed, check_archive
 from fieldtoll.sources.formats import FOLDER_FORMATS
 from fieldtoll.sources.inbox import is_packed
+from fieldtoll.sources.ledger import Ledger
 from fieldtoll.sources.tables import (
     format_of,
     put_partition,
@@ -101,23 +103,24 @@ def for_each_delivery(
     """`start` a stream of new inbox files. `load` must enter them in the ledger of `table`.
 
     Loose files come in the order of their arrival, and a new one may have an old name. One that
-    has failed comes again once it changes. With `processed`, the consumed ones are moved there.
+    was refused comes again once it changes. One that could not be opened is tried again at every
+    start and every change in the folder. With `processed`, the consumed ones are moved there.
     """
     check_archive(spark, inbox, processed)
     if is_packed(inbox):
         packed = stream_table(spark, inbox, pace)
         return for_each_batch(packed, lambda new, _: load(new), table, pace)
 
-    def load_in_portions(new: DataFrame, _: int) -> None:
-        place = F.row_number().over(Window.orderBy("arrived_at", "file_id"))
-        queue = materialize(new.withColumn("place", place))
+    def load_in_portions(listing: DataFrame, _: int) -> None:
+        session, files = listing.sparkSession, materialize(listing)
+        waiting = Ledger(session, table).unjudged(files)
+        queue = materialize(numbered(waiting, ["arrived_at", "file_id"], "place"))
         for first in range(1, queue.count() + 1, pace.files_per_batch):
             is_due = F.col("place").between(first, first + pace.files_per_batch - 1)
-            files = queue.where(is_due).drop("place")
-            with temporary_workspace(new.sparkSession):
-                load(files)
-                if processed:
-                    archive_consumed(files, table, processed)
+            with temporary_workspace(session):
+                load(queue.where(is_due).drop("place"))
+        if processed:
+            archive_consumed(files, table, processed)
 
     return for_each_batch(stream_folder(spark, inbox), load_in_portions, table, pace)
 

@@ -217,3 +217,29 @@ def test_a_running_stream_paces_itself_and_drains_its_folder(spark, inbox, table
     counts = totals.read_reason_counts(spark, table).orderBy("error_reason")
     assert build.values(counts, "error_reason", "row_count") == [("a", 3), ("b", 1)]
     assert (Ledger(spark, table).next_run(), names_in(inbox)) == (3, [])
+
+
+def test_a_stream_tries_again_a_file_that_it_could_not_open(spark, inbox, table, monkeypatch):
+    def import_during_an_outage(files, **options):
+        (inbox / "a.csv").rename(inbox.parent / "out of reach")
+        import_files(files, **options)
+        (inbox.parent / "out of reach").rename(inbox / "a.csv")
+
+    build.deliver(inbox, "a.csv", totals_file(1))
+    build.deliver(inbox, "b.csv", totals_file(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "import_files", import_during_an_outage)
+        loading.stream_import_records(spark, str(inbox), table).awaitTermination()
+    assert stored_totals(spark, table) == [2]
+
+    loading.stream_import_records(spark, str(inbox), table).awaitTermination()
+
+    assert stored_totals(spark, table) == [1, 2]
+
+
+def test_a_stream_archives_what_was_loaded_before_it_started(spark, inbox, table):
+    import_records(spark, build.deliver(inbox, "a.csv", totals_file(1)), table)
+    query = loading.stream_import_records(spark, str(inbox), table, processed=f"{inbox}/done")
+    query.awaitTermination()
+    assert (stored_totals(spark, table), names_in(inbox / "done")) == ([1], ["a.csv"])
+    assert not query.lastProgress.stateOperators
