@@ -26,6 +26,7 @@ from fieldtoll.plans import (
     registry,
     repair,
     rescue,
+    retraction,
     sanitizing,
     update,
     upkeep,
@@ -60,6 +61,9 @@ COMMANDS = {
     "import": importing.import_records,
     "import-lenient": importing.import_records_lenient,
     "merge": importing.merge_records,
+    "audit-imports": retraction.audit_imports,
+    "retract": retraction.retract_file,
+    "retract-repeats": retraction.retract_repeated_files,
     "load-quarantine": quarantine.load_quarantine,
     "release": quarantine.release_quarantined_rows,
     "load-registry": registry.load_registry,

@@ -55,11 +55,15 @@ class StoragePath:
     def is_empty_folder(self) -> bool:
         return self.is_folder() and not self._system.listStatusIterator(self._path).hasNext()
 
-    def first_child(self, pattern: str) -> StoragePath | None:
-        """The first entry of this folder whose name fits the wildcard `pattern`, if any."""
+    def matching(self, pattern: str) -> Iterator[StoragePath]:
+        """The entries of this folder whose names fit the wildcard `pattern`."""
         wanted = StoragePath(self._spark, f"{exact_pattern(str(self))}/{pattern}")
-        found = self._system.globStatus(wanted._path)
-        return StoragePath(self._spark, found[0].getPath().toString()) if found else None
+        found = self._system.globStatus(wanted._path) or []
+        return (StoragePath(self._spark, entry.getPath().toString()) for entry in found)
+
+    def first_child(self, pattern: str) -> StoragePath | None:
+        """The first of the `matching` entries, if any."""
+        return next(self.matching(pattern), None)
 
     def children(self) -> list[StoragePath]:
         """The entries of this folder by name; none if it does not exist."""
@@ -148,6 +152,13 @@ def retire(spark: SparkSession, path: str) -> None:
         output.move_to(_version(output, _new_stamp(), "old"))
 
 
+def retire_parts(spark: SparkSession, path: str, names: Iterable[str]) -> None:
+    """Take these entries out of the folder at `path`. They are kept in `_<name>.<time>.parts`."""
+    output, stamp = StoragePath(spark, path), _new_stamp()
+    for name in names:
+        (output / name).move_to(_version(output, stamp, "parts") / name)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[StoragePath]:
     """Yield a draft path beside `path`, and put the draft in its place if the block succeeds.

@@ -23,6 +23,7 @@ from fieldtoll.sources.exports import write_csv, write_json_lines
 from fieldtoll.sources.lookups import read_aliases, read_code_lookup
 from fieldtoll.sources.tables import (
     format_of,
+    in_partitions,
     partition_columns,
     read_table,
     replace_partitions,
@@ -103,10 +104,9 @@ def compact_table(
         .agg(F.count("*").alias("row_count"), F.count_distinct("file").alias("file_count"))
         .withColumn("compacted", F.expr(is_crowded))
     )
-    # Only literal values keep the scan away from the other partitions.
     if crowded := [value for (value,) in partitions.where("compacted").select(column).collect()]:
-        chosen = F.coalesce(stored[column].isin(crowded), F.isnull(column) & F.lit(None in crowded))
-        replace_partitions(stored.where(chosen), table, column, table_format)
+        chosen = stored.where(in_partitions(column, crowded))
+        replace_partitions(chosen, table, column, table_format)
     log.info("%s: %d partitions compacted.", table, len(crowded))
     return partitions
 

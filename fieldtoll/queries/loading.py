@@ -14,7 +14,7 @@ from fieldtoll.operators.quarantine import (
     rule_counts,
 )
 from fieldtoll.operators.registry import check_registry_files
-from fieldtoll.plans import importing, quarantine, registry, update
+from fieldtoll.plans import importing, quarantine, registry, retraction, update
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.schemas import (
     GRAND_TOTAL,
@@ -71,6 +71,25 @@ def merge_revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file that a merge of the record inbox loads, how many of its rows are stored."""
+    data = Dataset(spark, data_dir)
+    table = data.output("disasters")
+    importing.replace_loss_table(data.records(), table)
+    importing.merge_records(spark, data.path("record_files"), table)
+    return retraction.audit_imports(spark, table, data.output("audit"))
+
+
+def retract_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss table after an import, once the files that only repeat another are taken back."""
+    data = Dataset(spark, data_dir)
+    table = data.output("disasters")
+    importing.replace_loss_table(data.records(), table)
+    importing.import_records(spark, data.path("record_files"), table)
+    retraction.retract_repeated_files(spark, table)
+    return _by_origin(spark, table).select(*ORIGIN, *RECORD_COLUMNS)
+
+
 def import_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the strict import would take each file of the record inbox, and why not."""
     files = split_csv(Dataset(spark, data_dir).inbox("record_files"))

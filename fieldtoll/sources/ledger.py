@@ -24,6 +24,8 @@ from fieldtoll.core.distribution import lookup_side, together_if_small
 from fieldtoll.core.reporting import warn_about
 from fieldtoll.core.storage import StoragePath, replacing
 from fieldtoll.core.workspace import materialize
+from fieldtoll.errors import MissingInputError
+from fieldtoll.functions.measures import named
 from fieldtoll.schemas import ORIGIN
 from fieldtoll.sources.tables import read_table_if_present
 
@@ -31,7 +33,8 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 IGNORED = "ignored"
-CONSUMED = (LOADED, "empty", "no_municipalities")
+RETRACTED = "retracted"
+CONSUMED = (LOADED, RETRACTED, "empty", "no_municipalities")
 IS_LOADED = f"status = '{LOADED}'"
 MAX_LISTED_FILES = 10_000
 RUNS_PER_ROLL_UP = 30
@@ -106,7 +109,8 @@ class Ledger:
     def outcomes(self, files: DataFrame | None = None) -> DataFrame:
         """The latest verdict on these files, or on all, after at least one run.
 
-        `outcome` is `loaded`, `empty`, `ignored` or `failed`. All but the first have a `reason`.
+        `outcome` is `loaded`, `retracted`, `empty`, `ignored` or `failed`. All but the first have a
+        `reason`.
         """
         history = self.history()
         if files is not None:
@@ -114,7 +118,8 @@ class Ledger:
         entry = F.struct("checked_at", "file_name", "status", "rows_loaded", *_DETAILS)
         latest = history.groupBy("file_id").agg(F.max(entry).alias("entry"))
         status = F.col("status")
-        outcome = F.when(status.isin(LOADED, IGNORED), status).when(status.isin(*CONSUMED), "empty")
+        is_outcome = status.isin(LOADED, RETRACTED, IGNORED)
+        outcome = F.when(is_outcome, status).when(status.isin(*CONSUMED), "empty")
         return latest.select("file_id", "entry.*").select(
             "file_id",
             "file_name",
@@ -124,6 +129,30 @@ class Ledger:
             "checked_at",
         )
 
+    def loads(self) -> DataFrame:
+        """Each loaded file's name, `rows_loaded` and `mode`, and whether it was `retracted`."""
+        history = self.history()
+        if history is None:
+            raise MissingInputError(f"No import into {self._table} has finished.")
+        return (
+            history.where(F.col("status").isin(LOADED, RETRACTED))
+            .groupBy("file_id")
+            .agg(
+                *named(
+                    file_name="max(file_name)",
+                    rows_loaded="max(rows_loaded)",
+                    mode=f"max(mode) FILTER (WHERE {IS_LOADED})",
+                    retracted=f"bool_or(status = '{RETRACTED}')",
+                )
+            )
+        )
+
+    def begun(self, status: str) -> DataFrame:
+        """The `file_id` of the files to which a run that was stopped gave that status."""
+        if not self._stopped_runs:
+            return self._spark.range(0).toDF("file_id")
+        return self._read(*self._stopped_runs).where(F.col("status") == status).select("file_id")
+
     def take_over(self, other: Ledger) -> None:
         """Start from the verdicts of a table whose rows this one has just been given."""
         with replacing(self._spark, str(self._finished.parent)) as draft:
@@ -202,8 +231,7 @@ class Ledger:
         """
         if not self._stopped_runs:
             return rows
-        begun = self._read(*self._stopped_runs).where(F.col("status") == LOADED)
-        resumed = report.files.select("file_id").join(begun, "file_id", "left_semi")
+        resumed = report.files.select("file_id").join(self.begun(LOADED), "file_id", "left_semi")
         stored = read_table_if_present(self._spark, self._table, self._table_format)
         if stored is None or not set(ORIGIN) <= set(stored.columns) or resumed.isEmpty():
             return rows

@@ -16,19 +16,27 @@ Its files are sorted by them and carry their Bloom filters.
 from __future__ import annotations
 
 import json
+import re
 import secrets
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtoll.core.columns import derive, quoted
-from fieldtoll.core.distribution import clustered
-from fieldtoll.core.storage import StoragePath, is_present, replacing, require
+from fieldtoll.core.distribution import clustered, lookup_side
+from fieldtoll.core.storage import (
+    StoragePath,
+    exact_pattern,
+    is_present,
+    replacing,
+    require,
+    retire_parts,
+)
 from fieldtoll.core.workspace import materialize
 from fieldtoll.errors import LayoutError, ReconciliationError
 from fieldtoll.functions.text import upper_cased
@@ -72,6 +80,18 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
     return _Table(spark, path).partition_columns()
 
 
+def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole numbers of `column` for which the table has a folder. No file is opened."""
+    folders = StoragePath(spark, path).matching(f"{exact_pattern(column)}=*")
+    values = (folder.name.partition("=")[2] for folder in folders)
+    return sorted(int(value) for value in values if re.fullmatch("-?[0-9]+", value))
+
+
+def in_partitions(column: str, values: Collection) -> Column:
+    """Whether `column` has one of `values`, null included. Only literals spare a scan the rest."""
+    return F.coalesce(F.col(column).isin(list(values)), F.isnull(column) & F.lit(None in values))
+
+
 def table_edition(spark: SparkSession, path: str) -> str:
     """A text that stays while rows are only appended, and changes when any are rewritten."""
     note = StoragePath(spark, path) / _EDITION_NOTE
@@ -158,6 +178,31 @@ def replace_partitions(
     replace_table(rows, path, [column], table_format=table_format)
 
 
+def remove_rows(keys: DataFrame, path: str, table_format: str | None = None) -> None:
+    """Remove the stored rows that equal one of `keys` in all its columns.
+
+    A folder of files that is partitioned by one column has only the partitions with such rows
+    rewritten, and any that is left empty set aside. Other tables are rewritten whole.
+    """
+    spark, unwanted = keys.sparkSession, lookup_side(keys)
+    table = _Table(spark, path, table_format)
+    stored, partition_by = table.read(), table.partition_columns()
+    staying = stored.join(unwanted, keys.columns, "left_anti").to(stored.schema)
+    if len(partition_by) != 1 or table.format not in FOLDER_FORMATS:
+        replace_table(staying, path, partition_by, table_format=table.format)
+        return
+    (column,) = partition_by
+    folder = "split_part(input_file_name(), '/', -2)"
+    located = stored.selectExpr(*keys.columns, f"struct({quoted(column)}, {folder}) AS partition")
+    found = located.join(unwanted, keys.columns, "left_semi").select("partition.*")
+    touched = dict(found.distinct().collect())
+    staying = staying.where(in_partitions(column, touched))
+    filled = {value for (value,) in staying.select(column).distinct().collect()}
+    with table.rewriting():
+        _overwrite_partitions(table.writer(staying), path)
+        retire_parts(spark, path, [unquote(touched[value]) for value in touched.keys() - filled])
+
+
 def restore_partitions(spark: SparkSession, path: str) -> None:
     """Put in place the partitions that a killed `replace_partitions` left missing.
 
