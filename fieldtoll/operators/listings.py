@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -13,7 +15,7 @@ from fieldtoll.functions.numbers import at_cents, finite, or_zero
 from fieldtoll.operators.filters import LossFilter, check_bounds
 from fieldtoll.operators.ranking import contenders, top_rows
 from fieldtoll.operators.registry import with_registry_figures
-from fieldtoll.schemas import GRAND_TOTAL, PLACE, SKIPPING_COLUMNS, START
+from fieldtoll.schemas import GRAND_TOTAL, PLACE, SKIPPING_COLUMNS, START, START_YEAR
 
 LATEST_LIMIT, LATEST_LIMIT_BOUNDS = 10_000, (1, 50_000)
 COSTLIEST_LIMIT, COSTLIEST_LIMIT_BOUNDS = 100, (1, 5_000)
@@ -26,15 +28,40 @@ def latest_first() -> list[Column]:
 
 
 def latest_records(
-    records: DataFrame, registry: DataFrame | None, filters: LossFilter, limit: int = LATEST_LIMIT
+    records: DataFrame,
+    registry: DataFrame | None,
+    filters: LossFilter,
+    limit: int = LATEST_LIMIT,
+    years: Collection[int] = (),
 ) -> DataFrame:
-    """The latest records whose period passes the filters, with their registry figures."""
+    """The latest records whose period passes the filters, with their registry figures.
+
+    Given the start `years` by which the records are partitioned, it opens none that is too old to
+    reach the list.
+    """
     check_bounds("limit", limit, LATEST_LIMIT_BOUNDS)
-    passing = records.where(filters.by_period(records.columns)).drop(*SKIPPING_COLUMNS)
-    latest = top_rows(contenders(passing, START, limit), latest_first(), limit)
+    passing = records.where(filters.by_period(records.columns))
+    possible = [year for year in years if not filters.end_date or year <= filters.end_date.year]
+    recent = _newest_years(passing, possible, limit).drop(*SKIPPING_COLUMNS)
+    latest = top_rows(contenders(recent, START, limit), latest_first(), limit)
     return with_registry_figures(finite_values(latest), registry)
 
 
+def _newest_years(records: DataFrame, years: Collection[int], wanted: int) -> DataFrame:
+    """The records of the newest 1, 2, 4, ... years that hold `wanted`; all if none of these do.
+
+    Each step counts only the years that it adds.
+    """
+    newest_first, uncounted = sorted(years, reverse=True), records
+    for step in range(len(years).bit_length()):
+        is_recent = F.col(START_YEAR) >= newest_first[2**step - 1]
+        wanted -= uncounted.where(is_recent).count()
+        if wanted <= 0:
+            return records.where(is_recent)
+        uncounted = records.where(~is_recent)
+    return records
+
+
 def costliest_records(
     records: DataFrame,
     registry: DataFrame | None,

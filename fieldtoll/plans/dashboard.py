@@ -20,9 +20,14 @@ from fieldtoll.operators.requests import (
     invalid_requests,
     map_answers,
 )
-from fieldtoll.schemas import BOOKKEEPING, SKIPPING_COLUMNS
+from fieldtoll.schemas import BOOKKEEPING, SKIPPING_COLUMNS, START_YEAR
 from fieldtoll.sources.exports import write_json_array
-from fieldtoll.sources.tables import read_table, read_table_if_present, replace_table
+from fieldtoll.sources.tables import (
+    partition_numbers,
+    read_table,
+    read_table_if_present,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +44,8 @@ def export_latest_records(
     """Write the latest records whose period passes the filters as a JSON array."""
     records = _listed_records(spark, table, table_format)
     figures = _optional_registry(spark, registry, table_format)
-    return _deliver(listings.latest_records(records, figures, filters, limit), output)
+    years = partition_numbers(spark, table, START_YEAR)
+    return _deliver(listings.latest_records(records, figures, filters, limit, years), output)
 
 
 def export_costliest_records(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from fieldtoll.core import distribution
 from fieldtoll.core.storage import fingerprint
 from fieldtoll.core.workspace import materialize
 from fieldtoll.operators.filters import LossFilter
+from fieldtoll.operators.listings import latest_first
 from fieldtoll.plans import dashboard, importing, maps, upkeep
 from fieldtoll.schemas import END, SEARCH_KEYS, START
 from fieldtoll.sources.tables import append_table, read_table
@@ -87,6 +89,28 @@ def test_the_latest_list_skips_later_years(spark, table, tmp_path, monkeypatch,
     assert not set(listed.columns) & {"start_year", *SEARCH_KEYS.values()}
 
 
+@pytest.mark.parametrize(
+    "filters, limit, opened",
+    [
+        (LossFilter(), 20, {"2021"}),
+        (LossFilter(end_date="2019-01-05"), 30, {"2018", "2019"}),
+        (LossFilter(start_date="2020-01-01", year=2010), 1000, None),
+    ],
+)
+def test_the_latest_list_opens_only_the_years_that_fill_it(
+    spark, table, tmp_path, filters, limit, opened
+):
+    passing = read_table(spark, table).where(filters.by_period())
+    expected = build.values(passing.orderBy(*latest_first()).limit(limit), "record_id")
+    copy = shutil.copytree(table, tmp_path / "copy")
+    for file in copy.glob("start_year=*/*.parquet"):
+        if opened and file.parent.name.partition("=")[2] not in opened:
+            file.write_bytes(b"corrupted on purpose for the test")
+    output = f"{tmp_path}/list.json"
+    listed = dashboard.export_latest_records(spark, str(copy), None, output, filters, limit)
+    assert build.values(listed, "record_id") == expected
+
+
 def test_the_costliest_list_opens_only_its_years(spark, table, tmp_path, monkeypatch, capsys):
     plans = stored_by(dashboard, monkeypatch)
     filters = LossFilter(province="north", start_date="2017-05-01", end_date="2018-03-01")
