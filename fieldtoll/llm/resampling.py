@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtoll.core.columns import quoted
@@ -26,6 +26,9 @@ from fieldtoll.llm.ngram_buckets import hashed_grams
 # Every task holds a number for each bucket.
 MOST_BUCKETS = 2**22
 
+# A score's level never falls as the score rises, and there are fewer than 23,000 levels.
+_LEVEL = "int(signum(score) * floor(256 * log1p(abs(double(score)))))"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -116,7 +119,8 @@ def draw(
     `rank`, which counts from 1 and is null unless it is drawn. The noise in the score depends only
     on the seed and the id, a null id being read as empty text. Ties go to the smaller id, with
     nulls last. Repeated rows are drawn one by one, and take consecutive ranks. Other columns are
-    ignored, and an empty table gives no rows. No text is shuffled, and many tasks share the sort.
+    ignored, and an empty table gives no rows. No text is shuffled. Only the scores that reach the
+    level of the last one drawn are sorted, and many tasks share that sort.
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"percent must be between 0 and 100, not {percent}.")
@@ -131,12 +135,23 @@ def draw(
         )
     )
     is_long = F.col("n_words") >= min_words
-    wanted = scored.where(is_long).count() * percent // 100
+    wanted, is_high = _cut_off(scored.where(is_long), percent)
+    contenders, others = scored.where(is_long & is_high), scored.where(~(is_long & is_high))
     order = "struct(-score AS cost, document.id IS NULL AS unnamed, document, row) AS place"
-    ranked = with_offsets(scored.where(is_long).selectExpr("*", order, "1L AS one"), "place", "one")
+    ranked = with_offsets(contenders.selectExpr("*", order, "1L AS one"), "place", "one")
     rank = F.when(F.col("offset") < wanted, F.col("offset") + 1).alias("rank")
-    short = scored.where(~is_long).withColumn("rank", F.lit(None).cast("bigint"))
-    return ranked.select(*scored.columns, rank).union(short).drop("row")
+    undrawn = others.withColumn("rank", F.lit(None).cast("bigint"))
+    return ranked.select(*scored.columns, rank).union(undrawn).drop("row")
+
+
+def _cut_off(scored: DataFrame, percent: int) -> tuple[int, Column]:
+    """How many rows to draw, and a bound on the score that they all meet, from an exact count."""
+    levels = sorted(scored.groupBy(F.expr(_LEVEL)).count().collect(), reverse=True)
+    wanted = sum(count for _, count in levels) * percent // 100
+    if not wanted:
+        return 0, F.lit(False)
+    least, _ = levels[np.searchsorted(np.cumsum([count for _, count in levels]), wanted)]
+    return wanted, F.expr(_LEVEL) >= least
 
 
 def drawn_documents(
