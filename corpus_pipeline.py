@@ -20,17 +20,18 @@ from fieldtoll.llm.bpe import Vocabulary, encode_texts
 from fieldtoll.llm.decontamination import find_contamination
 from fieldtoll.llm.jaccard import drop_near_copies
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
-from fieldtoll.llm.quality import MIN_WORDS, judge_quality
+from fieldtoll.llm.quality import ABUSE_RULE, MIN_WORDS, PROSE_RULES, judge_quality
 from fieldtoll.queries.dataset import Dataset
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do.
+    """Drop the documents that are thick with insults or no good prose, such as null or empty ones.
 
     Repeated rows are judged alike. Without a `lang`, the rules for certain languages do not apply.
     """
     language = F.col("row.lang") if "lang" in docs.columns else F.lit(None)
-    return judge_quality(_wrapped(docs).withColumn("lang", language)).where("kept").select("row.*")
+    judged = judge_quality(_wrapped(docs).withColumn("lang", language), (*PROSE_RULES, ABUSE_RULE))
+    return judged.where("kept").select("row.*")
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,11 +78,13 @@ PROSE_RULES = (
     Rule("symbol_ratio", high=0.1),
     Rule("capital_ratio", high=0.3),
     Rule("stop_word_ratio", low=0.04, languages=tuple(STOP_WORDS)),
-    Rule("insult_ratio", high=0.01),
     Rule("dup_line_ratio", high=0.4),
     Rule("words_per_line", low=3),
 )
 
+# This rule applies only where a caller adds it. It knows no abuse but the words that it is given.
+ABUSE_RULE = Rule("insult_ratio", high=0.01)
+
 _REPEAT_WINDOW = 3
 
 

@@ -14,7 +14,7 @@ from fieldtoll.llm.decontamination import find_contamination
 from fieldtoll.llm.jaccard import jaccard_join
 from fieldtoll.llm.line_dedup import apply_keep_bitmaps, with_keep_bitmaps
 from fieldtoll.llm.piece_model import PieceModel
-from fieldtoll.llm.quality import BASE_RULES, judge_quality
+from fieldtoll.llm.quality import ABUSE_RULE, BASE_RULES, PROSE_RULES, judge_quality
 from fieldtoll.llm.resampling import draw, fit_importance
 from fieldtoll.llm.search import search
 from fieldtoll.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -49,7 +49,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main counts, the rules that it breaks and whether it is kept."""
     base = literal_array(rule.measure for rule in BASE_RULES)
-    return judge_quality(_documents(spark, data_dir)).selectExpr(
+    return judge_quality(_documents(spark, data_dir), (*PROSE_RULES, ABUSE_RULE)).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
