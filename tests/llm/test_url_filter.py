@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +65,51 @@ def test_urls_worked_out_by_hand_with_a_cascade_and_with_a_join(spark, room):
     assert ("Join" not in plan_of(judged)) == bool(room)
 
 
+def judged_one_by_one(url, entries, rules):
+    def longest(patterns, fits_path):
+        fitting = [
+            (len(pattern), len(site), pattern)
+            for pattern in patterns
+            if f".{host}".endswith("." + (site := pattern.partition("/")[0]))
+            and fits_path(pattern.removeprefix(site))
+        ]
+        return max(fitting)[2] if fitting else None
+
+    def is_listed_path(listed):
+        # For the blocklist, a URL without a path is its site's root folder.
+        return path == listed or (listed[-1:] in ("", "/") and (path or "/").startswith(listed))
+
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    rule, is_listed = longest(rules, path.startswith), bool(longest(entries, is_listed_path))
+    return host, path, rule, is_listed, rules.get(rule, "block" if is_listed else "allow")
+
+
+def test_random_urls_get_the_verdicts_of_trying_every_rule_and_entry(spark):
+    pick = random.Random(8)
+
+    def address(labels, steps):
+        names = pick.choices(["www", "example", "myexample", "a", "é"], k=labels)
+        path = "".join(pick.choices(["/en", "/es", "/fr", "/EN", "/", "x"], k=steps))
+        return ".".join([*names, pick.choice(["com", "net", "org"])]) + path
+
+    rules = dict.fromkeys(["com/", "www.example.com/en/"], "allow")
+    rules |= dict.fromkeys(["example.com/en/", "net/es/", "net/fr/"], "block")
+    entries = [address(pick.randint(1, 2), pick.randrange(4)) for _ in range(60)]
+    starts, ends = ["http://", "https://WWW.", "ftp://", ""], ["", "", "?u=http://a.net/es/", "#/"]
+    urls = [None, ""] + [
+        pick.choice(starts) + address(pick.randrange(4), pick.randrange(5)) + pick.choice(ends)
+        for _ in range(5000)
+    ]
+
+    judged = judge_urls(column(spark, "url", urls), column(spark, "entry", entries), rules)
+
+    rows = judged.orderBy("n").select("host", "path", "rule", F.isnotnull("listed"), "verdict")
+    expected = [judged_one_by_one(url, entries, rules) for url in urls]
+    assert rows.collect() == expected
+    assert {(rule, False) for rule in rules} | {(None, True)} <= {row[2:4] for row in expected}
+
+
 def test_a_cascade_of_many_megabytes_needs_no_join_and_stays_out_of_the_plan(spark, monkeypatch):
     monkeypatch.setattr(bloom_cascade, "best_size", lambda keys, hashes: 20 * 2**20)
     pages = spark.range(100_000).selectExpr("id", "concat('http://site', id, '.test/a') AS url")
