@@ -16,7 +16,7 @@ from fieldtoll.sources.archive import archive_consumed
 from fieldtoll.sources.inbox import read_inbox
 from fieldtoll.sources.ledger import Ledger
 from fieldtoll.sources.tables import read_table
-from fieldtoll.streaming import loading, totals
+from fieldtoll.streaming import loading, runtime, totals
 from fieldtoll.streaming.runtime import Pace
 from tests.support import build
 from tests.support.faults import stopping_after
@@ -219,6 +219,31 @@ def test_a_running_stream_paces_itself_and_drains_its_folder(spark, inbox, table
     assert (Ledger(spark, table).next_run(), names_in(inbox)) == (3, [])
 
 
+def test_a_backlog_of_small_files_is_loaded_in_one_run(spark, inbox, table):
+    amounts = list(range(1, 1101))
+    for amount in amounts:
+        build.deliver(inbox, f"{amount}.csv", totals_file(amount))
+
+    loading.stream_import_records(spark, str(inbox), table).awaitTermination()
+
+    assert stored_totals(spark, table) == amounts
+    assert Ledger(spark, table).next_run() == 1
+
+
+def test_a_large_backlog_is_portioned_by_size_in_order_of_arrival(spark, inbox, table, monkeypatch):
+    monkeypatch.setattr(runtime, "PORTION_BYTES_PER_CORE", 200)
+    content, portions = "x" * 100 * spark.sparkContext.defaultParallelism, []
+    for day, name in enumerate("edcba", 1):
+        build.deliver(inbox, name, content, datetime(2024, 1, day))
+
+    def note(files):
+        portions.append(sorted(build.values(files, "file_name")))
+
+    runtime.for_each_delivery(spark, str(inbox), note, table, Pace()).awaitTermination()
+
+    assert portions == [["d", "e"], ["b", "c"], ["a"]]
+
+
 def test_a_stream_tries_again_a_file_that_it_could_not_open(spark, inbox, table, monkeypatch):
     def import_during_an_outage(files, **options):
         (inbox / "a.csv").rename(inbox.parent / "out of reach")
