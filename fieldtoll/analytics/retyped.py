@@ -10,13 +10,17 @@ decimal. Beyond that, any of their disaster labels, period, amount, parts of the
 volume may have slipped, as long as enough is left to go by. Each way of agreeing is one equality
 key, so reports are grouped and never paired. Several slips at once fit no such key. For these, each
 report is also scored against its few nearest by amount with the same subject, area and month.
+
+A report has many keys, so these are neither stored nor shuffled. Reports travel by their `block`, a
+hash of what several keys have in common, and unfold into those keys in the task that gets them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtoll.analytics.date_recovery import DATE_CELLS, IS_REJECTED_DATE, with_proposals
@@ -26,7 +30,7 @@ from fieldtoll.core.distribution import lookup_side
 from fieldtoll.core.workspace import materialize
 from fieldtoll.functions.measures import named
 from fieldtoll.functions.text import null_if_in, replaced, sheet_label
-from fieldtoll.operators.graph import star_edges, with_components
+from fieldtoll.operators.graph import with_components
 from fieldtoll.operators.neighbours import neighbour_pairs
 from fieldtoll.operators.periods import with_periods
 from fieldtoll.operators.places import known_places
@@ -55,6 +59,9 @@ LETTERS_PER_EDIT = 4
 MOST_EDITS = 3
 USUAL_SPELLING_ODDS = 5
 
+# A task can sort the keys of so many reports in memory.
+REPORTS_PER_TASK = 100_000
+
 _SUBJECT = (*PLACE, "commodity")
 _SHOWN = (*_SUBJECT, START, END, GRAND_TOTAL)
 _FIGURES = (*AREAS, "farmers_affected", "volume_loss_mt", GRAND_TOTAL)
@@ -65,6 +72,13 @@ _MONTH = f"trunc({START}, 'month')"
 _AREA = f"rint(10 * {TOTAL_AREA})"
 _LOG_AMOUNT = f"ln({GRAND_TOTAL})"
 _TWO_DIGIT_AMOUNT = f"format_string('%.1e', {GRAND_TOTAL})"
+_SUBJECT_HASH = f"xxhash64(to_json(array({', '.join(_SUBJECT)})))"
+_KNOWN = {
+    "province": "province IS NOT NULL",
+    "municipality": "(known_place OR province IS NULL AND municipality IS NOT NULL)",
+    "commodity": "commodity IS NOT NULL",
+    "month": "month IS NOT NULL",
+}
 
 
 def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -78,13 +92,12 @@ def match_retyped(rows: DataFrame, lookup: DataFrame, aliases: DataFrame) -> Dat
     cleaned = _with_usual_spellings(_with_recovered_dates(_cleaned(rows, aliases)), lookup)
     identity = f"unhex(md5(to_json(struct({', '.join(_COMPARED)})))) AS report"
     typed = materialize(cleaned.selectExpr("row_id", "cells", identity, *_COMPARED))
-    reports = materialize(typed.groupBy("report", *_COMPARED).agg(F.min("row_id").alias("node")))
-    reports = materialize(_with_borrowed_subjects(reports))
-    keyed = star_edges(materialize(_match_keys(reports)), "node", ["key", "check"])
-    edges = keyed.union(_scored_edges(reports)).distinct()
-    members = materialize(
-        with_components(reports, "node", edges).join(typed.drop(*_COMPARED), "report")
-    )
+    equal = typed.groupBy("report", *_COMPARED)
+    reports = materialize(equal.agg(*named(node="min(row_id)", row_count="count(*)")))
+    reports = _with_borrowed_subjects(reports)
+    matched = reports.join(lookup_side(_matched_nodes(reports)), "node")
+    shown = lookup_side(matched.select("report", "component", *_SHOWN))
+    members = materialize(typed.drop(*_COMPARED).join(shown, "report").drop("report"))
     matches = members.groupBy("component").agg(
         *named(match_id="min(row_id)", match_size="count(*)", first_cells="min_by(cells, row_id)")
     )
@@ -176,77 +189,128 @@ def _corrected(rows: DataFrame, scope: str, name: str, corrections: DataFrame) -
 
 def _with_borrowed_subjects(reports: DataFrame) -> DataFrame:
     """Borrowing comes before matching, so a vague report can never bridge two known subjects."""
-    known = {
-        "province": "province IS NOT NULL",
-        "municipality": "(known_place OR province IS NULL AND municipality IS NOT NULL)",
-        "commodity": "commodity IS NOT NULL",
-        "month": "month IS NOT NULL",
-    }
-    # What is lacking, and what must agree besides the figures for it to be borrowed.
-    loans = [*product(known, ["disaster"]), ("month", "farmers_affected")]
-    keys = []
-    for (lacking, witness), amount in product(loans, _grids(_LOG_AMOUNT, AMOUNT_TOLERANCE)):
-        others = [name for name in known if name != lacking]
-        alike = ", ".join([f"'{lacking}'", *others, "year", witness, _AREA, amount])
-        keys.append(f"if({' AND '.join(map(known.get, others))}, xxhash64({alike}), NULL)")
-    keyed = derive(reports.where(_HAS_FIGURES), {"month": _MONTH}).selectExpr(
-        "node",
-        f"{' AND '.join(known.values())} AS complete",
-        f"struct({', '.join(known)}) AS subject",
-        f"explode(array_compact(array({', '.join(keys)}))) AS key",
-    )
-    extremes = named(low="min(subject)", high="max(subject)")
-    offers = keyed.where("complete").groupBy("key").agg(*extremes)
+    marked = derive(reports, {"month": _MONTH}, {"complete": " AND ".join(_KNOWN.values())})
+    usable = marked.where(_HAS_FIGURES)
+    of_place = _offers(usable, ["commodity", "month", "disaster"], product(PLACE, ["disaster"]))
+    in_place = [*product(["commodity", "month"], ["disaster"]), ("month", "farmers_affected")]
     borrowed = (
-        keyed.where("NOT complete")
-        .join(offers, "key")
+        of_place.union(_offers(usable, PLACE, in_place))
         .groupBy("node")
         .agg(*named(borrowed="if(min(low) = max(high), min(low), NULL)"))
     )
     filled = {name: f"coalesce(borrowed.{name}, {name})" for name in _SUBJECT}
     filled[START] = f"coalesce({START}, borrowed.month)"
     filled[END] = f"coalesce({END}, last_day(borrowed.month))"
-    return derive(reports.join(borrowed, "node", "left"), filled).drop("borrowed")
+    vague = derive(marked.where("NOT complete").join(borrowed, "node", "left"), filled)
+    complete = marked.where("complete").select(*reports.columns)
+    return complete.union(materialize(vague.select(*reports.columns)))
+
 
+def _offers(
+    reports: DataFrame, shared: Sequence[str], loans: Iterable[tuple[str, str]]
+) -> DataFrame:
+    """For each key of a vague `node`, the `low` and `high` subject of complete reports with it.
+
+    A loan names what is lacking, and what must agree besides the figures for it to be borrowed.
+    All of `loans` must need the `shared` columns to agree.
+    """
+    keys = []
+    for (lacking, witness), amount in product(loans, _grids(_LOG_AMOUNT, AMOUNT_TOLERANCE)):
+        others = [name for name in _KNOWN if name != lacking]
+        usable = " AND ".join(map(_KNOWN.get, others))
+        keys.append((usable, f"'{lacking}'", *others, witness, amount))
+    stated = reports.where(" AND ".join(_KNOWN[name] for name in shared if name in _KNOWN))
+    blocked = _by_block(_with_block(stated, *shared, "year", _AREA))
+    both_kinds = "min(complete) OVER (PARTITION BY block) < max(complete) OVER (PARTITION BY block)"
+    subject = f"if(complete, struct({', '.join(_KNOWN)}), NULL)"
+    mixed = derive(blocked, {"mixed": both_kinds}).where("mixed")
+    keyed = _with_keys(derive(mixed, {"subject": subject}), keys)
+    same_key = Window.partitionBy("block", "key")
+    extremes = {"low": F.min("subject").over(same_key), "high": F.max("subject").over(same_key)}
+    offers = keyed.withColumns(extremes).where("NOT complete AND low IS NOT NULL")
+    return offers.select("node", *extremes)
+
+
+def _matched_nodes(reports: DataFrame) -> DataFrame:
+    """The `component` of each `node` that matches another or stands for several rows."""
+    hashed = derive(reports, {"subject": _SUBJECT_HASH, "specific": _SPECIFIC})
+    comparable = _comparable(hashed)
+    edges = _exact_edges(hashed).union(_close_edges(comparable)).union(_scored_edges(comparable))
+    nodes = reports.groupBy("node").agg(*named(row_count="sum(row_count)"))
+    linked = with_components(nodes.select("node"), "node", edges.distinct(), connected_only=True)
+    matched = linked.join(nodes.where("row_count > 1"), "node", "full")
+    return matched.selectExpr("node", "coalesce(component, node) AS component")
+
+
+def _comparable(reports: DataFrame) -> DataFrame:
+    """The reports that are not alone in their `block` of one subject, month and area."""
+    dated = reports.where(f"{START} IS NOT NULL AND {TOTAL_AREA} != 0")
+    whole = " AND ".join(f"{name} IS NOT NULL" for name in _SUBJECT)
+    kept = ("block", "node", "subject", "specific", "disaster", START, *MEASURES)
+    blocked = _with_block(dated, "subject", _MONTH, _AREA)
+    narrow = _by_block(blocked.selectExpr(*kept, f"{whole} AS whole_subject"))
+    sized = narrow.withColumn("size", F.count("*").over(Window.partitionBy("block")))
+    return materialize(sized.where("size > 1").drop("size"))
+
+
+def _exact_edges(reports: DataFrame) -> DataFrame:
+    """Edges between reports of one subject and disaster, with equal figures and close dates."""
+    days = _grids(f"unix_date({START})", DAY_TOLERANCE)
+    ways = [("true", START, END), *product(["specific"], days)]
+    return _keyed_edges(_with_block(reports, "subject", "disaster", *_FIGURES), ways)
 
-def _match_keys(reports: DataFrame) -> DataFrame:
-    """A 128-bit hash, as `key` and `check`, for each way in which a report has enough to go by."""
-    period, figures, areas = f"{START}, {END}", ", ".join(_FIGURES), ", ".join(AREAS)
+
+def _close_edges(comparable: DataFrame) -> DataFrame:
+    """Edges between reports of one block that have enough to go by in spite of a slip."""
+    areas = ", ".join(AREAS)
     amounts = _grids(_LOG_AMOUNT, AMOUNT_TOLERANCE)
     farmers = _grids("farmers_affected", FARMER_TOLERANCE)
-    days = _grids(f"unix_date({START})", DAY_TOLERANCE)
     # An area that is no whole number rarely repeats by chance, so it makes up for vague labels.
-    telling = f"{_SPECIFIC} AND {TOTAL_AREA} != rint({TOTAL_AREA})"
-    events = [START, f"{_MONTH}, disaster"]
+    telling = f"{TOTAL_AREA} != rint({TOTAL_AREA})"
+    events = [START, "disaster"]
     ways = [
-        ("true", period, "disaster", figures),
-        *product([_SPECIFIC], days, ["disaster"], [figures]),
-        *product([_SPECIFIC], events, [areas], farmers, amounts),
-        *product([_SPECIFIC], events, [_AREA], ["farmers_affected"], amounts),
-        *product([_SPECIFIC], events, [areas], ["farmers_affected"], [_TWO_DIGIT_AMOUNT]),
-        (_SPECIFIC, _MONTH, _AREA, "farmers_affected", GRAND_TOTAL),
-        *product([telling], [_MONTH], [areas], ["farmers_affected"], amounts),
+        *product(["true"], events, [areas], farmers, amounts),
+        *product(["true"], events, ["farmers_affected"], amounts),
+        *product(["true"], events, [areas], ["farmers_affected"], [_TWO_DIGIT_AMOUNT]),
+        ("true", "farmers_affected", GRAND_TOTAL),
+        *product([telling], [areas], ["farmers_affected"], amounts),
     ]
-    subject = f"to_json(array({', '.join(_SUBJECT)})) AS subject"
-    keys = ", ".join(
-        "{0}, xxhash64({1}, subject, {2}), xxhash64(-{1}, subject, {2})".format(
-            usable, way, ", ".join(agreed)
-        )
-        for way, (usable, *agreed) in enumerate(ways, start=1)
-    )
-    stacked = f"stack({len(ways)}, {keys}) AS (usable, key, `check`)"
-    keyed = reports.selectExpr("*", subject).selectExpr("node", stacked)
-    return keyed.where("usable").drop("usable")
+    return _keyed_edges(comparable.where("specific"), ways)
 
 
-def _scored_edges(reports: DataFrame) -> DataFrame:
-    block = (*_SUBJECT, _MONTH, f"nullif({_AREA}, 0)")
-    pairs = neighbour_pairs(reports, [block], [GRAND_TOTAL, "node"], NEIGHBOURS)
+def _scored_edges(comparable: DataFrame) -> DataFrame:
+    scored = comparable.where("whole_subject").select("block", "node", "disaster", START, *MEASURES)
+    block = ("block", f"nullif({_AREA}, 0)")
+    pairs = neighbour_pairs(scored, [block], [GRAND_TOTAL, "node"], NEIGHBOURS)
     event = f"int(this.{START} = that.{START}) + int(this.disaster = that.disaster)"
     close = pairs.where(f"{agreeing_measures()} + {event} >= {LEAST_SCORE}")
     return close.select("this.node", "that.node")
 
 
+def _keyed_edges(reports: DataFrame, ways: Sequence[Sequence[str]]) -> DataFrame:
+    """Edges that connect the reports of a `block` that agree in any of `ways`: one per key."""
+    keys = [(usable, str(way), *agreed) for way, (usable, *agreed) in enumerate(ways)]
+    keyed = _with_keys(_by_block(reports), keys)
+    hub = F.min("node").over(Window.partitionBy("block", "subject", "key"))
+    return keyed.select(hub.alias("hub"), "node").where("hub != node")
+
+
+def _with_block(reports: DataFrame, *shared: str) -> DataFrame:
+    return derive(reports, {"block": f"xxhash64({', '.join(shared)})"})
+
+
+def _by_block(reports: DataFrame) -> DataFrame:
+    """Bring each `block` into one task, so that windows over its keys need no further shuffle."""
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    return reports.repartition(max(cores, reports.count() // REPORTS_PER_TASK), "block")
+
+
+def _with_keys(reports: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """A row for each `key` of a report. Each of `keys` is a condition, and then what to hash."""
+    hashes = ", ".join(f"if({usable}, xxhash64({', '.join(of)}), NULL)" for usable, *of in keys)
+    return reports.selectExpr("*", f"explode(array({hashes})) AS key").where("key IS NOT NULL")
+
+
 def _grids(value: str, tolerance: float) -> list[str]:
     """The value's cells in two grids, half a cell apart. Close values share at least one."""
     return [f"floor({value} / {2 * tolerance} + {offset})" for offset in (0.0, 0.5)]

@@ -1,9 +1,13 @@
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldtoll.analytics.retyped import match_retyped, match_second_office
+from fieldtoll.core import distribution
 from fieldtoll.queries.dataset import Dataset
 from fieldtoll.queries.sql import statement
 from fieldtoll.schemas import END, GRAND_TOTAL, SHEET_CELLS, START, TOTAL_AREA
@@ -57,6 +61,14 @@ def test_two_known_municipalities_never_merge_even_through_a_vague_row(spark):
     assert originals == [None, 2, None, 1, 1, 1, None]
 
 
+def test_a_vague_row_borrows_from_a_report_in_the_next_cell_of_amounts(spark):
+    first = build.raw_rows({GRAND_TOTAL: "101"})
+    second = build.raw_rows(*[{GRAND_TOTAL: near, "province": None} for near in ("100", "102.6")])
+    tables = first, second, build.lookup(), build.aliases()
+    matches = match_second_office(*map(spark.createDataFrame, tables)).orderBy("row_id")
+    assert build.values(matches, "original_row_id") == [1, 1]
+
+
 def test_rough_figures_match_as_long_as_the_others_agree(spark):
     same = [
         {"area_partially_damaged_ha": "-"},
@@ -83,6 +95,30 @@ def test_rough_figures_match_as_long_as_the_others_agree(spark):
     assert build.values(matches, "original_row_id") == [1, 2, 3, 4, 5, 6, 7, None, None, None]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [distribution.BROADCAST_BYTES, 0])
+def test_no_step_stores_or_shuffles_a_row_per_key(spark, monkeypatch, broadcast_bytes):
+    unrelated = [{TOTAL_AREA: str(area), GRAND_TOTAL: str(area)} for area in range(10, 1010)]
+    rows = build.raw_rows({}, {}, *SAME_DAMAGE, *unrelated)
+    write, stored, shuffled = DataFrameWriter.parquet, [], []
+
+    def noting(writer, path):
+        execution = writer._df._jdf.queryExecution()
+        stored.append(execution.toRdd().count())
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        stages = execution.explainString(mode)
+        shuffled.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", stages)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    monkeypatch.setattr(distribution, "BROADCAST_BYTES", broadcast_bytes)
+    frames = map(spark.createDataFrame, (rows, build.lookup(), build.aliases(("Old Alda", "Alda"))))
+    matches = match_retyped(*frames).orderBy("row_id")
+
+    expected = [(number, 1) for number in range(1, len(SAME_DAMAGE) + 3)]
+    assert build.values(matches, "row_id", "match_id") == expected
+    assert max(stored) < 2 * len(rows) and max(shuffled) < 2 * len(rows)
+
+
 def test_planted_retypings_are_found_and_little_else_is(spark, data_dir):
     # The retypings are deliberately corrupted copies, made up for the test.
     rows = pq.read_table(f"{data_dir}/loss_rows.parquet")
