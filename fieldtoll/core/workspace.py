@@ -15,6 +15,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtoll.core.storage import StoragePath
+from fieldtoll.session import default_settings
+
+# A task that may keep a file open for each part does not sort its rows before it writes them.
+_OPEN_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 _temporary_folder: ContextVar[StoragePath | None] = ContextVar("temporary_folder", default=None)
 
@@ -73,6 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_parts(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder for each of the two or three names that `column` holds.
+
+    A filter on that column then reads only its own rows.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with default_settings(spark, _OPEN_PARTS):
+        rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost blocks are recomputed from their lineage."""

@@ -14,7 +14,7 @@ from fieldtoll.analytics.consistency import superseded_records, with_broken_rule
 from fieldtoll.core.columns import derive, quoted
 from fieldtoll.core.distribution import lookup_side, spread
 from fieldtoll.core.storage import StoragePath, replacing
-from fieldtoll.core.workspace import materialize
+from fieldtoll.core.workspace import materialize, materialize_in_parts
 from fieldtoll.errors import ReconciliationError
 from fieldtoll.functions.measures import LOSS
 from fieldtoll.operators.upkeep import with_backfilled_codes
@@ -68,33 +68,32 @@ def repair_loss_table(
         raise ValueError("The output of a repair must not hold the table that it repairs.")
     records, names = read_table(spark, table), read_aliases(spark, aliases)
     features = read_boundaries(spark, boundaries, properties)
-    decisions = _decisions(records, read_code_lookup(spark, lookup), features, names)
-    judged = materialize(
-        derive(
-            records.join(lookup_side(decisions), "record_id", "left"),
-            {"psgc_code": "coalesce(decision.new_code, psgc_code)"},
-        )
-    )
+    judged = _judged(records, read_code_lookup(spark, lookup), features, names)
+    superseded = superseded_records(judged.where("finding != 'broken'"))
+    older = materialize(superseded["record_id", "current_record_id"])
+    findings = judged.where("finding != 'none'").withColumnRenamed("psgc_code", "new_code")
+    routed = _routed(records, findings, older)
     own, layout = list(map(quoted, records.columns)), partition_columns(spark, table)
-    broken = F.expr("(size(decision.broken_rules) > 0) IS TRUE")
-    superseded = F.isnotnull("decision.current_record_id")
-    changes = decisions.select("record_id", "decision.old_code", "decision.new_code")
+    changes = findings.select("record_id", "old_code", "new_code")
     with replacing(spark, output) as draft:
-        replace_table(judged.where(~broken & ~superseded).select(*own), f"{draft}/kept", layout)
+        replace_table(routed.where("decision = 'kept'").select(*own), f"{draft}/kept", layout)
         for name, rows in {
-            "quarantine": judged.where(broken).select(*own, "decision.broken_rules"),
-            "archive": judged.where(superseded).select(*own, "decision.current_record_id"),
+            "quarantine": routed.where("decision = 'quarantine'").select(*own, "broken_rules"),
+            "archive": routed.where("decision = 'archive'").select(*own, "current_record_id"),
             "code_changes": changes.where("old_code IS DISTINCT FROM new_code"),
         }.items():
             replace_table(rows, f"{draft}/{name}")
-        _reconcile(records, Repair.read(spark, str(draft)).all_records())
+        _reconcile(records, Repair.read(spark, str(draft)).all_records(), older.count())
     return Repair.read(spark, output)
 
 
-def _decisions(
+def _judged(
     records: DataFrame, lookup: DataFrame, boundaries: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """A `decision` for each record that changes or leaves. Long remarks play no part in it."""
+    """Each record with its final code, stored by its `finding`: `broken`, `recoded` or `none`.
+
+    Long remarks play no part in this.
+    """
     values = [name for name in RECORD_COLUMNS if name != "sanitation_remarks"]
     narrow = spread(records.selectExpr("record_id", "loaded_at", "psgc_code AS old_code", *values))
     filled = materialize(with_backfilled_codes(narrow, lookup, aliases))
@@ -103,24 +102,43 @@ def _decisions(
         filled.join(lookup_side(proposals), "record_id", "left"),
         {"psgc_code": "coalesce(proposed_code, psgc_code)"},
     )
-    judged = materialize(with_broken_rules(recoded))
-    older = superseded_records(judged.where("size(broken_rules) = 0"))
-    untouched = "old_code <=> psgc_code AND size(broken_rules) = 0 AND current_record_id IS NULL"
-    decision = "struct(old_code, psgc_code AS new_code, broken_rules, current_record_id) decision"
-    return materialize(
-        judged.join(lookup_side(older["record_id", "current_record_id"]), "record_id", "left")
-        .where(f"NOT ({untouched})")
-        .selectExpr("record_id", decision)
+    finding = """CASE
+        WHEN size(broken_rules) > 0 THEN 'broken'
+        WHEN old_code IS DISTINCT FROM psgc_code THEN 'recoded'
+        ELSE 'none' END"""
+    return materialize_in_parts(derive(with_broken_rules(recoded), {"finding": finding}), "finding")
+
+
+def _routed(records: DataFrame, findings: DataFrame, older: DataFrame) -> DataFrame:
+    """The whole records with their final codes, stored by the table that `decision` names."""
+    found = findings.selectExpr("record_id", "struct(new_code, broken_rules) AS decision")
+    decision = """CASE
+        WHEN current_record_id IS NOT NULL THEN 'archive'
+        WHEN size(broken_rules) > 0 THEN 'quarantine'
+        ELSE 'kept' END"""
+    versioned = records.join(lookup_side(older), "record_id", "left")
+    routed = derive(
+        versioned.join(lookup_side(found), "record_id", "left"),
+        {
+            "psgc_code": "coalesce(decision.new_code, psgc_code)",
+            "broken_rules": "decision.broken_rules",
+        },
+        {"decision": decision},
     )
+    return materialize_in_parts(routed, "decision")
 
 
-def _reconcile(source: DataFrame, written: DataFrame) -> None:
-    totals = "count(*)", f"coalesce(sum({LOSS}), 0)", f"coalesce(sum(abs({LOSS})), 0)"
-    (count, loss, scale), (written_count, written_loss, _) = (
-        rows.selectExpr(*totals).first() for rows in (source, written)
-    )
+def _reconcile(source: DataFrame, written: DataFrame, superseded: int) -> None:
+    totals = "count(*)", f"coalesce(sum({LOSS}), 0)"
+    count, loss, scale = source.selectExpr(*totals, f"coalesce(sum(abs({LOSS})), 0)").first()
+    written_count, written_loss, archived = written.selectExpr(
+        *totals, "count_if(destination = 'archive')"
+    ).first()
     if count != written_count or not math.isclose(loss, written_loss, abs_tol=1e-9 * scale):
         raise ReconciliationError(
             f"Read {count} records of {loss} pesos, but wrote {written_count} of {written_loss}."
         )
+    # An older version would take along any other record that has its id.
+    if archived != superseded:
+        raise ReconciliationError(f"Found {superseded} older versions, but archived {archived}.")
     log.info("The repair accounts for all %d records and %.2f pesos.", count, loss)

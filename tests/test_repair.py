@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from fieldtoll.core import distribution
 from fieldtoll.core.storage import fingerprint
 from fieldtoll.errors import ReconciliationError
 from fieldtoll.plans import repair
@@ -10,6 +12,7 @@ from fieldtoll.sources.tables import replace_table
 from tests.support import build
 from tests.support.compare import assert_same_table, connect
 from tests.support.faults import stopping_after
+from tests.support.usage import usage_of
 
 RECORDS = build.records(
     {"psgc_code": "1.0"},
@@ -63,6 +66,43 @@ def test_nothing_is_published_if_a_record_goes_missing(tmp_path, run, monkeypatc
     assert not (tmp_path / "repaired").exists()
 
 
+def test_a_repair_passes_over_the_records_nine_times(spark, tmp_path, run, monkeypatch):
+    # As for a table of any real size, lookups are stored rather than computed twice.
+    monkeypatch.setattr(distribution, "RECOMPUTED_BYTES", 0)
+    sound = build.records(*[{"disaster_name": f"STORM {n}"} for n in range(2000)], first_id=6)
+    table = build.store(pa.concat_tables([RECORDS, sound]), tmp_path / "losses")
+    with usage_of(spark) as usage:
+        run(table, f"{tmp_path}/repaired")
+    assert 2000 < usage.rows_read < 10 * 2000
+
+
+def test_records_without_names_or_ids_and_an_empty_table_are_accounted_for(tmp_path, run):
+    changes = {"record_id": None, "psgc_code": None}, {"province": None}, {"commodity": None}
+    rows = build.records(*changes, {"commodity": None})
+    rows = rows.append_column("new_code", pa.array("abcd"))
+    result = run(build.store(rows, tmp_path / "losses"), f"{tmp_path}/repaired")
+    first, second, *others = rows.to_pylist()
+    assert result.kept.orderBy("record_id").toArrow().to_pylist() == [first, *others]
+    assert result.quarantine.toArrow().to_pylist() == [{**second, "broken_rules": ["province"]}]
+    assert result.code_changes.collect() == [(None, None, "001")]
+
+    result = run(build.store(build.records(), tmp_path / "empty"), f"{tmp_path}/nothing")
+    assert result.all_records().isEmpty() and result.code_changes.isEmpty()
+
+
+def test_sound_records_that_share_an_id_are_kept(tmp_path, run):
+    table = build.store(build.records({}, {"record_id": 1}), tmp_path / "losses")
+    assert run(table, f"{tmp_path}/repaired").kept.count() == 2
+
+
+@pytest.mark.parametrize("namesake", [{"commodity": "CORN"}, {GRAND_TOTAL: -5.0}])
+def test_nothing_is_published_if_an_older_version_shares_its_id(tmp_path, run, namesake):
+    table = build.store(build.records({}, {}, {"record_id": 1, **namesake}), tmp_path / "losses")
+    with pytest.raises(ReconciliationError):
+        run(table, f"{tmp_path}/repaired")
+    assert not (tmp_path / "repaired").exists()
+
+
 def test_the_repair_is_its_four_stages_in_order(spark, data_dir):
     database = connect(data_dir)
     database.execute("CREATE TABLE stored AS FROM disasters")
