Count overlaps with one shuffle in overlapping_reports

Symptom: overlapping_reports shuffled about six times the size of its input.
Evidence: On 1.3 million records (51 MB) it wrote and read 319 MB in six large shuffles: the totals per day were as many rows as the records, and were grouped, windowed and then joined back twice.
Fix: Shuffle records once by place and commodity, into a number of tasks that follows the input's splits, and take the running totals on the records themselves. Keys that would fill over half a task keep the route by totals per day, so a hot key's records never meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 419 s, shuffle 2.80 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 1988 -> 1521 s, shuffle 14.59 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.89 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 584 -> 443 s, shuffle 2.92 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -16,30 +16,78 @@ from fieldtoll.operators.ranking import median_per_key
 from fieldtoll.operators.registry import registry_by_place
 from fieldtoll.schemas import END, GRAND_TOTAL, PLACE, START, TOTAL_AREA
 
+_SUBJECT = [*PLACE, "commodity"]
+# The keys within which overlaps are counted: among all disasters, and within the same one.
+_SCOPES = {"all": _SUBJECT, "same": [*_SUBJECT, "disaster"]}
+_BOTH_ENDS = f"stack(2, {START}, true, {END}, false) AS (day, is_start)"
+
 
 def overlapping_reports(records: DataFrame) -> DataFrame:
     """For each record, how many others of its place and commodity share a day with it.
 
     No pairs are formed. The periods that meet a record's are those begun by its end less those
-    finished before its start, and both numbers are running totals over days.
+    finished before its start, and both numbers are running totals over days. A place and commodity
+    is counted by one task, unless its records would take up more than half of that task's share.
     """
-    subject = [*PLACE, "commodity"]
-    keys = [*subject, "disaster"]
     # A label has no outer white space, so a space can stand for a missing name in joins.
     disaster = f"coalesce({label('disaster_name')}, ' ')"
     periods = (
-        where_filled(records, *subject)
+        where_filled(records, *_SUBJECT)
         .where(HAS_PERIOD)
-        .select("record_id", *labels(*subject), *named(disaster=disaster), START, END)
+        .select("record_id", *labels(*_SUBJECT), *named(disaster=disaster), START, END)
     )
-    running = {}
-    for scope, partition in {"all": subject, "same": keys}.items():
+    # A record becomes two rows that are sorted three times, so eight tasks share what one has read.
+    tasks = 8 * max(1, periods.rdd.getNumPartitions())
+    sizes = materialize(periods.groupBy(*_SUBJECT).count())
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if total and largest > (limit := total / tasks / 2):
+        crowded = lookup_side(sizes.where(F.col("count") > limit).select(*_SUBJECT))
+        usual = _met_in_order(periods.join(crowded, _SUBJECT, "left_anti"), tasks)
+        met = usual.union(_met_by_day(materialize(periods.join(crowded, _SUBJECT, "left_semi"))))
+    else:
+        met = _met_in_order(periods, tasks)
+    return met.selectExpr(
+        "record_id",
+        "met_all - 1 AS overlap_count",
+        "if(disaster = ' ', 0, met_same - 1) AS same_disaster_count",
+    ).where("overlap_count > 0")
+
+
+def _met_in_order(periods: DataFrame, tasks: int) -> DataFrame:
+    """How many periods each one meets, itself included, with a single shuffle.
+
+    A day's starts come before its ends. So an end has passed all that are begun by then, and a
+    start only those that finished on an earlier day.
+    """
+    terms = {}
+    for scope, keys in _SCOPES.items():
+        in_order = Window.partitionBy(*keys).orderBy("day", F.desc("is_start"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        begun, finished = (F.count_if(F.col("is_start") == x).over(so_far) for x in (True, False))
+        terms[f"met_{scope}"] = F.when(F.col("is_start"), -finished).otherwise(begun)
+    # `period` pairs a start with its end, also where records share an id.
+    pair = Window.partitionBy("period", *_SUBJECT)
+    return (
+        periods.repartition(tasks, *_SUBJECT)
+        .withColumn("period", F.monotonically_increasing_id())
+        .selectExpr(*_SCOPES["same"], "record_id", "period", _BOTH_ENDS)
+        .withColumns(terms)
+        .withColumns({name: F.sum(name).over(pair) for name in terms})
+        .where("is_start")
+        .select("record_id", "disaster", *terms)
+    )
+
+
+def _met_by_day(periods: DataFrame) -> DataFrame:
+    """Like `_met_in_order`, for keys of any size: only their totals per day meet in a task."""
+    keys, running = _SCOPES["same"], {}
+    for scope, partition in _SCOPES.items():
         so_far = Window.partitionBy(*partition).orderBy(F.unix_date("day"))
         running[f"begun_{scope}"] = F.sum("starts").over(so_far)
         earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
         running[f"finished_{scope}"] = F.coalesce(F.sum("ends").over(earlier), F.lit(0))
     days = materialize(
-        periods.selectExpr(*keys, f"stack(2, {START}, true, {END}, false) AS (day, is_start)")
+        periods.selectExpr(*keys, _BOTH_ENDS)
         .groupBy(*keys, "day")
         .agg(*named(starts="count_if(is_start)", ends="count_if(NOT is_start)"))
         .withColumns(running)
@@ -47,15 +95,11 @@ def overlapping_reports(records: DataFrame) -> DataFrame:
     )
     at_start = days.selectExpr(*keys, f"day AS {START}", "finished_all", "finished_same")
     at_end = days.selectExpr(*keys, f"day AS {END}", "begun_all", "begun_same")
+    met = {f"met_{scope}": f"begun_{scope} - finished_{scope}" for scope in _SCOPES}
     return (
         periods.join(lookup_side(at_start), [START, *keys])
         .join(lookup_side(at_end), [END, *keys])
-        .selectExpr(
-            "record_id",
-            "begun_all - finished_all - 1 AS overlap_count",
-            "if(disaster = ' ', 0, begun_same - finished_same - 1) AS same_disaster_count",
-        )
-        .where("overlap_count > 0")
+        .select("record_id", "disaster", *named(**met))
     )
 
 
